@@ -1,0 +1,55 @@
+"""Array columns as NumPy matrices, for the linear algebra that runs inside tasks."""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """View a column of equally long arrays as a matrix with one row per array."""
+    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    values = lists.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(lists), len(values) // max(1, len(lists)))
+
+
+def to_lists(matrix: np.ndarray, keep: np.ndarray | None = None) -> pa.ListArray:
+    """One array per row of `matrix`, holding the entries where `keep` is true, by default all."""
+    lengths = np.full(len(matrix), matrix.shape[1]) if keep is None else keep.sum(axis=1)
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, matrix.ravel() if keep is None else matrix[keep])
+
+
+def map_matrices(function: Callable[..., np.ndarray | pa.Array], result_type: str, *arrays: Column | str) -> Column:
+    """Apply `function` to batches of array columns, each passed as a matrix.
+
+    It returns one entry per row: a vector for a plain result type, a matrix for an array type.
+    """
+
+    def on_batch(*columns: pa.Array) -> pa.Array:
+        result = function(*map(to_matrix, columns))
+        if isinstance(result, pa.Array):
+            return result
+        return pa.array(result) if result.ndim == 1 else to_lists(result)
+
+    return F.arrow_udf(on_batch, result_type)(*arrays)
+
+
+def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Squared Euclidean distance from every row of `left` to every row of `right`, as one matrix product."""
+    left_terms = np.column_stack([-2 * left, (left**2).sum(axis=1), np.ones(len(left), left.dtype)])
+    right_terms = np.column_stack([right, np.ones(len(right), right.dtype), (right**2).sum(axis=1)])
+    squares = left_terms @ right_terms.T
+    return np.abs(squares, out=squares)
+
+
+def row_slices(n_rows: int, size: int) -> list[slice]:
+    """Consecutive slices of at most `size` rows, which keep intermediate matrices small."""
+    return [slice(start, start + size) for start in range(0, n_rows, size)]
+
+
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    """The logistic function, in a form that cannot overflow."""
+    return (1 + np.tanh(values / 2)) / 2

@@ -1,0 +1,143 @@
+"""Growing and walking randomised decision trees on the rows that one task holds."""
+
+import math
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+BINS = 32
+LEAF = -1
+
+
+@dataclass(frozen=True)
+class ForestShape:
+    """A forest's size and the rules its trees grow by. Row limits count bootstrap draws."""
+
+    trees: int = 100
+    criterion: str = "gini"
+    max_depth: int | None = None
+    min_split: int = 2
+    min_leaf: int = 1
+
+    def __post_init__(self) -> None:
+        if self.trees < 1 or self.min_leaf < 1 or self.criterion not in ("gini", "entropy"):
+            raise ValueError(f"Unsupported forest settings: {self}.")
+
+
+class Nodes(NamedTuple):
+    """Several trees in one set of arrays, their roots first. A right child follows its left sibling."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    share: np.ndarray
+
+
+class BinnedRows(NamedTuple):
+    """Labelled rows whose features are replaced by the number of `edges` below them."""
+
+    bins: np.ndarray
+    edges: np.ndarray
+    labels: np.ndarray
+
+    @classmethod
+    def of(cls, features: np.ndarray, labels: np.ndarray) -> "BinnedRows":
+        bins = np.empty(features.shape, np.uint8)
+        edges = np.full((features.shape[1], BINS), np.inf)
+        for position, values in enumerate(np.ascontiguousarray(features.T)):
+            distinct = np.unique(values)
+            middles = (distinct[:-1] + distinct[1:]) / 2
+            chosen = middles[np.linspace(0, len(middles) - 1, min(len(middles), BINS - 1)).round().astype(int)]
+            edges[position, : len(chosen)] = chosen
+            bins[:, position] = np.searchsorted(chosen, values)
+        return cls(bins, edges, labels.astype(np.int64))
+
+
+def grow(
+    rows: BinnedRows, draws: np.ndarray, shape: ForestShape, rng: np.random.Generator, split_pure: bool = False
+) -> Nodes:
+    """Grow one tree per row of `draws`, which says how often that tree sees each training row.
+
+    All open nodes of all trees advance together. Each tries the square root of the number of
+    features; if none of them can split it, it tries others in the next step.
+    """
+    n_features = rows.bins.shape[1]
+    n_tried = max(1, math.isqrt(n_features))
+    node, row = np.nonzero(draws)
+    weight = draws[node, row].astype(np.float64)
+    capacity = len(draws) + 2 * len(row)
+    nodes = Nodes(np.full(capacity, LEAF, np.int32), np.zeros(capacity), np.zeros(capacity, np.int32), np.zeros(capacity))
+
+    # `node` indexes the open nodes; `ids` are their places in `nodes`.
+    n_nodes = len(draws)
+    ids, depth, failures = np.arange(n_nodes), np.zeros(n_nodes, int), np.zeros(n_nodes, int)
+    while True:
+        zeros, ones = np.bincount(2 * node + rows.labels[row], weight, 2 * len(ids)).reshape(-1, 2).T
+        nodes.share[ids] = ones / (zeros + ones)
+        stays_open = (zeros + ones >= max(shape.min_split, 2 * shape.min_leaf)) & (failures * n_tried < 3 * n_features)
+        stays_open &= split_pure | ((zeros > 0) & (ones > 0))
+        stays_open &= shape.max_depth is None or depth < shape.max_depth
+        if not stays_open.any():
+            return Nodes(*(array[:n_nodes] for array in nodes))
+        active = stays_open[node]
+        node, row, weight = (stays_open.cumsum() - 1)[node[active]], row[active], weight[active]
+        ids, depth, failures = ids[stays_open], depth[stays_open], failures[stays_open]
+
+        tried = rng.random((len(ids), n_features)).argpartition(n_tried - 1, axis=1)[:, :n_tried]
+        splits, feature, last_left_bin = _best_splits(rows, tried, node, row, weight, shape)
+        children = n_nodes + 2 * (splits.cumsum() - 1)
+        n_nodes += 2 * splits.sum()
+        nodes.feature[ids[splits]] = feature[splits]
+        nodes.threshold[ids[splits]] = rows.edges[feature, last_left_bin][splits]
+        nodes.left[ids[splits]] = children[splits]
+
+        # A split node hands its rows to two children; any other stays open in its own place.
+        successors = 1 + splits
+        first = successors.cumsum() - successors
+        node = first[node] + (splits[node] & (rows.bins[row, feature[node]] > last_left_bin[node]))
+        ids = np.repeat(np.where(splits, children, ids) - first, successors) + np.arange(successors.sum())
+        depth = np.repeat(depth + splits, successors)
+        failures = np.repeat(np.where(splits, 0, failures + 1), successors)
+
+
+def walk(nodes: Nodes, n_trees: int, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The leaf that each row reaches in each tree, and its depth, with one row of the result per tree."""
+    at, row = np.divmod(np.arange(n_trees * len(features)), len(features))
+    depth = np.zeros(len(at), np.int32)
+    moving = np.flatnonzero(nodes.feature[at] != LEAF)
+    while len(moving):
+        here = at[moving]
+        at[moving] = below = nodes.left[here] + (features[row[moving], nodes.feature[here]] > nodes.threshold[here])
+        depth[moving] += 1
+        moving = moving[nodes.feature[below] != LEAF]
+    return at.reshape(n_trees, -1), depth.reshape(n_trees, -1)
+
+
+def _best_splits(
+    rows: BinnedRows, tried: np.ndarray, node: np.ndarray, row: np.ndarray, weight: np.ndarray, shape: ForestShape
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per open node: whether it can be split, and the feature and bin that leave the least impurity."""
+    n_open, n_features = len(tried), rows.bins.shape[1]
+    first_cell, first_bin = (rows.labels[row] * n_open + node) * BINS, row * n_features
+    least = np.full(n_open, np.inf)
+    best_feature, best_bin = np.zeros(n_open, int), np.zeros(n_open, int)
+    for feature in np.ascontiguousarray(tried.T):
+        cells = first_cell + rows.bins.take(first_bin + feature[node])
+        left = np.bincount(cells, weight, 2 * n_open * BINS).reshape(2, n_open, BINS).cumsum(axis=2)
+        impurity = _impurity(left, shape) + _impurity(left[:, :, -1:] - left, shape)
+        at = impurity.argmin(axis=1)
+        lowest = impurity[np.arange(n_open), at]
+        better = lowest < least
+        least[better], best_feature[better], best_bin[better] = lowest[better], feature[better], at[better]
+    return np.isfinite(least), best_feature, best_bin
+
+
+def _impurity(counts: np.ndarray, shape: ForestShape) -> np.ndarray:
+    """Size times impurity of would-be children with these class counts; infinite if one is too small."""
+    size = np.maximum(counts[0] + counts[1], 0.5)
+    if shape.criterion == "gini":
+        impurity = counts[0] * counts[1] / size
+    else:
+        impurity = -(counts * np.log(np.maximum(counts, 0.5) / size)).sum(axis=0)
+    return np.where(size >= shape.min_leaf, impurity, np.inf)
