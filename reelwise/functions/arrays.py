@@ -37,12 +37,26 @@ def map_matrices(function: Callable[..., np.ndarray | pa.Array], result_type: st
     return F.arrow_udf(on_batch, result_type)(*arrays)
 
 
+def squared_distances_to(right: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the squared Euclidean distance from any rows to these, as one matrix product."""
+
+    def lengths(rows: np.ndarray) -> np.ndarray:
+        # Shaved by their rounding error, so that equal rows come out at exactly 0.
+        return np.einsum("ij,ij->i", rows, rows) * (1 - 2e-15)
+
+    right_terms = np.vstack([-2 * right.T, np.ones(len(right)), lengths(right)])
+
+    def measure(left: np.ndarray) -> np.ndarray:
+        squares = np.column_stack([left, lengths(left), np.ones(len(left))]) @ right_terms
+        squares[squares < 0] = 0
+        return squares
+
+    return measure
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distance from every row of `left` to every row of `right`, as one matrix product."""
-    left_terms = np.column_stack([-2 * left, (left**2).sum(axis=1), np.ones(len(left), left.dtype)])
-    right_terms = np.column_stack([right, np.ones(len(right), right.dtype), (right**2).sum(axis=1)])
-    squares = left_terms @ right_terms.T
-    return np.abs(squares, out=squares)
+    """Squared Euclidean distance from every row of `left` to every row of `right`."""
+    return squared_distances_to(right)(left)
 
 
 def row_slices(n_rows: int, size: int) -> list[slice]:

@@ -46,7 +46,7 @@ def segment_users(
         model = _fit_segmentation(profiles, k)
         save_model(model.stages, model_dir or output_dir, "user_segmentation")
     else:
-        model = load_model(model_dir or output_dir, "user_segmentation")
+        model = load_model(spark, model_dir or output_dir, "user_segmentation")
     labelled = materialize(model.transform(profiles).select(*profiles.columns, *METHOD_COLUMNS.values(), "features"))
 
     def quality(method: str) -> DataFrame:
@@ -76,7 +76,7 @@ def user_kmeans(spark: SparkSession, input_dir: str, output_dir: str | None = No
     kmeans = KMeans(k=k).fit(profiles)
     save_model([scaler, kmeans], folder, "user_kmeans")
     write_table(centres_table(spark, scaler, kmeans), folder, "segment_centres")
-    return load_model(folder, "user_kmeans").transform(profiles).select("user_id", "cluster", "distance")
+    return load_model(spark, folder, "user_kmeans").transform(profiles).select("user_id", "cluster", "distance")
 
 
 def elbow_curve(spark: SparkSession, input_dir: str, fewest: int = 2, most: int = 9) -> DataFrame:
@@ -101,7 +101,7 @@ def user_gaussian_mixture(spark: SparkSession, input_dir: str, output_dir: str |
     folder = folder_or_new(spark, output_dir)
     profiles, scaler = read_scaled_profiles(spark, input_dir)
     save_model([scaler, GaussianMixture(k=k).fit(profiles)], folder, "user_mixture")
-    labelled = load_model(folder, "user_mixture").transform(profiles)
+    labelled = load_model(spark, folder, "user_mixture").transform(profiles)
     return labelled.select("user_id", "cluster", *_elements("memberships", "p", range(k)))
 
 

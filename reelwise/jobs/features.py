@@ -86,7 +86,7 @@ def request_features(spark: SparkSession, input_dir: str, output_dir: str | None
     """Encode raw movie requests like test rows, with a saved and reloaded `movie_encoding`."""
     folder = folder_or_new(spark, output_dir)
     save_model(features.encode_cohort(spark, input_dir)[1].stages, folder, "movie_encoding")
-    encoding = load_model(folder, "movie_encoding")
+    encoding = load_model(spark, folder, "movie_encoding")
     requests = features.encodable_requests(read_table(spark, input_dir, "movie_requests")).dropDuplicates(["row_id"])
     return nonzero_features(encoding.transform(requests), encoding, "row_id").withColumnRenamed("row_id", "request_id")
 

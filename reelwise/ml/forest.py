@@ -13,7 +13,8 @@ Every row is trained on, and rows that fit one block give the classical forest.
 of trees by block. Scoring shuffles rows to their blocks, so nothing is collected or broadcast.
 """
 
-from dataclasses import asdict, replace
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict
 from functools import partial
 
 import numpy as np
@@ -41,28 +42,39 @@ VOTE_UNIT = 2**-40
 _TREES = pa.schema(
     {
         "block": pa.int64(),
-        "variant": pa.string(),
-        "n_trees": pa.int32(),
+        "grove": pa.int64(),
+        "variants": pa.list_(pa.string()),
         "feature": pa.list_(pa.int32()),
         "threshold": pa.list_(pa.float64()),
         "left": pa.list_(pa.int32()),
+        "size": pa.list_(pa.float64()),
         "share": pa.list_(pa.float64()),
     }
 )
 
 
 class _ForestSettings(Stage):
+    variants = Setting("the fields of a `ForestShape` per name", {"default": asdict(ForestShape())})
     key_col = Setting("the column that identifies a row to score", "row_id")
     groves = Setting("how many groups of trees there are; each shuffles its own copy of the rows", 8)
 
+    @property
+    def _shapes(self) -> dict[str, ForestShape]:
+        return {name: ForestShape(**fields) for name, fields in self.settings.variants.items()}
+
     def _grove_numbers(self) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.settings.groves - 1))).alias("block")
+        """Until they are routed, the rows of a grove form the block of the same number."""
+        n_groves = min(self.settings.groves, max(shape.trees for shape in self._shapes.values()))
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_groves - 1))).alias("block")
 
 
 class Forest(_ForestSettings, Estimator):
-    """Fits one forest per named variant. All variants share the shuffles and the binned features."""
+    """Fits one forest per named variant, all in the same tasks.
+
+    Variants with the same criterion and leaf size even share their trees: a smaller forest is the
+    first trees of a larger one, and a shallower tree is the top of a deeper one.
+    """
 
-    variants = Setting("the fields of a `ForestShape` per name", {"default": asdict(ForestShape())})
     block_rows = Setting("the most distinct rows that a task grows trees on", 65_536)
     seed = Setting("the random seed", SEED)
 
@@ -86,10 +98,10 @@ class Forest(_ForestSettings, Estimator):
             routers.append(router.withColumn("level", F.lit(len(routers))))
             rows = materialize(_descend(rows, router, "id"))
 
-        shapes = {name: ForestShape(**fields) for name, fields in own.variants.items()}
-        grow_block = partial(_grow_block, shapes=shapes, groves=own.groves, seed=own.seed)
+        grow_block = partial(_grow_block, shapes=self._shapes, groves=own.groves, seed=own.seed)
         trees = _per_block(rows, grow_block).withColumn("level", F.lit(len(routers)))
-        return ForestModel(union_all([*routers, trees]), key_col=own.key_col, groves=own.groves, levels=len(routers))
+        table = union_all([*routers, trees])
+        return ForestModel(table, variants=own.variants, key_col=own.key_col, groves=own.groves, levels=len(routers))
 
 
 class ForestModel(_ForestSettings, TableModel):
@@ -105,7 +117,8 @@ class ForestModel(_ForestSettings, TableModel):
             rows = materialize(_descend(rows, self.table.where(F.col("level") == level), key))
         schema = StructType([dataset.schema[key], *StructType.fromDDL("variant string, votes bigint, n_trees int")])
         trees = self.table.where(F.col("level") == levels)
-        votes = apply_in_tiles(rows, trees, key, partial(_vote, key=key), schema, ROWS_PER_TILE)
+        vote = partial(_vote, key=key, shapes=self._shapes, groves=self.settings.groves)
+        votes = apply_in_tiles(rows, trees, key, vote, schema, ROWS_PER_TILE)
         return votes.groupBy(key, "variant").agg((F.sum("votes") * VOTE_UNIT / F.sum("n_trees")).alias("probability"))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -134,50 +147,78 @@ def _descend(rows: DataFrame, routers: DataFrame, key: str) -> DataFrame:
 
 def _grow_router(sample: pa.Table, block_rows: int, seed: int) -> pa.Table:
     """One tree, grown on a block's sample, whose leaves are expected to fit a task each."""
-    block = sample["block"][0].as_py()
+    block, grove, size = (sample[name][0].as_py() for name in ("block", "grove", "size"))
     binned = BinnedRows.of(to_matrix(sample["features"]), sample["label"].to_numpy())
-    leaf_rows = int(sample.num_rows * max(0.8 * block_rows / sample["size"][0].as_py(), 1 / MAX_BLOCKS_PER_ROUTER))
+    leaf_rows = int(sample.num_rows * max(0.8 * block_rows / size, 1 / MAX_BLOCKS_PER_ROUTER))
     # Sizeable leaves keep the shared top shallow. Where the features allow none, any split will do.
     for min_leaf in (leaf_rows // 3 + 1, 1):
         shape = ForestShape(min_split=leaf_rows, min_leaf=min_leaf)
         nodes = grow(binned, np.ones((1, sample.num_rows)), shape, _generator(seed, block), split_pure=True)
         if len(nodes.feature) > 1:
             break
-    return _tree_row(block, None, 1, nodes)
+    return _tree_row(block, grove, [], nodes)
 
 
-def _grow_block(rows: pa.Table, shapes: dict[str, ForestShape], groves: int, seed: int) -> pa.Table:
+def _grow_block(rows: pa.Table, shapes: Mapping[str, ForestShape], groves: int, seed: int) -> pa.Table:
     """The grove's share of every variant's trees, below the routing splits that lead to this block."""
     block, grove, depth = (rows[name][0].as_py() for name in ("block", "grove", "depth"))
     binned = BinnedRows.of(to_matrix(rows["features"]), rows["label"].to_numpy())
     copies = rows["n"].to_numpy()
     grown = [_TREES.empty_table()]
-    for name, shape in shapes.items():
-        if n_trees := len(range(grove, shape.trees, groves)):
+    for (criterion, min_leaf), names in _grouped(shapes, shapes, "criterion", "min_leaf").items():
+        if names := [name for name in names if shapes[name].trees > grove]:
+            family = [shapes[name] for name in names]
+            depths = [shape.max_depth for shape in family]
+            loosest = ForestShape(
+                trees=len(range(grove, max(shape.trees for shape in family), groves)),
+                criterion=criterion,
+                max_depth=None if None in depths else max(depths) - depth,
+                min_split=min(shape.min_split for shape in family),
+                min_leaf=min_leaf,
+            )
             rng = _generator(seed, block)
-            remaining = shape if shape.max_depth is None else replace(shape, max_depth=shape.max_depth - depth)
-            draws = rng.multinomial(copies.sum(), copies / copies.sum(), n_trees)
-            grown.append(_tree_row(block, name, n_trees, grow(binned, draws, remaining, rng)))
+            draws = rng.multinomial(copies.sum(), copies / copies.sum(), loosest.trees)
+            grown.append(_tree_row(block, grove, names, grow(binned, draws, loosest, rng)))
     return pa.concat_tables(grown).combine_chunks()
 
 
-def _vote(tile: pa.Table, trees: pa.Table, key: str) -> pa.Table:
-    features = to_matrix(tile["features"])
-    votes = np.zeros((trees.num_rows, tile.num_rows), np.int64)
-    for position, n_trees in enumerate(trees["n_trees"].to_pylist()):
+def _vote(tile: pa.Table, trees: pa.Table, key: str, shapes: Mapping[str, ForestShape], groves: int) -> pa.Table:
+    """Per row and variant, the summed `votes` for class 1 of the block's `n_trees`."""
+    features, depth, grove = to_matrix(tile["features"]), tile["depth"][0].as_py(), trees["grove"][0].as_py()
+    n_trees = {name: len(range(grove, shape.trees, groves)) for name, shape in shapes.items()}
+    votes = {}
+    for position, family in enumerate(trees["variants"].to_pylist()):
         nodes = _nodes(trees, position)
-        votes[position] = (nodes.share / VOTE_UNIT).astype(np.int64)[walk(nodes, n_trees, features)[0]].sum(axis=0)
-    of_trees, of_tile = np.divmod(np.arange(votes.size), tile.num_rows)
-    voters = trees.select(["variant", "n_trees"]).take(of_trees)
-    return voters.append_column(key, tile[key].take(of_tile)).append_column("votes", pa.array(votes.ravel()))
+        units = (nodes.share / VOTE_UNIT).astype(np.int64)
+        for (max_depth, min_split), names in _grouped(family, shapes, "max_depth", "min_split").items():
+            remaining = None if max_depth is None else max_depth - depth
+            ends, _ = walk(nodes, max(n_trees[name] for name in names), features, remaining, min_split)
+            votes |= {name: units[ends[: n_trees[name]]].sum(axis=0) for name in names}
+    of_variant, of_tile = np.divmod(np.arange(len(votes) * tile.num_rows), tile.num_rows)
+    return pa.table(
+        {
+            key: tile[key].take(of_tile),
+            "variant": pa.array(list(votes)).take(of_variant),
+            "votes": np.concatenate(list(votes.values())),
+            "n_trees": np.take([n_trees[name] for name in votes], of_variant),
+        }
+    )
+
+
+def _grouped(names: Iterable[str], shapes: Mapping[str, ForestShape], *fields: str) -> dict[tuple, list[str]]:
+    """The variants' names by the values of some of their fields."""
+    groups = {}
+    for name in names:
+        groups.setdefault(tuple(getattr(shapes[name], field) for field in fields), []).append(name)
+    return groups
 
 
 def _generator(seed: int, block: int) -> np.random.Generator:
     return np.random.default_rng([seed, block % 2**64])
 
 
-def _tree_row(block: int, variant: str | None, n_trees: int, nodes: Nodes) -> pa.Table:
-    return pa.table([[block], [variant], [n_trees], *([array] for array in nodes)], schema=_TREES)
+def _tree_row(block: int, grove: int, variants: list[str], nodes: Nodes) -> pa.Table:
+    return pa.table([[block], [grove], [variants], *([array] for array in nodes)], schema=_TREES)
 
 
 def _nodes(trees: pa.Table, position: int) -> Nodes:

@@ -12,8 +12,10 @@ import numpy as np
 
 from reelwise.functions.arrays import sigmoid
 
-type Weights = list[np.ndarray]
-type Backward = Callable[[np.ndarray], tuple[np.ndarray, Weights]]
+Weights = list[np.ndarray]
+# Per weight array, the index of the rows that the mini-batch touched, and their gradient.
+Gradients = list[tuple[np.ndarray | slice, np.ndarray]]
+Backward = Callable[[np.ndarray], tuple[np.ndarray, Gradients]]
 
 # Each activation with its derivative, the latter in terms of the output.
 ACTIVATIONS = {
@@ -44,9 +46,9 @@ class Dense:
         x = x * mask
         y = activate(x @ kernel + bias)
 
-        def backward(gradient: np.ndarray) -> tuple[np.ndarray, Weights]:
+        def backward(gradient: np.ndarray) -> tuple[np.ndarray, Gradients]:
             gradient = gradient * slope(y)
-            return gradient @ kernel.T * mask, [x.T @ gradient + 2 * self.l2 * kernel, gradient.sum(axis=0)]
+            return gradient @ kernel.T * mask, _whole(x.T @ gradient + 2 * self.l2 * kernel, gradient.sum(axis=0))
 
         return y, backward
 
@@ -78,13 +80,13 @@ class SequenceReader:
         pooled, back_to_words = self._convolve(weights[:3], x.astype(np.int64))
         state, back_in_time = self._recur(weights[3:], pooled)
 
-        def backward(gradient: np.ndarray) -> tuple[np.ndarray, Weights]:
+        def backward(gradient: np.ndarray) -> tuple[np.ndarray, Gradients]:
             of_pooled, of_memory = back_in_time(gradient)
             return np.zeros_like(x), back_to_words(of_pooled) + of_memory
 
         return state, backward
 
-    def _convolve(self, weights: Weights, ids: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray], Weights]]:
+    def _convolve(self, weights: Weights, ids: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray], Gradients]]:
         """Each distinct word meets the kernel once; a window then just adds up its words' responses."""
         embedding, kernel, bias = weights
         taps = kernel.reshape(self.window, self.dimensions, self.filters)
@@ -94,15 +96,14 @@ class SequenceReader:
         windows = sum(responses[tap][slots[:, tap : tap + steps]] for tap in range(self.window))
         windows = windows.reshape(len(ids), -1, self.pool, self.filters)
 
-        def backward(gradient: np.ndarray) -> Weights:
+        def backward(gradient: np.ndarray) -> Gradients:
             winners = windows.argmax(axis=2) + np.arange(0, steps, self.pool)[:, None]
             of_responses = np.empty_like(responses)
             for tap in range(self.window):
                 cells = slots[np.arange(len(ids))[:, None, None], winners + tap] * self.filters + np.arange(self.filters)
                 of_responses[tap].flat = np.bincount(cells.ravel(), gradient.ravel(), responses[tap].size)
-            of_embedding = np.zeros_like(embedding)
-            of_embedding[words] = (of_responses @ taps.mT).sum(axis=0)
-            return [of_embedding, (embedding[words].T @ of_responses).reshape(kernel.shape), gradient.sum(axis=(0, 1))]
+            of_kernel = (embedding[words].T @ of_responses).reshape(kernel.shape)
+            return [(words, (of_responses @ taps.mT).sum(axis=0)), *_whole(of_kernel, gradient.sum(axis=(0, 1)))]
 
         return windows.max(axis=2) + bias, backward
 
@@ -118,7 +119,7 @@ class SequenceReader:
             trace.append((state, memory, write, keep, read, candidate, np.tanh(updated)))
             state, memory = read * np.tanh(updated), updated
 
-        def backward(of_state: np.ndarray) -> tuple[np.ndarray, Weights]:
+        def backward(of_state: np.ndarray) -> tuple[np.ndarray, Gradients]:
             of_signals, of_recurrent, of_memory = np.empty_like(signals), np.zeros_like(recurrent), 0
             for step, (earlier, old, write, keep, read, candidate, shown) in reversed(list(enumerate(trace))):
                 of_memory = of_memory + of_state * read * (1 - shown**2)
@@ -133,17 +134,17 @@ class SequenceReader:
                 of_recurrent += earlier.T @ of_raw
                 of_state, of_memory = of_raw @ recurrent.T, of_memory * keep
             of_kernel = np.tensordot(sequence, of_signals, axes=([0, 1], [0, 1]))
-            return of_signals @ kernel.T, [of_kernel, of_recurrent, of_signals.sum(axis=(0, 1))]
+            return of_signals @ kernel.T, _whole(of_kernel, of_recurrent, of_signals.sum(axis=(0, 1)))
 
         return state, backward
 
 
-type Layer = Dense | SequenceReader
+Layer = Dense | SequenceReader
 
 
 def propagate(
     layers: list[Layer], weights: list[Weights], inputs: dict[str, np.ndarray], rng: np.random.Generator | None = None
-) -> tuple[np.ndarray, Callable[[np.ndarray], list[Weights]]]:
+) -> tuple[np.ndarray, Callable[[np.ndarray], list[Gradients]]]:
     """The probabilities given by the last layer's first unit, which is read as log-odds.
 
     The second result maps labels to the gradients of the mean cross-entropy. `rng` turns dropout on.
@@ -154,7 +155,7 @@ def propagate(
         backwards.append(backward)
     probabilities = sigmoid(values[layers[-1].name][:, 0])
 
-    def gradients(labels: np.ndarray) -> list[Weights]:
+    def gradients(labels: np.ndarray) -> list[Gradients]:
         flowing = {layers[-1].name: ((probabilities - labels) / len(labels)).astype(probabilities.dtype)[:, None]}
         found = []
         for layer, backward in zip(reversed(layers), reversed(backwards)):
@@ -168,5 +169,9 @@ def propagate(
     return probabilities, gradients
 
 
+def _whole(*gradients: np.ndarray) -> Gradients:
+    return [(slice(None), gradient) for gradient in gradients]
+
+
 def _glorot(n_in: int, n_out: int, rng: np.random.Generator) -> np.ndarray:
     return rng.uniform(-1, 1, (n_in, n_out)) * np.sqrt(6 / (n_in + n_out))

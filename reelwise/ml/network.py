@@ -1,14 +1,16 @@
 """Data-parallel training and scoring of neural classifiers, with early stopping.
 
-MLlib's perceptron has no branches, no rectified units and no sequence layers. Here one round of
-training is one Spark job: every partition takes Adam steps over its own rows, starting from the
-shared weights, and the results are averaged (McMahan et al., 2017). Only weights leave the executors.
+MLlib's perceptron has no branches, no rectified units and no sequence layers. Here every partition
+takes Adam steps over its own rows, starting from the shared weights, and a round's weights are the
+average of the results (McMahan et al., 2017). Only weights leave the executors. A round is one Spark
+job, except that small partitions of a small network go through several rounds in a job.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import asdict
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from dataclasses import asdict, dataclass
+from functools import partial
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +21,16 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.arrays import map_matrices, row_slices, to_matrix
 from reelwise.functions.hashing import SEED, random_fraction, random_order
-from reelwise.ml.layers import Dense, Layer, SequenceReader, Weights, propagate
+from reelwise.ml.layers import Dense, Gradients, Layer, SequenceReader, Weights, propagate
 from reelwise.ml.passes import sum_over_partitions
 from reelwise.ml.stage import Setting, Stage, TableModel
 from reelwise.runtime import cached, literal_table
 
 MIN_ROWS_PER_SHARD = 1_000
 MAX_ROWS_PER_SHARD = 500_000
-SCORING_BATCH = 512
+SCORING_BATCH = 256
+STEPS_PER_JOB = 300
+WEIGHTS_PER_JOB = 500_000
 
 _LAYER_TYPES = {"Dense": Dense, "SequenceReader": SequenceReader}
 
@@ -58,7 +62,7 @@ class Network(_NetworkSettings, Estimator):
     min_gain = Setting("the gain in validation accuracy that an improvement must exceed", 0.001)
     max_rounds = Setting("the most rounds", 1_000)
     batch_size = Setting("rows per Adam step", 50)
-    min_steps = Setting("small partitions pass over their rows again until they have taken this many steps", 40)
+    min_steps = Setting("a round passes over a small partition until it has taken this many steps", 16)
     learning_rate = Setting("Adam's step size", 0.001)
     seed = Setting("the random seed", SEED)
 
@@ -75,55 +79,43 @@ class Network(_NetworkSettings, Estimator):
             raise ValueError(f"{n_rows} training rows are too few to hold out validation rows.")
         n_shards = min(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_SHARD)
         n_shards = max(2, n_shards, n_rows // MAX_ROWS_PER_SHARD)
-        passes = math.ceil(own.min_steps / math.ceil((n_rows - n_held_out) / n_shards / own.batch_size))
         order = random_order(own.key_col, seed=own.seed)
         shards = dataset.repartition(n_shards, order).sortWithinPartitions(order)
         inputs = (F.col(name).cast("array<float>") for name in self.input_cols)
 
+        history, best_round, best_accuracy, best_weights = [], 0, -1.0, None
         with cached(shards.select(*inputs, "label", held_out.alias("held_out"))) as rows:
-            weights, _ = self._train_round(rows, self._initial_weights(rows), 0, passes)
-            history, best_round, best_accuracy, best_weights = [], 0, -1.0, weights
-            for round_no in range(1, own.max_rounds + 1):
-                following, (train_accuracy, accuracy) = self._train_round(rows, weights, round_no, passes)
+            rounds = self._rounds(rows, math.ceil((n_rows - n_held_out) / n_shards / own.batch_size))
+            for round_no, (weights, train_accuracy, accuracy) in enumerate(islice(rounds, own.max_rounds), start=1):
                 if improved := accuracy - best_accuracy > own.min_gain:
                     best_round, best_accuracy, best_weights = round_no, accuracy, weights
                 history.append([round_no, train_accuracy, accuracy, improved])
                 if round_no - best_round >= own.patience:
                     break
-                weights = following
         return NetworkModel.of(spark, self.layers, best_weights, rounds=history, best_round=best_round)
 
-    def _initial_weights(self, rows: DataFrame) -> list[Weights]:
-        example, rng = rows.first(), np.random.default_rng(self.settings.seed)
-        widths = {name: len(example[name]) for name in self.input_cols} | {layer.name: layer.units for layer in self.layers}
-        weights = [layer.initial_weights(sum(widths[name] for name in layer.inputs), rng) for layer in self.layers]
-        return _unflatten(_flatten(weights), weights)
-
-    def _train_round(
-        self, rows: DataFrame, weights: list[Weights], round_no: int, passes: int
-    ) -> tuple[list[Weights], list[float]]:
-        """The next weights and, from the same job, the given ones' accuracy on fitting and validation rows."""
-        own, layers, columns = self.settings, self.layers, self.input_cols
-
-        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-            rng = np.random.default_rng([own.seed, round_no, TaskContext.get().partitionId()])
-            optimiser, tallies = _Adam(_flatten(weights), own.learning_rate), np.zeros(4)
-            local = _unflatten(optimiser.values, weights)
-            for batch in batches:
-                inputs = {name: to_matrix(batch[name]) for name in columns}
-                labels, held_out = batch["label"].to_numpy(), batch["held_out"].to_numpy(zero_copy_only=False)
-                tallies += np.bincount(2 * held_out + ((_predict(layers, weights, inputs) > 0.5) == labels), minlength=4)
-                for _ in range(passes):
-                    shuffled = rng.permutation(np.flatnonzero(~held_out))
-                    for step in (shuffled[part] for part in row_slices(len(shuffled), own.batch_size)):
-                        _, gradients = propagate(layers, local, {name: x[step] for name, x in inputs.items()}, rng)
-                        optimiser.step(_flatten(gradients(labels[step])))
-            yield np.concatenate([tallies, tallies[:2].sum() * optimiser.values])
-
-        totals = sum_over_partitions(rows, train, (4 + sum(array.size for array in chain(*weights)),))
-        tallies = totals[:4].reshape(2, 2)
-        averaged = (totals[4:] / tallies[0].sum()).astype(np.float32)
-        return _unflatten(averaged, weights), (tallies[:, 1] / tallies.sum(axis=1)).tolist()
+    def _rounds(self, rows: DataFrame, steps_per_pass: int) -> Iterator[tuple[list[Weights], float, float]]:
+        """Each round's weights, with their accuracy on the fitting and on the validation rows.
+
+        A job measures the weights from the job before it while it trains on, so rows are read once.
+        """
+        own, layers = self.settings, self.layers
+        example, rng = rows.first(), np.random.default_rng(own.seed)
+        widths = {name: len(example[name]) for name in self.input_cols} | {layer.name: layer.units for layer in layers}
+        initial = [layer.initial_weights(sum(widths[name] for name in layer.inputs), rng) for layer in layers]
+        start, shapes = _flatten(initial), [[array.shape for array in arrays] for arrays in initial]
+
+        passes = math.ceil(own.min_steps / steps_per_pass)
+        per_job = max(1, min(STEPS_PER_JOB // (passes * steps_per_pass), WEIGHTS_PER_JOB // len(start)))
+        trainer = _ShardTrainer(layers, shapes, self.input_cols, passes, own.batch_size, own.learning_rate)
+        snapshots = np.tile(start, (per_job, 1))
+        for job in count():
+            run = partial(trainer.run, snapshots=snapshots, seed=[own.seed, job])
+            tallies, sums = np.hsplit(sum_over_partitions(rows, run, (per_job, 4 + len(start))), [4])
+            for values, (wrong, right, wrong_held_out, right_held_out) in zip(snapshots, tallies.tolist() if job else []):
+                accuracies = right / (wrong + right), right_held_out / (wrong_held_out + right_held_out)
+                yield _unflatten(values, shapes), *accuracies
+            snapshots = (sums / tallies[0, :2].sum()).astype(np.float32)
 
 
 class NetworkModel(_NetworkSettings, TableModel):
@@ -167,19 +159,58 @@ class NetworkModel(_NetworkSettings, TableModel):
         return dataset.withColumn("probability", map_matrices(score, "double", *columns))
 
 
+@dataclass(frozen=True)
+class _ShardTrainer:
+    """What a task does with its partition in one job."""
+
+    layers: list[Layer]
+    shapes: list[list[tuple[int, ...]]]
+    columns: list[str]
+    passes: int
+    batch_size: int
+    learning_rate: float
+
+    def run(self, batches: Iterable[pa.RecordBatch], snapshots: np.ndarray, seed: list[int]) -> Iterator[np.ndarray]:
+        """Measure each of the snapshots, and train as many rounds on from the last of them.
+
+        Gives a row per round: the counts of wrong and right fitting and validation rows, and then the
+        new weights times the number of fitting rows.
+        """
+        rng = np.random.default_rng([*seed, TaskContext.get().partitionId()])
+        weights = _unflatten(snapshots[-1].copy(), self.shapes)
+        optimiser = _Adam(list(chain(*weights)), self.learning_rate)
+        batches = list(batches) if len(snapshots) > 1 else batches
+        results = np.zeros((len(snapshots), 4 + snapshots.shape[1]))
+        for snapshot, result in zip(snapshots, results):
+            for batch in batches:
+                inputs = {name: to_matrix(batch[name]) for name in self.columns}
+                labels, held_out = batch["label"].to_numpy(), batch["held_out"].to_numpy(zero_copy_only=False)
+                right = (_predict(self.layers, _unflatten(snapshot, self.shapes), inputs) > 0.5) == labels
+                result[:4] += np.bincount(2 * held_out + right, minlength=4)
+                order = np.concatenate([rng.permutation(np.flatnonzero(~held_out)) for _ in range(self.passes)])
+                for step in (order[part] for part in row_slices(len(order), self.batch_size)):
+                    _, gradients = propagate(self.layers, weights, {name: x[step] for name, x in inputs.items()}, rng)
+                    optimiser.step(list(chain(*gradients(labels[step]))))
+            result[4:] = result[:2].sum() * _flatten(weights)
+        yield results
+
+
 class _Adam:
-    """The optimiser of Kingma and Ba (2015). It updates `values` in place."""
+    """The optimiser of Kingma and Ba (2015). It updates, in place, the rows that have a gradient."""
 
-    def __init__(self, values: np.ndarray, rate: float) -> None:
-        self.values, self.rate, self.steps = values, rate, 0
-        self.mean, self.square = np.zeros_like(values), np.zeros_like(values)
+    def __init__(self, weights: Weights, rate: float) -> None:
+        self.rate, self.steps = rate, 0
+        self.state = [(array, np.zeros_like(array), np.zeros_like(array)) for array in weights]
 
-    def step(self, gradient: np.ndarray) -> None:
+    def step(self, gradients: Gradients) -> None:
         self.steps += 1
-        self.mean += 0.1 * (gradient - self.mean)
-        self.square += 0.001 * (gradient * gradient - self.square)
         rate = self.rate * math.sqrt(1 - 0.999**self.steps) / (1 - 0.9**self.steps)
-        self.values -= rate * self.mean / (np.sqrt(self.square) + 1e-7)
+        for (array, means, squares), (rows, gradient) in zip(self.state, gradients):
+            # Vanishing gradients are dropped before they become subnormal numbers, which are very slow.
+            gradient = gradient * (np.abs(gradient) > 1e-12)
+            means[rows] = mean = 0.9 * means[rows] + 0.1 * gradient
+            squares[rows] = square = 0.999 * squares[rows] + 0.001 * gradient * gradient
+            array[rows] -= rate * mean / (np.sqrt(square) + 1e-7)
 
 
 def _predict(layers: list[Layer], weights: list[Weights], inputs: dict[str, np.ndarray]) -> np.ndarray:
@@ -191,7 +222,7 @@ def _flatten(weights: list[Weights]) -> np.ndarray:
     return np.concatenate([array.ravel() for array in chain(*weights)], dtype=np.float32)
 
 
-def _unflatten(values: np.ndarray, like: list[Weights]) -> list[Weights]:
-    """Views of `values` in the shapes of `like`."""
-    pieces = iter(np.split(values, np.cumsum([array.size for array in chain(*like)])))
-    return [[next(pieces).reshape(array.shape) for array in own] for own in like]
+def _unflatten(values: np.ndarray, shapes: list[list[tuple[int, ...]]]) -> list[Weights]:
+    """Views of `values` in the given shapes."""
+    pieces = iter(np.split(values, np.cumsum([math.prod(shape) for shape in chain(*shapes)])))
+    return [[next(pieces).reshape(shape) for shape in own] for own in shapes]

@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from reelwise.functions.arrays import row_slices
+
 BINS = 32
 LEAF = -1
 
@@ -31,6 +33,7 @@ class Nodes(NamedTuple):
     feature: np.ndarray
     threshold: np.ndarray
     left: np.ndarray
+    size: np.ndarray
     share: np.ndarray
 
 
@@ -67,14 +70,15 @@ def grow(
     node, row = np.nonzero(draws)
     weight = draws[node, row].astype(np.float64)
     capacity = len(draws) + 2 * len(row)
-    nodes = Nodes(np.full(capacity, LEAF, np.int32), np.zeros(capacity), np.zeros(capacity, np.int32), np.zeros(capacity))
+    nodes = Nodes(*(np.empty(capacity, kind) for kind in (np.int32, float, np.int32, float, float)))
 
     # `node` indexes the open nodes; `ids` are their places in `nodes`.
     n_nodes = len(draws)
     ids, depth, failures = np.arange(n_nodes), np.zeros(n_nodes, int), np.zeros(n_nodes, int)
     while True:
         zeros, ones = np.bincount(2 * node + rows.labels[row], weight, 2 * len(ids)).reshape(-1, 2).T
-        nodes.share[ids] = ones / (zeros + ones)
+        for array, values in zip(nodes, (LEAF, 0, 0, zeros + ones, ones / (zeros + ones))):
+            array[ids] = values
         stays_open = (zeros + ones >= max(shape.min_split, 2 * shape.min_leaf)) & (failures * n_tried < 3 * n_features)
         stays_open &= split_pure | ((zeros > 0) & (ones > 0))
         stays_open &= shape.max_depth is None or depth < shape.max_depth
@@ -101,16 +105,22 @@ def grow(
         failures = np.repeat(np.where(splits, 0, failures + 1), successors)
 
 
-def walk(nodes: Nodes, n_trees: int, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The leaf that each row reaches in each tree, and its depth, with one row of the result per tree."""
+def walk(
+    nodes: Nodes, n_trees: int, features: np.ndarray, max_depth: int | None = None, min_split: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
+    """The node where each row ends in each tree, and its depth, with one row of the result per tree.
+
+    Stopping early gives just the tree that stricter limits on depth and split size would have grown.
+    """
     at, row = np.divmod(np.arange(n_trees * len(features)), len(features))
-    depth = np.zeros(len(at), np.int32)
-    moving = np.flatnonzero(nodes.feature[at] != LEAF)
-    while len(moving):
-        here = at[moving]
-        at[moving] = below = nodes.left[here] + (features[row[moving], nodes.feature[here]] > nodes.threshold[here])
-        depth[moving] += 1
-        moving = moving[nodes.feature[below] != LEAF]
+    depth, first_value = np.zeros(len(at), np.int32), row * features.shape[1]
+    is_split = (nodes.feature != LEAF) & (nodes.size >= min_split)
+    moving, level = np.flatnonzero(is_split[at]), 0
+    while len(moving) and (max_depth is None or level < max_depth):
+        here, level = at[moving], level + 1
+        below = nodes.left[here] + (features.take(first_value[moving] + nodes.feature[here]) > nodes.threshold[here])
+        at[moving], depth[moving] = below, level
+        moving = moving[is_split[below]]
     return at.reshape(n_trees, -1), depth.reshape(n_trees, -1)
 
 
@@ -119,17 +129,24 @@ def _best_splits(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per open node: whether it can be split, and the feature and bin that leave the least impurity."""
     n_open, n_features = len(tried), rows.bins.shape[1]
-    first_cell, first_bin = (rows.labels[row] * n_open + node) * BINS, row * n_features
-    least = np.full(n_open, np.inf)
+    bins = np.empty((len(row), tried.shape[1]), np.uint8)
+    for part in row_slices(len(row), 2_048):
+        bins[part] = rows.bins.take(tried.take(node[part], axis=0) + (row[part] * n_features)[:, None])
+    slot = rows.labels.take(row) * n_open + node
+    first_cell, totals = slot * BINS, np.bincount(slot, weight, 2 * n_open).reshape(2, -1)
+    before, least = totals.cumsum(axis=1) - totals, np.full(n_open, np.inf)
     best_feature, best_bin = np.zeros(n_open, int), np.zeros(n_open, int)
-    for feature in np.ascontiguousarray(tried.T):
-        cells = first_cell + rows.bins.take(first_bin + feature[node])
-        left = np.bincount(cells, weight, 2 * n_open * BINS).reshape(2, n_open, BINS).cumsum(axis=2)
-        impurity = _impurity(left, shape) + _impurity(left[:, :, -1:] - left, shape)
-        at = impurity.argmin(axis=1)
-        lowest = impurity[np.arange(n_open), at]
-        better = lowest < least
-        least[better], best_feature[better], best_bin[better] = lowest[better], feature[better], at[better]
+    for feature, own_bins in zip(tried.T, bins.T):
+        counts = np.bincount(first_cell + own_bins, weight, 2 * n_open * BINS).reshape(2, -1)
+
+        # Most bins of most nodes are empty, so only the occupied ones are rated as split points.
+        occupied = np.flatnonzero(counts[0] + counts[1] > 0)
+        owner = occupied // BINS
+        left = counts.take(occupied, axis=1).cumsum(axis=1) - before.take(owner, axis=1)
+        impurity = _impurity(left, shape) + _impurity(totals.take(owner, axis=1) - left, shape)
+        np.minimum.at(least, owner, impurity)
+        winners = np.flatnonzero(impurity == least.take(owner))
+        best_feature[owner[winners]], best_bin[owner[winners]] = feature[owner[winners]], occupied[winners] % BINS
     return np.isfinite(least), best_feature, best_bin
 
 

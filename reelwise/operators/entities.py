@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.operators.frequencies import count_rows
 from reelwise.operators.relational import column
 from reelwise.operators.summaries import describe, distribution
 from reelwise.runtime import materialize
@@ -32,27 +31,23 @@ def aggregate_entities(
         if function != "median"
     ]
     keyed = df.where(F.isnotnull(key))
-    ordinary, hot = _split_hot(keyed, key, hot_rows) if medians else (keyed, None)
 
-    lists = [F.sort_array(F.collect_list(column(name))).alias(f"{name}_median") for name in medians]
-    result = ordinary.groupBy(key).agg(*mergeable, *lists)
-    result = result.withColumns({f"{name}_median": _middle(column(f"{name}_median")) for name in medians})
-    if hot is not None:
-        hot_result = hot.groupBy(key).agg(*mergeable).join(_ranked_medians(hot, key, medians), key, "left")
-        result = result.unionByName(hot_result)
-    return result.select(key, *map(column, names))
+    def in_memory(rows: DataFrame) -> DataFrame:
+        lists = [F.sort_array(F.collect_list(column(name))).alias(f"{name}_median") for name in medians]
+        middles = {f"{name}_median": _middle(column(f"{name}_median")) for name in medians}
+        return rows.groupBy(key).agg(*mergeable, *lists).withColumns(middles).select(key, *map(column, names))
 
-
-def _split_hot(df: DataFrame, key: str, hot_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary entities and, if there are any, those of hot ones."""
-    hot_keys = count_rows(df, key).where(F.col("n") > hot_rows).select(key)
-    listed = [row[key] for row in hot_keys.take(MAX_LISTED_ENTITIES + 1)]
+    if not medians:
+        return in_memory(keyed)
+    hot = materialize(keyed.groupBy(key).agg(*mergeable).where(F.col("n") > hot_rows))
+    listed = [row[key] for row in hot.take(MAX_LISTED_ENTITIES + 1)]
     if not listed:
-        return df, None
+        return in_memory(keyed)
     if len(listed) <= MAX_LISTED_ENTITIES:
-        return df.where(~F.col(key).isin(listed)), df.where(F.col(key).isin(listed))
-    hot_keys = materialize(hot_keys)
-    return df.join(hot_keys, key, "left_anti"), df.join(hot_keys, key, "left_semi")
+        of_others, of_hot = keyed.where(~F.col(key).isin(listed)), keyed.where(F.col(key).isin(listed))
+    else:
+        of_others, of_hot = keyed.join(hot, key, "left_anti"), keyed.join(hot, key, "left_semi")
+    return in_memory(of_others).unionByName(hot.join(_ranked_medians(of_hot, key, medians), key, "left"))
 
 
 def _middle(values: Column) -> Column:

@@ -31,6 +31,8 @@ from reelwise.runtime import materialize
 
 BLOCK_ROWS = 8_192
 QUERIES_PER_TILE = 2_048
+# So few blocks are simply all searched, which is quicker than building an index.
+UNINDEXED_BLOCKS = 2
 MAX_CELLS = 4_096
 TRAINING_ROWS_PER_CELL = 256
 TRIAL_QUERIES = 400
@@ -62,13 +64,14 @@ def nearest_neighbours(
     queries = queries.select(key, "features").withColumn("reach", F.lit(math.inf))
     points = points.withColumnsRenamed({name: f"neighbour_{name}" for name in points.columns if name != "features"})
     search = _Search(key, k, p)
-    n_points = points.count()
-    if n_points <= block_rows:
-        block = F.lit(0).cast("long")
-        return search.best(search.scan(queries.withColumn("block", block), points.withColumn("block", block)))
-
-    # Further copies of a point could never be among the k nearest.
-    points = top_k(points, [f"neighbour_{key}"], k, ["features"]).drop("rank")
+    if points.count() <= UNINDEXED_BLOCKS * block_rows:
+        visits = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(UNINDEXED_BLOCKS - 1))))
+        blocks = points.withColumn("block", random_bucket(f"neighbour_{key}", buckets=UNINDEXED_BLOCKS))
+        return search.best(search.scan(visits, blocks))
+
+    # Further copies of a point could never be among the k nearest. The digest spares comparing arrays.
+    points = points.withColumn("digest", F.xxhash64("features"))
+    points = top_k(points, [f"neighbour_{key}"], k, ["digest", "features"]).drop("digest", "rank")
     index = _CellIndex.build(materialize(points), f"neighbour_{key}", block_rows)
     return search.exact(queries, index) if recall >= 1 else search.approximate(queries, index, recall)
 
@@ -130,7 +133,7 @@ class _Search:
         lows, highs, p = index.lows, index.highs, self.p
 
         def cells_in_reach(features: np.ndarray, reach: np.ndarray) -> pa.Array:
-            gaps = [np.linalg.norm(features - features.clip(low, high), p, axis=1) for low, high in zip(lows, highs)]
+            gaps = [_lengths(features - features.clip(low, high), p) for low, high in zip(lows, highs)]
             reachable = np.column_stack(gaps) <= reach * (1 + 1e-9) + 1e-9
             return to_lists(np.broadcast_to(np.arange(len(lows), dtype=np.int32), reachable.shape), reachable)
 
@@ -231,14 +234,18 @@ def _nearest_in_block(queries: np.ndarray, points: np.ndarray, k: int, p: int) -
         error = relative_error * ((np.abs(batch) ** p).sum(axis=1) + magnitudes.max())
         limit = (np.partition(rough, k - 1, axis=1)[:, k - 1] + error).astype(np.float32)
         query, point = np.divmod(np.flatnonzero(~(rough > limit[:, None])), len(points))
-        gaps = (batch[query[pairs]] - points[point[pairs]] for pairs in row_slices(len(query), 512))
-        exact = np.concatenate([np.linalg.norm(gap, p, axis=1) for gap in gaps]).round(12)
         first = np.searchsorted(query, np.arange(len(batch)))
+        shortlists = zip(batch, np.split(point, first[1:]))
+        exact = np.concatenate([_lengths(points.take(listed, axis=0) - own, p) for own, listed in shortlists]).round(12)
         chosen = np.lexsort((exact, query))[first[:, None] + np.arange(k)]
         positions[part], distances[part] = point[chosen], exact[chosen]
     return positions, distances
 
 
+def _lengths(vectors: np.ndarray, p: int) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors)) if p == 2 else np.abs(vectors).sum(axis=1)
+
+
 def _rough_distances(queries: np.ndarray, columns: np.ndarray, magnitudes: np.ndarray, p: int) -> np.ndarray:
     """Values that order the points, given as `columns`, like their distance to each query."""
     if p == 2:

@@ -61,7 +61,7 @@ def box_summary(ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     q1, median, q3, value = F.col("q1"), F.col("median"), F.col("q3"), F.col("value")
     inside = value.between(F.round(q1 - FENCE_WIDTH * (q3 - q1), 9), F.round(q3 + FENCE_WIDTH * (q3 - q1), 9))
     notch = NOTCH_WIDTH * (q3 - q1) / F.sqrt(F.sum("n"))
-    fenced = attach(ranked.select(*keys, "value", "n"), describe(ranked, by).select(*keys, *QUARTILES), keys)
+    fenced = _per_variable(ranked.select(*keys, "value", "n"), describe(ranked, by).select(*keys, *QUARTILES), by)
     summary = fenced.withColumn("inside", inside).groupBy(*keys, *QUARTILES).agg(
         F.sum("n").alias("n"),
         F.least(F.min(F.when(F.col("inside"), value)), q1).alias("whisker_lo"),
@@ -83,11 +83,12 @@ def histogram(values: DataFrame, by: Sequence[str] = (), bins: int = 10) -> Data
     keys = [*by, "variable"]
     weight = F.col("n") if "n" in values.columns else F.lit(1)
     margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    ranged = with_group_aggregates(values, keys, lo=F.min("value") - margin, hi=F.max("value") + margin)
+    ranges = values.groupBy(*keys).agg((F.min("value") - margin).alias("lo"), (F.max("value") + margin).alias("hi"))
     lo, hi, bin_no = F.col("lo"), F.col("hi"), F.col("bin")
     sizes = F.array(*(F.sum(F.when(bin_no == position, weight).otherwise(0)) for position in range(bins)))
     return (
-        ranged.withColumn("bin", left_closed_bin(F.col("value"), lo, hi, bins))
+        _per_variable(values, ranges, by)
+        .withColumn("bin", left_closed_bin(F.col("value"), lo, hi, bins))
         .groupBy(*keys, "lo", "hi")
         .agg(sizes.alias("sizes"))
         .select("*", F.posexplode("sizes").alias("bin", "n"))
@@ -107,8 +108,8 @@ def binned_crosstab(
     """`n` and `share` of each class in each occupied right-closed bin. Bin -1 is the total."""
     values = numeric_values(df, columns, [label])
     lo, hi, bin_no = F.col("lo"), F.col("hi"), F.col("bin")
-    ranged = with_group_aggregates(values, ["variable"], lo=F.min("value"), hi=F.max("value"))
-    binned = ranged.withColumn("bin", right_closed_bin(F.col("value"), lo, hi, bins))
+    ranges = values.groupBy("variable").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    binned = _per_variable(values, ranges).withColumn("bin", right_closed_bin(F.col("value"), lo, hi, bins))
     # The first edge sits a little below the minimum, since a right-closed bin excludes its left edge.
     left_edge = F.when(bin_no == 0, lo - (hi - lo) / 1000).otherwise(lo + bin_no * (hi - lo) / bins)
     cells = {
@@ -152,6 +153,11 @@ def approximate_percentiles(
     )
 
 
+def _per_variable(values: DataFrame, statistics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Attach each variable's statistics. Without groups they have one row per column, and are broadcast."""
+    return attach(values, statistics if by else F.broadcast(statistics), [*by, "variable"])
+
+
 def _quantile(fraction: float) -> Column:
     """Aggregate a `distribution` to the value `fraction` of the way through its sorted rows."""
     position = (F.col("n_total") - 1) * fraction

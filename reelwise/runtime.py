@@ -62,6 +62,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() <= cores else df
 
 
+def pack(df: DataFrame, n_rows: int, min_rows: int) -> DataFrame:
+    """Merge partitions of under `min_rows` rows ahead of many passes, where tasks would cost more than rows."""
+    return df.coalesce(min(df.rdd.getNumPartitions(), n_rows // min_rows) + 2)
+
+
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a table of settings or model parameters, refusing one that exceeds `limit` rows."""
     rows = df.take(limit + 1)

@@ -1,17 +1,20 @@
 """Named, saved pipelines in a folder. `PipelineModel.load` reads them too."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.pipeline import PipelineModelWriter, PipelineSharedReadWrite
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
 from pyspark.sql import SparkSession
 
+from reelwise.runtime import concurrently
 from reelwise.sources.folders import FINISHED_MARK, exists, mark_finished
 
 
 def save_model(stages: Sequence[Transformer], folder: str, name: str) -> None:
     """Store fitted stages as one pipeline, replacing an earlier one of that name."""
-    PipelineModel(list(stages)).write().overwrite().save(_model_path(folder, name))
-    mark_finished(SparkSession.active(), _model_path(folder, name))
+    _SideBySideWriter(PipelineModel(list(stages))).overwrite().save(_model_path(folder, name))
 
 
 def has_model(spark: SparkSession, folder: str, name: str) -> bool:
@@ -19,10 +22,34 @@ def has_model(spark: SparkSession, folder: str, name: str) -> bool:
     return exists(spark, f"{_model_path(folder, name)}/{FINISHED_MARK}")
 
 
-def load_model(folder: str, name: str) -> PipelineModel:
+def load_model(spark: SparkSession, folder: str, name: str) -> PipelineModel:
     """A pipeline stored by `save_model`."""
-    return PipelineModel.load(_model_path(folder, name))
+    path = _model_path(folder, name)
+    if not has_model(spark, folder, name):
+        raise FileNotFoundError(f"There is no finished model at {path}.")
+    uids = DefaultParamsReader.loadMetadata(path, spark)["paramMap"]["stageUids"]
+    loads = (partial(DefaultParamsReader.loadParamsInstance, at, spark) for at in _stage_paths(path, uids))
+    return PipelineModel(concurrently(spark, *loads))
+
+
+class _SideBySideWriter(PipelineModelWriter):
+    """Spark's own layout, but the small job that each stage needs does not wait for the others."""
+
+    def saveImpl(self, path: str) -> None:
+        spark, stages = self.sparkSession, self.instance.stages
+        uids = [stage.uid for stage in stages]
+        contents = {"stageUids": uids, "language": "Python"}
+        concurrently(
+            spark,
+            partial(DefaultParamsWriter.saveMetadata, self.instance, path, spark, paramMap=contents),
+            *(partial(stage.save, at) for stage, at in zip(stages, _stage_paths(path, uids))),
+        )
+        mark_finished(spark, path)
 
 
 def _model_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.model"
+
+
+def _stage_paths(path: str, uids: Sequence[str]) -> list[str]:
+    return [PipelineSharedReadWrite.getStagePath(uid, at, len(uids), f"{path}/stages") for at, uid in enumerate(uids)]
