@@ -59,6 +59,12 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return squared_distances_to(right)(left)
 
 
+def nearest_rows(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each point, the position of the nearest centre."""
+    measure, parts = squared_distances_to(centres), row_slices(len(points), max(64, 2**17 // len(centres)))
+    return np.concatenate([measure(points[part]).argmin(axis=1) for part in parts], dtype=np.int32)
+
+
 def row_slices(n_rows: int, size: int) -> list[slice]:
     """Consecutive slices of at most `size` rows, which keep intermediate matrices small."""
     return [slice(start, start + size) for start in range(0, n_rows, size)]

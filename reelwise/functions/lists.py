@@ -39,6 +39,11 @@ def count_element(elements: Column, element: str | int) -> Column:
     return F.array_size(elements) - F.array_size(F.array_remove(elements, element))
 
 
+def each_number_below(count: Column | int) -> Column:
+    """A generator of one row for each number from 0 up to, but not including, a positive `count`."""
+    return F.explode(F.sequence(F.lit(0), F.lit(count) - 1))
+
+
 def pad_left(ids: Column, length: int) -> Column:
     """Exactly `length` ids: the last ones of a longer array, zeros in front of a shorter one."""
     return F.slice(F.concat(F.array_repeat(F.lit(0), length), ids), -length, length)

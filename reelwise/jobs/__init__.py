@@ -1,7 +1,7 @@
 """Batch jobs. Each takes a session and the folder of its input tables, and returns its main result.
 
-Jobs that store tables, reports or models also take an `output_dir`, and a rerun replaces what they
-stored there. Without one they use a fresh folder in the session's shared storage.
+Jobs that store tables, reports or models also take an `output_dir`, where a rerun replaces what they
+stored with a new version. Without one they use a fresh folder in the session's shared storage.
 
 A module named `<jobs>_sql` restates the jobs beside it in DuckDB SQL, which the tests compare them with.
 """

@@ -12,7 +12,8 @@ neighbours AS (
 shares AS (
     SELECT 'default' AS tuning, row_id, label, avg(vote) AS probability FROM neighbours WHERE rank <= 5 GROUP BY ALL
     UNION ALL
-    SELECT 'tuned', row_id, label, coalesce(avg(vote) FILTER (distance <= 1e-6), sum(vote / distance) / sum(1 / distance))
+    SELECT 'tuned', row_id, label,
+           coalesce(avg(vote) FILTER (distance <= 1e-6), sum(vote / distance) / sum(1 / distance))
     FROM neighbours GROUP BY ALL
 )
 SELECT *, (probability > 0.5)::INT AS prediction FROM shares"""

@@ -38,7 +38,7 @@ def segment_users(
 
     The scaling and the three models are saved as `user_segmentation` in `model_dir`, by default the
     output folder; with `refit` off they are loaded from there instead. Stores `segmented_users`, the
-    k-means centres as `segment_centres`, and reports of cluster sizes and estimated silhouettes.
+    k-means centres as `kmeans_centres`, and reports of cluster sizes and estimated silhouettes.
     """
     output_dir = folder_or_new(spark, output_dir)
     profiles = materialize(read_profiles(spark, input_dir))
@@ -61,7 +61,7 @@ def segment_users(
     )
     scaler, _, kmeans, _ = model.stages
     users, _ = write_tables(
-        output_dir, segmented_users=labelled.drop("features"), segment_centres=centres_table(spark, scaler, kmeans)
+        output_dir, segmented_users=labelled.drop("features"), kmeans_centres=centres_table(spark, scaler, kmeans)
     )
     return users
 
@@ -69,13 +69,13 @@ def segment_users(
 def user_kmeans(spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = 3) -> DataFrame:
     """Split the users into k-means clusters, labelling them with the saved and reloaded model `user_kmeans`.
 
-    The centres are also stored, unscaled, as `segment_centres`.
+    The centres are also stored, unscaled, as `kmeans_centres`, which can serve as `segment_centres`.
     """
     folder = folder_or_new(spark, output_dir)
     profiles, scaler = read_scaled_profiles(spark, input_dir)
     kmeans = KMeans(k=k).fit(profiles)
     save_model([scaler, kmeans], folder, "user_kmeans")
-    write_table(centres_table(spark, scaler, kmeans), folder, "segment_centres")
+    write_table(centres_table(spark, scaler, kmeans), folder, "kmeans_centres")
     return load_model(spark, folder, "user_kmeans").transform(profiles).select("user_id", "cluster", "distance")
 
 

@@ -9,8 +9,8 @@ from reelwise.plans.catalogue import archive_records, quarantined_records, read_
 from reelwise.runtime import folder_or_new, materialize, spread
 from reelwise.sources.archives import infer_types, unpack_archives
 from reelwise.sources.csv_files import read_csv, write_csv
+from reelwise.sources.deliveries import read_deliveries
 from reelwise.sources.feather import unpack_feather
-from reelwise.sources.folders import read_deliveries
 from reelwise.sources.schemas import SNAPSHOT_RECORD
 from reelwise.sources.tables import check_table, read_table, write_tables
 
@@ -78,4 +78,5 @@ def catalogue_csv_roundtrip(spark: SparkSession, input_dir: str, output_dir: str
     Empty text and NaN come back as null; every other value is unchanged.
     """
     movies = nans_to_nulls(read_table(spark, input_dir, "movies"))
-    return read_csv(spark, write_csv(spread(movies), folder_or_new(spark, output_dir), "movies"), movies.schema)
+    exported = write_csv(spread(movies), folder_or_new(spark, output_dir), "catalogue_export")
+    return read_csv(spark, exported, movies.schema)

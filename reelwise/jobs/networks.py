@@ -39,12 +39,12 @@ def network_early_stopping(spark: SparkSession, input_dir: str, output_dir: str
 def train_branch_network(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a network with separate branches for categories, text and numbers, and score the cohort.
 
-    Its weights are also stored as `network_weights`, the table that `score_saved_network` reads.
+    Its weights are also stored as `branch_network_weights`, in the layout that `score_saved_network` reads.
     """
     folder = folder_or_new(spark, output_dir)
     cohort, encoding = features.encode_cohort(spark, input_dir, scale_blocks=False)
     scores, model = _train(Network.of(networks.BRANCH_LAYOUT), cohort, encoding, folder, "branch_network")
-    write_table(networks.export_weights(model, encoding), folder, "network_weights")
+    write_table(networks.export_weights(model, encoding), folder, "branch_network_weights")
     return scores
 
 

@@ -22,4 +22,5 @@ inputs AS (
 {_LAYER.format(layer="text", known="with_category", activation="greatest(x, 0)")},
 {_LAYER.format(layer="hidden", known="with_text", activation="tanh(x)")},
 {_LAYER.format(layer="output", known="with_hidden", activation="1 / (1 + exp(-x))")}
-SELECT row_id, signal AS probability, (signal > 0.5)::INT AS prediction FROM with_output WHERE input_name = 'output_1'"""
+SELECT row_id, signal AS probability, (signal > 0.5)::INT AS prediction
+FROM with_output WHERE input_name = 'output_1'"""

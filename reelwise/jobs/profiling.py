@@ -187,11 +187,10 @@ def approx_numeric_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, input_dir: str, relative_error: float = 0.01) -> DataFrame:
     """Estimate how many different users and movies the ratings hold, shuffling only sketches."""
-    ids = read_table(spark, input_dir, "ratings").select(
-        stack({name: F.col(name) for name in ("user_id", "movie_id")}, "column_name", "id")
-    )
-    estimate = F.approx_count_distinct("id", relative_error)
-    return ids.groupBy("column_name").agg(F.count("*").alias("n_rows"), estimate.alias("estimate"))
+    columns = ["user_id", "movie_id"]
+    sketches = (F.approx_count_distinct(name, relative_error).alias(name) for name in columns)
+    totals = read_table(spark, input_dir, "ratings").agg(F.count("*").alias("n_rows"), *sketches)
+    return totals.unpivot("n_rows", columns, "column_name", "estimate").select("column_name", "n_rows", "estimate")
 
 
 def binned_class_crosstab(spark: SparkSession, input_dir: str, bins: int = 30) -> DataFrame:

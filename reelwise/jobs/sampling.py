@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from reelwise.functions.hashing import SEED
 from reelwise.functions.lists import count_element
 from reelwise.operators import sampling
+from reelwise.operators.group_tests import compare_tables
 from reelwise.operators.relational import nans_to_nulls
-from reelwise.plans.catalogue import TEST_SHARE, read_cohort, training_rows
+from reelwise.plans import users
+from reelwise.plans.catalogue import TEST_SHARE, held_out_rows, read_cohort, training_rows
 from reelwise.plans.features import NUMBERS
-from reelwise.plans.users import read_profiles
+from reelwise.runtime import lookup_side
 from reelwise.sources.tables import read_table
 
 
@@ -19,6 +21,12 @@ def training_cohort(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_cohort(spark, input_dir).select("row_id", "id", *inputs, "class_name", "label", "split")
 
 
+def split_distribution_check(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Test whether the train and test rows differ in any numeric feature or in their votes, as they should not."""
+    cohort = read_cohort(spark, input_dir)
+    return compare_tables(training_rows(cohort), held_out_rows(cohort), [*NUMBERS, "vote_average"])
+
+
 def sample_ratings(spark: SparkSession, input_dir: str, fraction: float = 0.01, seed: int = SEED) -> DataFrame:
     """Draw a repeatable sample of the ratings for quick experiments."""
     return sampling.sample_fraction(nans_to_nulls(read_table(spark, input_dir, "ratings")), fraction, seed)
@@ -26,7 +34,11 @@ def sample_ratings(spark: SparkSession, input_dir: str, fraction: float = 0.01,
 
 def sample_user_profiles(spark: SparkSession, input_dir: str, size: int = 5_000, seed: int = SEED) -> DataFrame:
     """Draw an exact number of user profiles, repeatably, for methods too costly to run on everyone."""
-    return sampling.sample_exactly(read_profiles(spark, input_dir), "user_id", size, seed)
+    movies, ratings = users.read_movies_and_ratings(spark, input_dir)
+    matches = users.match_ratings(ratings, users.merge_copies(movies))
+    # Users are drawn first, so that only their ratings are shuffled.
+    drawn = lookup_side(sampling.sample_exactly(matches.select("user_id").distinct(), "user_id", size, seed))
+    return users.profiles_of(matches.join(drawn, "user_id", "left_semi"))
 
 
 def exact_size_split(

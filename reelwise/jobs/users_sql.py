@@ -10,4 +10,5 @@ SELECT * EXCLUDE genres, (liked * len(string_split(genres, '-')))::INT AS liked_
 USER_PROFILES = f"WITH {PROFILES} SELECT * FROM profiles"
 
 USER_AFFINITIES = f"""WITH {PROFILES}, {INDICATORS}
-SELECT user_id, indicator, sum(liked * n)::BIGINT AS liked_sum FROM matches JOIN indicators USING (row_id) GROUP BY ALL"""
+SELECT user_id, indicator, sum(liked * n)::BIGINT AS liked_sum
+FROM matches JOIN indicators USING (row_id) GROUP BY ALL"""

@@ -14,7 +14,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.arrays import map_matrices, row_slices, squared_distances, to_matrix
+from reelwise.functions.arrays import map_matrices, nearest_rows, to_matrix
 from reelwise.functions.hashing import SEED
 from reelwise.functions.lists import array_literal
 from reelwise.ml.passes import sum_over_batches
@@ -116,10 +116,10 @@ class CentroidModel(Stage, Model):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         own = self.settings
-        label = F.get(array_literal(own.labels, own.label_type), "_nearest.position")
         distance = F.col("_nearest.distance")
+        label = F.when(distance.isNotNull(), F.get(array_literal(own.labels, own.label_type), "_nearest.position"))
         placed = dataset.withColumn("_nearest", _nearest_centre(own.centres))
-        return placed.withColumns({own.output_col: F.when(distance.isNotNull(), label), "distance": distance}).drop("_nearest")
+        return placed.withColumns({own.output_col: label, "distance": distance}).drop("_nearest")
 
 
 def _nearest_centre(centres: list[list[float]]) -> Column:
@@ -134,21 +134,16 @@ def _nearest_centre(centres: list[list[float]]) -> Column:
     matrix = np.array(centres)
 
     def nearest(features: np.ndarray) -> pa.Array:
-        positions = _nearest(features, matrix)
+        positions = nearest_rows(features, matrix)
         distances = pa.array(np.linalg.norm(features - matrix[positions], axis=1), from_pandas=True)
-        return pa.StructArray.from_arrays([distances, positions.astype(np.int32)], ["distance", "position"])
+        return pa.StructArray.from_arrays([distances, positions], ["distance", "position"])
 
     return map_matrices(nearest, "distance double, position int", "features")
 
 
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    parts = row_slices(len(points), max(64, 2**18 // len(centres)))
-    return np.concatenate([squared_distances(points[part], centres).argmin(axis=1) for part in parts])
-
-
 def _assign(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Per centre, over the points nearest to it: their weight, squared distance and offset from it."""
-    nearest = _nearest(points, centres)
+    nearest = nearest_rows(points, centres)
     offsets = points - centres[nearest]
     terms = [np.ones(len(points)), (offsets**2).sum(axis=1), *offsets.T]
     return np.column_stack([np.bincount(nearest, weights * term, len(centres)) for term in terms])
@@ -194,13 +189,14 @@ def _one_start(summary: MicroClusters, k: int, rng: np.random.Generator) -> Clus
 
 def _ward_linkage(summary: MicroClusters, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Merge down to `k` clusters. Gives their sorted means and each micro-cluster's place among them."""
-    means, weights = summary.means.copy(), summary.weights.copy()
+    means, weights = summary.means.copy("F"), summary.weights.copy()
     owner = np.arange(len(means))
     partner, cost = np.zeros(len(means), int), np.full(len(means), np.inf)
     stale = owner.copy()
     for _ in range(len(means) - k):
         for cluster in stale:
-            added = weights * weights[cluster] / (weights + weights[cluster]) * ((means - means[cluster]) ** 2).sum(axis=1)
+            squares = ((means - means[cluster]) ** 2).sum(axis=1)
+            added = squares * weights * weights[cluster] / (weights + weights[cluster])
             added[weights == 0] = added[cluster] = np.inf
             partner[cluster], cost[cluster] = added.argmin(), added.min()
         kept = cost.argmin()

@@ -51,7 +51,8 @@ class CategoryEncoderModel(_CategorySettings, Model):
         """An integer expression per label, in order."""
         elements, labels = self._elements(), self.settings.labels
         kept = {label: count_element(elements, label) for label in labels if label != OTHER}
-        return {label: kept[label] if label in kept else F.array_size(elements) - sum(kept.values()) for label in labels}
+        rest = F.array_size(elements) - sum(kept.values())
+        return {label: kept.get(label, rest) for label in labels}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumn(self.settings.output_col, F.array(*self.counts().values()).cast("array<double>"))

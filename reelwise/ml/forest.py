@@ -9,30 +9,32 @@ top-and-bottom-tree scheme of Gieseke and Igel (2018):
    features. The routing tree forms the top of all the grove's trees.
 3. A task grows the rest of each tree on a bootstrap of its block.
 
-Every row is trained on, and rows that fit one block give the classical forest. The model is a table
-of trees by block. Scoring shuffles rows to their blocks, so nothing is collected or broadcast.
+Every row is trained on, and rows that fit one block give the classical forest. Routing splits count
+towards a depth limit but are never undone by it. The model is a table of trees by block, and scoring
+shuffles rows to their blocks, so no tree is collected or broadcast.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelwise.functions.arrays import to_matrix
 from reelwise.functions.hashing import SEED, random_fraction, random_order
+from reelwise.functions.lists import each_number_below
 from reelwise.ml.stage import Setting, Stage, TableModel
 from reelwise.ml.trees import BinnedRows, ForestShape, Nodes, grow, walk
 from reelwise.operators.frequencies import count_rows
 from reelwise.operators.relational import union_all
 from reelwise.operators.tiles import apply_in_tiles, group_evenly
-from reelwise.runtime import materialize
+from reelwise.runtime import lookup_side, materialize
 
 ROWS_PER_TILE = 16_384
 MAX_BLOCKS_PER_ROUTER = 256
@@ -62,10 +64,10 @@ class _ForestSettings(Stage):
     def _shapes(self) -> dict[str, ForestShape]:
         return {name: ForestShape(**fields) for name, fields in self.settings.variants.items()}
 
-    def _grove_numbers(self) -> Column:
-        """Until they are routed, the rows of a grove form the block of the same number."""
+    def _per_grove(self, rows: DataFrame) -> DataFrame:
+        """Each row once per grove. Until they are routed, a grove's rows form the `block` of its number."""
         n_groves = min(self.settings.groves, max(shape.trees for shape in self._shapes.values()))
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_groves - 1))).alias("block")
+        return rows.withColumn("block", each_number_below(F.lit(n_groves).cast("long"))).withColumn("depth", F.lit(0))
 
 
 class Forest(_ForestSettings, Estimator):
@@ -86,14 +88,15 @@ class Forest(_ForestSettings, Estimator):
     def _fit(self, dataset: DataFrame) -> "ForestModel":
         own = self.settings
         # No tree can separate copies of a row, so they travel as one row of weight n.
-        distinct = materialize(count_rows(dataset, "features", "label").withColumn("id", random_order("features", "label")))
-        rows = distinct.select("*", self._grove_numbers(), F.lit(0).alias("depth")).withColumn("grove", F.col("block"))
+        distinct = count_rows(dataset, "features", "label").withColumn("id", random_order("features", "label"))
+        rows = self._per_grove(materialize(distinct)).withColumn("grove", F.col("block"))
         routers = []
         while True:
             crowded = rows.groupBy("block").agg(F.count("*").alias("size")).where(F.col("size") > own.block_rows)
             if crowded.isEmpty():
                 break
-            sample = rows.join(crowded, "block").where(random_fraction("id", "block") * F.col("size") < own.block_rows / 2)
+            is_drawn = random_fraction("id", "block") * F.col("size") < own.block_rows / 2
+            sample = rows.join(lookup_side(crowded), "block").where(is_drawn)
             router = _per_block(sample, partial(_grow_router, block_rows=own.block_rows, seed=own.seed))
             routers.append(router.withColumn("level", F.lit(len(routers))))
             rows = materialize(_descend(rows, router, "id"))
@@ -112,7 +115,7 @@ class ForestModel(_ForestSettings, TableModel):
     def probabilities(self, dataset: DataFrame) -> DataFrame:
         """Just the key, `variant` and `probability`, which saves `transform`'s join."""
         key, levels = self.settings.key_col, self.settings.levels
-        rows = dataset.select(key, "features", self._grove_numbers(), F.lit(0).alias("depth"))
+        rows = self._per_grove(dataset.select(key, "features"))
         for level in range(levels):
             rows = materialize(_descend(rows, self.table.where(F.col("level") == level), key))
         schema = StructType([dataset.schema[key], *StructType.fromDDL("variant string, votes bigint, n_trees int")])
@@ -125,9 +128,10 @@ class ForestModel(_ForestSettings, TableModel):
         return dataset.join(self.probabilities(dataset), self.settings.key_col)
 
 
-def _per_block(rows: DataFrame, grow_trees: partial) -> DataFrame:
-    trees = group_evenly(rows, "block").applyInArrow(lambda block: grow_trees(block.sort_by("id")), from_arrow_schema(_TREES))
-    return materialize(trees)
+def _per_block(rows: DataFrame, grow_trees: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """The stored trees of every block. Sorting its rows first lets a repeated task grow the same ones."""
+    blocks = group_evenly(rows, "block")
+    return materialize(blocks.applyInArrow(lambda block: grow_trees(block.sort_by("id")), from_arrow_schema(_TREES)))
 
 
 def _descend(rows: DataFrame, routers: DataFrame, key: str) -> DataFrame:

@@ -98,9 +98,9 @@ class SequenceReader:
 
         def backward(gradient: np.ndarray) -> Gradients:
             winners = windows.argmax(axis=2) + np.arange(0, steps, self.pool)[:, None]
-            of_responses = np.empty_like(responses)
+            rows, of_responses = np.arange(len(ids))[:, None, None], np.empty_like(responses)
             for tap in range(self.window):
-                cells = slots[np.arange(len(ids))[:, None, None], winners + tap] * self.filters + np.arange(self.filters)
+                cells = slots[rows, winners + tap] * self.filters + np.arange(self.filters)
                 of_responses[tap].flat = np.bincount(cells.ravel(), gradient.ravel(), responses[tap].size)
             of_kernel = (embedding[words].T @ of_responses).reshape(kernel.shape)
             return [(words, (of_responses @ taps.mT).sum(axis=0)), *_whole(of_kernel, gradient.sum(axis=(0, 1)))]

@@ -50,7 +50,8 @@ class GaussianMixture(Stage, Estimator):
         centres = np.array(own.start or KMeans(k=own.k, seed=own.seed, tolerance=0.01).fit(points).settings.centres)
         floor = own.added_variance * np.eye(centres.shape[1])
         # Equal, narrow components make the first step assign each row to its nearest centre.
-        mixture = _Components(np.full(own.k, 1 / own.k), centres[np.arange(own.k) % len(centres)], np.stack([floor] * own.k))
+        means = centres[np.arange(own.k) % len(centres)]
+        mixture = _Components(np.full(own.k, 1 / own.k), means, np.stack([floor] * own.k))
         likelihood = -np.inf
         for _ in range(own.max_steps):
             previous, (mixture, likelihood) = likelihood, _improve(points, mixture, floor)

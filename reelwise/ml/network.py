@@ -112,9 +112,10 @@ class Network(_NetworkSettings, Estimator):
         for job in count():
             run = partial(trainer.run, snapshots=snapshots, seed=[own.seed, job])
             tallies, sums = np.hsplit(sum_over_partitions(rows, run, (per_job, 4 + len(start))), [4])
-            for values, (wrong, right, wrong_held_out, right_held_out) in zip(snapshots, tallies.tolist() if job else []):
-                accuracies = right / (wrong + right), right_held_out / (wrong_held_out + right_held_out)
-                yield _unflatten(values, shapes), *accuracies
+            if job > 0:  # The first job measured only the untrained weights.
+                wrong, right = tallies[:, 0::2], tallies[:, 1::2]
+                for values, accuracies in zip(snapshots, (right / (wrong + right)).tolist()):
+                    yield _unflatten(values, shapes), *accuracies
             snapshots = (sums / tallies[0, :2].sum()).astype(np.float32)
 
 
@@ -215,7 +216,8 @@ class _Adam:
 
 def _predict(layers: list[Layer], weights: list[Weights], inputs: dict[str, np.ndarray]) -> np.ndarray:
     parts = row_slices(len(next(iter(inputs.values()))), SCORING_BATCH)
-    return np.concatenate([propagate(layers, weights, {name: x[part] for name, x in inputs.items()})[0] for part in parts])
+    batches = ({name: x[part] for name, x in inputs.items()} for part in parts)
+    return np.concatenate([propagate(layers, weights, batch)[0] for batch in batches])
 
 
 def _flatten(weights: list[Weights]) -> np.ndarray:

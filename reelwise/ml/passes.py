@@ -25,7 +25,9 @@ def sum_over_partitions(
     return sum((np.frombuffer(row.total) for row in sums.collect()), np.zeros(math.prod(shape))).reshape(shape)
 
 
-def sum_over_batches(df: DataFrame, partial: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+def sum_over_batches(
+    df: DataFrame, partial: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
     """`sum_over_partitions` for a function that needs to see only one batch at a time."""
     return sum_over_partitions(df, lambda batches: map(partial, batches), shape)
 

@@ -77,8 +77,11 @@ class TfIdf(_ColumnSettings, Estimator):
     def _fit(self, dataset: DataFrame) -> "TfIdfModel":
         terms = F.col(self.settings.input_col)
         # Each document lists a null, which counts documents, then its distinct terms, then all its terms.
-        listed = dataset.select(terms, F.array_prepend(F.array_distinct(terms), F.lit(None).cast("string")).alias("once"))
-        cells = listed.select(F.array_size("once").alias("n_once"), F.posexplode(F.concat("once", terms)).alias("at", "term"))
+        cells = (
+            dataset.withColumn("once", F.array_prepend(F.array_distinct(terms), F.lit(None).cast("string")))
+            .withColumn("n_once", F.array_size("once"))
+            .select("n_once", F.posexplode(F.concat("once", terms)).alias("at", "term"))
+        )
         is_once = F.col("at") < F.col("n_once")
         counts = cells.groupBy("term").agg(F.count_if(is_once).alias("documents"), F.count_if(~is_once).alias("n"))
         rows = counts.orderBy(F.isnotnull("term"), F.desc("n"), "term").take(self.settings.max_terms + 1)
@@ -104,7 +107,8 @@ class TfIdfModel(_ColumnSettings, Model):
                 Normalizer(inputCol="_weights", outputCol="_unit"),
             ]
         )
-        return weighting.transform(dataset).select(*dataset.columns, vector_to_array(F.col("_unit")).alias(own.output_col))
+        weighted = weighting.transform(dataset).withColumn(own.output_col, vector_to_array(F.col("_unit")))
+        return weighted.drop("_counts", "_weights", "_unit")
 
 
 class WordIndexer(_ColumnSettings, Estimator):

@@ -1,6 +1,6 @@
 """One row of aggregates per entity, with exact medians however large an entity is."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,44 +10,69 @@ from reelwise.operators.summaries import describe, distribution
 from reelwise.runtime import materialize
 
 HOT_ENTITY_ROWS = 100_000
+# An entity whose weights average more than this is not worth spelling out row by row either.
+HOT_MEAN_WEIGHT = 10
 MAX_LISTED_ENTITIES = 1_000
 
+# The aggregates that tasks can compute in parts, each as a function of the value and the row's weight.
+MERGEABLE: dict[str, Callable[[Column, Column], Column]] = {
+    "count": lambda value, weight: F.sum(F.nvl2(value, weight, F.lit(0))),
+    "sum": lambda value, weight: F.sum(value * weight),
+    "mean": lambda value, weight: F.sum(value * weight) / F.sum(F.when(value.isNotNull(), weight)),
+    "min": lambda value, _: F.min(value),
+    "max": lambda value, _: F.max(value),
+}
+
 
 def aggregate_entities(
-    df: DataFrame, key: str, spec: Mapping[str, Sequence[str]], hot_rows: int = HOT_ENTITY_ROWS
+    df: DataFrame,
+    key: str,
+    spec: Mapping[str, Sequence[str]],
+    weight: str | None = None,
+    hot_rows: int = HOT_ENTITY_ROWS,
 ) -> DataFrame:
     """Per non-null key, its row count `n` and `<column>_<function>` for each entry of `spec`.
 
-    A function is 'median' or the name of any Spark aggregate; missing values must be null.
-    An exact median needs all of an entity's values. Entities of up to `hot_rows` rows sort them in
-    memory, after a single shuffle. Larger ones are counted per value and ranked across tasks.
+    A function is 'median' or one of `MERGEABLE`. Missing values must be null. A row counts as often
+    as its column `weight` says, by default once.
+
+    An exact median needs all of an entity's values. Ordinary entities sort them in memory, after a
+    single shuffle. A first pass finds the hot ones, whose values are counted and ranked across tasks.
     """
-    names = ["n", *(f"{name}_{function}" for name, functions in spec.items() for function in functions)]
-    medians = [name for name, functions in spec.items() if "median" in functions]
-    mergeable = [F.count("*").alias("n")] + [
-        F.call_function(function, column(name)).alias(f"{name}_{function}")
-        for name, functions in spec.items()
-        for function in functions
+    rows = df.where(F.isnotnull(key)).withColumn("_weight", (F.col(weight) if weight else F.lit(1)).cast("long"))
+    times = F.col("_weight")
+    outputs = [(name, function, f"{name}_{function}") for name, functions in spec.items() for function in functions]
+    medians = {name: output for name, function, output in outputs if function == "median"}
+    totals = [F.sum(times).alias("n")] + [
+        MERGEABLE[function](column(name), times).alias(output)
+        for name, function, output in outputs
         if function != "median"
     ]
-    keyed = df.where(F.isnotnull(key))
+    if not medians:
+        return rows.groupBy(key).agg(*totals)
 
-    def in_memory(rows: DataFrame) -> DataFrame:
-        lists = [F.sort_array(F.collect_list(column(name))).alias(f"{name}_median") for name in medians]
-        middles = {f"{name}_median": _middle(column(f"{name}_median")) for name in medians}
-        return rows.groupBy(key).agg(*mergeable, *lists).withColumns(middles).select(key, *map(column, names))
+    is_hot = (F.sum(times) > hot_rows) | (F.avg(times) > HOT_MEAN_WEIGHT)
+    hot = materialize(rows.groupBy(key).agg(*totals, is_hot.alias("_hot")).where("_hot").drop("_hot"))
+    of_ordinary, of_hot = _split_by_keys(rows, hot.select(key))
 
-    if not medians:
-        return in_memory(keyed)
-    hot = materialize(keyed.groupBy(key).agg(*mergeable).where(F.col("n") > hot_rows))
-    listed = [row[key] for row in hot.take(MAX_LISTED_ENTITIES + 1)]
+    spelled_out = of_ordinary.withColumn("_weight", F.explode(F.array_repeat(F.lit(1).cast("long"), times.cast("int"))))
+    lists = (F.sort_array(F.collect_list(column(name))).alias(output) for name, output in medians.items())
+    result = spelled_out.groupBy(key).agg(*totals, *lists)
+    result = result.withColumns({output: _middle(column(output)) for output in medians.values()})
+    if of_hot is not None:
+        result = result.unionByName(hot.join(_ranked_medians(of_hot, key, medians), key, "left"))
+    return result.select(key, "n", *(column(output) for _, _, output in outputs))
+
+
+def _split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows without and, unless there are no keys, with one of the keys. A few keys become scan filters."""
+    (key,) = keys.columns
+    listed = [value for (value,) in keys.take(MAX_LISTED_ENTITIES + 1)]
     if not listed:
-        return in_memory(keyed)
+        return rows, None
     if len(listed) <= MAX_LISTED_ENTITIES:
-        of_others, of_hot = keyed.where(~F.col(key).isin(listed)), keyed.where(F.col(key).isin(listed))
-    else:
-        of_others, of_hot = keyed.join(hot, key, "left_anti"), keyed.join(hot, key, "left_semi")
-    return in_memory(of_others).unionByName(hot.join(_ranked_medians(of_hot, key, medians), key, "left"))
+        return rows.where(~F.col(key).isin(listed)), rows.where(F.col(key).isin(listed))
+    return rows.join(keys, key, "left_anti"), rows.join(keys, key, "left_semi")
 
 
 def _middle(values: Column) -> Column:
@@ -56,8 +81,8 @@ def _middle(values: Column) -> Column:
     return (lower.cast("double") + upper) / 2
 
 
-def _ranked_medians(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    medians = describe(distribution(df, columns, [key]), [key], {"median": 0.5})
+def _ranked_medians(rows: DataFrame, key: str, outputs: Mapping[str, str]) -> DataFrame:
+    medians = describe(distribution(rows, list(outputs), [key], "_weight"), [key], {"median": 0.5})
     return medians.groupBy(key).agg(
-        *(F.max(F.when(F.col("variable") == name, F.col("median"))).alias(f"{name}_median") for name in columns)
+        *(F.max(F.when(F.col("variable") == name, F.col("median"))).alias(output) for name, output in outputs.items())
     )

@@ -25,9 +25,8 @@ def confusion_counts(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     label, prediction = F.col("label"), F.col("prediction")
     counted = predictions.where(label.isin(0, 1) & prediction.isNotNull())
-    return counted.groupBy(*by).agg(
-        *(F.count_if((label == truth) & (prediction == guess)).alias(name) for name, (truth, guess) in _OUTCOMES.items())
-    )
+    outcomes = {name: (label == truth) & (prediction == guess) for name, (truth, guess) in _OUTCOMES.items()}
+    return counted.groupBy(*by).agg(*(F.count_if(outcome).alias(name) for name, outcome in outcomes.items()))
 
 
 def with_metrics(counts: DataFrame) -> DataFrame:

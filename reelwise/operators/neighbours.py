@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwise.functions.arrays import map_matrices, row_slices, squared_distances, to_lists, to_matrix
+from reelwise.functions.arrays import map_matrices, nearest_rows, row_slices, squared_distances, to_lists, to_matrix
 from reelwise.functions.hashing import SEED, random_bucket, random_fraction
-from reelwise.functions.lists import array_literal
+from reelwise.functions.lists import array_literal, each_number_below
 from reelwise.operators.frequencies import count_rows
 from reelwise.operators.ranking import top_k
 from reelwise.operators.relational import stack
@@ -54,25 +54,29 @@ class Vote:
 
 
 def nearest_neighbours(
-    queries: DataFrame, points: DataFrame, key: str, k: int, p: int = 2, recall: float = 1.0, block_rows: int = BLOCK_ROWS
+    queries: DataFrame,
+    points: DataFrame,
+    key: str,
+    k: int,
+    p: int = 2,
+    recall: float = 1.0,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Each query's `k` nearest points: its `key`, their `rank`, `distance` and `neighbour_<column>`s.
 
     Ties go to the lower key. With `recall` below 1, about that share of the true neighbours is
     found; distances are true either way. Both tables are read several times, so pass stored ones.
     """
+    search, point_key = _Search(key, k, p), f"neighbour_{key}"
     queries = queries.select(key, "features").withColumn("reach", F.lit(math.inf))
     points = points.withColumnsRenamed({name: f"neighbour_{name}" for name in points.columns if name != "features"})
-    search = _Search(key, k, p)
-    if points.count() <= UNINDEXED_BLOCKS * block_rows:
-        visits = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(UNINDEXED_BLOCKS - 1))))
-        blocks = points.withColumn("block", random_bucket(f"neighbour_{key}", buckets=UNINDEXED_BLOCKS))
-        return search.best(search.scan(visits, blocks))
-
-    # Further copies of a point could never be among the k nearest. The digest spares comparing arrays.
-    points = points.withColumn("digest", F.xxhash64("features"))
-    points = top_k(points, [f"neighbour_{key}"], k, ["digest", "features"]).drop("digest", "rank")
-    index = _CellIndex.build(materialize(points), f"neighbour_{key}", block_rows)
+    points, n_points = _trim_copies(points, point_key, k)
+    if n_points <= UNINDEXED_BLOCKS * block_rows:
+        n_blocks = max(2, math.ceil(n_points / block_rows))
+        visits = queries.withColumn("block", each_number_below(n_blocks))
+        return search.best(search.scan(visits, points.withColumn("block", random_bucket(point_key, buckets=n_blocks))))
+
+    index = _CellIndex.build(points, n_points, point_key, block_rows)
     return search.exact(queries, index) if recall >= 1 else search.approximate(queries, index, recall)
 
 
@@ -104,8 +108,8 @@ class _CellIndex:
     block_rows: int
 
     @classmethod
-    def build(cls, points: DataFrame, key: str, block_rows: int) -> "_CellIndex":
-        centres = _cell_centres(points, key, block_rows // 3)
+    def build(cls, points: DataFrame, n_points: int, key: str, block_rows: int) -> "_CellIndex":
+        centres = _cell_centres(points, n_points, key, block_rows // 3)
         placed = materialize(points.withColumn("cell", _nearest_cell(centres)))
         extent = Summarizer.metrics("min", "max", "count").summary(array_to_vector(F.col("features")))
         lows, highs = np.full(centres.shape, np.inf), np.full(centres.shape, -np.inf)
@@ -119,7 +123,7 @@ class _CellIndex:
     def visits(self, queries: DataFrame, cells: Column) -> DataFrame:
         """One row per query and `block` of the cells that the array `cells` lists for it."""
         planned = materialize(queries.withColumn("cell", cells)).withColumn("cell", F.explode("cell"))
-        parts = planned.withColumn("part", F.explode(F.sequence(F.lit(0), _parts_of_cell(self.sizes, self.block_rows) - 1)))
+        parts = planned.withColumn("part", each_number_below(_parts_of_cell(self.sizes, self.block_rows)))
         return parts.select(*queries.columns, _block_number(F.col("part"), len(self.centres)).alias("block"))
 
 
@@ -154,7 +158,8 @@ class _Search:
             points_before = sizes[order].cumsum(axis=1) - sizes[order]
             return to_lists(order, (np.arange(len(centres)) < n_visits) | (points_before < k))
 
-        return self.best(self.scan(index.visits(queries, map_matrices(nearest_cells, "array<int>", "features")), index.blocks))
+        visits = index.visits(queries, map_matrices(nearest_cells, "array<int>", "features"))
+        return self.best(self.scan(visits, index.blocks))
 
     def _cells_needed(self, queries: DataFrame, index: _CellIndex, recall: float) -> int:
         """How many of a query's nearest cells hold `recall` of its true neighbours, on a trial sample."""
@@ -187,15 +192,25 @@ class _Search:
             found = found.append_column(key, queries[key].take(within.nonzero()[0]))
             return found.append_column("distance", pa.array(distances[within]))
 
-        return apply_in_tiles(visits.select(key, "features", "reach", "block"), blocks, key, kernel, schema, QUERIES_PER_TILE)
+        visits = visits.select(key, "features", "reach", "block")
+        return apply_in_tiles(visits, blocks, key, kernel, schema, QUERIES_PER_TILE)
 
     def best(self, found: DataFrame) -> DataFrame:
         return top_k(found, ["distance", f"neighbour_{self.key}"], self.k, [self.key])
 
 
-def _cell_centres(points: DataFrame, key: str, cell_rows: int) -> np.ndarray:
+def _trim_copies(points: DataFrame, key: str, k: int) -> tuple[DataFrame, int]:
+    """The points, less any copies beyond a point's first `k`, which cannot be among the nearest; and their number."""
+    digest = F.xxhash64("features")
+    n_kept, most = count_rows(points, digest).agg(F.sum(F.least("n", F.lit(k))), F.max("n")).fillna(0).first()
+    if most > k:
+        first = top_k(points.withColumn("digest", digest), [key], k, ["digest", "features"])
+        points = materialize(first.select(*points.columns))
+    return points, n_kept
+
+
+def _cell_centres(points: DataFrame, n_points: int, key: str, cell_rows: int) -> np.ndarray:
     """Rough k-means centres. They decide how much is searched, but never what an exact search finds."""
-    n_points = points.count()
     n_cells = min(MAX_CELLS, max(2, math.ceil(n_points / cell_rows)))
     sample = points.where(random_fraction(key) < TRAINING_ROWS_PER_CELL * n_cells / n_points)
     vectors = sample.select(array_to_vector(F.col("features")).alias("features"))
@@ -203,7 +218,7 @@ def _cell_centres(points: DataFrame, key: str, cell_rows: int) -> np.ndarray:
 
 
 def _nearest_cell(centres: np.ndarray) -> Column:
-    return map_matrices(lambda rows: squared_distances(rows, centres).argmin(axis=1).astype(np.int32), "int", "features")
+    return map_matrices(lambda rows: nearest_rows(rows, centres), "int", "features")
 
 
 def _parts_of_cell(sizes: np.ndarray, block_rows: int) -> Column:

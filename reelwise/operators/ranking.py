@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelwise.operators.relational import attach
-from reelwise.runtime import materialize
+from reelwise.runtime import lookup_side, materialize
 
 type Order = Sequence[Column | str]
 
@@ -20,14 +20,15 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Order, amounts: Sequ
     `order` must not tie within a group.
     """
     ranged = materialize(df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
-    piece = [*by, "_range"]
-    local = _window_totals(ranged, Window.partitionBy(*piece).orderBy(*order), amounts, "{}_before", "{}_total")
-    if ranged.rdd.getNumPartitions() <= 1:
+    piece, n_ranges = [*by, "_range"], ranged.rdd.getNumPartitions()
+    placed = ranged.repartitionById(n_ranges, "_range") if n_ranges > 1 else ranged.coalesce(1)
+    local = _window_totals(placed, Window.partitionBy(*piece).orderBy(*order), amounts, "{}_before")
+    if n_ranges <= 1:
         return local.drop("_range")
 
     pieces = ranged.groupBy(*piece).agg(*(F.sum(name).alias(name) for name in amounts))
-    offsets = _window_totals(pieces, Window.partitionBy(*by).orderBy("_range"), amounts, "_{}_offset", "{}_total")
-    joined = attach(local.drop(*(f"{name}_total" for name in amounts)), offsets.drop(*amounts), piece)
+    offsets = _window_totals(pieces, Window.partitionBy(*by).orderBy("_range"), amounts, "_{}_offset")
+    joined = attach(local.drop(*(f"{name}_total" for name in amounts)), lookup_side(offsets.drop(*amounts)), piece)
     shifted = {f"{name}_before": F.col(f"{name}_before") + F.col(f"_{name}_offset") for name in amounts}
     return joined.withColumns(shifted).drop("_range", *(f"_{name}_offset" for name in amounts))
 
@@ -62,10 +63,10 @@ def mark_best(df: DataFrame, score: str, ordinal: str) -> DataFrame:
     return df.withColumn("best", F.col(ordinal) == winner)
 
 
-def _window_totals(df: DataFrame, window, amounts: Sequence[str], before: str, total: str) -> DataFrame:
+def _window_totals(df: DataFrame, window: WindowSpec, amounts: Sequence[str], before: str) -> DataFrame:
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return df.withColumns(
         {before.format(name): F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in amounts}
-        | {total.format(name): F.sum(name).over(whole) for name in amounts}
+        | {f"{name}_total": F.sum(name).over(whole) for name in amounts}
     )

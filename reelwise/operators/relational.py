@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.scalars import nan_to_null, strict_date
+from reelwise.runtime import lookup_side
 
 COPIES_PER_ARRAY = 10_000
 
@@ -83,7 +84,8 @@ def explode_elements(df: DataFrame, array: Column | str, name: str, *kept: Colum
 def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column `times` says, without ever building an array that long."""
     count = F.col(times)
-    chunks = df.where(count > 0).withColumn("_done", F.explode(F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_ARRAY))))
+    starts = F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_ARRAY))
+    chunks = df.where(count > 0).withColumn("_done", F.explode(starts))
     copies = F.sequence(F.lit(1), F.least(count - F.col("_done"), F.lit(COPIES_PER_ARRAY)))
     return chunks.withColumn("_copy", F.explode(copies)).drop("_done", "_copy", times)
 
@@ -112,7 +114,8 @@ def attach(df: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def with_group_aggregates(df: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
     """Like aggregates over a window partitioned by `by`, but no group has to pass through one task."""
-    return attach(df, df.groupBy(*by).agg(*(value.alias(name) for name, value in aggregates.items())), by)
+    per_group = df.groupBy(*by).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return attach(df, lookup_side(per_group) if by else per_group, by)
 
 
 def _floating_columns(df: DataFrame) -> list[str]:

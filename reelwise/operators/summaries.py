@@ -14,6 +14,7 @@ from reelwise.functions.scalars import left_closed_bin, nan_to_null, right_close
 from reelwise.operators.frequencies import class_crosstab, count_rows
 from reelwise.operators.ranking import running_totals
 from reelwise.operators.relational import attach, column, stack, with_group_aggregates
+from reelwise.runtime import lookup_side
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_WIDTH = 1.5
@@ -26,14 +27,15 @@ def numeric_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     return cells.where(F.isnotnull("value") & ~F.isnan("value"))
 
 
-def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """How often, `n`, each `variable` takes each `value`."""
-    return count_rows(numeric_values(df, columns, by), *by, "variable", "value")
+def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """How often, `n`, each `variable` takes each `value`. A row counts `weight` times, by default once."""
+    values = numeric_values(df, columns, [*by, weight] if weight else by)
+    return values.groupBy(*by, "variable", "value").agg((F.sum(weight) if weight else F.count("*")).alias("n"))
 
 
-def distribution(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def distribution(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """`value_counts` with running totals. It is computed once and feeds every summary below."""
-    counts = value_counts(df, columns, by).withColumn("mass", F.col("n") * F.col("value"))
+    counts = value_counts(df, columns, by, weight).withColumn("mass", F.col("n") * F.col("value"))
     return running_totals(counts, [*by, "variable"], ["value"], ["n", "mass"])
 
 
@@ -155,7 +157,7 @@ def approximate_percentiles(
 
 def _per_variable(values: DataFrame, statistics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Attach each variable's statistics. Without groups they have one row per column, and are broadcast."""
-    return attach(values, statistics if by else F.broadcast(statistics), [*by, "variable"])
+    return attach(values, lookup_side(statistics) if by else F.broadcast(statistics), [*by, "variable"])
 
 
 def _quantile(fraction: float) -> Column:

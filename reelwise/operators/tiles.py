@@ -9,6 +9,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelwise.functions.hashing import random_bucket
+from reelwise.functions.lists import each_number_below
+from reelwise.runtime import lookup_side
 
 # Slices must not line up with samples or buckets that were drawn from the same keys.
 SLICE_SEED = 7_919
@@ -28,9 +30,10 @@ def apply_in_tiles(
     they are cut by `key` into slices of about `rows_per_tile`, and each slice gets its own copy of
     the block. Pairs of rows exist only inside the kernel and are never shuffled.
     """
-    demand = rows.groupBy("block").agg(F.ceil(F.count("*") / rows_per_tile).cast("int").alias("_slices"))
-    sliced = rows.join(demand, "block").withColumn("_slice", random_bucket(key, buckets=F.col("_slices"), seed=SLICE_SEED))
-    copied = stored.join(demand, "block").withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+    n_slices = F.col("_slices")
+    demand = lookup_side(rows.groupBy("block").agg(F.ceil(F.count("*") / rows_per_tile).cast("int").alias("_slices")))
+    sliced = rows.join(demand, "block").withColumn("_slice", random_bucket(key, buckets=n_slices, seed=SLICE_SEED))
+    copied = stored.join(demand, "block").withColumn("_slice", each_number_below(n_slices))
     arrow_schema = to_arrow_schema(schema.toNullable())
 
     def on_tile(tile_rows: pa.Table, tile_stored: pa.Table) -> pa.Table:

@@ -7,9 +7,8 @@ from reelwise.functions.scalars import label_code, label_ranges
 from reelwise.operators.relational import is_complete, split_date
 from reelwise.operators.sampling import hash_split
 from reelwise.sources.archives import type_records, unpack_archives
-from reelwise.sources.folders import exists
 from reelwise.sources.schemas import MOVIE_RECORD
-from reelwise.sources.tables import read_table, table_path
+from reelwise.sources.tables import has_table, read_table
 
 NUMERIC_COLUMNS = ["popularity", "budget", "revenue", "runtime", "vote_average", "vote_count", "year", "month", "day"]
 CATEGORY_COLUMNS = ["genres", "original_language", "status"]
@@ -28,7 +27,7 @@ def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 
     NaN is left as stored, so that filters on the numbers still reach the scan.
     """
-    if not exists(spark, table_path(folder, "movies")) and exists(spark, table_path(folder, "catalogue_snapshot")):
+    if not has_table(spark, folder, "movies") and has_table(spark, folder, "catalogue_snapshot"):
         return read_table(spark, folder, "catalogue_snapshot")
     return split_date(read_table(spark, folder, "movies"), "release_date").drop("title")
 

@@ -16,15 +16,14 @@ from pyspark.sql import functions as F
 from reelwise.functions.scalars import code_label
 from reelwise.functions.voting import majority, predicted_class
 from reelwise.ml.forest import Forest
-from reelwise.ml.logistic import Logistic
+from reelwise.ml.logistic import fit_penalties
 from reelwise.ml.trees import ForestShape
 from reelwise.operators.neighbours import Vote, nearest_neighbours, vote_shares
 from reelwise.operators.relational import stack, union_all
 from reelwise.plans.catalogue import CLASSES
 from reelwise.plans.features import encodable_requests
 from reelwise.runtime import concurrently, literal_table, materialize
-from reelwise.sources.folders import exists
-from reelwise.sources.tables import table_path, write_table
+from reelwise.sources.tables import has_table, read_table, write_table
 
 MODELS = ["logistic", "forest", "knn"]
 SETTINGS_SCHEMAS = {
@@ -58,8 +57,8 @@ def read_tuning(spark: SparkSession, folder: str | None, fallback: Tuning) -> Tu
     """The winning settings stored in `folder`, and those of `fallback` for any model without a winner."""
     if folder is None:
         return fallback
-    paths = {model: table_path(folder, f"best_{model}_settings") for model in MODELS}
-    found = {model: spark.read.parquet(path).first().asDict() for model, path in paths.items() if exists(spark, path)}
+    searched = [model for model in MODELS if has_table(spark, folder, f"best_{model}_settings")]
+    found = {model: read_table(spark, folder, f"best_{model}_settings").first().asDict() for model in searched}
     if not found:
         raise FileNotFoundError(f"No tuning job has stored its winning settings in {folder}.")
     return Tuning(
@@ -70,8 +69,8 @@ def read_tuning(spark: SparkSession, folder: str | None, fallback: Tuning) -> Tu
 
 
 def logistic_scores(train: DataFrame, rows: DataFrame, c_values: Mapping[str, float]) -> DataFrame:
-    """Logistic regressions, fitted side by side and scored in one pass."""
-    models = concurrently(train.sparkSession, *(partial(Logistic(c=c).fit, train) for c in c_values.values()))
+    """Logistic regressions, fitted and scored in shared passes."""
+    models = fit_penalties(train, list(c_values.values()))
     probabilities = {name: model.probability() for name, model in zip(c_values, models)}
     return rows.select("row_id", stack(probabilities, "variant", "probability"))
 

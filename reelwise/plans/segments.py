@@ -47,7 +47,7 @@ def read_segmentation(
 
 
 def assign_requests(requests: DataFrame, segmentation: PipelineModel) -> DataFrame:
-    """Each request's segment and distance, both null if it lacks a feature. Works on streams too."""
+    """Each request's segment and distance, both null if it lacks a feature."""
     return segmentation.transform(nans_to_nulls(requests)).select("request_id", "segment_id", "distance")
 
 

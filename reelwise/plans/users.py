@@ -9,9 +9,9 @@ from reelwise.functions.lists import DELIMITER
 from reelwise.functions.scalars import flag_above
 from reelwise.ml.encoders import CategoryEncoder
 from reelwise.operators.entities import aggregate_entities
-from reelwise.operators.relational import distinct_column_names, weight_columns
+from reelwise.operators.relational import column, distinct_column_names, weight_columns
 from reelwise.plans.catalogue import read_catalogue, segmentation_movies
-from reelwise.runtime import concurrently
+from reelwise.runtime import concurrently, materialize
 from reelwise.sources.tables import read_table
 
 MOVIE_TRAITS = ["popularity", "year", "runtime", "vote_average"]
@@ -54,21 +54,30 @@ def liked_matches(ratings: DataFrame, movies: DataFrame, indicators: Mapping[str
     return weight_columns(match_ratings(flagged, movies), list(indicators.values()), "liked")
 
 
-def profiles_of(matches: DataFrame, indicators: Mapping[str, str] | None = None) -> DataFrame:
-    """Per user, the `PROFILE_FEATURES` and `<column>_sum` for any indicator columns."""
-    spec = {trait: ["median"] for trait in MOVIE_TRAITS} | {name: ["sum"] for name in (indicators or {}).values()}
-    return aggregate_entities(matches, "user_id", spec)
+def merge_copies(movies: DataFrame, *kept: str) -> DataFrame:
+    """One stored row, with its number of `copies`, for the rows that agree in id, traits and `kept` columns.
+
+    A rating counts once per catalogue row of its movie. As a weight, that costs no extra matches.
+    """
+    return materialize(movies.groupBy("id", *MOVIE_TRAITS, *map(column, kept)).agg(F.count("*").alias("copies")))
+
+
+def profiles_of(matches: DataFrame, *summed: str) -> DataFrame:
+    """From matches with `merge_copies`: each user's `PROFILE_FEATURES`, and `<column>_sum` for those `summed`."""
+    spec = {trait: ["median"] for trait in MOVIE_TRAITS} | {name: ["sum"] for name in summed}
+    return aggregate_entities(matches, "user_id", spec, weight="copies")
 
 
 def read_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The profiles of all users who rated an eligible movie."""
     movies, ratings = read_movies_and_ratings(spark, folder)
-    return profiles_of(match_ratings(ratings, movies))
+    return profiles_of(match_ratings(ratings, merge_copies(movies)))
 
 
 def read_extended_profiles(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, str]]:
     """The profiles with each user's liked movies per indicator, and the column name of each such sum."""
     movies, ratings = read_movies_and_ratings(spark, folder)
     movies, indicators = with_indicators(movies)
-    profiles = profiles_of(liked_matches(ratings, movies, indicators), indicators)
-    return profiles, {indicator: f"{name}_sum" for indicator, name in indicators.items()}
+    matches = liked_matches(ratings, merge_copies(movies, *indicators.values()), indicators)
+    sums = {indicator: f"{name}_sum" for indicator, name in indicators.items()}
+    return profiles_of(matches, *indicators.values()), sums

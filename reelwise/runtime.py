@@ -10,10 +10,12 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = 100_000
 
 _setup_lock = threading.Lock()
 
@@ -67,6 +69,17 @@ def pack(df: DataFrame, n_rows: int, min_rows: int) -> DataFrame:
     return df.coalesce(min(df.rdd.getNumPartitions(), n_rows // min_rows) + 2)
 
 
+def lookup_side(df: DataFrame) -> DataFrame:
+    """Prepare a narrow table for a join with far more rows: broadcast if it proves small, stored if not.
+
+    Storing matters because Spark splits a hot key's partition only in a join of two plain shuffles.
+    """
+    head = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS:
+        return materialize(df)
+    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+
+
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a table of settings or model parameters, refusing one that exceeds `limit` rows."""
     rows = df.take(limit + 1)

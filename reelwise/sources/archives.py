@@ -18,6 +18,7 @@ from reelwise.sources.deliveries import UnreadableFile, unpack_files
 RECORDS_PER_BATCH = 5_000
 LONGEST_FIELD = 2**31 - 1
 
+_FIELD_KINDS = ("empty", "integer", "decimal", "other")
 _PATTERNS = {"bigint": INTEGER_PATTERN, "double": NUMBER_PATTERN}
 # What the zip, compression, text and CSV layers raise for damaged, encrypted or foreign bytes.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, csv.Error, EOFError, OSError, RuntimeError, ValueError)
@@ -66,14 +67,8 @@ def infer_types(unpacked: DataFrame) -> DataFrame:
         .when(field.rlike(NUMBER_PATTERN), "decimal")
         .when(field.isNotNull(), "other")
     )
-    counts = (
-        cells.select("column_name", kind.alias("kind"))
-        .groupBy("column_name")
-        .agg(
-            F.count("kind").alias("n_fields"),
-            *(F.count_if(F.col("kind") == name).alias(f"n_{name}") for name in ("empty", "integer", "decimal", "other")),
-        )
-    )
+    tallies = (F.count_if(F.col("kind") == name).alias(f"n_{name}") for name in _FIELD_KINDS)
+    counts = cells.withColumn("kind", kind).groupBy("column_name").agg(F.count("kind").alias("n_fields"), *tallies)
     textual = (F.col("n_other") > 0) | (F.col("n_empty") == F.col("n_fields"))
     inferred = F.when(textual, "string").when(F.col("n_decimal") > 0, "double").otherwise("bigint")
     return counts.withColumn("inferred_type", inferred)

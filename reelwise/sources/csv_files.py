@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelwise.runtime import concurrently
+from reelwise.sources.folders import mark_finished, new_version
 
 # Quotes are doubled and backslashes are ordinary. Naming the line separator keeps the parser from
 # rewriting carriage returns inside quoted fields.
@@ -21,17 +22,18 @@ DIALECT = {
 
 
 def write_csv(df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> str:
-    """Store `df` as the CSV table `name`, replacing an earlier one, and return its path.
+    """Store `df` as the new version of the CSV table `name`, and return that version's folder.
 
     Empty text and null are both written as an empty field.
     """
-    path = f"{folder}/{name}.csv"
-    df.write.options(**DIALECT, emptyValue="").partitionBy(*partition_by).csv(path, mode="overwrite")
+    path = new_version(df.sparkSession, f"{folder}/{name}.csv")
+    df.write.options(**DIALECT, emptyValue="").partitionBy(*partition_by).csv(path)
+    mark_finished(df.sparkSession, path)
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, line_end: str = "\n") -> DataFrame:
-    """Scan CSV files, one task or more per folder but never more than one per file.
+    """Scan CSV files. Since fields may hold line breaks, a single file is not split over tasks.
 
     Without a schema the types are inferred, at the cost of a further pass. A malformed record, or a
     header that disagrees with the schema, fails the read.

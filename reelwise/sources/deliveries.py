@@ -3,10 +3,14 @@
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelwise.sources.schemas import TABLES
+from reelwise.sources.tables import has_table, read_table
+
 ROWS_PER_BATCH = 5_000
 
 
@@ -14,6 +18,20 @@ class UnreadableFile(Exception):
     """Raised by a file reader with the reason to record in quarantine."""
 
 
+def read_deliveries(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Delivered files, each once: from the table `name`, or else from a subfolder `name` of raw files.
+
+    A raw file is identified by a hash of its name and dated by its modification time.
+    """
+    columns = list(TABLES[name])
+    if has_table(spark, folder, name):
+        return read_table(spark, folder, name).dropDuplicates(columns[:1])
+    files = spark.read.format("binaryFile").load(f"{folder}/{name}")
+    file_name = F.col("_metadata.file_name")
+    exported_at = F.col("modificationTime").cast("timestamp_ntz")
+    return files.select(F.xxhash64(file_name), file_name, exported_at, "content").toDF(*columns)
+
+
 def unpack_files(
     files: DataFrame, content: str, read: Callable[[bytes], Iterable[list[pa.Array]]], schema: str
 ) -> DataFrame:

@@ -1,47 +1,47 @@
-"""Looking into folders on any file system that the session can reach."""
+"""Versioned output on any file system that the session can reach.
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+Whatever a job stores goes into a new `version-<number>` folder, and readers take the newest one
+whose write was committed. A rerun thus replaces a result in one step, a run that fails leaves the
+old result in force, and nothing is ever deleted. Old versions are left to the storage's retention rules.
+"""
 
-from reelwise.sources.schemas import TABLES
-from reelwise.sources.tables import read_table, table_path
+from pyspark.sql import SparkSession
 
 FINISHED_MARK = "_SUCCESS"
+VERSION_PREFIX = "version-"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+    return bool(_matching(spark, path))
+
+
+def new_version(spark: SparkSession, path: str) -> str:
+    """The folder for the next version of `path`."""
+    used = [int(found.rpartition(VERSION_PREFIX)[2]) for found in _matching(spark, f"{path}/{VERSION_PREFIX}*")]
+    return f"{path}/{VERSION_PREFIX}{max(used, default=0) + 1:06}"
+
+
+def current_versions(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """By the name of each path that matches `pattern`, the folder of its newest finished version."""
+    marks = _matching(spark, f"{pattern}/{VERSION_PREFIX}*/{FINISHED_MARK}")
+    return {mark.split("/")[-3]: mark.removesuffix(f"/{FINISHED_MARK}") for mark in marks}
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest finished version of `path`, if there is one."""
+    return next(iter(current_versions(spark, path).values()), None)
 
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
-    """Leave the empty file with which Spark marks a committed write."""
+    """Leave the empty file with which Spark, unless told not to, marks a committed write."""
     file_system, location = _locate(spark, f"{folder}/{FINISHED_MARK}")
-    file_system.create(location).close()
-
-
-def finished_writes(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the subfolders whose write was committed. Those left by a stopped job are not."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if exists(spark, f"{folder}/{name}/{FINISHED_MARK}"))
-
-
-def read_deliveries(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Delivered files, each once: from the table `name`, or else from a subfolder `name` of raw files.
-
-    A raw file is identified by a hash of its name and dated by its modification time.
-    """
-    columns = list(TABLES[name])
-    if exists(spark, table_path(folder, name)):
-        return read_table(spark, folder, name).dropDuplicates(columns[:1])
-    files = spark.read.format("binaryFile").load(f"{folder}/{name}")
-    file_name = F.col("_metadata.file_name")
-    exported_at = F.col("modificationTime").cast("timestamp_ntz")
-    return files.select(F.xxhash64(file_name), file_name, exported_at, "content").toDF(*columns)
+    file_system.createNewFile(location)
+
+
+def _matching(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
 def _locate(spark: SparkSession, path: str):

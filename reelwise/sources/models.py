@@ -1,4 +1,4 @@
-"""Named, saved pipelines in a folder. `PipelineModel.load` reads them too."""
+"""Named, saved pipelines in a folder. `PipelineModel.load` reads a version's folder too."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -9,24 +9,25 @@ from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
 from pyspark.sql import SparkSession
 
 from reelwise.runtime import concurrently
-from reelwise.sources.folders import FINISHED_MARK, exists, mark_finished
+from reelwise.sources.folders import current_version, mark_finished, new_version
 
 
 def save_model(stages: Sequence[Transformer], folder: str, name: str) -> None:
-    """Store fitted stages as one pipeline, replacing an earlier one of that name."""
-    _SideBySideWriter(PipelineModel(list(stages))).overwrite().save(_model_path(folder, name))
+    """Store fitted stages as the new version of the pipeline `name`."""
+    writer = _SideBySideWriter(PipelineModel(list(stages)))
+    writer.save(new_version(writer.sparkSession, _model_path(folder, name)))
 
 
 def has_model(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether the folder holds this model in full, and not just what a stopped job left of it."""
-    return exists(spark, f"{_model_path(folder, name)}/{FINISHED_MARK}")
+    return current_version(spark, _model_path(folder, name)) is not None
 
 
 def load_model(spark: SparkSession, folder: str, name: str) -> PipelineModel:
-    """A pipeline stored by `save_model`."""
-    path = _model_path(folder, name)
-    if not has_model(spark, folder, name):
-        raise FileNotFoundError(f"There is no finished model at {path}.")
+    """The current version of a pipeline stored by `save_model`."""
+    path = current_version(spark, _model_path(folder, name))
+    if path is None:
+        raise FileNotFoundError(f"There is no finished model at {_model_path(folder, name)}.")
     uids = DefaultParamsReader.loadMetadata(path, spark)["paramMap"]["stageUids"]
     loads = (partial(DefaultParamsReader.loadParamsInstance, at, spark) for at in _stage_paths(path, uids))
     return PipelineModel(concurrently(spark, *loads))

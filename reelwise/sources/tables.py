@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.runtime import concurrently
+from reelwise.sources.folders import current_version, exists, mark_finished, new_version
 from reelwise.sources.schemas import TABLES, ddl
 
 
@@ -13,18 +14,24 @@ class SchemaError(ValueError):
 
 
 def table_path(folder: str, name: str) -> str:
-    """Where table `name` lies: a Parquet file, or a directory of them."""
+    """Where table `name` lies: a Parquet file, a directory of them, or a directory of versions."""
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder holds a table of this name."""
+    return exists(spark, table_path(folder, name))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan an input table with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(folder, name))
+    """Scan a table, or its current version. An input table is read with its declared schema."""
+    reader = spark.read.schema(ddl(TABLES[name])) if name in TABLES else spark.read
+    return reader.parquet(_files_of(spark, folder, name))
 
 
 def check_table(spark: SparkSession, folder: str, name: str, unneeded: tuple[str, ...] = ()) -> None:
     """Raise a `SchemaError` that names every declared column that is absent or mistyped."""
-    stored = dict(spark.read.parquet(table_path(folder, name)).dtypes)
+    stored = dict(spark.read.parquet(_files_of(spark, folder, name)).dtypes)
     problems = [
         f"{column} is {stored[column]}, expected {kind}" if column in stored else f"{column} is absent"
         for column, kind in TABLES[name].items()
@@ -35,13 +42,23 @@ def check_table(spark: SparkSession, folder: str, name: str, unneeded: tuple[str
 
 
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store `df` as zstd Parquet, replacing an earlier table of that name, and scan what was stored."""
-    path = table_path(folder, name)
-    df.write.parquet(path, mode="overwrite", compression="zstd")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Store `df` as the new version of table `name`, and scan what was stored."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_version(df, table_path(folder, name)))
 
 
 def write_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
     """`write_table` for several tables side by side, each named by its keyword."""
     spark = next(iter(tables.values())).sparkSession
     return concurrently(spark, *(partial(write_table, df, folder, name) for name, df in tables.items()))
+
+
+def write_version(df: DataFrame, path: str) -> str:
+    """Store `df` as zstd Parquet in the next version of `path`, and return that version's folder."""
+    version = new_version(df.sparkSession, path)
+    df.write.parquet(version, compression="zstd")
+    mark_finished(df.sparkSession, version)
+    return version
+
+
+def _files_of(spark: SparkSession, folder: str, name: str) -> str:
+    return current_version(spark, table_path(folder, name)) or table_path(folder, name)

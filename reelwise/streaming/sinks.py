@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from reelwise.operators.ranking import top_k
 from reelwise.runtime import literal_table
-from reelwise.sources.folders import finished_writes
+from reelwise.sources.folders import current_versions
+from reelwise.sources.tables import write_version
 
 
 @dataclass(frozen=True)
@@ -33,20 +34,29 @@ class BatchTable:
         rows, kind = rows.withColumn("batch_no", F.lit(batch_no).cast("long")), "changes"
         if batch_no > 0 and batch_no % self.full_every == 0:
             rows, kind = self._current(self._stored(rows.sparkSession, batch_no - 1).unionByName(rows)), "full"
-        rows.write.parquet(f"{self.path}/{batch_no}.{kind}", mode="overwrite", compression="zstd")
+        write_version(rows, f"{self.path}/{batch_no}.{kind}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's current rows."""
         return self._current(self._stored(spark)).drop("batch_no")
 
+    def unseen(self, rows: DataFrame, key: str, batch_no: int) -> DataFrame:
+        """One of `rows` for each value of `key` that no batch before this one has stored.
+
+        Streaming deduplication would keep every key in state for ever, and would send all copies of a
+        much-repeated key to one task. This drops copies before the shuffle and reads only stored keys.
+        """
+        return rows.dropDuplicates([key]).join(self._stored(rows.sparkSession, batch_no - 1), key, "left_anti")
+
     def is_started(self, spark: SparkSession) -> bool:
         """Whether any batch has been stored."""
-        return bool(finished_writes(spark, self.path))
+        return bool(current_versions(spark, f"{self.path}/*"))
 
     def _stored(self, spark: SparkSession, last: float = math.inf) -> DataFrame:
-        folders = {int(name.split(".")[0]): f"{self.path}/{name}" for name in finished_writes(spark, self.path)}
-        full = [number for number, path in folders.items() if path.endswith(".full") and number <= last]
-        live = [path for number, path in folders.items() if max(full, default=number) <= number <= last]
+        folders = current_versions(spark, f"{self.path}/*")
+        numbers = {name: number for name in folders if (number := int(name.split(".")[0])) <= last}
+        first = max((number for name, number in numbers.items() if name.endswith(".full")), default=-math.inf)
+        live = [folders[name] for name, number in numbers.items() if number >= first]
         schema = f"{self.schema}, batch_no bigint"
         return spark.read.schema(schema).parquet(*live) if live else literal_table(spark, [], schema)
 

@@ -58,8 +58,8 @@ def awkward_dir(tmp_path_factory, small_dir) -> str:
 
     def prose() -> str:
         words = ["The", "Café,", "cafe", "not", "isn't", "grim!", "R2D2", "k9x", "ab_cd", "straße", "thé", "—", "日本語"]
-        words += ['"quoted"', "back\\slash\\", "a,b", "null", "٣٤٥abc", "éclair", "🎬", "#hash"]
-        return "".join(pick(*words) + pick(" ", "  ", " ", "\r\n", "\r", "\t") for _ in range(pick(0, 1, 6, 140)))
+        words += ['"quoted"', "back\\slash\\", "a,b", "null", "٣٤٥abc", "e\u0301clair", "🎬", "#hash"]
+        return "".join(pick(*words) + pick(" ", "  ", "\u00a0", "\r\n", "\r", "\t") for _ in range(pick(0, 1, 6, 140)))
 
     when = datetime(2021, 3, 31, 23, 59)
     for part in range(2):
@@ -73,7 +73,9 @@ def awkward_dir(tmp_path_factory, small_dir) -> str:
                 overview=pick(prose(), prose(), prose(), prose(), None),
                 tagline=pick(prose(), None),
                 keywords=pick("a b-A B", "l'été-x_y.z", "", "-", "None", f"rare{row_id}", None),
-                release_date=pick(*["2000-02-29", "1999-12-31", "1961-07-04"] * 5, "1900-02-29", "2001-1-1", "2001-01-01\n"),
+                release_date=pick(
+                    *["2000-02-29", "1999-12-31", "1961-07-04"] * 5, "1900-02-29", "2001-1-1", "2001-01-01\n"
+                ),
                 popularity=pick(0.25, 1234.25, 2.999, rng.random(), NAN, None),
                 budget=pick(*rng.uniform(1, 1e9, 12), 0.0, NAN),
                 revenue=None,

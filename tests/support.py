@@ -53,9 +53,14 @@ def add_file(folder: Path, name: str, rows: Sequence[Mapping] | pa.Table) -> Non
     pq.write_table(table, directory / f"part-{len(list(directory.iterdir())):03}.parquet")
 
 
+def newest(path: Path) -> Path:
+    """The newest version of a stored result, or the path itself if it has no versions."""
+    return max(path.glob("version-*"), default=path)
+
+
 def read_input(folder: str | Path, name: str) -> pa.Table:
     """A stored table."""
-    return pq.read_table(Path(folder) / f"{name}.parquet")
+    return pq.read_table(newest(Path(folder) / f"{name}.parquet"))
 
 
 def copy_tables(source: str | Path, target: Path, *names: str) -> None:
@@ -66,7 +71,7 @@ def copy_tables(source: str | Path, target: Path, *names: str) -> None:
 
 def read_report(folder: Path, name: str) -> pd.DataFrame:
     """A CSV report, read as a person's tools would read it."""
-    return pd.concat(map(pd.read_csv, sorted((folder / f"{name}.csv").rglob("part-*.csv"))), ignore_index=True)
+    return pd.concat(map(pd.read_csv, newest(folder / f"{name}.csv").glob("part-*.csv")), ignore_index=True)
 
 
 def movie(row_id: int, **fields) -> dict:

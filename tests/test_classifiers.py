@@ -3,6 +3,8 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from reelwise.jobs import classification, sampling_sql, stability, tuning
@@ -30,10 +32,23 @@ def test_logistic_regression_reaches_the_minimum(spark, awkward_dir):
     train = rows.split == "train"
     scores = classification.logistic_classifier(spark, awkward_dir).toPandas().sort_values("row_id")
     for name, c in [("default", 1), ("tuned", 3.456888)]:
-        expected = brute_force.logistic_probabilities(features[train].values, rows.label[train].values, c, features.values)
+        expected = brute_force.logistic_probabilities(
+            features[train].values, rows.label[train].values, c, features.values
+        )
         np.testing.assert_allclose(scores.probability[scores.tuning == name], expected, atol=1e-6)
 
 
+def test_logistic_regression_agrees_with_mllib(spark, chessboard):
+    points = chessboard[0][2000:]
+    table = points_table(spark, points, label=(points[:, 0] + points[:, 1] ** 2 > 0.3).astype(np.int32))
+    solver = LogisticRegression(regParam=1 / (2.0 * len(points)), standardization=False, tol=1e-12)
+    expected = solver.fit(table.withColumn("features", array_to_vector(F.col("features"))))
+    fitted = Logistic(c=2.0).fit(table).settings
+    np.testing.assert_allclose(
+        [*fitted.weights, fitted.intercept], [*expected.coefficients, expected.intercept], atol=1e-5
+    )
+
+
 def test_logistic_regression_needs_both_classes(spark):
     with pytest.raises(ValueError, match="both classes"):
         Logistic().fit(points_table(spark, [[0], [1]], label=np.array([1, 1])))
@@ -45,11 +60,17 @@ def test_the_validation_curve_equals_separate_fits(spark, awkward_dir, tmp_path)
     y, fold_of = rows.label.to_numpy(), rows.groupby("label").cumcount().to_numpy() % 3
 
     def accuracy(c, held_out):
-        return ((brute_force.logistic_probabilities(x[~held_out], y[~held_out], c, x[held_out]) > 0.5) == y[held_out]).mean()
+        return (
+            (brute_force.logistic_probabilities(x[~held_out], y[~held_out], c, x[held_out]) > 0.5) == y[held_out]
+        ).mean()
 
-    curve = tuning.logistic_validation_curve(spark, awkward_dir, str(tmp_path)).toPandas().set_index("step").sort_index()
+    curve = tuning.logistic_validation_curve(
+        spark, awkward_dir, str(tmp_path)
+    ).toPandas().set_index("step").sort_index()
     np.testing.assert_allclose(curve.c, 2 ** (-2 + 6 * np.arange(20) / 19))
-    np.testing.assert_allclose(curve.mean_accuracy, [np.mean([accuracy(c, fold_of == k) for k in range(3)]) for c in curve.c])
+    np.testing.assert_allclose(
+        curve.mean_accuracy, [np.mean([accuracy(c, fold_of == k) for k in range(3)]) for c in curve.c]
+    )
     assert curve.index[curve.best].tolist() == [curve.mean_accuracy.idxmax()]
     assert read_tuning(spark, str(tmp_path), TUNED).c == curve.c[curve.best].item()
 
@@ -86,7 +107,9 @@ def test_a_forest_learns_in_one_block_or_in_many(spark, chessboard, tmp_path, bl
     model.save(str(tmp_path / "forest"))
     expected = rows_of(model.probabilities(test))
     assert rows_of(ForestModel.load(str(tmp_path / "forest")).probabilities(test)) == expected
-    assert rows_of(Forest.of(shapes, block_rows=block_rows, groves=4).fit(train.repartition(7)).probabilities(test)) == expected
+    assert rows_of(
+        Forest.of(shapes, block_rows=block_rows, groves=4).fit(train.repartition(7)).probabilities(test)
+    ) == expected
 
 
 def test_held_out_rows_do_not_shape_the_forest(spark, small_dir, tmp_path):
@@ -125,7 +148,9 @@ def test_searched_settings_are_handed_to_training(spark, small_dir, tmp_path):
     assert forests.groupby("n_rows").size().to_dict() == {12: 8, 24: 4, 48: 2}
     assert votes[votes.round_no == 0].groupby("k").mean_accuracy.count()[[2, 5, 10, 50]].tolist() == [4, 4, 0, 0]
     winners = read_tuning(spark, str(tmp_path), TUNED)
-    assert (winners.forest.trees, winners.forest.min_leaf) == tuple(forests[forests.best].iloc[0][["trees", "min_leaf"]])
+    assert (winners.forest.trees, winners.forest.min_leaf) == tuple(
+        forests[forests.best].iloc[0][["trees", "min_leaf"]]
+    )
     assert (winners.c, winners.knn.k) == (TUNED.c, votes.k[votes.best].item())
 
 
@@ -146,12 +171,16 @@ def test_trained_classifiers_beat_chance_on_held_out_rows(spark, medium_dir, tmp
 
 
 def test_every_movie_request_is_answered_once(spark, medium_dir, tmp_path):
-    scores = classification.score_new_movies(spark, medium_dir, str(tmp_path)).toPandas().set_index("request_id").sort_index()
+    scores = classification.score_new_movies(
+        spark, medium_dir, str(tmp_path)
+    ).toPandas().set_index("request_id").sort_index()
     requests = read_input(medium_dir, "movie_requests").to_pandas().groupby("request_id").first()
     complete = requests.drop(columns=["original_language", "keywords"]).notna().all(axis=1)
     assert scores.scored.equals(complete) and scores[~complete].drop(columns="scored").isna().all(axis=None)
     assert (scores.class_name[complete] == np.where(scores.p_malo[complete] > 0.5, "Malo", "Buena")).all()
-    assert sorted(read_input(tmp_path, "incomplete_movie_requests")["request_id"].to_pylist()) == list(scores.index[~complete])
+    assert sorted(
+        read_input(tmp_path, "incomplete_movie_requests")["request_id"].to_pylist()
+    ) == list(scores.index[~complete])
     accuracy = read_report(tmp_path, "movie_classifier_accuracy").iloc[0]
     assert accuracy.train_accuracy > 0.95 and accuracy.test_accuracy > 0.7
 
@@ -163,7 +192,9 @@ def test_a_restarted_bootstrap_keeps_its_finished_replicates(spark, monkeypatch,
     assert first[first.model != "knn"].auc.between(0.62, 0.95).all() and first.auc.nunique() > 8
 
     seeds = []
-    monkeypatch.setattr(stability, "_replicate", lambda cohort, recipes, seed, recall: seeds.append(seed) or [("vote", 1, 1, 0.5)])
+    monkeypatch.setattr(
+        stability, "_replicate", lambda cohort, recipes, seed, recall: seeds.append(seed) or [("vote", 1, 1, 0.5)]
+    )
     resumed = stability.bootstrap_evaluate(spark, medium_dir, str(tmp_path), replicates=4)
     assert seeds == [[0, 4]] and rows_of(resumed)[:-1] == sorted(first.itertuples(index=False, name=None))
     assert read_report(tmp_path, "bootstrap_summary").set_index("model").n_runs[["forest", "vote"]].tolist() == [3, 4]

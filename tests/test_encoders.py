@@ -12,7 +12,7 @@ from reelwise.ml.encoders import CategoryEncoder, RangeScaler
 from reelwise.ml.text import DocumentEmbedder, TextTokenizer, TfIdf, WordIndexer
 from reelwise.runtime import literal_table
 from reelwise.sources.models import has_model, load_model, save_model
-from tests.support import add_file, assert_same_rows, copy_tables, movie, read_input, run_sql
+from tests.support import add_file, assert_same_rows, copy_tables, movie, newest, read_input, run_sql
 
 SPLITTER = TextTokenizer(input_col="text", output_col="tokens")
 
@@ -26,11 +26,15 @@ def outputs(model, table):
 
 
 def fit_on_words(spark, stage, *documents, **settings):
-    return Pipeline(stages=[SPLITTER, stage(input_col="tokens", output_col="out", **settings)]).fit(texts(spark, *documents))
+    return Pipeline(
+        stages=[SPLITTER, stage(input_col="tokens", output_col="out", **settings)]
+    ).fit(texts(spark, *documents))
 
 
 def test_a_category_exactly_at_the_threshold_is_rare(spark):
-    model = CategoryEncoder(input_col="text", output_col="out", min_share=0.1).fit(texts(spark, *["en"] * 9, "fr", None))
+    model = CategoryEncoder(
+        input_col="text", output_col="out", min_share=0.1
+    ).fit(texts(spark, *["en"] * 9, "fr", None))
     assert model.settings.labels == ["OTROS", "en"]
     assert outputs(model, texts(spark, "en", "fr", "unseen", None)) == [[0, 1], [1, 0], [1, 0], [1, 0]]
 
@@ -69,7 +73,9 @@ def test_word_ids_follow_frequency_and_skip_unknown_words(spark):
     assert outputs(model, texts(spark, "", "c b a z", "z", "a a b b")) == [[0, 0, 0], [0, 2, 1], [0, 0, 0], [1, 2, 2]]
 
 
-@pytest.mark.parametrize(("stage", "expected"), [(TfIdf, []), (WordIndexer, [0] * 100), (DocumentEmbedder, [0.0] * 100)])
+@pytest.mark.parametrize(
+    ("stage", "expected"), [(TfIdf, []), (WordIndexer, [0] * 100), (DocumentEmbedder, [0.0] * 100)]
+)
 def test_blank_training_text_gives_an_empty_vocabulary(spark, stage, expected):
     assert outputs(fit_on_words(spark, stage, "", None), texts(spark, "word")) == [expected]
 
@@ -89,7 +95,9 @@ def test_a_single_word_can_be_embedded(spark):
 
 
 def test_movies_of_one_genre_get_similar_overview_vectors(spark, medium_dir):
-    vectors = features.document_embeddings(spark, medium_dir).toPandas().merge(read_input(medium_dir, "movies").to_pandas())
+    vectors = features.document_embeddings(spark, medium_dir).toPandas().merge(
+        read_input(medium_dir, "movies").to_pandas()
+    )
     centred = np.stack(vectors.overview_vector) - np.stack(vectors.overview_vector).mean(axis=0)
     unit = centred / np.linalg.norm(centred, axis=1, keepdims=True)
     genre = vectors.genres.str.split("-").str[0].to_numpy()
@@ -103,14 +111,20 @@ def test_requests_are_encoded_like_the_same_movies_in_the_cohort(spark, awkward_
     renamed = {"row_id": "request_id", "year": "release_year", "month": "release_month"}
     cohort = run_sql(sampling_sql.TRAINING_COHORT, awkward_dir).rename_columns(renamed).to_pylist()
     requests = [{**row, "submitted_at": datetime(2021, 1, 1)} for row in cohort]
-    add_file(tmp_path, "movie_requests", [*requests, *requests, {**requests[0], "request_id": -1, "budget": float("nan")}])
-    expected = run_sql(features_sql.MOVIE_FEATURES, awkward_dir).drop_columns("split").rename_columns({"row_id": "request_id"})
+    add_file(
+        tmp_path, "movie_requests", [*requests, *requests, {**requests[0], "request_id": -1, "budget": float("nan")}]
+    )
+    expected = run_sql(
+        features_sql.MOVIE_FEATURES, awkward_dir
+    ).drop_columns("split").rename_columns({"row_id": "request_id"})
     assert_same_rows(features.request_features(spark, str(tmp_path)).toArrow(), expected)
 
 
 def test_a_saved_word_index_encodes_new_text(spark, small_dir, tmp_path):
     assert not has_model(spark, str(tmp_path), "overview_word_index")
     sequences = features.overview_sequences(spark, small_dir, str(tmp_path)).toPandas()
-    index = PipelineModel.load(str(tmp_path / "overview_word_index.model"))
-    both = pd.merge(sequences, index.transform(spark.read.parquet(f"{small_dir}/movies.parquet")).toPandas(), on="row_id")
+    index = PipelineModel.load(str(newest(tmp_path / "overview_word_index.model")))
+    both = pd.merge(
+        sequences, index.transform(spark.read.parquet(f"{small_dir}/movies.parquet")).toPandas(), on="row_id"
+    )
     assert (np.stack(both.token_ids) == np.stack(both.overview_block)).all()

@@ -21,7 +21,9 @@ def evaluate(spark, function, values, kind="string"):
 
 
 def test_only_real_dates_in_the_exact_layout_are_read(spark):
-    unreadable = ["2019-02-30", "2011-6-7", " 1987-04-12", "1987-04-12\n", "2008-10-21 00:00:00", "0000-01-01", "", None]
+    unreadable = [
+        "2019-02-30", "2011-6-7", " 1987-04-12", "1987-04-12\n", "2008-10-21 00:00:00", "0000-01-01", "", None
+    ]
     assert evaluate(spark, scalars.strict_date, ["2020-02-29", *unreadable]) == [date(2020, 2, 29), *[None] * 8]
 
 
@@ -55,7 +57,7 @@ def test_text_that_is_no_plain_number_is_not_formatted(spark):
 
 
 def test_words_are_separated_by_any_white_space(spark):
-    assert evaluate(spark, text.word_count, ["", " a  b ", "a b　c\n-", None]) == [0, 2, 4, None]
+    assert evaluate(spark, text.word_count, ["", " a  b ", "a\u00a0b\u3000c\n-", None]) == [0, 2, 4, None]
 
 
 def test_digits_vanish_after_short_words_are_dropped(spark):
@@ -64,7 +66,7 @@ def test_digits_vanish_after_short_words_are_dropped(spark):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.text("aB_9٣²éßЖ日🎬́  \n-'."), min_size=30))
+@given(st.lists(st.text("aB_9٣²éßЖ日🎬\u0301\u00a0 \n-'."), min_size=30))
 def test_normalising_agrees_with_python(spark, texts):
     expected = [re.sub(r"\d+", " ", " ".join(re.findall(r"\w{3,}", raw.lower()))) for raw in texts]
     assert evaluate(spark, text.normalise, texts) == expected
@@ -89,8 +91,8 @@ def test_characters_are_folded_once(spark, folds, raw, plain):
 
 
 def test_sequence_words_end_at_punctuation_but_not_at_apostrophes(spark):
-    words = evaluate(spark, lambda value: text.tokens(value, text.SEQUENCE_WORD), ["l'été-a_b [c]&d e\\f"])
-    assert words == [["l'été", "a", "b", "c", "d e", "f"]]
+    words = evaluate(spark, lambda value: text.tokens(value, text.SEQUENCE_WORD), ["l'été-a_b [c]&d\u00a0e\\f"])
+    assert words == [["l'été", "a", "b", "c", "d\u00a0e", "f"]]
 
 
 def test_unlisted_elements_are_replaced_in_place(spark):
@@ -109,9 +111,13 @@ def test_a_tied_vote_gives_class_zero(spark):
     assert votes == [1, 0, 1, None]
 
 
-@pytest.mark.parametrize(("statistic", "dof"), [(3.841458821, 1), (5.991464547, 2), (11.070497694, 5), (18.307038053, 10)])
+@pytest.mark.parametrize(
+    ("statistic", "dof"), [(3.841458821, 1), (5.991464547, 2), (11.070497694, 5), (18.307038053, 10)]
+)
 def test_chi_square_tail_matches_published_tables(spark, statistic, dof):
-    tails = evaluate(spark, lambda value: distributions.chi_square_tail(value, F.lit(dof)), [statistic, 0.0, None], "double")
+    tails = evaluate(
+        spark, lambda value: distributions.chi_square_tail(value, F.lit(dof)), [statistic, 0.0, None], "double"
+    )
     assert tails == [pytest.approx(0.05, abs=1e-9), 1.0, None]
 
 

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from reelwise.jobs import segments, segments_sql, users_sql
+from reelwise.jobs import sampling, sampling_sql, segments, segments_sql, users_sql
 from reelwise.operators import group_tests
 from reelwise.plans.users import PROFILE_FEATURES
 from reelwise.runtime import literal_table
@@ -14,7 +14,9 @@ from tests.support import read_input, read_report, rows_of, run_sql
 
 
 def grouped(spark, *samples):
-    return literal_table(spark, [(group, x) for group, sample in enumerate(samples) for x in sample], "group int, x double")
+    return literal_table(
+        spark, [(group, x) for group, sample in enumerate(samples) for x in sample], "group int, x double"
+    )
 
 
 def segmented_users(folder):
@@ -83,6 +85,13 @@ def test_segment_vs_population(spark, many_partitions, awkward_dir, users):
         assert (row.h, row.p_value) == pytest.approx((h, math.erfc(math.sqrt(abs(h) / 2))), abs=1e-6)
 
 
+def test_split_distribution_check(spark, awkward_dir):
+    by_split = run_sql(sampling_sql.TRAINING_COHORT, awkward_dir).to_pandas().groupby("split")
+    rows = sampling.split_distribution_check(spark, awkward_dir).collect()
+    expected = [brute_force.kruskal_statistic(*(sample for _, sample in by_split[row.variable])) for row in rows]
+    assert len(rows) == 5 and [row.h for row in rows] == pytest.approx(expected)
+
+
 def test_segment_tukey_pairs(spark, small_dir):
     users = segmented_users(small_dir)
     by_segment = users.groupby("segment_id")
@@ -103,4 +112,6 @@ def test_selected_profiles_lose_only_what_the_caller_drops(spark, small_dir, tmp
     advice = segments.select_segment_variables(spark, small_dir, str(tmp_path), drop=["n"])
     assert advice.count() == len(read_report(tmp_path, "variable_advice")) == 5
     assert len(read_report(tmp_path, "segment_pair_tests")) == 15
-    assert read_input(tmp_path, "selected_user_profiles").column_names == ["user_id", *PROFILE_FEATURES[1:], "segment_id"]
+    assert read_input(tmp_path, "selected_user_profiles").column_names == [
+        "user_id", *PROFILE_FEATURES[1:], "segment_id"
+    ]

@@ -27,7 +27,7 @@ def feathered(columns: dict, **options) -> bytes:
 def deliveries(tmp_path):
     long_text = "word " * 40_000
     archives = [
-        archive(1, '﻿overview,id,extra,release_date\r\n"a ""b""\r\nc\\",5,x,2020-02-29\r\n"",6,,2021-02-29\r\n'),
+        archive(1, '\ufeffoverview,id,extra,release_date\r\n"a ""b""\r\nc\\",5,x,2020-02-29\r\n"",6,,2021-02-29\r\n'),
         archive(2, f"id,budget,overview\n1,$5,\nx4,,\n,1,\n2\n3,1,a,b\n99999999999999999999,1,\n-4,-1.5,{long_text}\n"),
         archive(3, "id,tagline\n"),
         archive(4, None),
@@ -46,7 +46,9 @@ def test_archives_are_typed_or_quarantined(spark, deliveries, tmp_path):
         (1, 2, 6, None, None, None),
         (2, 7, -4, "word " * 40_000, -1.5, None),
     ]
-    quarantine = read_input(tmp_path, "archive_quarantine").sort_by([("archive_id", "ascending"), ("record_no", "ascending")])
+    quarantine = read_input(tmp_path, "archive_quarantine").sort_by(
+        [("archive_id", "ascending"), ("record_no", "ascending")]
+    )
     assert [reason.split(":")[0] for reason in quarantine["reason"].to_pylist()] == [
         "budget is not a double",
         "id is not a bigint",
@@ -70,7 +72,9 @@ def test_types_are_inferred_from_whole_records(spark, deliveries):
 def test_a_folder_of_zip_files_is_read_like_the_table(spark, tmp_path):
     (tmp_path / "movie_archives").mkdir()
     (tmp_path / "movie_archives" / "a.zip").write_bytes(zipped("id,runtime\n1,90\n2,90.5\n"))
-    assert rows_of(ingest.ingest_catalogue_archives(spark, str(tmp_path)).select("id", "runtime")) == [(1, 90), (2, 90.5)]
+    assert rows_of(
+        ingest.ingest_catalogue_archives(spark, str(tmp_path)).select("id", "runtime")
+    ) == [(1, 90), (2, 90.5)]
     inferred = ingest.infer_archive_types(spark, str(tmp_path)).select("column_name", "inferred_type")
     assert rows_of(inferred) == [("id", "bigint"), ("runtime", "double")]
 
@@ -111,7 +115,9 @@ def test_rating_files_are_doubled_once_or_quarantined(spark, tmp_path):
     assert rows_of(imported) == [(0, 1, 1, 5, 1.0, 10), (0, 2, 1, 5, None, 20), (0, 3, 2, 6, 14.0, 30)]
     quarantine = read_input(tmp_path, "rating_file_quarantine").sort_by("file_id")
     assert quarantine["file_id"].to_pylist() == [2, 3, 4, 5, 6, 7]
-    assert quarantine["reason"].to_pylist()[:2] == ["5 columns, expected 4", "stars is stored as string, expected double"]
+    assert quarantine["reason"].to_pylist()[:2] == [
+        "5 columns, expected 4", "stars is stored as string, expected double"
+    ]
 
 
 def test_the_snapshot_names_absent_and_mistyped_columns(spark, small_dir, tmp_path):
@@ -125,14 +131,17 @@ def test_other_jobs_can_start_from_the_snapshot(spark, awkward_dir, tmp_path):
     ingest.catalogue_snapshot(spark, awkward_dir, str(tmp_path))
     unreadable = read_input(tmp_path, "unreadable_release_dates")["release_date"]
     assert set(unreadable.to_pylist()) == {"1900-02-29", "2001-1-1", "2001-01-01\n"}
-    assert list((tmp_path / "catalogue_snapshot.parquet").glob("*.zstd.parquet"))
+    assert list((tmp_path / "catalogue_snapshot.parquet").rglob("*.zstd.parquet"))
     for job in (sampling.training_cohort, profiling.cohort_missing_values):
         assert_same_rows(job(spark, str(tmp_path)).toArrow(), job(spark, awkward_dir).toArrow())
 
 
 def test_csv_carries_any_text(spark, tmp_path):
-    texts = ['"', '""', '"a', 'a"', '\\"', "\\", "a\rb", "\r", "a\r\n", "\n", " a ", "\t", ",", "#a", "﻿a", "NaN", "text"]
-    table = literal_table(spark, [(value, key, value) for key, value in enumerate(texts)], "text string, key int, last string")
+    texts = ['"', '""', '"a', 'a"', '\\"', "\\", "a\rb", "\r", "a\r\n", "\n"]
+    texts += [" a ", "\t", ",", "#a", "\ufeffa", "NaN", "text"]
+    table = literal_table(
+        spark, [(value, key, value) for key, value in enumerate(texts)], "text string, key int, last string"
+    )
     path = write_csv(table, str(tmp_path), "texts")
     assert rows_of(read_csv(spark, path, table.schema)) == rows_of(table)
     assert read_csv(spark, path).dtypes == table.dtypes

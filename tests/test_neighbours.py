@@ -22,7 +22,9 @@ def clouds() -> tuple[np.ndarray, np.ndarray]:
 def test_exact_search_finds_the_nearest_points_with_ties_to_the_lower_key(spark, monkeypatch, clouds, p, block_rows):
     monkeypatch.setattr(neighbours, "QUERIES_PER_TILE", 100)
     queries, points = clouds
-    found = nearest_neighbours(points_table(spark, queries), points_table(spark, points), "row_id", 25, p, 1, block_rows)
+    found = nearest_neighbours(
+        points_table(spark, queries), points_table(spark, points), "row_id", 25, p, 1, block_rows
+    )
     found = found.toPandas().sort_values(["row_id", "rank"])
     distances = brute_force.distances(queries, points, p).round(12)
     assert found.neighbour_row_id.tolist() == distances.argsort(axis=1, stable=True)[:, :25].ravel().tolist()
@@ -69,12 +71,16 @@ def test_silhouettes_add_up_over_blocks_and_copies(spark, monkeypatch, many_part
     points = clouds[1]
     labels = np.where(np.arange(len(points)) == 1, 9, points[:, 0] > 2)
     scored = silhouette.silhouettes(points_table(spark, points, group=labels), "group", block_rows=250)
-    np.testing.assert_allclose(scored.orderBy("row_id").toPandas().silhouette, brute_force.silhouettes(points, labels), atol=1e-7)
+    np.testing.assert_allclose(
+        scored.orderBy("row_id").toPandas().silhouette, brute_force.silhouettes(points, labels), atol=1e-7
+    )
 
 
 def test_a_sample_of_anchors_estimates_the_mean_silhouette(spark, clouds):
     points, labels = clouds[1], (clouds[1].mean(axis=1) > 2).astype(int)
-    means = silhouette.mean_silhouettes(points_table(spark, points, group=labels), "row_id", "group", anchors=250).toPandas()
+    means = silhouette.mean_silhouettes(
+        points_table(spark, points, group=labels), "row_id", "group", anchors=250
+    ).toPandas()
     assert means.n.sum() == len(points)
     assert means.overall[0] == pytest.approx(brute_force.silhouettes(points, labels).mean(), abs=0.04)
 

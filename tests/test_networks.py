@@ -12,7 +12,7 @@ from reelwise.ml.network import Network
 from reelwise.plans.catalogue import read_cohort
 from reelwise.sources.models import load_model
 from tests import brute_force
-from tests.support import assert_same_rows, copy_tables, points_table, read_report
+from tests.support import add_file, assert_same_rows, copy_tables, points_table, read_input, read_report
 
 
 def test_gradients_match_finite_differences():
@@ -24,7 +24,9 @@ def test_gradients_match_finite_differences():
         Dense("output", ["hidden", "side"], 1),
     ]
     widths = [11, 2, 8, 7]
-    weights = [[rng.normal(size=w.shape) / 2 for w in layer.initial_weights(n, rng)] for layer, n in zip(layers, widths)]
+    weights = [
+        [rng.normal(size=w.shape) / 2 for w in layer.initial_weights(n, rng)] for layer, n in zip(layers, widths)
+    ]
     inputs, labels = {"ids": rng.integers(8, size=(6, 11)) * 1.0, "numbers": rng.normal(size=(6, 2))}, np.arange(6) % 2
 
     def loss() -> float:
@@ -64,6 +66,7 @@ def test_networks_learn_and_score_alike_when_reloaded(spark, medium_dir, tmp_pat
     assert_same_rows(reloaded.select("row_id", "probability").toArrow(), expected)
     if name == "branch_network":
         copy_tables(medium_dir, tmp_path, "movies", "stop_words", "ascii_folds")
+        add_file(tmp_path, "network_weights", read_input(tmp_path, "branch_network_weights"))
         assert_same_rows(networks.score_saved_network(spark, str(tmp_path)).drop("prediction").toArrow(), expected)
 
 

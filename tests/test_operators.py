@@ -20,7 +20,9 @@ def numbers(spark, *values):
 def skewed(spark):
     """Made-up rows of which group 0 holds about a third, with gaps in `x`."""
     rng = np.random.default_rng(1)
-    frame = pd.DataFrame({"key": rng.permutation(3000), "x": rng.normal(size=3000).round(1), "y": rng.integers(9, size=3000)})
+    frame = pd.DataFrame(
+        {"key": rng.permutation(3000), "x": rng.normal(size=3000).round(1), "y": rng.integers(9, size=3000)}
+    )
     frame["group"] = np.where(rng.random(3000) < 1 / 3, 0, rng.integers(1, 200, 3000))
     frame.loc[(frame.y == 0) | (frame.group == 5), "x"] = NAN
     return frame, relational.nans_to_nulls(spark.createDataFrame(frame))
@@ -59,11 +61,22 @@ def test_the_first_of_tied_rows_is_best(spark):
 def test_medians_are_exact_however_hot_entities_are_routed(monkeypatch, many_partitions, skewed, hot_rows, max_listed):
     monkeypatch.setattr(entities, "MAX_LISTED_ENTITIES", max_listed)
     frame, table = skewed
-    result = entities.aggregate_entities(table, "group", {"x": ["median"], "y": ["median", "sum"]}, hot_rows)
-    expected = frame.groupby("group").agg(n=("y", "size"), x_median=("x", "median"), y_median=("y", "median"), y_sum=("y", "sum"))
+    result = entities.aggregate_entities(table, "group", {"x": ["median"], "y": ["median", "sum"]}, hot_rows=hot_rows)
+    expected = frame.groupby("group").agg(
+        n=("y", "size"), x_median=("x", "median"), y_median=("y", "median"), y_sum=("y", "sum")
+    )
     pd.testing.assert_frame_equal(result.toPandas().set_index("group").sort_index(), expected)
 
 
+def test_a_weight_counts_like_that_many_rows(spark, skewed):
+    frame = skewed[0].assign(times=lambda rows: np.where(rows.key % 50 == 0, 500, 1 + rows.key % 3))
+    functions = ["median", *entities.MERGEABLE]
+    table = relational.nans_to_nulls(spark.createDataFrame(frame))
+    result = entities.aggregate_entities(table, "group", {"x": functions}, weight="times").fillna({"x_sum": 0})
+    expected = frame.loc[frame.index.repeat(frame.times)].groupby("group").x.agg(["size", *functions])
+    np.testing.assert_allclose(result.toPandas().set_index("group").sort_index(), expected, atol=1e-9)
+
+
 def test_describe_interpolates_and_ignores_gaps(spark, many_partitions):
     (row,) = rows_of(summaries.describe(summaries.distribution(numbers(spark, 1, 2, 3, 10, None, NAN), ["x"])))
     assert row[1:] == pytest.approx((4, 4, 4.082483, 1, 1.75, 2.5, 4.75, 10))
@@ -131,7 +144,9 @@ def test_binary_metrics(spark):
 
 def test_tied_scores_count_half_in_the_area(spark, many_partitions):
     scores = literal_table(spark, [(0, 0.1), (0, 0.5), (1, 0.5), (1, 0.9), (1, NAN)], "label int, score double")
-    assert rows_of(metrics.roc_curve(scores, "score", [])) == [(0.1, 1, 1, 0.875), (0.5, 0.5, 1, 0.875), (0.9, 0, 0.5, 0.875)]
+    assert rows_of(metrics.roc_curve(scores, "score", [])) == [
+        (0.1, 1, 1, 0.875), (0.5, 0.5, 1, 0.875), (0.9, 0, 0.5, 0.875)
+    ]
 
 
 def test_negation_reaches_three_tokens(spark):

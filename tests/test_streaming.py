@@ -10,13 +10,18 @@ from reelwise.jobs import classification, segments_sql, users_sql
 from reelwise.runtime import literal_table
 from reelwise.streaming import jobs, jobs_sql
 from reelwise.streaming.sinks import BatchTable
-from tests.support import add_file, archive, assert_same_rows, copy_tables, movie, read_input, rows_of, run_sql
+from tests.support import add_file, archive, assert_same_rows, copy_tables, movie, newest, read_input, rows_of, run_sql
 
 STREAMS = [
     (jobs.stream_user_profiles, "ratings", ["movies"], users_sql.USER_PROFILES),
     (jobs.stream_rating_distribution, "ratings", [], jobs_sql.MONTHLY_RATING_DISTRIBUTION),
     (jobs.stream_model_metrics, "score_log", [], jobs_sql.RUN_METRICS),
-    (jobs.stream_assign_profiles, "profile_requests", ["movies", "ratings", "segment_centres"], segments_sql.ASSIGN_NEW_PROFILES),
+    (
+        jobs.stream_assign_profiles,
+        "profile_requests",
+        ["movies", "ratings", "segment_centres"],
+        segments_sql.ASSIGN_NEW_PROFILES,
+    ),
 ]
 
 
@@ -35,7 +40,9 @@ def run_until_stopped(monkeypatch, run):
 
 
 @pytest.mark.parametrize(("job", "streamed", "fixed", "sql"), STREAMS, ids=[case[0].__name__ for case in STREAMS])
-def test_a_stream_resumes_and_ends_at_the_batch_result(spark, monkeypatch, awkward_dir, tmp_path, job, streamed, fixed, sql):
+def test_a_stream_resumes_and_ends_at_the_batch_result(
+    spark, monkeypatch, awkward_dir, tmp_path, job, streamed, fixed, sql
+):
     def run():
         return job(spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=1)
 
@@ -59,7 +66,8 @@ def test_a_batch_rewrites_only_the_users_it_names(spark, small_dir, tmp_path):
     user = jobs.stream_user_profiles(spark, str(tmp_path), str(tmp_path)).first().user_id
     add_file(tmp_path, "ratings", [{"user_id": user, "movie_id": -1, "rated_at": datetime(2021, 1, 1)}])
     jobs.stream_user_profiles(spark, str(tmp_path), str(tmp_path))
-    assert rows_of(spark.read.parquet(str(tmp_path / "current_user_profiles" / "1.changes")).select("user_id")) == [(user,)]
+    changes = spark.read.parquet(str(newest(tmp_path / "current_user_profiles" / "1.changes")))
+    assert rows_of(changes.select("user_id")) == [(user,)]
 
 
 def test_the_latest_export_wins_whatever_the_order_of_arrival(spark, monkeypatch, tmp_path):
@@ -78,7 +86,9 @@ def test_the_latest_export_wins_whatever_the_order_of_arrival(spark, monkeypatch
         (3, "kept", "Drama", None),
         (9, "new", None, 12),
     ]
-    quarantine = BatchTable(str(tmp_path / "archive_quarantine"), jobs.QUARANTINE_SCHEMA).read(spark)
+    quarantine = BatchTable(
+        str(tmp_path / "archive_quarantine"), jobs.QUARANTINE_SCHEMA, jobs.QUARANTINE_KEY
+    ).read(spark)
     assert rows_of(quarantine.select("archive_id", "record_no")) == [(10, 3), (11, None)]
 
 
@@ -101,7 +111,8 @@ def test_a_full_copy_supersedes_earlier_batches_and_unfinished_writes_are_ignore
     assert table.read(spark).count() == 0
     for batch_no in (0, 1, 2, 2, 3):
         table.write(literal_table(spark, [(0, batch_no), (batch_no + 1, batch_no)], table.schema), batch_no)
-    (tmp_path / "4.full").mkdir()
+    (tmp_path / "4.full" / "version-000001").mkdir(parents=True)
     current = table.read(spark)
     assert rows_of(current) == [(0, 3), (1, 0), (2, 1), (3, 2), (4, 3)]
-    assert {path.split("/")[-2] for path in current.inputFiles()} == {"2.full", "3.changes"}
+    folders_read = {tuple(path.split("/")[-3:-1]) for path in current.inputFiles()}
+    assert folders_read == {("2.full", "version-000002"), ("3.changes", "version-000001")}
