@@ -22,18 +22,24 @@ def to_lists(matrix: np.ndarray, keep: np.ndarray | None = None) -> pa.ListArray
     return pa.ListArray.from_arrays(offsets, matrix.ravel() if keep is None else matrix[keep])
 
 
-def map_matrices(function: Callable[..., np.ndarray | pa.Array], result_type: str, *arrays: Column | str) -> Column:
-    """Apply `function` to batches of array columns, each passed as a matrix.
+def map_matrices(
+    function: Callable[..., np.ndarray | pa.Array], result_type: str, *arrays: Column | str, rows_per_call: int = 512
+) -> Column:
+    """Apply `function` to some rows of array columns at a time, each column passed as a matrix.
 
     It returns one entry per row: a vector for a plain result type, a matrix for an array type.
     """
 
-    def on_batch(*columns: pa.Array) -> pa.Array:
-        result = function(*map(to_matrix, columns))
+    def on_rows(*matrices: np.ndarray) -> pa.Array:
+        result = function(*matrices)
         if isinstance(result, pa.Array):
             return result
         return pa.array(result) if result.ndim == 1 else to_lists(result)
 
+    def on_batch(*columns: pa.Array) -> pa.Array:
+        matrices, parts = [to_matrix(column) for column in columns], row_slices(len(columns[0]), rows_per_call)
+        return pa.concat_arrays([on_rows(*(matrix[part] for matrix in matrices)) for part in parts])
+
     return F.arrow_udf(on_batch, result_type)(*arrays)
 
 

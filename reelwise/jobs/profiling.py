@@ -185,12 +185,9 @@ def approx_numeric_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
     return summaries.approximate_percentiles(read_catalogue(spark, input_dir), NUMERIC_COLUMNS, [25, 50, 75])
 
 
-def approx_distinct_counts(spark: SparkSession, input_dir: str, relative_error: float = 0.01) -> DataFrame:
-    """Estimate how many different users and movies the ratings hold, shuffling only sketches."""
-    columns = ["user_id", "movie_id"]
-    sketches = (F.approx_count_distinct(name, relative_error).alias(name) for name in columns)
-    totals = read_table(spark, input_dir, "ratings").agg(F.count("*").alias("n_rows"), *sketches)
-    return totals.unpivot("n_rows", columns, "column_name", "estimate").select("column_name", "n_rows", "estimate")
+def approx_distinct_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Estimate cheaply how many different users and movies the ratings hold, to about half a percent."""
+    return frequencies.estimate_distinct(read_table(spark, input_dir, "ratings"), ["user_id", "movie_id"])
 
 
 def binned_class_crosstab(spark: SparkSession, input_dir: str, bins: int = 30) -> DataFrame:

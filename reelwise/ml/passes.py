@@ -22,7 +22,7 @@ def sum_over_partitions(
     while n_sums > FAN_IN:
         n_sums = math.ceil(n_sums / FAN_IN)
         sums = _reduce(sums.repartition(n_sums), _unpack)
-    return sum((np.frombuffer(row.total) for row in sums.collect()), np.zeros(math.prod(shape))).reshape(shape)
+    return sum(_unpack(sums.toArrow().to_batches()), np.zeros(math.prod(shape))).reshape(shape)
 
 
 def sum_over_batches(
@@ -43,5 +43,5 @@ def _reduce(df: DataFrame, partials: Callable[[Iterator[pa.RecordBatch]], Iterab
     return df.mapInArrow(add_up, "total binary")
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     return (np.frombuffer(total.as_buffer()) for batch in batches for total in batch["total"])

@@ -5,7 +5,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.arrays import map_matrices, row_slices, squared_distances
+from reelwise.functions.arrays import map_matrices, squared_distances
 from reelwise.functions.hashing import SEED
 from reelwise.ml.centroids import micro_clusters
 from reelwise.ml.stage import Setting, Stage
@@ -90,13 +90,10 @@ class LandmarkScalingModel(Stage, Model):
             positions = layout[nearest] + (points - landmarks[nearest]) @ axes.T
             for _ in range(PLACEMENT_STEPS):
                 positions = _majorise(positions, wanted, layout, shares)
-            return positions
-
-        def place_batch(points: np.ndarray) -> np.ndarray:
             # Rounding hides the last bits, which depend on a row's place in the matrix products.
-            return np.vstack([place(points[part]) for part in row_slices(len(points), 256)]).round(7)
+            return positions.round(7)
 
-        return dataset.withColumn("coordinates", map_matrices(place_batch, "array<double>", "features"))
+        return dataset.withColumn("coordinates", map_matrices(place, "array<double>", "features", rows_per_call=256))
 
 
 def _principal_axes(covariance: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

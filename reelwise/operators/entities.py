@@ -55,7 +55,9 @@ def aggregate_entities(
     hot = materialize(rows.groupBy(key).agg(*totals, is_hot.alias("_hot")).where("_hot").drop("_hot"))
     of_ordinary, of_hot = _split_by_keys(rows, hot.select(key))
 
-    spelled_out = of_ordinary.withColumn("_weight", F.explode(F.array_repeat(F.lit(1).cast("long"), times.cast("int"))))
+    # Lists do not shrink by being collected before the shuffle, so the plain rows are shuffled instead.
+    ones = F.array_repeat(F.lit(1).cast("long"), times.cast("int"))
+    spelled_out = of_ordinary.repartition(key).withColumn("_weight", F.explode(ones))
     lists = (F.sort_array(F.collect_list(column(name))).alias(output) for name, output in medians.items())
     result = spelled_out.groupBy(key).agg(*totals, *lists)
     result = result.withColumns({output: _middle(column(output)) for output in medians.values()})

@@ -34,6 +34,18 @@ def describe_categories(counts: DataFrame) -> DataFrame:
     )
 
 
+def estimate_distinct(df: DataFrame, columns: Sequence[str], precision: int = 16) -> DataFrame:
+    """Per `column_name`, the exact `n_rows` and an `estimate` of its distinct values.
+
+    The relative standard error is about 1 / sqrt(2 ** precision). Only sketches are shuffled.
+    """
+    sketches = {name: F.hll_sketch_agg(column(name), precision) for name in columns}
+    # A merged sketch estimates from its registers alone, so the order of the rows cannot matter.
+    estimates = {name: F.hll_sketch_estimate(F.hll_union(sketch, sketch)) for name, sketch in sketches.items()}
+    totals = df.agg(F.count("*").alias("n_rows"), *(estimate.alias(name) for name, estimate in estimates.items()))
+    return totals.unpivot("n_rows", None, "column_name", "estimate").select("column_name", "n_rows", "estimate")
+
+
 def missing_counts(df: DataFrame, columns: Sequence[str], subsets: Mapping[str, Column]) -> DataFrame:
     """Per `subset` and `column_name`: `data_type`, `n_rows` and how many of them are null or NaN.
 

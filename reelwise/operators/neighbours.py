@@ -32,7 +32,7 @@ from reelwise.runtime import materialize
 BLOCK_ROWS = 8_192
 QUERIES_PER_TILE = 2_048
 # So few blocks are simply all searched, which is quicker than building an index.
-UNINDEXED_BLOCKS = 2
+UNINDEXED_BLOCKS = {"exact": 8, "approximate": 2}
 MAX_CELLS = 4_096
 TRAINING_ROWS_PER_CELL = 256
 TRIAL_QUERIES = 400
@@ -71,7 +71,7 @@ def nearest_neighbours(
     queries = queries.select(key, "features").withColumn("reach", F.lit(math.inf))
     points = points.withColumnsRenamed({name: f"neighbour_{name}" for name in points.columns if name != "features"})
     points, n_points = _trim_copies(points, point_key, k)
-    if n_points <= UNINDEXED_BLOCKS * block_rows:
+    if n_points <= UNINDEXED_BLOCKS["exact" if recall >= 1 else "approximate"] * block_rows:
         n_blocks = max(2, math.ceil(n_points / block_rows))
         visits = queries.withColumn("block", each_number_below(n_blocks))
         return search.best(search.scan(visits, points.withColumn("block", random_bucket(point_key, buckets=n_blocks))))

@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from reelwise.jobs import sampling, sampling_sql, segments, segments_sql, users_sql
+from reelwise.jobs import sampling, segments, segments_sql, users_sql
 from reelwise.operators import group_tests
+from reelwise.plans.plans_sql import CATALOGUE
 from reelwise.plans.users import PROFILE_FEATURES
 from reelwise.runtime import literal_table
 from tests import brute_force
@@ -86,7 +87,7 @@ def test_segment_vs_population(spark, many_partitions, awkward_dir, users):
 
 
 def test_split_distribution_check(spark, awkward_dir):
-    by_split = run_sql(sampling_sql.TRAINING_COHORT, awkward_dir).to_pandas().groupby("split")
+    by_split = run_sql(f"WITH {CATALOGUE} FROM cohort", awkward_dir).to_pandas().groupby("split")
     rows = sampling.split_distribution_check(spark, awkward_dir).collect()
     expected = [brute_force.kruskal_statistic(*(sample for _, sample in by_split[row.variable])) for row in rows]
     assert len(rows) == 5 and [row.h for row in rows] == pytest.approx(expected)

@@ -18,7 +18,7 @@ def clouds() -> tuple[np.ndarray, np.ndarray]:
     return rows[:300], rows[300:]
 
 
-@pytest.mark.parametrize(("p", "block_rows"), [(2, 10_000), (1, 10_000), (2, 60), (1, 150)])
+@pytest.mark.parametrize(("p", "block_rows"), [(2, 10_000), (1, 10_000), (2, 200), (2, 60), (1, 90)])
 def test_exact_search_finds_the_nearest_points_with_ties_to_the_lower_key(spark, monkeypatch, clouds, p, block_rows):
     monkeypatch.setattr(neighbours, "QUERIES_PER_TILE", 100)
     queries, points = clouds

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from reelwise.operators import entities, metrics, ranking, relational, sampling, summaries, text
+from reelwise.operators import entities, frequencies, metrics, ranking, relational, sampling, summaries, text
 from reelwise.runtime import collect_at_most, literal_table
 from tests.support import plan_of, rows_of
 
@@ -98,6 +98,14 @@ def test_a_column_without_values_has_no_summary(spark):
     assert summaries.approximate_percentiles(numbers(spark, None), ["x"], [50]).count() == 0
 
 
+@pytest.mark.parametrize("n_values", [0, 3, 5_000, 20_000, 300_000])
+def test_distinct_estimates_ignore_order_and_repeats(spark, n_values):
+    values = spark.range(n_values, numPartitions=1)
+    layouts = [values, values.sortWithinPartitions(F.desc("id")), values.union(values).repartition(7)]
+    (estimate,) = {frequencies.estimate_distinct(layout, ["id"]).first().estimate for layout in layouts}
+    assert estimate == pytest.approx(n_values, rel=0.02)
+
+
 def test_rows_can_be_repeated_more_often_than_one_array_holds(spark):
     wanted = literal_table(spark, [("a", 0), ("b", 1), ("c", 20_000), ("d", 20_001)], "name string, times bigint")
     assert rows_of(relational.repeat_rows(wanted, "times").groupBy("name").count()) == rows_of(wanted)[1:]
