@@ -1,4 +1,8 @@
-"""Seeded randomness taken from a row's key, so that it survives repartitioning and task retries."""
+"""Seeded randomness taken from a row's key, so that it survives repartitioning and task retries.
+
+Every draw names its `purpose`. Draws for different purposes are independent even with the same key
+and seed, so a sample of a sample is still a fair one.
+"""
 
 import math
 
@@ -8,19 +12,19 @@ from pyspark.sql import functions as F
 SEED = 12345
 
 
-def random_order(*keys: Column | str, seed: int = SEED) -> Column:
+def random_order(*keys: Column | str, purpose: str, seed: int = SEED) -> Column:
     """A pseudo-random 64-bit number per key."""
-    return F.xxhash64(F.lit(seed), *keys)
+    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *keys)
 
 
-def random_fraction(*keys: Column | str, seed: int = SEED) -> Column:
+def random_fraction(*keys: Column | str, purpose: str, seed: int = SEED) -> Column:
     """A pseudo-random number in [0, 1) per key."""
-    return F.shiftrightunsigned(random_order(*keys, seed=seed), 11) / float(2**53)
+    return F.shiftrightunsigned(random_order(*keys, purpose=purpose, seed=seed), 11) / float(2**53)
 
 
-def random_bucket(*keys: Column | str, buckets: Column | int, seed: int = SEED) -> Column:
+def random_bucket(key: Column | str, buckets: Column | int, purpose: str) -> Column:
     """A pseudo-random bucket per key, numbered from 0."""
-    return F.pmod(random_order(*keys, seed=seed), buckets).cast("int")
+    return F.pmod(random_order(key, purpose=purpose), buckets).cast("int")
 
 
 def in_md5_share(key: Column, share: float, seed: int = SEED) -> Column:

@@ -46,14 +46,14 @@ def map_matrices(
 def squared_distances_to(right: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     """A function that gives the squared Euclidean distance from any rows to these, as one matrix product."""
 
-    def lengths(rows: np.ndarray) -> np.ndarray:
+    def squares_of(rows: np.ndarray) -> np.ndarray:
         # Shaved by their rounding error, so that equal rows come out at exactly 0.
         return np.einsum("ij,ij->i", rows, rows) * (1 - 2e-15)
 
-    right_terms = np.vstack([-2 * right.T, np.ones(len(right)), lengths(right)])
+    right_terms = np.vstack([-2 * right.T, np.ones(len(right)), squares_of(right)])
 
     def measure(left: np.ndarray) -> np.ndarray:
-        squares = np.column_stack([left, lengths(left), np.ones(len(left))]) @ right_terms
+        squares = np.column_stack([left, squares_of(left), np.ones(len(left))]) @ right_terms
         squares[squares < 0] = 0
         return squares
 
@@ -71,6 +71,51 @@ def nearest_rows(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([measure(points[part]).argmin(axis=1) for part in parts], dtype=np.int32)
 
 
+def k_nearest(queries: np.ndarray, points: np.ndarray, k: int, p: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of and distances to each query's `k` nearest points, ties going to the earlier point.
+
+    Fast single-precision distances make a shortlist that allows for their rounding error. Only the
+    shortlist is measured exactly.
+    """
+    k = min(k, len(points))
+    positions, distances = np.empty((len(queries), k), np.int64), np.empty((len(queries), k))
+    if k == 0:
+        return positions, distances
+    columns = np.ascontiguousarray(points.T, np.float32)
+    magnitudes = (np.abs(columns) ** p).sum(axis=0)
+    relative_error = 2 * len(columns) * np.finfo(np.float32).eps
+    for part in row_slices(len(queries), 128):
+        batch = queries[part]
+        rough = _rough_distances(batch.astype(np.float32), columns, magnitudes, p)
+        error = relative_error * ((np.abs(batch) ** p).sum(axis=1) + magnitudes.max())
+        limit = (np.partition(rough, k - 1, axis=1)[:, k - 1] + error).astype(np.float32)
+        query, point = np.divmod(np.flatnonzero(~(rough > limit[:, None])), len(points))
+        first = np.searchsorted(query, np.arange(len(batch)))
+        shortlists = zip(batch, np.split(point, first[1:]))
+        exact = np.concatenate([lengths(points.take(listed, axis=0) - own, p) for own, listed in shortlists]).round(12)
+        chosen = np.lexsort((exact, query))[first[:, None] + np.arange(k)]
+        positions[part], distances[part] = point[chosen], exact[chosen]
+    return positions, distances
+
+
+def lengths(vectors: np.ndarray, p: int) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors)) if p == 2 else np.abs(vectors).sum(axis=1)
+
+
+def _rough_distances(queries: np.ndarray, columns: np.ndarray, magnitudes: np.ndarray, p: int) -> np.ndarray:
+    """Values that order the points, given as `columns`, like their distance to each query."""
+    if p == 2:
+        rough = (-2 * queries) @ columns
+    else:
+        # Against a sparse query, a point's own magnitude needs correcting only where the query is not 0.
+        rough = np.empty((len(queries), columns.shape[1]), np.float32)
+        for row, query in enumerate(queries):
+            used = columns[query != 0]
+            rough[row] = (np.abs(used - query[query != 0, None]) - np.abs(used)).sum(axis=0)
+    rough += magnitudes
+    return rough
+
+
 def row_slices(n_rows: int, size: int) -> list[slice]:
     """Consecutive slices of at most `size` rows, which keep intermediate matrices small."""
     return [slice(start, start + size) for start in range(0, n_rows, size)]

@@ -14,9 +14,9 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.arrays import map_matrices, nearest_rows, to_matrix
 from reelwise.functions.hashing import SEED
 from reelwise.functions.lists import array_literal
+from reelwise.matrices import map_matrices, nearest_rows, to_matrix
 from reelwise.ml.passes import sum_over_batches
 from reelwise.ml.stage import Setting, Stage
 from reelwise.operators.sampling import sample_exactly

@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelwise.functions.arrays import to_matrix
-from reelwise.functions.hashing import SEED, random_fraction, random_order
+from reelwise.functions.hashing import SEED, random_fraction
 from reelwise.functions.lists import each_number_below
+from reelwise.matrices import to_matrix
 from reelwise.ml.stage import Setting, Stage, TableModel
 from reelwise.ml.trees import BinnedRows, ForestShape, Nodes, grow, walk
 from reelwise.operators.frequencies import count_rows
@@ -38,6 +38,7 @@ from reelwise.runtime import lookup_side, materialize
 
 ROWS_PER_TILE = 16_384
 MAX_BLOCKS_PER_ROUTER = 256
+MAX_ROUTING_LEVELS = 20
 # Votes are added as whole numbers of this unit, so their sum does not depend on the order of tasks.
 VOTE_UNIT = 2**-40
 
@@ -88,23 +89,31 @@ class Forest(_ForestSettings, Estimator):
     def _fit(self, dataset: DataFrame) -> "ForestModel":
         own = self.settings
         # No tree can separate copies of a row, so they travel as one row of weight n.
-        distinct = count_rows(dataset, "features", "label").withColumn("id", random_order("features", "label"))
-        rows = self._per_grove(materialize(distinct)).withColumn("grove", F.col("block"))
-        routers = []
-        while True:
+        distinct = count_rows(dataset, "features", "label")
+        distinct = materialize(distinct.withColumn("id", F.xxhash64("features", "label")))
+        n_rows = distinct.count()
+        if n_rows == 0:
+            raise ValueError("There are no rows to grow a forest on.")
+        rows, routers = self._per_grove(distinct).withColumn("grove", F.col("block")), []
+        if n_rows > own.block_rows:
+            rows, routers = self._cut_into_blocks(rows)
+        trees = _per_block(rows, partial(_grow_block, shapes=self._shapes, groves=own.groves, seed=own.seed))
+        table = union_all([part.withColumn("level", F.lit(level)) for level, part in enumerate([*routers, trees])])
+        return ForestModel(table, variants=own.variants, key_col=own.key_col, groves=own.groves, levels=len(routers))
+
+    def _cut_into_blocks(self, rows: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+        """The rows in blocks that each fit a task, and the levels of routing trees that lead to them."""
+        own, routers = self.settings, []
+        is_drawn = random_fraction("id", "block", purpose="router", seed=own.seed) * F.col("size") < own.block_rows / 2
+        for _ in range(MAX_ROUTING_LEVELS):
             crowded = rows.groupBy("block").agg(F.count("*").alias("size")).where(F.col("size") > own.block_rows)
+            crowded = lookup_side(crowded)
             if crowded.isEmpty():
-                break
-            is_drawn = random_fraction("id", "block") * F.col("size") < own.block_rows / 2
-            sample = rows.join(lookup_side(crowded), "block").where(is_drawn)
-            router = _per_block(sample, partial(_grow_router, block_rows=own.block_rows, seed=own.seed))
-            routers.append(router.withColumn("level", F.lit(len(routers))))
-            rows = materialize(_descend(rows, router, "id"))
-
-        grow_block = partial(_grow_block, shapes=self._shapes, groves=own.groves, seed=own.seed)
-        trees = _per_block(rows, grow_block).withColumn("level", F.lit(len(routers)))
-        table = union_all([*routers, trees])
-        return ForestModel(table, variants=own.variants, key_col=own.key_col, groves=own.groves, levels=len(routers))
+                return rows, routers
+            sample = rows.join(crowded, "block").where(is_drawn)
+            routers.append(_per_block(sample, partial(_grow_router, block_rows=own.block_rows, seed=own.seed)))
+            rows = materialize(_descend(rows, routers[-1], "id"))
+        raise RuntimeError("The rows cannot be cut into blocks by their features. Are all features finite?")
 
 
 class ForestModel(_ForestSettings, TableModel):

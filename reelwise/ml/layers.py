@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from reelwise.functions.arrays import sigmoid
+from reelwise.matrices import sigmoid
 
 Weights = list[np.ndarray]
 # Per weight array, the index of the rows that the mini-batch touched, and their gradient.

@@ -8,8 +8,8 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.arrays import map_matrices, to_matrix
 from reelwise.functions.hashing import SEED
+from reelwise.matrices import map_matrices, to_matrix
 from reelwise.ml.centroids import KMeans
 from reelwise.ml.passes import sum_over_batches
 from reelwise.ml.stage import Setting, Stage

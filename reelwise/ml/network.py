@@ -19,8 +19,8 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.functions.arrays import map_matrices, row_slices, to_matrix
 from reelwise.functions.hashing import SEED, random_fraction, random_order
+from reelwise.matrices import map_matrices, row_slices, to_matrix
 from reelwise.ml.layers import Dense, Gradients, Layer, SequenceReader, Weights, propagate
 from reelwise.ml.passes import sum_over_partitions
 from reelwise.ml.stage import Setting, Stage, TableModel
@@ -73,13 +73,13 @@ class Network(_NetworkSettings, Estimator):
 
     def _fit(self, dataset: DataFrame) -> "NetworkModel":
         own, spark = self.settings, dataset.sparkSession
-        held_out = random_fraction(own.key_col, seed=own.seed + 1) < own.validation_share
+        held_out = random_fraction(own.key_col, purpose="validation", seed=own.seed) < own.validation_share
         n_rows, n_held_out = dataset.agg(F.count("*"), F.count_if(held_out)).first()
         if not 0 < n_held_out < n_rows:
             raise ValueError(f"{n_rows} training rows are too few to hold out validation rows.")
         n_shards = min(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_SHARD)
         n_shards = max(2, n_shards, n_rows // MAX_ROWS_PER_SHARD)
-        order = random_order(own.key_col, seed=own.seed)
+        order = random_order(own.key_col, purpose="shard", seed=own.seed)
         shards = dataset.repartition(n_shards, order).sortWithinPartitions(order)
         inputs = (F.col(name).cast("array<float>") for name in self.input_cols)
 

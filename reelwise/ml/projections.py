@@ -5,8 +5,8 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.arrays import map_matrices, squared_distances
 from reelwise.functions.hashing import SEED
+from reelwise.matrices import map_matrices, squared_distances
 from reelwise.ml.centroids import micro_clusters
 from reelwise.ml.stage import Setting, Stage
 

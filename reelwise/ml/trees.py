@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from reelwise.functions.arrays import row_slices
+from reelwise.matrices import row_slices
 
 BINS = 32
 LEAF = -1

@@ -12,16 +12,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwise.functions.arrays import map_matrices, nearest_rows, row_slices, squared_distances, to_lists, to_matrix
-from reelwise.functions.hashing import SEED, random_bucket, random_fraction
-from reelwise.functions.lists import array_literal, each_number_below
+from reelwise.functions.hashing import random_bucket
+from reelwise.functions.lists import each_number_below
+from reelwise.matrices import k_nearest, to_matrix
+from reelwise.operators.cell_index import CellIndex
 from reelwise.operators.frequencies import count_rows
 from reelwise.operators.ranking import top_k
 from reelwise.operators.relational import stack
@@ -29,12 +27,8 @@ from reelwise.operators.sampling import sample_exactly
 from reelwise.operators.tiles import apply_in_tiles
 from reelwise.runtime import materialize
 
-BLOCK_ROWS = 8_192
-QUERIES_PER_TILE = 2_048
-# So few blocks are simply all searched, which is quicker than building an index.
-UNINDEXED_BLOCKS = {"exact": 8, "approximate": 2}
-MAX_CELLS = 4_096
-TRAINING_ROWS_PER_CELL = 256
+BLOCK_ROWS = 32_768
+QUERIES_PER_TILE = 3_072
 TRIAL_QUERIES = 400
 # Neighbours this close are the same point; with distance weights they alone decide the vote.
 SAME_POINT = 1e-6
@@ -71,12 +65,12 @@ def nearest_neighbours(
     queries = queries.select(key, "features").withColumn("reach", F.lit(math.inf))
     points = points.withColumnsRenamed({name: f"neighbour_{name}" for name in points.columns if name != "features"})
     points, n_points = _trim_copies(points, point_key, k)
-    if n_points <= UNINDEXED_BLOCKS["exact" if recall >= 1 else "approximate"] * block_rows:
-        n_blocks = max(2, math.ceil(n_points / block_rows))
-        visits = queries.withColumn("block", each_number_below(n_blocks))
-        return search.best(search.scan(visits, points.withColumn("block", random_bucket(point_key, buckets=n_blocks))))
+    # With this few points, searching both halves of them is quicker than building an index.
+    if n_points <= (2 * block_rows if recall >= 1 else block_rows // 2):
+        halves = points.withColumn("block", random_bucket(point_key, 2, purpose="block"))
+        return search.best(search.scan(queries.withColumn("block", each_number_below(2)), halves))
 
-    index = _CellIndex.build(points, n_points, point_key, block_rows)
+    index = CellIndex.build(points, n_points, point_key, block_rows)
     return search.exact(queries, index) if recall >= 1 else search.approximate(queries, index, recall)
 
 
@@ -96,86 +90,36 @@ def vote_shares(neighbours: DataFrame, key: str, votes: Mapping[str, Vote]) -> D
     return shares.select(key, stack(by_name, "variant", "probability"))
 
 
-@dataclass(frozen=True)
-class _CellIndex:
-    """The points by `block`, and per cell its centre, bounding box and size."""
-
-    blocks: DataFrame
-    centres: np.ndarray
-    lows: np.ndarray
-    highs: np.ndarray
-    sizes: np.ndarray
-    block_rows: int
-
-    @classmethod
-    def build(cls, points: DataFrame, n_points: int, key: str, block_rows: int) -> "_CellIndex":
-        centres = _cell_centres(points, n_points, key, block_rows // 3)
-        placed = materialize(points.withColumn("cell", _nearest_cell(centres)))
-        extent = Summarizer.metrics("min", "max", "count").summary(array_to_vector(F.col("features")))
-        lows, highs = np.full(centres.shape, np.inf), np.full(centres.shape, -np.inf)
-        sizes = np.zeros(len(centres), np.int64)
-        for cell, (low, high, size) in placed.groupBy("cell").agg(extent).collect():
-            lows[cell], highs[cell], sizes[cell] = low.toArray(), high.toArray(), size
-        part = random_bucket(key, buckets=_parts_of_cell(sizes, block_rows), seed=SEED + 1)
-        blocks = placed.withColumn("block", _block_number(part, len(centres))).drop("cell")
-        return cls(blocks, centres, lows, highs, sizes, block_rows)
-
-    def visits(self, queries: DataFrame, cells: Column) -> DataFrame:
-        """One row per query and `block` of the cells that the array `cells` lists for it."""
-        planned = materialize(queries.withColumn("cell", cells)).withColumn("cell", F.explode("cell"))
-        parts = planned.withColumn("part", each_number_below(_parts_of_cell(self.sizes, self.block_rows)))
-        return parts.select(*queries.columns, _block_number(F.col("part"), len(self.centres)).alias("block"))
-
-
 @dataclass(frozen=True)
 class _Search:
+    """The search for the `k` nearest points by Minkowski power `p`. Queries carry a `reach`, at first infinite."""
+
     key: str
     k: int
     p: int
 
-    def exact(self, queries: DataFrame, index: _CellIndex) -> DataFrame:
-        lows, highs, p = index.lows, index.highs, self.p
-
-        def cells_in_reach(features: np.ndarray, reach: np.ndarray) -> pa.Array:
-            gaps = [_lengths(features - features.clip(low, high), p) for low, high in zip(lows, highs)]
-            reachable = np.column_stack(gaps) <= reach * (1 + 1e-9) + 1e-9
-            return to_lists(np.broadcast_to(np.arange(len(lows), dtype=np.int32), reachable.shape), reachable)
-
-        homed = materialize(queries.withColumn("home", _nearest_cell(index.centres)))
-        at_home = materialize(self.best(self.scan(index.visits(homed, F.array("home")), index.blocks)))
+    def exact(self, queries: DataFrame, index: CellIndex) -> DataFrame:
+        homed = materialize(queries.withColumn("home", index.nearest_cells(1, self.k)))
+        at_home = materialize(self.best(self.scan(index.visits(homed, "home"), index.blocks)))
         limits = at_home.where(F.col("rank") == self.k).select(self.key, "distance")
         limited = homed.join(limits, self.key, "left").withColumn("reach", F.coalesce("distance", "reach"))
-        others = F.array_remove(map_matrices(cells_in_reach, "array<int>", "features", F.array("reach")), F.col("home"))
-        elsewhere = self.scan(index.visits(limited, others), index.blocks)
+        others = F.array_except(index.cells_within(F.col("reach"), self.p), "home")
+        elsewhere = self.scan(index.visits(materialize(limited.withColumn("others", others)), "others"), index.blocks)
         return self.best(at_home.drop("rank").unionByName(elsewhere))
 
-    def approximate(self, queries: DataFrame, index: _CellIndex, recall: float) -> DataFrame:
-        centres, sizes, k = index.centres, index.sizes, self.k
-        n_visits = self._cells_needed(queries, index, recall)
-
-        def nearest_cells(features: np.ndarray) -> pa.Array:
-            order = squared_distances(features, centres).argsort(axis=1).astype(np.int32)
-            points_before = sizes[order].cumsum(axis=1) - sizes[order]
-            return to_lists(order, (np.arange(len(centres)) < n_visits) | (points_before < k))
+    def approximate(self, queries: DataFrame, index: CellIndex, recall: float) -> DataFrame:
+        cells = index.nearest_cells(self._cells_needed(queries, index, recall), self.k)
+        return self.best(self.scan(index.visits(materialize(queries.withColumn("near", cells)), "near"), index.blocks))
 
-        visits = index.visits(queries, map_matrices(nearest_cells, "array<int>", "features"))
-        return self.best(self.scan(visits, index.blocks))
-
-    def _cells_needed(self, queries: DataFrame, index: _CellIndex, recall: float) -> int:
+    def _cells_needed(self, queries: DataFrame, index: CellIndex, recall: float) -> int:
         """How many of a query's nearest cells hold `recall` of its true neighbours, on a trial sample."""
-        centres = index.centres
-
-        def nearness(features: np.ndarray) -> np.ndarray:
-            return squared_distances(features, centres).argsort(axis=1).argsort(axis=1).astype(np.int32)
-
+        hits = np.zeros(len(index.centres))
         trial = sample_exactly(queries, self.key, TRIAL_QUERIES)
-        trial = materialize(trial.withColumn("nearness", map_matrices(nearness, "array<int>", "features")))
-        everywhere = index.visits(trial.drop("nearness"), F.sequence(F.lit(0), F.lit(len(centres) - 1)))
-        blocks = index.blocks.withColumn("neighbour_cell", (F.col("block") % len(centres)).cast("int"))
-        found = self.best(self.scan(everywhere, blocks)).join(trial, self.key)
-        hits = np.zeros(len(centres))
-        for position, n in count_rows(found, F.get("nearness", "neighbour_cell")).collect():
-            hits[position] = n
+        trial = materialize(trial.withColumn("cells", index.nearest_cells(len(hits), self.k)))
+        blocks = index.blocks.withColumn("neighbour_cell", index.cell_of_block())
+        found = self.best(self.scan(index.visits(trial, "cells"), blocks)).join(trial, self.key)
+        for position, n in count_rows(found, F.array_position("cells", F.col("neighbour_cell"))).collect():
+            hits[position - 1] = n
         return int(np.searchsorted(hits.cumsum(), recall * hits.sum())) + 1
 
     def scan(self, visits: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -186,7 +130,7 @@ class _Search:
 
         def kernel(queries: pa.Table, block: pa.Table) -> pa.Table:
             block = block.sort_by(f"neighbour_{key}")
-            positions, distances = _nearest_in_block(to_matrix(queries["features"]), to_matrix(block["features"]), k, p)
+            positions, distances = k_nearest(to_matrix(queries["features"]), to_matrix(block["features"]), k, p)
             within = distances <= queries["reach"].to_numpy()[:, None]
             found = block.select(carried.names).take(positions[within])
             found = found.append_column(key, queries[key].take(within.nonzero()[0]))
@@ -207,69 +151,3 @@ def _trim_copies(points: DataFrame, key: str, k: int) -> tuple[DataFrame, int]:
         first = top_k(points.withColumn("digest", digest), [key], k, ["digest", "features"])
         points = materialize(first.select(*points.columns))
     return points, n_kept
-
-
-def _cell_centres(points: DataFrame, n_points: int, key: str, cell_rows: int) -> np.ndarray:
-    """Rough k-means centres. They decide how much is searched, but never what an exact search finds."""
-    n_cells = min(MAX_CELLS, max(2, math.ceil(n_points / cell_rows)))
-    sample = points.where(random_fraction(key) < TRAINING_ROWS_PER_CELL * n_cells / n_points)
-    vectors = sample.select(array_to_vector(F.col("features")).alias("features"))
-    return np.array(KMeans(k=n_cells, initMode="random", maxIter=8, seed=SEED).fit(vectors).clusterCenters())
-
-
-def _nearest_cell(centres: np.ndarray) -> Column:
-    return map_matrices(lambda rows: nearest_rows(rows, centres), "int", "features")
-
-
-def _parts_of_cell(sizes: np.ndarray, block_rows: int) -> Column:
-    """The number of blocks that the row's `cell` is cut into."""
-    return F.get(array_literal((max(1, math.ceil(size / block_rows)) for size in sizes), "int"), "cell")
-
-
-def _block_number(part: Column, n_cells: int) -> Column:
-    return part.cast("long") * n_cells + F.col("cell")
-
-
-def _nearest_in_block(queries: np.ndarray, points: np.ndarray, k: int, p: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of and distances to each query's `k` nearest points, ties going to the earlier point.
-
-    Fast single-precision distances make a shortlist that allows for their rounding error. Only the
-    shortlist is measured exactly.
-    """
-    k = min(k, len(points))
-    positions, distances = np.empty((len(queries), k), np.int64), np.empty((len(queries), k))
-    if k == 0:
-        return positions, distances
-    columns = np.ascontiguousarray(points.T, np.float32)
-    magnitudes = (np.abs(columns) ** p).sum(axis=0)
-    relative_error = 2 * len(columns) * np.finfo(np.float32).eps
-    for part in row_slices(len(queries), 128):
-        batch = queries[part]
-        rough = _rough_distances(batch.astype(np.float32), columns, magnitudes, p)
-        error = relative_error * ((np.abs(batch) ** p).sum(axis=1) + magnitudes.max())
-        limit = (np.partition(rough, k - 1, axis=1)[:, k - 1] + error).astype(np.float32)
-        query, point = np.divmod(np.flatnonzero(~(rough > limit[:, None])), len(points))
-        first = np.searchsorted(query, np.arange(len(batch)))
-        shortlists = zip(batch, np.split(point, first[1:]))
-        exact = np.concatenate([_lengths(points.take(listed, axis=0) - own, p) for own, listed in shortlists]).round(12)
-        chosen = np.lexsort((exact, query))[first[:, None] + np.arange(k)]
-        positions[part], distances[part] = point[chosen], exact[chosen]
-    return positions, distances
-
-
-def _lengths(vectors: np.ndarray, p: int) -> np.ndarray:
-    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors)) if p == 2 else np.abs(vectors).sum(axis=1)
-
-
-def _rough_distances(queries: np.ndarray, columns: np.ndarray, magnitudes: np.ndarray, p: int) -> np.ndarray:
-    """Values that order the points, given as `columns`, like their distance to each query."""
-    if p == 2:
-        rough = (-2 * queries) @ columns
-    else:
-        # Against a sparse query, a point's own magnitude needs correcting only where the query is not 0.
-        rough = np.empty((len(queries), columns.shape[1]), np.float32)
-        for row, query in enumerate(queries):
-            used = columns[query != 0]
-            rough[row] = (np.abs(used - query[query != 0, None]) - np.abs(used)).sum(axis=0)
-    rough += magnitudes
-    return rough

@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.arrays import to_lists
 from reelwise.functions.hashing import SEED, in_md5_share, random_fraction, random_order
+from reelwise.matrices import to_lists
 from reelwise.operators.ranking import number_rows
 from reelwise.operators.relational import repeat_rows
 
@@ -23,13 +23,13 @@ def sample_fraction(df: DataFrame, fraction: float, seed: int = SEED) -> DataFra
     their expected number is rounded up or down at random.
     """
     copies = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    drawn = F.floor(F.col("_copies") * fraction + random_fraction(*df.columns, seed=seed))
+    drawn = F.floor(F.col("_copies") * fraction + random_fraction(*df.columns, purpose="sample", seed=seed))
     return repeat_rows(copies.withColumn("_copies", drawn), "_copies")
 
 
 def sample_exactly(df: DataFrame, key: str, size: int, seed: int = SEED) -> DataFrame:
     """`size` rows, or all if there are fewer. Meant for samples that fit one task."""
-    return df.orderBy(random_order(key, seed=seed), key).limit(size)
+    return df.orderBy(random_order(key, purpose="exact sample", seed=seed), key).limit(size)
 
 
 def hash_split(df: DataFrame, key: str, test_share: float, seed: int = SEED) -> DataFrame:
@@ -40,7 +40,7 @@ def hash_split(df: DataFrame, key: str, test_share: float, seed: int = SEED) ->
 def exact_split(df: DataFrame, key: str, test_share: float, seed: int = SEED) -> DataFrame:
     """Add `split`, 'test' for exactly `test_share` of the rows, rounded up."""
     share = Fraction(test_share).limit_denominator(10_000)
-    numbered = number_rows(df, [], [random_order(key, seed=seed), key])
+    numbered = number_rows(df, [], [random_order(key, purpose="split", seed=seed), key])
     is_test = F.col("position") * share.denominator < F.col("group_size") * share.numerator
     return numbered.select(*df.columns, F.when(is_test, "test").otherwise("train").alias("split"))
 

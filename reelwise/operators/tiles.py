@@ -12,9 +12,6 @@ from reelwise.functions.hashing import random_bucket
 from reelwise.functions.lists import each_number_below
 from reelwise.runtime import lookup_side
 
-# Slices must not line up with samples or buckets that were drawn from the same keys.
-SLICE_SEED = 7_919
-
 
 def apply_in_tiles(
     rows: DataFrame,
@@ -32,7 +29,7 @@ def apply_in_tiles(
     """
     n_slices = F.col("_slices")
     demand = lookup_side(rows.groupBy("block").agg(F.ceil(F.count("*") / rows_per_tile).cast("int").alias("_slices")))
-    sliced = rows.join(demand, "block").withColumn("_slice", random_bucket(key, buckets=n_slices, seed=SLICE_SEED))
+    sliced = rows.join(demand, "block").withColumn("_slice", random_bucket(key, n_slices, purpose="slice"))
     copied = stored.join(demand, "block").withColumn("_slice", each_number_below(n_slices))
     arrow_schema = to_arrow_schema(schema.toNullable())
 

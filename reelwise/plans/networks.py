@@ -10,7 +10,7 @@ from reelwise.plans.features import NUMBERS, feature_names
 from reelwise.runtime import collect_at_most, literal_table
 from reelwise.sources.schemas import TABLES, ddl
 
-MAX_SAVED_WEIGHTS = 5_000_000
+MAX_SAVED_WEIGHTS = 1_000_000
 
 DENSE_LAYOUT = [
     Dense("hidden", ["features"], 100, "relu", l2=0.01),

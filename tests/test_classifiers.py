@@ -15,6 +15,7 @@ from reelwise.ml.logistic import Logistic
 from reelwise.ml.trees import ForestShape
 from reelwise.operators.relational import stack
 from reelwise.plans.classifiers import TUNED, read_tuning
+from reelwise.plans.features import read_feature_table
 from tests import brute_force
 from tests.support import add_file, copy_tables, points_table, read_input, read_report, rows_of, run_sql
 
@@ -75,6 +76,11 @@ def test_the_validation_curve_equals_separate_fits(spark, awkward_dir, tmp_path)
     assert read_tuning(spark, str(tmp_path), TUNED).c == curve.c[curve.best].item()
 
 
+def test_the_penalty_can_be_tuned_on_embeddings(spark, small_dir):
+    curve = tuning.logistic_validation_curve(spark, small_dir, feature_set="embedding").toPandas()
+    assert len(curve) == 20 and curve.best.sum() == 1 and curve.mean_accuracy.between(0.3, 1).all()
+
+
 @pytest.mark.parametrize("criterion", ["gini", "entropy"])
 def test_a_tree_takes_the_best_split(criterion):
     x, y = np.arange(8.0)[:, None], np.array([0, 0, 0, 1, 1, 1, 1, 0])
@@ -112,6 +118,17 @@ def test_a_forest_learns_in_one_block_or_in_many(spark, chessboard, tmp_path, bl
     ) == expected
 
 
+def test_a_forest_needs_rows(spark):
+    with pytest.raises(ValueError, match="no rows"):
+        Forest().fit(points_table(spark, [[0]], label=np.array([1])).limit(0))
+
+
+def test_routing_costs_little_accuracy_on_movie_features(spark, medium_dir):
+    cohort = read_feature_table(spark, medium_dir)
+    scores = Forest(block_rows=150).fit(cohort.where("split = 'train'")).transform(cohort.where("split = 'test'"))
+    assert brute_force.balanced_accuracy(scores.toPandas().eval("prediction = probability > 0.5")) > 0.7
+
+
 def test_held_out_rows_do_not_shape_the_forest(spark, small_dir, tmp_path):
     movies = read_input(small_dir, "movies").to_pylist()
     held_out = set(run_sql(f"{sampling_sql.TRAINING_COHORT} WHERE split = 'test'", small_dir)["row_id"].to_pylist())

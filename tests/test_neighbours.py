@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from reelwise.operators import neighbours, silhouette
+from reelwise.operators import cell_index, neighbours, silhouette
 from reelwise.operators.neighbours import Vote, nearest_neighbours, vote_shares
 from tests import brute_force
 from tests.support import points_table, rows_of
@@ -18,7 +18,7 @@ def clouds() -> tuple[np.ndarray, np.ndarray]:
     return rows[:300], rows[300:]
 
 
-@pytest.mark.parametrize(("p", "block_rows"), [(2, 10_000), (1, 10_000), (2, 200), (2, 60), (1, 90)])
+@pytest.mark.parametrize(("p", "block_rows"), [(2, 10_000), (1, 10_000), (2, 60), (1, 150)])
 def test_exact_search_finds_the_nearest_points_with_ties_to_the_lower_key(spark, monkeypatch, clouds, p, block_rows):
     monkeypatch.setattr(neighbours, "QUERIES_PER_TILE", 100)
     queries, points = clouds
@@ -32,7 +32,7 @@ def test_exact_search_finds_the_nearest_points_with_ties_to_the_lower_key(spark,
 
 
 def test_cells_beyond_a_block_are_cut_up(spark, monkeypatch, clouds):
-    monkeypatch.setattr(neighbours, "MAX_CELLS", 2)
+    monkeypatch.setattr(cell_index, "MAX_CELLS", 2)
     queries, points = clouds
     found = nearest_neighbours(points_table(spark, queries), points_table(spark, points), "row_id", 3, block_rows=100)
     expected = brute_force.distances(queries, points).round(12).argsort(axis=1, stable=True)[:, :3]

@@ -5,7 +5,7 @@ from itertools import chain
 import numpy as np
 import pytest
 
-from reelwise.functions.hashing import SEED, random_fraction
+from reelwise.functions.hashing import random_fraction
 from reelwise.jobs import networks
 from reelwise.ml.layers import Dense, SequenceReader, propagate
 from reelwise.ml.network import Network
@@ -50,7 +50,7 @@ def test_training_stops_after_its_patience_and_restores_the_best_weights(spark):
     history = model.history().toPandas().set_index("round_no")
     best = history.index[history.restored].item()
     assert history.index.tolist() == list(range(1, best + 13)) and history.index[history.improved].max() == best
-    scores = model.transform(table.where(random_fraction("row_id", seed=SEED + 1) < 0.2)).toPandas()
+    scores = model.transform(table.where(random_fraction("row_id", purpose="validation") < 0.2)).toPandas()
     assert ((scores.probability > 0.5) == scores.label).mean() == history.validation_accuracy[best] > 0.95
     assert Network.of(layers, max_rounds=3).fit(table).history().count() == 3
 

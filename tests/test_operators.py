@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from reelwise.functions.hashing import random_fraction
 from reelwise.operators import entities, frequencies, metrics, ranking, relational, sampling, summaries, text
 from reelwise.runtime import collect_at_most, literal_table
 from tests.support import plan_of, rows_of
@@ -124,6 +125,11 @@ def test_copies_of_a_row_are_sampled_like_other_rows(spark):
     assert sample != rows_of(sampling.sample_fraction(table, 0.01, seed=1))
 
 
+def test_a_sample_of_a_sample_is_fair(spark):
+    sample = sampling.sample_exactly(spark.range(20_000), "id", 2_000)
+    assert 150 < sample.where(random_fraction("id", purpose="second") < 0.1).count() < 250
+
+
 @pytest.mark.parametrize(("n_rows", "n_test"), [(1, 1), (10, 3), (1001, 301)])
 def test_exact_split_sizes(spark, many_partitions, n_rows, n_test):
     split = rows_of(sampling.exact_split(spark.range(n_rows), "id", 0.3))
