@@ -6,6 +6,7 @@ A job's parameters are its options. Values other than text are written as JSON,
 import argparse
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
@@ -54,6 +55,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job. One that stores nothing itself has its result stored under the job's name."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("reelwise").setLevel(logging.INFO)
     name = options.pop("job")
     job, spark = all_jobs()[name], build_session()
     if "output_dir" in inspect.signature(job).parameters:

@@ -1,4 +1,4 @@
-"""Array columns as NumPy matrices, for the linear algebra that runs inside tasks."""
+"""Array columns as NumPy matrices, and the distance arithmetic that tasks do on them."""
 
 from collections.abc import Callable
 

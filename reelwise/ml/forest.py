@@ -34,7 +34,7 @@ from reelwise.ml.trees import BinnedRows, ForestShape, Nodes, grow, walk
 from reelwise.operators.frequencies import count_rows
 from reelwise.operators.relational import union_all
 from reelwise.operators.tiles import apply_in_tiles, group_evenly
-from reelwise.runtime import lookup_side, materialize
+from reelwise.runtime import lookup_side, materialize, shuffle_tasks
 
 ROWS_PER_TILE = 16_384
 MAX_BLOCKS_PER_ROUTER = 256
@@ -97,21 +97,22 @@ class Forest(_ForestSettings, Estimator):
         rows, routers = self._per_grove(distinct).withColumn("grove", F.col("block")), []
         if n_rows > own.block_rows:
             rows, routers = self._cut_into_blocks(rows)
-        trees = _per_block(rows, partial(_grow_block, shapes=self._shapes, groves=own.groves, seed=own.seed))
+        n_tasks = shuffle_tasks(rows.sparkSession) if routers else own.groves
+        trees = _per_block(rows, partial(_grow_block, shapes=self._shapes, groves=own.groves, seed=own.seed), n_tasks)
         table = union_all([part.withColumn("level", F.lit(level)) for level, part in enumerate([*routers, trees])])
         return ForestModel(table, variants=own.variants, key_col=own.key_col, groves=own.groves, levels=len(routers))
 
     def _cut_into_blocks(self, rows: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         """The rows in blocks that each fit a task, and the levels of routing trees that lead to them."""
         own, routers = self.settings, []
+        grow_router = partial(_grow_router, block_rows=own.block_rows, seed=own.seed)
         is_drawn = random_fraction("id", "block", purpose="router", seed=own.seed) * F.col("size") < own.block_rows / 2
         for _ in range(MAX_ROUTING_LEVELS):
             crowded = rows.groupBy("block").agg(F.count("*").alias("size")).where(F.col("size") > own.block_rows)
-            crowded = lookup_side(crowded)
             if crowded.isEmpty():
                 return rows, routers
-            sample = rows.join(crowded, "block").where(is_drawn)
-            routers.append(_per_block(sample, partial(_grow_router, block_rows=own.block_rows, seed=own.seed)))
+            sample = rows.join(lookup_side(crowded), "block").where(is_drawn)
+            routers.append(_per_block(sample, grow_router, shuffle_tasks(rows.sparkSession)))
             rows = materialize(_descend(rows, routers[-1], "id"))
         raise RuntimeError("The rows cannot be cut into blocks by their features. Are all features finite?")
 
@@ -137,9 +138,9 @@ class ForestModel(_ForestSettings, TableModel):
         return dataset.join(self.probabilities(dataset), self.settings.key_col)
 
 
-def _per_block(rows: DataFrame, grow_trees: Callable[[pa.Table], pa.Table]) -> DataFrame:
+def _per_block(rows: DataFrame, grow_trees: Callable[[pa.Table], pa.Table], n_tasks: int) -> DataFrame:
     """The stored trees of every block. Sorting its rows first lets a repeated task grow the same ones."""
-    blocks = group_evenly(rows, "block")
+    blocks = group_evenly(rows, ["block"], F.col("block"), n_tasks)
     return materialize(blocks.applyInArrow(lambda block: grow_trees(block.sort_by("id")), from_arrow_schema(_TREES)))
 
 

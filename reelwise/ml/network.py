@@ -6,6 +6,7 @@ average of the results (McMahan et al., 2017). Only weights leave the executors.
 job, except that small partitions of a small network go through several rounds in a job.
 """
 
+import logging
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
@@ -26,6 +27,8 @@ from reelwise.ml.passes import sum_over_partitions
 from reelwise.ml.stage import Setting, Stage, TableModel
 from reelwise.runtime import cached, literal_table
 
+log = logging.getLogger(__name__)
+
 MIN_ROWS_PER_SHARD = 1_000
 MAX_ROWS_PER_SHARD = 500_000
 SCORING_BATCH = 256
@@ -89,6 +92,7 @@ class Network(_NetworkSettings, Estimator):
             for round_no, (weights, train_accuracy, accuracy) in enumerate(islice(rounds, own.max_rounds), start=1):
                 if improved := accuracy - best_accuracy > own.min_gain:
                     best_round, best_accuracy, best_weights = round_no, accuracy, weights
+                    log.info("Validation accuracy rose to %.4f in training round %d", accuracy, round_no)
                 history.append([round_no, train_accuracy, accuracy, improved])
                 if round_no - best_round >= own.patience:
                     break

@@ -12,6 +12,8 @@ from reelwise.functions.hashing import SEED, in_md5_share, random_fraction, rand
 from reelwise.matrices import to_lists
 from reelwise.operators.ranking import number_rows
 from reelwise.operators.relational import repeat_rows
+from reelwise.operators.tiles import group_evenly
+from reelwise.runtime import shuffle_tasks
 
 ROWS_PER_DRAW_BLOCK = 1_024
 
@@ -70,10 +72,8 @@ def bootstrap_counts(df: DataFrame, key: str, replicates: int, seed: int | Seque
 
     numbered = number_rows(df.select(key), [], [key])
     blocks = numbered.withColumn("block", F.floor(F.col("position") / ROWS_PER_DRAW_BLOCK))
-    # The result is far larger than the keys, so Spark must not merge their small partitions.
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    schema = f"{key} {df.schema[key].dataType.simpleString()}, draws array<int>"
-    return blocks.repartition(partitions, "block").groupBy("block").applyInArrow(draw, schema)
+    grouped = group_evenly(blocks, ["block"], F.col("block"), shuffle_tasks(df.sparkSession))
+    return grouped.applyInArrow(draw, f"{key} {df.schema[key].dataType.simpleString()}, draws array<int>")
 
 
 def _draws_of_block(first: int, n_rows: int, replicates: int, seed: int | Sequence[int]) -> np.ndarray:

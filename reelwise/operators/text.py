@@ -9,7 +9,7 @@ from reelwise.functions.text import LETTER_RUN, TRIMMED_WORD, tokens, word_count
 from reelwise.operators.frequencies import count_rows
 from reelwise.operators.ranking import top_k
 from reelwise.operators.relational import attach, explode_elements, stack, with_group_aggregates
-from reelwise.runtime import materialize
+from reelwise.runtime import lookup_side, materialize
 
 # Negation and normalisation as published by Hutto and Gilbert (2014).
 NEGATORS = ["not", "never", "nor", "none", "without"]
@@ -71,7 +71,7 @@ def score_sentiment(df: DataFrame, key: str, text: str, lexicon: DataFrame) -> D
     """Per key, the shares `neg`, `neu` and `pos` of a text's tone and its overall `compound` score.
 
     `lexicon` gives a `valence` per `token`; each negator shortly before a token flips and damps it.
-    Spark broadcasts the lexicon if it is small enough, and then only one row per text is shuffled.
+    A lexicon that proves small is broadcast, and then only one row per text is shuffled.
     """
     documents = df.select(key, tokens(F.lower(text), TRIMMED_WORD).alias("words"))
     earlier = [F.get("words", F.col("position") - back) for back in range(1, NEGATION_REACH + 1)]
@@ -83,7 +83,7 @@ def score_sentiment(df: DataFrame, key: str, text: str, lexicon: DataFrame) -> D
     valence = F.zeroifnull(F.col("valence") * F.pow(F.lit(NEGATION_FACTOR), "negations"))
     value = F.col("value")
     tones = (
-        words.join(lexicon, "token", "left")
+        words.join(lookup_side(lexicon), "token", "left")
         .withColumn("value", valence)
         .groupBy(key, "has_text")
         .agg(

@@ -1,5 +1,6 @@
 """Meeting rows with stored blocks, such as trees or training points, in tasks of bounded size."""
 
+import math
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from reelwise.functions.hashing import random_bucket
 from reelwise.functions.lists import each_number_below
-from reelwise.runtime import lookup_side
+from reelwise.runtime import check_size, shuffle_tasks
 
 
 def apply_in_tiles(
@@ -27,10 +28,19 @@ def apply_in_tiles(
     they are cut by `key` into slices of about `rows_per_tile`, and each slice gets its own copy of
     the block. Pairs of rows exist only inside the kernel and are never shuffled.
     """
-    n_slices = F.col("_slices")
-    demand = lookup_side(rows.groupBy("block").agg(F.ceil(F.count("*") / rows_per_tile).cast("int").alias("_slices")))
+    n_slices, n_tasks = F.col("_slices"), shuffle_tasks(rows.sparkSession)
+    wanted = F.ceil(F.count("*") / rows_per_tile).cast("int").alias("_slices")
+    demand, is_small = check_size(rows.groupBy("block").agg(wanted))
+
+    # Blocks start at evenly spaced tasks, and a block's slices take the tasks that follow.
+    slices_per_block = [slices for _, slices in demand.take(n_tasks)] or [1]
+    n_tasks = min(n_tasks, sum(slices_per_block))
+    place = F.pmod("block", F.lit(n_tasks)) * math.ceil(n_tasks / len(slices_per_block)) + F.col("_slice")
+
+    demand = F.broadcast(demand) if is_small else demand
     sliced = rows.join(demand, "block").withColumn("_slice", random_bucket(key, n_slices, purpose="slice"))
     copied = stored.join(demand, "block").withColumn("_slice", each_number_below(n_slices))
+    left, right = (group_evenly(side, ["block", "_slice"], place, n_tasks) for side in (sliced, copied))
     arrow_schema = to_arrow_schema(schema.toNullable())
 
     def on_tile(tile_rows: pa.Table, tile_stored: pa.Table) -> pa.Table:
@@ -38,19 +48,16 @@ def apply_in_tiles(
             return arrow_schema.empty_table()
         return kernel(tile_rows, tile_stored).select(arrow_schema.names).cast(arrow_schema)
 
-    left, right = (group_evenly(side.drop("_slices"), "block", "_slice") for side in (sliced, copied))
     return left.cogroup(right).applyInArrow(on_tile, schema.toNullable())
 
 
-def group_evenly(df: DataFrame, *numbers: str) -> GroupedData:
-    """Group by integer columns, sending consecutive numbers to different tasks.
+def group_evenly(df: DataFrame, by: list[str], place: Column, n_tasks: int) -> GroupedData:
+    """Group rows, dealing the groups over tasks by `place`, a whole number that follows from `by`.
 
     These groups are light in bytes but heavy in work. Left to itself, Spark would merge their
     partitions, and hashing a handful of groups would put several on one core.
     """
-    spark = df.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    task: Column = sum(F.pmod(name, F.lit(tasks)) for name in numbers) % tasks
+    task = F.pmod(place, F.lit(n_tasks)).cast("int").alias("_task")
     # Fresh column identities let both sides of a cogroup descend from the same table.
-    renewed = df.select(*(F.col(name).alias(name) for name in df.columns), task.cast("int").alias("_task"))
-    return renewed.repartitionById(tasks, "_task").groupBy("_task", *numbers)
+    renewed = df.select(*(F.col(name).alias(name) for name in df.columns), task)
+    return renewed.repartitionById(n_tasks, "_task").groupBy("_task", *by)

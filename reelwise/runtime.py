@@ -58,6 +58,11 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The most tasks to deal work over: the session's shuffle partitions, but at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal a small scan over all cores ahead of costly per-row work. Large scans are left alone."""
     cores = df.sparkSession.sparkContext.defaultParallelism
@@ -69,15 +74,21 @@ def pack(df: DataFrame, n_rows: int, min_rows: int) -> DataFrame:
     return df.coalesce(min(df.rdd.getNumPartitions(), n_rows // min_rows) + 2)
 
 
+def check_size(df: DataFrame) -> tuple[DataFrame, bool]:
+    """The computed rows of a narrow table, and whether they are few enough to broadcast."""
+    head = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS:
+        return materialize(df), False
+    return df.sparkSession.createDataFrame(head, df.schema), True
+
+
 def lookup_side(df: DataFrame) -> DataFrame:
     """Prepare a narrow table for a join with far more rows: broadcast if it proves small, stored if not.
 
     Storing matters because Spark splits a hot key's partition only in a join of two plain shuffles.
     """
-    head = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS:
-        return materialize(df)
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+    rows, is_small = check_size(df)
+    return F.broadcast(rows) if is_small else rows
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:

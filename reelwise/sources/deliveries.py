@@ -12,6 +12,10 @@ from reelwise.sources.schemas import TABLES
 from reelwise.sources.tables import has_table, read_table
 
 ROWS_PER_BATCH = 5_000
+MAX_HELD_BYTES = 64 * 2**20
+
+# Yields the columns of a file's records, some records at a time.
+FileReader = Callable[[bytes], Iterator[list[pa.Array]]]
 
 
 class UnreadableFile(Exception):
@@ -32,24 +36,22 @@ def read_deliveries(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return files.select(F.xxhash64(file_name), file_name, exported_at, "content").toDF(*columns)
 
 
-def unpack_files(
-    files: DataFrame, content: str, read: Callable[[bytes], Iterable[list[pa.Array]]], schema: str
-) -> DataFrame:
+def unpack_files(files: DataFrame, content: str, read: FileReader, schema: str) -> DataFrame:
     """Replace each file's bytes by its records, which `read` yields as batches of the `schema` columns.
 
     The other columns of `files` are repeated on every record. A file counts wholly or not at all:
-    an unreadable one gives a single row whose `reason` says why. A task holds one unpacked file at a time.
+    an unreadable one gives a single row whose `reason` says why.
     """
     kept = files.drop(content).schema
     record = StructType.fromDDL(schema)
     output = StructType([*kept, *record]).add("reason", "string")
     arrow_output, arrow_record, kept_names = to_arrow_schema(output), to_arrow_schema(record), kept.names
 
-    def records_of(data: bytes | None) -> tuple[list[list[pa.Array]], str | None]:
+    def records_of(data: bytes | None) -> tuple[Iterable[list[pa.Array]], str | None]:
         try:
             if not data:
                 raise UnreadableFile("no content")
-            return list(read(data)), None
+            return _read_checked(read, data), None
         except UnreadableFile as error:
             return [[pa.nulls(1, field.type) for field in arrow_record]], str(error)
 
@@ -66,6 +68,16 @@ def unpack_files(
     return files.mapInArrow(lambda batches: _merge_small(unpack(batches)), output)
 
 
+def _read_checked(read: FileReader, data: bytes) -> Iterable[list[pa.Array]]:
+    """A file's records, once it has proved readable to its end. One too large to hold is read twice."""
+    held, size = [], 0
+    for columns in read(data):
+        size += sum(column.nbytes for column in columns)
+        if size <= MAX_HELD_BYTES:
+            held.append(columns)
+    return held if size <= MAX_HELD_BYTES else read(data)
+
+
 def _merge_small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Most files hold few records, and every batch sent to the JVM has a fixed cost."""
     waiting, rows = [], 0

@@ -22,14 +22,15 @@ def unpack_feather(files: DataFrame, content: str, columns: Mapping[str, str]) -
 
     def read(data: bytes) -> Iterator[list[pa.Array]]:
         try:
-            table = pa.ipc.open_file(pa.BufferReader(data)).read_all()
-            table.validate(full=True)
-            _check_columns(table.schema, expected)
-            table = table.rename_columns(expected.names).cast(expected)
+            reader, first = pa.ipc.open_file(pa.BufferReader(data)), 1
+            _check_columns(reader.schema, expected)
+            for batch in map(reader.get_batch, range(reader.num_record_batches)):
+                batch.validate(full=True)
+                row_numbers = pa.array(np.arange(first, first + batch.num_rows, dtype=np.int32))
+                yield [row_numbers, *batch.rename_columns(expected.names).cast(expected).columns]
+                first += batch.num_rows
         except (pa.ArrowException, OSError, ValueError) as error:
             raise UnreadableFile(f"unreadable Feather file: {error}") from error
-        row_numbers = pa.array(np.arange(1, table.num_rows + 1, dtype=np.int32))
-        return (batch.columns for batch in table.add_column(0, "row_no", row_numbers).to_batches())
 
     return unpack_files(files, content, read, f"row_no int, {ddl(columns)}")
 

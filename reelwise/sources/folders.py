@@ -5,8 +5,12 @@ whose write was committed. A rerun thus replaces a result in one step, a run tha
 old result in force, and nothing is ever deleted. Old versions are left to the storage's retention rules.
 """
 
+import logging
+
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 FINISHED_MARK = "_SUCCESS"
 VERSION_PREFIX = "version-"
 
@@ -37,6 +41,7 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     """Leave the empty file with which Spark, unless told not to, marks a committed write."""
     file_system, location = _locate(spark, f"{folder}/{FINISHED_MARK}")
     file_system.createNewFile(location)
+    log.info("Stored %s", folder)
 
 
 def _matching(spark: SparkSession, pattern: str) -> list[str]:

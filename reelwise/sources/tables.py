@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.runtime import concurrently
-from reelwise.sources.folders import current_version, exists, mark_finished, new_version
+from reelwise.sources.folders import VERSION_PREFIX, current_version, exists, mark_finished, new_version
 from reelwise.sources.schemas import TABLES, ddl
 
 
@@ -61,4 +61,9 @@ def write_version(df: DataFrame, path: str) -> str:
 
 
 def _files_of(spark: SparkSession, folder: str, name: str) -> str:
-    return current_version(spark, table_path(folder, name)) or table_path(folder, name)
+    path = table_path(folder, name)
+    if not exists(spark, f"{path}/{VERSION_PREFIX}*"):
+        return path
+    if version := current_version(spark, path):
+        return version
+    raise FileNotFoundError(f"No write of {path} has finished.")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.operators.ranking import top_k
-from reelwise.runtime import literal_table
+from reelwise.runtime import literal_table, lookup_side, materialize
 from reelwise.sources.folders import current_versions
 from reelwise.sources.tables import write_version
 
@@ -44,9 +44,11 @@ class BatchTable:
         """One of `rows` for each value of `key` that no batch before this one has stored.
 
         Streaming deduplication would keep every key in state for ever, and would send all copies of a
-        much-repeated key to one task. This drops copies before the shuffle and reads only stored keys.
+        much-repeated key to one task. This drops copies before the shuffle and only scans the stored keys.
         """
-        return rows.dropDuplicates([key]).join(self._stored(rows.sparkSession, batch_no - 1), key, "left_anti")
+        distinct = materialize(rows.dropDuplicates([key]))
+        stored_keys = self._stored(rows.sparkSession, batch_no - 1).select(key)
+        return distinct.join(stored_keys.join(lookup_side(distinct.select(key)), key, "left_semi"), key, "left_anti")
 
     def is_started(self, spark: SparkSession) -> bool:
         """Whether any batch has been stored."""

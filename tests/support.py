@@ -98,7 +98,7 @@ def zipped(text: str | bytes) -> bytes:
     return content.getvalue()
 
 
-def archive(archive_id: int, text: str | None, day: int = 1) -> dict:
+def archive(archive_id: int, text: str | bytes | None, day: int = 1) -> dict:
     """A made-up delivery of the given CSV text."""
     content = None if text is None else zipped(text)
     return {"archive_id": archive_id, "file_name": "a.zip", "exported_at": datetime(2021, 1, day), "zip_bytes": content}

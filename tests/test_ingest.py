@@ -62,6 +62,14 @@ def test_archives_are_typed_or_quarantined(spark, deliveries, tmp_path):
     ]
 
 
+def test_an_archive_too_large_to_hold_still_counts_wholly_or_not_at_all(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("reelwise.sources.deliveries.MAX_HELD_BYTES", 1_000)
+    records = b"id\n" + b"7\n" * 12_000
+    add_file(tmp_path, "movie_archives", [archive(1, records), archive(2, records + b"\xff\n")])
+    snapshot = ingest.ingest_catalogue_archives(spark, str(tmp_path))
+    assert rows_of(snapshot.select("archive_id", "record_no")) == [(1, number) for number in range(1, 12_001)]
+
+
 def test_types_are_inferred_from_whole_records(spark, deliveries):
     types = {row[0]: row[1:] for row in rows_of(ingest.infer_archive_types(spark, deliveries))}
     assert types["id"] == (7, 1, 5, 0, 1, "string")

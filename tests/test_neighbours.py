@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from reelwise.jobs.classification import approximate_neighbours
 from reelwise.operators import cell_index, neighbours, silhouette
 from reelwise.operators.neighbours import Vote, nearest_neighbours, vote_shares
 from tests import brute_force
@@ -48,6 +49,15 @@ def test_approximate_search_reaches_its_recall(spark, clouds):
     assert 0.92 <= (found.distance <= np.sort(distances, axis=1)[found.row_id, 24] + 1e-9).mean() < 1
 
 
+def test_the_neighbours_of_awkward_movies(spark, awkward_dir):
+    features, rows = brute_force.feature_matrix(awkward_dir)
+    train, test = (features[rows.split == name] for name in ("train", "test"))
+    found = approximate_neighbours(spark, awkward_dir, k=7).toPandas().sort_values(["row_id", "rank"])
+    nearest = np.sort(brute_force.distances(test.to_numpy(), train.to_numpy()), axis=1)[:, :7]
+    gaps = test.loc[found.row_id].to_numpy() - train.loc[found.neighbour_row_id].to_numpy()
+    np.testing.assert_allclose([found.distance, np.linalg.norm(gaps, axis=1)], [nearest.ravel()] * 2, atol=1e-9)
+
+
 def test_tiny_differences_between_large_values_decide(spark):
     points = np.array([[1000.0, 3e-6], [1000.0, 1e-6], [1000.0, 2e-6]])
     found = nearest_neighbours(points_table(spark, [[1000.0, 0.0]]), points_table(spark, points), "row_id", 2)

@@ -2,11 +2,14 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelwise.functions.hashing import random_fraction
 from reelwise.operators import entities, frequencies, metrics, ranking, relational, sampling, summaries, text
+from reelwise.operators.tiles import apply_in_tiles
 from reelwise.runtime import collect_at_most, literal_table
 from tests.support import plan_of, rows_of
 
@@ -107,6 +110,19 @@ def test_distinct_estimates_ignore_order_and_repeats(spark, n_values):
     assert estimate == pytest.approx(n_values, rel=0.02)
 
 
+def test_a_much_wanted_block_is_met_in_many_tiles_and_tasks(spark):
+    rows = spark.range(3000).withColumn("block", F.greatest(F.col("id") - 2990, F.lit(0)))
+    stored = spark.range(20).select((F.col("id") % 10).alias("block"))
+
+    def sizes(tile, block):
+        return pa.table({"rows": [tile.num_rows], "stored": [block.num_rows]})
+
+    tiles = apply_in_tiles(rows, stored, "id", sizes, StructType.fromDDL("rows bigint, stored bigint"), 100)
+    tiles = tiles.withColumn("task", F.spark_partition_id()).toPandas()
+    assert tiles.rows.sum() == 3000 and tiles.rows.max() < 150 and (tiles.stored == 2).all()
+    assert tiles.groupby("task").rows.sum().max() < 500
+
+
 def test_rows_can_be_repeated_more_often_than_one_array_holds(spark):
     wanted = literal_table(spark, [("a", 0), ("b", 1), ("c", 20_000), ("d", 20_001)], "name string, times bigint")
     assert rows_of(relational.repeat_rows(wanted, "times").groupBy("name").count()) == rows_of(wanted)[1:]
