@@ -52,7 +52,7 @@ def profile_catalogue(spark: SparkSession, input_dir: str, output_dir: str | Non
         describe(numbers).withColumnRenamed("variable", "column_name").drop("n"),
     ]
     n_distinct = F.when(F.col("kind") == "category", F.zeroifnull("n_distinct"))
-    profile = materialize(join_blocks(blocks, "column_name", "left").withColumn("n_distinct", n_distinct).coalesce(1))
+    profile = materialize(join_blocks(*blocks, key="column_name").withColumn("n_distinct", n_distinct).coalesce(1))
     write_reports(
         folder_or_new(spark, output_dir),
         catalogue_profile=profile,

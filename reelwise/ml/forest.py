@@ -32,7 +32,7 @@ from reelwise.matrices import to_matrix
 from reelwise.ml.stage import Setting, Stage, TableModel
 from reelwise.ml.trees import BinnedRows, ForestShape, Nodes, grow, walk
 from reelwise.operators.frequencies import count_rows
-from reelwise.operators.relational import union_all
+from reelwise.operators.relational import join_blocks, union_all
 from reelwise.operators.tiles import apply_in_tiles, group_evenly
 from reelwise.runtime import lookup_side, materialize, shuffle_tasks
 
@@ -135,7 +135,7 @@ class ForestModel(_ForestSettings, TableModel):
         return votes.groupBy(key, "variant").agg((F.sum("votes") * VOTE_UNIT / F.sum("n_trees")).alias("probability"))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.join(self.probabilities(dataset), self.settings.key_col)
+        return join_blocks(dataset, self.probabilities(dataset), key=self.settings.key_col)
 
 
 def _per_block(rows: DataFrame, grow_trees: Callable[[pa.Table], pa.Table], n_tasks: int) -> DataFrame:

@@ -95,9 +95,12 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def join_blocks(blocks: Sequence[DataFrame], key: str, how: str = "inner") -> DataFrame:
-    """Set blocks of features or predictions side by side, aligned on the row key."""
-    return reduce(lambda left, right: left.join(right, key, how), blocks)
+def join_blocks(rows: DataFrame, *blocks: DataFrame, key: str) -> DataFrame:
+    """Set further columns beside `rows`, aligned on the row key. A row that a block lacks gets nulls.
+
+    The left join also keeps Spark from broadcasting `rows`, whose size it underrates if they hold arrays.
+    """
+    return reduce(lambda left, right: left.join(right, key, "left"), blocks, rows)
 
 
 def attach(df: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
