@@ -1,13 +1,18 @@
 """Missing values, dates, bins and number formatting."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelwise.functions.lists import pad_left
+
 INTEGER_PATTERN = r"\A-?[0-9]+\z"
 NUMBER_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
 ISO_DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# The largest double has this many groups of three digits.
+MAX_DIGIT_GROUPS = 103
 
 
 def nan_to_null(value: Column) -> Column:
@@ -61,11 +66,38 @@ def right_closed_bin(value: Column, lo: Column, hi: Column, bins: int) -> Column
 
 
 def format_amount(value: Column) -> Column:
-    """A report label with thousands separators: no decimals for whole numbers, else one."""
-    number = nan_to_null(value) + 0.0  # Adding zero turns -0.0 into 0.0.
-    return F.when(number == F.rint(number), F.format_number(number, 0)).otherwise(F.format_number(number, 1))
+    """A report label with thousands separators: a whole number's exact digits, or else one decimal."""
+    number = nan_to_null(value)
+    return (
+        F.when(number != F.rint(number), F.format_number(number, 1))
+        .when(F.abs(number) < 2.0**62, F.format_number(number.cast("long"), 0))
+        .when(F.abs(number) < math.inf, F.concat(F.when(number < 0, "-").otherwise(""), _exact_digits(F.abs(number))))
+        .otherwise(number.cast("string"))
+    )
 
 
 def format_amount_text(text: Column) -> Column:
-    """`format_amount` for text that spells a plain number. Other text passes through."""
-    return F.when(text.rlike(NUMBER_PATTERN), format_amount(text.try_cast("double"))).otherwise(text)
+    """`format_amount` for text that spells a plain number. Other text passes through.
+
+    A number too large for a double keeps the digits of its whole part.
+    """
+    number, whole_part = text.try_cast("double"), F.regexp_replace(text, r"\A(-?)0*([0-9]+).*", "$1$2")
+    grouped = F.reverse(F.regexp_replace(F.reverse(whole_part), "([0-9]{3})(?=[0-9])", "$1,"))
+    formatted = F.when(F.abs(number) < math.inf, format_amount(number)).otherwise(grouped)
+    return F.when(text.rlike(NUMBER_PATTERN), formatted).otherwise(text)
+
+
+def _exact_digits(huge: Column) -> Column:
+    """Java prints only 17 digits of a double. So halve it until it fits a long, and double its digit groups back."""
+
+    def doubled(groups: Column, _: Column) -> Column:
+        def with_carry(group: Column, at: Column) -> Column:
+            return group * 2 % 1000 + F.when(F.get(groups, at + 1) >= 500, 1).otherwise(0)
+
+        return F.transform(groups, with_carry)
+
+    halvings = F.floor(F.log2(huge)) - 60
+    groups = F.split(F.format_number((huge / F.pow(F.lit(2), halvings)).cast("long"), 0), ",").cast("array<int>")
+    exact = F.aggregate(F.sequence(F.lit(1), halvings), pad_left(groups, MAX_DIGIT_GROUPS), doubled)
+    spelled = F.array_join(F.transform(exact, lambda group: F.lpad(group.cast("string"), 3, "0")), ",")
+    return F.ltrim(spelled, F.lit("0,"))

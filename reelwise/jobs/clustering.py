@@ -13,7 +13,7 @@ from reelwise.ml.mixture import GaussianMixture
 from reelwise.ml.projections import LandmarkScaling, PrincipalComponents
 from reelwise.operators.frequencies import with_share
 from reelwise.operators.relational import union_all
-from reelwise.operators.silhouette import mean_silhouettes
+from reelwise.operators.silhouette import ANCHORS_PER_CLUSTER, mean_silhouettes
 from reelwise.plans.segments import centres_table, read_scaled_profiles
 from reelwise.plans.users import PROFILE_FEATURES, read_profiles
 from reelwise.runtime import concurrently, folder_or_new, literal_table, materialize
@@ -33,12 +33,16 @@ def segment_users(
     model_dir: str | None = None,
     k: int = 3,
     refit: bool = True,
+    silhouette_sample: int | None = ANCHORS_PER_CLUSTER,
 ) -> DataFrame:
     """Go from raw ratings to users labelled by Ward linkage, k-means and a Gaussian mixture.
 
     The scaling and the three models are saved as `user_segmentation` in `model_dir`, by default the
     output folder; with `refit` off they are loaded from there instead. Stores `segmented_users`, the
-    k-means centres as `kmeans_centres`, and reports of cluster sizes and estimated silhouettes.
+    k-means centres as `kmeans_centres`, and reports of cluster sizes and silhouettes.
+
+    A silhouette is estimated from `silhouette_sample` members of each cluster, each measured against all users,
+    and is reported with their number and its standard error. None scores every user, in quadratic time.
     """
     output_dir = folder_or_new(spark, output_dir)
     profiles = materialize(read_profiles(spark, input_dir))
@@ -51,14 +55,18 @@ def segment_users(
 
     def quality(method: str) -> DataFrame:
         members = labelled.withColumnRenamed(METHOD_COLUMNS[method], "cluster")
-        return mean_silhouettes(members, "user_id", "cluster").select(F.lit(method).alias("method"), "*")
+        means = mean_silhouettes(members, "user_id", "cluster", silhouette_sample)
+        return means.select(F.lit(method).alias("method"), "*")
 
     clusters = materialize(union_all(concurrently(spark, *(partial(quality, method) for method in METHOD_COLUMNS))))
-    write_reports(
-        output_dir,
-        cluster_sizes=with_share(clusters.drop("overall"), ["method"]),
-        method_silhouettes=clusters.select("method", F.col("overall").alias("silhouette")).distinct(),
+    methods = clusters.groupBy("method").agg(
+        F.max("overall").alias("silhouette"),
+        F.max("overall_standard_error").alias("standard_error"),
+        F.sum("n_scored").alias("n_scored"),
+        F.sum("n").alias("n_users"),
     )
+    sizes = with_share(clusters.drop("overall", "overall_standard_error"), ["method"])
+    write_reports(output_dir, cluster_sizes=sizes, method_silhouettes=methods)
     scaler, _, kmeans, _ = model.stages
     users, _ = write_tables(
         output_dir, segmented_users=labelled.drop("features"), kmeans_centres=centres_table(spark, scaler, kmeans)
@@ -91,7 +99,7 @@ def elbow_curve(spark: SparkSession, input_dir: str, fewest: int = 2, most: int
 
 
 def user_ward_clusters(spark: SparkSession, input_dir: str, k: int = 3) -> DataFrame:
-    """Split the users into clusters by Ward linkage, over micro-clusters once they are many."""
+    """Split the users into clusters by Ward linkage over micro-clusters."""
     profiles, _ = read_scaled_profiles(spark, input_dir)
     return Ward(k=k).fit(profiles).transform(profiles).select("user_id", "cluster")
 

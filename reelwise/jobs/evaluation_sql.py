@@ -62,6 +62,18 @@ SELECT feature_set, tuning, model, bin::INT AS bin, round(lo + bin * (hi - lo) /
        count(*) FILTER (least(9, floor(10 * (auc - lo) / (hi - lo))) = bin) AS n
 FROM runs JOIN ranges USING (feature_set, tuning, model), range(10) AS bins(bin) GROUP BY ALL"""
 
+BOOTSTRAP_AUC_BOXES = f"""WITH {_RUNS},
+fenced AS (
+    SELECT *, auc BETWEEN quantile_cont(auc, 0.025) OVER own - 1e-9
+                      AND quantile_cont(auc, 0.975) OVER own + 1e-9 AS inside
+    FROM runs WINDOW own AS (PARTITION BY feature_set, tuning, model)
+)
+SELECT feature_set, tuning, model, count(*) AS n_runs, quantile_cont(auc, 0.25) AS q1,
+       quantile_cont(auc, 0.5) AS median, quantile_cont(auc, 0.75) AS q3,
+       least(min(auc) FILTER (inside), q1) AS whisker_lo, greatest(max(auc) FILTER (inside), q3) AS whisker_hi,
+       count(*) FILTER (NOT inside) AS n_outliers
+FROM fenced GROUP BY feature_set, tuning, model"""
+
 MODEL_COMPARISON_REPORT = f"""WITH {PREDICTIONS}
 FROM (SELECT feature_set, tuning, model, round(avg((predicted = actual)::INT), 5) AS accuracy,
              round(avg(actual) FILTER (predicted = 1), 5) AS "precision",

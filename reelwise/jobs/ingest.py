@@ -3,20 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.functions.scalars import nan_to_null, strict_date
+from reelwise.functions.scalars import strict_date
 from reelwise.operators.relational import nans_to_nulls
 from reelwise.plans.catalogue import archive_records, quarantined_records, read_catalogue
+from reelwise.plans.rating_files import delivered_ratings, quarantined_files
 from reelwise.runtime import folder_or_new, materialize, spread
 from reelwise.sources.archives import infer_types, unpack_archives
-from reelwise.sources.csv_files import read_csv, write_csv
+from reelwise.sources.csv_files import LINE_END, read_csv, write_csv
 from reelwise.sources.deliveries import read_deliveries
-from reelwise.sources.feather import unpack_feather
 from reelwise.sources.schemas import SNAPSHOT_RECORD
 from reelwise.sources.tables import check_table, read_table, write_tables
 
-RATING_FILE_COLUMNS = {"user_id": "bigint", "movie_id": "bigint", "stars": "double", "epoch_seconds": "bigint"}
-POINTS_PER_STAR = 2
-
 
 def ingest_catalogue_archives(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load zipped CSV exports of the catalogue, setting aside what cannot be read.
@@ -60,14 +57,12 @@ def import_rating_files(spark: SparkSession, input_dir: str, output_dir: str | N
 
     Stores `imported_ratings`, and the files that could not be read in `rating_file_quarantine`.
     """
-    files = read_deliveries(spark, input_dir, "rating_files").drop("exported_at")
-    rows = materialize(unpack_feather(files, "feather_bytes", RATING_FILE_COLUMNS))
-    rating = (POINTS_PER_STAR * nan_to_null(F.col("stars"))).alias("rating")
+    rows = materialize(delivered_ratings(read_deliveries(spark, input_dir, "rating_files")))
     accepted = rows.where(F.isnull("reason"))
     ratings, _ = write_tables(
         folder_or_new(spark, output_dir),
-        imported_ratings=accepted.select("file_id", "row_no", "user_id", "movie_id", rating, "epoch_seconds"),
-        rating_file_quarantine=rows.where(F.isnotnull("reason")).select("file_id", "file_name", "reason"),
+        imported_ratings=accepted.select("file_id", "row_no", "user_id", "movie_id", "rating", "epoch_seconds"),
+        rating_file_quarantine=quarantined_files(rows),
     )
     return ratings
 
@@ -79,4 +74,4 @@ def catalogue_csv_roundtrip(spark: SparkSession, input_dir: str, output_dir: str
     """
     movies = nans_to_nulls(read_table(spark, input_dir, "movies"))
     exported = write_csv(spread(movies), folder_or_new(spark, output_dir), "catalogue_export")
-    return read_csv(spark, exported, movies.schema)
+    return read_csv(spark, exported, movies.schema, LINE_END)

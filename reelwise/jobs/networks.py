@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.voting import predicted_class
-from reelwise.ml.network import Network, NetworkModel
+from reelwise.ml.network import BranchNetwork, NetworkModel, NetworkTrainer, Perceptron
 from reelwise.operators.metrics import binary_metrics
 from reelwise.plans import features, networks
 from reelwise.plans.catalogue import held_out_rows, training_rows
@@ -19,19 +19,19 @@ from reelwise.sources.models import save_model
 from reelwise.sources.tables import read_table, write_table
 
 SEQUENCE_PATIENCE = 3
+SEQUENCE_STEPS_PER_ROUND = 25
 
 
 def train_dense_network(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a network with one hidden layer of 100 units on the movie features, and score the cohort."""
     cohort, encoding = features.encode_cohort(spark, input_dir)
-    network = Network.of(networks.DENSE_LAYOUT)
-    return _train(network, cohort, encoding, folder_or_new(spark, output_dir), "dense_network")[0]
+    return _train(Perceptron(), cohort, encoding, folder_or_new(spark, output_dir), "dense_network")[0]
 
 
 def network_early_stopping(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the dense network and give its history. The saved `dense_network` has the restored weights."""
     cohort, encoding = features.encode_cohort(spark, input_dir)
-    model = Network.of(networks.DENSE_LAYOUT).fit(training_rows(cohort))
+    model = Perceptron().fit(training_rows(cohort))
     save_model([*encoding.stages, model], folder_or_new(spark, output_dir), "dense_network")
     return model.history()
 
@@ -43,7 +43,7 @@ def train_branch_network(spark: SparkSession, input_dir: str, output_dir: str |
     """
     folder = folder_or_new(spark, output_dir)
     cohort, encoding = features.encode_cohort(spark, input_dir, scale_blocks=False)
-    scores, model = _train(Network.of(networks.BRANCH_LAYOUT), cohort, encoding, folder, "branch_network")
+    scores, model = _train(BranchNetwork.of(networks.BRANCH_LAYOUT), cohort, encoding, folder, "branch_network")
     write_table(networks.export_weights(model, encoding), folder, "branch_network_weights")
     return scores
 
@@ -51,11 +51,11 @@ def train_branch_network(spark: SparkSession, input_dir: str, output_dir: str |
 def train_sequence_network(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a network that reads overviews and keywords word by word, and score the cohort.
 
-    Each text passes an embedding, a convolution and an LSTM before it meets genres, language and numbers.
+    Each text passes a learned embedding and a fixed convolution and recurrent layer. A perceptron then learns
+    from their final states beside genres, language and numbers.
     """
-    recipes = [features.overview_sequence_recipe(spark, input_dir), features.keyword_sequence_recipe()]
-    cohort, encoding = features.encode_cohort(spark, input_dir, recipes, scale_blocks=False)
-    network = Network.of(networks.SEQUENCE_LAYOUT, patience=SEQUENCE_PATIENCE)
+    cohort, encoding = features.encode_cohort(spark, input_dir, features.sequence_reading_recipes(spark, input_dir))
+    network = Perceptron(patience=SEQUENCE_PATIENCE, steps_per_round=SEQUENCE_STEPS_PER_ROUND)
     return _train(network, cohort, encoding, folder_or_new(spark, output_dir), "sequence_network")[0]
 
 
@@ -67,7 +67,7 @@ def score_saved_network(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _train(
-    network: Network, cohort: DataFrame, encoding: PipelineModel, folder: str, name: str
+    network: NetworkTrainer, cohort: DataFrame, encoding: PipelineModel, folder: str, name: str
 ) -> tuple[DataFrame, NetworkModel]:
     cohort = materialize(cohort)
     model = network.fit(training_rows(cohort))

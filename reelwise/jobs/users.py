@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.lists import split_list
-from reelwise.operators.frequencies import count_rows
+from reelwise.operators.entities import sketch_medians
 from reelwise.operators.relational import column, stack
 from reelwise.plans import users
 from reelwise.plans.catalogue import read_catalogue, segmentation_movies
@@ -12,8 +12,6 @@ from reelwise.plans.users import MOVIE_TRAITS
 from reelwise.runtime import folder_or_new
 from reelwise.sources.tables import write_table
 
-MAX_SKETCHED_COPIES = 100
-
 
 def encode_segmentation_movies(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every movie eligible for segmentation its genre counts and language flags, rare values merged.
@@ -47,17 +45,12 @@ def user_profiles(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def approx_user_profiles(spark: SparkSession, input_dir: str, accuracy: int = 1_000) -> DataFrame:
-    """Build the user profiles in a single pass over the ratings, with medians off by at most n/accuracy ranks.
-
-    Sketches take no weights. If some movie has very many copies, the exact profiles are cheaper and are given.
-    """
+    """Build the user profiles in a single pass over the ratings, with medians estimated by sketches."""
     movies, ratings = users.read_movies_and_ratings(spark, input_dir)
-    if not count_rows(movies, "id").where(F.col("n") > MAX_SKETCHED_COPIES).isEmpty():
-        return users.read_profiles(spark, input_dir)
-    medians = (
-        F.percentile_approx(F.col(name).cast("double"), 0.5, accuracy).alias(f"{name}_median") for name in MOVIE_TRAITS
-    )
-    return users.match_ratings(ratings, movies).groupBy("user_id").agg(F.count("*").alias("n"), *medians)
+    movies = users.count_copies(movies)
+    most_copies = movies.agg(F.max("copies")).first()[0] or 1
+    matches = users.match_ratings(ratings, movies)
+    return sketch_medians(matches, "user_id", MOVIE_TRAITS, "copies", most_copies, accuracy)
 
 
 def user_affinities(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

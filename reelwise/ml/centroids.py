@@ -28,11 +28,10 @@ MAX_INLINE_CENTRES = 16
 
 
 class MicroClusters(NamedTuple):
-    """Weighted means that stand for all rows. They are `exact` if each is one distinct point."""
+    """Weighted means that stand for all rows."""
 
     means: np.ndarray
     weights: np.ndarray
-    exact: bool
 
 
 class Clustering(NamedTuple):
@@ -45,13 +44,13 @@ class Clustering(NamedTuple):
 def micro_clusters(points: DataFrame, size: int = MICRO_CLUSTERS, seed: int = SEED) -> MicroClusters:
     """Group all rows around at most `size` random distinct points."""
     points = points.select("features")
-    drawn = sample_exactly(points.distinct(), "features", size + 1, seed).collect()
+    drawn = sample_exactly(points.distinct(), "features", size, seed).collect()
     if not drawn:
         raise ValueError("There are no rows to cluster.")
-    seeds = np.array([row.features for row in drawn[:size]])
+    seeds = np.array([row.features for row in drawn])
     (sums,) = _assign_all(points, [seeds])
     occupied = sums[:, 0] > 0
-    return MicroClusters(_moved(seeds, sums)[occupied], sums[occupied, 0], len(drawn) <= size)
+    return MicroClusters(_moved(seeds, sums)[occupied], sums[occupied, 0])
 
 
 def fit_kmeans(points: DataFrame, ks: Sequence[int], tolerance: float, seed: int = SEED) -> dict[int, Clustering]:
@@ -69,8 +68,8 @@ def fit_kmeans(points: DataFrame, ks: Sequence[int], tolerance: float, seed: int
         moved = {k: _moved(moving[k], sums) for k, sums in steps.items()}
         moving = {k: new for k, new in moved.items() if np.linalg.norm(new - moving[k], axis=1).max() > tolerance}
         if not moving:
-            break
-    return fitted
+            return fitted
+    raise RuntimeError(f"K-means did not converge in {MAX_STEPS} passes. Raise the tolerance.")
 
 
 class _ClusterSettings(Stage):
@@ -91,19 +90,17 @@ class KMeans(_ClusterSettings, Estimator):
 
 
 class Ward(_ClusterSettings, Estimator):
-    """Ward linkage: exact up to `size` distinct points, and over that many micro-clusters beyond.
+    """Ward linkage of the micro-clusters, after which every row goes to the nearest cluster mean.
 
-    In the second case rows then go to the nearest cluster mean, which undoes the micro-clusters' ragged edges.
+    That last step undoes the micro-clusters' ragged edges, and can only lower the sum of squares.
     """
 
     size = Setting("the number of micro-clusters", MICRO_CLUSTERS)
 
     def _fit(self, dataset: DataFrame) -> "CentroidModel":
         own = self.settings
-        summary = micro_clusters(dataset, own.size, own.seed)
-        means, labels = _ward_linkage(summary, own.k)
-        centres, labels = (summary.means, labels) if summary.exact else (means, np.arange(len(means)))
-        return CentroidModel(centres=centres.tolist(), labels=labels.tolist(), output_col=own.output_col)
+        means = _ward_means(micro_clusters(dataset, own.size, own.seed), own.k)
+        return CentroidModel(centres=means, labels=list(range(len(means))), output_col=own.output_col)
 
 
 class CentroidModel(Stage, Model):
@@ -172,7 +169,7 @@ def _best_start(summary: MicroClusters, k: int, rng: np.random.Generator) -> np.
 
 def _one_start(summary: MicroClusters, k: int, rng: np.random.Generator) -> Clustering:
     """Weighted k-means++ seeding (Arthur and Vassilvitskii, 2007), then Lloyd steps."""
-    means, weights, _ = summary
+    means, weights = summary
     centres, squares = np.empty((k, means.shape[1])), np.ones(len(means))
     for position in range(k):
         centres[position] = means[rng.choice(len(means), p=weights * squares / (weights @ squares))]
@@ -187,12 +184,11 @@ def _one_start(summary: MicroClusters, k: int, rng: np.random.Generator) -> Clus
     return Clustering(centres, inertia)
 
 
-def _ward_linkage(summary: MicroClusters, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge down to `k` clusters. Gives their sorted means and each micro-cluster's place among them."""
+def _ward_means(summary: MicroClusters, k: int) -> list[list[float]]:
+    """Merge down to `k` clusters, and give their sorted means."""
     means, weights = summary.means.copy("F"), summary.weights.copy()
-    owner = np.arange(len(means))
     partner, cost = np.zeros(len(means), int), np.full(len(means), np.inf)
-    stale = owner.copy()
+    stale = np.arange(len(means))
     for _ in range(len(means) - k):
         for cluster in stale:
             squares = ((means - means[cluster]) ** 2).sum(axis=1)
@@ -204,8 +200,6 @@ def _ward_linkage(summary: MicroClusters, k: int) -> tuple[np.ndarray, np.ndarra
         means[kept] = np.average(means[[kept, merged]], axis=0, weights=weights[[kept, merged]])
         weights[kept] += weights[merged]
         weights[merged], cost[merged] = 0, np.inf
-        owner[owner == merged] = kept
         # A merge never makes a cluster a cheaper partner, so only those that pointed at the pair must look again.
         stale = np.flatnonzero(((partner == kept) | (partner == merged)) & (weights > 0))
-    remaining = sorted(np.flatnonzero(weights), key=lambda cluster: means[cluster].tolist())
-    return means[remaining], np.array([remaining.index(cluster) for cluster in owner])
+    return sorted(means[weights > 0].tolist())

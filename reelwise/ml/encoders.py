@@ -3,13 +3,16 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Model
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from reelwise.functions.lists import OTHER, array_literal, count_element, split_list
-from reelwise.ml.stage import Setting, Stage
+from reelwise.ml.stage import ResampleEstimator, Setting, Stage
+from reelwise.operators.ranking import top_k
 
 
 class _CategorySettings(Stage):
@@ -22,24 +25,29 @@ class _CategorySettings(Stage):
         return split_list(text, delimiter) if delimiter else F.array(text)
 
 
-class CategoryEncoder(_CategorySettings, Estimator):
+class CategoryEncoder(_CategorySettings, ResampleEstimator):
     """Learns the frequent categories. All others, and null, will count as `OTHER`."""
 
     min_share = Setting("a kept category holds strictly more than this share of all elements", 0.05)
     count_missing = Setting("whether nulls count among all elements", False)
 
-    def _fit(self, dataset: DataFrame) -> "CategoryEncoderModel":
+    def fit_resamples(self, rows: DataFrame, n_resamples: int) -> list["CategoryEncoderModel"]:
         own = self.settings
-        elements = dataset.select(F.explode(self._elements()).alias("category"))
+        elements = rows.select("resample", "weight", F.explode(self._elements()).alias("category"))
         if not own.count_missing:
             elements = elements.dropna()
-        counts = elements.rollup("category").agg(F.grouping("category").alias("is_total"), F.count("*").alias("n"))
+        groups = elements.groupingSets([["resample", "category"], ["resample"]], "resample", "category")
+        counts = groups.agg(F.grouping("category").alias("is_total"), F.sum("weight").alias("n"))
         # Fewer than 1/min_share categories can exceed that share, however many there are.
-        largest = counts.orderBy(F.desc("is_total"), F.desc("n")).take(math.ceil(1 / own.min_share) + 1)
-        kept = {row.category for row in largest[1:] if row.n / largest[0].n > own.min_share} - {None}
-        return CategoryEncoderModel(
-            input_col=own.input_col, output_col=own.output_col, delimiter=own.delimiter, labels=sorted({*kept, OTHER})
-        )
+        order = [F.desc("is_total"), F.desc("n")]
+        largest = top_k(counts, order, math.ceil(1 / own.min_share) + 1, ["resample"]).collect()
+        totals = {row.resample: row.n for row in largest if row.is_total}
+        kept = [{OTHER} for _ in range(n_resamples)]
+        for row in largest:
+            if row.category is not None and row.n / totals[row.resample] > own.min_share:
+                kept[row.resample].add(row.category)
+        columns = {"input_col": own.input_col, "output_col": own.output_col, "delimiter": own.delimiter}
+        return [CategoryEncoderModel(**columns, labels=sorted(labels)) for labels in kept]
 
 
 class CategoryEncoderModel(_CategorySettings, Model):
@@ -71,16 +79,21 @@ class _ScalerSettings(Stage):
         return F.concat(*(part.cast("array<double>") for part in parts))
 
 
-class RangeScaler(_ScalerSettings, Estimator):
+class RangeScaler(_ScalerSettings, ResampleEstimator):
     """Min-max scaling. Unlike MLlib's, it maps a constant feature to 0 and so keeps zeros zero."""
 
-    def _fit(self, dataset: DataFrame) -> "RangeScalerModel":
-        cells = dataset.select(F.posexplode(self._joined(dataset)).alias("position", "value"))
-        span = F.coalesce(F.nullifzero(F.max("value") - F.min("value")), F.lit(1.0))
-        ranges = sorted(cells.groupBy("position").agg(F.min("value"), span).collect())
-        _, lows, spans = zip(*ranges or [(0, None, 1.0)] * len(self._scalars(dataset)))
-        own = self.settings
-        return RangeScalerModel(input_cols=own.input_cols, output_col=own.output_col, lows=lows, spans=spans)
+    def fit_resamples(self, rows: DataFrame, n_resamples: int) -> list["RangeScalerModel"]:
+        scalars = self._scalars(rows)
+        if scalars == list(self.settings.input_cols):
+            extremes = F.struct(*(F.array(*map(extreme, scalars)).cast("array<double>") for extreme in (F.min, F.max)))
+        else:
+            extremes = Summarizer.metrics("min", "max").summary(array_to_vector(self._joined(rows)))
+        found, unknown = dict(rows.groupBy("resample").agg(extremes).collect()), [None] * len(scalars)
+        return [self._model(*found.get(number, (unknown, unknown))) for number in range(n_resamples)]
+
+    def _model(self, lows: Sequence[float | None], highs: Sequence[float | None]) -> "RangeScalerModel":
+        own, spans = self.settings, [1.0 if low == high else high - low for low, high in zip(lows, highs)]
+        return RangeScalerModel(input_cols=own.input_cols, output_col=own.output_col, lows=list(lows), spans=spans)
 
 
 class RangeScalerModel(_ScalerSettings, Model):

@@ -1,239 +1,182 @@
-"""Random forests of any depth, on the columns `features` and `label`, whose trees stay distributed.
+"""Random forests on the columns `features` and `label`, grown by MLlib and kept as a table of nodes.
 
-MLlib's forest stops at depth 30, has no least size for a split, and gathers every node in one
-process, although fully grown trees have about as many nodes as there are rows. This one follows the
-top-and-bottom-tree scheme of Gieseke and Igel (2018):
+MLlib's trees stop at depth 30, which stands in for any greater or unlimited depth. It has no least size for
+a split, so that limit is applied when scoring: a row stops at the first node that is too small to split.
+Depth limits work the same way, and a smaller forest is the first trees of a larger one. One fit therefore
+serves all variants that agree in criterion and leaf size.
 
-1. The trees are shared out among a few groves, and every grove gets all the rows.
-2. While a grove's rows are too many for a task, a small routing tree cuts them into blocks by their
-   features. The routing tree forms the top of all the grove's trees.
-3. A task grows the rest of each tree on a bootstrap of its block.
-
-Every row is trained on, and rows that fit one block give the classical forest. Routing splits count
-towards a depth limit but are never undone by it. The model is a table of trees by block, and scoring
-shuffles rows to their blocks, so no tree is collected or broadcast.
+Fully grown trees have about as many nodes as rows, so `max_rows` bounds the labelled rows that they are
+grown on, and with them the model that is sent to the executors. Every row is scored, without a shuffle.
 """
 
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict
+import math
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from reelwise.functions.hashing import SEED, random_fraction
-from reelwise.functions.lists import each_number_below
-from reelwise.matrices import to_matrix
+from reelwise.functions.lists import array_literal
+from reelwise.matrices import map_matrices
 from reelwise.ml.stage import Setting, Stage, TableModel
-from reelwise.ml.trees import BinnedRows, ForestShape, Nodes, grow, walk
-from reelwise.operators.frequencies import count_rows
-from reelwise.operators.relational import join_blocks, union_all
-from reelwise.operators.tiles import apply_in_tiles, group_evenly
-from reelwise.runtime import lookup_side, materialize, shuffle_tasks
-
-ROWS_PER_TILE = 16_384
-MAX_BLOCKS_PER_ROUTER = 256
-MAX_ROUTING_LEVELS = 20
-# Votes are added as whole numbers of this unit, so their sum does not depend on the order of tasks.
-VOTE_UNIT = 2**-40
-
-_TREES = pa.schema(
-    {
-        "block": pa.int64(),
-        "grove": pa.int64(),
-        "variants": pa.list_(pa.string()),
-        "feature": pa.list_(pa.int32()),
-        "threshold": pa.list_(pa.float64()),
-        "left": pa.list_(pa.int32()),
-        "size": pa.list_(pa.float64()),
-        "share": pa.list_(pa.float64()),
-    }
-)
+from reelwise.operators.relational import union_all
+from reelwise.runtime import concurrently, folder_or_new, materialize
+
+MAX_DEPTH = 30
+BINS = 16
+ROWS_PER_TASK = 5_000
+# MLlib sends all trees of a fit to every task at every level, so a forest is grown in parts of about this size.
+TREE_ROWS_PER_FIT = 120_000
+TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
+
+@dataclass(frozen=True)
+class ForestShape:
+    """A forest's size and the rules its trees grow by. Row limits count bootstrap draws."""
+
+    trees: int = 100
+    criterion: str = "gini"
+    max_depth: int | None = None
+    min_split: int = 2
+    min_leaf: int = 1
+
+    def __post_init__(self) -> None:
+        if self.trees < 1 or self.min_leaf < 1 or self.criterion not in ("gini", "entropy"):
+            raise ValueError(f"Unsupported forest settings: {self}.")
+
+    @property
+    def depth(self) -> int:
+        """The depth limit that takes effect."""
+        return MAX_DEPTH if self.max_depth is None else min(self.max_depth, MAX_DEPTH)
+
+    @property
+    def family(self) -> str:
+        """Forests of one family can share their trees."""
+        return f"{self.criterion}-{self.min_leaf}"
 
 
 class _ForestSettings(Stage):
     variants = Setting("the fields of a `ForestShape` per name", {"default": asdict(ForestShape())})
-    key_col = Setting("the column that identifies a row to score", "row_id")
-    groves = Setting("how many groups of trees there are; each shuffles its own copy of the rows", 8)
+    key_col = Setting("the column that identifies a row", "row_id")
 
     @property
     def _shapes(self) -> dict[str, ForestShape]:
         return {name: ForestShape(**fields) for name, fields in self.settings.variants.items()}
 
-    def _per_grove(self, rows: DataFrame) -> DataFrame:
-        """Each row once per grove. Until they are routed, a grove's rows form the `block` of its number."""
-        n_groves = min(self.settings.groves, max(shape.trees for shape in self._shapes.values()))
-        return rows.withColumn("block", each_number_below(F.lit(n_groves).cast("long"))).withColumn("depth", F.lit(0))
-
 
 class Forest(_ForestSettings, Estimator):
-    """Fits one forest per named variant, all in the same tasks.
-
-    Variants with the same criterion and leaf size even share their trees: a smaller forest is the
-    first trees of a larger one, and a shallower tree is the top of a deeper one.
-    """
+    """Fits one forest per named variant. The trees depend on the rows and the seed, not on their partitions."""
 
-    block_rows = Setting("the most distinct rows that a task grows trees on", 65_536)
+    max_rows = Setting("trees are grown on a random sample of about this many rows, if there are more", 50_000)
     seed = Setting("the random seed", SEED)
 
     @classmethod
-    def of(cls, shapes: dict[str, ForestShape], **settings) -> "Forest":
+    def of(cls, shapes: Mapping[str, ForestShape], **settings) -> "Forest":
         """A forest with the given variants."""
         return cls(variants={name: asdict(shape) for name, shape in shapes.items()}, **settings)
 
     def _fit(self, dataset: DataFrame) -> "ForestModel":
-        own = self.settings
-        # No tree can separate copies of a row, so they travel as one row of weight n.
-        distinct = count_rows(dataset, "features", "label")
-        distinct = materialize(distinct.withColumn("id", F.xxhash64("features", "label")))
-        n_rows = distinct.count()
-        if n_rows == 0:
+        own, n_available = self.settings, dataset.count()
+        if n_available == 0:
             raise ValueError("There are no rows to grow a forest on.")
-        rows, routers = self._per_grove(distinct).withColumn("grove", F.col("block")), []
-        if n_rows > own.block_rows:
-            rows, routers = self._cut_into_blocks(rows)
-        n_tasks = shuffle_tasks(rows.sparkSession) if routers else own.groves
-        trees = _per_block(rows, partial(_grow_block, shapes=self._shapes, groves=own.groves, seed=own.seed), n_tasks)
-        table = union_all([part.withColumn("level", F.lit(level)) for level, part in enumerate([*routers, trees])])
-        return ForestModel(table, variants=own.variants, key_col=own.key_col, groves=own.groves, levels=len(routers))
-
-    def _cut_into_blocks(self, rows: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-        """The rows in blocks that each fit a task, and the levels of routing trees that lead to them."""
-        own, routers = self.settings, []
-        grow_router = partial(_grow_router, block_rows=own.block_rows, seed=own.seed)
-        is_drawn = random_fraction("id", "block", purpose="router", seed=own.seed) * F.col("size") < own.block_rows / 2
-        for _ in range(MAX_ROUTING_LEVELS):
-            crowded = rows.groupBy("block").agg(F.count("*").alias("size")).where(F.col("size") > own.block_rows)
-            if crowded.isEmpty():
-                return rows, routers
-            sample = rows.join(lookup_side(crowded), "block").where(is_drawn)
-            routers.append(_per_block(sample, grow_router, shuffle_tasks(rows.sparkSession)))
-            rows = materialize(_descend(rows, routers[-1], "id"))
-        raise RuntimeError("The rows cannot be cut into blocks by their features. Are all features finite?")
+        n_rows, order = min(n_available, own.max_rows), random_fraction(own.key_col, purpose="forest", seed=own.seed)
+        rows = materialize(
+            dataset.where(order * n_available < own.max_rows)
+            .repartition(math.ceil(n_rows / ROWS_PER_TASK), order)
+            .sortWithinPartitions(order)
+            .select(array_to_vector(F.col("features")).alias("features"), "label")
+            .withMetadata("label", TWO_CLASSES)
+        )
+        per_fit = math.ceil(TREE_ROWS_PER_FIT / n_rows)
+        fits = [
+            partial(_grow, rows, replace(shape, trees=min(per_fit, shape.trees - first)), first, own.seed)
+            for shape in self._largest_of_each_family()
+            for first in range(0, shape.trees, per_fit)
+        ]
+        nodes = union_all(concurrently(rows.sparkSession, *fits))
+        return ForestModel(nodes, variants=own.variants, key_col=own.key_col)
+
+    def _largest_of_each_family(self) -> list[ForestShape]:
+        largest: dict[str, ForestShape] = {}
+        for shape in self._shapes.values():
+            known = largest.get(shape.family, shape)
+            trees, depth = max(shape.trees, known.trees), max(shape.depth, known.depth)
+            largest[shape.family] = replace(shape, trees=trees, max_depth=depth)
+        return list(largest.values())
 
 
 class ForestModel(_ForestSettings, TableModel):
     """Gives each row once per `variant`, with the `probability` of class 1."""
 
-    levels = Setting("how many routing trees lie above the blocks", 0)
-
     def probabilities(self, dataset: DataFrame) -> DataFrame:
-        """Just the key, `variant` and `probability`, which saves `transform`'s join."""
-        key, levels = self.settings.key_col, self.settings.levels
-        rows = self._per_grove(dataset.select(key, "features"))
-        for level in range(levels):
-            rows = materialize(_descend(rows, self.table.where(F.col("level") == level), key))
-        schema = StructType([dataset.schema[key], *StructType.fromDDL("variant string, votes bigint, n_trees int")])
-        trees = self.table.where(F.col("level") == levels)
-        vote = partial(_vote, key=key, shapes=self._shapes, groves=self.settings.groves)
-        votes = apply_in_tiles(rows, trees, key, vote, schema, ROWS_PER_TILE)
-        return votes.groupBy(key, "variant").agg((F.sum("votes") * VOTE_UNIT / F.sum("n_trees")).alias("probability"))
+        """Just the key, `variant` and `probability`."""
+        return self.transform(dataset).select(self.settings.key_col, "variant", "probability")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return join_blocks(dataset, self.probabilities(dataset), key=self.settings.key_col)
-
-
-def _per_block(rows: DataFrame, grow_trees: Callable[[pa.Table], pa.Table], n_tasks: int) -> DataFrame:
-    """The stored trees of every block. Sorting its rows first lets a repeated task grow the same ones."""
-    blocks = group_evenly(rows, ["block"], F.col("block"), n_tasks)
-    return materialize(blocks.applyInArrow(lambda block: grow_trees(block.sort_by("id")), from_arrow_schema(_TREES)))
-
-
-def _descend(rows: DataFrame, routers: DataFrame, key: str) -> DataFrame:
-    """Move rows whose block has a routing tree into the block below it."""
-
-    def route(tile: pa.Table, router: pa.Table) -> pa.Table:
-        if not router.num_rows:
-            return tile.append_column("leaf", pa.nulls(tile.num_rows, pa.int64()))
-        (leaf,), (depth,) = walk(_nodes(router, 0), 1, to_matrix(tile["features"]))
-        deeper = pa.array(tile["depth"].to_numpy() + depth)
-        return tile.drop_columns("depth").append_column("depth", deeper).append_column("leaf", pa.array(leaf))
-
-    routed = apply_in_tiles(rows, routers, key, route, StructType(list(rows.schema)).add("leaf", "long"), ROWS_PER_TILE)
-    block = F.when(F.isnull("leaf"), F.col("block")).otherwise(F.xxhash64("block", "leaf"))
-    return routed.withColumn("block", block).drop("leaf")
-
-
-def _grow_router(sample: pa.Table, block_rows: int, seed: int) -> pa.Table:
-    """One tree, grown on a block's sample, whose leaves are expected to fit a task each."""
-    block, grove, size = (sample[name][0].as_py() for name in ("block", "grove", "size"))
-    binned = BinnedRows.of(to_matrix(sample["features"]), sample["label"].to_numpy())
-    leaf_rows = int(sample.num_rows * max(0.8 * block_rows / size, 1 / MAX_BLOCKS_PER_ROUTER))
-    # Sizeable leaves keep the shared top shallow. Where the features allow none, any split will do.
-    for min_leaf in (leaf_rows // 3 + 1, 1):
-        shape = ForestShape(min_split=leaf_rows, min_leaf=min_leaf)
-        nodes = grow(binned, np.ones((1, sample.num_rows)), shape, _generator(seed, block), split_pure=True)
-        if len(nodes.feature) > 1:
-            break
-    return _tree_row(block, grove, [], nodes)
-
-
-def _grow_block(rows: pa.Table, shapes: Mapping[str, ForestShape], groves: int, seed: int) -> pa.Table:
-    """The grove's share of every variant's trees, below the routing splits that lead to this block."""
-    block, grove, depth = (rows[name][0].as_py() for name in ("block", "grove", "depth"))
-    binned = BinnedRows.of(to_matrix(rows["features"]), rows["label"].to_numpy())
-    copies = rows["n"].to_numpy()
-    grown = [_TREES.empty_table()]
-    for (criterion, min_leaf), names in _grouped(shapes, shapes, "criterion", "min_leaf").items():
-        if names := [name for name in names if shapes[name].trees > grove]:
-            family = [shapes[name] for name in names]
-            depths = [shape.max_depth for shape in family]
-            loosest = ForestShape(
-                trees=len(range(grove, max(shape.trees for shape in family), groves)),
-                criterion=criterion,
-                max_depth=None if None in depths else max(depths) - depth,
-                min_split=min(shape.min_split for shape in family),
-                min_leaf=min_leaf,
-            )
-            rng = _generator(seed, block)
-            draws = rng.multinomial(copies.sum(), copies / copies.sum(), loosest.trees)
-            grown.append(_tree_row(block, grove, names, grow(binned, draws, loosest, rng)))
-    return pa.concat_tables(grown).combine_chunks()
-
-
-def _vote(tile: pa.Table, trees: pa.Table, key: str, shapes: Mapping[str, ForestShape], groves: int) -> pa.Table:
-    """Per row and variant, the summed `votes` for class 1 of the block's `n_trees`."""
-    features, depth, grove = to_matrix(tile["features"]), tile["depth"][0].as_py(), trees["grove"][0].as_py()
-    n_trees = {name: len(range(grove, shape.trees, groves)) for name, shape in shapes.items()}
-    votes = {}
-    for position, family in enumerate(trees["variants"].to_pylist()):
-        nodes = _nodes(trees, position)
-        units = (nodes.share / VOTE_UNIT).astype(np.int64)
-        for (max_depth, min_split), names in _grouped(family, shapes, "max_depth", "min_split").items():
-            remaining = None if max_depth is None else max_depth - depth
-            ends, _ = walk(nodes, max(n_trees[name] for name in names), features, remaining, min_split)
-            votes |= {name: units[ends[: n_trees[name]]].sum(axis=0) for name in names}
-    of_variant, of_tile = np.divmod(np.arange(len(votes) * tile.num_rows), tile.num_rows)
-    return pa.table(
-        {
-            key: tile[key].take(of_tile),
-            "variant": pa.array(list(votes)).take(of_variant),
-            "votes": np.concatenate(list(votes.values())),
-            "n_trees": np.take([n_trees[name] for name in votes], of_variant),
-        }
+        shapes = self._shapes
+        vote = partial(_Trees(self.table.toArrow()).vote, list(shapes.values()))
+        votes = F.posexplode_outer(map_matrices(vote, "array<double>", "features")).alias("variant", "probability")
+        return dataset.select("*", votes).withColumn("variant", F.get(array_literal(shapes, "string"), "variant"))
+
+
+def _grow(rows: DataFrame, shape: ForestShape, first_tree: int, seed: int) -> DataFrame:
+    """The nodes of some trees, numbered from `first_tree`, as read from the files in which MLlib saves them."""
+    learner = RandomForestClassifier(
+        numTrees=shape.trees,
+        impurity=shape.criterion,
+        maxDepth=shape.depth,
+        minInstancesPerNode=shape.min_leaf,
+        maxBins=BINS,
+        featureSubsetStrategy="sqrt",
+        seed=int(np.random.SeedSequence([seed, first_tree]).generate_state(1)[0]),
+    )
+    path = folder_or_new(rows.sparkSession, None)
+    learner.fit(rows).save(path)
+    node = F.col("nodeData")
+    size = node["impurityStats"][0] + node["impurityStats"][1]
+    return rows.sparkSession.read.parquet(f"{path}/data").select(
+        F.lit(shape.family).alias("family"),
+        (F.col("treeID") + first_tree).alias("tree"),
+        node["id"].alias("node"),
+        node["split"]["featureIndex"].alias("feature"),
+        F.get(node["split"]["leftCategoriesOrThreshold"], 0).alias("threshold"),
+        node["leftChild"].alias("left"),
+        node["rightChild"].alias("right"),
+        size.cast("int").alias("size"),
+        F.coalesce(F.try_divide(node["impurityStats"][1], size), F.lit(0.5)).alias("share"),
     )
 
 
-def _grouped(names: Iterable[str], shapes: Mapping[str, ForestShape], *fields: str) -> dict[tuple, list[str]]:
-    """The variants' names by the values of some of their fields."""
-    groups = {}
-    for name in names:
-        groups.setdefault(tuple(getattr(shapes[name], field) for field in fields), []).append(name)
-    return groups
-
-
-def _generator(seed: int, block: int) -> np.random.Generator:
-    return np.random.default_rng([seed, block % 2**64])
-
-
-def _tree_row(block: int, grove: int, variants: list[str], nodes: Nodes) -> pa.Table:
-    return pa.table([[block], [grove], [variants], *([array] for array in nodes)], schema=_TREES)
-
-
-def _nodes(trees: pa.Table, position: int) -> Nodes:
-    return Nodes(*(trees[name][position].values.to_numpy() for name in Nodes._fields))
+class _Trees:
+    """A table of nodes as arrays. A leaf has a negative feature."""
+
+    def __init__(self, nodes: pa.Table) -> None:
+        nodes = nodes.sort_by([("family", "ascending"), ("tree", "ascending"), ("node", "ascending")])
+        arrays = (column.to_numpy() for column in nodes.drop_columns(["family", "tree"]).columns)
+        number, self.feature, self.threshold, left, right, self.size, self.share = arrays
+        root_of = np.arange(len(number), dtype=np.int32) - number
+        self.left, self.right, self.roots = root_of + left, root_of + right, np.flatnonzero(number == 0)
+        self.families = nodes["family"].take(self.roots).to_numpy()
+
+    def vote(self, shapes: list[ForestShape], rows: np.ndarray) -> np.ndarray:
+        """By (row, shape), the mean share of class 1 in the nodes where the row ends."""
+        cuts = [replace(shape, trees=1, max_depth=shape.depth) for shape in shapes]
+        totals = {cut: self._shares(cut, rows).cumsum(axis=0) for cut in set(cuts)}
+        return np.column_stack([totals[cut][shape.trees - 1] / shape.trees for cut, shape in zip(cuts, shapes)])
+
+    def _shares(self, shape: ForestShape, rows: np.ndarray) -> np.ndarray:
+        at = np.repeat(self.roots[self.families == shape.family], len(rows))
+        moving = np.arange(len(at))
+        for _ in range(shape.depth):
+            moving = moving[(self.feature[at[moving]] >= 0) & (self.size[at[moving]] >= shape.min_split)]
+            here = at[moving]
+            goes_left = rows[moving % len(rows), self.feature[here]] <= self.threshold[here]
+            at[moving] = np.where(goes_left, self.left[here], self.right[here])
+        return self.share[at].reshape(-1, len(rows))

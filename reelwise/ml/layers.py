@@ -1,177 +1,53 @@
-"""The layers of the neural networks, as the matrix arithmetic that a task does on a mini-batch.
+"""Dense layers that may form branches: their output for a batch of rows, and the gradient that Spark sums."""
 
-A layer reads the concatenation of its `inputs`, which name array columns or earlier layers.
-`forward` returns the output and a function that turns the output's gradient into the gradients of
-the input and of the layer's weights.
-"""
-
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from reelwise.matrices import sigmoid
 
-Weights = list[np.ndarray]
-# Per weight array, the index of the rows that the mini-batch touched, and their gradient.
-Gradients = list[tuple[np.ndarray | slice, np.ndarray]]
-Backward = Callable[[np.ndarray], tuple[np.ndarray, Gradients]]
-
 # Each activation with its derivative, the latter in terms of the output.
 ACTIVATIONS = {
     "linear": (lambda x: x, lambda y: 1),
     "relu": (lambda x: np.maximum(x, 0), lambda y: y > 0),
     "tanh": (np.tanh, lambda y: 1 - y * y),
+    "sigmoid": (sigmoid, lambda y: y * (1 - y)),
 }
 
 
 @dataclass(frozen=True)
 class Dense:
-    """A fully connected layer. `dropout` applies to its input during training; `l2` penalises its kernel."""
+    """A layer that reads the concatenation of its `inputs`, which name array columns or earlier layers.
+
+    Its weights are one matrix, with a row per input and a last row of biases. `l2` penalises all but those.
+    """
 
     name: str
     inputs: list[str]
     units: int
     activation: str = "linear"
     l2: float = 0.0
-    dropout: float = 0.0
-
-    def initial_weights(self, width: int, rng: np.random.Generator) -> Weights:
-        return [_glorot(width, self.units, rng), np.zeros(self.units)]
-
-    def forward(self, weights: Weights, x: np.ndarray, rng: np.random.Generator | None) -> tuple[np.ndarray, Backward]:
-        kernel, bias = weights
-        activate, slope = ACTIVATIONS[self.activation]
-        mask = (rng.random(x.shape) >= self.dropout).astype(x.dtype) / (1 - self.dropout) if rng and self.dropout else 1
-        x = x * mask
-        y = activate(x @ kernel + bias)
-
-        def backward(gradient: np.ndarray) -> tuple[np.ndarray, Gradients]:
-            gradient = gradient * slope(y)
-            return gradient @ kernel.T * mask, _whole(x.T @ gradient + 2 * self.l2 * kernel, gradient.sum(axis=0))
-
-        return y, backward
-
-
-@dataclass(frozen=True)
-class SequenceReader:
-    """Reads word ids through an embedding, a convolution, max pooling and an LSTM, giving its last state."""
-
-    name: str
-    inputs: list[str]
-    units: int
-    vocabulary: int
-    dimensions: int
-    filters: int
-    window: int
-    pool: int
-
-    def initial_weights(self, width: int, rng: np.random.Generator) -> Weights:
-        return [
-            rng.uniform(-0.05, 0.05, (self.vocabulary, self.dimensions)),
-            _glorot(self.window * self.dimensions, self.filters, rng),
-            np.zeros(self.filters),
-            _glorot(self.filters, 4 * self.units, rng),
-            _glorot(self.units, 4 * self.units, rng),
-            np.repeat([0.0, 1.0, 0.0, 0.0], self.units),  # The forget gate starts open.
-        ]
-
-    def forward(self, weights: Weights, x: np.ndarray, rng: np.random.Generator | None) -> tuple[np.ndarray, Backward]:
-        pooled, back_to_words = self._convolve(weights[:3], x.astype(np.int64))
-        state, back_in_time = self._recur(weights[3:], pooled)
-
-        def backward(gradient: np.ndarray) -> tuple[np.ndarray, Gradients]:
-            of_pooled, of_memory = back_in_time(gradient)
-            return np.zeros_like(x), back_to_words(of_pooled) + of_memory
-
-        return state, backward
-
-    def _convolve(self, weights: Weights, ids: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray], Gradients]]:
-        """Each distinct word meets the kernel once; a window then just adds up its words' responses."""
-        embedding, kernel, bias = weights
-        taps = kernel.reshape(self.window, self.dimensions, self.filters)
-        steps = (ids.shape[1] - self.window + 1) // self.pool * self.pool
-        words, slots = np.unique(ids, return_inverse=True)
-        responses = embedding[words] @ taps
-        windows = sum(responses[tap][slots[:, tap : tap + steps]] for tap in range(self.window))
-        windows = windows.reshape(len(ids), -1, self.pool, self.filters)
-
-        def backward(gradient: np.ndarray) -> Gradients:
-            winners = windows.argmax(axis=2) + np.arange(0, steps, self.pool)[:, None]
-            rows, of_responses = np.arange(len(ids))[:, None, None], np.empty_like(responses)
-            for tap in range(self.window):
-                cells = slots[rows, winners + tap] * self.filters + np.arange(self.filters)
-                of_responses[tap].flat = np.bincount(cells.ravel(), gradient.ravel(), responses[tap].size)
-            of_kernel = (embedding[words].T @ of_responses).reshape(kernel.shape)
-            return [(words, (of_responses @ taps.mT).sum(axis=0)), *_whole(of_kernel, gradient.sum(axis=(0, 1)))]
-
-        return windows.max(axis=2) + bias, backward
-
-    def _recur(self, weights: Weights, sequence: np.ndarray) -> tuple[np.ndarray, Backward]:
-        kernel, recurrent, bias = weights
-        signals = sequence @ kernel + bias
-        state = memory = np.zeros((len(sequence), self.units), sequence.dtype)
-        trace = []
-        for step in range(sequence.shape[1]):
-            raw = (signals[:, step] + state @ recurrent).reshape(-1, 4, self.units).swapaxes(0, 1)
-            (write, keep, read), candidate = sigmoid(raw[:3]), np.tanh(raw[3])
-            updated = keep * memory + write * candidate
-            trace.append((state, memory, write, keep, read, candidate, np.tanh(updated)))
-            state, memory = read * np.tanh(updated), updated
-
-        def backward(of_state: np.ndarray) -> tuple[np.ndarray, Gradients]:
-            of_signals, of_recurrent, of_memory = np.empty_like(signals), np.zeros_like(recurrent), 0
-            for step, (earlier, old, write, keep, read, candidate, shown) in reversed(list(enumerate(trace))):
-                of_memory = of_memory + of_state * read * (1 - shown**2)
-                of_signals[:, step] = of_raw = np.hstack(
-                    [
-                        of_memory * candidate * write * (1 - write),
-                        of_memory * old * keep * (1 - keep),
-                        of_state * shown * read * (1 - read),
-                        of_memory * write * (1 - candidate**2),
-                    ]
-                )
-                of_recurrent += earlier.T @ of_raw
-                of_state, of_memory = of_raw @ recurrent.T, of_memory * keep
-            of_kernel = np.tensordot(sequence, of_signals, axes=([0, 1], [0, 1]))
-            return of_signals @ kernel.T, _whole(of_kernel, of_recurrent, of_signals.sum(axis=(0, 1)))
-
-        return state, backward
-
-
-Layer = Dense | SequenceReader
-
-
-def propagate(
-    layers: list[Layer], weights: list[Weights], inputs: dict[str, np.ndarray], rng: np.random.Generator | None = None
-) -> tuple[np.ndarray, Callable[[np.ndarray], list[Gradients]]]:
-    """The probabilities given by the last layer's first unit, which is read as log-odds.
-
-    The second result maps labels to the gradients of the mean cross-entropy. `rng` turns dropout on.
-    """
-    values, backwards = dict(inputs), []
-    for layer, own in zip(layers, weights):
-        values[layer.name], backward = layer.forward(own, np.hstack([values[name] for name in layer.inputs]), rng)
-        backwards.append(backward)
-    probabilities = sigmoid(values[layers[-1].name][:, 0])
-
-    def gradients(labels: np.ndarray) -> list[Gradients]:
-        flowing = {layers[-1].name: ((probabilities - labels) / len(labels)).astype(probabilities.dtype)[:, None]}
-        found = []
-        for layer, backward in zip(reversed(layers), reversed(backwards)):
-            of_input, of_weights = backward(flowing[layer.name])
-            found.insert(0, of_weights)
-            ends = np.cumsum([values[name].shape[1] for name in layer.inputs])
-            for name, part in zip(layer.inputs, np.hsplit(of_input, ends[:-1])):
-                flowing[name] = flowing.get(name, 0) + part
-        return found
-
-    return probabilities, gradients
-
-
-def _whole(*gradients: np.ndarray) -> Gradients:
-    return [(slice(None), gradient) for gradient in gradients]
 
 
-def _glorot(n_in: int, n_out: int, rng: np.random.Generator) -> np.ndarray:
-    return rng.uniform(-1, 1, (n_in, n_out)) * np.sqrt(6 / (n_in + n_out))
+def outputs(layers: Sequence[Dense], weights: Sequence[np.ndarray], columns: Mapping[str, np.ndarray]) -> dict:
+    """The columns, and the output of every layer under its name."""
+    values = dict(columns)
+    for layer, matrix in zip(layers, weights):
+        activate, _ = ACTIVATIONS[layer.activation]
+        values[layer.name] = activate(np.hstack([values[name] for name in layer.inputs]) @ matrix[:-1] + matrix[-1])
+    return values
+
+
+def loss_gradients(
+    layers: Sequence[Dense], weights: Sequence[np.ndarray], values: Mapping[str, np.ndarray], labels: np.ndarray
+) -> list[np.ndarray]:
+    """From `outputs` whose last layer gives log-odds, each layer's gradient of the summed logistic loss."""
+    errors, gradients = {layers[-1].name: sigmoid(values[layers[-1].name]) - labels[:, None]}, []
+    for layer, matrix in zip(reversed(layers), reversed(weights)):
+        _, slope = ACTIVATIONS[layer.activation]
+        error, inputs = errors[layer.name] * slope(values[layer.name]), [values[name] for name in layer.inputs]
+        gradients.insert(0, np.vstack([*(x.T @ error for x in inputs), error.sum(axis=0)]))
+        for name, part in zip(layer.inputs, np.split(matrix, np.cumsum([x.shape[1] for x in inputs]))):
+            errors[name] = errors.get(name, 0) + error @ part.T
+    return gradients

@@ -57,6 +57,8 @@ class GaussianMixture(Stage, Estimator):
             previous, (mixture, likelihood) = likelihood, _improve(points, mixture, floor)
             if abs(likelihood - previous) < own.tolerance:
                 break
+        else:
+            raise RuntimeError(f"The mixture did not converge in {own.max_steps} passes. Raise max_steps.")
         fitted = {name: values.tolist() for name, values in mixture._asdict().items()}
         return GaussianMixtureModel(**fitted, output_col=own.output_col)
 

@@ -1,62 +1,46 @@
-"""Data-parallel training and scoring of neural classifiers, with early stopping.
+"""Neural classifiers, trained round by round until their validation accuracy stalls.
 
-MLlib's perceptron has no branches, no rectified units and no sequence layers. Here every partition
-takes Adam steps over its own rows, starting from the shared weights, and a round's weights are the
-average of the results (McMahan et al., 2017). Only weights leave the executors. A round is one Spark
-job, except that small partitions of a small network go through several rounds in a job.
+`Perceptron` is MLlib's. MLlib has no branches, so for a `BranchNetwork` Spark sums the exact gradient over
+all rows at each step, as it does for a logistic regression. Tasks keep no state and take no steps of their
+own, so the result does not depend on the size of the cluster.
 """
 
 import logging
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass
+from abc import abstractmethod
+from collections.abc import Iterator
+from dataclasses import asdict
 from functools import partial
-from itertools import chain, count, islice
+from itertools import count, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.ml import Estimator
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.hashing import SEED, random_fraction, random_order
-from reelwise.matrices import map_matrices, row_slices, to_matrix
-from reelwise.ml.layers import Dense, Gradients, Layer, SequenceReader, Weights, propagate
-from reelwise.ml.passes import sum_over_partitions
+from reelwise.matrices import map_matrices, sigmoid, to_matrix
+from reelwise.ml.layers import Dense, loss_gradients, outputs
+from reelwise.ml.passes import sum_over_batches
 from reelwise.ml.stage import Setting, Stage, TableModel
-from reelwise.runtime import cached, literal_table
+from reelwise.runtime import concurrently, literal_table, materialize
 
 log = logging.getLogger(__name__)
 
-MIN_ROWS_PER_SHARD = 1_000
-MAX_ROWS_PER_SHARD = 500_000
-SCORING_BATCH = 256
-STEPS_PER_JOB = 300
-WEIGHTS_PER_JOB = 500_000
+MAX_ROWS_PER_TASK = 100_000
 
-_LAYER_TYPES = {"Dense": Dense, "SequenceReader": SequenceReader}
 
+class _Round(NamedTuple):
+    weights: list[np.ndarray]
+    train_accuracy: float
+    validation_accuracy: float
 
-class _NetworkSettings(Stage):
-    layout = Setting("each layer as its type's name and its fields, in order")
 
-    @staticmethod
-    def _describe(layers: list[Layer]) -> list:
-        return [[type(layer).__name__, asdict(layer)] for layer in layers]
-
-    @property
-    def layers(self) -> list[Layer]:
-        """The layers, in the order of evaluation."""
-        return [_LAYER_TYPES[kind](**fields) for kind, fields in self.settings.layout]
-
-    @property
-    def input_cols(self) -> list[str]:
-        """The array columns that the layers read."""
-        return sorted({name for layer in self.layers for name in layer.inputs} - {layer.name for layer in self.layers})
-
-
-class Network(_NetworkSettings, Estimator):
+class NetworkTrainer(Stage, Estimator):
     """Learns `label`, holding out validation rows, and hands back the weights of the best round."""
 
     key_col = Setting("the column that identifies a row", "row_id")
@@ -64,89 +48,136 @@ class Network(_NetworkSettings, Estimator):
     patience = Setting("how many rounds without improvement end the training", 50)
     min_gain = Setting("the gain in validation accuracy that an improvement must exceed", 0.001)
     max_rounds = Setting("the most rounds", 1_000)
-    batch_size = Setting("rows per Adam step", 50)
-    min_steps = Setting("a round passes over a small partition until it has taken this many steps", 16)
-    learning_rate = Setting("Adam's step size", 0.001)
     seed = Setting("the random seed", SEED)
 
-    @classmethod
-    def of(cls, layers: list[Layer], **settings) -> "Network":
-        """A network of these layers. The last one must have a single linear unit."""
-        return cls(layout=cls._describe(layers), **settings)
+    @property
+    @abstractmethod
+    def layers(self) -> list[Dense]:
+        """The layers, in the order of evaluation."""
+
+    @abstractmethod
+    def _rounds(self, rows: DataFrame) -> Iterator[_Round]:
+        """Train without end on the rows that are not `held_out`."""
 
     def _fit(self, dataset: DataFrame) -> "NetworkModel":
-        own, spark = self.settings, dataset.sparkSession
+        own = self.settings
         held_out = random_fraction(own.key_col, purpose="validation", seed=own.seed) < own.validation_share
         n_rows, n_held_out = dataset.agg(F.count("*"), F.count_if(held_out)).first()
         if not 0 < n_held_out < n_rows:
             raise ValueError(f"{n_rows} training rows are too few to hold out validation rows.")
-        n_shards = min(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_SHARD)
-        n_shards = max(2, n_shards, n_rows // MAX_ROWS_PER_SHARD)
+        # More tasks shorten a pass, but each adds a whole gradient to its sum.
+        n_tasks = max(math.isqrt(n_rows) // 20, n_rows // MAX_ROWS_PER_TASK) + 1
         order = random_order(own.key_col, purpose="shard", seed=own.seed)
-        shards = dataset.repartition(n_shards, order).sortWithinPartitions(order)
-        inputs = (F.col(name).cast("array<float>") for name in self.input_cols)
-
-        history, best_round, best_accuracy, best_weights = [], 0, -1.0, None
-        with cached(shards.select(*inputs, "label", held_out.alias("held_out"))) as rows:
-            rounds = self._rounds(rows, math.ceil((n_rows - n_held_out) / n_shards / own.batch_size))
-            for round_no, (weights, train_accuracy, accuracy) in enumerate(islice(rounds, own.max_rounds), start=1):
-                if improved := accuracy - best_accuracy > own.min_gain:
-                    best_round, best_accuracy, best_weights = round_no, accuracy, weights
-                    log.info("Validation accuracy rose to %.4f in training round %d", accuracy, round_no)
-                history.append([round_no, train_accuracy, accuracy, improved])
-                if round_no - best_round >= own.patience:
-                    break
-        return NetworkModel.of(spark, self.layers, best_weights, rounds=history, best_round=best_round)
-
-    def _rounds(self, rows: DataFrame, steps_per_pass: int) -> Iterator[tuple[list[Weights], float, float]]:
-        """Each round's weights, with their accuracy on the fitting and on the validation rows.
-
-        A job measures the weights from the job before it while it trains on, so rows are read once.
-        """
-        own, layers = self.settings, self.layers
-        example, rng = rows.first(), np.random.default_rng(own.seed)
-        widths = {name: len(example[name]) for name in self.input_cols} | {layer.name: layer.units for layer in layers}
-        initial = [layer.initial_weights(sum(widths[name] for name in layer.inputs), rng) for layer in layers]
-        start, shapes = _flatten(initial), [[array.shape for array in arrays] for arrays in initial]
-
-        passes = math.ceil(own.min_steps / steps_per_pass)
-        per_job = max(1, min(STEPS_PER_JOB // (passes * steps_per_pass), WEIGHTS_PER_JOB // len(start)))
-        trainer = _ShardTrainer(layers, shapes, self.input_cols, passes, own.batch_size, own.learning_rate)
-        snapshots = np.tile(start, (per_job, 1))
-        for job in count():
-            run = partial(trainer.run, snapshots=snapshots, seed=[own.seed, job])
-            tallies, sums = np.hsplit(sum_over_partitions(rows, run, (per_job, 4 + len(start))), [4])
-            if job > 0:  # The first job measured only the untrained weights.
-                wrong, right = tallies[:, 0::2], tallies[:, 1::2]
-                for values, accuracies in zip(snapshots, (right / (wrong + right)).tolist()):
-                    yield _unflatten(values, shapes), *accuracies
-            snapshots = (sums / tallies[0, :2].sum()).astype(np.float32)
-
-
-class NetworkModel(_NetworkSettings, TableModel):
-    """Adds the `probability` of class 1. Its table holds one row per weight array of the layout."""
+        dealt = dataset.repartition(n_tasks, order).sortWithinPartitions(order)
+        rounds = self._rounds(dealt.select(*_input_columns(self.layers), "label", held_out.alias("held_out")))
+
+        history, best_round, best = [], 0, _Round([], -1.0, -1.0)
+        for round_no, result in enumerate(islice(rounds, own.max_rounds), start=1):
+            if improved := result.validation_accuracy - best.validation_accuracy > own.min_gain:
+                best_round, best = round_no, result
+                log.info("Validation accuracy rose to %.4f in training round %d", best.validation_accuracy, round_no)
+            history.append([round_no, result.train_accuracy, result.validation_accuracy, improved])
+            if round_no - best_round >= own.patience:
+                break
+        return NetworkModel.of(dataset.sparkSession, self.layers, best.weights, rounds=history, best_round=best_round)
+
+
+class Perceptron(NetworkTrainer):
+    """MLlib's perceptron with one hidden layer, on the column `features`. A round starts where the last ended."""
+
+    units = Setting("the number of hidden units", 100)
+    steps_per_round = Setting("L-BFGS steps in a round, each at least one pass over the rows", 4)
+
+    @property
+    def layers(self) -> list[Dense]:
+        return [Dense("hidden", ["features"], self.settings.units, "sigmoid"), Dense("output", ["hidden"], 1)]
+
+    def _rounds(self, rows: DataFrame) -> Iterator[_Round]:
+        own, rows = self.settings, materialize(rows.withColumn("features", array_to_vector(F.col("features"))))
+        width = len(rows.first().features)
+        learner = MultilayerPerceptronClassifier(
+            layers=[width, own.units, 2], maxIter=own.steps_per_round, seed=own.seed
+        )
+        learner.setRawPredictionCol("").setProbabilityCol("")
+        right = (F.col("prediction") == F.col("label")).cast("int")
+        accuracies = F.avg(F.when(~F.col("held_out"), right)), F.avg(F.when(F.col("held_out"), right))
+        train = partial(learner.fit, rows.where("NOT held_out"))
+        fitted = train()
+        while True:
+            weights, measured = fitted.weights, fitted.transform(rows).agg(*accuracies)
+            learner.setInitialWeights(weights)
+            (accuracy,), fitted = concurrently(rows.sparkSession, measured.collect, train)
+            hidden, output = np.split(weights.toArray(), [(width + 1) * own.units])
+            # The log-odds of class 1 are the difference of the two softmax inputs.
+            yield _Round([hidden.reshape(-1, own.units), np.diff(output.reshape(-1, 2))], *accuracy)
+
+
+class _Layout(Stage):
+    layout = Setting("the fields of each layer, in order")
+
+    @property
+    def layers(self) -> list[Dense]:
+        """The layers, in the order of evaluation. The last one has a single linear unit."""
+        return [Dense(**fields) for fields in self.settings.layout]
+
+
+class BranchNetwork(_Layout, NetworkTrainer):
+    """Any arrangement of dense layers. A round is one pass over all rows and one step of Adam (Kingma and Ba, 2015)."""
+
+    learning_rate = Setting("Adam's step size", 0.01)
+
+    @classmethod
+    def of(cls, layers: list[Dense], **settings) -> "BranchNetwork":
+        """A network of these layers."""
+        return cls(layout=list(map(asdict, layers)), **settings)
+
+    def _rounds(self, rows: DataFrame) -> Iterator[_Round]:
+        layers, rows = self.layers, materialize(rows)
+        weights = self._initial_weights(rows)
+        means, squares = ([np.zeros_like(matrix) for matrix in weights] for _ in range(2))
+        ends = np.cumsum([4, *(matrix.size for matrix in weights)])
+        for step in count(1):
+            # One pass measures the weights of the last step and finds the gradient for the next.
+            sums = sum_over_batches(rows, partial(_tally_and_gradients, layers, weights), (ends[-1],))
+            tally, *gradients = np.split(sums, ends[:-1])
+            n_rows, n_right = tally.reshape(2, 2).sum(axis=1), tally[1::2]
+            if step > 1:
+                yield _Round([matrix.copy() for matrix in weights], *(n_right / n_rows).tolist())
+            rate = self.settings.learning_rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+            for layer, matrix, gradient, mean, square in zip(layers, weights, gradients, means, squares):
+                gradient = gradient.reshape(matrix.shape) / n_rows[0]
+                gradient[:-1] += 2 * layer.l2 * matrix[:-1]
+                mean += 0.1 * (gradient - mean)
+                square += 0.001 * (gradient**2 - square)
+                matrix -= rate * mean / (np.sqrt(square) + 1e-7)
+
+    def _initial_weights(self, rows: DataFrame) -> list[np.ndarray]:
+        """Uniform weights as in Glorot and Bengio (2010), and biases of 0."""
+        example, rng, weights = rows.first(), np.random.default_rng(self.settings.seed), []
+        widths = {name: len(example[name]) for name in _input_columns(self.layers)}
+        for layer in self.layers:
+            width, widths[layer.name] = sum(widths[name] for name in layer.inputs), layer.units
+            limit = math.sqrt(6 / (width + layer.units))
+            weights.append(np.vstack([rng.uniform(-limit, limit, (width, layer.units)), np.zeros(layer.units)]))
+        return weights
+
+
+class NetworkModel(_Layout, TableModel):
+    """Adds the `probability` of class 1. Its table holds one row of weights per layer."""
 
     rounds = Setting("round number, both accuracies and whether it improved, for every round of training", ())
     best_round = Setting("the round whose weights these are")
 
     @classmethod
-    def of(cls, spark: SparkSession, layers: list[Layer], weights: list[Weights], **settings) -> "NetworkModel":
+    def of(cls, spark: SparkSession, layers: list[Dense], weights: list[np.ndarray], **settings) -> "NetworkModel":
         """A model with the given weights."""
-        arrays = [
-            (layer, position, array.shape, array.astype(np.float64).ravel())
-            for layer, own in enumerate(weights)
-            for position, array in enumerate(own)
-        ]
-        table = literal_table(spark, arrays, "layer int, position int, shape array<int>, entries array<double>")
-        return cls(table, layout=cls._describe(layers), **settings)
-
-    def weights(self) -> list[Weights]:
-        """Each layer's weight arrays."""
-        stored = self.table.toArrow().sort_by("position")
-        weights = [[] for _ in self.settings.layout]
-        for layer, shape, entries in zip(stored["layer"], stored["shape"], stored["entries"]):
-            weights[layer.as_py()].append(entries.values.to_numpy().reshape(shape.as_py()))
-        return weights
+        matrices = [(layer, matrix.shape, matrix.ravel()) for layer, matrix in enumerate(weights)]
+        table = literal_table(spark, matrices, "layer int, shape array<int>, entries array<double>")
+        return cls(table, layout=list(map(asdict, layers)), **settings)
+
+    def weights(self) -> list[np.ndarray]:
+        """Each layer's matrix."""
+        return [np.reshape(row["entries"], row["shape"]) for row in self.table.toArrow().sort_by("layer").to_pylist()]
 
     def history(self) -> DataFrame:
         """One row per round of training, with `restored` marking the round whose weights were kept."""
@@ -155,80 +186,24 @@ class NetworkModel(_NetworkSettings, TableModel):
         return literal_table(self.table.sparkSession, rows, schema)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        layers, weights, columns = self.layers, self.weights(), self.input_cols
+        layers, weights, columns = self.layers, self.weights(), _input_columns(self.layers)
 
         def score(*matrices: np.ndarray) -> np.ndarray:
+            log_odds = outputs(layers, weights, dict(zip(columns, matrices)))[layers[-1].name]
             # Rounding hides the last bits, which depend on a row's place in the matrix products.
-            return _predict(layers, weights, dict(zip(columns, matrices))).round(11)
+            return sigmoid(log_odds[:, 0]).round(11)
 
         return dataset.withColumn("probability", map_matrices(score, "double", *columns))
 
 
-@dataclass(frozen=True)
-class _ShardTrainer:
-    """What a task does with its partition in one job."""
-
-    layers: list[Layer]
-    shapes: list[list[tuple[int, ...]]]
-    columns: list[str]
-    passes: int
-    batch_size: int
-    learning_rate: float
-
-    def run(self, batches: Iterable[pa.RecordBatch], snapshots: np.ndarray, seed: list[int]) -> Iterator[np.ndarray]:
-        """Measure each of the snapshots, and train as many rounds on from the last of them.
-
-        Gives a row per round: the counts of wrong and right fitting and validation rows, and then the
-        new weights times the number of fitting rows.
-        """
-        rng = np.random.default_rng([*seed, TaskContext.get().partitionId()])
-        weights = _unflatten(snapshots[-1].copy(), self.shapes)
-        optimiser = _Adam(list(chain(*weights)), self.learning_rate)
-        batches = list(batches) if len(snapshots) > 1 else batches
-        results = np.zeros((len(snapshots), 4 + snapshots.shape[1]))
-        for snapshot, result in zip(snapshots, results):
-            for batch in batches:
-                inputs = {name: to_matrix(batch[name]) for name in self.columns}
-                labels, held_out = batch["label"].to_numpy(), batch["held_out"].to_numpy(zero_copy_only=False)
-                right = (_predict(self.layers, _unflatten(snapshot, self.shapes), inputs) > 0.5) == labels
-                result[:4] += np.bincount(2 * held_out + right, minlength=4)
-                order = np.concatenate([rng.permutation(np.flatnonzero(~held_out)) for _ in range(self.passes)])
-                for step in (order[part] for part in row_slices(len(order), self.batch_size)):
-                    _, gradients = propagate(self.layers, weights, {name: x[step] for name, x in inputs.items()}, rng)
-                    optimiser.step(list(chain(*gradients(labels[step]))))
-            result[4:] = result[:2].sum() * _flatten(weights)
-        yield results
-
-
-class _Adam:
-    """The optimiser of Kingma and Ba (2015). It updates, in place, the rows that have a gradient."""
-
-    def __init__(self, weights: Weights, rate: float) -> None:
-        self.rate, self.steps = rate, 0
-        self.state = [(array, np.zeros_like(array), np.zeros_like(array)) for array in weights]
-
-    def step(self, gradients: Gradients) -> None:
-        self.steps += 1
-        rate = self.rate * math.sqrt(1 - 0.999**self.steps) / (1 - 0.9**self.steps)
-        for (array, means, squares), (rows, gradient) in zip(self.state, gradients):
-            # Vanishing gradients are dropped before they become subnormal numbers, which are very slow.
-            gradient = gradient * (np.abs(gradient) > 1e-12)
-            means[rows] = mean = 0.9 * means[rows] + 0.1 * gradient
-            squares[rows] = square = 0.999 * squares[rows] + 0.001 * gradient * gradient
-            array[rows] -= rate * mean / (np.sqrt(square) + 1e-7)
-
-
-def _predict(layers: list[Layer], weights: list[Weights], inputs: dict[str, np.ndarray]) -> np.ndarray:
-    parts = row_slices(len(next(iter(inputs.values()))), SCORING_BATCH)
-    batches = ({name: x[part] for name, x in inputs.items()} for part in parts)
-    return np.concatenate([propagate(layers, weights, batch)[0] for batch in batches])
-
-
-def _flatten(weights: list[Weights]) -> np.ndarray:
-    return np.concatenate([array.ravel() for array in chain(*weights)], dtype=np.float32)
-
-
-def _unflatten(values: np.ndarray, shapes: list[list[tuple[int, ...]]]) -> list[Weights]:
-    """Views of `values` in the given shapes."""
-    pieces = iter(np.split(values, np.cumsum([math.prod(shape) for shape in chain(*shapes)])))
-    return [[next(pieces).reshape(shape) for shape in own] for own in shapes]
+def _input_columns(layers: list[Dense]) -> list[str]:
+    return sorted({name for layer in layers for name in layer.inputs} - {layer.name for layer in layers})
+
+
+def _tally_and_gradients(layers: list[Dense], weights: list[np.ndarray], batch: pa.RecordBatch) -> np.ndarray:
+    """The counts of wrong and right fitting and validation rows, then the gradients over the fitting rows."""
+    labels, held_out = batch["label"].to_numpy(), batch["held_out"].to_numpy(zero_copy_only=False)
+    values = outputs(layers, weights, {name: to_matrix(batch[name]) for name in _input_columns(layers)})
+    tally = np.bincount(2 * held_out + ((values[layers[-1].name][:, 0] > 0) == labels), minlength=4)
+    fitting = {name: rows[~held_out] for name, rows in values.items()}
+    return np.concatenate([tally, *loss_gradients(layers, weights, fitting, labels[~held_out])], axis=None)

@@ -11,27 +11,20 @@ from pyspark.sql import DataFrame
 FAN_IN = 32
 
 
-def sum_over_partitions(
-    df: DataFrame, partials: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]], shape: tuple[int, ...]
+def sum_over_batches(
+    df: DataFrame, partial: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """The sum of all arrays that `partials` yields for the batches of each partition.
+    """The sum of the arrays that `partial` gives for all batches of rows.
 
     With many partitions, the sums are combined in a tree of shuffles first.
     """
-    sums, n_sums = _reduce(df, partials), df.rdd.getNumPartitions()
+    sums, n_sums = _reduce(df, lambda batches: map(partial, batches)), df.rdd.getNumPartitions()
     while n_sums > FAN_IN:
         n_sums = math.ceil(n_sums / FAN_IN)
         sums = _reduce(sums.repartition(n_sums), _unpack)
     return sum(_unpack(sums.toArrow().to_batches()), np.zeros(math.prod(shape))).reshape(shape)
 
 
-def sum_over_batches(
-    df: DataFrame, partial: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
-) -> np.ndarray:
-    """`sum_over_partitions` for a function that needs to see only one batch at a time."""
-    return sum_over_partitions(df, lambda batches: map(partial, batches), shape)
-
-
 def _reduce(df: DataFrame, partials: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None

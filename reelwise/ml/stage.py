@@ -1,12 +1,14 @@
 """What all stages share: keyword construction from declared settings, and persistence."""
 
+from abc import abstractmethod
 from types import SimpleNamespace
 from typing import Any, Self
 
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 class Setting(Param):
@@ -34,6 +36,28 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
         return SimpleNamespace(**{param.name: self.getOrDefault(param) for param in self.params})
 
 
+class ColumnStage(Stage):
+    """Base of the stages that read one column and add one."""
+
+    input_col = Setting("the column read")
+    output_col = Setting("the column added")
+
+    @property
+    def _columns(self) -> dict[str, str]:
+        return {"input_col": self.settings.input_col, "output_col": self.settings.output_col}
+
+
+class ResampleEstimator(Estimator):
+    """Base of the estimators that can be fitted on many weighted resamples in the passes that one fit takes."""
+
+    @abstractmethod
+    def fit_resamples(self, rows: DataFrame, n_resamples: int) -> list[Model]:
+        """One model for each number in the column `resample`, from 0. A row counts `weight` times."""
+
+    def _fit(self, dataset: DataFrame) -> Model:
+        return self.fit_resamples(dataset.withColumns({"resample": F.lit(0), "weight": F.lit(1)}), 1)[0]
+
+
 class TableModel(Stage, Model):
     """Base of the models whose fitted state is a table. It is saved as Parquet beside the settings."""
 

@@ -1,4 +1,4 @@
-"""From text to tokens, and from tokens to TF-IDF weights, id sequences or embeddings."""
+"""From text to tokens, and from tokens to TF-IDF weights or id sequences."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
@@ -7,21 +7,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, Word2Vec
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.hashing import SEED
 from reelwise.functions.lists import pad_left, split_list
 from reelwise.functions.scalars import as_text
 from reelwise.functions.text import WORD, fold_characters, normalise, remove_stop_words, tokens
-from reelwise.ml.stage import Setting, Stage
+from reelwise.ml.stage import ColumnStage, ResampleEstimator, Setting
 from reelwise.operators.frequencies import count_rows
+from reelwise.operators.ranking import top_k
 from reelwise.operators.relational import explode_elements
-from reelwise.runtime import cached
-
-TOKENS_PER_EMBEDDING_TASK = 25_000
 
 
 def cleaning_steps(stop_words: Collection[str], folds: Mapping[str, str]) -> dict[str, Callable[[Column], Column]]:
@@ -34,16 +31,7 @@ def cleaning_steps(stop_words: Collection[str], folds: Mapping[str, str]) -> dic
     }
 
 
-class _ColumnSettings(Stage):
-    input_col = Setting("the column read")
-    output_col = Setting("the column added")
-
-    @property
-    def _columns(self) -> dict[str, str]:
-        return {"input_col": self.settings.input_col, "output_col": self.settings.output_col}
-
-
-class TextTokenizer(_ColumnSettings, Transformer):
+class TextTokenizer(ColumnStage, Transformer):
     """Cleans a text with the chosen steps and cuts it into tokens."""
 
     missing = Setting("the text that stands in for null", "")
@@ -66,7 +54,7 @@ class TextTokenizer(_ColumnSettings, Transformer):
         return dataset.withColumn(self.settings.output_col, self.expression())
 
 
-class TfIdf(_ColumnSettings, Estimator):
+class TfIdf(ColumnStage, ResampleEstimator):
     """Learns the commonest terms and their smoothed idf, ln((1 + N) / (1 + df)) + 1, in one pass.
 
     MLlib's own estimators break ties between terms arbitrarily and leave out the final + 1.
@@ -74,23 +62,28 @@ class TfIdf(_ColumnSettings, Estimator):
 
     max_terms = Setting("the size of the vocabulary", 100)
 
-    def _fit(self, dataset: DataFrame) -> "TfIdfModel":
+    def fit_resamples(self, rows: DataFrame, n_resamples: int) -> list["TfIdfModel"]:
         terms = F.col(self.settings.input_col)
         # Each document lists a null, which counts documents, then its distinct terms, then all its terms.
         cells = (
-            dataset.withColumn("once", F.array_prepend(F.array_distinct(terms), F.lit(None).cast("string")))
+            rows.withColumn("once", F.array_prepend(F.array_distinct(terms), F.lit(None).cast("string")))
             .withColumn("n_once", F.array_size("once"))
-            .select("n_once", F.posexplode(F.concat("once", terms)).alias("at", "term"))
+            .select("resample", "weight", "n_once", F.posexplode(F.concat("once", terms)).alias("at", "term"))
         )
-        is_once = F.col("at") < F.col("n_once")
-        counts = cells.groupBy("term").agg(F.count_if(is_once).alias("documents"), F.count_if(~is_once).alias("n"))
-        rows = counts.orderBy(F.isnotnull("term"), F.desc("n"), "term").take(self.settings.max_terms + 1)
-        kept = sorted(rows[1:])
-        idf = [float(np.log((1 + rows[0].documents) / (1 + row.documents)) + 1) for row in kept]
-        return TfIdfModel(**self._columns, labels=[row.term for row in kept], idf=idf)
+        is_once, weight = F.col("at") < F.col("n_once"), F.col("weight")
+        totals = F.sum(F.when(is_once, weight)).alias("documents"), F.sum(F.when(~is_once, weight)).alias("n")
+        counts, order = cells.groupBy("resample", "term").agg(*totals), [F.isnotnull("term"), F.desc("n"), "term"]
+        commonest = top_k(counts, order, self.settings.max_terms + 1, ["resample"]).collect()
+        by_resample = ({row.term: row.documents for row in commonest if row.resample == n} for n in range(n_resamples))
+        return list(map(self._model, by_resample))
+
+    def _model(self, documents: Mapping[str | None, int]) -> "TfIdfModel":
+        labels = sorted(documents.keys() - {None})
+        idf = [float(np.log((1 + documents[None]) / (1 + documents[term])) + 1) for term in labels]
+        return TfIdfModel(**self._columns, labels=labels, idf=idf)
 
 
-class TfIdfModel(_ColumnSettings, Model):
+class TfIdfModel(ColumnStage, Model):
     """Weighs a row's term counts by idf and scales them to unit length."""
 
     labels = Setting("the vocabulary, in code-point order")
@@ -111,7 +104,7 @@ class TfIdfModel(_ColumnSettings, Model):
         return weighted.drop("_counts", "_weights", "_unit")
 
 
-class WordIndexer(_ColumnSettings, Estimator):
+class WordIndexer(ColumnStage, Estimator):
     """Numbers words from 1 by falling frequency, ties in code-point order."""
 
     max_words = Setting("how many words get a number", 9_999)
@@ -122,7 +115,7 @@ class WordIndexer(_ColumnSettings, Estimator):
         return WordIndexModel(**self._columns, words=words, length=self.settings.length)
 
 
-class WordIndexModel(_ColumnSettings, Model):
+class WordIndexModel(ColumnStage, Model):
     """Turns tokens into a fixed-length id sequence, with the number of known ones in `<output>_n_known`."""
 
     words = Setting("the known words, commonest first")
@@ -131,76 +124,18 @@ class WordIndexModel(_ColumnSettings, Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         own = self.settings
         ids = F.col(own.output_col)
-        known = _look_up(F.col(own.input_col), own.words, pa.array(range(1, len(own.words) + 1), pa.int32()), "int")
-        return dataset.withColumn(own.output_col, known).withColumns(
+        return dataset.withColumn(own.output_col, _word_ids(F.col(own.input_col), own.words)).withColumns(
             {f"{own.output_col}_n_known": F.array_size(ids), own.output_col: pad_left(ids, own.length)}
         )
 
 
-class KnownWords(_ColumnSettings, Transformer):
-    """Keeps the tokens that are in a vocabulary."""
-
-    words = Setting("the vocabulary")
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        own = self.settings
-        known = _look_up(F.col(own.input_col), own.words, pa.array(own.words, pa.string()), "string")
-        return dataset.withColumn(own.output_col, known)
-
-
-class VectorToArray(_ColumnSettings, Transformer):
-    """Turns an MLlib vector into an array, or gives zeros if there is no input column."""
-
-    size = Setting("the length of the array")
-    dropped = Setting("working columns to remove", ())
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        own = self.settings
-        values = vector_to_array(F.col(own.input_col)) if own.input_col else F.array_repeat(F.lit(0.0), own.size)
-        return dataset.withColumn(own.output_col, values).drop(*own.dropped)
-
-
-class DocumentEmbedder(_ColumnSettings, Estimator):
-    """Embeds a document as the mean of its known words' skip-gram vectors, which MLlib trains.
-
-    These are not paragraph vectors: no label enters the training, and new text needs no fitting.
-    """
-
-    size = Setting("the number of dimensions", 100)
-    passes = Setting("passes over the training text", 10)
-    max_words = Setting("the largest vocabulary whose vectors may be sent to every executor", 1_000_000)
-    seed = Setting("the random seed", SEED)
-
-    def _fit(self, dataset: DataFrame) -> PipelineModel:
-        own = self.settings
-        words = _commonest_words(dataset, own.input_col, own.max_words)
-        if not words:
-            return PipelineModel([VectorToArray(output_col=own.output_col, size=own.size)])
-        # MLlib would count unknown words in the mean's denominator, so they are removed beforehand.
-        known = KnownWords(input_col=own.input_col, output_col="_known", words=words)
-        with cached(known.transform(dataset).select("_known")) as text:
-            # Tasks train apart and are averaged after each pass, so each needs enough text to learn from.
-            n_tasks = text.agg(F.sum(F.array_size("_known"))).first()[0] // TOKENS_PER_EMBEDDING_TASK + 1
-            vectors = Word2Vec(
-                inputCol="_known",
-                outputCol="_vector",
-                vectorSize=own.size,
-                maxIter=own.passes,
-                minCount=1,
-                numPartitions=min(n_tasks, dataset.sparkSession.sparkContext.defaultParallelism),
-                seed=own.seed,
-            ).fit(text)
-        to_array = VectorToArray(input_col="_vector", output_col=own.output_col, dropped=["_known", "_vector"])
-        return PipelineModel([known, vectors, to_array])
-
-
 def _commonest_words(dataset: DataFrame, token_list: str, limit: int) -> list[str]:
     counts = count_rows(explode_elements(dataset, token_list, "word"), "word")
     return [row.word for row in counts.orderBy(F.desc("n"), "word").take(limit)]
 
 
-def _look_up(token_list: Column, words: Sequence[str], values: pa.Array, value_type: str) -> Column:
-    """The value of each token that is among `words`, in order.
+def _word_ids(token_list: Column, words: Sequence[str]) -> Column:
+    """The position, from 1, of each token that is among `words`.
 
     Spark searches a map literal linearly, and a join would shuffle every token and then need them
     sorted back. Arrow's hash lookup does neither.
@@ -211,6 +146,6 @@ def _look_up(token_list: Column, words: Sequence[str], values: pa.Array, value_t
         found = pc.index_in(documents.flatten(), value_set=vocabulary)
         owners = pc.list_parent_indices(documents).filter(found.is_valid()).to_numpy()
         offsets = np.searchsorted(owners, np.arange(len(documents) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, values.take(found.drop_null()))
+        return pa.ListArray.from_arrays(offsets, found.drop_null().to_numpy() + 1)
 
-    return F.arrow_udf(on_batch, f"array<{value_type}>")(token_list)
+    return F.arrow_udf(on_batch, "array<int>")(token_list)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.functions.lists import array_literal
 from reelwise.operators.relational import column
 from reelwise.operators.summaries import describe, distribution
 from reelwise.runtime import materialize
@@ -13,6 +14,8 @@ HOT_ENTITY_ROWS = 100_000
 # An entity whose weights average more than this is not worth spelling out row by row either.
 HOT_MEAN_WEIGHT = 10
 MAX_LISTED_ENTITIES = 1_000
+WEIGHT_DIGIT_BITS = 4
+MERGED_QUANTILES = 125
 
 # The aggregates that tasks can compute in parts, each as a function of the value and the row's weight.
 MERGEABLE: dict[str, Callable[[Column, Column], Column]] = {
@@ -66,6 +69,40 @@ def aggregate_entities(
     return result.select(key, "n", *(column(output) for _, _, output in outputs))
 
 
+def sketch_medians(
+    df: DataFrame, key: str, columns: Sequence[str], weight: str, max_weight: int, accuracy: int
+) -> DataFrame:
+    """Per key, its total weight `n` and an estimate of each `<column>_median`. Only sketches are shuffled.
+
+    Spark's sketches take no weights. So a weight, of at most `max_weight`, is written in hexadecimal, and
+    the row enters one sketch per place as often as its digit says. The sketches' quantiles are then weighted
+    by their places. An estimate is off by at most 1/accuracy + 0.4% of the ranks.
+    """
+    units = [2**bits for bits in range(0, max_weight.bit_length(), WEIGHT_DIGIT_BITS)]
+    digits = (F.expr(f"array_repeat({unit}L, int({weight} DIV {unit} % {2**WEIGHT_DIGIT_BITS}))") for unit in units)
+    # A sketch that is merged with no other needs only its middle.
+    n_quantiles = MERGED_QUANTILES if len(units) > 1 else 1
+    levels = array_literal(((step + 0.5) / n_quantiles for step in range(n_quantiles)), "double")
+
+    def points(name: str, unit: int) -> Column:
+        value = F.when(F.col("_unit") == unit, column(name).cast("double"))
+        masses = F.array_repeat(unit * F.count(value) / n_quantiles, n_quantiles)
+        return F.arrays_zip(F.percentile_approx(value, levels, accuracy).alias("x"), masses.alias("mass"))
+
+    def until_half(so_far: Column, point: Column) -> Column:
+        advanced = F.struct(point["x"].alias("x"), (so_far["mass"] + point["mass"]).alias("mass"))
+        return F.when(so_far["mass"] < F.col("n") / 2, advanced).otherwise(so_far)
+
+    def merged(name: str) -> Column:
+        return F.flatten(F.array_compact(F.array(*(points(name, unit) for unit in units)))).alias(name)
+
+    by_key = df.withColumn("_unit", F.explode(F.concat(*digits))).groupBy(key)
+    sketched = by_key.agg(F.sum("_unit").alias("n"), *map(merged, columns))
+    start = F.struct(F.lit(None).cast("double").alias("x"), F.lit(0.0).alias("mass"))
+    medians = (F.aggregate(F.sort_array(column(name)), start, until_half).x.alias(f"{name}_median") for name in columns)
+    return sketched.select(key, "n", *medians)
+
+
 def _split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The rows without and, unless there are no keys, with one of the keys. A few keys become scan filters."""
     (key,) = keys.columns

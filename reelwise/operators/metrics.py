@@ -5,7 +5,7 @@ Predictions are rows with a `label` and a `prediction`, each 0 or 1. Class 1 is
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators.ranking import running_totals
@@ -13,6 +13,7 @@ from reelwise.operators.relational import is_complete, with_group_aggregates
 from reelwise.operators.summaries import describe, distribution
 
 METRICS = ("accuracy", "precision", "recall", "auc")
+REPORT_DECIMALS = 5
 INTERVAL = {"ci_lower": 0.025, "median": 0.5, "ci_upper": 0.975}
 
 _OUTCOMES = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
@@ -47,6 +48,11 @@ def with_metrics(counts: DataFrame) -> DataFrame:
     )
 
 
+def reported_metrics() -> dict[str, Column]:
+    """The `METRICS` as reports show them: rounded, but for the AUC."""
+    return {name: F.col(name) if name == "auc" else F.round(name, REPORT_DECIMALS) for name in METRICS}
+
+
 def binary_metrics(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Confusion counts and metrics per group."""
     return with_metrics(confusion_counts(predictions, by))

@@ -65,8 +65,8 @@ def nearest_neighbours(
     queries = queries.select(key, "features").withColumn("reach", F.lit(math.inf))
     points = points.withColumnsRenamed({name: f"neighbour_{name}" for name in points.columns if name != "features"})
     points, n_points = _trim_copies(points, point_key, k)
-    # With this few points, searching both halves of them is quicker than building an index.
-    if n_points <= (2 * block_rows if recall >= 1 else block_rows // 2):
+    # With this few points an index saves an exact search nothing. The result is the same either way.
+    if n_points == 0 or (recall >= 1 and n_points <= 2 * block_rows):
         halves = points.withColumn("block", random_bucket(point_key, 2, purpose="block"))
         return search.best(search.scan(queries.withColumn("block", each_number_below(2)), halves))
 
@@ -137,7 +137,7 @@ class _Search:
             return found.append_column("distance", pa.array(distances[within]))
 
         visits = visits.select(key, "features", "reach", "block")
-        return apply_in_tiles(visits, blocks, key, kernel, schema, QUERIES_PER_TILE)
+        return apply_in_tiles(visits, blocks, key, kernel, schema, QUERIES_PER_TILE, BLOCK_ROWS)
 
     def best(self, found: DataFrame) -> DataFrame:
         return top_k(found, ["distance", f"neighbour_{self.key}"], self.k, [self.key])

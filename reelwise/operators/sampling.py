@@ -1,5 +1,6 @@
 """Samples, splits, folds and resamples that depend only on the rows and the seed, never on their layout."""
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -16,16 +17,27 @@ from reelwise.operators.tiles import group_evenly
 from reelwise.runtime import shuffle_tasks
 
 ROWS_PER_DRAW_BLOCK = 1_024
+SHORTLIST_FACTOR = 5
+SLOTS = 16_384
 
 
 def sample_fraction(df: DataFrame, fraction: float, seed: int = SEED) -> DataFrame:
     """Give every row of a table without a key the chance `fraction`.
 
-    Hashing the contents alone would take all copies of a row or none. So copies are counted, and
-    their expected number is rounded up or down at random.
+    Hashing the contents alone would take all copies of a row or none. So copies are counted, and their
+    expected number is rounded up or down at random. To spare most of the table that shuffle, a hash first
+    thins it to `SHORTLIST_FACTOR` times the sample. Much-repeated rows are exempt from the thinning. They show
+    as crowded slots in a count by hash that has a fixed size and is made map-side.
     """
-    copies = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    drawn = F.floor(F.col("_copies") * fraction + random_fraction(*df.columns, purpose="sample", seed=seed))
+    slot = F.pmod(random_order(*df.columns, purpose="slot", seed=seed), SLOTS)
+    sizes = dict(df.groupBy(slot).count().collect())
+    usual = sum(sizes.values()) / SLOTS
+    crowded = [number for number, size in sizes.items() if size > usual + 5 * math.sqrt(usual) + SHORTLIST_FACTOR]
+    chance = F.when(slot.isin(crowded), 1.0).otherwise(min(1.0, SHORTLIST_FACTOR * fraction))
+    shortlist = df.where(random_fraction(*df.columns, purpose="shortlist", seed=seed) < chance)
+    copies = shortlist.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    expected = F.try_divide(F.col("_copies") * fraction, chance)
+    drawn = F.floor(expected + random_fraction(*df.columns, purpose="sample", seed=seed))
     return repeat_rows(copies.withColumn("_copies", drawn), "_copies")
 
 

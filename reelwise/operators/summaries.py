@@ -54,16 +54,21 @@ def describe(ranked: DataFrame, by: Sequence[str] = (), quantiles: Mapping[str,
     )
 
 
-def box_summary(ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def box_summary(ranked: DataFrame, by: Sequence[str] = (), fences: tuple[float, float] | None = None) -> DataFrame:
     """From a `distribution`: the quartiles, whiskers, outlier count, notch and extremes of a box plot.
 
-    Whiskers end at the last values inside the fences, but never inside the box.
+    Whiskers end at the last values inside the fences, but never inside the box. The fences lie
+    `FENCE_WIDTH` box lengths from the box, or else at the two quantiles that `fences` names.
     """
-    keys = [*by, "variable"]
+    keys, quantiles = [*by, "variable"], QUARTILES | dict(zip(["fence_lo", "fence_hi"], fences or ()))
     q1, median, q3, value = F.col("q1"), F.col("median"), F.col("q3"), F.col("value")
-    inside = value.between(F.round(q1 - FENCE_WIDTH * (q3 - q1), 9), F.round(q3 + FENCE_WIDTH * (q3 - q1), 9))
+    if fences:
+        inside = value.between(F.col("fence_lo") - 1e-9, F.col("fence_hi") + 1e-9)
+    else:
+        inside = value.between(F.round(q1 - FENCE_WIDTH * (q3 - q1), 9), F.round(q3 + FENCE_WIDTH * (q3 - q1), 9))
     notch = NOTCH_WIDTH * (q3 - q1) / F.sqrt(F.sum("n"))
-    fenced = _per_variable(ranked.select(*keys, "value", "n"), describe(ranked, by).select(*keys, *QUARTILES), by)
+    statistics = describe(ranked, by, quantiles).select(*keys, *quantiles)
+    fenced = _per_variable(ranked.select(*keys, "value", "n"), statistics, by)
     summary = fenced.withColumn("inside", inside).groupBy(*keys, *QUARTILES).agg(
         F.sum("n").alias("n"),
         F.least(F.min(F.when(F.col("inside"), value)), q1).alias("whisker_lo"),

@@ -1,4 +1,4 @@
-"""Meeting rows with stored blocks, such as trees or training points, in tasks of bounded size."""
+"""Meeting rows with stored blocks, such as training points, in tasks of bounded size."""
 
 import math
 from collections.abc import Callable
@@ -13,6 +13,8 @@ from reelwise.functions.hashing import random_bucket
 from reelwise.functions.lists import each_number_below
 from reelwise.runtime import check_size, shuffle_tasks
 
+PARALLEL_SLICES = 8
+
 
 def apply_in_tiles(
     rows: DataFrame,
@@ -20,16 +22,19 @@ def apply_in_tiles(
     key: str,
     kernel: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
-    rows_per_tile: int,
+    min_tile_rows: int,
+    max_tile_rows: int,
 ) -> DataFrame:
     """Call `kernel(rows, stored)` on the parts of both tables that share the number in `block`.
 
     The caller bounds the size of each stored block. The rows that want a block may be any number:
-    they are cut by `key` into slices of about `rows_per_tile`, and each slice gets its own copy of
-    the block. Pairs of rows exist only inside the kernel and are never shuffled.
+    they are cut by `key` into slices, and each slice gets its own copy of the block. Slices hold about
+    `min_tile_rows` until a block has `PARALLEL_SLICES` of them, and then grow up to `max_tile_rows`, which
+    keeps the copies few. Pairs of rows exist only inside the kernel and are never shuffled.
     """
     n_slices, n_tasks = F.col("_slices"), shuffle_tasks(rows.sparkSession)
-    wanted = F.ceil(F.count("*") / rows_per_tile).cast("int").alias("_slices")
+    parallel = F.least(F.count("*") / min_tile_rows, F.lit(PARALLEL_SLICES))
+    wanted = F.ceil(F.greatest(parallel, F.count("*") / max_tile_rows)).cast("int").alias("_slices")
     demand, is_small = check_size(rows.groupBy("block").agg(wanted))
 
     # Blocks start at evenly spaced tasks, and a block's slices take the tasks that follow.

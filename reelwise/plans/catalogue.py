@@ -20,6 +20,8 @@ CLASSES = [GOOD, BAD]
 # Votes up to the middle edge make a bad movie, those above it a good one.
 VOTE_EDGES = [0, 6.5, 10]
 TEST_SHARE = 0.3
+# These decide in turn between versions of a movie. A catalogue row has only the last, so any delivered record beats it.
+RECORD_PRECEDENCE = {"exported_at": "timestamp_ntz", "archive_id": "bigint", "record_no": "int", "row_id": "bigint"}
 
 
 def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,12 +75,16 @@ def held_out_rows(df: DataFrame) -> DataFrame:
     return df.where(F.col("split") == "test")
 
 
+def delivered_records(archives: DataFrame) -> DataFrame:
+    """Every record of the archives, typed like `movies`. Those with a `reason` belong in quarantine."""
+    return type_records(unpack_archives(archives, "zip_bytes"), MOVIE_RECORD, required=["id"])
+
+
 def archive_records(archives: DataFrame) -> DataFrame:
-    """Every record of the archives in snapshot form. Those with a `reason` belong in quarantine."""
-    records = type_records(unpack_archives(archives, "zip_bytes"), MOVIE_RECORD, required=["id"])
-    return split_date(records, "release_date").drop("title")
+    """The `delivered_records` in snapshot form."""
+    return split_date(delivered_records(archives), "release_date").drop("title")
 
 
 def quarantined_records(records: DataFrame) -> DataFrame:
-    """The unreadable archives and rejected records among `archive_records`, with their raw fields."""
+    """The unreadable archives and rejected records among `delivered_records`, with their raw fields."""
     return records.where(F.isnotnull("reason")).select("archive_id", "file_name", "record_no", "reason", "fields")

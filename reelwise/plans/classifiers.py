@@ -4,7 +4,7 @@ Each `<model>_scores` function fits named variants on `train` and gives `row_id`
 `probability` of class 1 for `rows`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.scalars import code_label
 from reelwise.functions.voting import majority, predicted_class
-from reelwise.ml.forest import Forest
-from reelwise.ml.logistic import fit_penalties
-from reelwise.ml.trees import ForestShape
+from reelwise.ml.forest import Forest, ForestShape
+from reelwise.ml.logistic import LogisticModel, fit_penalties
+from reelwise.operators.metrics import METRICS, accuracy_by_split, binary_metrics
 from reelwise.operators.neighbours import Vote, nearest_neighbours, vote_shares
 from reelwise.operators.relational import stack, union_all
-from reelwise.plans.catalogue import CLASSES
+from reelwise.plans.catalogue import CLASSES, held_out_rows, training_rows
 from reelwise.plans.features import encodable_requests
 from reelwise.runtime import concurrently, literal_table, materialize
+from reelwise.sources.csv_files import write_reports
+from reelwise.sources.schemas import TABLES
 from reelwise.sources.tables import has_table, read_table, write_table
 
 MODELS = ["logistic", "forest", "knn"]
@@ -44,23 +46,23 @@ class Tuning:
 
 TUNED = Tuning(c=3.456888, forest=ForestShape(trees=200, max_depth=50, min_split=4), knn=Vote(50, weighting="distance"))
 TUNINGS = {"default": Tuning(), "tuned": TUNED}
-TUNED_EMBEDDING_C = 8.29724
+TUNED_EMBEDDING = replace(TUNED, c=8.29724)
 
 
-def write_winner(spark: SparkSession, folder: str, model: str, fields: Mapping[str, Any]) -> None:
-    """Leave a search's winning settings for `read_tuning`."""
+def write_winner(spark: SparkSession, folder: str, feature_set: str, model: str, fields: Mapping[str, Any]) -> None:
+    """Leave a search's winning settings for `read_tuning`. Those of other feature sets stay."""
     winner = literal_table(spark, [tuple(fields.values())], SETTINGS_SCHEMAS[model])
-    write_table(winner, folder, f"best_{model}_settings")
+    write_table(winner, folder, _winner_table(feature_set, model))
 
 
-def read_tuning(spark: SparkSession, folder: str | None, fallback: Tuning) -> Tuning:
-    """The winning settings stored in `folder`, and those of `fallback` for any model without a winner."""
+def read_tuning(spark: SparkSession, folder: str | None, feature_set: str, fallback: Tuning) -> Tuning:
+    """The settings that won on a feature set, and those of `fallback` for any model without a winner."""
     if folder is None:
         return fallback
-    searched = [model for model in MODELS if has_table(spark, folder, f"best_{model}_settings")]
-    found = {model: read_table(spark, folder, f"best_{model}_settings").first().asDict() for model in searched}
+    searched = [model for model in MODELS if has_table(spark, folder, _winner_table(feature_set, model))]
+    found = {model: read_table(spark, folder, _winner_table(feature_set, model)).first().asDict() for model in searched}
     if not found:
-        raise FileNotFoundError(f"No tuning job has stored its winning settings in {folder}.")
+        raise FileNotFoundError(f"No tuning job has stored winning settings for {feature_set} features in {folder}.")
     return Tuning(
         c=found["logistic"]["c"] if "logistic" in found else fallback.c,
         forest=replace(fallback.forest, **found.get("forest", {})),
@@ -70,14 +72,18 @@ def read_tuning(spark: SparkSession, folder: str | None, fallback: Tuning) -> Tu
 
 def logistic_scores(train: DataFrame, rows: DataFrame, c_values: Mapping[str, float]) -> DataFrame:
     """Logistic regressions, fitted and scored in shared passes."""
-    models = fit_penalties(train, list(c_values.values()))
-    probabilities = {name: model.probability() for name, model in zip(c_values, models)}
+    return logistic_probabilities(rows, dict(zip(c_values, fit_penalties(train, list(c_values.values())))))
+
+
+def logistic_probabilities(rows: DataFrame, models: Mapping[str, LogisticModel]) -> DataFrame:
+    """`logistic_scores` for models that are already fitted."""
+    probabilities = {name: model.probability() for name, model in models.items()}
     return rows.select("row_id", stack(probabilities, "variant", "probability"))
 
 
 def forest_scores(train: DataFrame, rows: DataFrame, shapes: Mapping[str, ForestShape]) -> DataFrame:
-    """Random forests, all grown in the same tasks."""
-    return Forest.of(dict(shapes)).fit(train).probabilities(rows)
+    """Random forests, which share their trees where they can."""
+    return Forest.of(shapes).fit(train).probabilities(rows)
 
 
 def knn_scores(train: DataFrame, rows: DataFrame, votes: Mapping[str, Vote], recall: float = 1.0) -> DataFrame:
@@ -103,11 +109,36 @@ def ensemble_scores(
         lambda: forest_scores(train, rows, {name: tuning.forest for name, tuning in tunings.items()}),
         lambda: knn_scores(train, rows, {name: tuning.knn for name, tuning in tunings.items()}, knn_recall),
     )
+    return side_by_side(rows, scores)
+
+
+def side_by_side(rows: DataFrame, scores: Sequence[DataFrame]) -> DataFrame:
+    """The layout of `ensemble_scores`, from the scores of the `MODELS` in their order."""
     stacked = union_all([frame.withColumn("model", F.lit(model)) for model, frame in zip(MODELS, scores)])
-    side_by_side = stacked.groupBy("row_id", F.col("variant").alias("tuning")).agg(
+    by_row = stacked.groupBy("row_id", F.col("variant").alias("tuning")).agg(
         *(F.max(F.when(F.col("model") == model, F.col("probability"))).alias(f"{model}_score") for model in MODELS)
     )
-    return rows.select("row_id", "split", "label").join(side_by_side, "row_id")
+    return rows.select("row_id", "split", "label").join(by_row, "row_id")
+
+
+def train_and_report(
+    cohort: DataFrame, tunings: Mapping[str, Tuning], knn_recall: float, folder: str, feature_set: str
+) -> DataFrame:
+    """Test metrics per tuning and model. Stores them, the test predictions, and train beside test accuracy."""
+    by = ["tuning", "model"]
+    scores = materialize(ensemble_scores(training_rows(cohort), cohort, tunings, knn_recall))
+    predictions = prediction_rows(scores)
+    metrics = materialize(with_test_sizes(binary_metrics(held_out_rows(predictions), by)))
+    metrics = metrics.select(*by, "n_test", "n_positive", "tp", "fp", *METRICS)
+    write_table(with_predictions(held_out_rows(scores)), folder, f"{feature_set}_test_predictions")
+    reports = {f"{feature_set}_{name}_metrics": metrics.where(F.col("tuning") == name) for name in tunings}
+    write_reports(folder, **reports, **{f"{feature_set}_split_accuracy": accuracy_by_split(predictions, by)})
+    return metrics
+
+
+def with_test_sizes(metrics: DataFrame) -> DataFrame:
+    """Add `n_test` and `n_positive` to the metrics of test rows."""
+    return metrics.withColumns({"n_test": F.col("n"), "n_positive": F.col("tp") + F.col("fn")})
 
 
 def with_predictions(scores: DataFrame) -> DataFrame:
@@ -127,11 +158,17 @@ def logged_scores(score_log: DataFrame) -> DataFrame:
     return score_log.withColumnsRenamed({"actual": "label", "split_name": "split"})
 
 
+def as_score_log(scores: DataFrame, run_id: int) -> DataFrame:
+    """Stored `ensemble_scores` that have a `feature_set`, in the layout of the table `score_log`."""
+    added = {"entry_id": F.monotonically_increasing_id(), "run_id": F.lit(run_id), "actual": F.col("label")}
+    added |= {"split_name": F.col("split"), "logged_at": F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())}
+    return scores.withColumns(added).select(*(F.col(name).cast(kind) for name, kind in TABLES["score_log"].items()))
+
+
 def classify_requests(requests: DataFrame, classifier: PipelineModel) -> DataFrame:
     """Each distinct movie request's class and probabilities. One that lacks a field is not `scored`."""
-    *encoders, forest = classifier.stages
-    encoded = materialize(PipelineModel(encoders).transform(encodable_requests(requests)).select("row_id", "features"))
-    scores = forest.probabilities(encoded).withColumnsRenamed({"row_id": "request_id", "probability": "p_malo"})
+    scored = classifier.transform(encodable_requests(requests))
+    scores = scored.select(F.col("row_id").alias("request_id"), F.col("probability").alias("p_malo"))
     p_malo = F.col("p_malo")
     return requests.join(scores, "request_id", "left").select(
         "request_id",
@@ -140,3 +177,7 @@ def classify_requests(requests: DataFrame, classifier: PipelineModel) -> DataFra
         (1 - p_malo).alias("p_buena"),
         "p_malo",
     )
+
+
+def _winner_table(feature_set: str, model: str) -> str:
+    return f"best_{feature_set}_{model}_settings"

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.lists import DELIMITER, array_literal
 from reelwise.functions.text import SEQUENCE_WORD
+from reelwise.ml.embeddings import DocumentEmbedder, SequenceReader
 from reelwise.ml.encoders import CategoryEncoder, CategoryEncoderModel, RangeScaler
-from reelwise.ml.text import DocumentEmbedder, TextTokenizer, TfIdf, TfIdfModel, WordIndexer
-from reelwise.operators.relational import is_complete
+from reelwise.ml.text import TextTokenizer, TfIdf, TfIdfModel, WordIndexer
+from reelwise.operators.relational import is_complete, union_all
 from reelwise.plans.catalogue import read_cohort, training_rows
-from reelwise.runtime import concurrently, materialize, spread
+from reelwise.runtime import concurrently, materialize, spread, store
 from reelwise.sources.word_lists import read_ascii_folds, read_stop_words
 
 NUMBERS = ["year", "month", "budget", "runtime"]
@@ -83,6 +84,17 @@ def embedding_recipes() -> list[TextRecipe]:
     ]
 
 
+def sequence_reading_recipes(spark: SparkSession, folder: str) -> list[TextRecipe]:
+    """Both texts as the state in which a recurrent layer ends after reading their id sequences."""
+    overview, overview_ids = overview_sequence_recipe(spark, folder)
+    keywords, keyword_ids = keyword_sequence_recipe()
+    small = {"window": 3, "filters": 32, "pool": 2, "units": 32}
+    return [
+        (overview, SequenceReader(**_OVERVIEW_BLOCK, max_words=overview_ids.settings.max_words)),
+        (keywords, SequenceReader(**_KEYWORDS_BLOCK, max_words=keyword_ids.settings.max_words, **small)),
+    ]
+
+
 def tokenize(cohort: DataFrame, recipes: Sequence[TextRecipe]) -> DataFrame:
     """The cohort with its texts replaced by tokens, stored so that no fit has to clean them again."""
     tokenizers = [tokenizer for tokenizer, _ in recipes]
@@ -105,6 +117,16 @@ def fit_encoding(train: DataFrame, recipes: Sequence[TextRecipe], scale_blocks:
     return PipelineModel([*blocks, scaler])
 
 
+def fit_resample_encodings(rows: DataFrame, n_resamples: int, recipes: Sequence[TextRecipe]) -> list[PipelineModel]:
+    """`fit_encoding` for each number in the column `resample`, in shared passes. A row counts `weight` times."""
+    estimators = [GENRE_ENCODER, LANGUAGE_ENCODER, *(encoder for _, encoder in recipes)]
+    fits = (partial(estimator.fit_resamples, rows, n_resamples) for estimator in estimators)
+    blocks = [PipelineModel(list(stages)) for stages in zip(*concurrently(rows.sparkSession, *fits))]
+    encoded = union_all([own.transform(rows.where(F.col("resample") == number)) for number, own in enumerate(blocks)])
+    scalers = RangeScaler(input_cols=[*NUMBERS, *BLOCKS]).fit_resamples(encoded, n_resamples)
+    return [PipelineModel([*own.stages, scaler]) for own, scaler in zip(blocks, scalers)]
+
+
 def encode_cohort(
     spark: SparkSession, folder: str, recipes: Sequence[TextRecipe] | None = None, scale_blocks: bool = True
 ) -> tuple[DataFrame, PipelineModel]:
@@ -122,7 +144,8 @@ def read_feature_table(spark: SparkSession, folder: str, feature_set: str = "tfi
     if feature_set not in ("tfidf", "embedding"):
         raise ValueError(f"The feature set is 'tfidf' or 'embedding', not {feature_set!r}.")
     encoded, _ = encode_cohort(spark, folder, embedding_recipes() if feature_set == "embedding" else None)
-    return materialize(encoded)
+    # Most TF-IDF features are 0, and Parquet stores a run of them in a few bits.
+    return store(encoded)
 
 
 def feature_names(model: PipelineModel) -> dict[str, list[str]]:

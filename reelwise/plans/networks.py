@@ -1,10 +1,10 @@
-"""The three network layouts, and the branch network's weights as a table of named inputs."""
+"""The branch network's layout, and its weights as a table of named inputs."""
 
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from reelwise.ml.layers import Dense, SequenceReader
+from reelwise.ml.layers import Dense
 from reelwise.ml.network import NetworkModel
 from reelwise.plans.features import NUMBERS, feature_names
 from reelwise.runtime import collect_at_most, literal_table
@@ -12,12 +12,7 @@ from reelwise.sources.schemas import TABLES, ddl
 
 MAX_SAVED_WEIGHTS = 1_000_000
 
-DENSE_LAYOUT = [
-    Dense("hidden", ["features"], 100, "relu", l2=0.01),
-    Dense("output", ["hidden"], 1),
-]
-
-# In the next two layouts the blocks come raw, and `features` holds only the four scaled numbers.
+# The blocks come raw, and `features` holds only the four scaled numbers.
 BRANCH_LAYOUT = [
     Dense("category", ["genre_block", "language_block"], 5, "tanh"),
     Dense("text", ["overview_block", "keywords_block"], 100, "relu"),
@@ -25,15 +20,6 @@ BRANCH_LAYOUT = [
     Dense("output", ["hidden"], 1),
 ]
 
-SEQUENCE_LAYOUT = [
-    SequenceReader("overview", ["overview_block"], 15, vocabulary=10_000, dimensions=100, filters=64, window=5, pool=3),
-    SequenceReader("keywords", ["keywords_block"], 5, vocabulary=7_000, dimensions=100, filters=32, window=3, pool=2),
-    Dense("category", ["genre_block", "language_block"], 15, "relu"),
-    Dense("text", ["overview", "keywords"], 50),
-    Dense("hidden", ["category", "text", "features"], 100, "relu", dropout=0.2),
-    Dense("output", ["hidden"], 1),
-]
-
 
 def import_weights(table: DataFrame, encoding: PipelineModel) -> NetworkModel:
     """The network that a `network_weights` table describes, for rows encoded by `encoding`.
@@ -52,7 +38,7 @@ def import_weights(table: DataFrame, encoding: PipelineModel) -> NetworkModel:
         inputs = [*(name for names in sources.values() for name in names), "bias"]
         matrix = np.array([[own.get((name, unit), 0.0) for unit in units] for name in inputs])
         layers.append(Dense(template.name, list(sources), len(units), template.activation))
-        weights.append([matrix[:-1], matrix[-1]])
+        weights.append(matrix)
         sources[template.name] = [f"{template.name}_{unit}" for unit in units]
     return NetworkModel.of(table.sparkSession, layers, weights)
 
@@ -61,9 +47,9 @@ def export_weights(network: NetworkModel, encoding: PipelineModel) -> DataFrame:
     """A trained branch network as a `network_weights` table: the inverse of `import_weights`."""
     sources = {"features": NUMBERS, **feature_names(encoding)}
     rows = []
-    for layer, kernel_and_bias in zip(network.layers, network.weights()):
+    for layer, matrix in zip(network.layers, network.weights()):
         inputs = [*(name for source in layer.inputs for name in sources[source]), "bias"]
-        cells = np.ndenumerate(np.vstack(kernel_and_bias))
+        cells = np.ndenumerate(matrix)
         rows += [(layer.name, unit + 1, inputs[position], weight) for (position, unit), weight in cells]
         sources[layer.name] = [f"{layer.name}_{unit + 1}" for unit in range(layer.units)]
     return literal_table(network.table.sparkSession, rows, ddl(TABLES["network_weights"]))

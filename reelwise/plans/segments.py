@@ -1,10 +1,15 @@
 """Scaling user profiles, and placing users and newcomers in saved segments."""
 
+from collections.abc import Mapping
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelwise.ml.centroids import CentroidModel
 from reelwise.ml.encoders import RangeScaler, RangeScalerModel
+from reelwise.operators import summaries
+from reelwise.operators.frequencies import count_rows
 from reelwise.operators.relational import nans_to_nulls
 from reelwise.plans.users import PROFILE_FEATURES, read_profiles
 from reelwise.runtime import collect_at_most, literal_table, materialize
@@ -51,6 +56,17 @@ def assign_requests(requests: DataFrame, segmentation: PipelineModel) -> DataFra
     return segmentation.transform(nans_to_nulls(requests)).select("request_id", "segment_id", "distance")
 
 
+def describe_segments(users: DataFrame, sums: Mapping[str, str]) -> DataFrame:
+    """Per segment, its size and the spread of each profile feature and of each indicator's column in `sums`."""
+    ranked = summaries.distribution(users, [*PROFILE_FEATURES, *sums.values()], ["segment_id"])
+    return (
+        summaries.describe(ranked, ["segment_id"])
+        .replace({name: f"{indicator}_sum" for indicator, name in sums.items()}, subset="variable")
+        .withColumns({"n_users": F.col("n"), "user_share": F.col("n") / count_rows(users).scalar()})
+        .select("segment_id", "variable", "n_users", "user_share", "mean", "std", "min", *summaries.QUARTILES, "max")
+    )
+
+
 def centres_table(spark: SparkSession, scaler: RangeScalerModel, clusters: CentroidModel) -> DataFrame:
     """Fitted centres in the layout of `segment_centres`, so that later jobs can use them as a segmentation."""
     own = clusters.settings

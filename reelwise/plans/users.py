@@ -54,12 +54,17 @@ def liked_matches(ratings: DataFrame, movies: DataFrame, indicators: Mapping[str
     return weight_columns(match_ratings(flagged, movies), list(indicators.values()), "liked")
 
 
-def merge_copies(movies: DataFrame, *kept: str) -> DataFrame:
-    """One stored row, with its number of `copies`, for the rows that agree in id, traits and `kept` columns.
+def count_copies(movies: DataFrame, *kept: str) -> DataFrame:
+    """One row, with its number of `copies`, for the rows that agree in id, traits and `kept` columns.
 
     A rating counts once per catalogue row of its movie. As a weight, that costs no extra matches.
     """
-    return materialize(movies.groupBy("id", *MOVIE_TRAITS, *map(column, kept)).agg(F.count("*").alias("copies")))
+    return movies.groupBy("id", *MOVIE_TRAITS, *map(column, kept)).agg(F.count("*").alias("copies"))
+
+
+def merge_copies(movies: DataFrame, *kept: str) -> DataFrame:
+    """`count_copies`, stored for the several passes that exact profiles take."""
+    return materialize(count_copies(movies, *kept))
 
 
 def profiles_of(matches: DataFrame, *summed: str) -> DataFrame:

@@ -3,9 +3,8 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -48,14 +47,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep `df` on the executors for the passes made inside the block."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
+def store(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like `materialize`, but as Parquet: compressed, and later reads skip unneeded columns and partitions."""
+    path = folder_or_new(df.sparkSession, None)
+    df.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

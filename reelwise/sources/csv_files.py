@@ -9,16 +9,15 @@ from pyspark.sql.types import StructType
 from reelwise.runtime import concurrently
 from reelwise.sources.folders import mark_finished, new_version
 
-# Quotes are doubled and backslashes are ordinary. Naming the line separator keeps the parser from
-# rewriting carriage returns inside quoted fields.
+# Quotes are doubled and backslashes are ordinary.
 DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+LINE_END = "\n"
 
 
 def write_csv(df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> str:
@@ -27,19 +26,23 @@ def write_csv(df: DataFrame, folder: str, name: str, partition_by: Sequence[str]
     Empty text and null are both written as an empty field.
     """
     path = new_version(df.sparkSession, f"{folder}/{name}.csv")
-    df.write.options(**DIALECT, emptyValue="").partitionBy(*partition_by).csv(path)
+    df.write.options(**DIALECT, lineSep=LINE_END, emptyValue="").partitionBy(*partition_by).csv(path)
     mark_finished(df.sparkSession, path)
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, line_end: str = "\n") -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, line_end: str | None = None
+) -> DataFrame:
     """Scan CSV files. Since fields may hold line breaks, a single file is not split over tasks.
 
+    Each file's line ending is detected, and becomes a line feed inside quoted fields too. Naming the
+    `line_end`, as in `LINE_END` for what `write_csv` wrote, leaves every field as it is.
     Without a schema the types are inferred, at the cost of a further pass. A malformed record, or a
     header that disagrees with the schema, fails the read.
     """
-    options = {**DIALECT, "lineSep": line_end, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
-    return spark.read.options(**options).csv(path, schema=schema, inferSchema=schema is None)
+    options = {**DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
+    return spark.read.options(**options).csv(path, schema=schema, inferSchema=schema is None, lineSep=line_end)
 
 
 def write_reports(folder: str, **reports: DataFrame) -> None:

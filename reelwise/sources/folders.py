@@ -17,18 +17,18 @@ VERSION_PREFIX = "version-"
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    return bool(_matching(spark, path))
+    return bool(matching(spark, path))
 
 
 def new_version(spark: SparkSession, path: str) -> str:
     """The folder for the next version of `path`."""
-    used = [int(found.rpartition(VERSION_PREFIX)[2]) for found in _matching(spark, f"{path}/{VERSION_PREFIX}*")]
+    used = [int(found.rpartition(VERSION_PREFIX)[2]) for found in matching(spark, f"{path}/{VERSION_PREFIX}*")]
     return f"{path}/{VERSION_PREFIX}{max(used, default=0) + 1:06}"
 
 
 def current_versions(spark: SparkSession, pattern: str) -> dict[str, str]:
     """By the name of each path that matches `pattern`, the folder of its newest finished version."""
-    marks = _matching(spark, f"{pattern}/{VERSION_PREFIX}*/{FINISHED_MARK}")
+    marks = matching(spark, f"{pattern}/{VERSION_PREFIX}*/{FINISHED_MARK}")
     return {mark.split("/")[-3]: mark.removesuffix(f"/{FINISHED_MARK}") for mark in marks}
 
 
@@ -44,7 +44,8 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     log.info("Stored %s", folder)
 
 
-def _matching(spark: SparkSession, pattern: str) -> list[str]:
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob, in order."""
     file_system, location = _locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 

@@ -1,5 +1,6 @@
 """Named Parquet tables in a folder. One job's output folder can be another's input folder."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +27,12 @@ def has_table(spark: SparkSession, folder: str, name: str) -> bool:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan a table, or its current version. An input table is read with its declared schema."""
     reader = spark.read.schema(ddl(TABLES[name])) if name in TABLES else spark.read
-    return reader.parquet(_files_of(spark, folder, name))
+    return reader.parquet(current_path(spark, folder, name))
 
 
 def check_table(spark: SparkSession, folder: str, name: str, unneeded: tuple[str, ...] = ()) -> None:
     """Raise a `SchemaError` that names every declared column that is absent or mistyped."""
-    stored = dict(spark.read.parquet(_files_of(spark, folder, name)).dtypes)
+    stored = dict(spark.read.parquet(current_path(spark, folder, name)).dtypes)
     problems = [
         f"{column} is {stored[column]}, expected {kind}" if column in stored else f"{column} is absent"
         for column, kind in TABLES[name].items()
@@ -52,15 +53,16 @@ def write_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
     return concurrently(spark, *(partial(write_table, df, folder, name) for name, df in tables.items()))
 
 
-def write_version(df: DataFrame, path: str) -> str:
+def write_version(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Store `df` as zstd Parquet in the next version of `path`, and return that version's folder."""
     version = new_version(df.sparkSession, path)
-    df.write.parquet(version, compression="zstd")
+    df.write.parquet(version, partitionBy=list(partition_by), compression="zstd")
     mark_finished(df.sparkSession, version)
     return version
 
 
-def _files_of(spark: SparkSession, folder: str, name: str) -> str:
+def current_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a table's rows lie: at its own path, or in its current version."""
     path = table_path(folder, name)
     if not exists(spark, f"{path}/{VERSION_PREFIX}*"):
         return path

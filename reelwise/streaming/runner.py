@@ -4,18 +4,29 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.sources.folders import exists
+from reelwise.sources.folders import exists, mark_finished
 from reelwise.sources.schemas import TABLES, ddl
-from reelwise.sources.tables import table_path
+from reelwise.sources.tables import current_path
 
 FILES_PER_BATCH = 1_000
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """An input table as a stream with its declared schema. Files added to the table are new rows."""
-    path = table_path(folder, name)
+def stream_table(
+    spark: SparkSession, input_dir: str, name: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """An input table as a stream with its declared schema. Files added to the table are new rows.
+
+    Of a table that a job has stored, the current version is read. A later version replaces its rows instead
+    of adding to them, so a stream that started on one version refuses to go on with another.
+    """
+    path = current_path(spark, input_dir, name)
     if not exists(spark, path):
         raise FileNotFoundError(f"There is no table {path}.")
+    marks, version = f"{output_dir}/{name}.streamed", path.rpartition("/")[2]
+    if not exists(spark, f"{marks}/*"):
+        mark_finished(spark, f"{marks}/{version}")
+    elif not exists(spark, f"{marks}/{version}"):
+        raise ValueError(f"Table {name} was replaced after the stream into {output_dir} began. Use a new folder.")
     # The file source wants a directory or a pattern. A pattern also matches a table that is one file.
     pattern = f"{path[:-1]}[{path[-1]}]"
     return spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

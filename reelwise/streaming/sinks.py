@@ -1,68 +1,110 @@
 """Parquet output for micro-batches that can be repeated without losing or doubling a row."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwise.functions.hashing import random_bucket
 from reelwise.operators.ranking import top_k
 from reelwise.runtime import literal_table, lookup_side, materialize
-from reelwise.sources.folders import current_versions
+from reelwise.sources.folders import current_versions, matching
 from reelwise.sources.tables import write_version
 
+BUCKETS = 8
+
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table that each micro-batch adds a folder to.
+    """A table that each micro-batch adds a folder to, cut into `buckets` by a hash of the first `key` column.
+
+    A reader sees, per key, the row with the highest `precedence` columns, by default the latest. Without
+    any, rows are only appended. If a column is `summed`, the reader sees its total per key instead.
 
-    With a `key`, rows are upserts: a reader sees, per key, the one with the highest `precedence`
-    columns, by default the latest. Only changed rows are written, so a batch costs what it changes.
-    Every `full_every` batches the whole table is written instead, and readers skip all folders
-    before that one. Those can then be removed by the storage's retention rules.
+    A batch writes only its own rows, and a lookup reads only the buckets of its keys. When a batch touches
+    a bucket that lies in over `max_parts` folders, it writes that bucket whole, and readers skip the bucket's
+    earlier folders. Buckets are due at different counts, so the table is never rewritten at once.
     """
 
     path: str
     schema: str
-    key: Sequence[str] = ()
+    key: Sequence[str]
     precedence: Sequence[str] = ("batch_no",)
-    full_every: int = 50
+    summed: str | None = None
+    buckets: int = BUCKETS
+    max_parts: int = 32
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         """Store a batch's rows, replacing those of an earlier attempt at the same batch."""
-        rows, kind = rows.withColumn("batch_no", F.lit(batch_no).cast("long")), "changes"
-        if batch_no > 0 and batch_no % self.full_every == 0:
-            rows, kind = self._current(self._stored(rows.sparkSession, batch_no - 1).unionByName(rows)), "full"
-        write_version(rows, f"{self.path}/{batch_no}.{kind}")
+        rows = rows.withColumn("batch_no", F.lit(batch_no).cast("long"))
+        parts = self._parts(rows.sparkSession, batch_no - 1)
+        due = {bucket for bucket, own in parts.items() if len(own) >= self.max_parts + bucket % self.max_parts}
+        if due:
+            rows = materialize(rows)
+            due &= self._buckets_of(rows)
+            rows = self._current(self._scan(rows.sparkSession, (parts[bucket] for bucket in due)).unionByName(rows))
+        layout = {self._bucket_name: self._bucket(), "whole": self._bucket().isin(due)}
+        placed = rows.withColumns(layout).hint("rebalance", self._bucket_name)
+        write_version(placed, f"{self.path}/{batch_no}", list(layout))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's current rows."""
-        return self._current(self._stored(spark)).drop("batch_no")
+        return self._current(self._scan(spark, self._parts(spark).values())).drop("batch_no")
 
-    def unseen(self, rows: DataFrame, key: str, batch_no: int) -> DataFrame:
-        """One of `rows` for each value of `key` that no batch before this one has stored.
+    def rows_for(self, named: DataFrame, last_batch: float = math.inf) -> DataFrame:
+        """The current rows whose first key column has a value in `named`. Only their buckets are read."""
+        keys, parts = lookup_side(named.select(self.key[0]).distinct()), self._parts(named.sparkSession, last_batch)
+        stored = self._scan(named.sparkSession, (parts.get(bucket, []) for bucket in self._buckets_of(keys)))
+        return self._current(stored.join(keys, self.key[0], "left_semi")).drop("batch_no")
+
+    def unseen(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """One of `rows` for each key that no batch before this one has stored.
 
         Streaming deduplication would keep every key in state for ever, and would send all copies of a
-        much-repeated key to one task. This drops copies before the shuffle and only scans the stored keys.
+        much-repeated key to one task. This drops copies before the shuffle and looks up the stored keys.
         """
-        distinct = materialize(rows.dropDuplicates([key]))
-        stored_keys = self._stored(rows.sparkSession, batch_no - 1).select(key)
-        return distinct.join(stored_keys.join(lookup_side(distinct.select(key)), key, "left_semi"), key, "left_anti")
+        distinct = materialize(rows.dropDuplicates(list(self.key)))
+        return distinct.join(self.rows_for(distinct, batch_no - 1), list(self.key), "left_anti")
 
     def is_started(self, spark: SparkSession) -> bool:
         """Whether any batch has been stored."""
         return bool(current_versions(spark, f"{self.path}/*"))
 
-    def _stored(self, spark: SparkSession, last: float = math.inf) -> DataFrame:
-        folders = current_versions(spark, f"{self.path}/*")
-        numbers = {name: number for name in folders if (number := int(name.split(".")[0])) <= last}
-        first = max((number for name, number in numbers.items() if name.endswith(".full")), default=-math.inf)
-        live = [folders[name] for name, number in numbers.items() if number >= first]
-        schema = f"{self.schema}, batch_no bigint"
-        return spark.read.schema(schema).parquet(*live) if live else literal_table(spark, [], schema)
+    @property
+    def _bucket_name(self) -> str:
+        return f"bucket_of_{self.buckets}"
+
+    def _bucket(self) -> Column:
+        return random_bucket(self.key[0], self.buckets, purpose="table bucket")
+
+    def _buckets_of(self, rows: DataFrame) -> set[int]:
+        return {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
+
+    def _parts(self, spark: SparkSession, last_batch: float = math.inf) -> dict[int, list[str]]:
+        """Per bucket, the folders that make up its rows."""
+        batch_of = {version: int(name) for name, version in current_versions(spark, f"{self.path}/*").items()}
+        found = (folder.rsplit("/", 2) for folder in matching(spark, f"{self.path}/*/*/bucket_of_*/whole=*"))
+        parts: dict[int, list[str]] = {}
+        finished = sorted((batch_of[names[0]], *names) for names in found if names[0] in batch_of)
+        for batch_no, version, bucket, whole in finished:
+            name, number = bucket.split("=")
+            if name != self._bucket_name:
+                raise ValueError(f"{self.path} was started with {name.rpartition('_')[2]} buckets, not {self.buckets}.")
+            if batch_no <= last_batch:
+                earlier = [] if whole == "whole=true" else parts.get(int(number), [])
+                parts[int(number)] = [*earlier, f"{version}/{bucket}/{whole}"]
+        return parts
+
+    def _scan(self, spark: SparkSession, parts: Iterable[list[str]]) -> DataFrame:
+        folders, schema = [folder for own in parts for folder in own], f"{self.schema}, batch_no bigint"
+        return spark.read.schema(schema).parquet(*folders) if folders else literal_table(spark, [], schema)
 
     def _current(self, rows: DataFrame) -> DataFrame:
-        if not self.key:
-            return rows
-        return top_k(rows, [F.desc(name) for name in self.precedence], 1, self.key).drop("rank")
+        if self.summed:
+            total = F.sum(self.summed).alias(self.summed)
+            return rows.groupBy(*self.key).agg(total, F.max("batch_no").alias("batch_no"))
+        if self.precedence:
+            return top_k(rows, [F.desc(name) for name in self.precedence], 1, self.key).drop("rank")
+        return rows

@@ -37,13 +37,25 @@ def many_partitions(spark):
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_dir() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_dir(data_dir) -> str:
+    return str(data_dir / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(data_dir) -> str:
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_dir) -> str:
+    return str(data_dir / "sf0.1")
 
 
 @pytest.fixture(scope="session")

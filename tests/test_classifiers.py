@@ -1,21 +1,19 @@
 """Logistic regression, forests, their tuning, and the jobs that train and apply them."""
 
 import numpy as np
-import pandas as pd
 import pytest
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from reelwise.jobs import classification, sampling_sql, stability, tuning
-from reelwise.ml import trees
-from reelwise.ml.forest import Forest, ForestModel
+from reelwise.jobs import classification, comparison, evaluation_sql, sampling_sql, stability, tuning
+from reelwise.ml.forest import Forest, ForestModel, ForestShape
 from reelwise.ml.halving import successive_halving
-from reelwise.ml.logistic import Logistic
-from reelwise.ml.trees import ForestShape
-from reelwise.operators.relational import stack
-from reelwise.plans.classifiers import TUNED, read_tuning
-from reelwise.plans.features import read_feature_table
+from reelwise.ml.logistic import Logistic, fit_resamples
+from reelwise.operators.relational import repeat_rows, stack
+from reelwise.plans.classifiers import TUNED, read_tuning, write_winner
+from reelwise.plans.features import encodable_requests, encode_cohort
+from reelwise.sources.tables import read_table
 from tests import brute_force
 from tests.support import add_file, copy_tables, points_table, read_input, read_report, rows_of, run_sql
 
@@ -50,6 +48,18 @@ def test_logistic_regression_agrees_with_mllib(spark, chessboard):
     )
 
 
+def test_weighted_resamples_of_unequal_width_equal_fits_on_repeated_rows(spark, chessboard):
+    points, rng = chessboard[0][2000:], np.random.default_rng(1)
+    labels = (points[:, 0] + rng.normal(size=1000) > 0).astype(np.int32)
+    resamples = [
+        points_table(spark, points[:, :width], label=labels, weight=rng.poisson(1, 1000), resample=[number] * 1000)
+        for number, width in enumerate([2, 4])
+    ]
+    for rows, model in zip(resamples, fit_resamples(resamples[0].union(resamples[1]), 2, 0.5), strict=True):
+        own, alone = model.settings, Logistic(c=0.5).fit(repeat_rows(rows, "weight")).settings
+        assert [*own.weights, own.intercept] == pytest.approx([*alone.weights, alone.intercept], abs=1e-8)
+
+
 def test_logistic_regression_needs_both_classes(spark):
     with pytest.raises(ValueError, match="both classes"):
         Logistic().fit(points_table(spark, [[0], [1]], label=np.array([1, 1])))
@@ -73,49 +83,54 @@ def test_the_validation_curve_equals_separate_fits(spark, awkward_dir, tmp_path)
         curve.mean_accuracy, [np.mean([accuracy(c, fold_of == k) for k in range(3)]) for c in curve.c]
     )
     assert curve.index[curve.best].tolist() == [curve.mean_accuracy.idxmax()]
-    assert read_tuning(spark, str(tmp_path), TUNED).c == curve.c[curve.best].item()
-
+    assert read_tuning(spark, str(tmp_path), "tfidf", TUNED).c == curve.c[curve.best].item()
 
-def test_the_penalty_can_be_tuned_on_embeddings(spark, small_dir):
-    curve = tuning.logistic_validation_curve(spark, small_dir, feature_set="embedding").toPandas()
-    assert len(curve) == 20 and curve.best.sum() == 1 and curve.mean_accuracy.between(0.3, 1).all()
 
+def test_the_penalty_can_be_tuned_on_embeddings(spark, large_dir):
+    curve = tuning.embedding_validation_curve(spark, large_dir).toPandas()
+    assert len(curve) == 20 and curve.mean_accuracy.min() > 0.65 and curve.mean_accuracy[curve.best].item() > 0.68
 
-@pytest.mark.parametrize("criterion", ["gini", "entropy"])
-def test_a_tree_takes_the_best_split(criterion):
-    x, y = np.arange(8.0)[:, None], np.array([0, 0, 0, 1, 1, 1, 1, 0])
-    shape = ForestShape(criterion=criterion, max_depth=1)
-    stump = trees.grow(trees.BinnedRows.of(x, y), np.ones((1, 8)), shape, np.random.default_rng(0))
-    assert (stump.threshold[0], stump.share.tolist(), stump.size.tolist()) == (2.5, [0.5, 0, 0.8], [8, 3, 5])
 
-
-def test_trees_obey_their_limits(chessboard):
-    points, labels = (values[2000:] for values in chessboard)
-    shape = ForestShape(max_depth=7, min_split=20, min_leaf=6)
-    nodes = trees.grow(trees.BinnedRows.of(points, labels), np.ones((3, 1000)), shape, np.random.default_rng(0))
-    leaves, depths = trees.walk(nodes, 3, points)
-    reached = pd.Series(np.tile(labels, 3)).groupby(leaves.ravel()).agg(["size", "mean"])
-    np.testing.assert_allclose(reached, np.column_stack([nodes.size, nodes.share])[reached.index])
-    assert depths.max() == 7 and reached["size"].min() >= 6 and nodes.size[nodes.feature != trees.LEAF].min() >= 20
+def test_the_table_of_nodes_scores_as_the_mllib_forest_does(spark, monkeypatch, chessboard):
+    fitted, fit = [], RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *arguments: fitted.append(fit(*arguments)) or fitted[-1])
+    table = points_table(spark, chessboard[0], label=chessboard[1])
+    scored = Forest.of({"only": ForestShape(trees=5, max_depth=8)}).fit(table).transform(table)
+    vectors = scored.select(F.col("probability").alias("own"), array_to_vector("features").alias("features"))
+    both = fitted[0].transform(vectors)
+    assert both.where(F.abs(vector_to_array("probability")[1] - F.col("own")) < 1e-12).count() == 3000
 
 
-@pytest.mark.parametrize("block_rows", [10_000, 200])
-def test_a_forest_learns_in_one_block_or_in_many(spark, chessboard, tmp_path, block_rows):
+@pytest.mark.parametrize("max_rows", [10_000, 1_500])
+def test_a_forest_learns_and_obeys_its_limits_on_all_rows_or_a_bounded_sample(spark, chessboard, tmp_path, max_rows):
     table = points_table(spark, chessboard[0], label=chessboard[1])
     train, test = table.where("row_id < 2500"), table.where("row_id >= 2500")
-    shapes = {"deep": ForestShape(trees=30), "stumps": ForestShape(trees=3, max_depth=1)}
-    model = Forest.of(shapes, block_rows=block_rows, groves=4).fit(train)
+    shapes = {
+        "deep": ForestShape(trees=30),
+        "stump": ForestShape(trees=1, max_depth=1),
+        "two levels": ForestShape(trees=1, max_depth=2),
+        "unsplit": ForestShape(trees=1, min_split=5_000),
+        "large leaves": ForestShape(trees=2, criterion="entropy", min_leaf=60),
+    }
+    model = Forest.of(shapes, max_rows=max_rows).fit(train)
     scores = model.transform(test).toPandas()
     accuracy = ((scores.probability > 0.5) == scores.label).groupby(scores.variant).agg(["size", "mean"])
-    assert accuracy["size"].tolist() == [500, 500] and accuracy["mean"].deep > max(0.93, accuracy["mean"].stumps)
-    assert (model.settings.levels > 0) == (block_rows == 200)
+    n_scores = scores.groupby("variant").probability.nunique()
+    assert accuracy["size"].tolist() == [500] * 5 and accuracy["mean"].deep > 0.93
+    assert (n_scores.unsplit, n_scores.stump) == (1, 2) and 2 < n_scores["two levels"] <= 4
+    nodes = model.table.toPandas()
+    assert nodes["size"][nodes.family == "entropy-60"].min() >= 60
+    assert nodes["size"][nodes.node == 0].mean() == pytest.approx(min(2500, max_rows), rel=0.05)
 
     model.save(str(tmp_path / "forest"))
     expected = rows_of(model.probabilities(test))
     assert rows_of(ForestModel.load(str(tmp_path / "forest")).probabilities(test)) == expected
-    assert rows_of(
-        Forest.of(shapes, block_rows=block_rows, groves=4).fit(train.repartition(7)).probabilities(test)
-    ) == expected
+    assert rows_of(Forest.of(shapes, max_rows=max_rows).fit(train.repartition(7)).probabilities(test)) == expected
+
+
+def test_a_forest_of_one_class_is_certain(spark):
+    table = points_table(spark, [[0], [1]] * 10, label=np.zeros(20, np.int32))
+    assert rows_of(Forest().fit(table).transform(table).select("probability").distinct()) == [(0,)]
 
 
 def test_a_forest_needs_rows(spark):
@@ -123,12 +138,6 @@ def test_a_forest_needs_rows(spark):
         Forest().fit(points_table(spark, [[0]], label=np.array([1])).limit(0))
 
 
-def test_routing_costs_little_accuracy_on_movie_features(spark, medium_dir):
-    cohort = read_feature_table(spark, medium_dir)
-    scores = Forest(block_rows=150).fit(cohort.where("split = 'train'")).transform(cohort.where("split = 'test'"))
-    assert brute_force.balanced_accuracy(scores.toPandas().eval("prediction = probability > 0.5")) > 0.7
-
-
 def test_held_out_rows_do_not_shape_the_forest(spark, small_dir, tmp_path):
     movies = read_input(small_dir, "movies").to_pylist()
     held_out = set(run_sql(f"{sampling_sql.TRAINING_COHORT} WHERE split = 'test'", small_dir)["row_id"].to_pylist())
@@ -164,13 +173,53 @@ def test_searched_settings_are_handed_to_training(spark, small_dir, tmp_path):
     votes = tuning.knn_halving_search(spark, small_dir, str(tmp_path)).toPandas()
     assert forests.groupby("n_rows").size().to_dict() == {12: 8, 24: 4, 48: 2}
     assert votes[votes.round_no == 0].groupby("k").mean_accuracy.count()[[2, 5, 10, 50]].tolist() == [4, 4, 0, 0]
-    winners = read_tuning(spark, str(tmp_path), TUNED)
+    winners = read_tuning(spark, str(tmp_path), "tfidf", TUNED)
     assert (winners.forest.trees, winners.forest.min_leaf) == tuple(
         forests[forests.best].iloc[0][["trees", "min_leaf"]]
     )
     assert (winners.c, winners.knn.k) == (TUNED.c, votes.k[votes.best].item())
 
 
+def test_the_searches_find_accurate_settings(spark, large_dir):
+    grid = {"trees": [3, 20], "criterion": ["gini"], "max_depth": [2, 10], "min_split": [2, 10], "min_leaf": [2]}
+    assert tuning.forest_halving_search(spark, large_dir, **grid).where("best").first().mean_accuracy > 0.65
+    assert tuning.knn_halving_search(spark, large_dir, k=[50], p=[2]).where("best").first().mean_accuracy > 0.62
+
+
+def test_embedding_winners_are_trained_and_leave_those_of_other_features(spark, small_dir, tmp_path):
+    write_winner(spark, str(tmp_path), "tfidf", "logistic", {"c": 99.0})
+    forests = {"trees": [3, 7], "criterion": ["gini"], "max_depth": [4], "min_split": [2], "min_leaf": [2]}
+    result = tuning.tune_embedding_classifiers(spark, small_dir, str(tmp_path), forests, {"k": [3], "p": [1]})
+    result = result.toPandas().set_index("model").sort_index()
+    n_settings = result.loc[:, "c":"search_accuracy"].count(axis=1)
+    assert n_settings.to_dict() == {"forest": 6, "knn": 4, "logistic": 2, "vote": 0}
+    for model, setting in [("logistic", "c"), ("forest", "trees"), ("knn", "k")]:
+        best = read_report(tmp_path, f"embedding_{model}_search").query("best").iloc[0]
+        assert result[setting][model] == pytest.approx(best[setting])
+        assert result.search_accuracy[model] == pytest.approx(best.mean_accuracy)
+    assert read_tuning(spark, str(tmp_path), "tfidf", TUNED).c == 99
+
+    retrained = classification.train_embedding_classifiers(spark, small_dir, settings_dir=str(tmp_path))
+    counts = retrained.where("tuning = 'tuned'").select("model", "tp", "fp")
+    assert rows_of(counts) == list(result[["tp", "fp"]].itertuples())
+
+
+def test_trained_classifiers_are_compared_from_their_score_log(spark, medium_dir, tmp_path):
+    by = ["feature_set", "tuning", "model"]
+    compared = comparison.evaluate_trained_classifiers(spark, medium_dir, str(tmp_path))
+    result = compared.toPandas().set_index(by).sort_index()
+    log = read_input(tmp_path, "score_log")
+    assert len(result) == 16 and len(log["entry_id"].unique()) == len(log) == 4 * result.n_test.max()
+    add_file(tmp_path / "copy", "score_log", log)
+    report = run_sql(evaluation_sql.MODEL_COMPARISON_REPORT, tmp_path / "copy")
+    metrics = report.to_pandas().pivot(index=by, columns="metric")
+    np.testing.assert_allclose(result[metrics.value.columns], metrics.value)
+    areas = run_sql(evaluation_sql.ROC_CURVES, tmp_path / "copy").to_pandas().groupby(by).auc.max()
+    np.testing.assert_allclose(result.roc_auc, areas.reindex(result.index))
+    assert areas.min() > 0.55 and areas[:, :, "logistic"].min() > 0.7 and result.auc["tfidf", :, "knn"].min() > 0.58
+    assert len(read_report(tmp_path, "confusion_matrices")) == 32 and (tmp_path / "model_comparison.csv").exists()
+
+
 @pytest.mark.parametrize("feature_set", ["tfidf", "embedding"])
 def test_trained_classifiers_beat_chance_on_held_out_rows(spark, medium_dir, tmp_path, feature_set):
     job = getattr(classification, f"train_{feature_set}_classifiers")
@@ -201,17 +250,25 @@ def test_every_movie_request_is_answered_once(spark, medium_dir, tmp_path):
     accuracy = read_report(tmp_path, "movie_classifier_accuracy").iloc[0]
     assert accuracy.train_accuracy > 0.95 and accuracy.test_accuracy > 0.7
 
+    cohort, encoding = encode_cohort(spark, medium_dir)
+    encoded = encoding.transform(encodable_requests(read_table(spark, medium_dir, "movie_requests")))
+    model = Logistic().fit(cohort.where("split = 'train'"))
+    logistic = model.transform(encoded).select("row_id", "probability").toPandas()
+    assert np.corrcoef(scores.p_malo[logistic.row_id], logistic.probability)[0, 1] > 0.6
+
 
 def test_a_restarted_bootstrap_keeps_its_finished_replicates(spark, monkeypatch, medium_dir, tmp_path):
-    first = stability.bootstrap_spot_check(spark, medium_dir, str(tmp_path)).toPandas()
+    first = stability.bootstrap_evaluate(spark, medium_dir, str(tmp_path), replicates=3).toPandas()
     assert (first.n_drawn == run_sql(sampling_sql.TRAINING_COHORT, medium_dir).num_rows).all()
     assert (first.n_out_of_bag / first.n_drawn).between(0.3, 0.44).all()
     assert first[first.model != "knn"].auc.between(0.62, 0.95).all() and first.auc.nunique() > 8
 
-    seeds = []
+    batches = []
     monkeypatch.setattr(
-        stability, "_replicate", lambda cohort, recipes, seed, recall: seeds.append(seed) or [("vote", 1, 1, 0.5)]
+        stability,
+        "_evaluate_batch",
+        lambda drawn, recipes, numbers, recall: batches.append(numbers) or [(4, "vote", 1, 1, 0.5)],
     )
     resumed = stability.bootstrap_evaluate(spark, medium_dir, str(tmp_path), replicates=4)
-    assert seeds == [[0, 4]] and rows_of(resumed)[:-1] == sorted(first.itertuples(index=False, name=None))
+    assert batches == [(4,)] and rows_of(resumed)[:-1] == sorted(first.itertuples(index=False, name=None))
     assert read_report(tmp_path, "bootstrap_summary").set_index("model").n_runs[["forest", "vote"]].tolist() == [3, 4]

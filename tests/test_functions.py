@@ -44,9 +44,14 @@ def test_missing_values_are_not_above_a_threshold(spark):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.floats(-1e15, 1e15) | st.integers(-(10**7), 10**7).map(lambda n: n / 20), min_size=50))
+@given(
+    st.lists(
+        st.floats(-1e15, 1e15) | st.floats(-1e308, 1e308) | st.integers(-(10**7), 10**7).map(lambda n: n / 20),
+        min_size=50,
+    )
+)
 def test_amounts_are_formatted_as_python_formats_them(spark, amounts):
-    amounts = [*amounts, 1234.25, 2.999, 0.05, 0.15, 0.25, -0.05, -0.04, -0.0]
+    amounts = [*amounts, 1234.25, 2.999, 0.05, 0.15, 0.25, -0.05, -0.04, -0.0, 1e23, 2.0**62, -(2.0**1023) * 1.999]
     expected = [f"{amount + 0.0:,.{0 if amount.is_integer() else 1}f}" for amount in amounts]
     assert evaluate(spark, scalars.format_amount, amounts, "double") == expected
 
@@ -54,6 +59,7 @@ def test_amounts_are_formatted_as_python_formats_them(spark, amounts):
 def test_text_that_is_no_plain_number_is_not_formatted(spark):
     titles = ["1984", "-1234.25", "1e3", "1,500", "12 ", "abc", None]
     assert evaluate(spark, scalars.format_amount_text, titles) == ["1,984", "-1,234.2", *titles[2:]]
+    assert evaluate(spark, scalars.format_amount_text, ["-01" + "234" * 133]) == ["-1" + ",234" * 133]
 
 
 def test_words_are_separated_by_any_white_space(spark):

@@ -11,10 +11,12 @@ import pytest
 from pyarrow import feather
 
 from reelwise.jobs import ingest, profiling, sampling
+from reelwise.jobs.deliveries import profiles_from_deliveries
+from reelwise.jobs.users import user_profiles
 from reelwise.runtime import literal_table
-from reelwise.sources.csv_files import read_csv, write_csv
+from reelwise.sources.csv_files import LINE_END, read_csv, write_csv
 from reelwise.sources.tables import SchemaError
-from tests.support import add_file, archive, assert_same_rows, read_input, rows_of, zipped
+from tests.support import add_file, archive, assert_same_rows, movie, read_input, rows_of, zipped
 
 
 def feathered(columns: dict, **options) -> bytes:
@@ -151,5 +153,34 @@ def test_csv_carries_any_text(spark, tmp_path):
         spark, [(value, key, value) for key, value in enumerate(texts)], "text string, key int, last string"
     )
     path = write_csv(table, str(tmp_path), "texts")
-    assert rows_of(read_csv(spark, path, table.schema)) == rows_of(table)
+    assert rows_of(read_csv(spark, path, table.schema, LINE_END)) == rows_of(table)
     assert read_csv(spark, path).dtypes == table.dtypes
+
+
+def test_each_file_may_have_its_own_line_ending(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'id,x\r\n1,a\r\n2,"b\r\nc"\r\n')
+    (tmp_path / "b.csv").write_bytes(b"id,x\n3,d\n")
+    table = read_csv(spark, str(tmp_path))
+    assert table.columns == ["id", "x"] and rows_of(table) == [(1, "a"), (2, "b\nc"), (3, "d")]
+
+
+def test_deliveries_become_tables_that_the_analysis_jobs_read(spark, tmp_path):
+    out, when, header = str(tmp_path / "out"), datetime(2021, 1, 1), "id,genres,runtime,release_date,vote_average\n"
+    add_file(tmp_path, "movies", [movie(1), movie(2), movie(3, runtime=10.0), movie(4, id=3, runtime=30.0)])
+    latest = archive(1, f"{header}1,Drama,50,1990-01-01,5\n2,,60,1990-01-01,5\nbad\n", day=9)
+    stale = archive(2, f"{header}1,Drama,70,1980-01-01,5\n")
+    add_file(tmp_path, "movie_archives", [latest, latest, stale, archive(3, None)])
+    add_file(tmp_path, "ratings", [{"user_id": 7, "movie_id": movie_id, "rated_at": when} for movie_id in (2, 3, 3)])
+    content = feathered({"u": [7, 7, None], "m": [1, 1, 1], "s": [4.0, 3.5, 5.0], "t": [86_400, 2**62, 0]})
+    delivery = {"file_id": 1, "file_name": "a", "exported_at": when, "feather_bytes": content}
+    add_file(tmp_path, "rating_files", [delivery, delivery, delivery | {"file_id": 2, "feather_bytes": None}])
+
+    for _ in range(2):
+        assert rows_of(profiles_from_deliveries(spark, str(tmp_path), out)) == [(7, 4, 2, 1, 0.5, 1995.5, 40, 6)]
+    assert rows_of(user_profiles(spark, out)) == [(7, 4, 0.5, 1995.5, 40, 6)]
+    assert rows_of(ingest.catalogue_snapshot(spark, out).select("row_id", "runtime")) == [(1, 50), (2, 60), (3, 30)]
+    times = set(read_input(out, "ratings")["rated_at"].to_pylist())
+    assert times == {when, datetime(1970, 1, 2), None, datetime(1970, 1, 1)}
+    assert [len(read_input(out, name)) for name in ("archive_quarantine", "rating_file_quarantine")] == [2, 1]
+    with pytest.raises(ValueError, match="must differ"):
+        profiles_from_deliveries(spark, out, out)

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from reelwise.jobs.classification import approximate_neighbours
+from reelwise.matrices import squared_distances
 from reelwise.operators import cell_index, neighbours, silhouette
 from reelwise.operators.neighbours import Vote, nearest_neighbours, vote_shares
 from tests import brute_force
@@ -52,12 +53,20 @@ def test_approximate_search_reaches_its_recall(spark, clouds):
 def test_the_neighbours_of_awkward_movies(spark, awkward_dir):
     features, rows = brute_force.feature_matrix(awkward_dir)
     train, test = (features[rows.split == name] for name in ("train", "test"))
-    found = approximate_neighbours(spark, awkward_dir, k=7).toPandas().sort_values(["row_id", "rank"])
+    found = approximate_neighbours(spark, awkward_dir, k=7, recall=0.9999).toPandas().sort_values(["row_id", "rank"])
     nearest = np.sort(brute_force.distances(test.to_numpy(), train.to_numpy()), axis=1)[:, :7]
     gaps = test.loc[found.row_id].to_numpy() - train.loc[found.neighbour_row_id].to_numpy()
     np.testing.assert_allclose([found.distance, np.linalg.norm(gaps, axis=1)], [nearest.ravel()] * 2, atol=1e-9)
 
 
+def test_the_approximate_job_reaches_its_recall_through_the_index(spark, large_dir):
+    features, rows = brute_force.feature_matrix(large_dir)
+    train, test = (features[rows.split == name].to_numpy() for name in ("train", "test"))
+    found = approximate_neighbours(spark, large_dir).toArrow().to_pandas().sort_values(["row_id", "rank"])
+    limits = np.sqrt(np.sort(squared_distances(test, train), axis=1)[:, 49:50])
+    assert 0.9 <= (found.distance.to_numpy().reshape(-1, 50) <= limits + 1e-6).mean() < 1
+
+
 def test_tiny_differences_between_large_values_decide(spark):
     points = np.array([[1000.0, 3e-6], [1000.0, 1e-6], [1000.0, 2e-6]])
     found = nearest_neighbours(points_table(spark, [[1000.0, 0.0]]), points_table(spark, points), "row_id", 2)
@@ -91,10 +100,12 @@ def test_a_sample_of_anchors_estimates_the_mean_silhouette(spark, clouds):
     means = silhouette.mean_silhouettes(
         points_table(spark, points, group=labels), "row_id", "group", anchors=250
     ).toPandas()
-    assert means.n.sum() == len(points)
-    assert means.overall[0] == pytest.approx(brute_force.silhouettes(points, labels).mean(), abs=0.04)
+    error = means.overall_standard_error[0]
+    assert means.n.sum() == len(points) and means.n_scored.between(200, 300).all() and 0 < error < 0.01
+    assert means.overall[0] == pytest.approx(brute_force.silhouettes(points, labels).mean(), abs=3 * error)
 
 
 def test_one_cluster_has_no_silhouette(spark):
     points = points_table(spark, [[0], [1]], group=np.array([3, 3]))
-    assert rows_of(silhouette.mean_silhouettes(points, "row_id", "group")) == [(3, 2, None, None)]
+    means = silhouette.mean_silhouettes(points, "row_id", "group")
+    assert rows_of(means.select("group", "n", "silhouette", "overall")) == [(3, 2, None, None)]

@@ -1,58 +1,74 @@
 """Network gradients, early stopping, and the trained networks' quality on held-out rows."""
 
-from itertools import chain
-
 import numpy as np
 import pytest
 
 from reelwise.functions.hashing import random_fraction
 from reelwise.jobs import networks
-from reelwise.ml.layers import Dense, SequenceReader, propagate
-from reelwise.ml.network import Network
+from reelwise.ml.layers import Dense, loss_gradients, outputs
+from reelwise.ml.network import BranchNetwork, Perceptron
 from reelwise.plans.catalogue import read_cohort
 from reelwise.sources.models import load_model
 from tests import brute_force
 from tests.support import add_file, assert_same_rows, copy_tables, points_table, read_input, read_report
 
 
+TWO_LAYERS = [Dense("hidden", ["features"], 16, "relu"), Dense("output", ["hidden"], 1)]
+
+
+@pytest.fixture(scope="module")
+def quadrants(spark):
+    points = np.random.default_rng(5).uniform(-1, 1, (2000, 2))
+    return points_table(spark, points, label=(points.prod(axis=1) > 0).astype(np.int32))
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(4)
     layers = [
-        SequenceReader("text", ["ids"], 3, vocabulary=9, dimensions=4, filters=5, window=3, pool=2),
+        Dense("text", ["terms"], 3, "sigmoid"),
         Dense("side", ["numbers"], 3, "relu"),
-        Dense("hidden", ["text", "side", "numbers"], 4, "tanh", l2=0.1, dropout=0.3),
+        Dense("hidden", ["text", "side", "numbers"], 4, "tanh"),
         Dense("output", ["hidden", "side"], 1),
     ]
-    widths = [11, 2, 8, 7]
-    weights = [
-        [rng.normal(size=w.shape) / 2 for w in layer.initial_weights(n, rng)] for layer, n in zip(layers, widths)
-    ]
-    inputs, labels = {"ids": rng.integers(8, size=(6, 11)) * 1.0, "numbers": rng.normal(size=(6, 2))}, np.arange(6) % 2
+    weights = [rng.normal(size=(width + 1, layer.units)) / 2 for layer, width in zip(layers, [11, 2, 8, 7])]
+    inputs, labels = {"terms": rng.normal(size=(6, 11)), "numbers": rng.normal(size=(6, 2))}, np.arange(6) % 2
 
     def loss() -> float:
-        chances, _ = propagate(layers, weights, inputs, np.random.default_rng(0))
-        return -np.log(np.where(labels, chances, 1 - chances)).mean() + 0.1 * (weights[2][0] ** 2).sum()
-
-    gradients = propagate(layers, weights, inputs, np.random.default_rng(0))[1](labels)
-    for array, (rows, gradient) in zip(chain(*weights), chain(*gradients), strict=True):
-        direction, before = rng.normal(size=array.shape), loss()
-        array += 1e-7 * direction
-        assert (loss() - before) / 1e-7 == pytest.approx((direction[rows] * gradient).sum(), abs=1e-5)
-        array -= 1e-7 * direction
+        log_odds = outputs(layers, weights, inputs)["output"][:, 0]
+        return (np.logaddexp(0, log_odds) - labels * log_odds).sum()
 
+    for matrix, gradient in zip(weights, loss_gradients(layers, weights, outputs(layers, weights, inputs), labels)):
+        direction, before = rng.normal(size=matrix.shape), loss()
+        matrix += 1e-7 * direction
+        assert (loss() - before) / 1e-7 == pytest.approx((direction * gradient).sum(), abs=1e-5)
+        matrix -= 1e-7 * direction
 
-def test_training_stops_after_its_patience_and_restores_the_best_weights(spark):
-    points = np.random.default_rng(5).uniform(-1, 1, (2000, 2))
-    table = points_table(spark, points, label=(points.prod(axis=1) > 0).astype(np.int32))
-    layers = [Dense("hidden", ["features"], 16, "relu"), Dense("output", ["hidden"], 1)]
-    model = Network.of(layers, patience=12, learning_rate=0.01).fit(table)
 
+@pytest.mark.parametrize(
+    "network",
+    [
+        BranchNetwork.of(TWO_LAYERS, patience=12, learning_rate=0.1),
+        Perceptron(units=16, patience=3, steps_per_round=25),
+    ],
+    ids=["branches", "perceptron"],
+)
+def test_training_stops_after_its_patience_and_restores_the_best_weights(quadrants, network):
+    model = network.fit(quadrants)
     history = model.history().toPandas().set_index("round_no")
     best = history.index[history.restored].item()
-    assert history.index.tolist() == list(range(1, best + 13)) and history.index[history.improved].max() == best
-    scores = model.transform(table.where(random_fraction("row_id", purpose="validation") < 0.2)).toPandas()
+    assert history.index.tolist() == list(range(1, best + network.settings.patience + 1))
+    assert history.index[history.improved].max() == best
+    scores = model.transform(quadrants.where(random_fraction("row_id", purpose="validation") < 0.2)).toPandas()
     assert ((scores.probability > 0.5) == scores.label).mean() == history.validation_accuracy[best] > 0.95
-    assert Network.of(layers, max_rounds=3).fit(table).history().count() == 3
+
+
+@pytest.mark.parametrize(
+    "network", [BranchNetwork.of(TWO_LAYERS, max_rounds=3), Perceptron(max_rounds=3)], ids=["branches", "perceptron"]
+)
+def test_weights_do_not_depend_on_how_the_rows_are_partitioned(quadrants, network):
+    usual, repartitioned = network.fit(quadrants), network.fit(quadrants.repartition(7))
+    assert usual.history().count() == 3
+    np.testing.assert_allclose(repartitioned.weights()[0], usual.weights()[0], atol=1e-7)
 
 
 @pytest.mark.parametrize("name", ["dense_network", "branch_network", "sequence_network"])
@@ -70,8 +86,9 @@ def test_networks_learn_and_score_alike_when_reloaded(spark, medium_dir, tmp_pat
         assert_same_rows(networks.score_saved_network(spark, str(tmp_path)).drop("prediction").toArrow(), expected)
 
 
-def test_the_history_ends_fifty_rounds_after_the_last_improvement(spark, small_dir):
-    history = networks.network_early_stopping(spark, small_dir).toPandas().set_index("round_no").sort_index()
+def test_the_history_ends_fifty_rounds_after_the_last_improvement(spark, large_dir):
+    history = networks.network_early_stopping(spark, large_dir).toPandas().set_index("round_no").sort_index()
     assert len(history) == history.index[history.restored].item() + 50
     best_before = history.validation_accuracy.where(history.improved).ffill().shift(fill_value=-1)
     assert history.improved.equals(history.validation_accuracy - best_before > 0.001)
+    assert history.validation_accuracy[history.restored].item() > 0.65

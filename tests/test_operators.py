@@ -117,7 +117,7 @@ def test_a_much_wanted_block_is_met_in_many_tiles_and_tasks(spark):
     def sizes(tile, block):
         return pa.table({"rows": [tile.num_rows], "stored": [block.num_rows]})
 
-    tiles = apply_in_tiles(rows, stored, "id", sizes, StructType.fromDDL("rows bigint, stored bigint"), 100)
+    tiles = apply_in_tiles(rows, stored, "id", sizes, StructType.fromDDL("rows bigint, stored bigint"), 50, 100)
     tiles = tiles.withColumn("task", F.spark_partition_id()).toPandas()
     assert tiles.rows.sum() == 3000 and tiles.rows.max() < 150 and (tiles.stored == 2).all()
     assert tiles.groupby("task").rows.sum().max() < 500
@@ -192,3 +192,18 @@ def test_cleaning_steps_run_in_the_callers_order(spark):
     steps = {"cut": lambda value: F.left(value, F.lit(2)), "trimmed": F.trim}
     assert rows_of(text.clean_in_steps(table, "text", steps)) == [(" ab ", " a", "a")]
     assert rows_of(text.clean_in_steps(table, "text", dict(reversed(steps.items())))) == [(" ab ", "ab", "ab")]
+
+
+def test_sketched_medians_take_weights_of_any_size(spark):
+    rng = np.random.default_rng(7)
+    values = rng.random(3000)
+    weights = (1 + 10**6 * values**4 * rng.random(3000)).astype(np.int64)
+    table = spark.createDataFrame(pd.DataFrame({"key": 1, "x": values, "weight": weights}))
+    found = entities.sketch_medians(table, "key", ["x"], "weight", int(weights.max()), 1_000).first()
+    assert found.n == weights.sum()
+    assert weights[values < found.x_median].sum() / found.n == pytest.approx(0.5, abs=0.007)
+
+
+def test_rows_with_a_few_copies_keep_their_chance_of_being_sampled(spark):
+    sample = sampling.sample_fraction(spark.range(200_000).select((F.col("id") % 20_000).alias("x")), 0.01).toPandas()
+    assert len(sample) == pytest.approx(2_000, rel=0.1) and sample.x.value_counts().max() <= 2

@@ -1,13 +1,16 @@
 """Streams reach the batch results through several batches, a stop in the middle of one, and late files."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelwise.jobs import classification, segments_sql, users_sql
 from reelwise.runtime import literal_table
+from reelwise.sources.tables import read_table, write_table
 from reelwise.streaming import jobs, jobs_sql
 from reelwise.streaming.sinks import BatchTable
 from tests.support import add_file, archive, assert_same_rows, copy_tables, movie, newest, read_input, rows_of, run_sql
@@ -61,12 +64,26 @@ def test_a_table_that_is_one_file_can_be_streamed(spark, small_dir):
     assert_same_rows(jobs.stream_model_metrics(spark, small_dir).toArrow(), run_sql(jobs_sql.RUN_METRICS, small_dir))
 
 
-def test_a_batch_rewrites_only_the_users_it_names(spark, small_dir, tmp_path):
+def test_a_stored_table_can_be_streamed_until_it_is_replaced(spark, small_dir, tmp_path):
+    folder, ratings = str(tmp_path), read_table(spark, small_dir, "ratings")
+    write_table(ratings, folder, "ratings")
+    expected = run_sql(jobs_sql.MONTHLY_RATING_DISTRIBUTION, small_dir)
+    assert_same_rows(jobs.stream_rating_distribution(spark, folder, folder).toArrow(), expected)
+    write_table(ratings, folder, "ratings")
+    with pytest.raises(ValueError, match="was replaced"):
+        jobs.stream_rating_distribution(spark, folder, folder)
+
+
+def test_a_batch_reads_only_the_bucket_and_rewrites_only_the_user_it_names(spark, small_dir, tmp_path):
     copy_tables(small_dir, tmp_path, "movies", "ratings")
     user = jobs.stream_user_profiles(spark, str(tmp_path), str(tmp_path)).first().user_id
     add_file(tmp_path, "ratings", [{"user_id": user, "movie_id": -1, "rated_at": datetime(2021, 1, 1)}])
+    history = tmp_path.glob("rating_history/**/*.parquet")
+    others = [path for path in history if user not in pq.read_table(path)["user_id"].to_pylist()]
+    # The damage is made up: reading any other bucket would now fail.
+    assert [path.write_bytes(b"damaged") for path in others]
     jobs.stream_user_profiles(spark, str(tmp_path), str(tmp_path))
-    changes = spark.read.parquet(str(newest(tmp_path / "current_user_profiles" / "1.changes")))
+    changes = spark.read.parquet(str(newest(tmp_path / "current_user_profiles" / "1")))
     assert rows_of(changes.select("user_id")) == [(user,)]
 
 
@@ -106,13 +123,21 @@ def test_streamed_movies_get_the_batch_scores(spark, monkeypatch, small_dir, tmp
     assert rows_of(run()) == expected
 
 
-def test_a_full_copy_supersedes_earlier_batches_and_unfinished_writes_are_ignored(spark, tmp_path):
-    table = BatchTable(str(tmp_path), "key int, version int", ["key"], full_every=2)
+@pytest.mark.parametrize(
+    ("merging", "values"), [({}, [3]), ({"summed": "value"}, [6]), ({"precedence": ()}, [0, 1, 2, 3])], ids=str
+)
+def test_buckets_are_compacted_one_at_a_time_and_unfinished_writes_are_ignored(spark, tmp_path, merging, values):
+    table = BatchTable(str(tmp_path), "key long, value long", ["key"], buckets=2, max_parts=2, **merging)
     assert table.read(spark).count() == 0
     for batch_no in (0, 1, 2, 2, 3):
-        table.write(literal_table(spark, [(0, batch_no), (batch_no + 1, batch_no)], table.schema), batch_no)
-    (tmp_path / "4.full" / "version-000001").mkdir(parents=True)
+        table.write(literal_table(spark, [(key, batch_no) for key in range(8)], table.schema), batch_no)
+    (tmp_path / "4" / "version-000001" / "bucket_of_2=0" / "whole=true").mkdir(parents=True)
     current = table.read(spark)
-    assert rows_of(current) == [(0, 3), (1, 0), (2, 1), (3, 2), (4, 3)]
-    folders_read = {tuple(path.split("/")[-3:-1]) for path in current.inputFiles()}
-    assert folders_read == {("2.full", "version-000002"), ("3.changes", "version-000001")}
+    assert rows_of(current) == [(key, value) for key in range(8) for value in values]
+    assert {"/".join(path.split("/")[-5:-1]) for path in current.inputFiles()} == {
+        "2/version-000002/bucket_of_2=0/whole=true",
+        "3/version-000001/bucket_of_2=0/whole=false",
+        "3/version-000001/bucket_of_2=1/whole=true",
+    }
+    with pytest.raises(ValueError, match="started with 2 buckets"):
+        replace(table, buckets=3).read(spark)
