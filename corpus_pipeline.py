@@ -56,7 +56,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 1,024 token ids with boundary records. A null or empty text leaves its end id."""
+    """Pack every row into sequences of 1,024 ids with boundary records. A null or empty text leaves its end id."""
     return pack_sequences(docs, token_ids("text", tokenizer_path(PACKING_TOKENIZER)))
 
 

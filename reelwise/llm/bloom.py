@@ -62,7 +62,8 @@ def _build(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.Recor
         np.bitwise_or.at(once, words, masks)
     for start in range(0, n_words, SEGMENT_WORDS):
         segment = slice(start, start + SEGMENT_WORDS)
-        yield pa.record_batch({"start": [start], "once": [once[segment].tobytes()], "twice": [twice[segment].tobytes()]})
+        filters = {"once": [once[segment].tobytes()], "twice": [twice[segment].tobytes()]}
+        yield pa.record_batch({"start": [start], **filters})
 
 
 def _merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

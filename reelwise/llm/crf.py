@@ -12,6 +12,9 @@ import numpy as np
 from reelwise.matrices import row_slices
 
 NEIGHBOURS = (-2, -1, 0, 1, 2)
+# How strongly the weights of each neighbour are penalised. With few examples, a token's own features should decide.
+NEIGHBOUR_PENALTIES = np.array([30, 10, 1, 10, 30])[:, None, None]
+TRANSITION_PENALTY = 100
 MARGIN = max(map(abs, NEIGHBOURS))
 
 
@@ -40,7 +43,9 @@ class ChainCrf:
     transitions: np.ndarray
 
     @classmethod
-    def fit(cls, chains: Chains, labels: np.ndarray, n_labels: int, steps: int = 80, penalty: float = 0.03) -> "ChainCrf":
+    def fit(
+        cls, chains: Chains, labels: np.ndarray, n_labels: int, steps: int = 80, penalty: float = 0.02
+    ) -> "ChainCrf":
         """Maximise the penalised likelihood of the labels by `steps` full-batch steps of Adam."""
         names = sorted({name for own in chains.features for name in own} | {"edge"})
         weights, transitions = np.zeros((len(NEIGHBOURS), len(names) + 1, n_labels)), np.zeros((n_labels, n_labels))
@@ -56,10 +61,14 @@ class ChainCrf:
             scores = _emissions(model._type_scores(features), types, places)
             excess, pairs = marginals(scores, chains.lengths, transitions)
             excess[np.arange(len(labels)), labels] -= 1
+            # The margins between chains are background for certain.
             pairs[0, 0] += seen_pairs.sum() - pairs.sum()
             by_type = [_sum_by(types[places + offset], excess, len(features)) for offset in NEIGHBOURS]
             by_feature = [_sum_by(features.ravel(), x.repeat(features.shape[1], 0), len(names) + 1) for x in by_type]
-            gradients = np.array(by_feature) + penalty * weights, pairs - seen_pairs + 100 * penalty * transitions
+            gradients = (
+                np.array(by_feature) + penalty * NEIGHBOUR_PENALTIES * weights,
+                pairs - seen_pairs + penalty * TRANSITION_PENALTY * transitions,
+            )
             for values, gradient, (mean, square) in zip((weights, transitions), gradients, moments):
                 mean += 0.1 * (gradient - mean)
                 square += 0.1 * (gradient**2 - square)

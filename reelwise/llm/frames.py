@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.runtime import folder_or_new
+from reelwise import runtime
 
 MAX_BROADCAST_KEYS = 200_000
 BATCH_BYTES = 2**21
@@ -20,14 +20,13 @@ def store(df: DataFrame) -> DataFrame:
 
     Nothing reads the shuffles behind a stored table again, so Spark is told to free them at once.
     """
-    spark = df.sparkSession
-    path, before = folder_or_new(spark, None), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP_SETTING)
+    conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        df.write.parquet(path, compression="zstd")
+        return runtime.store(df)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
-    return spark.read.schema(df.schema).parquet(path)
+        conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def unused_name(df: DataFrame, name: str) -> str:

@@ -45,7 +45,8 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
 def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's text counts, and whether the base rule and its group's thresholds keep it."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judge_documents(read_documents(spark, input_dir)).select("doc_id", *counts, "base_failed", "kept", "broken_rules")
+    verdicts = judge_documents(read_documents(spark, input_dir))
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "broken_rules")
 
 
 def bpe_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -65,7 +66,7 @@ def warc_round_trip(spark: SparkSession, input_dir: str, archive_dir: str | None
     folder = folder_or_new(spark, archive_dir)
     write_archive(spread(read_table(spark, input_dir, "pages")), folder)
     records = read_archive(spark, folder)
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def nearest_embeddings(spark: SparkSession, input_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
@@ -89,7 +90,7 @@ def personal_data_spans(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per document: pattern matches by kind and their SHA-256, and all spans of personal data as kind:start:end."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     def count_of(kind: str) -> Column:
         return F.size(F.filter(matches, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -137,8 +138,9 @@ def quality_scores(spark: SparkSession, input_dir: str, min_score: float = 0.3)
     ranked = features.select("doc_id", model.strength().alias("strength"))
 
     corpus = StrengthDistribution.of(ranked)
-    bad, good = (StrengthDistribution.of(ranked.join(labels.where(f"label = {x}"), "doc_id", "left_semi")) for x in (0, 1))
-    score = quality_ranker.quality_score(F.col("strength"), corpus.cutoff(corpus.separating_share(good, bad)), min_score)
+    by_label = (ranked.join(labels.where(F.col("label") == label), "doc_id", "left_semi") for label in (1, 0))
+    cutoff = corpus.cutoff(corpus.separating_share(*map(StrengthDistribution.of, by_label)))
+    score = quality_ranker.quality_score(F.col("strength"), cutoff, min_score)
     predicted = (score >= min_score).cast("int")
     return ranked.select("doc_id", held_out.alias("held_out"), score.alias("score"), predicted.alias("predicted"))
 

@@ -47,14 +47,16 @@ class LanguageModel:
         Each task sums its own rows first. The model has a fixed size per language, and at most `MAX_LANGUAGES`.
         """
         labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), clean_text("text").alias("text"))
-        names = sorted(row.lang for row in collect_at_most(labelled.select("lang").distinct(), MAX_LANGUAGES, "languages"))
+        listed = collect_at_most(labelled.select("lang").distinct(), MAX_LANGUAGES, "languages")
+        names = sorted(name for (name,) in listed)
         partial_counts = labelled.mapInArrow(partial(_count, languages=names), "cell long, n double")
         totals = partial_counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
         counts = np.zeros((len(names), N_FEATURES))
         counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
 
         has_words = counts[:, N_GRAMS:].any(axis=1)
-        grams, scripts = (part / part.sum(axis=1, keepdims=True) for part in np.split(counts[has_words], [N_GRAMS], axis=1))
+        parts = np.split(counts[has_words], [N_GRAMS], axis=1)
+        grams, scripts = (part / part.sum(axis=1, keepdims=True) for part in parts)
         candidates = scripts >= MIN_SCRIPT_SHARE
         return cls(
             tuple(name for name, is_learned in zip(names, has_words) if is_learned),
@@ -99,7 +101,7 @@ class LanguageModel:
         return struct_of(
             lang=names.take(np.where(n_words > 0, main, len(self.languages))),
             score=probability * votes.max(axis=1) / n_words.clip(min=1),
-            spans=pa.ListArray.from_arrays(text_of[opens].searchsorted(np.arange(len(texts) + 1)).astype(np.int32), spans),
+            spans=pa.ListArray.from_arrays(text_of[opens].searchsorted(np.arange(len(texts) + 1)), spans),
         )
 
     def _word_scores(self, spelled: "_Spelled") -> np.ndarray:
@@ -163,7 +165,8 @@ def _count(batches: Iterator[pa.RecordBatch], languages: list[str]) -> Iterator[
     counts = np.zeros((len(languages), N_FEATURES))
     for batch in batches:
         for language in batch["lang"].unique():
-            own, texts = counts[languages.index(language.as_py())], batch["text"].filter(pc.equal(batch["lang"], language))
+            own = counts[languages.index(language.as_py())]
+            texts = batch["text"].filter(pc.equal(batch["lang"], language))
             for rows in byte_slices(texts, SCORE_BYTES // 4):
                 ids, vocabulary = Words(texts[rows]).encode()
                 spelled = _Spelled(vocabulary)

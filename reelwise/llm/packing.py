@@ -89,7 +89,8 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, whole: bool) -> Iterato
         data, block_edges = flat_bytes(batch["ids"])
         block_edges = block_edges // ID_TYPE.itemsize
         shifts = batch["start"].to_numpy() - block_edges[:-1]
-        inner = [np.arange(a + -(a + shift) % length, b, length) for a, b, shift in zip(block_edges, block_edges[1:], shifts)]
+        first_cuts = block_edges[:-1] + -batch["start"].to_numpy() % length
+        inner = [np.arange(first, end, length) for first, end in zip(first_cuts, block_edges[1:])]
         window_edges = np.union1d(block_edges, np.concatenate(inner))
         doc_tokens = batch["doc_tokens"].flatten().to_numpy()
         doc_edges = offsets_of(doc_tokens)

@@ -79,7 +79,8 @@ class PiiTagger:
 
         def kernel(texts: pa.Array) -> pa.Array:
             found = enumerate(self.find(texts))
-            return pa.array([_masked(texts[row].as_py(), spans) if spans else None for row, spans in found], pa.string())
+            masked = [_masked(texts[row].as_py(), spans) if spans else None for row, spans in found]
+            return pa.array(masked, pa.string())
 
         return F.coalesce(map_values(kernel, "string", clean_text(text)), text)
 
@@ -105,7 +106,8 @@ class PiiTagger:
         opens, closes = ~continues, ~np.roll(continues, -1)
         first_bytes, last_bytes = words.starts[marked[opens]], words.ends[marked[closes]]
         starts = words.code_point_offsets(first_bytes, rows[opens])
-        for row, kind, start, first, last in np.column_stack([rows[opens], kinds[opens], starts, first_bytes, last_bytes]).tolist():
+        spans = np.column_stack([rows[opens], kinds[opens], starts, first_bytes, last_bytes])
+        for row, kind, start, first, last in spans.tolist():
             spelled = words.data[first:last].tobytes().decode().rstrip(CLOSING_MARKS)
             value = spelled.lstrip(OPENING_MARKS)
             if value and is_plausible(self.kinds[kind], value):
@@ -129,12 +131,14 @@ def _features(shape: str, cue: str | None) -> list[str]:
         return ["word", f"cue={cue}"]
     core = shape.lstrip(OPENING_MARKS).rstrip(CLOSING_MARKS)
     brief, classes = re.sub(r"(.)\1++", r"\1", core), "".join(sorted(set(core)))
+    size = min(len(core).bit_length(), 6)
     return [
         "word",
         f"brief={brief if len(brief) <= 12 else 'long'}",
         f"exact={core if 'd' in classes and 'x' not in classes and len(core) <= 24 else 'word'}",
         f"classes={classes}",
-        f"size={classes}{min(len(core).bit_length(), 6)}",
+        f"size={classes}{size}",
+        f"marks={re.sub('[Xxd]', '', classes)}{size}",
         f"ending={shape[-1] if shape[-1] in CLOSING_MARKS else ''}",
     ]
 

@@ -31,7 +31,7 @@ def is_plausible(kind: str, value: str) -> bool:
     digits = re.sub("[^0-9]", "", value)
     match kind:
         case "email":
-            return re.search(r"\w ?(@|\Wat\W) ?[\w-]+( ?\Wdot\W ?|\.)\w", value, re.IGNORECASE) is not None
+            return re.search(r"\S ?(@|\Wat\W) ?[\w-]+( ?\Wdot\W ?|\.)[\w-]", value, re.IGNORECASE) is not None
         case "ip":
             return _is_address(value)
         case "card":

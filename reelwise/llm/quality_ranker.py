@@ -30,7 +30,8 @@ def document_features(docs: DataFrame) -> DataFrame:
     signals = list(ratios(counts).values())
     lengths = [F.log1p(counts["n_words"]), 1 / (1 + counts["n_words"])]
     features = F.array(*map(F.log1p, signals), *(F.log1p(F.sqrt(signal)) for signal in signals), *lengths)
-    return store(docs.select("doc_id", text_counts("text").alias("counts")).select("doc_id", features.alias("features")))
+    measured = docs.select("doc_id", text_counts("text").alias("counts"))
+    return store(measured.select("doc_id", features.alias("features")))
 
 
 def preferences_from_labels(labels: DataFrame, max_per_class: int = 25_000, n_opponents: int = 4) -> DataFrame:
@@ -123,7 +124,7 @@ class StrengthDistribution:
 
 
 def quality_score(strength: Column, cutoff: float, score_at_cutoff: float = 0.5) -> Column:
-    """From 0 to 1: the chance of being preferred to a yardstick, which one at the cutoff beats `score_at_cutoff` of the time."""
+    """From 0 to 1: the chance of being preferred to a yardstick, chosen so that the cutoff gets `score_at_cutoff`."""
     return 1 / (1 + F.exp(cutoff - strength + math.log(1 / score_at_cutoff - 1)))
 
 

@@ -56,7 +56,7 @@ def judge_documents(docs: DataFrame, policy: QualityPolicy = QualityPolicy()) ->
 
 
 def learn_thresholds(docs: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
-    """Rows (scope, n_documents, fences), where scope is a group or a prefix of one and fences maps a signal to its range."""
+    """Rows (scope, n_documents, fences): a group or a prefix of one, and the allowed range of each signal."""
     return _fences(docs.select(_group(policy).alias("group"), text_counts("text").alias("counts")), policy)
 
 

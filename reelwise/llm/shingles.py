@@ -58,7 +58,7 @@ def shingle_profiles(docs: DataFrame, width: int, min_shared_percent: int, block
     the set, and for all but one of a block's equal sets.
     """
     spark = docs.sparkSession
-    rows = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), clean_text("text").alias("text"))
+    rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), clean_text("text").alias("text"))
     total_bytes = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
     n_blocks = max(math.ceil(total_bytes / block_bytes), 2 * spark.sparkContext.defaultParallelism)
     n_buckets, n_tasks = n_blocks // 2, shuffle_tasks(spark)

@@ -6,7 +6,6 @@ lists of a query are then merged up a tree, a bounded number at a time.
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -95,13 +94,13 @@ def _search_tile(block: pa.Table, shard: pa.Table, k: int, exclude_own_id: bool)
     width = pc.max(pc.list_value_length(block["vector"])).as_py() or 0
     queries, candidates = _matrix(block["vector"], width), _matrix(shard["vector"], width)
     query_ids, ids = block["id"].to_numpy(), shard["id"].to_numpy()
-    multiply = partial(_products, candidates=candidates, columns=candidates.T.astype(float), large=_is_large(candidates))
+    columns, large = candidates.T.astype(float), _is_large(candidates)
     barred = np.iinfo(np.int64).min if queries.dtype == np.int64 else -np.inf
 
     k = min(k, len(ids))
     best_scores, best_ids = np.empty((len(queries), k), queries.dtype), np.empty((len(queries), k), np.int64)
     for rows in row_slices(len(queries), SCORES_AT_ONCE // len(ids) + 1) if k else []:
-        scores = multiply(queries[rows])
+        scores = _products(queries[rows], candidates, columns, large)
         if exclude_own_id:
             scores[query_ids[rows, None] == ids] = barred
         chosen = _highest(scores, k)

@@ -18,7 +18,9 @@ def info_record(date: str) -> bytes:
     return _record(fields | {"Content-Type": "application/warc-fields"}, block)
 
 
-def page_record(page_id: int | None, url: str | None, payload: bytes, original: dict | None, date: str) -> tuple[str, bytes]:
+def page_record(
+    page_id: int | None, url: str | None, payload: bytes, original: dict | None, date: str
+) -> tuple[str, bytes]:
     """The identifier and bytes of a response, or of a revisit if the `original` page_id and url are given."""
     digest = hashlib.sha1(payload).digest()
     record_id = _record_id(page_id, url, digest)
