@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 100_000
+# A scan holds up to a whole row group of very wide rows in memory.
+ROW_GROUP_BYTES = 2**24
 
 _setup_lock = threading.Lock()
 
@@ -50,7 +52,8 @@ def materialize(df: DataFrame) -> DataFrame:
 def store(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like `materialize`, but as Parquet: compressed, and later reads skip unneeded columns and partitions."""
     path = folder_or_new(df.sparkSession, None)
-    df.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
+    writer = df.write.option("parquet.block.size", ROW_GROUP_BYTES)
+    writer.parquet(path, partitionBy=list(partition_by), compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
