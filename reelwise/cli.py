@@ -11,6 +11,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,23 +20,30 @@ from reelwise.session import build_session
 from reelwise.sources.tables import write_table
 from reelwise.streaming import jobs as streaming_jobs
 
+type Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every batch and streaming job by name."""
-    modules = [import_module(f"{jobs.__name__}.{found.name}") for found in pkgutil.iter_modules(jobs.__path__)]
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that these modules define, by name."""
     return {
         name: job
-        for module in [*modules, streaming_jobs]
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def all_jobs() -> Jobs:
+    """Every batch and streaming job on movies, by name."""
+    modules = [import_module(f"{jobs.__name__}.{found.name}") for found in pkgutil.iter_modules(jobs.__path__)]
+    return jobs_in(*modules, streaming_jobs)
+
+
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser("reelwise", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (offered or all_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("--output-dir", required=True, help="where results are stored")
@@ -52,13 +60,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
     """Run a job. One that stores nothing itself has its result stored under the job's name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(offered).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reelwise").setLevel(logging.INFO)
     name = options.pop("job")
-    job, spark = all_jobs()[name], build_session()
+    job, spark = (offered or all_jobs())[name], build_session()
     if "output_dir" in inspect.signature(job).parameters:
         job(spark, **options)
     else:

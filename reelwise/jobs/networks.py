@@ -19,7 +19,7 @@ from reelwise.sources.models import save_model
 from reelwise.sources.tables import read_table, write_table
 
 SEQUENCE_PATIENCE = 3
-SEQUENCE_STEPS_PER_ROUND = 25
+SEQUENCE_STEPS_PER_ROUND = 15
 
 
 def train_dense_network(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -35,6 +35,8 @@ ROWS_PER_TASK = 5_000
 # MLlib sends all trees of a fit to every task at every level, so a forest is grown in parts of about this size.
 TREE_ROWS_PER_FIT = 120_000
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+SAVED_NODES = """treeID int, nodeData struct<id: int, impurityStats: array<double>, leftChild: int, rightChild: int,
+    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
 
 
 @dataclass(frozen=True)
@@ -141,7 +143,7 @@ def _grow(rows: DataFrame, shape: ForestShape, first_tree: int, seed: int) -> Da
     learner.fit(rows).save(path)
     node = F.col("nodeData")
     size = node["impurityStats"][0] + node["impurityStats"][1]
-    return rows.sparkSession.read.parquet(f"{path}/data").select(
+    return rows.sparkSession.read.schema(SAVED_NODES).parquet(f"{path}/data").select(
         F.lit(shape.family).alias("family"),
         (F.col("treeID") + first_tree).alias("tree"),
         node["id"].alias("node"),

@@ -86,7 +86,8 @@ class Perceptron(NetworkTrainer):
     """MLlib's perceptron with one hidden layer, on the column `features`. A round starts where the last ended."""
 
     units = Setting("the number of hidden units", 100)
-    steps_per_round = Setting("L-BFGS steps in a round, each at least one pass over the rows", 4)
+    steps_per_round = Setting("L-BFGS steps in a round, each at least one pass over the rows", 3)
+    first_steps = Setting("steps in the first round, which must get random weights off their plateau", 25)
 
     @property
     def layers(self) -> list[Dense]:
@@ -95,9 +96,7 @@ class Perceptron(NetworkTrainer):
     def _rounds(self, rows: DataFrame) -> Iterator[_Round]:
         own, rows = self.settings, materialize(rows.withColumn("features", array_to_vector(F.col("features"))))
         width = len(rows.first().features)
-        learner = MultilayerPerceptronClassifier(
-            layers=[width, own.units, 2], maxIter=own.steps_per_round, seed=own.seed
-        )
+        learner = MultilayerPerceptronClassifier(layers=[width, own.units, 2], maxIter=own.first_steps, seed=own.seed)
         learner.setRawPredictionCol("").setProbabilityCol("")
         right = (F.col("prediction") == F.col("label")).cast("int")
         accuracies = F.avg(F.when(~F.col("held_out"), right)), F.avg(F.when(F.col("held_out"), right))
@@ -105,7 +104,7 @@ class Perceptron(NetworkTrainer):
         fitted = train()
         while True:
             weights, measured = fitted.weights, fitted.transform(rows).agg(*accuracies)
-            learner.setInitialWeights(weights)
+            learner.setInitialWeights(weights).setMaxIter(own.steps_per_round)
             (accuracy,), fitted = concurrently(rows.sparkSession, measured.collect, train)
             hidden, output = np.split(weights.toArray(), [(width + 1) * own.units])
             # The log-odds of class 1 are the difference of the two softmax inputs.

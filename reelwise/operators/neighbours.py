@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -67,8 +68,9 @@ def nearest_neighbours(
     points, n_points = _trim_copies(points, point_key, k)
     # With this few points an index saves an exact search nothing. The result is the same either way.
     if n_points == 0 or (recall >= 1 and n_points <= 2 * block_rows):
-        halves = points.withColumn("block", random_bucket(point_key, 2, purpose="block"))
-        return search.best(search.scan(queries.withColumn("block", each_number_below(2)), halves))
+        halves = points.withColumns({"block": random_bucket(point_key, 2, purpose="block"), "cell": F.lit(0)})
+        visits = queries.withColumn("block", each_number_below(2)).withColumn("cells", F.lit([0]))
+        return search.best(search.scan(visits, halves))
 
     index = CellIndex.build(points, n_points, point_key, block_rows)
     return search.exact(queries, index) if recall >= 1 else search.approximate(queries, index, recall)
@@ -99,50 +101,64 @@ class _Search:
     p: int
 
     def exact(self, queries: DataFrame, index: CellIndex) -> DataFrame:
-        homed = materialize(queries.withColumn("home", index.nearest_cells(1, self.k)))
-        at_home = materialize(self.best(self.scan(index.visits(homed, "home"), index.blocks)))
+        homed = materialize(queries.withColumn("cells", index.nearest_cells(1, self.k)))
+        at_home = materialize(self.best(self.scan(index.visits(homed), index.blocks)))
         limits = at_home.where(F.col("rank") == self.k).select(self.key, "distance")
         limited = homed.join(limits, self.key, "left").withColumn("reach", F.coalesce("distance", "reach"))
-        others = F.array_except(index.cells_within(F.col("reach"), self.p), "home")
-        elsewhere = self.scan(index.visits(materialize(limited.withColumn("others", others)), "others"), index.blocks)
+        others = F.array_except(index.cells_within(F.col("reach"), self.p), "cells")
+        elsewhere = self.scan(index.visits(materialize(limited.withColumn("cells", others))), index.blocks)
         return self.best(at_home.drop("rank").unionByName(elsewhere))
 
     def approximate(self, queries: DataFrame, index: CellIndex, recall: float) -> DataFrame:
         cells = index.nearest_cells(self._cells_needed(queries, index, recall), self.k)
-        return self.best(self.scan(index.visits(materialize(queries.withColumn("near", cells)), "near"), index.blocks))
+        return self.best(self.scan(index.visits(materialize(queries.withColumn("cells", cells))), index.blocks))
 
     def _cells_needed(self, queries: DataFrame, index: CellIndex, recall: float) -> int:
         """How many of a query's nearest cells hold `recall` of its true neighbours, on a trial sample."""
         hits = np.zeros(len(index.centres))
         trial = sample_exactly(queries, self.key, TRIAL_QUERIES)
         trial = materialize(trial.withColumn("cells", index.nearest_cells(len(hits), self.k)))
-        blocks = index.blocks.withColumn("neighbour_cell", index.cell_of_block())
-        found = self.best(self.scan(index.visits(trial, "cells"), blocks)).join(trial, self.key)
+        blocks = index.blocks.withColumn("neighbour_cell", F.col("cell"))
+        found = self.best(self.scan(index.visits(trial), blocks)).join(trial, self.key)
         for position, n in count_rows(found, F.array_position("cells", F.col("neighbour_cell"))).collect():
             hits[position - 1] = n
         return int(np.searchsorted(hits.cumsum(), recall * hits.sum())) + 1
 
     def scan(self, visits: DataFrame, blocks: DataFrame) -> DataFrame:
-        """For each visit, the block's `k` nearest points, as far as they are within the query's `reach`."""
+        """For each visit, the `k` nearest points in its `cells`, as far as they are within the query's `reach`."""
         key, k, p = self.key, self.k, self.p
-        carried = blocks.drop("block", "features").schema
+        carried = blocks.drop("block", "cell", "features").schema
         schema = StructType([visits.schema[key], *carried]).add("distance", "double")
 
         def kernel(queries: pa.Table, block: pa.Table) -> pa.Table:
             block = block.sort_by(f"neighbour_{key}")
-            positions, distances = k_nearest(to_matrix(queries["features"]), to_matrix(block["features"]), k, p)
-            within = distances <= queries["reach"].to_numpy()[:, None]
+            positions, distances = _nearest_in_cells(queries, block, k, p)
+            within = np.isfinite(distances) & (distances <= queries["reach"].to_numpy()[:, None])
             found = block.select(carried.names).take(positions[within])
             found = found.append_column(key, queries[key].take(within.nonzero()[0]))
             return found.append_column("distance", pa.array(distances[within]))
 
-        visits = visits.select(key, "features", "reach", "block")
+        visits = visits.select(key, "features", "reach", "block", "cells")
         return apply_in_tiles(visits, blocks, key, kernel, schema, QUERIES_PER_TILE, BLOCK_ROWS)
 
     def best(self, found: DataFrame) -> DataFrame:
         return top_k(found, ["distance", f"neighbour_{self.key}"], self.k, [self.key])
 
 
+def _nearest_in_cells(queries: pa.Table, block: pa.Table, k: int, p: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like `k_nearest`, but each query meets only its `cells`. Missing points are at an infinite distance."""
+    features, points, cell_of = to_matrix(queries["features"]), to_matrix(block["features"]), block["cell"].to_numpy()
+    wanted, by = pc.list_flatten(queries["cells"]).to_numpy(), pc.list_parent_indices(queries["cells"]).to_numpy()
+    positions, distances = np.zeros((len(features), k), np.int64), np.full((len(features), k), np.inf)
+    for cell in np.unique(wanted):
+        rows, members = by[wanted == cell], np.flatnonzero(cell_of == cell)
+        nearest, gaps = k_nearest(features[rows], points[members], k, p)
+        so_far = np.hstack([positions[rows], members[nearest]]), np.hstack([distances[rows], gaps])
+        best = np.lexsort(so_far)[:, :k]
+        positions[rows], distances[rows] = (np.take_along_axis(values, best, axis=1) for values in so_far)
+    return positions, distances
+
+
 def _trim_copies(points: DataFrame, key: str, k: int) -> tuple[DataFrame, int]:
     """The points, less any copies beyond a point's first `k`, which cannot be among the nearest; and their number."""
     digest = F.xxhash64("features")

@@ -44,6 +44,12 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     log.info("Stored %s", folder)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and authority that Spark reads it under, for tools that have other defaults."""
+    file_system, location = _locate(spark, str(path))
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob, in order."""
     file_system, location = _locate(spark, pattern)

@@ -138,6 +138,17 @@ def test_a_forest_needs_rows(spark):
         Forest().fit(points_table(spark, [[0]], label=np.array([1])).limit(0))
 
 
+def test_forests_recall_both_classes(spark, medium_dir):
+    result = classification.forest_classifier(spark, medium_dir).toPandas()
+    for (_, split), scores in result.groupby(["tuning", "split"]):
+        assert brute_force.balanced_accuracy(scores) > {"train": 0.85, "test": 0.62}[split]
+
+
+def test_neighbours_beat_chance_on_a_large_cohort(spark, large_dir):
+    for _, scores in classification.knn_classifier(spark, large_dir).toPandas().groupby("tuning"):
+        assert brute_force.balanced_accuracy(scores) > 0.58
+
+
 def test_held_out_rows_do_not_shape_the_forest(spark, small_dir, tmp_path):
     movies = read_input(small_dir, "movies").to_pylist()
     held_out = set(run_sql(f"{sampling_sql.TRAINING_COHORT} WHERE split = 'test'", small_dir)["row_id"].to_pylist())
@@ -216,7 +227,7 @@ def test_trained_classifiers_are_compared_from_their_score_log(spark, medium_dir
     np.testing.assert_allclose(result[metrics.value.columns], metrics.value)
     areas = run_sql(evaluation_sql.ROC_CURVES, tmp_path / "copy").to_pandas().groupby(by).auc.max()
     np.testing.assert_allclose(result.roc_auc, areas.reindex(result.index))
-    assert areas.min() > 0.55 and areas[:, :, "logistic"].min() > 0.7 and result.auc["tfidf", :, "knn"].min() > 0.58
+    assert areas.min() > 0.55 and areas[:, :, "logistic"].min() > 0.7
     assert len(read_report(tmp_path, "confusion_matrices")) == 32 and (tmp_path / "model_comparison.csv").exists()
 
 
