@@ -6,17 +6,16 @@ systems, each attempt under fresh names. Spark commits the index, so only what i
 archive, and a bundle left by a lost executor is never read.
 """
 
-import os
+import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -25,6 +24,7 @@ from reelwise.llm.frames import byte_slices, look_up
 from reelwise.llm.seekable import BundleReader, BundleWriter
 from reelwise.llm.warc_records import info_record, page_record, parse_page_record
 from reelwise.runtime import shuffle_tasks
+from reelwise.sources.folders import full_uri
 from reelwise.sources.tables import read_table, write_table
 
 INDEX_TABLE = "record_index"
@@ -68,7 +68,7 @@ def write_archive(
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
     write = partial(
         _write_bundles,
-        folder=_absolute(folder),
+        folder=full_uri(pages.sparkSession, folder),
         date=datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"),
         frame_bytes=frame_bytes,
         frames_per_bundle=frames_per_bundle,
@@ -87,7 +87,7 @@ def read_archive(spark: SparkSession, folder: str, record_ids: DataFrame | None
     wanted = index if record_ids is None else index.join(record_ids.select("record_id"), "record_id", "left_semi")
     places = wanted.select("bundle", "frame", "offset", "length").repartition(shuffle_tasks(spark), "bundle", "frame")
     in_file_order = places.sortWithinPartitions("bundle", "frame", "offset")
-    return in_file_order.mapInArrow(partial(_read_records, folder=_absolute(folder)), from_arrow_schema(RECORDS))
+    return in_file_order.mapInArrow(partial(_read_records, folder=full_uri(spark, folder)), from_arrow_schema(RECORDS))
 
 
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
@@ -133,10 +133,6 @@ def _read_records(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa
                 yield pa.RecordBatch.from_pylist(list(map(parse_page_record, records)), RECORDS)
 
 
-def _absolute(folder: str) -> str:
-    return str(folder) if urlsplit(str(folder)).scheme else os.path.abspath(folder)
-
-
 def _bundle_directory(folder: str) -> tuple[FileSystem, str]:
-    file_system, path = FileSystem.from_uri(folder) if urlsplit(folder).scheme else (LocalFileSystem(), folder)
+    file_system, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
     return file_system, f"{path.rstrip('/')}/bundles"

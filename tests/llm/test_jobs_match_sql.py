@@ -1,10 +1,12 @@
 """The corpus jobs that SQL can state give the same rows as that SQL in DuckDB."""
 
+import runpy
+
 import duckdb
 import pytest
 
 from reelwise.llm import jobs, jobs_sql
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, read_input
 
 
 @pytest.mark.parametrize(
@@ -24,3 +26,10 @@ def test_on_ordinary_tables(spark, small_dir, job, sql):
         assert_same_rows(result.toArrow(), connection.sql(sql).to_arrow_table())
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan_of(result)
+
+
+def test_a_job_runs_from_the_command_line(spark, monkeypatch, small_dir, tmp_path):
+    options = ["--input-dir", small_dir, "--output-dir", str(tmp_path), "--k", "2"]
+    monkeypatch.setattr("sys.argv", ["reelwise.llm", "nearest_embeddings", *options])
+    runpy.run_module("reelwise.llm", run_name="__main__")
+    assert set(read_input(tmp_path, "nearest_embeddings")["rank"].to_pylist()) == {1, 2}
