@@ -60,7 +60,7 @@ class LandmarkScaling(Stage, Estimator):
 
     def _fit(self, dataset: DataFrame) -> "LandmarkScalingModel":
         own = self.settings
-        landmarks, weights, _ = micro_clusters(dataset, own.landmarks, own.seed)
+        landmarks, weights = micro_clusters(dataset, own.landmarks, own.seed)
         shares = weights / weights.sum()
         centred = landmarks - shares @ landmarks
         axes, _ = _principal_axes((centred.T * shares) @ centred, own.k)
