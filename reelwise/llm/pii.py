@@ -135,7 +135,7 @@ def _features(shape: str, cue: str | None) -> list[str]:
     return [
         "word",
         f"brief={brief if len(brief) <= 12 else 'long'}",
-        f"exact={core if 'd' in classes and 'x' not in classes and len(core) <= 24 else 'word'}",
+        f"exact={core if len(core) <= min(24, 2 * core.count('d')) else 'word'}",
         f"classes={classes}",
         f"size={classes}{size}",
         f"marks={re.sub('[Xxd]', '', classes)}{size}",

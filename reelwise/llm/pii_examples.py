@@ -1,7 +1,7 @@
 """A small labelled table to train the personal-data tagger on, for teams without one of their own.
 
 Every value is made up. In a form, # stands for a digit, ^ for a capital, % for a hexadecimal digit,
-* for a letter or digit, and ~ for a lower-case word. Braces mark the personal data.
+? for a capital or digit, * for any letter or digit, and ~ for a lower-case word. Braces mark the personal data.
 """
 
 import random
@@ -17,6 +17,7 @@ ALPHABETS = {
     "#": string.digits,
     "^": string.ascii_uppercase,
     "%": "0123456789abcdef",
+    "?": string.ascii_uppercase + string.digits,
     "*": string.ascii_letters + string.digits,
 }
 FORMS = {
@@ -41,7 +42,8 @@ FORMS = {
         "secret: {" + "%" * 32 + "}",
         "password: {^~##~#}",
         "Bearer {" + "*" * 40 + "}",
-        "{^^^^^^#^^^#^^^^#^^^^}",
+        "{^^^^" + "?" * 16 + "}",
+        "{" + "?" * 26 + "}",
         "{~_" + "*" * 36 + "}",
     ],
     "name": ["Mr. {^~ ^~}", "Mrs. {^~}", "Dr. {^~ ^~}", "Ms. {^~ ^~}", "Herr {^~ ^~}", "Mme {^~}", "Sra. {^~ ^~}"],
@@ -74,6 +76,6 @@ def _example(kind: str | None, form: str, rng: random.Random) -> tuple[str, list
 
     opening = rng.choice(["", "", "^~ "])
     closing = rng.choice(["", "", ",", ".", ". ^~" if kind == "name" else " ^~"])
-    marked = re.sub("[~#^%*]", fill, " ".join([*some_words(), opening + form + closing, *some_words()]))
+    marked = re.sub("[~#^%?*]", fill, " ".join([*some_words(), opening + form + closing, *some_words()]))
     spans = [{"kind": kind, "start": marked.index("{"), "end": marked.index("}") - 1}] if kind else []
     return re.sub("[{}]", "", marked), spans
