@@ -13,9 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.functions.hashing import random_fraction
 from reelwise.llm.words import scramble
 
 BITS_PER_ROW = 12
+MIN_BITS_PER_ROW = 3
 BITS_PER_KEY = 4
 SEGMENT_WORDS = 2**13
 ROWS_PER_BUILDER = 4_000_000
@@ -24,12 +26,17 @@ ROWS_PER_BUILDER = 4_000_000
 def suspected_repeats(rows: DataFrame, key: Column, max_filter_bytes: int) -> DataFrame:
     """All rows of a stored table whose key occurs twice or more, and under 1% of the others.
 
-    The filters grow with the table up to `max_filter_bytes` each, which bounds what is collected and
-    broadcast. Beyond that size more rows are suspected in vain; none is ever lost.
+    The filters grow with the table up to `max_filter_bytes` each, which bounds what is built, collected and
+    broadcast. Beyond that size more rows are suspected in vain. Rather than fill up, the filters then cover
+    only the share of the keys that they have room for, and the rest are all suspects. No repeat is ever lost.
     """
     n_rows = rows.count()
     n_words = max(1, min(math.ceil(n_rows * BITS_PER_ROW / 64), max_filter_bytes // 8))
-    hashes = rows.select(F.xxhash64(key).alias("hash")).coalesce(n_rows // ROWS_PER_BUILDER + 2)
+    n_covered = min(n_rows, 64 * n_words // MIN_BITS_PER_ROW)
+    is_covered = random_fraction(key, purpose="bloom filter") * n_rows < n_covered
+    hashes, n_builders = rows.where(is_covered).select(F.xxhash64(key).alias("hash")), n_covered // ROWS_PER_BUILDER + 2
+    # A few builders can scan a table that fits the filters, but not one of any size.
+    hashes = hashes.coalesce(n_builders) if n_covered == n_rows else hashes.repartition(n_builders)
     built = hashes.mapInArrow(partial(_build, n_words=n_words), "start long, once binary, twice binary")
     twice = np.zeros(n_words, np.uint64)
     for start, segment in built.groupBy("start").applyInArrow(_merge, "start long, twice binary").collect():
@@ -41,7 +48,7 @@ def suspected_repeats(rows: DataFrame, key: Column, max_filter_bytes: int) -> Da
         words, masks = _places(values, n_words)
         return pa.array(shared.value[words] & masks == masks)
 
-    return rows.where(seen_twice(F.xxhash64(key)))
+    return rows.where(~is_covered | seen_twice(F.xxhash64(key)))
 
 
 def _places(hashes: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:

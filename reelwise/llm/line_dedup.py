@@ -25,7 +25,7 @@ def drop_repeated_lines(
     min_length: int = 20,
     min_documents: int = 3,
     keeper: Literal["smallest", "largest"] = "smallest",
-    max_filter_bytes: int = 2**26,
+    max_filter_bytes: int = 2**27,
 ) -> DataFrame:
     """Add `output_col`, a struct of the remaining `text`, `n_lines` before dropping, and `n_dropped`.
 

@@ -16,6 +16,8 @@ def test_the_filters_pass_every_repeat_and_few_others(spark, monkeypatch):
     rows = spark.range(120_000, numPartitions=6).select(F.expr("IF(id < 1000, id DIV 2, id % 119000)").alias("key"))
     suspects = bloom.suspected_repeats(rows, F.col("key"), 2**20).toPandas().key
     assert (suspects < 500).sum() == 1500 and (suspects >= 500).sum() < 0.01 * 120_000
+    outgrown = bloom.suspected_repeats(rows, F.col("key"), 2**14).toPandas().key
+    assert (outgrown < 500).sum() == 1500 and 0.6 < len(outgrown) / 120_000 < 0.75
 
 
 @pytest.mark.parametrize(("keeper", "first", "max_filter_bytes"), [("largest", 3, 2**20), ("smallest", 1, 8)])
