@@ -40,7 +40,7 @@ def unused_name(df: DataFrame, name: str) -> str:
 def look_up(rows: DataFrame, name: str, key: Column, table: DataFrame, spread_by: Column) -> DataFrame:
     """Add the column `name`: the `value` that `table` holds for each row's `key`, or null.
 
-    `table` has one fixed-width row (key, weight, value) per key, where weight is the number of rows with
+    `table` has one narrow row (key, weight, value) per key, where weight is the number of rows with
     that key. Up to `MAX_BROADCAST_KEYS` keys it is broadcast. Of a larger table only the keys with more
     than that fraction of the total weight are, and there cannot be more of those. Their rows, and rows
     without a key, are salted with `spread_by` in the shuffle that serves the other keys.

@@ -21,6 +21,9 @@ from reelwise.llm.words import ASCII_LOWER, Words, binary_column, flat_bytes, of
 from reelwise.runtime import shuffle_tasks
 
 ROW_BYTES = 200
+MAX_BLOCKS_PER_TASK = 32
+# Blocks grow beyond their usual size where they would otherwise send a bucket less than this much text's worth.
+MIN_BYTES_PER_REPORT = 64
 PROFILES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -60,8 +63,9 @@ def shingle_profiles(docs: DataFrame, width: int, min_shared_percent: int, block
     spark = docs.sparkSession
     rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), clean_text("text").alias("text"))
     total_bytes = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
-    n_blocks = max(math.ceil(total_bytes / block_bytes), 2 * spark.sparkContext.defaultParallelism)
-    n_buckets, n_tasks = n_blocks // 2, shuffle_tasks(spark)
+    n_blocks = min(math.ceil(total_bytes / block_bytes), math.isqrt(2 * total_bytes // MIN_BYTES_PER_REPORT))
+    n_blocks = max(n_blocks, 2 * spark.sparkContext.defaultParallelism)
+    n_buckets, n_tasks = n_blocks // 2, max(shuffle_tasks(spark), n_blocks // MAX_BLOCKS_PER_TASK)
     sets_of = partial(_Block, width=width, n_buckets=n_buckets)
 
     def report(block: pa.Table) -> pa.Table:
