@@ -15,13 +15,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.llm.bpe import ID_TYPE
+from reelwise.llm.bpe import ID_TYPE, id_column
 from reelwise.llm.frames import byte_slices, store, struct_of
-from reelwise.llm.words import binary_column, flat_bytes, offsets_of
+from reelwise.llm.words import flat_bytes, offsets_of
 from reelwise.runtime import literal_table
 
-BLOCK_BYTES = 2**16
-BLOCKS = "part int, part_offset long, n_tokens long, ids binary, doc_ids array<long>, doc_tokens array<long>"
+BLOCK_BYTES = 2**18
+BLOCKS = "part int, offset long, n_tokens long, ids binary, ends binary, doc_ids array<long>, doc_tokens array<long>"
 BOUNDARY = "struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>"
 WINDOWS = f"sequence_id long, ids binary, boundaries array<{BOUNDARY}>"
 
@@ -41,12 +41,11 @@ def pack_sequences(
     if sequence_length < 1:
         raise ValueError("A sequence needs room for at least one token.")
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(ids, F.lit(b"")).alias("ids"))
-    blocks = store(rows.mapInArrow(partial(_concatenate, end_id=end_id), BLOCKS))
-    placed = blocks.join(F.broadcast(_partition_starts(blocks)), "part").select(
-        (F.col("part_start") + F.col("part_offset")).alias("start"), "ids", "doc_ids", "doc_tokens"
-    )
-    whole = placed.mapInArrow(partial(_cut, length=sequence_length, whole=True), WINDOWS)
-    fragments = placed.mapInArrow(partial(_cut, length=sequence_length, whole=False), WINDOWS)
+    blocks = store(rows.mapInArrow(partial(_concatenate, end_id=end_id, length=sequence_length), BLOCKS))
+    placed = blocks.join(F.broadcast(_partition_starts(blocks)), "part")
+    layout = (F.col("part_start") + F.col("offset")).alias("start"), "n_tokens", "doc_ids", "doc_tokens"
+    whole = placed.select(*layout, "ids").mapInArrow(partial(_whole_windows, length=sequence_length), WINDOWS)
+    fragments = placed.select(*layout, "ends").mapInArrow(partial(_fragments, length=sequence_length), WINDOWS)
 
     n_tokens = (F.octet_length("ids") / ID_TYPE.itemsize).cast("long")
     padded = F.rpad("ids", sequence_length * ID_TYPE.itemsize, F.lit(np.array(padding_id, ID_TYPE).tobytes()))
@@ -55,8 +54,9 @@ def pack_sequences(
     return sequences.select("sequence_id", n_tokens.alias("n_tokens"), final_ids.alias("ids"), "boundaries")
 
 
-def _concatenate(batches: Iterator[pa.RecordBatch], end_id: int) -> Iterator[pa.RecordBatch]:
-    part, part_offset = pa.array([TaskContext.get().partitionId()], pa.int32()), 0
+def _concatenate(batches: Iterator[pa.RecordBatch], end_id: int, length: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of whole documents. `ends` repeats a block's first and last `length` ids, so they can be read alone."""
+    part, offset = pa.array([TaskContext.get().partitionId()], pa.int32()), 0
     for batch in batches:
         for rows in byte_slices(batch["ids"], BLOCK_BYTES):
             data, offsets = flat_bytes(batch["ids"][rows])
@@ -65,14 +65,15 @@ def _concatenate(batches: Iterator[pa.RecordBatch], end_id: int) -> Iterator[pa.
             yield pa.record_batch(
                 {
                     "part": part,
-                    "part_offset": [part_offset],
+                    "offset": [offset],
                     "n_tokens": [len(ids)],
                     "ids": [ids.tobytes()],
+                    "ends": [ids[:length].tobytes() + ids[-length:].tobytes()],
                     "doc_ids": pa.ListArray.from_arrays([0, len(offsets) - 1], batch["doc_id"][rows]),
                     "doc_tokens": [np.diff(offsets) + 1],
                 }
             )
-            part_offset += len(ids)
+            offset += len(ids)
 
 
 def _partition_starts(blocks: DataFrame) -> DataFrame:
@@ -83,36 +84,52 @@ def _partition_starts(blocks: DataFrame) -> DataFrame:
     return literal_table(blocks.sparkSession, rows, "part int, part_start long")
 
 
-def _cut(batches: Iterator[pa.RecordBatch], length: int, whole: bool) -> Iterator[pa.RecordBatch]:
-    """The windows that a block fills alone if `whole`, and otherwise its shares of the others."""
-    for batch in batches:
-        data, block_edges = flat_bytes(batch["ids"])
-        block_edges = block_edges // ID_TYPE.itemsize
-        shifts = batch["start"].to_numpy() - block_edges[:-1]
-        first_cuts = block_edges[:-1] + -batch["start"].to_numpy() % length
-        inner = [np.arange(first, end, length) for first, end in zip(first_cuts, block_edges[1:])]
-        window_edges = np.union1d(block_edges, np.concatenate(inner))
-        doc_tokens = batch["doc_tokens"].flatten().to_numpy()
-        doc_edges = offsets_of(doc_tokens)
-
-        piece_edges = np.union1d(window_edges, doc_edges)
-        starts = piece_edges[:-1]
-        doc = doc_edges.searchsorted(starts, "right") - 1
-        position = starts + shifts[block_edges.searchsorted(starts, "right") - 1]
-        pieces = struct_of(
-            doc_id=batch["doc_ids"].flatten().take(doc),
-            start=starts - doc_edges[doc],
-            length=np.diff(piece_edges),
-            doc_tokens=doc_tokens[doc],
-            offset=position % length,
-        )
-        first_piece = piece_edges.searchsorted(window_edges).astype(np.int32)
-        windows = {
+def _whole_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The windows that a block fills alone."""
+    for block in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
+        first, last = _outer_cuts(block, length)
+        yield _windows(block, np.frombuffer(block["ids"][0].as_buffer(), ID_TYPE)[first:last], first, length)
+
+
+def _fragments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """A block's shares of the windows that it does not fill alone."""
+    for block in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
+        first, last = _outer_cuts(block, length)
+        ends, n_after = np.frombuffer(block["ends"][0].as_buffer(), ID_TYPE), block["n_tokens"][0].as_py() - last
+        yield _windows(block, ends[:first], 0, length)
+        yield _windows(block, ends[len(ends) - n_after :], last, length)
+
+
+def _outer_cuts(block: pa.RecordBatch, length: int) -> tuple[int, int]:
+    """Where in the block its whole windows begin and end."""
+    n_tokens = block["n_tokens"][0].as_py()
+    first = min(-block["start"][0].as_py() % length, n_tokens)
+    return first, n_tokens - (n_tokens - first) % length
+
+
+def _windows(block: pa.RecordBatch, ids: np.ndarray, first: int, length: int) -> pa.RecordBatch:
+    """Cut the ids that lie in the block from position `first` on, with a boundary record for each document's piece."""
+    doc_tokens = block["doc_tokens"].flatten().to_numpy()
+    doc_edges = offsets_of(doc_tokens) - first
+    window_edges = np.append(np.arange(0, len(ids), length), len(ids))
+    piece_edges = np.union1d(window_edges, doc_edges.clip(0, len(ids)))
+    starts = piece_edges[:-1]
+    doc, position = doc_edges.searchsorted(starts, "right") - 1, block["start"][0].as_py() + first + starts
+    pieces = struct_of(
+        doc_id=block["doc_ids"].flatten().take(doc),
+        start=starts - doc_edges[doc],
+        length=np.diff(piece_edges),
+        doc_tokens=doc_tokens[doc],
+        offset=position % length,
+    )
+    first_piece = piece_edges.searchsorted(window_edges)
+    return pa.record_batch(
+        {
             "sequence_id": position[first_piece[:-1]] // length,
-            "ids": binary_column(data, window_edges * ID_TYPE.itemsize).cast(pa.binary()),
+            "ids": id_column(ids, window_edges).cast(pa.binary()),
             "boundaries": pa.ListArray.from_arrays(first_piece, pieces),
         }
-        yield pa.record_batch(windows).filter((np.diff(window_edges) == length) == whole)
+    )
 
 
 def _stitch(fragments: DataFrame) -> DataFrame:
