@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.llm.frames import unused_name
+from reelwise.llm.inputs import PACKING_TOKENIZER, read_documents, tokenizer_path
 from reelwise.llm.jaccard_join import keep_one_per_component
-from reelwise.llm.jobs import PACKING_TOKENIZER, read_documents, tokenizer_path
 from reelwise.llm.line_dedup import drop_repeated_lines
 from reelwise.llm.packing import pack_sequences
 from reelwise.llm.pii import PiiTagger
 from reelwise.llm.pii_examples import example_table
 from reelwise.llm.quality_rules import filter_documents, learn_thresholds
-from reelwise.llm.tokenizer_files import token_ids
+from reelwise.llm.tokenizer_files import load_tokenizer
 from reelwise.runtime import folder_or_new
 from reelwise.session import build_session
 from reelwise.sources.tables import write_table
@@ -57,7 +57,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 1,024 ids with boundary records. A null or empty text leaves its end id."""
-    return pack_sequences(docs, token_ids("text", tokenizer_path(PACKING_TOKENIZER)))
+    return pack_sequences(docs, load_tokenizer(tokenizer_path(PACKING_TOKENIZER)))
 
 
 STAGES = [

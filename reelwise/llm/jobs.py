@@ -3,13 +3,12 @@
 Where an operator's output is bulky, such as token ids or rewritten texts, the report holds its digest.
 """
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.llm import quality_ranker
 from reelwise.llm.bpe import ID_TYPE, ByteBpe
+from reelwise.llm.inputs import PACKING_TOKENIZER, RANK_FILE, read_documents, tokenizer_path
 from reelwise.llm.jaccard_join import jaccard_components
 from reelwise.llm.language_id import LanguageModel
 from reelwise.llm.line_dedup import drop_repeated_lines
@@ -19,28 +18,12 @@ from reelwise.llm.pii_examples import example_table
 from reelwise.llm.pii_patterns import PATTERNS
 from reelwise.llm.quality_ranker import BradleyTerry, StrengthDistribution
 from reelwise.llm.quality_rules import judge_documents
-from reelwise.llm.tokenizer_files import token_ids
+from reelwise.llm.tokenizer_files import load_tokenizer
 from reelwise.llm.top_k import is_finite_vector, top_k_inner_products
 from reelwise.llm.warc import read_archive, write_archive
 from reelwise.runtime import folder_or_new, spread
 from reelwise.sources.tables import read_table
 
-RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-PACKING_TOKENIZER = "byte_bpe_50k.json"
-
-
-def read_documents(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The table `documents`, dealt over all cores if it is small."""
-    return spread(read_table(spark, input_dir, "documents"))
-
-
-def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
-    """A vocabulary file in `tokenizer_dir`, by default the folder that the variable TOKENIZER_DIR names."""
-    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        raise ValueError(f"Pass tokenizer_dir, or set TOKENIZER_DIR to the folder that holds {name}.")
-    return os.path.join(folder, name)
-
 
 def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's text counts, and whether the base rule and its group's thresholds keep it."""
@@ -119,8 +102,9 @@ def language_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and list where each piece lies, with the CRC-32 of its ids."""
-    ids = token_ids("text", tokenizer_path(PACKING_TOKENIZER, tokenizer_dir))
-    pieces = pack_sequences(read_documents(spark, input_dir), ids).select("sequence_id", "ids", F.inline("boundaries"))
+    tokenize = load_tokenizer(tokenizer_path(PACKING_TOKENIZER, tokenizer_dir))
+    sequences = pack_sequences(read_documents(spark, input_dir), tokenize)
+    pieces = sequences.select("sequence_id", "ids", F.inline("boundaries"))
     own_ids = F.substring("ids", F.col("offset") * ID_TYPE.itemsize + 1, F.col("length") * ID_TYPE.itemsize)
     checksum = F.crc32(own_ids).alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")

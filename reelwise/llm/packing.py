@@ -6,17 +6,17 @@ cuts each block at the multiples of the window length. Only the ends of a block,
 with its neighbours, are shuffled. Totals come from the stored blocks, so a repeated task cannot shift them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.llm.bpe import ID_TYPE, id_column
-from reelwise.llm.frames import byte_slices, store, struct_of
+from reelwise.llm.bpe import ENCODING_BATCH_BYTES, ID_TYPE, id_column
+from reelwise.llm.frames import byte_slices, clean_text, store, struct_of
 from reelwise.llm.words import flat_bytes, offsets_of
 from reelwise.runtime import literal_table
 
@@ -27,21 +27,27 @@ WINDOWS = f"sequence_id long, ids binary, boundaries array<{BOUNDARY}>"
 
 
 def pack_sequences(
-    docs: DataFrame, ids: Column | str, sequence_length: int = 1024, end_id: int = 0, padding_id: int = 0
+    docs: DataFrame,
+    tokenize: Callable[[pa.Array], pa.Array],
+    sequence_length: int = 1024,
+    end_id: int = 0,
+    padding_id: int = 0,
 ) -> DataFrame:
-    """Rows (sequence_id, n_tokens, ids, boundaries), numbered from 0, from a column of binary token ids.
+    """Rows (sequence_id, n_tokens, ids, boundaries), numbered from 0, from rows (doc_id, text).
 
+    `tokenize` turns a batch of texts into binary ids, as `load_tokenizer` and `ByteBpe.encode_batch` do.
     Every document is followed by `end_id`. Each boundary record names a piece of a document: its doc_id,
     the `start` in the document, its `length`, the document's `doc_tokens` and the `offset` in the sequence.
     Only the last sequence can be short. It is padded, unless its length is a power of two.
 
-    Every row is packed, repeated rows and rows without an id included. Null or no ids leave just `end_id`.
-    A long document spans as many sequences as it needs. Other columns are ignored. No rows give no rows.
+    Every row is packed, repeated rows and rows without an id included. A null or empty text leaves just
+    `end_id`, and a long one spans as many sequences as it needs. Other columns are ignored. No rows give no rows.
     """
     if sequence_length < 1:
         raise ValueError("A sequence needs room for at least one token.")
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(ids, F.lit(b"")).alias("ids"))
-    blocks = store(rows.mapInArrow(partial(_concatenate, end_id=end_id, length=sequence_length), BLOCKS))
+    rows = docs.select(F.col("doc_id").cast("long"), clean_text("text").alias("text"))
+    concatenate = partial(_concatenate, tokenize=tokenize, end_id=end_id, length=sequence_length)
+    blocks = store(rows.mapInArrow(concatenate, BLOCKS))
     placed = blocks.join(F.broadcast(_partition_starts(blocks)), "part")
     layout = (F.col("part_start") + F.col("offset")).alias("start"), "n_tokens", "doc_ids", "doc_tokens"
     whole = placed.select(*layout, "ids").mapInArrow(partial(_whole_windows, length=sequence_length), WINDOWS)
@@ -54,12 +60,15 @@ def pack_sequences(
     return sequences.select("sequence_id", n_tokens.alias("n_tokens"), final_ids.alias("ids"), "boundaries")
 
 
-def _concatenate(batches: Iterator[pa.RecordBatch], end_id: int, length: int) -> Iterator[pa.RecordBatch]:
+def _concatenate(
+    texts: Iterator[pa.RecordBatch], tokenize: Callable[[pa.Array], pa.Array], end_id: int, length: int
+) -> Iterator[pa.RecordBatch]:
     """Blocks of whole documents. `ends` repeats a block's first and last `length` ids, so they can be read alone."""
     part, offset = pa.array([TaskContext.get().partitionId()], pa.int32()), 0
-    for batch in batches:
-        for rows in byte_slices(batch["ids"], BLOCK_BYTES):
-            data, offsets = flat_bytes(batch["ids"][rows])
+    for batch in (whole[part] for whole in texts for part in byte_slices(whole["text"], ENCODING_BATCH_BYTES)):
+        tokens = tokenize(batch["text"])
+        for rows in byte_slices(tokens, BLOCK_BYTES):
+            data, offsets = flat_bytes(tokens[rows])
             offsets = offsets // ID_TYPE.itemsize
             ids = np.insert(data.view(ID_TYPE), offsets[1:], end_id)
             yield pa.record_batch(

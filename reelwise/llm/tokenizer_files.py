@@ -1,36 +1,31 @@
-"""Token ids for a text column from a JSON file of the `tokenizers` library."""
+"""A tokenizer for batches of texts, from a JSON file of the `tokenizers` library."""
 
 import json
 from array import array
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column
 from tokenizers import Tokenizer
 
 from reelwise.llm.bpe import ID_TYPE, SPLIT_PATTERN, encode_distinct_segments, id_column
-from reelwise.llm.frames import clean_text, map_values
 
-RANKED_BATCH_BYTES = 2**24
 
-
-def token_ids(text: Column | str, tokenizer_path: str) -> Column:
-    """The ids of each whole text as little-endian unsigned 32-bit integers; none for a null or empty text.
+def load_tokenizer(path: str) -> Callable[[pa.Array], pa.Array]:
+    """A function from texts without nulls to the ids of each whole text, as little-endian unsigned 32-bit integers.
 
     No special tokens are added, and their spellings in a text are ordinary text. A plain byte-level BPE
     runs on tiktoken, which gives the same ids several times faster.
     """
-    with open(tokenizer_path, encoding="utf-8") as file:
+    with open(path, encoding="utf-8") as file:
         definition = json.load(file) | {"truncation": None, "padding": None}
     ranks = _plain_byte_ranks(definition)
     if ranks is None:
-        tokenizer = Tokenizer.from_str(json.dumps(definition))
-        return map_values(partial(_encode_generally, tokenizer), "binary", clean_text(text))
+        return partial(_encode_generally, Tokenizer.from_str(json.dumps(definition)))
     encoding = tiktoken.Encoding("ranked", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    kernel = partial(encode_distinct_segments, encode=partial(_encode_by_rank, encoding))
-    return map_values(kernel, "binary", clean_text(text), RANKED_BATCH_BYTES)
+    return partial(encode_distinct_segments, encode=partial(_encode_by_rank, encoding))
 
 
 def _encode_generally(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:

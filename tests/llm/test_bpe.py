@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelwise.llm import jobs
 from reelwise.llm.bpe import SPLIT_PATTERN, ByteBpe
+from reelwise.llm.inputs import RANK_FILE, tokenizer_path
 from reelwise.llm.rank_queue import RankQueue
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import read_input, rows_of
@@ -35,12 +36,12 @@ def assert_same_ids(own: ByteBpe, library: tiktoken.Encoding, texts: list[str])
 
 @pytest.fixture(scope="module")
 def own() -> ByteBpe:
-    return ByteBpe.from_rank_file(jobs.tokenizer_path(jobs.RANK_FILE))
+    return ByteBpe.from_rank_file(tokenizer_path(RANK_FILE))
 
 
 @pytest.fixture(scope="module")
 def library() -> tiktoken.Encoding:
-    lines = map(bytes.split, Path(jobs.tokenizer_path(jobs.RANK_FILE)).read_bytes().splitlines())
+    lines = map(bytes.split, Path(tokenizer_path(RANK_FILE)).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 

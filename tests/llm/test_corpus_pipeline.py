@@ -4,7 +4,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from reelwise.llm import jobs
+from reelwise.llm.inputs import PACKING_TOKENIZER, tokenizer_path
 from reelwise.sources.tables import read_table
 from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_survive, documents, prose, with_clashing_columns
 from tests.support import rows_of
@@ -36,7 +36,7 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, tmp_
         assert stored.dtypes == docs.dtypes
         assert_clashing_columns_survive(stored)
 
-    tokenizer = Tokenizer.from_file(jobs.tokenizer_path(jobs.PACKING_TOKENIZER))
+    tokenizer = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER))
     ids = np.concatenate([np.frombuffer(sequence.ids, "<u4")[: sequence.n_tokens] for sequence in sequences])
     texts = [tokenizer.decode(own[:-1].tolist()) for own in np.split(ids, np.flatnonzero(ids == 0)[:-1] + 1)]
     assert sorted(texts) == sorted(text for _, text in expected["pii"])

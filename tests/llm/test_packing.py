@@ -3,35 +3,40 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from reelwise.llm import jobs, packing
+from reelwise.llm.inputs import PACKING_TOKENIZER, tokenizer_path
 from reelwise.llm.packing import pack_sequences
-from reelwise.llm.tokenizer_files import token_ids
-from reelwise.runtime import literal_table
+from reelwise.llm.tokenizer_files import load_tokenizer
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import read_input
 
 
 def library_ids(name: str, texts: list) -> list[list[int]]:
-    tokenizer = Tokenizer.from_file(jobs.tokenizer_path(name))
+    tokenizer = Tokenizer.from_file(tokenizer_path(name))
     tokenizer.encode_special_tokens = True
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 def packed(spark, rows: list[tuple], length: int) -> list:
-    binary = [(doc_id, None if ids is None else np.array(ids, "<u4").tobytes()) for doc_id, ids in rows]
-    docs = with_clashing_columns(literal_table(spark, binary, "doc_id long, tokens binary").repartition(5))
-    return sorted(pack_sequences(docs, "tokens", length, end_id=1, padding_id=2).collect())
+    def read_numbers(texts: pa.Array) -> pa.Array:
+        return pa.array([np.array(text.split(), "<u4").tobytes() for text in texts.to_pylist()])
 
+    spelled = [(doc_id, None if ids is None else " ".join(map(str, ids))) for doc_id, ids in rows]
+    docs = with_clashing_columns(documents(spark, spelled))
+    return sorted(pack_sequences(docs, read_numbers, length, end_id=1, padding_id=2).collect())
 
-@pytest.mark.parametrize("name", [jobs.PACKING_TOKENIZER, "word_bpe_49k.json"])
-def test_ids_are_those_of_the_tokenizers_library(spark, name):
-    texts = [*ODD_TEXTS, prose(1, 20_000), "a" * 5000, "".join(map(chr, range(0x370)))]
-    docs = documents(spark, list(enumerate(texts)))
-    found = sorted(docs.select("doc_id", token_ids("text", jobs.tokenizer_path(name))).collect())
-    assert [np.frombuffer(ids, "<u4").tolist() for _, ids in found] == library_ids(name, texts)
+
+@pytest.mark.parametrize("name", [PACKING_TOKENIZER, "word_bpe_49k.json"])
+def test_ids_are_those_of_the_tokenizers_library(name):
+    texts = [*ODD_TEXTS[1:], prose(1, 20_000), "a" * 5000, "".join(map(chr, range(0x370)))]
+    tokenize = cloudpickle.loads(cloudpickle.dumps(load_tokenizer(tokenizer_path(name))))
+    found = tokenize(pa.array(texts)).to_pylist()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == library_ids(name, texts)
 
 
 @pytest.mark.parametrize("length", [1, 7, 64])
@@ -68,7 +73,7 @@ def test_no_rows_give_no_sequences(spark):
 
 def test_the_job_lists_every_id_once(spark, small_dir):
     docs = read_input(small_dir, "documents").to_pydict()
-    ids = {doc_id: [*own, 0] for doc_id, own in zip(docs["doc_id"], library_ids(jobs.PACKING_TOKENIZER, docs["text"]))}
+    ids = {doc_id: [*own, 0] for doc_id, own in zip(docs["doc_id"], library_ids(PACKING_TOKENIZER, docs["text"]))}
     pieces = jobs.packed_pieces(spark, small_dir).toPandas().sort_values(["sequence_id", "offset"])
     assert (1024 * pieces.sequence_id + pieces.offset == pieces.length.cumsum() - pieces.length).all()
     assert pieces.groupby("doc_id").length.sum().to_dict() == {doc_id: len(own) for doc_id, own in ids.items()}
