@@ -4,7 +4,7 @@
    anything is set aside, and documents with equal sets are searched as one.
 2. The other sets are dealt into bounded shards by their smallest shingle, which near copies mostly share.
 3. Two sets can only be similar if they meet among their rarest shingles. So a set visits, besides its own
-   shard, only those where that happens.
+   shard, only those where that happens. A much-visited shard is copied, once for each wave of visitors.
 4. A shard is indexed by inverted lists, and DivideSkip finds the sets that reach a visitor's required overlap.
 5. A shard reports numbers of links and a spanning forest, never all pairs. The forests give the components.
 """
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from reelwise.functions.lists import each_number_below
 from reelwise.llm.components import connected_components
 from reelwise.llm.divide_skip import InvertedIndex
 from reelwise.llm.frames import look_up, store, unused_name
@@ -33,12 +34,13 @@ FINDINGS = pa.schema({"set_id": pa.int64(), "n_links": pa.int64(), "partners": p
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """Words per shingle and the least similarity. The sizes of blocks and shards never affect the result."""
+    """Words per shingle and the least similarity. The sizes of blocks, shards and waves never affect the result."""
 
     width: int = 5
     min_percent: int = 80
     block_bytes: int = 2**22
     shard_shingles: int = 2**16
+    wave_visitors: int = 512
 
 
 def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -55,7 +57,7 @@ def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings())
         raise ValueError("A shingle needs a word, and the least similarity must be from 1 to 100 percent.")
     profiles = store(shingle_profiles(docs, settings.width, settings.min_percent, settings.block_bytes))
     sets = store(_distinct_sets(profiles))
-    findings = store(_search_shards(_with_shards(sets.where("shared IS NOT NULL"), settings), settings.min_percent))
+    findings = store(_search_shards(_with_shards(sets.where("shared IS NOT NULL"), settings), settings))
 
     components = connected_components(findings.select(F.col("set_id").alias("a"), F.explode("partners").alias("b")))
     link_counts = findings.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
@@ -127,17 +129,24 @@ def _visits(sets: DataFrame, min_percent: int) -> DataFrame:
     return visitors.select(F.explode("set_ids").alias("set_id"), "host")
 
 
-def _search_shards(sets: DataFrame, min_percent: int) -> DataFrame:
-    content = ["set_id", "size", "n_copies", "shared"]
-    residents = sets.select("shard", F.lit(False).alias("is_visitor"), *content)
-    visitors = sets.join(_visits(sets, min_percent), "set_id").select("host", F.lit(True), *content)
-    dealt = residents.union(visitors).repartition(shuffle_tasks(sets.sparkSession), "shard")
-    in_order = dealt.sortWithinPartitions("shard", "is_visitor", "size", "set_id")
-    return in_order.mapInArrow(partial(_search, min_percent=min_percent), from_arrow_schema(FINDINGS))
+def _search_shards(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    visits = store(_visits(sets, settings.min_percent))
+    n_waves = F.ceil(F.count("*") / settings.wave_visitors).alias("value")
+    busy = visits.groupBy(F.col("host").alias("key")).agg(F.count("*").alias("weight"), n_waves).where("value > 1")
+    hosts = look_up(sets, "n_waves", F.col("shard"), busy, spread_by=F.col("set_id")).fillna({"n_waves": 1})
+    visits = look_up(visits, "n_waves", F.col("host"), busy, spread_by=F.col("set_id")).fillna({"n_waves": 1})
+
+    content, own_wave = ["set_id", "size", "n_copies", "shared"], F.pmod(F.xxhash64("set_id", "host"), "n_waves")
+    residents = hosts.select("shard", each_number_below(F.col("n_waves")), F.lit(False), *content)
+    visitors = sets.join(visits, "set_id").select("host", own_wave, F.lit(True), *content)
+    dealt = residents.union(visitors).toDF(*_Set._fields).repartition(shuffle_tasks(sets.sparkSession), "shard", "wave")
+    in_order = dealt.sortWithinPartitions("shard", "wave", "is_visitor", "size", "set_id")
+    return in_order.mapInArrow(partial(_search, min_percent=settings.min_percent), from_arrow_schema(FINDINGS))
 
 
 class _Set(NamedTuple):
     shard: int
+    wave: int
     is_visitor: bool
     set_id: int
     size: int
@@ -171,16 +180,20 @@ class _Shard:
 
 
 def _search(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
-    def findings() -> Iterator[tuple[int, int, list[int]]]:
-        columns = ([column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns] for batch in batches)
-        for _, in_shard in groupby((_Set(*row) for batch in columns for row in zip(*batch)), attrgetter("shard")):
-            for are_visitors, sets in groupby(in_shard, attrgetter("is_visitor")):
-                if not are_visitors:
-                    sets = list(sets)
-                    shard = _Shard(sets, min_percent)
-                for number, query in enumerate(sets):
-                    yield from shard.link(query, None if are_visitors else number)
-            yield from ((set_id, n, []) for set_id, n in zip(shard.ids.tolist(), shard.n_links.tolist()) if n)
-
-    for rows in batched(findings(), 10_000):
+    columns = ([column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns] for batch in batches)
+    waves = groupby((_Set(*row) for batch in columns for row in zip(*batch)), attrgetter("shard", "wave"))
+    for rows in batched((row for _, sets in waves for row in _search_wave(sets, min_percent)), 10_000):
         yield pa.record_batch(list(zip(*rows)), schema=FINDINGS)
+
+
+def _search_wave(sets: Iterator[_Set], min_percent: int) -> Iterator[tuple[int, int, list[int]]]:
+    """The `FINDINGS` of a shard's residents, which come first, and of one wave of visitors."""
+    parties = (party for _, party in groupby(sets, attrgetter("is_visitor")))
+    residents = list(next(parties))
+    shard = _Shard(residents, min_percent)
+    for number, resident in enumerate(residents):
+        if resident.wave == 0:
+            yield from shard.link(resident, end=number)
+    for visitor in next(parties, ()):
+        yield from shard.link(visitor)
+    yield from ((set_id, n, []) for set_id, n in zip(shard.ids.tolist(), shard.n_links.tolist()) if n)

@@ -15,6 +15,7 @@ from reelwise.runtime import literal_table
 from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_survive, documents, prose, with_clashing_columns
 from tests.support import rows_of
 
+SCALED_DOWN = JoinSettings(min_percent=60, block_bytes=4000, shard_shingles=300, wave_visitors=10)
 SMALL_SETS = st.sets(st.integers(0, 20), min_size=1).map(sorted)
 
 
@@ -63,9 +64,9 @@ def test_components_of_a_long_path_and_of_a_star_around_its_largest_node(spark):
     assert rows_of(connected_components(literal_table(spark, links, "a long, b long"))) == expected
 
 
-@pytest.mark.parametrize("join", [JoinSettings(), JoinSettings(min_percent=60, block_bytes=4000, shard_shingles=300)])
+@pytest.mark.parametrize("join", [JoinSettings(), SCALED_DOWN], ids=["usual", "scaled down"])
 def test_families_of_copies_chains_and_shared_passages(spark, request, join):
-    if join != JoinSettings():
+    if join is SCALED_DOWN:
         request.getfixturevalue("beyond_broadcast")
     rng = random.Random(2)
 
