@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.voting import predicted_class
-from reelwise.ml.network import BranchNetwork, NetworkModel, NetworkTrainer, Perceptron
+from reelwise.ml.network import DenseNetwork, NetworkModel, NetworkTrainer, Perceptron
 from reelwise.operators.metrics import binary_metrics
 from reelwise.plans import features, networks
 from reelwise.plans.catalogue import held_out_rows, training_rows
@@ -22,16 +22,21 @@ SEQUENCE_PATIENCE = 3
 SEQUENCE_STEPS_PER_ROUND = 15
 
 
-def train_dense_network(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_dense_network(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, solver: str = "adam"
+) -> DataFrame:
     """Train a network with one hidden layer of 100 units on the movie features, and score the cohort."""
     cohort, encoding = features.encode_cohort(spark, input_dir)
-    return _train(Perceptron(), cohort, encoding, folder_or_new(spark, output_dir), "dense_network")[0]
+    network = networks.dense_trainer(solver)
+    return _train(network, cohort, encoding, folder_or_new(spark, output_dir), "dense_network")[0]
 
 
-def network_early_stopping(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def network_early_stopping(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, solver: str = "adam"
+) -> DataFrame:
     """Train the dense network and give its history. The saved `dense_network` has the restored weights."""
     cohort, encoding = features.encode_cohort(spark, input_dir)
-    model = Perceptron().fit(training_rows(cohort))
+    model = networks.dense_trainer(solver).fit(training_rows(cohort))
     save_model([*encoding.stages, model], folder_or_new(spark, output_dir), "dense_network")
     return model.history()
 
@@ -43,7 +48,7 @@ def train_branch_network(spark: SparkSession, input_dir: str, output_dir: str |
     """
     folder = folder_or_new(spark, output_dir)
     cohort, encoding = features.encode_cohort(spark, input_dir, scale_blocks=False)
-    scores, model = _train(BranchNetwork.of(networks.BRANCH_LAYOUT), cohort, encoding, folder, "branch_network")
+    scores, model = _train(DenseNetwork.of(networks.BRANCH_LAYOUT), cohort, encoding, folder, "branch_network")
     write_table(networks.export_weights(model, encoding), folder, "branch_network_weights")
     return scores
 

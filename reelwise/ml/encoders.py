@@ -12,7 +12,6 @@ from pyspark.sql.types import ArrayType
 
 from reelwise.functions.lists import OTHER, array_literal, count_element, split_list
 from reelwise.ml.stage import ResampleEstimator, Setting, Stage
-from reelwise.operators.ranking import top_k
 
 
 class _CategorySettings(Stage):
@@ -40,7 +39,7 @@ class CategoryEncoder(_CategorySettings, ResampleEstimator):
         counts = groups.agg(F.grouping("category").alias("is_total"), F.sum("weight").alias("n"))
         # Fewer than 1/min_share categories can exceed that share, however many there are.
         order = [F.desc("is_total"), F.desc("n")]
-        largest = top_k(counts, order, math.ceil(1 / own.min_share) + 1, ["resample"]).collect()
+        largest = self._leading(counts, order, math.ceil(1 / own.min_share) + 1, n_resamples)
         totals = {row.resample: row.n for row in largest if row.is_total}
         kept = [{OTHER} for _ in range(n_resamples)]
         for row in largest:

@@ -1,8 +1,8 @@
 """Neural classifiers, trained round by round until their validation accuracy stalls.
 
-`Perceptron` is MLlib's. MLlib has no branches, so for a `BranchNetwork` Spark sums the exact gradient over
-all rows at each step, as it does for a logistic regression. Tasks keep no state and take no steps of their
-own, so the result does not depend on the size of the cluster.
+`Perceptron` is MLlib's, which has neither branches nor rectified units and takes about ten passes a round.
+For a `DenseNetwork`, Spark sums the exact gradient over all rows once a round, as it does for a logistic
+regression. Tasks keep no state and take no steps of their own, so the size of the cluster plays no part.
 """
 
 import logging
@@ -120,13 +120,13 @@ class _Layout(Stage):
         return [Dense(**fields) for fields in self.settings.layout]
 
 
-class BranchNetwork(_Layout, NetworkTrainer):
+class DenseNetwork(_Layout, NetworkTrainer):
     """Any arrangement of dense layers. A round is one pass over all rows and one step of Adam (Kingma and Ba, 2015)."""
 
     learning_rate = Setting("Adam's step size", 0.01)
 
     @classmethod
-    def of(cls, layers: list[Dense], **settings) -> "BranchNetwork":
+    def of(cls, layers: list[Dense], **settings) -> "DenseNetwork":
         """A network of these layers."""
         return cls(layout=list(map(asdict, layers)), **settings)
 

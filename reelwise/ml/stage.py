@@ -7,9 +7,11 @@ from typing import Any, Self
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from reelwise.operators.ranking import Order, top_k
+
 
 class Setting(Param):
     """A `Param` that takes its name from the class attribute and carries its default."""
@@ -57,6 +59,11 @@ class ResampleEstimator(Estimator):
     def _fit(self, dataset: DataFrame) -> Model:
         return self.fit_resamples(dataset.withColumns({"resample": F.lit(0), "weight": F.lit(1)}), 1)[0]
 
+    @staticmethod
+    def _leading(counts: DataFrame, order: Order, k: int, n_resamples: int) -> list[Row]:
+        """The first `k` rows of each resample. Those of a single one are found without a further shuffle."""
+        return top_k(counts, order, k, ["resample"]).collect() if n_resamples > 1 else counts.orderBy(*order).take(k)
+
 
 class TableModel(Stage, Model):
     """Base of the models whose fitted state is a table. It is saved as Parquet beside the settings."""

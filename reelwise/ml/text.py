@@ -17,7 +17,6 @@ from reelwise.functions.scalars import as_text
 from reelwise.functions.text import WORD, fold_characters, normalise, remove_stop_words, tokens
 from reelwise.ml.stage import ColumnStage, ResampleEstimator, Setting
 from reelwise.operators.frequencies import count_rows
-from reelwise.operators.ranking import top_k
 from reelwise.operators.relational import explode_elements
 
 
@@ -73,7 +72,7 @@ class TfIdf(ColumnStage, ResampleEstimator):
         is_once, weight = F.col("at") < F.col("n_once"), F.col("weight")
         totals = F.sum(F.when(is_once, weight)).alias("documents"), F.sum(F.when(~is_once, weight)).alias("n")
         counts, order = cells.groupBy("resample", "term").agg(*totals), [F.isnotnull("term"), F.desc("n"), "term"]
-        commonest = top_k(counts, order, self.settings.max_terms + 1, ["resample"]).collect()
+        commonest = self._leading(counts, order, self.settings.max_terms + 1, n_resamples)
         by_resample = ({row.term: row.documents for row in commonest if row.resample == n} for n in range(n_resamples))
         return list(map(self._model, by_resample))
 

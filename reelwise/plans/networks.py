@@ -1,17 +1,22 @@
-"""The branch network's layout, and its weights as a table of named inputs."""
+"""Network layouts, and the branch network's weights as a table of named inputs."""
 
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from reelwise.ml.layers import Dense
-from reelwise.ml.network import NetworkModel
+from reelwise.ml.network import DenseNetwork, NetworkModel, NetworkTrainer, Perceptron
 from reelwise.plans.features import NUMBERS, feature_names
 from reelwise.runtime import collect_at_most, literal_table
 from reelwise.sources.schemas import TABLES, ddl
 
 MAX_SAVED_WEIGHTS = 1_000_000
 
+DENSE_LAYOUT = [
+    Dense("hidden", ["features"], 100, "relu", l2=0.01),
+    Dense("output", ["hidden"], 1),
+]
+
 # The blocks come raw, and `features` holds only the four scaled numbers.
 BRANCH_LAYOUT = [
     Dense("category", ["genre_block", "language_block"], 5, "tanh"),
@@ -21,6 +26,13 @@ BRANCH_LAYOUT = [
 ]
 
 
+def dense_trainer(solver: str) -> NetworkTrainer:
+    """One hidden layer of 100 units: rectified ones for the solver 'adam', and MLlib's perceptron for 'lbfgs'."""
+    if solver not in ("adam", "lbfgs"):
+        raise ValueError(f"The solver is 'adam' or 'lbfgs', not {solver!r}.")
+    return DenseNetwork.of(DENSE_LAYOUT) if solver == "adam" else Perceptron()
+
+
 def import_weights(table: DataFrame, encoding: PipelineModel) -> NetworkModel:
     """The network that a `network_weights` table describes, for rows encoded by `encoding`.
 

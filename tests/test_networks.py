@@ -6,8 +6,10 @@ import pytest
 from reelwise.functions.hashing import random_fraction
 from reelwise.jobs import networks
 from reelwise.ml.layers import Dense, loss_gradients, outputs
-from reelwise.ml.network import BranchNetwork, Perceptron
+from reelwise.ml.network import DenseNetwork, Perceptron
 from reelwise.plans.catalogue import read_cohort
+from reelwise.plans.features import read_feature_table
+from reelwise.plans.networks import dense_trainer
 from reelwise.sources.models import load_model
 from tests import brute_force
 from tests.support import add_file, assert_same_rows, copy_tables, points_table, read_input, read_report
@@ -47,10 +49,10 @@ def test_gradients_match_finite_differences():
 @pytest.mark.parametrize(
     "network",
     [
-        BranchNetwork.of(TWO_LAYERS, patience=12, learning_rate=0.1),
+        DenseNetwork.of(TWO_LAYERS, patience=12, learning_rate=0.1),
         Perceptron(units=16, patience=3, steps_per_round=25),
     ],
-    ids=["branches", "perceptron"],
+    ids=["adam", "perceptron"],
 )
 def test_training_stops_after_its_patience_and_restores_the_best_weights(quadrants, network):
     model = network.fit(quadrants)
@@ -63,7 +65,7 @@ def test_training_stops_after_its_patience_and_restores_the_best_weights(quadran
 
 
 @pytest.mark.parametrize(
-    "network", [BranchNetwork.of(TWO_LAYERS, max_rounds=3), Perceptron(max_rounds=3)], ids=["branches", "perceptron"]
+    "network", [DenseNetwork.of(TWO_LAYERS, max_rounds=3), Perceptron(max_rounds=3)], ids=["adam", "perceptron"]
 )
 def test_weights_do_not_depend_on_how_the_rows_are_partitioned(quadrants, network):
     usual, repartitioned = network.fit(quadrants), network.fit(quadrants.repartition(7))
@@ -86,6 +88,14 @@ def test_networks_learn_and_score_alike_when_reloaded(spark, medium_dir, tmp_pat
         assert_same_rows(networks.score_saved_network(spark, str(tmp_path)).drop("prediction").toArrow(), expected)
 
 
+def test_the_perceptron_also_learns_the_movie_features(spark, medium_dir):
+    cohort = read_feature_table(spark, medium_dir)
+    trainer = dense_trainer("lbfgs")
+    model = trainer.fit(cohort.where("split = 'train'"), {trainer.patience: 2})
+    scores = model.transform(cohort.where("split = 'test'")).toPandas()
+    assert brute_force.balanced_accuracy(scores.eval("prediction = probability > 0.5")) > 0.62
+
+
 def test_the_history_ends_fifty_rounds_after_the_last_improvement(spark, large_dir):
     history = networks.network_early_stopping(spark, large_dir).toPandas().set_index("round_no").sort_index()
     assert len(history) == history.index[history.restored].item() + 50
