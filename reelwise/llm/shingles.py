@@ -11,13 +11,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from reelwise.llm.frames import clean_text
 from reelwise.llm.words import ASCII_LOWER, Words, binary_column, flat_bytes, offsets_of, scramble, window_hashes
+from reelwise.operators.tiles import group_evenly
 from reelwise.runtime import shuffle_tasks
 
 ROW_BYTES = 200
@@ -74,11 +75,13 @@ def shingle_profiles(docs: DataFrame, width: int, min_shared_percent: int, block
     def profile(block: pa.Table, replies: pa.Table) -> pa.Table:
         return sets_of(block).profiles(replies, min_shared_percent)
 
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))).repartition(n_tasks, "block")
-    reports = dealt.groupBy("block").applyInArrow(report, "block long, bucket long, codes binary, counts binary")
-    buckets = reports.repartition(n_tasks, "bucket").groupBy("bucket")
-    replies = buckets.applyInArrow(_reply, "block long, bucket long, commonness binary").repartition(n_tasks, "block")
-    return dealt.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(profile, from_arrow_schema(PROFILES))
+    def by(df: DataFrame, number: str) -> GroupedData:
+        return group_evenly(df, [number], F.col(number), n_tasks)
+
+    blocks = by(rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))), "block")
+    reports = blocks.applyInArrow(report, "block long, bucket long, codes binary, counts binary")
+    replies = by(reports, "bucket").applyInArrow(_reply, "block long, bucket long, commonness binary")
+    return blocks.cogroup(by(replies, "block")).applyInArrow(profile, from_arrow_schema(PROFILES))
 
 
 class _Block:
