@@ -7,21 +7,18 @@ encoded whole. These are column expressions, so repeated rows, empty tables and
 
 import base64
 from collections.abc import Callable, Mapping
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelwise.llm.frames import clean_text, map_values, struct_of
+from reelwise.llm.pre_tokens import PreTokenizer
 from reelwise.llm.rank_queue import PairMerger
-from reelwise.llm.words import binary_column, concatenate_runs, flat_bytes, is_whitespace, offsets_of
+from reelwise.llm.words import binary_column, concatenate_runs, flat_bytes, is_whitespace
 
-# How byte-level vocabularies cut a text into pre-tokens.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_TYPE = np.dtype("<u4")
 # A word is encoded once per batch, so large batches pay.
 ENCODING_BATCH_BYTES = 10 * 2**20
@@ -36,7 +33,7 @@ class ByteBpe:
         by_rank = {rank: token for token, rank in ranks.items()}
         tokens = [by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)]
         self.tokens = pa.array(tokens, pa.large_binary())
-        self.merger = PairMerger(tokens)
+        self.pre_tokenizer, self.merger = PreTokenizer(), PairMerger(tokens)
 
     @classmethod
     def from_rank_file(cls, path: str) -> "ByteBpe":
@@ -71,7 +68,7 @@ class ByteBpe:
         return concatenate_runs(self.tokens.take(data.view(ID_TYPE)), offsets // ID_TYPE.itemsize).cast(pa.binary())
 
     def _encode_segments(self, segments: pa.Array) -> pa.Array:
-        pre_tokens, segment_offsets = _pre_tokenize(segments)
+        pre_tokens, segment_offsets = self.pre_tokenizer.split(segments)
         ids, offsets = self.merger.merge(*flat_bytes(pre_tokens.dictionary))
         # A pre-token that is a token as a whole is that token, whether or not merges lead to it.
         every_id = id_column(np.arange(len(self.tokens)), np.arange(len(self.tokens) + 1))
@@ -87,7 +84,7 @@ def id_column(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def encode_distinct_segments(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """Cut texts into words with their leading whitespace, and `encode` each distinct one only once.
 
-    Cuts fall between a printable ASCII character and whitespace, which no match of `SPLIT_PATTERN` spans.
+    Cuts fall between a printable ASCII character and whitespace, which no pre-token spans.
     """
     data, text_starts = flat_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
@@ -97,9 +94,3 @@ def encode_distinct_segments(texts: pa.Array, encode: Callable[[pa.Array], pa.Ar
     segments = binary_column(data, cuts).dictionary_encode()
     ids = encode(segments.dictionary.view(pa.large_string()))
     return concatenate_runs(ids.take(segments.indices), cuts.searchsorted(text_starts)).cast(pa.binary())
-
-
-def _pre_tokenize(segments: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    matches = list(map(regex.compile(SPLIT_PATTERN).findall, segments.to_numpy(zero_copy_only=False)))
-    pre_tokens = pa.array(list(chain.from_iterable(matches)), pa.large_string()).view(pa.large_binary())
-    return pre_tokens.dictionary_encode(), offsets_of(list(map(len, matches)))

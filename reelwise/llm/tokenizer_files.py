@@ -10,7 +10,8 @@ import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
-from reelwise.llm.bpe import ID_TYPE, SPLIT_PATTERN, encode_distinct_segments, id_column
+from reelwise.llm.bpe import ID_TYPE, encode_distinct_segments, id_column
+from reelwise.llm.pre_tokens import SPLIT_PATTERN
 
 
 def load_tokenizer(path: str) -> Callable[[pa.Array], pa.Array]:

@@ -15,13 +15,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reelwise.llm import jobs
-from reelwise.llm.bpe import SPLIT_PATTERN, ByteBpe
+from reelwise.llm.bpe import ByteBpe
 from reelwise.llm.inputs import RANK_FILE, tokenizer_path
+from reelwise.llm.pre_tokens import SPLIT_PATTERN
 from reelwise.llm.rank_queue import RankQueue
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import read_input, rows_of
 
-CHARACTERS = st.sampled_from("ab's 1\n\t\u00a0\u2003\x85\x1c!é") | st.characters(exclude_categories=["Cs", "Cn"])
+CHARACTERS = st.sampled_from("ab's 1\n\t\u00a0\u2003\x85\x1c!é") | st.characters(exclude_categories=["Cs"])
 
 
 def library_ids(encoding: tiktoken.Encoding, text: str | None) -> bytes:
@@ -60,6 +61,12 @@ def test_any_text_gets_the_ids_of_tiktoken(own, library, texts):
     assert_same_ids(own, library, texts)
 
 
+def test_characters_of_any_unicode_version_are_split_as_tiktoken_splits_them(own, library):
+    # After a letter or a digit, 's is a pre-token. After any other character, the apostrophe joins that one.
+    points = [*range(0xD800), *range(0xE000, 0x40000, 3)]
+    assert_same_ids(own, library, [f"{chr(point)}'s" for point in points])
+
+
 def test_very_long_pre_tokens(own, library):
     letters = "".join(random.Random(1).choices("etaoinäя", k=200_000))
     runs = ["a" * 100_001, " " * 20_001 + "x", "ab" * 30_000, "=" * 9_999, "日本" * 9_000]
