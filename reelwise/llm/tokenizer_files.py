@@ -7,18 +7,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from reelwise.llm.bpe import ID_TYPE, encode_distinct_segments, id_column
+from reelwise.llm.bpe import ID_TYPE, ByteBpe, encode_distinct_segments, id_column
 from reelwise.llm.pre_tokens import SPLIT_PATTERN
 
+# tiktoken's matcher overflows its stack on about a million whitespace characters in a row.
+LONG_SEGMENT_BYTES = 2**16
+
 
 def load_tokenizer(path: str) -> Callable[[pa.Array], pa.Array]:
     """A function from texts without nulls to the ids of each whole text, as little-endian unsigned 32-bit integers.
 
     No special tokens are added, and their spellings in a text are ordinary text. A plain byte-level BPE
-    runs on tiktoken, which gives the same ids several times faster.
+    runs on tiktoken, which gives the same ids several times faster, and its very long pre-tokens on `ByteBpe`.
     """
     with open(path, encoding="utf-8") as file:
         definition = json.load(file) | {"truncation": None, "padding": None}
@@ -26,7 +30,7 @@ def load_tokenizer(path: str) -> Callable[[pa.Array], pa.Array]:
     if ranks is None:
         return partial(_encode_generally, Tokenizer.from_str(json.dumps(definition)))
     encoding = tiktoken.Encoding("ranked", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return partial(encode_distinct_segments, encode=partial(_encode_by_rank, encoding))
+    return partial(encode_distinct_segments, encode=partial(_encode_by_rank, encoding, ranks))
 
 
 def _encode_generally(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
@@ -35,7 +39,15 @@ def _encode_generally(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.binary())
 
 
-def _encode_by_rank(encoding: tiktoken.Encoding, segments: pa.Array) -> pa.Array:
+def _encode_by_rank(encoding: tiktoken.Encoding, ranks: dict[bytes, int], segments: pa.Array) -> pa.Array:
+    is_long = pc.greater(pc.binary_length(segments), LONG_SEGMENT_BYTES)
+    if not is_long.true_count:
+        return _encode_short(encoding, segments)
+    long_ids = ByteBpe(ranks).encode_batch(segments.filter(is_long)).cast(pa.large_binary())
+    return pc.replace_with_mask(_encode_short(encoding, pc.if_else(is_long, "", segments)), is_long, long_ids)
+
+
+def _encode_short(encoding: tiktoken.Encoding, segments: pa.Array) -> pa.Array:
     ids, offsets = array("I"), array("q", [0])
     for found in map(encoding.encode_ordinary, segments.to_numpy(zero_copy_only=False)):
         ids.fromlist(found)

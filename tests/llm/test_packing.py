@@ -39,6 +39,12 @@ def test_ids_are_those_of_the_tokenizers_library(name):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == library_ids(name, texts)
 
 
+def test_a_million_spaces_in_a_row_get_the_ids_of_the_tokenizers_library():
+    texts = ["before", "a" + " " * 1_100_000 + "b it's", "", "x" + "\n" * 1_100_001, "é" * 40_000 + " after"]
+    found = load_tokenizer(tokenizer_path(PACKING_TOKENIZER))(pa.array(texts)).to_pylist()
+    assert found == [np.array(ids, "<u4").tobytes() for ids in library_ids(PACKING_TOKENIZER, texts)]
+
+
 @pytest.mark.parametrize("length", [1, 7, 64])
 def test_every_document_can_be_rebuilt_from_gapless_full_sequences(spark, monkeypatch, many_partitions, length):
     monkeypatch.setattr(packing, "BLOCK_BYTES", 200)
