@@ -3,7 +3,8 @@
 The patterns find standard spellings. The field reads the shapes of each word and its neighbours, such as
 (ddd) ddd-dddd, and a few cue words. It adds what patterns miss: national phone numbers, disguised addresses,
 account numbers, credentials and titled names. A span of the field counts if it passes its kind's check
-and overlaps no pattern match.
+and overlaps no pattern match. A credential also counts if only a part of it matches, as its digits may by chance.
+Settings such as key=value and "key":"value" are read as three words.
 
 A null or empty text has no spans, and redaction leaves it as it is. Texts of any length are read whole.
 These are column expressions, so repeated rows, empty tables and other columns play no part.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from reelwise.llm.crf import ChainCrf, Chains
 from reelwise.llm.frames import clean_text, map_values
 from reelwise.llm.pii_patterns import PATTERNS, TELLTALE, is_plausible, pattern_spans
-from reelwise.llm.words import ASCII_LOWER, Words
+from reelwise.llm.words import Words
 
 SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
 SPANS = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
@@ -39,9 +40,16 @@ CUES = {
     "identity": ["ssn"],
     "account": ["iban"],
     "secret": ["token", "secret", "password", "passwd", "api_key", "apikey", "bearer"],
+    "issued_key": [],
     "title": ["mr", "mrs", "ms", "dr", "prof", "herr", "frau", "mme", "sr", "sra"],
 }
-OPENING_MARKS, CLOSING_MARKS = "\"'<", "\"'>.,;:!?"
+# How the name of a setting that holds a credential ends, as in DB_PASSWORD or accessToken.
+SECRET_SETTING = "(token|secret|passw(or)?d|pwd|(api|access|private|secret)[_-]?key)'?:?$"
+SETTING_MARKS = b"=&"
+# The published prefixes of access keys that widely used services issue.
+ISSUED_KEY = r"^\W?(A[KS]IA[A-Z0-9]{16}\b|(gh[opsu]_|xox[abp]-|AIza|[rs]k_live_)[\w-]{16})"
+SHORTEST_ISSUED_KEY = 20
+OPENING_MARKS, CLOSING_MARKS = "'`<[{*", "'`>)]}*#$%.,;:!?"
 
 
 @dataclass(frozen=True)
@@ -60,7 +68,7 @@ class PiiTagger:
         if not named:
             raise ValueError("The labelled table marks no personal data.")
         kinds = (*PATTERNS, *sorted(named - set(PATTERNS)))
-        words = Words(pa.array([text for text, _ in examples]))
+        words = _words(pa.array([text for text, _ in examples]))
         starts, ends = (words.code_point_offsets(edges, words.text_of) for edges in (words.starts, words.ends))
         labels = np.zeros(len(starts), np.int64)
         for (_, spans), first, last in zip(examples, words.offsets, words.offsets[1:]):
@@ -90,10 +98,11 @@ class PiiTagger:
         for row in np.flatnonzero(pc.match_substring_regex(texts, TELLTALE)):
             found[row] = [(*span, True) for span in pattern_spans(texts[row].as_py())]
         taken: dict[int, np.ndarray] = {}
-        for row, kind, start, end in self._field_spans(Words(texts)):
+        for row, kind, start, end in self._field_spans(_words(texts)):
             if row not in taken:
                 taken[row] = _coverage(found[row])
-            if not taken[row][start:end].any():
+            n_taken = taken[row][start:end].sum()
+            if n_taken == 0 or (kind == "secret" and n_taken < end - start):
                 found[row].append((kind, start, end, False))
         return [sorted(spans, key=lambda span: (span[1], self.kinds.index(span[0]))) for spans in found]
 
@@ -114,27 +123,50 @@ class PiiTagger:
                 yield row, self.kinds[kind], start + len(spelled) - len(value), start + len(spelled)
 
 
+def _words(texts: pa.Array) -> Words:
+    """Double quotes become spaces, which leaves every position as it is."""
+    return Words(pc.replace_substring(texts, '"', " "), SETTING_MARKS)
+
+
 def _chains(words: Words) -> Chains:
     """One chain per text, in which words of the same shape and cue are of one type."""
     shape_of, shapes = words.encode(SHAPES)
-    spellings = {word + mark: cue for cue, own in enumerate(CUES.values()) for word in own for mark in ("", ".", ":")}
-    listed = pc.index_in(words.spellings(ASCII_LOWER), pa.array(list(spellings), pa.large_string()))
-    cue_of = np.array([*spellings.values(), len(CUES)])[listed.fill_null(len(spellings)).to_numpy()]
-    types = pc.dictionary_encode(shape_of * np.int64(len(CUES) + 1) + cue_of)
+    types = pc.dictionary_encode(shape_of * np.int64(len(CUES) + 1) + _cues(words))
     shapes, cues = shapes.to_pylist(), [*CUES, None]
     pairs = (divmod(code, len(CUES) + 1) for code in types.dictionary.to_pylist())
     return Chains(types.indices.to_numpy(), words.counts, [_features(shapes[shape], cues[cue]) for shape, cue in pairs])
 
 
+def _cues(words: Words) -> np.ndarray:
+    """Each word's position in `CUES`, or the position after the last."""
+    spellings = {word + mark: cue for cue, own in enumerate(CUES.values()) for word in own for mark in ("", ".", ":")}
+    spelled, sizes = words.spellings(), words.ends - words.starts
+    lowered = pc.ascii_lower(spelled)
+    listed = pc.index_in(lowered, pa.array(list(spellings), pa.large_string()))
+    cue_of = np.array([*spellings.values(), len(CUES)])[listed.fill_null(len(spellings)).to_numpy()]
+
+    assigning = np.flatnonzero(np.isin(words.data[words.ends - 1], list(b"=:")))
+    stands_alone = sizes[assigning] == 1
+    names = np.maximum(assigning - stands_alone, words.offsets[words.text_of[assigning]])
+    is_secret = pc.match_substring_regex(lowered.take(names), SECRET_SETTING).to_numpy(zero_copy_only=False)
+    cue_of[names[is_secret]] = list(CUES).index("secret")
+
+    long = np.flatnonzero(sizes >= SHORTEST_ISSUED_KEY)
+    is_key = pc.match_substring_regex(spelled.take(long), ISSUED_KEY).to_numpy(zero_copy_only=False)
+    cue_of[long[is_key]] = list(CUES).index("issued_key")
+    return cue_of
+
+
 def _features(shape: str, cue: str | None) -> list[str]:
     if cue:
         return ["word", f"cue={cue}"]
     core = shape.lstrip(OPENING_MARKS).rstrip(CLOSING_MARKS)
     brief, classes = re.sub(r"(.)\1++", r"\1", core), "".join(sorted(set(core)))
     size = min(len(core).bit_length(), 6)
+    is_jumble = len(brief) > 12 or (len(brief) > 3 and len(core) >= 16 and core.isalpha())
     return [
         "word",
-        f"brief={brief if len(brief) <= 12 else 'long'}",
+        f"brief={'jumble' if is_jumble else brief}",
         f"exact={core if len(core) <= min(24, 2 * core.count('d')) else 'word'}",
         f"classes={classes}",
         f"size={classes}{size}",

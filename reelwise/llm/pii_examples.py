@@ -41,8 +41,19 @@ FORMS = {
         "api_key = '{" + "*" * 32 + "}'",
         "secret: {" + "%" * 32 + "}",
         "password: {^~##~#}",
+        "^^_PASSWORD={^~##~#}",
+        "--password={~##}",
+        "pwd={" + "%" * 12 + "}",
+        "~.secret={" + "%" * 20 + "}",
+        '"~Token":"{' + "*" * 24 + '}"',
+        "https://~.~/~?access_token={" + "%" * 32 + "}&~=#",
+        "^^^_SECRET = {" + "?" * 40 + "}",
         "Bearer {" + "*" * 40 + "}",
         "{^^^^" + "?" * 16 + "}",
+        "{AKIA" + "?" * 16 + "}",
+        "{ASIA" + "^" * 16 + "}",
+        "{xoxb-############-" + "*" * 24 + "}",
+        "~ = {ghp_" + "*" * 36 + "}",
         "{" + "?" * 26 + "}",
         "{~_" + "*" * 36 + "}",
     ],
@@ -55,6 +66,8 @@ HARMLESS_FORMS = [
     *["ISBN ###-#-##-######-#", "https://~.~/~/####", "www.~.~", "~.~", "~_~", "~-~-~", "@~", "~#", "^#", "~ = ##"],
     *["commit " + "%" * 40, "%" * 32, '~ = "~"', "token ~", "secret ~", "password ~", "phone ~", "Dr. ~", "Herr ~"],
     *["~ | ~ | ^~", "^^^^^!! ^^!!", "~&&& ~.$$$", "~~~~", "^~~~~", "^^^^^^^^^^^^^^^^^^^^", "(~)", "[~]", "~ — ~"],
+    *["~=~#", "~=####&~=~", "^^_^^=^~##~#", "~=" + "%" * 40, '"~":"' + "%" * 32 + '"', "token = ~", "token = ~.~()"],
+    *["^" * 16, "^^^^ " + "^" * 18 + " ^^^", "^^^^! ^^^^^! " + "^" * 24, "^^^ ^^^^^^ " + "^" * 17 + "!"],
 ]
 
 

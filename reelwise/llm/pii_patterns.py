@@ -27,7 +27,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def is_plausible(kind: str, value: str) -> bool:
-    """Whether a value has the length, range or check digit of its kind. A kind without such a rule always does."""
+    """Whether a value has the form, range or check digit of its kind. A kind without such a rule always does."""
     digits = re.sub("[^0-9]", "", value)
     match kind:
         case "email":
@@ -40,6 +40,8 @@ def is_plausible(kind: str, value: str) -> bool:
             return 10 <= len(digits) <= 15
         case "national_id":
             return len(digits) == 9
+        case "name":
+            return re.search(r"[0-9#$%&*@=|<>]", value) is None
         case "iban":
             return _is_account_number(value.replace(" ", ""))
     return True

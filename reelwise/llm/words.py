@@ -10,14 +10,19 @@ ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words:
-    """The words of a batch of texts: their longest runs without ASCII whitespace, numbered through the batch."""
+    """The words of a batch of texts: their longest runs without ASCII whitespace, numbered through the batch.
 
-    def __init__(self, texts: pa.Array):
+    Each of the ASCII `marks` is a word of its own, wherever it stands.
+    """
+
+    def __init__(self, texts: pa.Array, marks: bytes = b""):
         self.data, self.text_starts = flat_bytes(texts)
         inside = ~is_whitespace(self.data)
         is_edge = np.zeros(len(inside) + 1, bool)
         is_edge[1:-1] = inside[1:] != inside[:-1]
         is_edge[self.text_starts] = True
+        for mark in marks:
+            is_edge[np.flatnonzero(self.data == mark)[:, None] + [0, 1]] = True
         edges = np.flatnonzero(is_edge)
         opening = np.flatnonzero(inside[edges[:-1]])
         self.starts, self.ends = edges[opening], edges[opening + 1]
