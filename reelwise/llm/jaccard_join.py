@@ -7,44 +7,36 @@
    shard, only those where that happens. A much-visited shard is copied, once for each wave of visitors.
 4. A shard is indexed by inverted lists, and DivideSkip finds the sets that reach a visitor's required overlap.
 5. A shard reports numbers of links and a spanning forest, never all pairs. The forests give the components.
+
+Counting all links takes quadratic time in a family of near copies that all differ. Components alone do not:
+one visit per set gathers most of such a family, whose members then need not meet each other again.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched, groupby
-from operator import attrgetter
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelwise.functions.lists import each_number_below
 from reelwise.llm.components import connected_components
-from reelwise.llm.divide_skip import InvertedIndex
 from reelwise.llm.frames import look_up, store, unused_name
+from reelwise.llm.shard_search import search_shards
 from reelwise.llm.shingles import shingle_profiles
-from reelwise.runtime import shuffle_tasks
-
-FINDINGS = pa.schema({"set_id": pa.int64(), "n_links": pa.int64(), "partners": pa.list_(pa.int64())})
 
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """Words per shingle and the least similarity. The sizes of blocks, shards and waves never affect the result."""
+    """Words per shingle and the least similarity. The other settings shape the work and never affect the result."""
 
     width: int = 5
     min_percent: int = 80
     block_bytes: int = 2**22
     shard_shingles: int = 2**16
     wave_visitors: int = 512
+    widespread_shards: int = 16
 
 
-def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Per document: doc_id, n_shingles, component_id, n_links and n_rows.
+def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings(), count_links: bool = True) -> DataFrame:
+    """Per document: doc_id, n_shingles, component_id, n_links unless `count_links` is off, and n_rows.
 
     Two documents link when their sets' intersection is at least `min_percent` of their union. component_id
     is the smallest doc_id that links lead to, and n_links counts the directly linked documents.
@@ -57,9 +49,10 @@ def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings())
         raise ValueError("A shingle needs a word, and the least similarity must be from 1 to 100 percent.")
     profiles = store(shingle_profiles(docs, settings.width, settings.min_percent, settings.block_bytes))
     sets = store(_distinct_sets(profiles))
-    findings = store(_search_shards(_with_shards(sets.where("shared IS NOT NULL"), settings), settings))
+    sharded = _with_shards(sets.where("shared IS NOT NULL"), F.array_min("shared"), settings)
+    findings = (_all_links if count_links else _connecting_links)(sharded.withColumn("rank", F.col("shard")), settings)
 
-    components = connected_components(findings.select(F.col("set_id").alias("a"), F.explode("partners").alias("b")))
+    components = _components(findings)
     link_counts = findings.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
     placed = sets.join(components.toDF("set_id", "component"), "set_id", "left").join(link_counts, "set_id", "left")
     outcome = F.struct(
@@ -67,13 +60,14 @@ def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings())
         (F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1).alias("n_links"),
     )
     table = placed.select(F.col("fingerprint").alias("key"), F.col("n_copies").alias("weight"), outcome.alias("value"))
-    return look_up(profiles, "found", F.col("fingerprint"), table, spread_by=F.col("doc_id")).select(
+    result = look_up(profiles, "found", F.col("fingerprint"), table, spread_by=F.col("doc_id")).select(
         "doc_id",
         "n_shingles",
         F.coalesce("found.component_id", "doc_id").alias("component_id"),
         F.coalesce("found.n_links", F.lit(0)).alias("n_links"),
         "n_rows",
     )
+    return result if count_links else result.drop("n_links")
 
 
 def keep_one_per_component(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -81,7 +75,7 @@ def keep_one_per_component(docs: DataFrame, settings: JoinSettings = JoinSetting
 
     Of several rows with that id, one stays. Rows without an id are not compared, and all stay.
     """
-    notable = jaccard_components(docs, settings).where("doc_id != component_id OR n_rows > 1")
+    notable = jaccard_components(docs, settings, count_links=False).where("doc_id != component_id OR n_rows > 1")
     is_copy = F.col("doc_id") != F.col("component_id")
     table = store(notable.select(F.col("doc_id").alias("key"), F.col("n_rows").alias("weight"), is_copy.alias("value")))
     flag = unused_name(docs, "is_copy")
@@ -107,93 +101,77 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
     return sets.where("n_copies > 1 OR shared IS NOT NULL")
 
 
-def _with_shards(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    anchor = F.array_min("shared")
+def _with_shards(sets: DataFrame, anchor: Column, settings: JoinSettings) -> DataFrame:
+    """Sets with the same `anchor` share a shard, or as many as they fill."""
     n_parts = F.ceil(F.sum("size") / settings.shard_shingles)
     crowded = sets.groupBy(anchor.alias("key")).agg(F.count("*").alias("weight"), n_parts.alias("value"))
     sets = look_up(sets, "n_parts", anchor, crowded.where("value > 1"), spread_by=F.col("set_id"))
-    return sets.withColumn("shard", F.xxhash64(anchor, F.pmod(F.xxhash64("set_id"), F.coalesce("n_parts", F.lit(1)))))
+    part = F.pmod(F.xxhash64("set_id"), F.coalesce("n_parts", F.lit(1)))
+    return sets.withColumn("shard", F.xxhash64(anchor, part)).drop("n_parts")
+
+
+def _components(findings: DataFrame) -> DataFrame:
+    return connected_components(findings.select(F.col("set_id").alias("a"), F.explode("partners").alias("b")))
+
 
+def _all_links(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    lists = _rare_lists(sets, settings.min_percent)
+    return search_shards(sets, _visits(lists, lists), settings.min_percent, settings.wave_visitors)
 
-def _visits(sets: DataFrame, min_percent: int) -> DataFrame:
-    """Rows (set_id, host): the lower-numbered shards that hold a set with one of this set's rarest shingles.
 
-    A similar set holds at least T of this set's shingles, so the rarest common one is not among the last T - 1.
+def _connecting_links(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Findings with the components of `_all_links`. Only pairs that are known to be connected are passed over.
+
+    A set with a widespread shingle first visits the hub, the shard with the longest list of such a shingle.
+    The families found there get shards of their own, all of one rank, before the remaining visits are made.
+    """
+    lists = store(_rare_lists(sets, settings.min_percent))
+    hubs = store(_widespread(lists, F.max(F.struct(F.size("set_ids").alias("length"), "shard")), settings))
+    if hubs.isEmpty():
+        return search_shards(sets, _visits(lists, lists), settings.min_percent, settings.wave_visitors)
+
+    drawn = look_up(lists, "hub", F.col("shingle"), hubs, spread_by=F.col("shard")).where("hub IS NOT NULL")
+    choices = drawn.select("shard", F.explode("set_ids").alias("set_id"), "hub").groupBy("shard", "set_id")
+    to_hubs = choices.agg(F.max("hub")["shard"].alias("host")).where("host != shard").drop("shard")
+    at_hubs = search_shards(sets, to_hubs, settings.min_percent, settings.wave_visitors, skip_unvisited=True)
+
+    sets = _by_family(sets, _components(at_hubs), settings)
+    lists = store(_rare_lists(sets, settings.min_percent))
+    led = look_up(lists, "lead", F.col("shingle"), _widespread(lists, F.min("rank"), settings), F.col("shard"))
+    visits = _visits(led.where("NOT rank <=> lead"), lists)
+    return at_hubs.union(search_shards(sets, visits, settings.min_percent, settings.wave_visitors))
+
+
+def _widespread(lists: DataFrame, value: Column, settings: JoinSettings) -> DataFrame:
+    """A lookup table of an aggregate over the lists of each shingle that many shards hold."""
+    by_shingle = lists.groupBy(F.col("shingle").alias("key")).agg(F.count("*").alias("weight"), value.alias("value"))
+    return by_shingle.where(F.col("weight") >= settings.widespread_shards)
+
+
+def _by_family(sets: DataFrame, families: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Deal the sets anew, keeping each family apart. Larger families rank lower, so the smaller side travels."""
+    sizes = families.groupBy(F.col("component").alias("key")).agg(F.count("*").alias("weight"))
+    members = sets.drop("shard", "rank").join(families.toDF("set_id", "component"), "set_id", "left")
+    root, has_family = F.coalesce("component", "set_id"), F.col("n_relatives").isNotNull()
+    members = store(look_up(members, "n_relatives", root, sizes.withColumn("value", F.col("weight")), F.col("set_id")))
+    dealt = _with_shards(members, F.when(has_family, root).otherwise(F.array_min("shared")), settings)
+    group = F.when(has_family, root).otherwise(F.col("shard"))
+    return dealt.withColumn("rank", F.struct((-F.zeroifnull("n_relatives")).alias("order"), group.alias("group")))
+
+
+def _rare_lists(sets: DataFrame, min_percent: int) -> DataFrame:
+    """Rows (shingle, shard, rank, set_ids): the sets of a shard that have this shingle among their rarest.
+
+    A similar set holds at least T of a set's shingles, so the rarest common one is not among the last T - 1.
     """
     n_rarest = F.size("shared") - F.expr(f"(size * {min_percent} + 99) DIV 100").cast("int") + 1
-    postings = sets.select("shard", "set_id", F.explode(F.slice("shared", F.lit(1), n_rarest)).alias("shingle"))
-    lists = postings.groupBy("shingle", "shard").agg(F.collect_list("set_id").alias("set_ids"))
-    hosts = lists.select("shingle", F.col("shard").alias("host"))
-    meetings = lists.join(hosts, "shingle").where("host < shard").groupBy("shard", "host")
-    visitors = meetings.agg(F.array_distinct(F.flatten(F.collect_list("set_ids"))).alias("set_ids"))
-    return visitors.select(F.explode("set_ids").alias("set_id"), "host")
+    postings = sets.select("shard", "rank", "set_id", F.explode(F.slice("shared", F.lit(1), n_rarest)).alias("shingle"))
+    return postings.groupBy("shingle", "shard", "rank").agg(F.collect_list("set_id").alias("set_ids"))
 
 
-def _search_shards(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    visits = store(_visits(sets, settings.min_percent))
-    n_waves = F.ceil(F.count("*") / settings.wave_visitors).alias("value")
-    busy = visits.groupBy(F.col("host").alias("key")).agg(F.count("*").alias("weight"), n_waves).where("value > 1")
-    hosts = look_up(sets, "n_waves", F.col("shard"), busy, spread_by=F.col("set_id")).fillna({"n_waves": 1})
-    visits = look_up(visits, "n_waves", F.col("host"), busy, spread_by=F.col("set_id")).fillna({"n_waves": 1})
-
-    content, own_wave = ["set_id", "size", "n_copies", "shared"], F.pmod(F.xxhash64("set_id", "host"), "n_waves")
-    residents = hosts.select("shard", each_number_below(F.col("n_waves")), F.lit(False), *content)
-    visitors = sets.join(visits, "set_id").select("host", own_wave, F.lit(True), *content)
-    dealt = residents.union(visitors).toDF(*_Set._fields).repartition(shuffle_tasks(sets.sparkSession), "shard", "wave")
-    in_order = dealt.sortWithinPartitions("shard", "wave", "is_visitor", "size", "set_id")
-    return in_order.mapInArrow(partial(_search, min_percent=settings.min_percent), from_arrow_schema(FINDINGS))
-
-
-class _Set(NamedTuple):
-    shard: int
-    wave: int
-    is_visitor: bool
-    set_id: int
-    size: int
-    n_copies: int
-    shared: np.ndarray
-
-
-class _Shard:
-    """The resident sets of a shard, smallest first, and what the searches so far have found about them."""
-
-    def __init__(self, residents: list[_Set], min_percent: int):
-        self.min_percent, self.index = min_percent, InvertedIndex([one.shared for one in residents])
-        self.ids, self.sizes, self.n_copies = np.array([(one.set_id, one.size, one.n_copies) for one in residents]).T
-        self.n_links, self.trees = np.zeros_like(self.ids), self.ids.copy()
-
-    def link(self, query: _Set, end: int | None = None) -> Iterator[tuple[int, int, list[int]]]:
-        """Search the residents before `end`. Report the linked documents' number and one set of each tree reached."""
-        percent, sizes = self.min_percent, self.sizes[:end]
-        first, end = sizes.searchsorted([-(-query.size * percent // 100), query.size * 100 // percent + 1]).tolist()
-        if first == end:
-            return
-        least_overlap = -(-percent * (query.size + int(sizes[first])) // (100 + percent))
-        found, overlaps = self.index.search(query.shared, least_overlap, first, end)
-        found = found[100 * overlaps >= percent * (query.size + sizes[found] - overlaps)]
-        if len(found):
-            self.n_links[found] += query.n_copies
-            trees = sorted(set(self.trees[found].tolist()))
-            joined = trees if query.is_visitor else [*trees, query.set_id]
-            self.trees[np.isin(self.trees, joined)] = min(joined)
-            yield query.set_id, int(self.n_copies[found].sum()), trees
-
-
-def _search(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
-    columns = ([column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns] for batch in batches)
-    waves = groupby((_Set(*row) for batch in columns for row in zip(*batch)), attrgetter("shard", "wave"))
-    for rows in batched((row for _, sets in waves for row in _search_wave(sets, min_percent)), 10_000):
-        yield pa.record_batch(list(zip(*rows)), schema=FINDINGS)
-
-
-def _search_wave(sets: Iterator[_Set], min_percent: int) -> Iterator[tuple[int, int, list[int]]]:
-    """The `FINDINGS` of a shard's residents, which come first, and of one wave of visitors."""
-    parties = (party for _, party in groupby(sets, attrgetter("is_visitor")))
-    residents = list(next(parties))
-    shard = _Shard(residents, min_percent)
-    for number, resident in enumerate(residents):
-        if resident.wave == 0:
-            yield from shard.link(resident, end=number)
-    for visitor in next(parties, ()):
-        yield from shard.link(visitor)
-    yield from ((set_id, n, []) for set_id, n in zip(shard.ids.tolist(), shard.n_links.tolist()) if n)
+def _visits(visiting: DataFrame, lists: DataFrame) -> DataFrame:
+    """Rows (set_id, host): for the sets of the `visiting` lists, each lower-ranked shard that lists their shingle."""
+    hosts = lists.select("shingle", F.col("shard").alias("host"), F.col("rank").alias("host_rank"))
+    meetings = visiting.join(hosts, "shingle").where("host_rank < rank").groupBy("shard", "host")
+    visitors = meetings.agg(F.array_distinct(F.flatten(F.collect_list("set_ids"))).alias("set_ids"))
+    return visitors.select(F.explode("set_ids").alias("set_id"), "host")

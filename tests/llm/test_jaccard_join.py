@@ -8,14 +8,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelwise.llm import jaccard_join
 from reelwise.llm.components import connected_components
 from reelwise.llm.divide_skip import InvertedIndex, merge_skip
 from reelwise.llm.jaccard_join import JoinSettings, jaccard_components, keep_one_per_component
+from reelwise.llm.shard_search import search_shards
 from reelwise.runtime import literal_table
 from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_survive, documents, prose, with_clashing_columns
 from tests.support import rows_of
 
-SCALED_DOWN = JoinSettings(min_percent=60, block_bytes=4000, shard_shingles=300, wave_visitors=10)
+SCALED_DOWN = JoinSettings(min_percent=60, block_bytes=4000, shard_shingles=300, wave_visitors=10, widespread_shards=3)
 SMALL_SETS = st.sets(st.integers(0, 20), min_size=1).map(sorted)
 
 
@@ -82,7 +84,27 @@ def test_families_of_copies_chains_and_shared_passages(spark, request, join):
     texts += [f"{prose(52, 72)}\n{prose(100 + n, n)}" for n in range(30)]
     by_id = dict(zip(rng.sample(range(-500, 500), len(texts)), texts))
     found = jaccard_components(documents(spark, list(by_id.items())), join).drop("n_rows")
-    assert rows_of(found) == every_pair(by_id, join.min_percent)
+    expected = every_pair(by_id, join.min_percent)
+    assert rows_of(found) == expected
+    uncounted = jaccard_components(documents(spark, list(by_id.items())), join, count_links=False).drop("n_rows")
+    assert rows_of(uncounted) == [row[:3] for row in expected]
+
+
+def test_a_large_family_needs_few_visits_and_keeps_those_who_hang_on_one_member(spark, monkeypatch):
+    n_visits = []
+
+    def counting(sets, visits, *settings, **options):
+        n_visits.append(visits.count())
+        return search_shards(sets, visits, *settings, **options)
+
+    monkeypatch.setattr(jaccard_join, "search_shards", counting)
+    texts = [f"{counted_words(0, 104)} own{n}" for n in range(400)]
+    # A tail of 20 words links with the family, one of 40 only with that one, and one of 80 with nothing.
+    tails = [counted_words(start, start + length) for start in (1000, 2000, 3000) for length in (20, 40, 80)]
+    by_id = dict(enumerate([f"{counted_words(0, 104)} {tail}" for tail in tails] + texts))
+    found = jaccard_components(documents(spark, list(by_id.items())), JoinSettings(shard_shingles=1000), False)
+    assert rows_of(found.drop("n_rows")) == [row[:3] for row in every_pair(by_id)]
+    assert len(n_visits) == 2 and sum(n_visits) < 2 * len(by_id)
 
 
 def test_odd_texts_ties_with_the_threshold_and_very_long_texts(spark):
