@@ -73,17 +73,19 @@ def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings(),
 def keep_one_per_component(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The document with the smallest id of each component, with all its columns unchanged.
 
-    Of several rows with that id, one stays. Rows without an id are not compared, and all stay.
+    Of several rows with that id, the one that sorts first as JSON stays. Rows without an id all stay, uncompared.
     """
     notable = jaccard_components(docs, settings, count_links=False).where("doc_id != component_id OR n_rows > 1")
     is_copy = F.col("doc_id") != F.col("component_id")
     table = store(notable.select(F.col("doc_id").alias("key"), F.col("n_rows").alias("weight"), is_copy.alias("value")))
     flag = unused_name(docs, "is_copy")
     flagged = look_up(docs, flag, F.col("doc_id").cast("long"), table, spread_by=F.col("text"))
-    kept = flagged.where(~F.coalesce(flag, F.lit(False))).drop(flag)
+    single = flagged.where(F.col(flag).isNull()).drop(flag)
     if table.where(~F.col("value")).isEmpty():
-        return kept
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(kept.where("doc_id IS NULL"))
+        return single
+    repeated = flagged.where(~F.col(flag)).drop(flag).select(F.struct("*").alias("row"))
+    chosen = repeated.groupBy("row.doc_id").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return single.union(chosen.select("row.*"))
 
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:

@@ -117,9 +117,11 @@ def test_odd_texts_ties_with_the_threshold_and_very_long_texts(spark):
 
 def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     rows = [(3, prose(1)), (2, prose(1) + " end"), (2, prose(1) + " end"), (None, prose(1)), (4, None), (5, None)]
+    rows += [(6, prose(2), lang, "web") for lang in ("fr", "es", "de", "en")]
     docs = with_clashing_columns(documents(spark, rows))
     kept = keep_one_per_component(docs)
-    assert kept.columns == docs.columns and rows_of(kept.select("doc_id")) == [(None,), (2,), (4,), (5,)]
+    assert kept.columns == docs.columns
+    assert rows_of(kept.select("doc_id", "lang")) == [(None, None), (2, None), (4, None), (5, None), (6, "de")]
     assert_clashing_columns_survive(kept)
 
 
