@@ -8,7 +8,7 @@ from reelwise.matrices import squared_distances
 from reelwise.operators import cell_index, neighbours, silhouette
 from reelwise.operators.neighbours import Vote, nearest_neighbours, vote_shares
 from tests import brute_force
-from tests.support import points_table, rows_of
+from tests.support import plan_of, points_table, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -87,12 +87,14 @@ def test_silhouette_uses_plain_distances(spark):
 
 def test_silhouettes_add_up_over_blocks_and_copies(spark, monkeypatch, many_partitions, clouds):
     monkeypatch.setattr(silhouette, "ANCHORS_PER_TILE", 300)
+    monkeypatch.setattr(silhouette, "BROADCAST_POINTS", 5)
     points = clouds[1]
     labels = np.where(np.arange(len(points)) == 1, 9, points[:, 0] > 2)
     scored = silhouette.silhouettes(points_table(spark, points, group=labels), "group", block_rows=250)
     np.testing.assert_allclose(
         scored.orderBy("row_id").toPandas().silhouette, brute_force.silhouettes(points, labels), atol=1e-7
     )
+    assert any("BroadcastHashJoin" in step and "LeftAnti" in step for step in plan_of(scored).splitlines())
 
 
 def test_a_sample_of_anchors_estimates_the_mean_silhouette(spark, clouds):
