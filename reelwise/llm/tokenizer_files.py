@@ -13,9 +13,14 @@ from tokenizers import Tokenizer
 
 from reelwise.llm.bpe import ID_TYPE, ByteBpe, encode_distinct_segments, id_column
 from reelwise.llm.pre_tokens import SPLIT_PATTERN
+from reelwise.llm.words import flat_bytes, offsets_of
 
 # tiktoken's matcher overflows its stack on about a million whitespace characters in a row.
 LONG_SEGMENT_BYTES = 2**16
+# Words with one whitespace character before each. They split alike alone and end to end, and the split pattern's
+# look-ahead, which forces tiktoken onto a backtracking matcher, never applies to them.
+SPACED_WORDS = r"^(?:[\t-\r ][^\t-\r\x{85}\pZ]+)+$"
+SPACED_WORDS_SPLIT_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)|", "")
 
 
 def load_tokenizer(path: str) -> Callable[[pa.Array], pa.Array]:
@@ -29,8 +34,7 @@ def load_tokenizer(path: str) -> Callable[[pa.Array], pa.Array]:
     ranks = _plain_byte_ranks(definition)
     if ranks is None:
         return partial(_encode_generally, Tokenizer.from_str(json.dumps(definition)))
-    encoding = tiktoken.Encoding("ranked", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return partial(encode_distinct_segments, encode=partial(_encode_by_rank, encoding, ranks))
+    return partial(encode_distinct_segments, encode=_RankEncoder(ranks).encode)
 
 
 def _encode_generally(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
@@ -39,20 +43,38 @@ def _encode_generally(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.binary())
 
 
-def _encode_by_rank(encoding: tiktoken.Encoding, ranks: dict[bytes, int], segments: pa.Array) -> pa.Array:
-    is_long = pc.greater(pc.binary_length(segments), LONG_SEGMENT_BYTES)
-    if not is_long.true_count:
-        return _encode_short(encoding, segments)
-    long_ids = ByteBpe(ranks).encode_batch(segments.filter(is_long)).cast(pa.large_binary())
-    return pc.replace_with_mask(_encode_short(encoding, pc.if_else(is_long, "", segments)), is_long, long_ids)
+class _RankEncoder:
+    """Encodes segments by merge ranks, each in the cheapest of three ways that all give the same ids."""
 
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.for_any_text, self.for_spaced_words = (
+            tiktoken.Encoding("ranked", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+            for pattern in (SPLIT_PATTERN, SPACED_WORDS_SPLIT_PATTERN)
+        )
+        self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
+        self.token_bytes[list(ranks.values())] = list(map(len, ranks))
 
-def _encode_short(encoding: tiktoken.Encoding, segments: pa.Array) -> pa.Array:
-    ids, offsets = array("I"), array("q", [0])
-    for found in map(encoding.encode_ordinary, segments.to_numpy(zero_copy_only=False)):
-        ids.fromlist(found)
-        offsets.append(len(ids))
-    return id_column(np.asarray(ids), np.asarray(offsets))
+    def encode(self, segments: pa.Array) -> pa.Array:
+        is_long = pc.binary_length(segments).to_numpy() > LONG_SEGMENT_BYTES
+        is_spaced = pc.match_substring_regex(segments, SPACED_WORDS).to_numpy(zero_copy_only=False)
+        ways = {self._in_one_call: is_spaced & ~is_long, self._one_by_one: ~is_spaced & ~is_long}
+        if is_long.any():
+            ways[ByteBpe(self.ranks).encode_batch] = is_long
+        ids = pa.concat_arrays([way(segments.filter(own)).cast(pa.large_binary()) for way, own in ways.items()])
+        return ids.take(np.concatenate(list(map(np.flatnonzero, ways.values()))).argsort(kind="stable"))
+
+    def _in_one_call(self, segments: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(segments)
+        ids = self.for_spaced_words.encode_to_numpy(data.tobytes().decode())
+        return id_column(ids, offsets_of(self.token_bytes[ids]).searchsorted(offsets))
+
+    def _one_by_one(self, segments: pa.Array) -> pa.Array:
+        ids, offsets = array("I"), array("q", [0])
+        for found in map(self.for_any_text.encode_ordinary, segments.to_numpy(zero_copy_only=False)):
+            ids.fromlist(found)
+            offsets.append(len(ids))
+        return id_column(np.asarray(ids), np.asarray(offsets))
 
 
 def _plain_byte_ranks(definition: dict) -> dict[bytes, int] | None:

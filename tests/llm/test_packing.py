@@ -45,6 +45,16 @@ def test_a_million_spaces_in_a_row_get_the_ids_of_the_tokenizers_library():
     assert found == [np.array(ids, "<u4").tobytes() for ids in library_ids(PACKING_TOKENIZER, texts)]
 
 
+def test_words_get_the_same_ids_whatever_whitespace_surrounds_them():
+    spaces = [character for character in map(chr, range(0x3001)) if character.isspace()]
+    parts = [*spaces, *" \n" * 10, *["word", "'", "s", "'ll", "é", "7", ".", "語", "\u200b", "\u180e", "\ufeff"] * 4]
+    rng, tokenize = np.random.default_rng(2), load_tokenizer(tokenizer_path(PACKING_TOKENIZER))
+    mixed = ["".join(rng.choice(parts, size)) for size in rng.integers(30, size=5000)]
+    for texts in (mixed, [" spaced words only"], ["unspaced"], [""]):
+        found = tokenize(pa.array(texts)).to_pylist()
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == library_ids(PACKING_TOKENIZER, texts)
+
+
 @pytest.mark.parametrize("length", [1, 7, 64])
 def test_every_document_can_be_rebuilt_from_gapless_full_sequences(spark, monkeypatch, many_partitions, length):
     monkeypatch.setattr(packing, "BLOCK_BYTES", 200)
