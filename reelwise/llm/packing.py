@@ -21,7 +21,8 @@ from reelwise.llm.words import flat_bytes, offsets_of
 from reelwise.runtime import literal_table
 
 BLOCK_BYTES = 2**18
-BLOCKS = "part int, offset long, n_tokens long, ids binary, ends binary, doc_ids array<long>, doc_tokens array<long>"
+BLOCKS = """part int, offset long, n_tokens long, id_bytes long, ids binary, ends binary,
+    doc_ids array<long>, doc_tokens array<long>"""
 BOUNDARY = "struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>"
 WINDOWS = f"sequence_id long, ids binary, boundaries array<{BOUNDARY}>"
 
@@ -49,7 +50,7 @@ def pack_sequences(
     concatenate = partial(_concatenate, tokenize=tokenize, end_id=end_id, length=sequence_length)
     blocks = store(rows.mapInArrow(concatenate, BLOCKS))
     placed = blocks.join(F.broadcast(_partition_starts(blocks)), "part")
-    layout = (F.col("part_start") + F.col("offset")).alias("start"), "n_tokens", "doc_ids", "doc_tokens"
+    layout = (F.col("part_start") + F.col("offset")).alias("start"), "n_tokens", "id_bytes", "doc_ids", "doc_tokens"
     whole = placed.select(*layout, "ids").mapInArrow(partial(_whole_windows, length=sequence_length), WINDOWS)
     fragments = placed.select(*layout, "ends").mapInArrow(partial(_fragments, length=sequence_length), WINDOWS)
 
@@ -63,7 +64,10 @@ def pack_sequences(
 def _concatenate(
     texts: Iterator[pa.RecordBatch], tokenize: Callable[[pa.Array], pa.Array], end_id: int, length: int
 ) -> Iterator[pa.RecordBatch]:
-    """Blocks of whole documents. `ends` repeats a block's first and last `length` ids, so they can be read alone."""
+    """Blocks of whole documents, whose ids take no more bytes each than the block's largest needs.
+
+    `ends` repeats a block's first and last `length` ids, so they can be read alone.
+    """
     part, offset = pa.array([TaskContext.get().partitionId()], pa.int32()), 0
     for batch in (whole[part] for whole in texts for part in byte_slices(whole["text"], ENCODING_BATCH_BYTES)):
         tokens = tokenize(batch["text"])
@@ -71,11 +75,13 @@ def _concatenate(
             data, offsets = flat_bytes(tokens[rows])
             offsets = offsets // ID_TYPE.itemsize
             ids = np.insert(data.view(ID_TYPE), offsets[1:], end_id)
+            ids = ids.astype(np.min_scalar_type(ids.max()).newbyteorder("<"))
             yield pa.record_batch(
                 {
                     "part": part,
                     "offset": [offset],
                     "n_tokens": [len(ids)],
+                    "id_bytes": [ids.itemsize],
                     "ids": [ids.tobytes()],
                     "ends": [ids[:length].tobytes() + ids[-length:].tobytes()],
                     "doc_ids": pa.ListArray.from_arrays([0, len(offsets) - 1], batch["doc_id"][rows]),
@@ -97,18 +103,22 @@ def _whole_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
     """The windows that a block fills alone."""
     for block in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
         first, last = _outer_cuts(block, length)
-        yield _windows(block, np.frombuffer(block["ids"][0].as_buffer(), ID_TYPE)[first:last], first, length)
+        yield _windows(block, _stored_ids(block, "ids")[first:last], first, length)
 
 
 def _fragments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """A block's shares of the windows that it does not fill alone."""
     for block in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
         first, last = _outer_cuts(block, length)
-        ends, n_after = np.frombuffer(block["ends"][0].as_buffer(), ID_TYPE), block["n_tokens"][0].as_py() - last
+        ends, n_after = _stored_ids(block, "ends"), block["n_tokens"][0].as_py() - last
         yield _windows(block, ends[:first], 0, length)
         yield _windows(block, ends[len(ends) - n_after :], last, length)
 
 
+def _stored_ids(block: pa.RecordBatch, column: str) -> np.ndarray:
+    return np.frombuffer(block[column][0].as_buffer(), f"<u{block['id_bytes'][0].as_py()}")
+
+
 def _outer_cuts(block: pa.RecordBatch, length: int) -> tuple[int, int]:
     """Where in the block its whole windows begin and end."""
     n_tokens = block["n_tokens"][0].as_py()

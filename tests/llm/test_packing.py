@@ -83,6 +83,16 @@ def test_the_last_sequence_is_padded_unless_its_length_is_a_power_of_two(spark,
     assert np.frombuffer(sequence.ids, "<u4").tolist() == expected and sequence.n_tokens == len(ids) + 1
 
 
+def test_blocks_of_narrow_and_wide_ids_share_sequences(spark, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_BYTES", 1)
+    rows = list(enumerate([3, largest] * 6 for largest in (255, 256, 2**16 - 1, 2**16, 2**32 - 1)))
+    sequences = packed(spark, rows, 8)
+    order = [piece.doc_id for sequence in sequences for piece in sequence.boundaries if piece.start == 0]
+    ids = np.concatenate([np.frombuffer(sequence.ids, "<u4")[: sequence.n_tokens] for sequence in sequences])
+    assert sorted(order) == list(range(len(rows)))
+    assert ids.tolist() == [token for doc_id in order for token in [*rows[doc_id][1], 1]]
+
+
 def test_no_rows_give_no_sequences(spark):
     assert packed(spark, [], 8) == []
 
