@@ -1,5 +1,6 @@
 """How jobs use the cluster: shared working storage, reuse of results, parallelism and size checks."""
 
+import pickle
 import tempfile
 import threading
 import uuid
@@ -7,7 +8,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -90,6 +91,11 @@ def lookup_side(df: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small else rows
 
 
+def broadcast_value[T](spark: SparkSession, value: T) -> "Broadcast[T]":
+    """Send a value of bounded size to each executor once, with its classes, which need not be installed there."""
+    return spark.sparkContext.broadcast(_WithClasses(value))
+
+
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a table of settings or model parameters, refusing one that exceeds `limit` rows."""
     rows = df.take(limit + 1)
@@ -113,3 +119,13 @@ def concurrently[T](spark: SparkSession, *actions: Callable[[], T], at_once: int
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+class _WithClasses:
+    """Unpickles as the value itself."""
+
+    def __init__(self, value: object) -> None:
+        self.pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.pickled,)
