@@ -9,6 +9,7 @@ from reelwise.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_documents(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -7,17 +7,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.llm import quality_ranker
+from reelwise.llm.alignment import align_corpus
 from reelwise.llm.bpe import ID_TYPE, ByteBpe
-from reelwise.llm.inputs import PACKING_TOKENIZER, RANK_FILE, read_documents, tokenizer_path
+from reelwise.llm.decontamination import find_contamination
+from reelwise.llm.inputs import PACKING_TOKENIZER, PIECE_MODEL, RANK_FILE, read_documents, tokenizer_path
 from reelwise.llm.jaccard_join import jaccard_components
 from reelwise.llm.language_id import LanguageModel
 from reelwise.llm.line_dedup import drop_repeated_lines
 from reelwise.llm.packing import pack_sequences
+from reelwise.llm.periodic_runs import run_report
 from reelwise.llm.pii import PiiTagger
 from reelwise.llm.pii_examples import example_table
 from reelwise.llm.pii_patterns import PATTERNS
 from reelwise.llm.quality_ranker import BradleyTerry, StrengthDistribution
 from reelwise.llm.quality_rules import judge_documents
+from reelwise.llm.spaced_tokenizers import byte_level_tokenizer, piece_tokenizer
+from reelwise.llm.token_groups import Aligner
 from reelwise.llm.tokenizer_files import load_tokenizer
 from reelwise.llm.top_k import is_finite_vector, top_k_inner_products
 from reelwise.llm.warc import read_archive, write_archive
@@ -129,6 +134,38 @@ def quality_scores(spark: SparkSession, input_dir: str, min_score: float = 0.3)
     return ranked.select("doc_id", held_out.alias("held_out"), score.alias("score"), predicted.alias("predicted"))
 
 
+def periodic_run_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's periodic runs of words: their number, the most repeated one, and SHA-256 of what is left."""
+    return run_report(read_documents(spark, input_dir))
+
+
+def benchmark_contamination(spark: SparkSession, input_dir: str, window: int = 10) -> DataFrame:
+    """Per document: its words that lie in a passage of the table `benchmark`, and those items' number and SHA-256."""
+    found = find_contamination(read_documents(spark, input_dir), read_table(spark, input_dir, "benchmark"), window)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align every document's byte-level tokens with its sentence pieces, and measure how usual its links are."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    aligner = Aligner(
+        byte_level_tokenizer(tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)),
+        piece_tokenizer(tokenizer_path(PIECE_MODEL, tokenizer_dir)),
+    )
+    aligned = align_corpus(read_table(spark, input_dir, "documents"), aligner, keep_of_groups=digest)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
+
+
 def _in_fold(n_folds: int, fold: int) -> Column:
     """Whether a document falls into this fold. One without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

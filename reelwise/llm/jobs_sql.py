@@ -65,3 +65,26 @@ marked AS (
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT dropped), '')) AS kept_sha256
 FROM marked GROUP BY doc_id"""
+
+_BENCHMARK_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_BENCHMARK_WORDS = f"regexp_extract_all(translate(coalesce(text, ''), {_ASCII_LOWER}), '{_BENCHMARK_WORD}')"
+
+BENCHMARK_CONTAMINATION = f"""WITH
+items AS (SELECT item_id::VARCHAR AS item, {_BENCHMARK_WORDS} AS words, least(len(words), 10) AS width FROM benchmark),
+docs AS (SELECT doc_id, {_BENCHMARK_WORDS} AS words FROM documents),
+windows AS (
+    SELECT DISTINCT item, width,
+           unnest([array_to_string(words[n + 1:n + width], ' ') FOR n IN range(len(words) - width + 1)]) AS passage
+    FROM items WHERE width > 0
+),
+passages AS (
+    SELECT doc_id, width, unnest(range(len(words) - width + 1)) AS start,
+           unnest([array_to_string(words[n + 1:n + width], ' ') FOR n IN range(len(words) - width + 1)]) AS passage
+    FROM docs, (SELECT DISTINCT width FROM windows)
+),
+hits AS (
+    SELECT doc_id, item, unnest(range(start, start + width)) AS word FROM passages JOIN windows USING (width, passage)
+)
+SELECT doc_id, len(words) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words"""

@@ -37,6 +37,23 @@ def load_tokenizer(path: str) -> Callable[[pa.Array], pa.Array]:
     return partial(encode_distinct_segments, encode=_RankEncoder(ranks).encode)
 
 
+def load_token_bytes(path: str) -> list[bytes]:
+    """By id, the bytes that each token of a byte-level vocabulary stands for."""
+    with open(path, encoding="utf-8") as file:
+        spellings = {number: token for token, number in json.load(file)["model"]["vocab"].items()}
+    byte_of = _byte_alphabet()
+    if not set(map(ord, "".join(spellings.values()))) <= byte_of.keys():
+        raise ValueError(f"{path} does not hold a byte-level vocabulary.")
+    return [spellings.get(number, "").translate(byte_of).encode("latin-1") for number in range(max(spellings) + 1)]
+
+
+def _byte_alphabet() -> dict[int, int]:
+    """The byte for each code point: a file spells a printable byte as itself, and the others as U+0100 onwards."""
+    printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: byte for byte in printable} | dict(enumerate(others, start=256))
+
+
 def _encode_generally(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     tokenizer.encode_special_tokens = True
     encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
@@ -85,10 +102,7 @@ def _plain_byte_ranks(definition: dict) -> dict[bytes, int] | None:
     extras += [not token["special"] for token in definition.get("added_tokens", [])]
     if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or model.get("ignore_merges") or any(extras):
         return None
-    # The file spells a printable byte as itself, and the others as U+0100 onwards.
-    printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
-    others = [byte for byte in range(256) if byte not in printable]
-    byte_of = {byte: byte for byte in printable} | dict(enumerate(others, start=256))
+    byte_of = _byte_alphabet()
     ids, merged = model["vocab"], ["".join(pair).replace(" ", "") for pair in model["merges"]]
     tokens = [*map(chr, byte_of), *merged]
     if any(token not in ids for token in tokens) or np.any(np.diff([ids[token] for token in merged]) <= 0):

@@ -84,6 +84,12 @@ def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The whole numbers of all these ranges, end to end."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+
+
 def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each run of whole numbers or flags; 0 for an empty run."""
     return np.diff(offsets_of(values)[offsets])

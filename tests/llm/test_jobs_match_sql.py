@@ -16,12 +16,13 @@ from tests.support import assert_same_rows, plan_of, read_input
         pytest.param(jobs.nearest_embeddings, jobs_sql.NEAREST_EMBEDDINGS, id="search"),
         pytest.param(jobs.near_duplicate_components, jobs_sql.NEAR_DUPLICATE_COMPONENTS, id="near duplicates"),
         pytest.param(jobs.repeated_line_removal, jobs_sql.REPEATED_LINE_REMOVAL, id="lines"),
+        pytest.param(jobs.benchmark_contamination, jobs_sql.BENCHMARK_CONTAMINATION, id="benchmark"),
     ],
 )
 def test_on_ordinary_tables(spark, small_dir, job, sql):
     result = job(spark, small_dir)
     with duckdb.connect() as connection:
-        for name in ("documents", "pages", "embeddings"):
+        for name in ("documents", "pages", "embeddings", "benchmark"):
             connection.read_parquet(f"{small_dir}/{name}.parquet").create_view(name)
         assert_same_rows(result.toArrow(), connection.sql(sql).to_arrow_table())
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
