@@ -1,8 +1,9 @@
 """Language identification that labels the spans of mixed-language text.
 
-A word's script narrows its candidates to the languages that were seen written in it. Each candidate scores
-the word by its letter n-grams. Viterbi then finds the best labelling of a text's words, paying a penalty
-for every switch of language, and the language with the most words is the text's.
+Words are cut wherever their script changes. A word's script narrows its candidates to the languages that were
+seen written in it, and no other can win it. Each candidate scores the word by its letter n-grams. Viterbi then finds
+the best labelling of a text's words, paying a penalty for every switch of language. The language with the most
+letters is the text's, so scripts that are written without spaces weigh as much as those with.
 """
 
 from collections.abc import Iterator
@@ -16,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.llm.frames import byte_slices, clean_text, map_values, struct_of
-from reelwise.llm.scripts import NO_LETTER, word_scripts
-from reelwise.llm.words import Words, code_points, offsets_of
+from reelwise.llm.scripts import NO_LETTER, script_runs
+from reelwise.llm.words import Words, code_points, expand_ranges, offsets_of
 from reelwise.runtime import collect_at_most
 
 UNDETERMINED = "und"
@@ -27,8 +28,8 @@ N_GRAMS = 2**GRAM_BITS
 N_FEATURES = N_GRAMS + NO_LETTER + 1
 MIN_SCRIPT_SHARE = 0.01
 SMOOTHING = 0.02
-RULED_OUT = -1e4
-SCORE_BYTES = 2**24
+LANE_WORDS = 2_048
+SCORE_BYTES = 2**23
 PREDICTION = "lang string, score double, spans array<struct<lang: string, start: long, end: long>>"
 
 
@@ -67,7 +68,7 @@ class LanguageModel:
     def predict(self, text: Column | str, switch_penalty: float = 30.0) -> Column:
         """A struct of the main `lang`, its `score`, and `spans` of (lang, start, end) in code points.
 
-        The score, from 0 to 1, is the language's share of the words times its probability for those words.
+        The score, from 0 to 1, is the language's share of the letters times its probability for its words.
         Ties go to the language that sorts first. A word in a script that no language uses has all as candidates.
         A text that is null or has no letter gets `und`, 0 and no spans, as does every text if nothing was
         learned. Texts of any length are read whole. Repeated rows and other columns play no part.
@@ -76,80 +77,108 @@ class LanguageModel:
         return map_values(partial(self._label, penalty=switch_penalty), PREDICTION, clean_text(text), batch_bytes)
 
     def _label(self, texts: pa.Array, penalty: float) -> pa.StructArray:
-        words = Words(texts)
-        ids, vocabulary = words.encode()
-        spelled = _Spelled(vocabulary)
-        counted = np.flatnonzero((spelled.scripts != NO_LETTER)[ids] & bool(self.languages))
-        text_of, scores = words.text_of[counted], self._word_scores(spelled).take(ids[counted], axis=1)
-        n_words = np.bincount(text_of, minlength=len(texts))
-        labels = best_switching_path(scores, n_words, penalty)
-
-        votes = np.bincount(text_of * len(scores) + labels, minlength=len(texts) * len(scores)).reshape(len(texts), -1)
-        main = votes.argmax(axis=1)
-        in_main = labels == main[text_of]
-        evidence = np.column_stack([np.bincount(text_of, row * in_main, len(texts)) for row in scores])
+        words = _ScriptWords(texts)
+        text_of, scores = words.text_of, self._word_scores(words).take(words.ids, axis=1)
+        labels = best_switching_path(scores, np.bincount(text_of, minlength=len(texts)), penalty)
+
+        choices = text_of * len(scores) + labels
+        votes = np.bincount(choices, words.n_letters[words.ids], len(texts) * len(scores)).reshape(len(texts), -1)
+        main, n_letters = votes.argmax(axis=1), votes.sum(axis=1)
+        in_main = np.flatnonzero(labels == main[text_of])
+        evidence = np.column_stack([np.bincount(text_of[in_main], row[in_main], len(texts)) for row in scores])
         odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
         probability = odds[np.arange(len(texts)), main] / odds.sum(axis=1)
 
-        opens = np.diff(text_of * len(scores) + labels, prepend=-1) != 0
+        opens = np.diff(choices, prepend=-1) != 0
         names = pa.array([*self.languages, UNDETERMINED])
         spans = struct_of(
-            lang=names.take(labels[opens]),
-            start=words.code_point_offsets(words.starts[counted[opens]], text_of[opens]),
-            end=words.code_point_offsets(words.ends[counted[np.roll(opens, -1)]], text_of[opens]),
+            lang=names.take(labels[opens]), start=words.edges(opens)[0], end=words.edges(np.roll(opens, -1))[1]
         )
         return struct_of(
-            lang=names.take(np.where(n_words > 0, main, len(self.languages))),
-            score=probability * votes.max(axis=1) / n_words.clip(min=1),
+            lang=names.take(np.where(n_letters > 0, main, len(self.languages))),
+            score=probability * votes.max(axis=1) / n_letters.clip(min=1),
             spans=pa.ListArray.from_arrays(text_of[opens].searchsorted(np.arange(len(texts) + 1)), spans),
         )
 
-    def _word_scores(self, spelled: "_Spelled") -> np.ndarray:
-        """Log-likelihoods by (language, word). N-grams overlap, so each letter counts once over all lengths."""
-        scores = np.zeros((max(1, len(self.languages)), len(spelled.scripts)), np.float32)
+    def _word_scores(self, words: "_ScriptWords") -> np.ndarray:
+        """Log-likelihoods by (language, spelling). N-grams overlap, so each letter counts once over all lengths."""
+        scores = np.zeros((max(1, len(self.languages)), len(words.scripts)), np.float32)
         for row, weights, candidates in zip(scores, self.log_probabilities, self.candidates):
-            by_letter = sum(weights.take(grams) for grams in spelled.grams) * spelled.counts / len(spelled.grams)
-            row[:] = np.where(candidates[spelled.scripts], np.add.reduceat(by_letter, spelled.offsets[:-1]), RULED_OUT)
+            by_letter = sum(weights.take(grams) for grams in words.grams) * words.counts / len(words.grams)
+            row[:] = np.where(candidates[words.scripts], np.add.reduceat(by_letter, words.offsets[:-1]), -np.inf)
         return scores
 
 
 def best_switching_path(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
     """Viterbi for texts laid end to end: the labels with the highest sum of scores by (label, word), less switches.
 
-    All texts advance together, longest first. One penalty for every switch makes a step linear in the labels.
+    Texts are cut into lanes that advance together. A lane is run again whenever the one before hands it other scores
+    than it started from, so the result is exact. A path soon forgets its start, so once more is usually enough.
+    """
+    text_starts, n_lanes = offsets_of(lengths), -(-lengths // LANE_WORDS)
+    lane_in_text = expand_ranges(np.zeros_like(n_lanes), n_lanes)
+    lane_starts = np.repeat(text_starts[:-1], n_lanes) + lane_in_text * LANE_WORDS
+    lane_lengths = np.diff(lane_starts, append=text_starts[-1])
+    behind, entering = np.empty_like(scores), np.zeros((len(scores), len(lane_starts)), scores.dtype)
+    stale = np.arange(len(lane_starts))
+    while len(stale):
+        words, trailing = _advance(scores, lane_starts[stale], lane_lengths[stale], entering[:, stale], penalty)
+        behind[:, words] = trailing
+        handed_on = np.where(lane_in_text > 0, np.maximum(behind[:, lane_starts - 1], -penalty), 0)
+        stale, entering = np.flatnonzero((handed_on != entering).any(axis=0)), handed_on
+    return _trace_back(behind, text_starts[1:][lengths > 0] - 1, penalty)
+
+
+def _advance(
+    scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, entering: np.ndarray, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The words of some lanes, and by how much each label's best path trails the leader at each of them.
+
+    One penalty for every switch makes a step linear in the labels.
     """
     order = np.argsort(-lengths, kind="stable")
-    n_going = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
-    step_starts = offsets_of(n_going)
-    step_of = np.arange(scores.shape[1]) - np.repeat(offsets_of(lengths)[:-1], lengths)
-    place = step_starts[step_of] + np.repeat(np.argsort(order), lengths)
-    behind = np.empty_like(scores)
-    behind[:, place] = scores
-    steps = [behind[:, start:end] for start, end in zip(step_starts.tolist(), step_starts[1:].tolist())]
-
-    carried = np.zeros((len(scores), len(lengths)), scores.dtype)
-    for step in steps:
+    n_going = np.searchsorted(-lengths[order], -np.arange(lengths.max()))
+    words = starts[order][expand_ranges(np.zeros_like(n_going), n_going)] + np.repeat(np.arange(len(n_going)), n_going)
+    trailing, carried = scores.take(words, axis=1), entering[:, order]
+    for step in np.split(trailing, n_going.cumsum()[:-1], axis=1):
         step += carried[:, : step.shape[1]]
         step -= np.maximum.reduce(step)
         carried = np.maximum(step, -penalty)
+    return words, trailing
+
+
+def _trace_back(behind: np.ndarray, last_words: np.ndarray, penalty: float) -> np.ndarray:
+    """A span ends in the leading language, and reaches back until that trails by more than a switch costs."""
+    leaders, is_lost = behind.argmax(axis=0), behind < -penalty
+    is_lost[:, last_words] = True
+    span_before = np.full(len(leaders), -1)
+    for label, own in enumerate(is_lost):
+        last_lost = np.maximum.accumulate(np.where(own, np.arange(len(own)), -1))
+        np.copyto(span_before[1:], last_lost[:-1], where=leaders[1:] == label)
+    ends = [len(leaders) - 1]
+    while ends[-1] >= 0:
+        ends.append(span_before.item(ends[-1]))
+    ends = np.array(ends[::-1])
+    return np.repeat(leaders[ends[1:]], np.diff(ends))
 
-    # A path stays in its language unless that trails the leader by more than a switch costs.
-    leaders = behind.argmax(axis=0)
-    labels, texts = leaders.copy(), np.arange(len(lengths))
-    for number in range(len(steps) - 2, -1, -1):
-        start, next_start, next_end = step_starts[number : number + 3].tolist()
-        following = labels[next_start:next_end]
-        stays = steps[number][following, texts[: len(following)]] >= -penalty
-        np.copyto(labels[start : start + len(following)], following, where=stays)
-    return labels[place]
 
+class _ScriptWords:
+    """The words of a batch that have a letter, cut at changes of script: the `text_of` each and its spelling's `ids`.
 
-class _Spelled:
-    """Distinct words as their scripts and, per character, the hashed n-grams of 1 to 3 characters around it."""
+    A spelling has its script, its `n_letters` and, per character, the hashed n-grams of 1 to 3 characters around it.
+    """
+
+    def __init__(self, texts: pa.Array):
+        self._spaced = Words(texts)
+        self._spaced_ids, vocabulary = self._spaced.encode()
+        points, self._spaced_offsets = code_points(pc.utf8_lower(vocabulary))
+        self.offsets, self.n_letters, self.scripts = script_runs(points, self._spaced_offsets)
+        first_parts = self.offsets.searchsorted(self._spaced_offsets)
+        n_parts = (np.diff(first_parts) * (self.n_letters[first_parts[:-1]] > 0))[self._spaced_ids]
+        self._spaced_of = np.repeat(np.arange(len(n_parts)), n_parts)
+        self.ids = expand_ranges(first_parts[self._spaced_ids], n_parts)
+        self.text_of = self._spaced.text_of[self._spaced_of]
 
-    def __init__(self, vocabulary: pa.Array):
-        points, self.offsets = code_points(pc.utf8_lower(vocabulary))
-        self.scripts = word_scripts(points, self.offsets)
         # ASCII digits and punctuation say nothing about a language. They act like the end of a word.
         self.counts = (points >= 0x80) | ((points >= ord("a")) & (points <= ord("z")))
         points = points * self.counts
@@ -160,6 +189,13 @@ class _Spelled:
             state = (state + character + 1) * np.uint32(0x9E3779B1)
             self.grams.append((state >> (32 - GRAM_BITS)).astype(np.intp))
 
+    def edges(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the chosen words start and end, in code points from the start of their texts."""
+        spaced, ids = self._spaced_of[chosen], self.ids[chosen]
+        starts = self._spaced.code_point_offsets(self._spaced.starts[spaced], self.text_of[chosen])
+        origins = starts - self._spaced_offsets[self._spaced_ids[spaced]]
+        return origins + self.offsets[ids], origins + self.offsets[ids + 1]
+
 
 def _count(batches: Iterator[pa.RecordBatch], languages: list[str]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((len(languages), N_FEATURES))
@@ -168,11 +204,10 @@ def _count(batches: Iterator[pa.RecordBatch], languages: list[str]) -> Iterator[
             own = counts[languages.index(language.as_py())]
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             for rows in byte_slices(texts, SCORE_BYTES // 4):
-                ids, vocabulary = Words(texts[rows]).encode()
-                spelled = _Spelled(vocabulary)
-                uses = np.bincount(ids) * (spelled.scripts != NO_LETTER)
-                weights = np.repeat(uses, np.diff(spelled.offsets)) * spelled.counts
-                own[:N_GRAMS] += sum(np.bincount(grams, weights, N_GRAMS) for grams in spelled.grams)
-                own[N_GRAMS:] += np.bincount(spelled.scripts, uses, NO_LETTER + 1)
+                words = _ScriptWords(texts[rows])
+                uses = np.bincount(words.ids, minlength=len(words.scripts))
+                weights = np.repeat(uses, np.diff(words.offsets)) * words.counts
+                own[:N_GRAMS] += sum(np.bincount(grams, weights, N_GRAMS) for grams in words.grams)
+                own[N_GRAMS:] += np.bincount(words.scripts, uses * words.n_letters, NO_LETTER + 1)
     cells = np.flatnonzero(counts)
     yield pa.record_batch({"cell": cells, "n": counts.flat[cells]})

@@ -1,5 +1,7 @@
 """Which writing system a letter belongs to."""
 
+import sys
+
 import numpy as np
 
 # The main Unicode blocks of each script, as inclusive ranges of code points.
@@ -35,12 +37,22 @@ OTHER_SCRIPT = len(SCRIPT_RANGES)
 NO_LETTER = OTHER_SCRIPT + 1
 
 
-def word_scripts(points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The script of each word's first letter: a position in `SCRIPT_RANGES`, `OTHER_SCRIPT` or `NO_LETTER`."""
-    ranges = sorted((*bounds, script) for script, own in enumerate(SCRIPT_RANGES.values()) for bounds in own)
-    lows, highs, scripts = np.array(ranges).T
-    letters = np.append(np.flatnonzero(np.strings.isalpha(points.view("U1"))), len(points))
-    first = letters[letters.searchsorted(offsets[:-1])]
-    letter = np.append(points, 0)[first]
-    block = lows.searchsorted(letter, "right") - 1
-    return np.where(first >= offsets[1:], NO_LETTER, np.where(letter <= highs[block], scripts[block], OTHER_SCRIPT))
+def script_runs(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut words before every letter whose script differs from the last letter's.
+
+    Gives the parts' offsets, their numbers of letters, and their scripts: a position in `SCRIPT_RANGES`,
+    `OTHER_SCRIPT`, or `NO_LETTER` for a word that has none.
+    """
+    script_of = np.full(sys.maxunicode + 1, OTHER_SCRIPT, np.uint8)
+    for script, ranges in enumerate(SCRIPT_RANGES.values()):
+        for low, high in ranges:
+            script_of[low : high + 1] = script
+    letters = np.flatnonzero(np.strings.isalpha(points.view("U1")))
+    scripts = script_of[points[letters]]
+    changes = np.flatnonzero(scripts[1:] != scripts[:-1])
+    in_one_word = offsets.searchsorted(letters[changes], "right") == offsets.searchsorted(letters[changes + 1], "right")
+    inner_cuts = letters[changes[in_one_word] + 1]
+    cuts = np.insert(offsets, offsets.searchsorted(inner_cuts), inner_cuts)
+    first_letters = letters.searchsorted(cuts)
+    n_letters = np.diff(first_letters)
+    return cuts, n_letters, np.where(n_letters > 0, np.append(scripts, np.uint8(0))[first_letters[:-1]], NO_LETTER)

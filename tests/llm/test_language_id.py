@@ -1,12 +1,13 @@
 """Viterbi against trying every path, spans of mixed texts, and held-out accuracy."""
 
+import random
 import zlib
 from itertools import product
 
 import numpy as np
 import pytest
 
-from reelwise.llm import jobs
+from reelwise.llm import jobs, language_id
 from reelwise.llm.language_id import LanguageModel, best_switching_path
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import read_input
@@ -19,6 +20,14 @@ def written_in(language: str, n_words: int, seed: int = 99) -> str:
     return prose(seed, n_words, SYLLABLES[language])
 
 
+def unspaced(n_characters: int, seed: int = 99) -> str:
+    return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5A00), k=n_characters)))
+
+
+def letter_share(part: str, text: str) -> float:
+    return sum(map(str.isalpha, part)) / sum(map(str.isalpha, text))
+
+
 def predictions(spark, model: LanguageModel, texts: list, **options) -> list:
     docs = with_clashing_columns(documents(spark, list(enumerate(texts)))).coalesce(1)
     return [found for _, found in sorted(docs.select("doc_id", model.predict("text", **options)).collect())]
@@ -31,9 +40,12 @@ def model(spark) -> LanguageModel:
     return LanguageModel.fit(with_clashing_columns(documents(spark, rows)))
 
 
-def test_the_path_is_the_best_of_all_paths():
+@pytest.mark.parametrize("lane_words", [language_id.LANE_WORDS, 2, 1])
+def test_the_path_is_the_best_of_all_paths(monkeypatch, lane_words):
+    monkeypatch.setattr(language_id, "LANE_WORDS", lane_words)
     rng, lengths = np.random.default_rng(1), np.array([4, 0, 7, 1, 7, 2])
     scores, expected = rng.normal(size=(3, 21)), []
+    scores[0, ::5] = -np.inf
     for own in np.split(scores, lengths.cumsum()[:-1], axis=1):
         paths = product(range(3), repeat=own.shape[1])
         totals = {path: own[path, range(len(path))].sum() - 0.8 * np.count_nonzero(np.diff(path)) for path in paths}
@@ -41,12 +53,37 @@ def test_the_path_is_the_best_of_all_paths():
     assert best_switching_path(scores, lengths, 0.8).tolist() == expected
 
 
+def test_a_path_that_never_forgets_its_start_is_carried_through_all_lanes(monkeypatch):
+    monkeypatch.setattr(language_id, "LANE_WORDS", 4)
+    scores = np.zeros((2, 100))
+    scores[1, 0], scores[0, 1:] = 2, 0.01
+    assert best_switching_path(scores, np.array([100]), 30.0).tolist() == [1] * 100
+
+
+def test_a_million_words_are_decoded_in_two_runs_of_their_lanes(monkeypatch):
+    runs, advance = [], language_id._advance
+    monkeypatch.setattr(language_id, "_advance", lambda *arguments: runs.append(1) or advance(*arguments))
+    labels = np.arange(1_000_000) // 50 % 3
+    scores = np.eye(3, dtype=np.float32)[:, labels] * 4
+    assert np.array_equal(best_switching_path(scores, np.array([len(labels)]), 30.0), labels) and len(runs) == 2
+
+
+def test_unspaced_scripts_win_by_their_letters_and_change_inside_a_word(spark):
+    rows = [(1, unspaced(3_000, seed=1), "zh", None), (2, written_in("le", 500), "le", None)]
+    footer = written_in("le", 3)
+    texts = [unspaced(5_000), f"{unspaced(500)}\n{footer}", f"«Leméson{unspaced(40)}。tre»"]
+    long, with_footer, glued = predictions(spark, LanguageModel.fit(documents(spark, rows)), texts)
+    assert (long.lang, long.score, long.spans) == ("zh", 1, [("zh", 0, 5_000)])
+    assert (with_footer.lang, with_footer.score) == ("zh", pytest.approx(1 - letter_share(footer, texts[1])))
+    assert (glued.lang, glued.spans) == ("zh", [("le", 0, 8), ("zh", 8, 49), ("le", 49, 53)])
+
+
 def test_spans_follow_the_languages_of_a_mixed_text(spark, model):
     parts = [("le", written_in("le", 18)), ("cy", written_in("cy", 1)), ("ka", written_in("ka", 45))]
     text = " 12 ".join(part for _, part in parts)
     (found,) = predictions(spark, model, [text])
     assert [(span.lang, text[span.start : span.end]) for span in found.spans] == parts
-    assert (found.lang, found.score) == ("ka", pytest.approx(45 / 64))
+    assert (found.lang, found.score) == ("ka", pytest.approx(letter_share(parts[2][1], text)))
 
 
 def test_a_stray_word_is_worth_a_switch_only_if_switching_is_cheap(spark, model):
@@ -55,9 +92,11 @@ def test_a_stray_word_is_worth_a_switch_only_if_switching_is_cheap(spark, model)
 
 
 def test_ties_go_to_the_first_language_and_long_texts_count_to_their_end(spark, model):
-    texts = ["kazu дано", f"{written_in('le', 20_000)} {written_in('ka', 30_000)}"]
+    ending = written_in("ka", 30_000)
+    texts = ["kazu дано", f"{written_in('le', 20_000)} {ending}"]
     tie, long = predictions(spark, model, texts)
-    assert (tie.lang, long.lang) == ("cy", "ka") and (tie.score, long.score) == pytest.approx((0.5, 0.6))
+    assert (tie.lang, long.lang) == ("cy", "ka")
+    assert (tie.score, long.score) == pytest.approx((0.5, letter_share(ending, texts[1])))
 
 
 def test_only_texts_without_letters_are_undetermined(spark, model):
