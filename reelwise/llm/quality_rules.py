@@ -1,11 +1,14 @@
 """Quality filtering with thresholds that adapt to each language and source.
 
-Every signal is sketched per group. A document is rejected when a signal lies far outside its group's
-quartiles, so long words are normal in German and symbols in a source of code, and a clean group loses
-nothing. A group too small to tell takes the merged sketch of its language, or else of the corpus.
-
-Every row is judged on its own, repeated rows and rows without an id included. A null language or source
-is a group like any other. A null or empty text has no words and fails the base rule. No rows give no rows.
+Every signal is sketched per group. A document is rejected when a signal lies many interquartile ranges outside its
+group's quartiles, so long words are normal in German and symbols in a source of code, and a clean group loses nothing.
+A group too small to tell takes the merged sketch of its language, or else of the corpus, and a group whose range is 0
+takes their range. Where even the corpus has none, the range is one occurrence in a document of median length.
+A few stray characters move a short document's ratios more, so its fences are as much wider as it is shorter than that.
+
+Every row is judged on its own and on its whole text, however long, repeated rows and rows without an id included.
+A value exactly on a fence passes. A null language or source is a group like any other. A null or empty text has no
+words and fails the base rule. No rows give no rows.
 """
 
 from collections.abc import Sequence
@@ -17,53 +20,62 @@ from pyspark.sql import functions as F
 from reelwise.llm import sketches
 from reelwise.llm.frames import look_up, store, unused_name
 from reelwise.llm.signals import ratios, text_counts
+from reelwise.operators.summaries import QUARTILES
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A fence on one signal. `least_spread` stands in for a narrower range between the quartiles, which is often 0."""
+    """A fence above one signal, and with `two_sided` also below it."""
 
     signal: str
-    least_spread: float
     two_sided: bool = False
 
 
 @dataclass(frozen=True)
 class QualityPolicy:
-    """The base rule, the adaptive rules, and how many spreads beyond the quartiles their fences stand."""
+    """The base rule, the adaptive rules, and how many ranges beyond the quartiles their fences stand."""
 
     min_words: int = 20
     max_repeated_percent: int = 30
     group_cols: Sequence[str] = ("lang", "source")
     min_group_documents: int = 30
-    reach: float = 4.0
+    reach: float = 8.0
     rules: Sequence[Rule] = (
-        Rule("word_length", 0.5, two_sided=True),
-        Rule("symbols_per_word", 0.03),
-        Rule("duplicate_lines_per_word", 0.025),
-        Rule("non_letter_share", 0.08),
-        Rule("capital_share", 0.06),
-        Rule("top_word_share", 0.05),
-        Rule("stutter_share", 0.05),
+        Rule("word_length", two_sided=True),
+        Rule("symbols_per_word"),
+        Rule("duplicate_lines_per_word"),
+        Rule("non_letter_share"),
+        Rule("capital_share"),
+        Rule("top_word_share"),
+        Rule("stutter_share"),
     )
 
 
 def judge_documents(docs: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
     """Per row: doc_id, the counts of `text_counts`, base_failed, kept and broken_rules. Other columns are ignored."""
     measured = store(docs.select("doc_id", _group(policy).alias("group"), text_counts("text").alias("counts")))
-    judged = _with_verdict(measured, "verdict", F.col("group"), F.col("counts"), _fences(measured, policy), policy)
+    thresholds = _thresholds(measured, policy)
+    judged = _with_verdict(measured, "verdict", F.col("group"), F.col("counts"), thresholds, policy)
     return judged.select("doc_id", "counts.*", "verdict.*")
 
 
 def learn_thresholds(docs: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
-    """Rows (scope, n_documents, fences): a group or a prefix of one, and the allowed range of each signal."""
-    return _fences(docs.select(_group(policy).alias("group"), text_counts("text").alias("counts")), policy)
+    """Rows (scope, n_documents, quartiles): a group or a prefix of one, and the quartiles of signals and n_words."""
+    return _thresholds(docs.select(_group(policy).alias("group"), text_counts("text").alias("counts")), policy)
+
 
+def filter_documents(
+    docs: DataFrame, thresholds: DataFrame | None = None, policy: QualityPolicy = QualityPolicy()
+) -> DataFrame:
+    """The rows that pass, with all their columns unchanged, whatever their names.
 
-def filter_documents(docs: DataFrame, thresholds: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
-    """The rows that pass under these thresholds, with all their columns unchanged, whatever their names."""
+    Without `thresholds` from another corpus they are learned from this one, and each text is still measured only once.
+    """
     counts, verdict = unused_name(docs, "counts"), unused_name(docs, "verdict")
     measured = docs.withColumn(counts, text_counts("text"))
+    if thresholds is None:
+        measured = store(measured)
+        thresholds = _thresholds(measured.select(_group(policy).alias("group"), F.col(counts).alias("counts")), policy)
     judged = _with_verdict(measured, verdict, _group(policy), F.col(counts), thresholds, policy)
     return judged.where(F.col(verdict)["kept"]).drop(counts, verdict)
 
@@ -77,24 +89,19 @@ def _fails_base_rule(counts: Column, policy: QualityPolicy) -> Column:
     return (counts["n_words"] < policy.min_words) | too_repetitive
 
 
-def _fences(measured: DataFrame, policy: QualityPolicy) -> DataFrame:
-    signals = ratios(F.col("counts"))
-    readings = [F.struct(F.lit(rule.signal).alias("signal"), signals[rule.signal].alias("x")) for rule in policy.rules]
+def _thresholds(measured: DataFrame, policy: QualityPolicy) -> DataFrame:
+    signals = ratios(F.col("counts")) | {"n_words": F.col("counts.n_words").cast("double")}
+    names = {"n_words", *(rule.signal for rule in policy.rules)}
+    readings = [F.struct(F.lit(name).alias("signal"), signals[name].alias("x")) for name in sorted(names)]
     values = measured.where(~_fails_base_rule(F.col("counts"), policy)).select("group", F.inline(F.array(*readings)))
     by_group = sketches.sketch(values, ["group", "signal"], "x")
     scopes = F.array(*(F.slice("group", 1, depth) for depth in range(len(policy.group_cols) + 1)))
     by_scope = sketches.merge(by_group.withColumn("scope", F.explode(scopes)), ["scope", "signal"])
-    quartiles = sketches.quantiles(by_scope, ["scope", "signal"], {"q1": 0.25, "q3": 0.75})
+    found = sketches.quantiles(by_scope, ["scope", "signal"], QUARTILES)
 
-    fence = F.lit(None)
-    for rule in policy.rules:
-        margin = policy.reach * F.greatest(F.col("q3") - F.col("q1"), F.lit(rule.least_spread))
-        low = F.col("q1") - margin if rule.two_sided else F.lit(0.0)
-        bounds = F.struct(low.alias("low"), (F.col("q3") + margin).alias("high"))
-        fence = F.when(F.col("signal") == rule.signal, bounds).otherwise(fence)
-    telling = quartiles.where((F.col("n") >= policy.min_group_documents) | (F.size("scope") == 0))
-    fences = F.map_from_entries(F.collect_list(F.struct("signal", fence)))
-    return store(telling.groupBy("scope").agg(F.max("n").alias("n_documents"), fences.alias("fences")))
+    telling = found.where((F.col("n") >= policy.min_group_documents) | (F.size("scope") == 0))
+    quartiles = F.map_from_entries(F.collect_list(F.struct("signal", F.struct(*QUARTILES))))
+    return store(telling.groupBy("scope").agg(F.max("n").alias("n_documents"), quartiles.alias("quartiles")))
 
 
 def _with_verdict(
@@ -102,17 +109,26 @@ def _with_verdict(
 ) -> DataFrame:
     narrowest_first = []
     for depth in range(len(policy.group_cols), -1, -1):
-        table = thresholds.where(F.size("scope") == depth).select(
-            F.md5(F.to_json("scope")).alias("key"), F.col("n_documents").alias("weight"), F.col("fences").alias("value")
-        )
+        own = thresholds.where(F.size("scope") == depth)
+        table = own.select(F.md5(F.to_json("scope")), "n_documents", "quartiles").toDF("key", "weight", "value")
         narrowest_first.append(unused_name(rows, f"fences_{depth}"))
         key = F.md5(F.to_json(F.slice(group, 1, depth)))
         rows = look_up(rows, narrowest_first[-1], key, table, spread_by=F.col("doc_id"))
 
-    fences, signals = F.coalesce(*narrowest_first), ratios(counts)
-    names = [rule.signal for rule in policy.rules]
-    outside = [F.when(~signals[x].between(fences[x]["low"], fences[x]["high"]), x) for x in names]
+    scopes = list(map(F.col, narrowest_first))
+    outside = [F.when(~_is_within_fences(rule, counts, scopes, policy.reach), rule.signal) for rule in policy.rules]
     broken, base_failed = F.array_compact(F.array(*outside)), _fails_base_rule(counts, policy)
     kept = ~base_failed & (F.size(broken) == 0)
     verdict = F.struct(base_failed.alias("base_failed"), kept.alias("kept"), broken.alias("broken_rules"))
     return rows.withColumn(name, verdict).drop(*narrowest_first)
+
+
+def _is_within_fences(rule: Rule, counts: Column, scopes: Sequence[Column], reach: float) -> Column:
+    """`scopes` holds the quartiles of a row's group and of ever wider ones, each null if it is too small to tell."""
+    by_scope = [scope[rule.signal] for scope in scopes]
+    own, median_words = F.coalesce(*by_scope), F.coalesce(*scopes)["n_words"]["median"]
+    spread = F.coalesce(*(F.nullifzero(found["q3"] - found["q1"]) for found in by_scope), 1 / median_words)
+    margin = reach * spread * F.greatest(F.try_divide(median_words, counts["n_words"]), F.lit(1.0))
+    value = ratios(counts)[rule.signal]
+    excess = F.greatest(value - own["q3"], own["q1"] - value) if rule.two_sided else value - own["q3"]
+    return excess <= margin

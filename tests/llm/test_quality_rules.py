@@ -8,11 +8,14 @@ import pyarrow as pa
 import pytest
 
 from reelwise.llm import jobs, sketches
-from reelwise.llm.quality_rules import filter_documents, judge_documents, learn_thresholds
+from reelwise.llm.quality_rules import QualityPolicy, Rule, filter_documents, judge_documents, learn_thresholds
 from reelwise.llm.signals import text_counts
+from reelwise.runtime import literal_table
 from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_survive, documents, prose, with_clashing_columns
 from tests.support import read_input, rows_of
 
+SYMBOLS_ONLY = QualityPolicy(rules=[Rule("symbols_per_word")])
+
 
 def plain_counts(text: str | None) -> tuple[int, ...]:
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -33,8 +36,32 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
     )
 
 
-def with_symbols(text: str) -> str:
-    return text.replace(" ", "& ")
+def plain_verdicts(docs: list[dict], reach: float) -> list[bool]:
+    """`kept`, from exact quartiles that are moved to the middle of their bucket of a sketch."""
+    counts = np.array([plain_counts(doc["text"]) for doc in docs]).T
+    words, chars, symbols, lines, repeats, letters, capitals, top, stutters = counts
+    signals = np.array([chars, symbols, lines, top - 1, stutters]) / words.clip(1)
+    signals = np.vstack([signals, np.array([chars - letters, capitals]) / chars.clip(1), words])
+    passes, groups = (words >= 20) & (100 * repeats <= 30 * words), [(doc["lang"], doc["source"]) for doc in docs]
+
+    def quartiles(members: np.ndarray) -> np.ndarray:
+        exact = np.quantile(signals[:, members], [0.25, 0.5, 0.75], axis=1, method="inverted_cdf").clip(1e-6)
+        return sketches.GROWTH ** np.ceil(np.log(exact) / np.log(sketches.GROWTH)) * 2 / (1 + sketches.GROWTH)
+
+    def is_inside(row: int) -> bool:
+        scopes = [passes & [group[:depth] == groups[row][:depth] for group in groups] for depth in (2, 1)]
+        found = [quartiles(members) for members in scopes if members.sum() >= 30] + [quartiles(passes)]
+        (q1, median, q3), spread = found[0], 1 / found[0][1, -1]
+        for low, _, high in reversed(found):
+            spread = np.where(high > low, high - low, spread)
+        margin = reach * spread * max(1, median[-1] / words[row])
+        return bool((signals[:, row] <= q3 + margin)[:-1].all() and signals[0, row] >= q1[0] - margin[0])
+
+    return [bool(passes[row]) and is_inside(row) for row in range(len(docs))]
+
+
+def with_symbols(text: str, count: int = -1) -> str:
+    return text.replace(" ", "& ", count)
 
 
 def test_counts_equal_those_of_plain_python(spark):
@@ -60,10 +87,33 @@ def test_thresholds_follow_the_group_and_small_groups_borrow_theirs(spark, beyon
     rows += [(200 + number, with_symbols(prose(number)), "xx", "code") for number in range(40)]
     groups = [("en", "news"), ("xx", "code"), ("xx", "tiny"), ("en", "tiny"), (None, None)]
     rows += [(1000 + number, with_symbols(prose(999)), *group) for number, group in enumerate(groups)]
-    rejected = judge_documents(documents(spark, rows)).where("NOT kept").select("doc_id", "base_failed", "broken_rules")
+    judged = judge_documents(documents(spark, rows), SYMBOLS_ONLY)
+    rejected = judged.where("NOT kept").select("doc_id", "base_failed", "broken_rules")
     assert rows_of(rejected) == [(doc_id, False, ["symbols_per_word"]) for doc_id in (1000, 1003, 1004)]
 
 
+def test_groups_of_equal_median_get_fences_by_their_spread(spark):
+    rows = [(n, with_symbols(prose(n, 200), 20 + n % 3 - 1), "en", "steady") for n in range(60)]
+    rows += [(100 + n, with_symbols(prose(n, 200), 20 + 5 * (n % 3 - 1)), "en", "varied") for n in range(60)]
+    rows += [(200 + n, with_symbols(prose(n, 200), 60), "en", source) for n, source in enumerate(["steady", "varied"])]
+    assert rows_of(judge_documents(documents(spark, rows), SYMBOLS_ONLY).where("NOT kept").select("doc_id")) == [(200,)]
+
+
+def test_a_value_on_its_fence_passes_and_shorter_documents_get_wider_fences(spark):
+    quartiles = {"symbols_per_word": (0, 0, 1 / 64), "n_words": (64, 64, 64)}
+    schema = "scope array<string>, n_documents long, quartiles map<string, struct<q1 double, median double, q3 double>>"
+    cases = [(64, 9), (64, 10), (32, 8), (32, 9)]
+    docs = documents(spark, [(n, with_symbols(prose(n, words), count)) for n, (words, count) in enumerate(cases)])
+    kept = filter_documents(docs, literal_table(spark, [([], 100, quartiles)], schema), SYMBOLS_ONLY)
+    assert rows_of(kept.select("doc_id")) == [(0,), (2,)]
+
+
+def test_verdicts_equal_those_of_plain_python_even_with_close_fences(spark, medium_dir):
+    judged = judge_documents(spark.read.parquet(f"{medium_dir}/documents.parquet"), QualityPolicy(reach=1.1))
+    expected = plain_verdicts(read_input(medium_dir, "documents").sort_by("doc_id").to_pylist(), reach=1.1)
+    assert [kept for _, kept in rows_of(judged.select("doc_id", "kept"))] == expected
+
+
 def test_the_base_rule_ties_repeated_rows_and_nulls(spark):
     def numbered(n_words: int, n_repeated: int = 0) -> str:
         words = [f"{first}a{second}o" for first in "bcdfghjklm" for second in "bcdfghjklm"][: n_words - n_repeated // 2]
