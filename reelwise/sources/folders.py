@@ -44,10 +44,12 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     log.info("Stored %s", folder)
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
-    """`path` with the scheme and authority that Spark reads it under, for tools that have other defaults."""
-    file_system, location = _locate(spark, str(path))
-    return file_system.makeQualified(location).toUri().toASCIIString()
+def full_uri(spark: SparkSession, folder: str) -> str:
+    """Where a folder really lies, for tools without Spark's default file system and mount tables. It is made if new."""
+    file_system, location = _locate(spark, str(folder))
+    if not file_system.exists(location):
+        file_system.mkdirs(location)
+    return file_system.resolvePath(location).toUri().toASCIIString()
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
