@@ -1,9 +1,10 @@
 """Web pages as WARC records in seekable Zstandard bundles, with an index for reading single records.
 
 An archive is a folder with `bundles/*.warc.zst` and the table `record_index`, which maps each record
-identifier to its bundle, frame and offset in the frame. Tasks write the bundles through PyArrow's file
-systems, each attempt under fresh names. Spark commits the index, so only what it lists belongs to the
-archive, and a bundle left by a lost executor is never read.
+identifier to its bundle, frame and offset in the frame. Spark resolves the folder, mount tables included, and
+tasks reach the bundles there through PyArrow's file systems, since Spark cannot read just a part of a binary file.
+Each attempt writes under fresh names. Spark commits the index, so only what it lists belongs to the archive, and
+a bundle left by a lost executor is never read.
 """
 
 import re

@@ -69,6 +69,14 @@ def test_one_record_is_read_without_touching_other_frames_or_unlisted_bundles(sp
     assert rows_of(found.select("page_id", "payload")) == [(30, prose(30, 200).encode())]
 
 
+def test_an_archive_can_lie_behind_a_mount_table(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.crawls.link./mounted", tmp_path.as_uri())
+    index = write_archive(plain_pages(spark), "viewfs://crawls/mounted/archive", frame_bytes=5000)
+    found = read_archive(spark, "viewfs://crawls/mounted/archive", index.where("page_id = 7"))
+    assert rows_of(found.select("page_id", "payload")) == [(7, prose(7, 200).encode())]
+    assert len(list(Path(tmp_path, "archive", "bundles").iterdir())) == 1
+
+
 def test_damage_is_noticed():
     writer = BundleWriter(10)
     writer.add(b"some record")
