@@ -46,8 +46,8 @@ class InvertedIndex:
         self.postings = np.sort(list_of * self.n_sets + np.repeat(np.arange(self.n_sets), list(map(len, sets))))
         self.members = (self.postings % self.n_sets).tolist()
 
-    def search(self, query: np.ndarray, threshold: int, first: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sets from `first` up to `end` that hold `threshold` or more elements of `query`, and how many."""
+    def search(self, query: np.ndarray, threshold: int, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sets `among` these ascending ones that hold `threshold` or more elements of `query`, and how many."""
         places = self.elements.searchsorted(query)
         lists = places[self.elements.take(places, mode="clip") == query]
         if len(lists) < threshold:
@@ -56,8 +56,13 @@ class InvertedIndex:
         n_long = min(threshold - 1, int(threshold / (PROBE_COST * math.log2(self.lengths[lists[-1]]) + 1)))
         short, long = np.split(lists * self.n_sets, [len(lists) - n_long])
 
+        first, end = among[0], among[-1] + 1
         bounds = zip(*self.postings.searchsorted([short + first, short + end]).tolist())
-        found = merge_skip([self.members[low:high] for low, high in bounds], threshold - n_long)
+        members = [self.members[low:high] for low, high in bounds]
+        if len(among) < end - first:
+            is_wanted = set(among.tolist()).__contains__
+            members = [list(filter(is_wanted, own)) for own in members]
+        found = merge_skip(members, threshold - n_long)
         candidates, counts = (np.fromiter(values, np.int64, len(found)) for values in (found, found.values()))
 
         probes = np.sort(long)[:, None] + candidates

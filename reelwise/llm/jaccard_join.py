@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.functions.lists import each_number_below
 from reelwise.llm.components import connected_components
 from reelwise.llm.frames import look_up, store, unused_name
 from reelwise.llm.shard_search import search_shards
@@ -32,7 +33,8 @@ class JoinSettings:
     block_bytes: int = 2**22
     shard_shingles: int = 2**16
     wave_visitors: int = 512
-    widespread_shards: int = 16
+    widespread_shards: int = 6
+    part_lists: int = 64
 
 
 def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings(), count_links: bool = True) -> DataFrame:
@@ -117,8 +119,9 @@ def _components(findings: DataFrame) -> DataFrame:
 
 
 def _all_links(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    lists = _rare_lists(sets, settings.min_percent)
-    return search_shards(sets, _visits(lists, lists), settings.min_percent, settings.wave_visitors)
+    lists = store(_rare_lists(sets, settings.min_percent))
+    visits = _visits(*_split_hot_shingles(lists, lists, settings))
+    return search_shards(sets, visits, settings.min_percent, settings.wave_visitors, count_links=True)
 
 
 def _connecting_links(sets: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -140,7 +143,7 @@ def _connecting_links(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     sets = _by_family(sets, _components(at_hubs), settings)
     lists = store(_rare_lists(sets, settings.min_percent))
     led = look_up(lists, "lead", F.col("shingle"), _widespread(lists, F.min("rank"), settings), F.col("shard"))
-    visits = _visits(led.where("NOT rank <=> lead"), lists)
+    visits = _visits(*_split_hot_shingles(led.where("NOT rank <=> lead"), lists, settings))
     return at_hubs.union(search_shards(sets, visits, settings.min_percent, settings.wave_visitors))
 
 
@@ -171,6 +174,21 @@ def _rare_lists(sets: DataFrame, min_percent: int) -> DataFrame:
     return postings.groupBy("shingle", "shard", "rank").agg(F.collect_list("set_id").alias("set_ids"))
 
 
+def _split_hot_shingles(visiting: DataFrame, lists: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
+    """Salt each shingle that many `visiting` lists have: those are dealt into parts, and each part gets all `lists`."""
+    n_lists = F.count("*").alias("weight"), F.ceil(F.count("*") / settings.part_lists).alias("value")
+    hot = visiting.groupBy(F.col("shingle").alias("key")).agg(*n_lists).where("value > 1")
+    if hot.isEmpty():
+        return visiting, lists
+
+    def salted(rows: DataFrame, part: Column) -> DataFrame:
+        parted = look_up(rows, "n_parts", F.col("shingle"), hot, spread_by=F.col("shard")).withColumn("part", part)
+        return parted.withColumn("shingle", F.xxhash64("shingle", "part"))
+
+    n_parts = F.coalesce("n_parts", F.lit(1))
+    return salted(visiting, F.pmod("shard", n_parts)), salted(lists, each_number_below(n_parts))
+
+
 def _visits(visiting: DataFrame, lists: DataFrame) -> DataFrame:
     """Rows (set_id, host): for the sets of the `visiting` lists, each lower-ranked shard that lists their shingle."""
     hosts = lists.select("shingle", F.col("shard").alias("host"), F.col("rank").alias("host_rank"))

@@ -69,9 +69,12 @@ def nearest_embeddings(spark: SparkSession, input_dir: str, k: int = 5, query_ev
     return hits.withColumnRenamed("candidate_id", "vec_id")
 
 
-def near_duplicate_components(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's number of 5-word shingles, its group of near copies, and its number of direct links."""
-    return jaccard_components(read_table(spark, input_dir, "documents")).drop("n_rows")
+def near_duplicate_components(spark: SparkSession, input_dir: str, count_links: bool = False) -> DataFrame:
+    """Each document's number of 5-word shingles and its group of near copies.
+
+    `count_links` adds its number of direct links, which takes quadratic time in a group whose texts all differ.
+    """
+    return jaccard_components(read_table(spark, input_dir, "documents"), count_links=count_links).drop("n_rows")
 
 
 def personal_data_spans(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ scored AS (
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
 FROM scored QUALIFY rank <= 5"""
 
-NEAR_DUPLICATE_COMPONENTS = rf"""WITH RECURSIVE
+NEAR_DUPLICATE_LINKS = rf"""WITH RECURSIVE
 split AS (
     SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''), {_ASCII_LOWER}), '[^\x20\x09-\x0D]+') AS words
     FROM documents
@@ -51,6 +51,8 @@ SELECT doc_id, n_shingles, (SELECT min(node) FROM reached WHERE reached.doc_id =
        (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
 FROM sizes"""
 
+NEAR_DUPLICATE_COMPONENTS = f"SELECT doc_id, n_shingles, component_id FROM ({NEAR_DUPLICATE_LINKS})"
+
 REPEATED_LINE_REMOVAL = rf"""WITH
 split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents),
 lines AS (SELECT doc_id, generate_subscripts(parts, 1) AS line_no, unnest(parts) AS line FROM split),

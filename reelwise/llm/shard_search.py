@@ -18,12 +18,19 @@ from reelwise.llm.frames import look_up, store
 from reelwise.runtime import shuffle_tasks
 
 FINDINGS = pa.schema({"set_id": pa.int64(), "n_links": pa.int64(), "partners": pa.list_(pa.int64())})
+FIRST_ATTEMPT = 4
+ATTEMPT_GROWTH = 16
 
 
 def search_shards(
-    sets: DataFrame, visits: DataFrame, min_percent: int, wave_visitors: int, skip_unvisited: bool = False
+    sets: DataFrame,
+    visits: DataFrame,
+    min_percent: int,
+    wave_visitors: int,
+    count_links: bool = False,
+    skip_unvisited: bool = False,
 ) -> DataFrame:
-    """Stored `FINDINGS`: numbers of links and a spanning forest, never all pairs.
+    """Stored `FINDINGS`: a spanning forest, never all pairs. The numbers of links are whole only with `count_links`.
 
     `sets` has rows (shard, set_id, size, n_copies, shared), and `visits` sends sets (set_id) to further shards
     (host). A much-visited shard is copied, once for each wave of about `wave_visitors`.
@@ -41,7 +48,8 @@ def search_shards(
     visitors = sets.join(with_waves(visits, "host"), "set_id").select("host", own_wave, F.lit(True), *content)
     dealt = residents.union(visitors).toDF(*_Set._fields).repartition(shuffle_tasks(sets.sparkSession), "shard", "wave")
     in_order = dealt.sortWithinPartitions("shard", "wave", "is_visitor", "size", "set_id")
-    return store(in_order.mapInArrow(partial(_search, min_percent=min_percent), from_arrow_schema(FINDINGS)))
+    search = partial(_search, min_percent=min_percent, count_links=count_links)
+    return store(in_order.mapInArrow(search, from_arrow_schema(FINDINGS)))
 
 
 class _Set(NamedTuple):
@@ -57,8 +65,9 @@ class _Set(NamedTuple):
 class _Shard:
     """The resident sets of a shard, smallest first, and what the searches so far have found about them."""
 
-    def __init__(self, residents: list[_Set], min_percent: int):
-        self.min_percent, self.index = min_percent, InvertedIndex([one.shared for one in residents])
+    def __init__(self, residents: list[_Set], min_percent: int, count_links: bool):
+        self.min_percent, self.count_links = min_percent, count_links
+        self.index = InvertedIndex([one.shared for one in residents])
         self.ids, self.sizes, self.n_copies = np.array([(one.set_id, one.size, one.n_copies) for one in residents]).T
         self.n_links, self.trees = np.zeros_like(self.ids), self.ids.copy()
 
@@ -66,11 +75,14 @@ class _Shard:
         """Search the residents before `end`. Report the linked documents' number and one set of each tree reached."""
         percent, sizes = self.min_percent, self.sizes[:end]
         first, end = sizes.searchsorted([-(-query.size * percent // 100), query.size * 100 // percent + 1]).tolist()
-        if first == end:
-            return
-        least_overlap = -(-percent * (query.size + int(sizes[first])) // (100 + percent))
-        found, overlaps = self.index.search(query.shared, least_overlap, first, end)
-        found = found[100 * overlaps >= percent * (query.size + sizes[found] - overlaps)]
+        found, waiting = np.empty(0, np.int64), np.arange(first, end)
+        # One link into a tree is enough for components, so a few residents go first, and may spare the rest.
+        n_tried = len(waiting) if self.count_links else FIRST_ATTEMPT
+        while len(waiting):
+            found, waiting = np.append(found, self._similar(query, waiting[:n_tried])), waiting[n_tried:]
+            if len(found) and len(waiting):
+                waiting = waiting[~np.isin(self.trees[waiting], self.trees[found], kind="sort")]
+            n_tried *= ATTEMPT_GROWTH
         if len(found):
             self.n_links[found] += query.n_copies
             trees = sorted(set(self.trees[found].tolist()))
@@ -78,19 +90,25 @@ class _Shard:
             self.trees[np.isin(self.trees, joined)] = min(joined)
             yield query.set_id, int(self.n_copies[found].sum()), trees
 
+    def _similar(self, query: _Set, among: np.ndarray) -> np.ndarray:
+        percent = self.min_percent
+        least_overlap = -(-percent * (query.size + int(self.sizes[among[0]])) // (100 + percent))
+        found, overlaps = self.index.search(query.shared, least_overlap, among)
+        return found[100 * overlaps >= percent * (query.size + self.sizes[found] - overlaps)]
 
-def _search(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
+
+def _search(batches: Iterator[pa.RecordBatch], min_percent: int, count_links: bool) -> Iterator[pa.RecordBatch]:
     columns = ([column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns] for batch in batches)
     waves = groupby((_Set(*row) for batch in columns for row in zip(*batch)), attrgetter("shard", "wave"))
-    for rows in batched((row for _, sets in waves for row in _search_wave(sets, min_percent)), 10_000):
+    for rows in batched((row for _, sets in waves for row in _search_wave(sets, min_percent, count_links)), 10_000):
         yield pa.record_batch(list(zip(*rows)), schema=FINDINGS)
 
 
-def _search_wave(sets: Iterator[_Set], min_percent: int) -> Iterator[tuple[int, int, list[int]]]:
+def _search_wave(sets: Iterator[_Set], min_percent: int, count_links: bool) -> Iterator[tuple[int, int, list[int]]]:
     """The `FINDINGS` of a shard's residents, which come first, and of one wave of visitors."""
     parties = (party for _, party in groupby(sets, attrgetter("is_visitor")))
     residents = list(next(parties))
-    shard = _Shard(residents, min_percent)
+    shard = _Shard(residents, min_percent, count_links)
     for number, resident in enumerate(residents):
         if resident.wave == 0:
             yield from shard.link(resident, end=number)

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelwise.llm import jaccard_join
+from reelwise.llm import jaccard_join, shard_search
 from reelwise.llm.components import connected_components
 from reelwise.llm.divide_skip import InvertedIndex, merge_skip
 from reelwise.llm.jaccard_join import JoinSettings, jaccard_components, keep_one_per_component
@@ -17,7 +17,9 @@ from reelwise.runtime import literal_table
 from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_survive, documents, prose, with_clashing_columns
 from tests.support import rows_of
 
-SCALED_DOWN = JoinSettings(min_percent=60, block_bytes=4000, shard_shingles=300, wave_visitors=10, widespread_shards=3)
+SCALED_DOWN = JoinSettings(
+    min_percent=60, block_bytes=4000, shard_shingles=300, wave_visitors=10, widespread_shards=3, part_lists=2
+)
 SMALL_SETS = st.sets(st.integers(0, 20), min_size=1).map(sorted)
 
 
@@ -54,8 +56,9 @@ def test_merge_skip_finds_what_counting_finds(lists, threshold):
 @settings(deadline=None, database=None)
 @given(st.lists(SMALL_SETS, min_size=3), SMALL_SETS, st.integers(1, 6))
 def test_divide_skip_finds_the_sets_with_the_required_overlap(sets, query, threshold):
-    found = InvertedIndex(list(map(np.array, sets))).search(np.array(query), threshold, 1, len(sets) - 1)
-    overlaps = [(number, len(set(query) & set(sets[number]))) for number in range(1, len(sets) - 1)]
+    among = np.arange(1, len(sets) - 1, 1 + threshold % 2)
+    found = InvertedIndex(list(map(np.array, sets))).search(np.array(query), threshold, among)
+    overlaps = [(number, len(set(query) & set(sets[number]))) for number in among]
     assert list(zip(*found)) == [(number, n) for number, n in overlaps if n >= threshold]
 
 
@@ -107,6 +110,15 @@ def test_a_large_family_needs_few_visits_and_keeps_those_who_hang_on_one_member(
     assert len(n_visits) == 2 and sum(n_visits) < 2 * len(by_id)
 
 
+@pytest.mark.parametrize("n_copies", [2_000, 4_000])
+def test_the_probes_in_a_family_grow_with_its_size_and_not_its_square(monkeypatch, n_copies):
+    probed, search = [], InvertedIndex.search
+    monkeypatch.setattr(InvertedIndex, "search", lambda *given: probed.append(len(given[-1])) or search(*given))
+    sets = (shard_search._Set(0, 0, n >= n_copies / 2, n, 101, 1, np.arange(100)) for n in range(n_copies))
+    links = [partners for _, _, partners in shard_search._search_wave(sets, 80, count_links=False) if partners]
+    assert links == [[0]] * (n_copies - 1) and sum(probed) <= shard_search.FIRST_ATTEMPT * n_copies
+
+
 def test_odd_texts_ties_with_the_threshold_and_very_long_texts(spark):
     long = prose(3, 120_000)
     texts = ODD_TEXTS * 2 + ["One", "one two", "ÉCOLE", "école", "a b c d e", "A\tB c d\ne ", "a a a a a", "a " * 50]

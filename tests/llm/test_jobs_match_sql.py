@@ -1,6 +1,7 @@
 """The corpus jobs that SQL can state give the same rows as that SQL in DuckDB."""
 
 import runpy
+from functools import partial
 
 import duckdb
 import pytest
@@ -15,6 +16,9 @@ from tests.support import assert_same_rows, plan_of, read_input
         pytest.param(jobs.warc_round_trip, jobs_sql.WARC_ROUND_TRIP, id="archives"),
         pytest.param(jobs.nearest_embeddings, jobs_sql.NEAREST_EMBEDDINGS, id="search"),
         pytest.param(jobs.near_duplicate_components, jobs_sql.NEAR_DUPLICATE_COMPONENTS, id="near duplicates"),
+        pytest.param(
+            partial(jobs.near_duplicate_components, count_links=True), jobs_sql.NEAR_DUPLICATE_LINKS, id="links"
+        ),
         pytest.param(jobs.repeated_line_removal, jobs_sql.REPEATED_LINE_REMOVAL, id="lines"),
         pytest.param(jobs.benchmark_contamination, jobs_sql.BENCHMARK_CONTAMINATION, id="benchmark"),
     ],
