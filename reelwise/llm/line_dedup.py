@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from reelwise.llm.bloom import suspected_repeats
 from reelwise.llm.frames import byte_slices, clean_text, look_up, map_values, store, struct_of, unused_name
 
+MIN_LINE_LENGTH = 20
 MAX_BROADCAST_DIGESTS = 500_000
 
 
 def drop_repeated_lines(
     docs: DataFrame,
     output_col: str = "deduplicated",
-    min_length: int = 20,
+    min_length: int = MIN_LINE_LENGTH,
     min_documents: int = 3,
     keeper: Literal["smallest", "largest"] = "smallest",
     max_filter_bytes: int = 2**27,
@@ -35,7 +36,7 @@ def drop_repeated_lines(
 
     A null or empty text is one empty line, and a text that loses nothing stays as it is. Rows with one
     doc_id count as one document. Rows without an id are not counted and lose nothing. A column named
-    `output_col` is replaced, and all others stay. No rows give no rows.
+    `output_col` is replaced, and all others stay. Texts and lines of any length count whole. No rows give no rows.
     """
     if min_documents < 2:
         raise ValueError("A repeated line is in at least two documents.")
@@ -58,9 +59,9 @@ def _apply_losses(docs: DataFrame, losses: DataFrame, output_col: str) -> DataFr
     losses = F.broadcast(losses) if n_digests <= MAX_BROADCAST_DIGESTS else losses
     joined = docs.join(losses, F.col("doc_id") == F.col(loser), "left")
 
-    # Only the texts that lose a line travel to Python.
+    # Only the texts that lose a line travel to Python, and only once, even if the result is filtered on.
     is_touched = F.col(lost).isNotNull()
-    remove = F.arrow_udf(_remove_lines, "text string, n_dropped long")
+    remove = F.arrow_udf(_remove_lines, "text string, n_dropped long").asNondeterministic()
     joined = joined.withColumn(result, remove(clean_text(F.when(is_touched, F.col("text"))), lost))
     n_breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     outcome = F.struct(

@@ -14,13 +14,15 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, tmp_
     notice, out = "A notice that three documents share.", str(tmp_path / "out")
     clean = [(n, prose(n)) for n in range(40)]
     clean += [(40, prose(40, 60_000)), (None, prose(41)), (53, f"{notice}\n{prose(53)}")]
+    *emptied, newest = ((n, f"{prose(80)}\nShort line.\n{prose(81)}") for n in (80, 81, 82))
+    clean.append(newest)
     junk = [*enumerate([*ODD_TEXTS, prose(42).upper()], start=100)]
     with_notice = [(n, f"{prose(n)}\n{notice}") for n in (51, 52)]
     without_notice = [(n, prose(n)) for n in (51, 52)]
     copies = [(60, prose(1) + " More."), (61, prose(2)), clean[3]]
     personal, redacted = ([(70, f"{prose(70)} Write to {address} soon.")] for address in ("jo@example.org", "[EMAIL]"))
     expected = {
-        "quality_rules": clean + with_notice + copies + personal,
+        "quality_rules": clean + with_notice + copies + personal + emptied,
         "line_dedup": clean + without_notice + copies + personal,
         "jaccard_join": clean + without_notice + personal,
         "pii": clean + without_notice + redacted,
