@@ -1,71 +1,21 @@
-"""From raw documents to packed training sequences: `spark-submit corpus_pipeline.py INPUT_DIR OUTPUT_DIR`.
-
-Every stage takes (spark, docs, sf_dir), where sf_dir is the input folder, and works on all that the stage
-before it kept. All but the last return the columns they were given, with n_chars following the text.
-Further columns pass through them whatever their names, and no rows give no rows.
-"""
+"""From raw documents to packed training sequences: `spark-submit corpus_pipeline.py INPUT_DIR OUTPUT_DIR`."""
 
 import argparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.llm.frames import unused_name
-from reelwise.llm.inputs import PACKING_TOKENIZER, read_documents, tokenizer_path
-from reelwise.llm.jaccard_join import keep_one_per_component
-from reelwise.llm.line_dedup import drop_repeated_lines
-from reelwise.llm.packing import pack_sequences
-from reelwise.llm.pii import PiiTagger
-from reelwise.llm.pii_examples import example_table
-from reelwise.llm.quality_rules import filter_documents, learn_thresholds
-from reelwise.llm.tokenizer_files import load_tokenizer
+from reelwise.llm import stages
+from reelwise.llm.inputs import read_documents
 from reelwise.runtime import folder_or_new
 from reelwise.session import build_session
 from reelwise.sources.tables import write_table
 
-
-def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, those with a null or empty text among them.
-
-    Each row is judged on its own, so repeated rows share their fate. Nulls in other columns do no harm.
-    """
-    return filter_documents(docs, learn_thresholds(docs))
-
-
-def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a line that three documents share only in the one with the largest id.
-
-    Every row stays, even if no line of it does. Repeated rows count as one document and lose the same lines.
-    A null text, and the text of a row without an id, stay as they are.
-    """
-    lines = unused_name(docs, "lines")
-    return _with_text(drop_repeated_lines(docs, lines, keeper="largest"), F.col(lines)["text"]).drop(lines)
-
-
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies, and one of its rows.
-
-    Rows without words or without an id are copies of nothing, and stay.
-    """
-    return keep_one_per_component(docs)
-
-
-def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a mark such as [EMAIL] in place of personal data. Every row stays, and a null text stays null."""
-    return _with_text(docs, PiiTagger.fit(example_table(spark)).redact("text"))
-
-
-def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 1,024 ids with boundary records. A null or empty text leaves its end id."""
-    return pack_sequences(docs, load_tokenizer(tokenizer_path(PACKING_TOKENIZER)))
-
-
 STAGES = [
-    ("quality_rules", drop_low_quality),
-    ("line_dedup", drop_shared_lines),
-    ("jaccard_join", drop_near_duplicates),
-    ("pii", redact_personal_data),
-    ("packing", pack_for_training),
+    ("quality_rules", stages.drop_low_quality),
+    ("line_dedup", stages.drop_shared_lines),
+    ("jaccard_join", stages.drop_near_duplicates),
+    ("pii", stages.redact_personal_data),
+    ("packing", stages.pack_for_training),
 ]
 
 
@@ -77,11 +27,6 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
-def _with_text(docs: DataFrame, text: Column) -> DataFrame:
-    rewritten = docs.withColumn("text", text)
-    return rewritten.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else rewritten
-
-
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("input_dir")
