@@ -1,5 +1,7 @@
 """Array columns as NumPy matrices, and the distance arithmetic that tasks do on them."""
 
+import json
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -22,6 +24,24 @@ def to_lists(matrix: np.ndarray, keep: np.ndarray | None = None) -> pa.ListArray
     return pa.ListArray.from_arrays(offsets, matrix.ravel() if keep is None else matrix[keep])
 
 
+def pack_arrays(*arrays: np.ndarray) -> bytes:
+    """Arrays as one binary value. Spark moves it without looking at its elements, and zeros take next to no room."""
+    codec = pa.Codec("zstd", compression_level=1)
+    parts = [codec.compress(np.ascontiguousarray(array).ravel().view(np.uint8), asbytes=True) for array in arrays]
+    header = json.dumps([(array.dtype.str, array.shape, len(part)) for array, part in zip(arrays, parts)])
+    return b"".join([header.encode(), b"\n", *parts])
+
+
+def unpack_arrays(packed: bytes) -> list[np.ndarray]:
+    """The inverse of `pack_arrays`."""
+    codec, start, arrays = pa.Codec("zstd"), packed.index(b"\n") + 1, []
+    for kind, shape, size in json.loads(packed[:start]):
+        content = codec.decompress(memoryview(packed)[start : start + size], math.prod(shape) * np.dtype(kind).itemsize)
+        arrays.append(np.frombuffer(content, kind).reshape(shape))
+        start += size
+    return arrays
+
+
 def map_matrices(
     function: Callable[..., np.ndarray | pa.Array], result_type: str, *arrays: Column | str, rows_per_call: int = 512
 ) -> Column:

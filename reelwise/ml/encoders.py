@@ -1,8 +1,10 @@
 """Encoders of categories and numbers."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
+import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from reelwise.functions.lists import OTHER, array_literal, count_element, split_list
-from reelwise.ml.stage import ResampleEstimator, Setting, Stage
+from reelwise.ml.stage import CountingModel, ResampleEstimator, Setting, Stage
 
 
 class _CategorySettings(Stage):
@@ -19,7 +21,8 @@ class _CategorySettings(Stage):
     output_col = Setting("how often the row holds each category")
     delimiter = Setting("what separates a list's elements; None for a single category")
 
-    def _elements(self) -> Column:
+    def elements(self) -> Column:
+        """The array of a row's categories."""
         text, delimiter = F.col(self.settings.input_col), self.settings.delimiter
         return split_list(text, delimiter) if delimiter else F.array(text)
 
@@ -32,7 +35,7 @@ class CategoryEncoder(_CategorySettings, ResampleEstimator):
 
     def fit_resamples(self, rows: DataFrame, n_resamples: int) -> list["CategoryEncoderModel"]:
         own = self.settings
-        elements = rows.select("resample", "weight", F.explode(self._elements()).alias("category"))
+        elements = rows.select("resample", "weight", F.explode(self.elements()).alias("category"))
         if not own.count_missing:
             elements = elements.dropna()
         groups = elements.groupingSets([["resample", "category"], ["resample"]], "resample", "category")
@@ -49,22 +52,29 @@ class CategoryEncoder(_CategorySettings, ResampleEstimator):
         return [CategoryEncoderModel(**columns, labels=sorted(labels)) for labels in kept]
 
 
-class CategoryEncoderModel(_CategorySettings, Model):
+class CategoryEncoderModel(_CategorySettings, CountingModel):
     """Counts each category in a row, which is one-hot encoding where rows hold a single one."""
 
     labels = Setting("the kept categories and OTHER, in code-point order")
 
     def counts(self) -> dict[str, Column]:
         """An integer expression per label, in order."""
-        elements, labels = self._elements(), self.settings.labels
+        elements, labels = self.elements(), self.settings.labels
         kept = {label: count_element(elements, label) for label in labels if label != OTHER}
         rest = F.array_size(elements) - sum(kept.values())
         return {label: kept.get(label, rest) for label in labels}
 
+    def on_counts(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        return partial(_with_the_rest, self.settings.labels.index(OTHER))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumn(self.settings.output_col, F.array(*self.counts().values()).cast("array<double>"))
 
 
+def _with_the_rest(other: int, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return counts + np.outer(sizes - counts.sum(axis=1), np.arange(counts.shape[1]) == other)
+
+
 class _ScalerSettings(Stage):
     input_cols = Setting("numeric columns and arrays of numbers, which are joined in this order")
     output_col = Setting("the scaled array", "features")

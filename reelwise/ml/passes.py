@@ -7,8 +7,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from reelwise.matrices import pack_arrays, row_slices, to_matrix, unpack_arrays
+from reelwise.runtime import materialize
+
 # No task, nor the caller, ever adds up more than about this many partial results.
 FAN_IN = 32
+BLOCK_ROWS = 2_048
 
 
 def sum_over_batches(
@@ -25,6 +29,32 @@ def sum_over_batches(
     return sum(_unpack(sums.toArrow().to_batches()), np.zeros(math.prod(shape))).reshape(shape)
 
 
+def pack_blocks(df: DataFrame) -> DataFrame:
+    """Store a table of numbers and equally long arrays, without nulls, for many passes of `sum_over_blocks`.
+
+    Blocks of rows are packed column by column, so sparse features shrink and no pass converts them value by value.
+    """
+
+    def as_numpy(column: pa.Array) -> np.ndarray:
+        return to_matrix(column) if pa.types.is_list(column.type) else column.to_numpy(zero_copy_only=False)
+
+    def on_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in row_slices(batch.num_rows, BLOCK_ROWS):
+                yield pa.record_batch({"block": [pack_arrays(*map(as_numpy, batch[part].columns))]})
+
+    return materialize(df.mapInArrow(on_task, "block binary"))
+
+
+def sum_over_blocks(blocks: DataFrame, partial: Callable[..., np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    """`sum_over_batches` for the result of `pack_blocks`. `partial` gets a block's columns as arrays, in order."""
+
+    def on_batch(batch: pa.RecordBatch) -> np.ndarray:
+        return sum(partial(*unpack_arrays(block.as_py())) for block in batch["block"])
+
+    return sum_over_batches(blocks, on_batch, shape)
+
+
 def _reduce(df: DataFrame, partials: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None

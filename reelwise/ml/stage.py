@@ -1,13 +1,15 @@
 """What all stages share: keyword construction from declared settings, and persistence."""
 
 from abc import abstractmethod
+from collections.abc import Callable
 from types import SimpleNamespace
 from typing import Any, Self
 
+import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelwise.operators.ranking import Order, top_k
@@ -65,12 +67,30 @@ class ResampleEstimator(Estimator):
         return top_k(counts, order, k, ["resample"]).collect() if n_resamples > 1 else counts.orderBy(*order).take(k)
 
 
+class CountingModel(Model):
+    """Base of the models that encode a row by how often it holds each of their `labels`."""
+
+    @abstractmethod
+    def elements(self) -> Column:
+        """The array of what a row holds."""
+
+    @abstractmethod
+    def on_counts(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """The model as a function of counts by (row, label) and of the rows' numbers of elements, for use in tasks."""
+
+
 class TableModel(Stage, Model):
     """Base of the models whose fitted state is a table. It is saved as Parquet beside the settings."""
 
     def __init__(self, table: DataFrame | None = None, **settings: Any) -> None:
         super().__init__(**settings)
-        self.table = table
+        self.table, self._fetched = table, None
+
+    def _fetched_once[T](self, fetch: Callable[[], T]) -> T:
+        """What `fetch` makes of the table, such as a broadcast, kept for every later `transform`."""
+        if self._fetched is None:
+            self._fetched = fetch()
+        return self._fetched
 
     def write(self) -> DefaultParamsWriter:
         return _TableModelWriter(self)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from reelwise.functions.lists import pad_left, split_list
 from reelwise.functions.scalars import as_text
 from reelwise.functions.text import WORD, fold_characters, normalise, remove_stop_words, tokens
-from reelwise.ml.stage import ColumnStage, ResampleEstimator, Setting
+from reelwise.matrices import lengths
+from reelwise.ml.stage import ColumnStage, CountingModel, ResampleEstimator, Setting
 from reelwise.operators.frequencies import count_rows
 from reelwise.operators.relational import explode_elements
 
@@ -72,8 +73,9 @@ class TfIdf(ColumnStage, ResampleEstimator):
         is_once, weight = F.col("at") < F.col("n_once"), F.col("weight")
         totals = F.sum(F.when(is_once, weight)).alias("documents"), F.sum(F.when(~is_once, weight)).alias("n")
         counts, order = cells.groupBy("resample", "term").agg(*totals), [F.isnotnull("term"), F.desc("n"), "term"]
-        commonest = self._leading(counts, order, self.settings.max_terms + 1, n_resamples)
-        by_resample = ({row.term: row.documents for row in commonest if row.resample == n} for n in range(n_resamples))
+        by_resample = [{} for _ in range(n_resamples)]
+        for resample, term, documents, *_ in self._leading(counts, order, self.settings.max_terms + 1, n_resamples):
+            by_resample[resample][term] = documents
         return list(map(self._model, by_resample))
 
     def _model(self, documents: Mapping[str | None, int]) -> "TfIdfModel":
@@ -82,12 +84,18 @@ class TfIdf(ColumnStage, ResampleEstimator):
         return TfIdfModel(**self._columns, labels=labels, idf=idf)
 
 
-class TfIdfModel(ColumnStage, Model):
+class TfIdfModel(ColumnStage, CountingModel):
     """Weighs a row's term counts by idf and scales them to unit length."""
 
     labels = Setting("the vocabulary, in code-point order")
     idf = Setting("each term's inverse document frequency")
 
+    def elements(self) -> Column:
+        return F.col(self.settings.input_col)
+
+    def on_counts(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        return partial(_unit_weights, np.array(self.settings.idf))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         own = self.settings
         if not own.labels:
@@ -128,6 +136,12 @@ class WordIndexModel(ColumnStage, Model):
         )
 
 
+def _unit_weights(idf: np.ndarray, counts: np.ndarray, _: np.ndarray) -> np.ndarray:
+    weights = counts * idf
+    norms = lengths(weights, 2)
+    return weights / np.where(norms > 0, norms, 1)[:, None]
+
+
 def _commonest_words(dataset: DataFrame, token_list: str, limit: int) -> list[str]:
     counts = count_rows(explode_elements(dataset, token_list, "word"), "word")
     return [row.word for row in counts.orderBy(F.desc("n"), "word").take(limit)]

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from reelwise.operators.ranking import running_totals
 from reelwise.operators.relational import is_complete, with_group_aggregates
-from reelwise.operators.summaries import describe, distribution
+from reelwise.operators.summaries import QUARTILES, box_summary, describe, distribution, histogram, value_counts
+from reelwise.runtime import materialize
 
 METRICS = ("accuracy", "precision", "recall", "auc")
 REPORT_DECIMALS = 5
@@ -110,3 +111,14 @@ def percentile_interval(runs: DataFrame, metric: str, by: Sequence[str]) -> Data
     """Mean, spread and the central 95% interval of a metric over resampled runs."""
     summary = describe(distribution(runs, [metric], by), by, INTERVAL)
     return summary.withColumnRenamed("n", "n_runs").drop("variable")
+
+
+def interval_boxes(runs: DataFrame, metric: str, by: Sequence[str]) -> DataFrame:
+    """A box plot of a metric over resampled runs, with whiskers that span the central 95%."""
+    boxes = box_summary(distribution(runs, [metric], by), by, (INTERVAL["ci_lower"], INTERVAL["ci_upper"]))
+    return boxes.select(*by, F.col("n").alias("n_runs"), *QUARTILES, "whisker_lo", "whisker_hi", "n_outliers")
+
+
+def run_histograms(runs: DataFrame, metric: str, by: Sequence[str], bins: int = 10) -> DataFrame:
+    """How a metric is distributed over resampled runs."""
+    return histogram(materialize(value_counts(runs, [metric], by)), by, bins).drop("variable")

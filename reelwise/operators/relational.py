@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.functions.hashing import random_bucket
 from reelwise.functions.scalars import nan_to_null, strict_date
-from reelwise.runtime import lookup_side
+from reelwise.runtime import lookup_side, shuffle_tasks
 
 COPIES_PER_ARRAY = 10_000
 
@@ -103,6 +104,16 @@ def join_blocks(rows: DataFrame, *blocks: DataFrame, key: str) -> DataFrame:
     return reduce(lambda left, right: left.join(right, key, "left"), blocks, rows)
 
 
+def join_salted(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """An inner join with a table of one row per key, in which no key's `rows` have to meet in one task.
+
+    Rows are salted by `spread_by`, and a table row is copied only to the salts that ask for it. `rows` is read twice.
+    """
+    salted = rows.withColumn("_salt", random_bucket(spread_by, shuffle_tasks(rows.sparkSession), purpose="join salt"))
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
+
+
 def attach(df: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give each row its group's columns from `per_group`, which has one row per group.
 
