@@ -13,7 +13,7 @@ from reelwise.ml.mixture import GaussianMixture
 from reelwise.ml.projections import LandmarkScaling, PrincipalComponents
 from reelwise.operators.frequencies import with_share
 from reelwise.operators.relational import union_all
-from reelwise.operators.silhouette import ANCHORS_PER_CLUSTER, mean_silhouettes
+from reelwise.operators.silhouette import TOLERANCE, mean_silhouettes
 from reelwise.plans.segments import centres_table, read_scaled_profiles
 from reelwise.plans.users import PROFILE_FEATURES, read_profiles
 from reelwise.runtime import concurrently, folder_or_new, literal_table, materialize
@@ -33,7 +33,7 @@ def segment_users(
     model_dir: str | None = None,
     k: int = 3,
     refit: bool = True,
-    silhouette_sample: int | None = ANCHORS_PER_CLUSTER,
+    silhouette_tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Go from raw ratings to users labelled by Ward linkage, k-means and a Gaussian mixture.
 
@@ -41,8 +41,8 @@ def segment_users(
     output folder; with `refit` off they are loaded from there instead. Stores `segmented_users`, the
     k-means centres as `kmeans_centres`, and reports of cluster sizes and silhouettes.
 
-    A silhouette is estimated from `silhouette_sample` members of each cluster, each measured against all users,
-    and is reported with their number and its standard error. None scores every user, in quadratic time.
+    Silhouettes cover every user, in linear time, and are reported with a proven bound on their error of at most
+    `silhouette_tolerance`. A tolerance of 0 measures every pair.
     """
     output_dir = folder_or_new(spark, output_dir)
     profiles = materialize(read_profiles(spark, input_dir))
@@ -55,17 +55,16 @@ def segment_users(
 
     def quality(method: str) -> DataFrame:
         members = labelled.withColumnRenamed(METHOD_COLUMNS[method], "cluster")
-        means = mean_silhouettes(members, "user_id", "cluster", silhouette_sample)
+        means = mean_silhouettes(members, "user_id", "cluster", silhouette_tolerance)
         return means.select(F.lit(method).alias("method"), "*")
 
-    clusters = materialize(union_all(concurrently(spark, *(partial(quality, method) for method in METHOD_COLUMNS))))
+    clusters = union_all(concurrently(spark, *(partial(quality, method) for method in METHOD_COLUMNS))).coalesce(1)
     methods = clusters.groupBy("method").agg(
         F.max("overall").alias("silhouette"),
-        F.max("overall_standard_error").alias("standard_error"),
-        F.sum("n_scored").alias("n_scored"),
+        F.max("overall_error_bound").alias("error_bound"),
         F.sum("n").alias("n_users"),
     )
-    sizes = with_share(clusters.drop("overall", "overall_standard_error"), ["method"])
+    sizes = with_share(clusters.drop("overall", "overall_error_bound"), ["method"])
     write_reports(output_dir, cluster_sizes=sizes, method_silhouettes=methods)
     scaler, _, kmeans, _ = model.stages
     users, _ = write_tables(

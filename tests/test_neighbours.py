@@ -97,17 +97,32 @@ def test_silhouettes_add_up_over_blocks_and_copies(spark, monkeypatch, many_part
     assert any("BroadcastHashJoin" in step and "LeftAnti" in step for step in plan_of(scored).splitlines())
 
 
-def test_a_sample_of_anchors_estimates_the_mean_silhouette(spark, clouds):
+def test_every_exact_silhouette_lies_within_its_bounds_which_close_in_with_more_cells(spark, clouds):
+    points = clouds[1]
+    labels = np.where(np.arange(len(points)) == 1, 9, points.mean(axis=1) > 2)
+    exact, table, widths = brute_force.silhouettes(points, labels), points_table(spark, points, group=labels), []
+    for cells in (2, 40, 2_000):
+        scored = silhouette.bounded_silhouettes(table, "row_id", "group", cells).orderBy("row_id").toPandas()
+        assert ((scored.silhouette_low - 1e-7 <= exact) & (exact <= scored.silhouette_high + 1e-7)).all()
+        widths.append((scored.silhouette_high - scored.silhouette_low).mean())
+    assert widths[0] > 2 * widths[1] > 1e-7 > widths[2]
+
+
+@pytest.mark.parametrize(("max_cells", "is_exact"), [(1_000, False), (10, True)])
+def test_mean_silhouettes_are_refined_until_they_keep_their_tolerance(spark, monkeypatch, clouds, max_cells, is_exact):
+    monkeypatch.setattr(silhouette, "FIRST_CELLS", 2)
+    monkeypatch.setattr(silhouette, "MAX_CELLS", max_cells)
     points, labels = clouds[1], (clouds[1].mean(axis=1) > 2).astype(int)
-    means = silhouette.mean_silhouettes(
-        points_table(spark, points, group=labels), "row_id", "group", anchors=250
-    ).toPandas()
-    error = means.overall_standard_error[0]
-    assert means.n.sum() == len(points) and means.n_scored.between(200, 300).all() and 0 < error < 0.01
-    assert means.overall[0] == pytest.approx(brute_force.silhouettes(points, labels).mean(), abs=3 * error)
+    exact = brute_force.silhouettes(points, labels)
+    means = silhouette.mean_silhouettes(points_table(spark, points, group=labels), "row_id", "group", tolerance=0.04)
+    for row in means.collect():
+        assert row.n == (labels == row.group).sum() and row.error_bound <= 0.04 and (row.error_bound == 0) == is_exact
+        assert row.silhouette == pytest.approx(exact[labels == row.group].mean(), abs=row.error_bound + 1e-7)
+        assert row.overall == pytest.approx(exact.mean(), abs=row.overall_error_bound + 1e-7)
 
 
 def test_one_cluster_has_no_silhouette(spark):
     points = points_table(spark, [[0], [1]], group=np.array([3, 3]))
     means = silhouette.mean_silhouettes(points, "row_id", "group")
     assert rows_of(means.select("group", "n", "silhouette", "overall")) == [(3, 2, None, None)]
+    assert silhouette.mean_silhouettes(points.limit(0), "row_id", "group").isEmpty()
