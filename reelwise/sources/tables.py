@@ -53,10 +53,11 @@ def write_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
     return concurrently(spark, *(partial(write_table, df, folder, name) for name, df in tables.items()))
 
 
-def write_version(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+def write_version(df: DataFrame, path: str, partition_by: Sequence[str] = (), page_rows: int = 20_000) -> str:
     """Store `df` as zstd Parquet in the next version of `path`, and return that version's folder."""
     version = new_version(df.sparkSession, path)
-    df.write.parquet(version, partitionBy=list(partition_by), compression="zstd")
+    writer = df.write.option("parquet.page.row.count.limit", page_rows)
+    writer.parquet(version, partitionBy=list(partition_by), compression="zstd")
     mark_finished(df.sparkSession, version)
     return version
 

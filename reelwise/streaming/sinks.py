@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.hashing import random_bucket
 from reelwise.operators.ranking import top_k
+from reelwise.operators.relational import union_all
 from reelwise.runtime import literal_table, lookup_side, materialize
 from reelwise.sources.folders import current_versions, matching
 from reelwise.sources.tables import write_version
 
 BUCKETS = 8
+PAGE_ROWS = 1_000
+MAX_LISTED_KEYS = 400
 
 
 @dataclass(frozen=True)
@@ -26,6 +29,9 @@ class BatchTable:
     A batch writes only its own rows, and a lookup reads only the buckets of its keys. When a batch touches
     a bucket that lies in over `max_parts` folders, it writes that bucket whole, and readers skip the bucket's
     earlier folders. Buckets are due at different counts, so the table is never rewritten at once.
+
+    Files are sorted by key and cut into small pages. A lookup of up to `MAX_LISTED_KEYS` names to each bucket's scan
+    its own keys, and so reads only their pages.
     """
 
     path: str
@@ -47,7 +53,8 @@ class BatchTable:
             rows = self._current(self._scan(rows.sparkSession, (parts[bucket] for bucket in due)).unionByName(rows))
         layout = {self._bucket_name: self._bucket(), "whole": self._bucket().isin(due)}
         placed = rows.withColumns(layout).hint("rebalance", self._bucket_name)
-        write_version(placed, f"{self.path}/{batch_no}", list(layout))
+        in_order = placed.sortWithinPartitions(*layout, self.key[0])
+        write_version(in_order, f"{self.path}/{batch_no}", list(layout), PAGE_ROWS)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's current rows."""
@@ -55,9 +62,16 @@ class BatchTable:
 
     def rows_for(self, named: DataFrame, last_batch: float = math.inf) -> DataFrame:
         """The current rows whose first key column has a value in `named`. Only their buckets are read."""
-        keys, parts = lookup_side(named.select(self.key[0]).distinct()), self._parts(named.sparkSession, last_batch)
-        stored = self._scan(named.sparkSession, (parts.get(bucket, []) for bucket in self._buckets_of(keys)))
-        return self._current(stored.join(keys, self.key[0], "left_semi")).drop("batch_no")
+        spark, name = named.sparkSession, self.key[0]
+        keys, parts = lookup_side(named.select(name).distinct()), self._parts(spark, last_batch)
+        listed = keys.select(self._bucket(), name).take(MAX_LISTED_KEYS + 1)
+        if 0 < len(listed) <= MAX_LISTED_KEYS:
+            scans = {bucket: self._scan(spark, [parts.get(bucket, [])]) for bucket in dict(listed)}
+            wanted = {bucket: [value for own, value in listed if own == bucket] for bucket in scans}
+            stored = union_all([scans[bucket].where(_equals_any(F.col(name), wanted[bucket])) for bucket in scans])
+        else:
+            stored = self._scan(spark, (parts.get(bucket, []) for bucket in self._buckets_of(keys)))
+        return self._current(stored.join(keys, name, "left_semi")).drop("batch_no")
 
     def unseen(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """One of `rows` for each key that no batch before this one has stored.
@@ -108,3 +122,9 @@ class BatchTable:
         if self.precedence:
             return top_k(rows, [F.desc(name) for name in self.precedence], 1, self.key).drop("rank")
         return rows
+
+
+def _equals_any(column: Column, values: Sequence) -> Column:
+    """A balanced tree of equalities. Parquet skips pages by each of them, but by an IN list only as one range."""
+    half = len(values) // 2
+    return _equals_any(column, values[:half]) | _equals_any(column, values[half:]) if half else column == values[0]

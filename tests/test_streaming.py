@@ -13,7 +13,18 @@ from reelwise.runtime import literal_table
 from reelwise.sources.tables import read_table, write_table
 from reelwise.streaming import jobs, jobs_sql
 from reelwise.streaming.sinks import BatchTable
-from tests.support import add_file, archive, assert_same_rows, copy_tables, movie, newest, read_input, rows_of, run_sql
+from tests.support import (
+    add_file,
+    archive,
+    assert_same_rows,
+    copy_tables,
+    movie,
+    newest,
+    read_input,
+    rows_of,
+    run_sql,
+    settings,
+)
 
 STREAMS = [
     (jobs.stream_user_profiles, "ratings", ["movies"], users_sql.USER_PROFILES),
@@ -141,3 +152,14 @@ def test_buckets_are_compacted_one_at_a_time_and_unfinished_writes_are_ignored(s
     }
     with pytest.raises(ValueError, match="started with 2 buckets"):
         replace(table, buckets=3).read(spark)
+
+
+def test_a_hundred_users_read_a_small_part_of_a_large_history(spark, tmp_path):
+    history = BatchTable(str(tmp_path), "user_id bigint, movie_id bigint", ["user_id", "movie_id"], precedence=())
+    history.write(spark.range(2_000_000).selectExpr("id % 100000 AS user_id", "id AS movie_id"), 0)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = history.rows_for(spark.range(0, 100_000, 1_000).toDF("user_id"))
+        assert len(found.collect()) == 2_000
+    leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    assert 2_000 <= sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < 120_000
