@@ -1,5 +1,6 @@
 """The classification features, block by block and assembled. All are fitted on the training rows."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +10,9 @@ from reelwise.operators.relational import stack
 from reelwise.plans import features
 from reelwise.plans.catalogue import read_cohort, training_rows
 from reelwise.plans.features import NUMBERS, TextRecipe, nonzero_features
-from reelwise.runtime import concurrently, folder_or_new
+from reelwise.runtime import folder_or_new
 from reelwise.sources.models import load_model, save_model
-from reelwise.sources.tables import read_table
+from reelwise.sources.tables import read_table, write_table
 
 
 def encode_genres(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -61,15 +62,31 @@ def keyword_sequences(spark: SparkSession, input_dir: str, output_dir: str | Non
     return _sequences(read_cohort(spark, input_dir), recipe, folder_or_new(spark, output_dir), "keyword_word_index")
 
 
+def word_vectors(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn a vector of 100 numbers for every overview word and keyword phrase of the training rows.
+
+    Stores `word_vectors`, with each token's number of occurrences. `request_embeddings` applies it to new text.
+    """
+    train = features.tokenize(training_rows(read_cohort(spark, input_dir)), features.embedding_recipes())
+    return write_table(features.learn_word_vectors(train), folder_or_new(spark, output_dir), "word_vectors")
+
+
 def document_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Learn a vector of 100 numbers for each cohort movie's overview, and another for its keywords."""
-    recipes = features.embedding_recipes()
-    (_, for_overviews), (_, for_keywords) = recipes
-    tokenized = features.tokenize(read_cohort(spark, input_dir), recipes)
-    train = training_rows(tokenized)
-    overviews, keywords = concurrently(spark, lambda: for_overviews.fit(train), lambda: for_keywords.fit(train))
-    vectors = (F.col(f"{text}_block").alias(f"{text}_vector") for text in ("overview", "keywords"))
-    return keywords.transform(overviews.transform(tokenized)).select("row_id", "split", *vectors)
+    """Give each cohort movie's overview and its keywords a vector each: the mean of their tokens' `word_vectors`."""
+    tokenized = features.tokenize(read_cohort(spark, input_dir), features.embedding_recipes())
+    embedded = features.with_text_vectors(tokenized, features.learn_word_vectors(training_rows(tokenized)))
+    return embedded.select("row_id", "split", "overview_vector", "keywords_vector")
+
+
+def request_embeddings(spark: SparkSession, input_dir: str, vectors_dir: str | None = None) -> DataFrame:
+    """Embed the texts of every movie request with stored `word_vectors`, ignoring the tokens that it does not list.
+
+    Without a `vectors_dir`, the vectors are learned and stored first.
+    """
+    vectors = read_table(spark, vectors_dir, "word_vectors") if vectors_dir else word_vectors(spark, input_dir)
+    requests = read_table(spark, input_dir, "movie_requests").dropDuplicates(["request_id"])
+    tokenized = PipelineModel([tokenizer for tokenizer, _ in features.embedding_recipes()]).transform(requests)
+    return features.with_text_vectors(tokenized, vectors).select("request_id", "overview_vector", "keywords_vector")
 
 
 def movie_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

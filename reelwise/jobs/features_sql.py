@@ -41,3 +41,12 @@ words AS (
 ), {_SEQUENCES.format(id_limit=7_000)}"""
 
 MOVIE_FEATURES = f"WITH {FEATURES} SELECT row_id, feature, split, scaled FROM features WHERE scaled <> 0"
+
+# The vocabulary of `word_vectors`, whose vectors SQL cannot state.
+TRAINING_TOKEN_COUNTS = f"""WITH {CATALOGUE}, {OVERVIEW_WORDS},
+train AS (SELECT * FROM cohort JOIN normalised USING (row_id) WHERE split = 'train'),
+tokens AS (
+    SELECT 'overview' AS column_name, unnest(regexp_extract_all(normalised, '[^ ]+')) AS token FROM train
+    UNION ALL SELECT 'keywords', unnest(string_split(coalesce(keywords, 'None'), '-')) FROM train
+)
+SELECT column_name, token, count(*) AS n FROM tokens GROUP BY ALL"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.voting import predicted_class
-from reelwise.ml.network import DenseNetwork, NetworkModel, NetworkTrainer, Perceptron
+from reelwise.ml.network import DenseNetwork, NetworkModel, NetworkTrainer
 from reelwise.operators.metrics import binary_metrics
 from reelwise.plans import features, networks
 from reelwise.plans.catalogue import held_out_rows, training_rows
@@ -18,12 +18,9 @@ from reelwise.sources.csv_files import write_reports
 from reelwise.sources.models import save_model
 from reelwise.sources.tables import read_table, write_table
 
-SEQUENCE_PATIENCE = 3
-SEQUENCE_STEPS_PER_ROUND = 15
-
 
 def train_dense_network(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, solver: str = "adam"
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, solver: str = "summed"
 ) -> DataFrame:
     """Train a network with one hidden layer of 100 units on the movie features, and score the cohort."""
     cohort, encoding = features.encode_cohort(spark, input_dir)
@@ -32,7 +29,7 @@ def train_dense_network(
 
 
 def network_early_stopping(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, solver: str = "adam"
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, solver: str = "summed"
 ) -> DataFrame:
     """Train the dense network and give its history. The saved `dense_network` has the restored weights."""
     cohort, encoding = features.encode_cohort(spark, input_dir)
@@ -53,17 +50,6 @@ def train_branch_network(spark: SparkSession, input_dir: str, output_dir: str |
     return scores
 
 
-def train_sequence_network(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train a network that reads overviews and keywords word by word, and score the cohort.
-
-    Each text passes a learned embedding and a fixed convolution and recurrent layer. A perceptron then learns
-    from their final states beside genres, language and numbers.
-    """
-    cohort, encoding = features.encode_cohort(spark, input_dir, features.sequence_reading_recipes(spark, input_dir))
-    network = Perceptron(patience=SEQUENCE_PATIENCE, steps_per_round=SEQUENCE_STEPS_PER_ROUND)
-    return _train(network, cohort, encoding, folder_or_new(spark, output_dir), "sequence_network")[0]
-
-
 def score_saved_network(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score the cohort with the branch network that the table `network_weights` describes."""
     cohort, encoding = features.encode_cohort(spark, input_dir, scale_blocks=False)

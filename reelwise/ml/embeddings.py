@@ -1,155 +1,144 @@
-"""Texts as learned vectors, from word vectors that MLlib trains without labels."""
+"""Word vectors learned as a distributed table, and texts as the mean of their words' vectors.
+
+MLlib's alternating least squares factorises the counts of tokens in documents as implicit feedback (Hu, Koren and
+Volinsky, 2008), so tokens that share documents get similar vectors. Counts and vectors stay partitioned throughout.
+Every training token has its own row, however many there are, and no other token has any.
+"""
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
+from pyspark import Broadcast
+from pyspark.ml import Estimator
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.recommendation import ALS
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.hashing import SEED, random_order
-from reelwise.matrices import map_matrices, row_slices, to_lists, to_matrix
+from reelwise.functions.hashing import SEED, random_bucket
+from reelwise.matrices import row_slices, to_lists, to_matrix
 from reelwise.ml.stage import ColumnStage, Setting, TableModel
-from reelwise.ml.text import WordIndexer
-from reelwise.runtime import literal_table, materialize
+from reelwise.operators.frequencies import count_rows
+from reelwise.operators.ranking import running_totals
+from reelwise.operators.relational import explode_elements, join_salted
+from reelwise.runtime import broadcast_value, literal_table, materialize
+
+WORD_VECTORS = "token string, n bigint, vector array<double>"
+MAX_BROADCAST_TOKENS = 50_000
+MIN_BLOCKS = 8
+COUNTS_PER_BLOCK = 1_000_000
+# Components are multiples of this, so sums of vectors are exact and do not depend on the order of their terms.
+RESOLUTION = 2.0**-32
 
-TOKENS_PER_TASK = 25_000
-# Where in a token's hash the numbers of its marks lie. Its bucket comes from the low bits.
-MARK_SHIFTS = (40, 46, 52)
 
+class DocumentEmbedder(ColumnStage, Estimator):
+    """Learns a vector for every token of a column of token lists. Labels play no part."""
 
-class _SkipGramSettings(ColumnStage):
     size = Setting("the number of dimensions of a word vector", 100)
-    passes = Setting("passes over the training text", 10)
-    max_tasks = Setting("the most tasks that train side by side and are averaged after each pass", 256)
+    passes = Setting("passes over the counts, each of which fits all documents' vectors and then all tokens'", 10)
+    confidence = Setting("how much more a token's presence in a document weighs than its absence", 10.0)
+    penalty = Setting("the penalty on a vector's squared length, per count that it explains", 0.3)
+    part_documents = Setting("a token in more documents than this is fitted in parts, which are averaged", 100_000)
     seed = Setting("the random seed", SEED)
 
-    def _word_vectors(self, dataset: DataFrame, ids: Column) -> DataFrame:
-        """Rows (id, vector) for all the whole numbers in a column of sequences."""
-        own, text = self.settings, materialize(dataset.select(ids.cast("array<string>").alias("ids")))
-        n_tokens = text.agg(F.sum(F.array_size("ids"))).first()[0]
-        if not n_tokens:
-            return literal_table(dataset.sparkSession, [], "id int, vector array<float>")
-        # Tasks train apart, so each needs enough text to learn from.
-        n_tasks = min(n_tokens // TOKENS_PER_TASK + 1, own.max_tasks)
-        order = random_order("ids", purpose="skip-gram", seed=own.seed)
-        learner = Word2Vec(inputCol="ids", vectorSize=own.size, maxIter=own.passes, minCount=1, numPartitions=n_tasks)
-        fitted = learner.setSeed(own.seed).fit(text.repartition(n_tasks, order).sortWithinPartitions(order))
-        vector = vector_to_array(F.col("vector"), "float32").alias("vector")
-        return fitted.getVectors().select(F.col("word").cast("int").alias("id"), vector)
-
-
-class DocumentEmbedder(_SkipGramSettings, Estimator):
-    """Embeds a document as the mean of its words' skip-gram vectors. New text needs no fitting.
-
-    Every token is hashed to one of `buckets` vectors, so the model has a bounded size and no training token
-    is left out. A token also sets three of its bucket's 64 marks. One whose marks are not all set was never
-    seen, and is ignored. An unseen token passes for seen less than once in 100 up to a million distinct words.
-    """
-
-    buckets = Setting("the number of word vectors", 2**18)
-
     def _fit(self, dataset: DataFrame) -> "DocumentEmbedderModel":
         own = self.settings
-        hashes = F.transform(own.input_col, lambda token: F.xxhash64(token))
-        vectors = self._word_vectors(dataset, F.transform(hashes, lambda value: F.pmod(value, own.buckets)))
-        own_marks = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in MARK_SHIFTS))
-        by_bucket = dataset.select(F.explode(hashes).alias("hash")).groupBy(F.pmod("hash", own.buckets).alias("id"))
-        table = materialize(vectors.join(by_bucket.agg(F.bit_or(own_marks).alias("marks")), "id"))
-        return DocumentEmbedderModel(table, **self._columns, size=own.size, buckets=own.buckets)
+        # Equal token lists are one document. So are the rare ones whose hashes collide, which only blurs them.
+        documents = dataset.select(own.input_col, F.hash(own.input_col).alias("document"))
+        tokens = explode_elements(documents, own.input_col, "token", "document")
+        counts = materialize(count_rows(tokens, "token", "document"))
+        n_counts = counts.count()
+        table = self._factorise(counts, n_counts) if n_counts else literal_table(dataset.sparkSession, [], WORD_VECTORS)
+        return DocumentEmbedderModel(table, **self._columns, size=own.size)
+
+    def _factorise(self, counts: DataFrame, n_counts: int) -> DataFrame:
+        own, first_part = self.settings, F.col("parts_before")
+        sizes = F.sum("n").alias("n"), F.ceil(F.count("*") / own.part_documents).alias("parts")
+        vocabulary = materialize(running_totals(counts.groupBy("token").agg(*sizes), [], ["token"], ["parts"]))
+        part = first_part + random_bucket("document", F.col("parts"), purpose="token part")
+        cells = join_salted(counts, vocabulary.select("token", "parts", first_part), "token", spread_by="document")
+        cells = cells.select("document", part.cast("int").alias("part"), F.log2(F.col("n") + 1).alias("rating"))
+
+        n_blocks = max(MIN_BLOCKS, math.ceil(n_counts / COUNTS_PER_BLOCK))
+        learner = ALS(rank=own.size, maxIter=own.passes, userCol="document", itemCol="part", seed=own.seed)
+        learner.setImplicitPrefs(True).setAlpha(own.confidence).setRegParam(own.penalty).setNumBlocks(n_blocks)
+        fitted = learner.fit(cells.repartition(n_blocks, "document").sortWithinPartitions("document", "part"))
+
+        ids = F.explode(F.sequence(first_part, first_part + F.col("parts") - 1)).alias("id")
+        parts = vocabulary.select("token", "n", ids).join(fitted.itemFactors, "id")
+        means = parts.groupBy("token", "n").agg(_by_component(Summarizer.mean, "features").alias("vector"))
+        rounded = F.transform("vector", lambda component: F.rint(component / RESOLUTION) * RESOLUTION)
+        return materialize(means.withColumn("vector", rounded))
 
 
 class DocumentEmbedderModel(ColumnStage, TableModel):
-    """Adds the mean vector of a row's known tokens, or zeros if it has none."""
+    """Adds the mean vector of a row's tokens that its table of `WORD_VECTORS` lists, or zeros if it lists none.
 
-    size = Setting("the number of dimensions")
-    buckets = Setting("the number of word vectors")
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        own, table = self.settings, self.table.toArrow()
-        used, vectors = table["id"].to_numpy(), to_matrix(table["vector"]).reshape(-1, own.size)
-        marks, row_of = np.zeros(own.buckets, np.int64), np.zeros(own.buckets, np.int32)
-        marks[used], row_of[used] = table["marks"].to_numpy(), np.arange(len(used))
-
-        def means(documents: pa.Array) -> np.ndarray:
-            hashes = documents.flatten().to_numpy()
-            bucket = hashes % own.buckets
-            known = np.all([marks[bucket] >> (hashes >> shift & 63) & 1 for shift in MARK_SHIFTS], axis=0)
-            owners = np.repeat(np.arange(len(documents)), pc.list_value_length(documents).fill_null(0))[known]
-            filled, starts, counts = np.unique(owners, return_index=True, return_counts=True)
-            result = np.zeros((len(documents), own.size))
-            result[filled] = np.add.reduceat(vectors[row_of[bucket[known]]], starts, dtype=float) / counts[:, None]
-            return result
-
-        @F.arrow_udf("array<double>")
-        def embed(documents: pa.Array) -> pa.Array:
-            return to_lists(np.concatenate([means(documents[part]) for part in row_slices(len(documents), 512)]))
-
-        return dataset.withColumn(own.output_col, embed(F.transform(own.input_col, lambda token: F.xxhash64(token))))
-
-
-class _ReaderSettings(ColumnStage):
-    window = Setting("how many consecutive words a filter of the convolution sees", 5)
-    filters = Setting("the number of filters", 64)
-    pool = Setting("how many consecutive places are pooled by their maximum", 3)
-    units = Setting("the size of the recurrent state", 64)
-    leak = Setting("the share of the state that each place replaces", 0.05)
-    seed = Setting("the random seed", SEED)
-
-
-class SequenceReader(_ReaderSettings, _SkipGramSettings, Estimator):
-    """Reads a text's word ids in order, through an embedding, a convolution and a recurrent layer.
-
-    The embedding is learned. The other two layers keep their random weights, as in an echo state network
-    (Jaeger, 2001), so all supervised training is left to the classifier that takes the final state.
+    The vectors of the `MAX_BROADCAST_TOKENS` commonest tokens are broadcast. If there are more, a row's other tokens
+    are joined with the table. The result is the same either way.
     """
 
-    max_words = Setting("how many words get an id", 9_999)
-
-    def _fit(self, dataset: DataFrame) -> PipelineModel:
-        own = self.settings
-        index = WordIndexer(**self._columns, max_words=own.max_words).fit(dataset)
-        vectors = self._word_vectors(index.transform(dataset), F.array_remove(own.output_col, 0))
-        layout = {name: getattr(own, name) for name in ("window", "filters", "pool", "units", "leak", "seed")}
-        reader = SequenceReaderModel(vectors, input_col=own.output_col, output_col=own.output_col, **layout)
-        return PipelineModel([index, reader])
-
-
-class SequenceReaderModel(_ReaderSettings, TableModel):
-    """Turns equally long id sequences, in which 0 is padding, into the last state of the recurrent layer."""
+    size = Setting("the number of dimensions")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        own, rng = self.settings, np.random.default_rng(self.settings.seed)
-
-        def random_weights(*shape: int) -> np.ndarray:
-            return rng.normal(size=shape) / math.sqrt(max(1, math.prod(shape[:-1])))
-
-        embedding = self._standardised_vectors()
-        responses = embedding @ random_weights(own.window, embedding.shape[1], own.filters)
-        entering, recurrent = random_weights(own.filters, own.units) / 4, random_weights(own.units, own.units) / 2
-
-        def read(ids: np.ndarray) -> np.ndarray:
-            n_places = (ids.shape[1] - own.window + 1) // own.pool * own.pool
-            ids = ids[:, -(n_places + own.window - 1) :].T
-            seen = (ids[shift : shift + n_places] for shift in range(own.window))
-            filtered = sum(response.take(words, axis=0, mode="clip") for response, words in zip(responses, seen))
-            state = np.zeros((ids.shape[1], own.units))
-            for pooled in filtered.reshape(-1, own.pool, *filtered.shape[1:]).max(axis=1):
-                state += own.leak * (np.tanh(pooled @ entering + state @ recurrent) - state)
-            return state
-
-        return dataset.withColumn(own.output_col, map_matrices(read, "array<double>", own.input_col))
-
-    def _standardised_vectors(self) -> np.ndarray:
-        """One row per id. An id without a vector has zeros, as has the last row, which stands for all higher ids."""
-        table = self.table.toArrow()
-        ids, vectors = table["id"].to_numpy(), to_matrix(table["vector"]).astype(float)
-        embedding = np.zeros((ids.max(initial=0) + 2, vectors.shape[1]))
-        if len(ids) > 1:
-            centred = vectors - vectors.mean(axis=0)
-            embedding[ids] = centred / centred.std()
-        return embedding
+        own, (commonest, is_whole) = self.settings, self._fetched_once(self._broadcast_commonest)
+        add_up = partial(_add_listed, listed=commonest)
+        if is_whole:
+            mean = F.arrow_udf(lambda documents: _means(*add_up(documents)), "array<double>")
+            return dataset.withColumn(own.output_col, mean(own.input_col))
+
+        partly = F.arrow_udf(
+            lambda documents: _partial_sums(*add_up(documents)), "sum array<double>, n long, unlisted array<string>"
+        )
+        rows = materialize(dataset.withColumns({"_row": F.monotonically_increasing_id(), "_own": partly(own.input_col)}))
+        unlisted = explode_elements(rows, "_own.unlisted", "token", "_row")
+        found = join_salted(unlisted, self.table.select("token", "vector"), "token", spread_by="_row")
+        sums = F.struct(_by_component(Summarizer.sum, "vector").alias("sum"), F.count("*").alias("n"))
+        joined = rows.join(found.groupBy("_row").agg(sums.alias("_rest")), "_row", "left")
+        n_known = F.greatest(F.col("_own.n") + F.zeroifnull("_rest.n"), F.lit(1))
+
+        def mean(listed: Column, rest: Column) -> Column:
+            return (listed + F.rint(F.zeroifnull(rest) / RESOLUTION) * RESOLUTION) / n_known
+
+        means = F.zip_with("_own.sum", F.coalesce("_rest.sum", F.array()), mean)
+        return joined.withColumn(own.output_col, means).drop("_row", "_own", "_rest")
+
+    def _broadcast_commonest(self) -> tuple[Broadcast, bool]:
+        """The commonest tokens with their vectors, and whether those are all."""
+        head = self.table.orderBy(F.desc("n"), "token").limit(MAX_BROADCAST_TOKENS + 1).toArrow()
+        listed = head[:MAX_BROADCAST_TOKENS]
+        vectors = to_matrix(listed["vector"]).reshape(-1, self.settings.size)
+        shared = broadcast_value(self.table.sparkSession, (listed["token"].combine_chunks(), vectors))
+        return shared, len(head) == len(listed)
+
+
+def _by_component(summary: Callable[[Column], Column], arrays: str) -> Column:
+    """One of `Summarizer`'s aggregates, for a column of arrays."""
+    return vector_to_array(summary(array_to_vector(F.col(arrays))))
+
+
+def _add_listed(documents: pa.ListArray, listed: Broadcast) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+    """Per token list, the sum and the number of its listed tokens' vectors, and its other tokens."""
+    (vocabulary, vectors), tokens = listed.value, documents.flatten()
+    places = pc.index_in(tokens, vocabulary).fill_null(-1).to_numpy()
+    owners = np.arange(len(documents)).repeat(pc.list_value_length(documents).fill_null(0))
+    known, sums = np.flatnonzero(places >= 0), np.zeros((len(documents), vectors.shape[1]))
+    for part in row_slices(len(known), 4_096):
+        filled, starts = np.unique(owners[known[part]], return_index=True)
+        sums[filled] += np.add.reduceat(vectors[places[known[part]]], starts)
+    offsets = owners[places < 0].searchsorted(np.arange(len(documents) + 1))
+    unlisted = pa.ListArray.from_arrays(offsets, tokens.filter(places < 0))
+    return sums, np.bincount(owners[known], minlength=len(documents)), unlisted
+
+
+def _means(sums: np.ndarray, counts: np.ndarray, _: pa.ListArray) -> pa.ListArray:
+    return to_lists(sums / counts.clip(min=1)[:, None])
+
+
+def _partial_sums(sums: np.ndarray, counts: np.ndarray, unlisted: pa.ListArray) -> pa.StructArray:
+    return pa.StructArray.from_arrays([to_lists(sums), counts, unlisted], ["sum", "n", "unlisted"])

@@ -5,8 +5,8 @@ a split, so that limit is applied when scoring: a row stops at the first node th
 Depth limits work the same way, and a smaller forest is the first trees of a larger one. One fit therefore
 serves all variants that agree in criterion and leaf size.
 
-Fully grown trees have about as many nodes as rows, so `max_rows` bounds the labelled rows that they are
-grown on, and with them the model that is sent to the executors. Every row is scored, without a shuffle.
+Features are cut into bins once, ahead of all fits. Fully grown trees have about as many nodes as rows, so `max_rows`
+can bound the labelled rows that they are grown on. Every row is scored, without a shuffle.
 """
 
 import math
@@ -16,24 +16,27 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml import Estimator
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.hashing import SEED, random_fraction
 from reelwise.functions.lists import array_literal
 from reelwise.matrices import map_matrices
+from reelwise.ml.bins import BINS, learn_edges, with_bins
 from reelwise.ml.stage import Setting, Stage, TableModel
-from reelwise.operators.relational import union_all
-from reelwise.runtime import concurrently, folder_or_new, materialize
+from reelwise.runtime import broadcast_value, concurrently, folder_or_new, materialize
 
 MAX_DEPTH = 30
-BINS = 16
+MAX_ROWS = 50_000
 ROWS_PER_TASK = 5_000
-# MLlib sends all trees of a fit to every task at every level, so a forest is grown in parts of about this size.
-TREE_ROWS_PER_FIT = 120_000
+# A forest is grown in parts side by side: of this many trees, or more if that keeps a part to about so many visits.
+MIN_TREES_PER_FIT = 25
+TREE_ROWS_PER_FIT = 100_000
+MAX_BROADCAST_NODES = 8_000_000
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 SAVED_NODES = """treeID int, nodeData struct<id: int, impurityStats: array<double>, leftChild: int, rightChild: int,
     split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
@@ -76,7 +79,8 @@ class _ForestSettings(Stage):
 class Forest(_ForestSettings, Estimator):
     """Fits one forest per named variant. The trees depend on the rows and the seed, not on their partitions."""
 
-    max_rows = Setting("trees are grown on a random sample of about this many rows, if there are more", 50_000)
+    max_rows = Setting("trees are grown on a random sample of at most about this many rows; None for all", MAX_ROWS)
+    binned = Setting("whether the features are bins already, as when many fits share them", False)
     seed = Setting("the random seed", SEED)
 
     @classmethod
@@ -88,22 +92,27 @@ class Forest(_ForestSettings, Estimator):
         own, n_available = self.settings, dataset.count()
         if n_available == 0:
             raise ValueError("There are no rows to grow a forest on.")
-        n_rows, order = min(n_available, own.max_rows), random_fraction(own.key_col, purpose="forest", seed=own.seed)
+        n_rows = min(n_available, own.max_rows or n_available)
+        order = random_fraction(own.key_col, purpose="forest", seed=own.seed)
+        sample = dataset.where(order * n_available < n_rows).select(own.key_col, "features", "label")
+        edges = None if own.binned else learn_edges(sample, own.key_col, own.seed)
         rows = materialize(
-            dataset.where(order * n_available < own.max_rows)
+            (sample if own.binned else with_bins(sample, edges))
             .repartition(math.ceil(n_rows / ROWS_PER_TASK), order)
             .sortWithinPartitions(order)
-            .select(array_to_vector(F.col("features")).alias("features"), "label")
+            .select(array_to_vector(F.col("features").cast("array<double>")).alias("features"), "label")
             .withMetadata("label", TWO_CLASSES)
         )
-        per_fit = math.ceil(TREE_ROWS_PER_FIT / n_rows)
+
+        per_fit, folder = max(MIN_TREES_PER_FIT, TREE_ROWS_PER_FIT // n_rows), folder_or_new(rows.sparkSession, None)
         fits = [
-            partial(_grow, rows, replace(shape, trees=min(per_fit, shape.trees - first)), first, own.seed)
+            partial(_grow, rows, replace(shape, trees=len(trees)), int(trees[0]), own.seed, folder)
             for shape in self._largest_of_each_family()
-            for first in range(0, shape.trees, per_fit)
+            for trees in np.array_split(range(shape.trees), math.ceil(shape.trees / per_fit))
         ]
-        nodes = union_all(concurrently(rows.sparkSession, *fits))
-        return ForestModel(nodes, variants=own.variants, key_col=own.key_col)
+        n_nodes = sum(concurrently(rows.sparkSession, *fits))
+        nodes = _read_nodes(rows.sparkSession, folder, edges)
+        return ForestModel(nodes, variants=own.variants, key_col=own.key_col, n_nodes=n_nodes)
 
     def _largest_of_each_family(self) -> list[ForestShape]:
         largest: dict[str, ForestShape] = {}
@@ -115,21 +124,34 @@ class Forest(_ForestSettings, Estimator):
 
 
 class ForestModel(_ForestSettings, TableModel):
-    """Gives each row once per `variant`, with the `probability` of class 1."""
+    """Gives each row once per `variant`, with the `probability` of class 1.
+
+    The nodes are broadcast once. A forest of over `MAX_BROADCAST_NODES` is applied in several passes, some trees each.
+    """
+
+    n_nodes = Setting("the number of rows of the table", 1)
 
     def probabilities(self, dataset: DataFrame) -> DataFrame:
         """Just the key, `variant` and `probability`."""
         return self.transform(dataset).select(self.settings.key_col, "variant", "probability")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        shapes = self._shapes
-        vote = partial(_Trees(self.table.toArrow()).vote, list(shapes.values()))
-        votes = F.posexplode_outer(map_matrices(vote, "array<double>", "features")).alias("variant", "probability")
-        return dataset.select("*", votes).withColumn("variant", F.get(array_literal(shapes, "string"), "variant"))
-
-
-def _grow(rows: DataFrame, shape: ForestShape, first_tree: int, seed: int) -> DataFrame:
-    """The nodes of some trees, numbered from `first_tree`, as read from the files in which MLlib saves them."""
+        shapes, parts = self._shapes, self._fetched_once(self._broadcast_trees)
+        voted = dataset.withColumn("_votes", F.array_repeat(F.lit(0.0), len(shapes)))
+        for number, trees in enumerate(parts):
+            votes = map_matrices(partial(_add_votes, trees, [*shapes.values()]), "array<double>", "features", "_votes")
+            voted = (materialize(voted) if number else voted).withColumn("_votes", votes)
+        scores = voted.select("*", F.posexplode_outer("_votes").alias("variant", "probability")).drop("_votes")
+        return scores.withColumn("variant", F.get(array_literal(shapes, "string"), "variant"))
+
+    def _broadcast_trees(self) -> list[Broadcast]:
+        n_parts = math.ceil(self.settings.n_nodes / MAX_BROADCAST_NODES)
+        parts = (self.table.where(F.zeroifnull("tree") % n_parts == part).toArrow() for part in range(n_parts))
+        return [broadcast_value(self.table.sparkSession, _Trees(nodes)) for nodes in parts]
+
+
+def _grow(rows: DataFrame, shape: ForestShape, first_tree: int, seed: int, folder: str) -> int:
+    """Have MLlib grow and save some trees, which are numbered from `first_tree`, and give their number of nodes."""
     learner = RandomForestClassifier(
         numTrees=shape.trees,
         impurity=shape.criterion,
@@ -137,18 +159,28 @@ def _grow(rows: DataFrame, shape: ForestShape, first_tree: int, seed: int) -> Da
         minInstancesPerNode=shape.min_leaf,
         maxBins=BINS,
         featureSubsetStrategy="sqrt",
+        cacheNodeIds=True,
         seed=int(np.random.SeedSequence([seed, first_tree]).generate_state(1)[0]),
     )
-    path = folder_or_new(rows.sparkSession, None)
-    learner.fit(rows).save(path)
-    node = F.col("nodeData")
+    fitted = learner.fit(rows)
+    fitted.save(f"{folder}/{shape.family}/{first_tree}")
+    return fitted.totalNumNodes
+
+
+def _read_nodes(spark: SparkSession, folder: str, edges: np.ndarray | None) -> DataFrame:
+    """The nodes of all saved trees. With the `edges` of the bins, thresholds are turned back into values."""
+    node, names = F.col("nodeData"), F.split(F.col("_metadata.file_path"), "/")
+    feature, threshold = node["split"]["featureIndex"], F.get(node["split"]["leftCategoriesOrThreshold"], 0)
+    if edges is not None:
+        by_feature = array_literal((own[np.isfinite(own)].tolist() for own in edges), "array<double>")
+        threshold = F.get(F.get(by_feature, feature), F.floor(threshold).cast("int"))
     size = node["impurityStats"][0] + node["impurityStats"][1]
-    return rows.sparkSession.read.schema(SAVED_NODES).parquet(f"{path}/data").select(
-        F.lit(shape.family).alias("family"),
-        (F.col("treeID") + first_tree).alias("tree"),
+    return spark.read.schema(SAVED_NODES).parquet(f"{folder}/*/*/data").select(
+        F.element_at(names, -4).alias("family"),
+        (F.col("treeID") + F.element_at(names, -3).cast("int")).alias("tree"),
         node["id"].alias("node"),
-        node["split"]["featureIndex"].alias("feature"),
-        F.get(node["split"]["leftCategoriesOrThreshold"], 0).alias("threshold"),
+        feature.alias("feature"),
+        threshold.alias("threshold"),
         node["leftChild"].alias("left"),
         node["rightChild"].alias("right"),
         size.cast("int").alias("size"),
@@ -156,29 +188,44 @@ def _grow(rows: DataFrame, shape: ForestShape, first_tree: int, seed: int) -> Da
     )
 
 
+def _add_votes(trees: Broadcast, shapes: list[ForestShape], rows: np.ndarray, votes: np.ndarray) -> np.ndarray:
+    return votes + trees.value.vote(shapes, rows)
+
+
 class _Trees:
     """A table of nodes as arrays. A leaf has a negative feature."""
 
     def __init__(self, nodes: pa.Table) -> None:
+        n_leaves = np.count_nonzero(nodes["feature"].fill_null(0).to_numpy() < 0)
+        if sum(column.null_count for column in nodes.columns) != n_leaves:
+            raise RuntimeError(f"This version of MLlib does not save its trees' nodes as {SAVED_NODES}.")
         nodes = nodes.sort_by([("family", "ascending"), ("tree", "ascending"), ("node", "ascending")])
         arrays = (column.to_numpy() for column in nodes.drop_columns(["family", "tree"]).columns)
         number, self.feature, self.threshold, left, right, self.size, self.share = arrays
         root_of = np.arange(len(number), dtype=np.int32) - number
         self.left, self.right, self.roots = root_of + left, root_of + right, np.flatnonzero(number == 0)
-        self.families = nodes["family"].take(self.roots).to_numpy()
+        self.families, self.numbers = (nodes[name].take(self.roots).to_numpy() for name in ("family", "tree"))
 
     def vote(self, shapes: list[ForestShape], rows: np.ndarray) -> np.ndarray:
-        """By (row, shape), the mean share of class 1 in the nodes where the row ends."""
-        cuts = [replace(shape, trees=1, max_depth=shape.depth) for shape in shapes]
-        totals = {cut: self._shares(cut, rows).cumsum(axis=0) for cut in set(cuts)}
-        return np.column_stack([totals[cut][shape.trees - 1] / shape.trees for cut, shape in zip(cuts, shapes)])
-
-    def _shares(self, shape: ForestShape, rows: np.ndarray) -> np.ndarray:
-        at = np.repeat(self.roots[self.families == shape.family], len(rows))
+        """By (row, shape), these trees' part of the mean share of class 1 in the nodes where the row ends."""
+        votes = np.zeros((len(rows), len(shapes)))
+        for family, min_split in {(shape.family, shape.min_split) for shape in shapes}:
+            own = {at: shape for at, shape in enumerate(shapes) if (shape.family, shape.min_split) == (family, min_split)}
+            trees = (self.families == family) & (self.numbers < max(shape.trees for shape in own.values()))
+            shares = self._shares(self.roots[trees], rows, min_split, {shape.depth for shape in own.values()})
+            for at, shape in own.items():
+                votes[:, at] = shares[shape.depth][self.numbers[trees] < shape.trees].sum(axis=0) / shape.trees
+        return votes
+
+    def _shares(self, roots: np.ndarray, rows: np.ndarray, min_split: int, depths: set[int]) -> dict[int, np.ndarray]:
+        """For each depth limit, by (tree, row), the share where the row ends. One walk serves all the limits."""
+        at, shares = np.repeat(roots, len(rows)), {}
         moving = np.arange(len(at))
-        for _ in range(shape.depth):
-            moving = moving[(self.feature[at[moving]] >= 0) & (self.size[at[moving]] >= shape.min_split)]
+        for depth in range(max(depths) + 1):
+            if depth in depths:
+                shares[depth] = self.share[at].reshape(-1, len(rows))
+            moving = moving[(self.feature[at[moving]] >= 0) & (self.size[at[moving]] >= min_split)]
             here = at[moving]
             goes_left = rows[moving % len(rows), self.feature[here]] <= self.threshold[here]
             at[moving] = np.where(goes_left, self.left[here], self.right[here])
-        return self.share[at].reshape(-1, len(rows))
+        return shares

@@ -8,14 +8,14 @@ regression. Tasks keep no state and take no steps of their own, so the size of t
 import logging
 import math
 from abc import abstractmethod
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict
 from functools import partial
-from itertools import count, islice
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml import Estimator
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector
@@ -23,15 +23,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.hashing import SEED, random_fraction, random_order
-from reelwise.matrices import map_matrices, sigmoid, to_matrix
+from reelwise.matrices import map_matrices, sigmoid, unpack_arrays
 from reelwise.ml.layers import Dense, loss_gradients, outputs
-from reelwise.ml.passes import sum_over_batches
+from reelwise.ml.passes import pack_blocks, sum_over_blocks
 from reelwise.ml.stage import Setting, Stage, TableModel
 from reelwise.runtime import concurrently, literal_table, materialize
 
 log = logging.getLogger(__name__)
 
 MAX_ROWS_PER_TASK = 100_000
+# A step is taken if it gains this share of what the gradient promised.
+SUFFICIENT_DECREASE = 1e-4
 
 
 class _Round(NamedTuple):
@@ -103,6 +105,8 @@ class Perceptron(NetworkTrainer):
         train = partial(learner.fit, rows.where("NOT held_out"))
         fitted = train()
         while True:
+            if fitted.summary().totalIterations < learner.getMaxIter():
+                log.warning("A round of the perceptron ended early: it has converged, or its line search has failed")
             weights, measured = fitted.weights, fitted.transform(rows).agg(*accuracies)
             learner.setInitialWeights(weights).setMaxIter(own.steps_per_round)
             (accuracy,), fitted = concurrently(rows.sparkSession, measured.collect, train)
@@ -121,9 +125,13 @@ class _Layout(Stage):
 
 
 class DenseNetwork(_Layout, NetworkTrainer):
-    """Any arrangement of dense layers. A round is one pass over all rows and one step of Adam (Kingma and Ba, 2015)."""
+    """Any arrangement of dense layers. A round is one pass over all rows, which tries one step of L-BFGS (Nocedal, 1980).
 
-    learning_rate = Setting("Adam's step size", 0.01)
+    The same pass gives the loss, the accuracies and the next gradient. A step that gains too little is not taken, but
+    shortened for the next round, so the loss never rises.
+    """
+
+    memory = Setting("how many earlier steps estimate the curvature", 20)
 
     @classmethod
     def of(cls, layers: list[Dense], **settings) -> "DenseNetwork":
@@ -131,29 +139,37 @@ class DenseNetwork(_Layout, NetworkTrainer):
         return cls(layout=list(map(asdict, layers)), **settings)
 
     def _rounds(self, rows: DataFrame) -> Iterator[_Round]:
-        layers, rows = self.layers, materialize(rows)
-        weights = self._initial_weights(rows)
-        means, squares = ([np.zeros_like(matrix) for matrix in weights] for _ in range(2))
-        ends = np.cumsum([4, *(matrix.size for matrix in weights)])
-        for step in count(1):
-            # One pass measures the weights of the last step and finds the gradient for the next.
-            sums = sum_over_batches(rows, partial(_tally_and_gradients, layers, weights), (ends[-1],))
-            tally, *gradients = np.split(sums, ends[:-1])
-            n_rows, n_right = tally.reshape(2, 2).sum(axis=1), tally[1::2]
-            if step > 1:
-                yield _Round([matrix.copy() for matrix in weights], *(n_right / n_rows).tolist())
-            rate = self.settings.learning_rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            for layer, matrix, gradient, mean, square in zip(layers, weights, gradients, means, squares):
-                gradient = gradient.reshape(matrix.shape) / n_rows[0]
-                gradient[:-1] += 2 * layer.l2 * matrix[:-1]
-                mean += 0.1 * (gradient - mean)
-                square += 0.001 * (gradient**2 - square)
-                matrix -= rate * mean / (np.sqrt(square) + 1e-7)
-
-    def _initial_weights(self, rows: DataFrame) -> list[np.ndarray]:
+        layers, blocks = self.layers, pack_blocks(rows)
+        start = self._initial_weights(unpack_arrays(blocks.first().block))
+        ends = np.cumsum([matrix.size for matrix in start])
+        is_weight = (np.arange(matrix.size) < matrix[:-1].size for matrix in start)
+        penalties = np.concatenate([layer.l2 * own for layer, own in zip(layers, is_weight)])
+
+        def evaluate(flat: np.ndarray) -> tuple[float, np.ndarray, _Round]:
+            matrices = [part.reshape(matrix.shape) for part, matrix in zip(np.split(flat, ends), start)]
+            sums = sum_over_blocks(blocks, partial(_tally_and_gradients, layers, matrices), (5 + len(flat),))
+            (n_fitting, n_held_out), (right, right_held_out) = sums[:4].reshape(2, 2).sum(axis=1), sums[1:4:2]
+            measured = _Round(matrices, float(right / n_fitting), float(right_held_out / n_held_out))
+            return sums[4] / n_fitting + penalties @ flat**2, sums[5:] / n_fitting + 2 * penalties * flat, measured
+
+        weights, history = np.concatenate(start, axis=None), deque(maxlen=self.settings.memory)
+        loss, gradient, result = evaluate(weights)
+        step = _quasi_newton_step(gradient, history)
+        while True:
+            trial_loss, trial_gradient, trial = evaluate(weights - step)
+            if trial_loss <= loss - SUFFICIENT_DECREASE * (gradient @ step):
+                if step @ (gradient - trial_gradient) > 1e-12:
+                    history.append((step, gradient - trial_gradient))
+                weights, loss, gradient, result = weights - step, trial_loss, trial_gradient, trial
+                step = _quasi_newton_step(gradient, history)
+            else:
+                step = step / 3
+            yield result
+
+    def _initial_weights(self, block: Sequence[np.ndarray]) -> list[np.ndarray]:
         """Uniform weights as in Glorot and Bengio (2010), and biases of 0."""
-        example, rng, weights = rows.first(), np.random.default_rng(self.settings.seed), []
-        widths = {name: len(example[name]) for name in _input_columns(self.layers)}
+        rng, weights = np.random.default_rng(self.settings.seed), []
+        widths = {name: column.shape[1] for name, column in zip(_input_columns(self.layers), block)}
         for layer in self.layers:
             width, widths[layer.name] = sum(widths[name] for name in layer.inputs), layer.units
             limit = math.sqrt(6 / (width + layer.units))
@@ -199,10 +215,27 @@ def _input_columns(layers: list[Dense]) -> list[str]:
     return sorted({name for layer in layers for name in layer.inputs} - {layer.name for layer in layers})
 
 
-def _tally_and_gradients(layers: list[Dense], weights: list[np.ndarray], batch: pa.RecordBatch) -> np.ndarray:
-    """The counts of wrong and right fitting and validation rows, then the gradients over the fitting rows."""
-    labels, held_out = batch["label"].to_numpy(), batch["held_out"].to_numpy(zero_copy_only=False)
-    values = outputs(layers, weights, {name: to_matrix(batch[name]) for name in _input_columns(layers)})
-    tally = np.bincount(2 * held_out + ((values[layers[-1].name][:, 0] > 0) == labels), minlength=4)
+def _quasi_newton_step(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The two-loop recursion over earlier steps and the changes of gradient they made. The first step has length 1."""
+    if not history:
+        return gradient / max(np.linalg.norm(gradient), 1e-12)
+    step, shares = gradient.copy(), []
+    for moved, change in reversed(history):
+        shares.append(moved @ step / (moved @ change))
+        step -= shares[-1] * change
+    moved, change = history[-1]
+    step *= moved @ change / (change @ change)
+    for (moved, change), share in zip(history, reversed(shares)):
+        step += (share - change @ step / (moved @ change)) * moved
+    return step
+
+
+def _tally_and_gradients(layers: list[Dense], weights: list[np.ndarray], *columns: np.ndarray) -> np.ndarray:
+    """The counts of wrong and right fitting and validation rows, then the loss and gradients over the fitting rows."""
+    *inputs, labels, held_out = columns
+    values = outputs(layers, weights, dict(zip(_input_columns(layers), inputs)))
+    log_odds = values[layers[-1].name][:, 0]
+    tally = np.bincount(2 * held_out + ((log_odds > 0) == labels), minlength=4)
+    loss = (np.logaddexp(0, log_odds) - labels * log_odds)[~held_out].sum()
     fitting = {name: rows[~held_out] for name, rows in values.items()}
-    return np.concatenate([tally, *loss_gradients(layers, weights, fitting, labels[~held_out])], axis=None)
+    return np.concatenate([tally, loss, *loss_gradients(layers, weights, fitting, labels[~held_out])], axis=None)

@@ -17,7 +17,7 @@ from reelwise.functions.scalars import code_label
 from reelwise.functions.voting import majority, predicted_class
 from reelwise.ml.forest import Forest, ForestShape
 from reelwise.ml.logistic import LogisticModel, fit_penalties
-from reelwise.operators.metrics import METRICS, accuracy_by_split, binary_metrics
+from reelwise.operators.metrics import METRICS, accuracy_by_split, binary_metrics, confusion_matrix
 from reelwise.operators.neighbours import Vote, nearest_neighbours, vote_shares
 from reelwise.operators.relational import stack, union_all
 from reelwise.plans.catalogue import CLASSES, held_out_rows, training_rows
@@ -81,9 +81,9 @@ def logistic_probabilities(rows: DataFrame, models: Mapping[str, LogisticModel])
     return rows.select("row_id", stack(probabilities, "variant", "probability"))
 
 
-def forest_scores(train: DataFrame, rows: DataFrame, shapes: Mapping[str, ForestShape]) -> DataFrame:
-    """Random forests, which share their trees where they can."""
-    return Forest.of(shapes).fit(train).probabilities(rows)
+def forest_scores(train: DataFrame, rows: DataFrame, shapes: Mapping[str, ForestShape], **settings: Any) -> DataFrame:
+    """Random forests, which share their trees where they can. The `settings` are those of `Forest`."""
+    return Forest.of(shapes, **settings).fit(train).probabilities(rows)
 
 
 def knn_scores(train: DataFrame, rows: DataFrame, votes: Mapping[str, Vote], recall: float = 1.0) -> DataFrame:
@@ -100,40 +100,50 @@ def knn_scores(train: DataFrame, rows: DataFrame, votes: Mapping[str, Vote], rec
 
 
 def ensemble_scores(
-    train: DataFrame, rows: DataFrame, tunings: Mapping[str, Tuning], knn_recall: float = 1.0
+    train: DataFrame, rows: DataFrame, tunings: Mapping[str, Tuning], knn_recall: float, forest_rows: int | None
 ) -> DataFrame:
     """Per `tuning` and row: its `split`, its `label` and each model's probability as `<model>_score`."""
     scores = concurrently(
         train.sparkSession,
         lambda: logistic_scores(train, rows, {name: tuning.c for name, tuning in tunings.items()}),
-        lambda: forest_scores(train, rows, {name: tuning.forest for name, tuning in tunings.items()}),
+        lambda: forest_scores(train, rows, {name: own.forest for name, own in tunings.items()}, max_rows=forest_rows),
         lambda: knn_scores(train, rows, {name: tuning.knn for name, tuning in tunings.items()}, knn_recall),
     )
-    return side_by_side(rows, scores)
+    by_row = side_by_side(scores, ["row_id", "variant"]).withColumnRenamed("variant", "tuning")
+    return rows.select("row_id", "split", "label").join(by_row, "row_id")
 
 
-def side_by_side(rows: DataFrame, scores: Sequence[DataFrame]) -> DataFrame:
-    """The layout of `ensemble_scores`, from the scores of the `MODELS` in their order."""
+def side_by_side(scores: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
+    """From the scores of the `MODELS` in their order, one row per `by` with each probability as `<model>_score`."""
     stacked = union_all([frame.withColumn("model", F.lit(model)) for model, frame in zip(MODELS, scores)])
-    by_row = stacked.groupBy("row_id", F.col("variant").alias("tuning")).agg(
+    return stacked.groupBy(*by).agg(
         *(F.max(F.when(F.col("model") == model, F.col("probability"))).alias(f"{model}_score") for model in MODELS)
     )
-    return rows.select("row_id", "split", "label").join(by_row, "row_id")
 
 
 def train_and_report(
-    cohort: DataFrame, tunings: Mapping[str, Tuning], knn_recall: float, folder: str, feature_set: str
-) -> DataFrame:
-    """Test metrics per tuning and model. Stores them, the test predictions, and train beside test accuracy."""
+    cohort: DataFrame,
+    tunings: Mapping[str, Tuning],
+    knn_recall: float,
+    forest_rows: int | None,
+    folder: str,
+    feature_set: str,
+) -> tuple[DataFrame, DataFrame]:
+    """Per tuning and model: the test metrics, and train beside test accuracy.
+
+    Stores both, the test predictions and their confusion matrices.
+    """
     by = ["tuning", "model"]
-    scores = materialize(ensemble_scores(training_rows(cohort), cohort, tunings, knn_recall))
+    scores = materialize(ensemble_scores(training_rows(cohort), cohort, tunings, knn_recall, forest_rows))
     predictions = prediction_rows(scores)
     metrics = materialize(with_test_sizes(binary_metrics(held_out_rows(predictions), by)))
     metrics = metrics.select(*by, "n_test", "n_positive", "tp", "fp", *METRICS)
     write_table(with_predictions(held_out_rows(scores)), folder, f"{feature_set}_test_predictions")
-    reports = {f"{feature_set}_{name}_metrics": metrics.where(F.col("tuning") == name) for name in tunings}
-    write_reports(folder, **reports, **{f"{feature_set}_split_accuracy": accuracy_by_split(predictions, by)})
-    return metrics
+    reports = {f"{name}_metrics": metrics.where(F.col("tuning") == name) for name in tunings}
+    reports["split_accuracy"] = accuracy_by_split(predictions, by)
+    reports["confusion_matrices"] = confusion_matrix(held_out_rows(predictions), by)
+    write_reports(folder, **{f"{feature_set}_{name}": report for name, report in reports.items()})
+    return metrics, reports["split_accuracy"]
 
 
 def with_test_sizes(metrics: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.lists import DELIMITER, array_literal
 from reelwise.functions.text import SEQUENCE_WORD
-from reelwise.ml.embeddings import DocumentEmbedder, SequenceReader
+from reelwise.ml.embeddings import DocumentEmbedder, DocumentEmbedderModel
 from reelwise.ml.encoders import CategoryEncoder, CategoryEncoderModel, RangeScaler
 from reelwise.ml.text import TextTokenizer, TfIdf, TfIdfModel, WordIndexer
 from reelwise.operators.relational import is_complete, union_all
@@ -84,15 +84,27 @@ def embedding_recipes() -> list[TextRecipe]:
     ]
 
 
-def sequence_reading_recipes(spark: SparkSession, folder: str) -> list[TextRecipe]:
-    """Both texts as the state in which a recurrent layer ends after reading their id sequences."""
-    overview, overview_ids = overview_sequence_recipe(spark, folder)
-    keywords, keyword_ids = keyword_sequence_recipe()
-    small = {"window": 3, "filters": 32, "pool": 2, "units": 32}
-    return [
-        (overview, SequenceReader(**_OVERVIEW_BLOCK, max_words=overview_ids.settings.max_words)),
-        (keywords, SequenceReader(**_KEYWORDS_BLOCK, max_words=keyword_ids.settings.max_words, **small)),
-    ]
+def learn_word_vectors(train: DataFrame) -> DataFrame:
+    """From rows tokenized by `embedding_recipes`: every token's `n` and `vector`, by the `column_name` of its text."""
+    recipes = embedding_recipes()
+    models = concurrently(train.sparkSession, *(partial(embedder.fit, train) for _, embedder in recipes))
+    names = (F.lit(tokenizer.settings.input_col).alias("column_name") for tokenizer, _ in recipes)
+    return union_all([model.table.select(name, "*") for name, model in zip(names, models)])
+
+
+def with_text_vectors(tokenized: DataFrame, word_vectors: DataFrame) -> DataFrame:
+    """Add `overview_vector` and `keywords_vector`, by a table like that of `learn_word_vectors`."""
+    for tokenizer, embedder in embedding_recipes():
+        text, own = tokenizer.settings.input_col, embedder.settings
+        table = word_vectors.where(F.col("column_name") == text)
+        model = DocumentEmbedderModel(table, input_col=own.input_col, output_col=f"{text}_vector", size=own.size)
+        tokenized = model.transform(tokenized)
+    return tokenized
+
+
+def block_encoders(recipes: Sequence[TextRecipe]) -> list[Estimator]:
+    """The estimators of the `BLOCKS`, in order."""
+    return [GENRE_ENCODER, LANGUAGE_ENCODER, *(encoder for _, encoder in recipes)]
 
 
 def tokenize(cohort: DataFrame, recipes: Sequence[TextRecipe]) -> DataFrame:
@@ -108,7 +120,7 @@ def fit_encoding(train: DataFrame, recipes: Sequence[TextRecipe], scale_blocks:
 
     `features` holds the `NUMBERS` and, unless `scale_blocks` is off, all the blocks after them.
     """
-    estimators = [GENRE_ENCODER, LANGUAGE_ENCODER, *(encoder for _, encoder in recipes)]
+    estimators = block_encoders(recipes)
     blocks = concurrently(train.sparkSession, *(partial(estimator.fit, train) for estimator in estimators))
     if scale_blocks:
         scaler = RangeScaler(input_cols=[*NUMBERS, *BLOCKS]).fit(PipelineModel(blocks).transform(train))
@@ -117,16 +129,6 @@ def fit_encoding(train: DataFrame, recipes: Sequence[TextRecipe], scale_blocks:
     return PipelineModel([*blocks, scaler])
 
 
-def fit_resample_encodings(rows: DataFrame, n_resamples: int, recipes: Sequence[TextRecipe]) -> list[PipelineModel]:
-    """`fit_encoding` for each number in the column `resample`, in shared passes. A row counts `weight` times."""
-    estimators = [GENRE_ENCODER, LANGUAGE_ENCODER, *(encoder for _, encoder in recipes)]
-    fits = (partial(estimator.fit_resamples, rows, n_resamples) for estimator in estimators)
-    blocks = [PipelineModel(list(stages)) for stages in zip(*concurrently(rows.sparkSession, *fits))]
-    encoded = union_all([own.transform(rows.where(F.col("resample") == number)) for number, own in enumerate(blocks)])
-    scalers = RangeScaler(input_cols=[*NUMBERS, *BLOCKS]).fit_resamples(encoded, n_resamples)
-    return [PipelineModel([*own.stages, scaler]) for own, scaler in zip(blocks, scalers)]
-
-
 def encode_cohort(
     spark: SparkSession, folder: str, recipes: Sequence[TextRecipe] | None = None, scale_blocks: bool = True
 ) -> tuple[DataFrame, PipelineModel]:

@@ -27,10 +27,10 @@ BRANCH_LAYOUT = [
 
 
 def dense_trainer(solver: str) -> NetworkTrainer:
-    """One hidden layer of 100 units: rectified ones for the solver 'adam', and MLlib's perceptron for 'lbfgs'."""
-    if solver not in ("adam", "lbfgs"):
-        raise ValueError(f"The solver is 'adam' or 'lbfgs', not {solver!r}.")
-    return DenseNetwork.of(DENSE_LAYOUT) if solver == "adam" else Perceptron()
+    """One hidden layer of 100 units: rectified ones for the solver 'summed', and a perceptron for 'mllib'."""
+    if solver not in ("summed", "mllib"):
+        raise ValueError(f"The solver is 'summed' or 'mllib', not {solver!r}.")
+    return DenseNetwork.of(DENSE_LAYOUT) if solver == "summed" else Perceptron()
 
 
 def import_weights(table: DataFrame, encoding: PipelineModel) -> NetworkModel:

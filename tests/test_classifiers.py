@@ -6,11 +6,13 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from reelwise.jobs import classification, comparison, evaluation_sql, sampling_sql, stability, tuning
+from reelwise.jobs import classification, comparison, evaluation_sql, sampling_sql, tuning
+from reelwise.ml import forest
+from reelwise.ml.bins import bin_edges, learn_edges, to_bins, with_bins
 from reelwise.ml.forest import Forest, ForestModel, ForestShape
 from reelwise.ml.halving import successive_halving
-from reelwise.ml.logistic import Logistic, fit_resamples
-from reelwise.operators.relational import repeat_rows, stack
+from reelwise.ml.logistic import Logistic
+from reelwise.operators.relational import stack
 from reelwise.plans.classifiers import TUNED, read_tuning, write_winner
 from reelwise.plans.features import encodable_requests, encode_cohort
 from reelwise.sources.tables import read_table
@@ -48,18 +50,6 @@ def test_logistic_regression_agrees_with_mllib(spark, chessboard):
     )
 
 
-def test_weighted_resamples_of_unequal_width_equal_fits_on_repeated_rows(spark, chessboard):
-    points, rng = chessboard[0][2000:], np.random.default_rng(1)
-    labels = (points[:, 0] + rng.normal(size=1000) > 0).astype(np.int32)
-    resamples = [
-        points_table(spark, points[:, :width], label=labels, weight=rng.poisson(1, 1000), resample=[number] * 1000)
-        for number, width in enumerate([2, 4])
-    ]
-    for rows, model in zip(resamples, fit_resamples(resamples[0].union(resamples[1]), 2, 0.5), strict=True):
-        own, alone = model.settings, Logistic(c=0.5).fit(repeat_rows(rows, "weight")).settings
-        assert [*own.weights, own.intercept] == pytest.approx([*alone.weights, alone.intercept], abs=1e-8)
-
-
 def test_logistic_regression_needs_both_classes(spark):
     with pytest.raises(ValueError, match="both classes"):
         Logistic().fit(points_table(spark, [[0], [1]], label=np.array([1, 1])))
@@ -70,18 +60,15 @@ def test_the_validation_curve_equals_separate_fits(spark, awkward_dir, tmp_path)
     x, rows = features[rows.split == "train"].to_numpy(), rows[rows.split == "train"]
     y, fold_of = rows.label.to_numpy(), rows.groupby("label").cumcount().to_numpy() % 3
 
-    def accuracy(c, held_out):
-        return (
-            (brute_force.logistic_probabilities(x[~held_out], y[~held_out], c, x[held_out]) > 0.5) == y[held_out]
-        ).mean()
+    def accuracies(c, held_out):
+        is_right = (brute_force.logistic_probabilities(x[~held_out], y[~held_out], c, x) > 0.5) == y
+        return is_right[~held_out].mean(), is_right[held_out].mean()
 
-    curve = tuning.logistic_validation_curve(
-        spark, awkward_dir, str(tmp_path)
-    ).toPandas().set_index("step").sort_index()
+    curve = tuning.logistic_validation_curve(spark, awkward_dir, str(tmp_path)).toPandas().set_index("step").sort_index()
     np.testing.assert_allclose(curve.c, 2 ** (-2 + 6 * np.arange(20) / 19))
-    np.testing.assert_allclose(
-        curve.mean_accuracy, [np.mean([accuracy(c, fold_of == k) for k in range(3)]) for c in curve.c]
-    )
+    train, held_out = np.mean([[accuracies(c, fold_of == k) for c in curve.c] for k in range(3)], axis=0).T
+    np.testing.assert_allclose(curve.mean_accuracy, held_out)
+    np.testing.assert_allclose(read_report(tmp_path, "tfidf_logistic_search").sort_values("step").train_accuracy, train)
     assert curve.index[curve.best].tolist() == [curve.mean_accuracy.idxmax()]
     assert read_tuning(spark, str(tmp_path), "tfidf", TUNED).c == curve.c[curve.best].item()
 
@@ -91,18 +78,26 @@ def test_the_penalty_can_be_tuned_on_embeddings(spark, large_dir):
     assert len(curve) == 20 and curve.mean_accuracy.min() > 0.65 and curve.mean_accuracy[curve.best].item() > 0.68
 
 
+def test_bins_hold_equal_shares_and_keep_a_rare_value_apart():
+    rows = np.column_stack([np.arange(160) ** 3, np.arange(160) == 7, np.arange(160) != 7, np.ones(160)]).astype(float)
+    spread, rare_one, rare_zero, constant = to_bins(bin_edges(rows), rows).T
+    assert len(set(spread)) == 16 and np.ptp(np.bincount(spread)) <= 2 and not constant.any()
+    assert np.array_equal([rare_one, rare_zero], rows.T[1:3])
+
+
 def test_the_table_of_nodes_scores_as_the_mllib_forest_does(spark, monkeypatch, chessboard):
     fitted, fit = [], RandomForestClassifier.fit
     monkeypatch.setattr(RandomForestClassifier, "fit", lambda *arguments: fitted.append(fit(*arguments)) or fitted[-1])
     table = points_table(spark, chessboard[0], label=chessboard[1])
     scored = Forest.of({"only": ForestShape(trees=5, max_depth=8)}).fit(table).transform(table)
-    vectors = scored.select(F.col("probability").alias("own"), array_to_vector("features").alias("features"))
+    binned = with_bins(scored, learn_edges(table, "row_id"))
+    vectors = binned.select(F.col("probability").alias("own"), array_to_vector("features").alias("features"))
     both = fitted[0].transform(vectors)
     assert both.where(F.abs(vector_to_array("probability")[1] - F.col("own")) < 1e-12).count() == 3000
 
 
-@pytest.mark.parametrize("max_rows", [10_000, 1_500])
-def test_a_forest_learns_and_obeys_its_limits_on_all_rows_or_a_bounded_sample(spark, chessboard, tmp_path, max_rows):
+@pytest.mark.parametrize("max_rows", [None, 1_500])
+def test_a_forest_learns_and_obeys_its_limits_on_all_rows_or_a_sample(spark, monkeypatch, chessboard, tmp_path, max_rows):
     table = points_table(spark, chessboard[0], label=chessboard[1])
     train, test = table.where("row_id < 2500"), table.where("row_id >= 2500")
     shapes = {
@@ -120,13 +115,28 @@ def test_a_forest_learns_and_obeys_its_limits_on_all_rows_or_a_bounded_sample(sp
     assert (n_scores.unsplit, n_scores.stump) == (1, 2) and 2 < n_scores["two levels"] <= 4
     nodes = model.table.toPandas()
     assert nodes["size"][nodes.family == "entropy-60"].min() >= 60
-    assert nodes["size"][nodes.node == 0].mean() == pytest.approx(min(2500, max_rows), rel=0.05)
+    assert nodes["size"][nodes.node == 0].mean() == pytest.approx(max_rows or 2500, rel=0.05)
 
     model.save(str(tmp_path / "forest"))
     expected = rows_of(model.probabilities(test))
     assert rows_of(ForestModel.load(str(tmp_path / "forest")).probabilities(test)) == expected
     assert rows_of(Forest.of(shapes, max_rows=max_rows).fit(train.repartition(7)).probabilities(test)) == expected
 
+    monkeypatch.setattr(forest, "MAX_BROADCAST_NODES", len(nodes) // 3)
+    in_passes = rows_of(ForestModel.load(str(tmp_path / "forest")).probabilities(test))
+    assert [row[2] for row in in_passes] == pytest.approx([row[2] for row in expected])
+
+
+def test_a_forest_is_broadcast_once_and_notices_another_file_layout(spark, monkeypatch):
+    table, sent, send = points_table(spark, [[0], [1]] * 10, label=np.arange(20) % 2), [], forest.broadcast_value
+    monkeypatch.setattr(forest, "broadcast_value", lambda *arguments: sent.append(1) or send(*arguments))
+    model = Forest().fit(table)
+    assert model.transform(table).count() == model.transform(table).count() == 20 and len(sent) == 1
+
+    renamed = ForestModel(model.table.withColumn("left", F.lit(None).cast("int")))
+    with pytest.raises(RuntimeError, match="version of MLlib"):
+        renamed.transform(table)
+
 
 def test_a_forest_of_one_class_is_certain(spark):
     table = points_table(spark, [[0], [1]] * 10, label=np.zeros(20, np.int32))
@@ -163,18 +173,20 @@ def test_halving_keeps_the_better_half_on_balanced_folds(spark, many_partitions)
     table = points_table(spark, np.zeros((100, 1)), label=(np.arange(100) % 3 == 0).astype(np.int32))
     ones_per_fold = []
 
-    def scorer(fitting, held_out, candidates):
-        ones_per_fold.append(held_out.where("label = 1").count())
-        guesses = {"right": F.col("label"), "wrong": 1 - F.col("label")}
+    def scorer(fitting, rows, candidates):
+        ones_per_fold.append(fitting.where("label = 1").count())
+        seen = F.col("row_id").isin([row.row_id for row in fitting.collect()]).cast("int")
+        guesses = {"right": F.col("label"), "by heart": (F.col("label") == seen).cast("int")}
         fitted = {name: guesses[kind].cast("double") for name, kind in candidates.items() if kind in guesses}
-        return held_out.select("row_id", stack(fitted, "variant", "probability"))
+        return rows.select("row_id", stack(fitted, "variant", "probability"))
 
-    search = successive_halving(table, "row_id", ["unfit", "wrong", "wrong", "right", "right"], scorer)
+    search = successive_halving(table, "row_id", ["unfit", "by heart", "by heart", "right", "right"], scorer)
     assert search.winner == "right" and np.ptp(np.reshape(ones_per_fold, (3, 3)), axis=1).max() <= 1
     assert rows_of(search.history) == [
-        *((0, number, 25, accuracy, False) for number, accuracy in enumerate([None, 0, 0, 1, 1])),
-        *((1, number, 50, accuracy, False) for number, accuracy in [(1, 0), (3, 1), (4, 1)]),
-        *((2, number, 100, 1, number == 3) for number in (3, 4)),
+        (0, 0, 25, None, None, False),
+        *((0, number, 25, 1, accuracy, False) for number, accuracy in enumerate([0, 0, 1, 1], start=1)),
+        *((1, number, 50, 1, accuracy, False) for number, accuracy in [(1, 0), (3, 1), (4, 1)]),
+        *((2, number, 100, 1, 1, number == 3) for number in (3, 4)),
     ]
 
 
@@ -191,10 +203,38 @@ def test_searched_settings_are_handed_to_training(spark, small_dir, tmp_path):
     assert (winners.c, winners.knn.k) == (TUNED.c, votes.k[votes.best].item())
 
 
-def test_the_searches_find_accurate_settings(spark, large_dir):
+def test_searches_reveal_overfitting_and_their_winners_are_refitted_on_all_rows(spark, monkeypatch, large_dir, tmp_path):
+    n_fitted, fit = set(), RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda own, rows: n_fitted.add(rows.count()) or fit(own, rows))
+    monkeypatch.setattr(Forest.max_rows, "default", 100)
     grid = {"trees": [3, 20], "criterion": ["gini"], "max_depth": [2, 10], "min_split": [2, 10], "min_leaf": [2]}
-    assert tuning.forest_halving_search(spark, large_dir, **grid).where("best").first().mean_accuracy > 0.65
-    assert tuning.knn_halving_search(spark, large_dir, k=[50], p=[2]).where("best").first().mean_accuracy > 0.62
+    found = tuning.search_and_refit_classifiers(spark, large_dir, str(tmp_path), grid, {"k": [50], "p": [2]}).toPandas()
+    searched, refitted = found[found.stage == "search"], found[found.stage == "refit"].set_index("model")
+    assert searched.groupby("model").size().to_dict() == {"forest": 15, "knn": 3, "logistic": 20}
+    assert (refitted.held_out_accuracy > 0.62).all()
+
+    winners = {model: read_report(tmp_path, f"tfidf_{model}_search").query("best").iloc[0] for model in refitted.index}
+    assert winners["forest"].mean_accuracy > 0.65 and winners["knn"].mean_accuracy > 0.62
+    assert refitted.candidate.to_dict() == {model: own.get("candidate", own.get("step")) for model, own in winners.items()}
+    forests = searched[searched.model == "forest"]
+    assert forests.train_accuracy.mean() > forests.held_out_accuracy.mean()
+    assert (searched.train_accuracy[searched.weighting == "distance"] > 0.99).all()
+
+    features, rows = brute_force.feature_matrix(large_dir)
+    x, y, train = features.to_numpy(), rows.label.to_numpy(), (rows.split == "train").to_numpy()
+    assert refitted.n_rows.tolist() == [train.sum()] * 3 and max(n_fitted) == train.sum()
+    assert all(any(abs(n - n_rows * 2 / 3) <= 2 for n in n_fitted) for n_rows in forests.n_rows)
+    is_right = (brute_force.logistic_probabilities(x[train], y[train], refitted.c.logistic, x) > 0.5) == y
+    expected = [is_right[train].mean(), is_right[~train].mean()]
+    assert refitted.loc["logistic", ["train_accuracy", "held_out_accuracy"]].tolist() == pytest.approx(expected)
+    errors = read_report(tmp_path, "tfidf_confusion_matrices").groupby("model").errors.sum()[refitted.index]
+    np.testing.assert_allclose(1 - errors / (~train).sum(), refitted.held_out_accuracy)
+
+
+def test_the_whole_forest_grid_is_searched(spark, small_dir):
+    results = tuning.forest_halving_search(spark, small_dir).toPandas()
+    assert results.groupby("n_rows").size().to_dict() == {12: 576, 24: 288, 48: 144}
+    assert results.mean_accuracy.between(0, 1).all() and results.best.sum() == 1
 
 
 def test_embedding_winners_are_trained_and_leave_those_of_other_features(spark, small_dir, tmp_path):
@@ -266,20 +306,3 @@ def test_every_movie_request_is_answered_once(spark, medium_dir, tmp_path):
     model = Logistic().fit(cohort.where("split = 'train'"))
     logistic = model.transform(encoded).select("row_id", "probability").toPandas()
     assert np.corrcoef(scores.p_malo[logistic.row_id], logistic.probability)[0, 1] > 0.6
-
-
-def test_a_restarted_bootstrap_keeps_its_finished_replicates(spark, monkeypatch, medium_dir, tmp_path):
-    first = stability.bootstrap_evaluate(spark, medium_dir, str(tmp_path), replicates=3).toPandas()
-    assert (first.n_drawn == run_sql(sampling_sql.TRAINING_COHORT, medium_dir).num_rows).all()
-    assert (first.n_out_of_bag / first.n_drawn).between(0.3, 0.44).all()
-    assert first[first.model != "knn"].auc.between(0.62, 0.95).all() and first.auc.nunique() > 8
-
-    batches = []
-    monkeypatch.setattr(
-        stability,
-        "_evaluate_batch",
-        lambda drawn, recipes, numbers, recall: batches.append(numbers) or [(4, "vote", 1, 1, 0.5)],
-    )
-    resumed = stability.bootstrap_evaluate(spark, medium_dir, str(tmp_path), replicates=4)
-    assert batches == [(4,)] and rows_of(resumed)[:-1] == sorted(first.itertuples(index=False, name=None))
-    assert read_report(tmp_path, "bootstrap_summary").set_index("model").n_runs[["forest", "vote"]].tolist() == [3, 4]

@@ -9,12 +9,9 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from reelwise.jobs import features, features_sql, sampling_sql
-from reelwise.ml.embeddings import DocumentEmbedder, SequenceReader
+from reelwise.ml.embeddings import DocumentEmbedder
 from reelwise.ml.encoders import CategoryEncoder, RangeScaler
 from reelwise.ml.text import TextTokenizer, TfIdf, WordIndexer
-from reelwise.operators.relational import repeat_rows
-from reelwise.plans.catalogue import read_cohort
-from reelwise.plans.features import fit_encoding, fit_resample_encodings, tfidf_recipes, tokenize
 from reelwise.runtime import literal_table
 from reelwise.sources.models import has_model, load_model, save_model
 from tests.support import add_file, assert_same_rows, copy_tables, movie, newest, read_input, run_sql
@@ -85,55 +82,6 @@ def test_blank_training_text_gives_an_empty_vocabulary(spark, stage, expected):
     assert outputs(fit_on_words(spark, stage, "", None), texts(spark, "word")) == [expected]
 
 
-def test_embeddings_ignore_unknown_words_and_can_be_saved(spark, tmp_path):
-    model = fit_on_words(spark, DocumentEmbedder, *["a b c", "c d e"] * 20, size=4, passes=1)
-    new = texts(spark, "a b", "a zz b zz", "zz")
-    plain, with_unknown, only_unknown = outputs(model, new)
-    assert plain == with_unknown != only_unknown == [0] * 4
-    save_model(model.stages, str(tmp_path), "embedding")
-    assert outputs(load_model(spark, str(tmp_path), "embedding"), new) == outputs(model, new)
-
-
-def test_a_single_word_can_be_embedded(spark):
-    (vector,) = outputs(fit_on_words(spark, DocumentEmbedder, "a", "a a", passes=1), texts(spark, "a"))
-    assert len(vector) == 100 and np.isfinite(vector).all()
-
-
-def test_no_word_is_dropped_when_there_are_more_words_than_vectors(spark):
-    words = [f"word{number}" for number in range(200)]
-    model = fit_on_words(spark, DocumentEmbedder, " ".join(words), size=4, passes=1, buckets=8)
-    assert model.stages[1].table.count() == 8 and all(map(any, outputs(model, texts(spark, *words))))
-
-
-def test_a_sequence_reader_tells_the_order_of_words(spark):
-    model = fit_on_words(spark, SequenceReader, "cut " + "a b c " * 40, "c d e", size=8, passes=1)
-    forwards, again, backwards, _ = np.array(outputs(model, texts(spark, "a b c", "a b zz c", "c b a", "cut")))
-    assert np.abs(forwards - again).max() < 1e-12 and np.abs(forwards - backwards).max() > 1e-3
-
-
-def test_movies_of_one_genre_get_similar_vectors(spark, large_dir):
-    embedded = features.document_embeddings(spark, large_dir).toArrow().to_pandas()
-    movies = embedded.merge(read_input(large_dir, "movies").to_pandas())
-    genre = pd.factorize(movies.genres.str.split("-").str[0])[0]
-    same = genre[:, None] == genre
-    for vectors, margin in [(np.stack(movies.overview_vector), 0.05), (np.stack(movies.keywords_vector), 0)]:
-        centred = vectors - vectors.mean(axis=0)
-        unit = (centred / np.linalg.norm(centred, axis=1, keepdims=True)).astype(np.float32)
-        cosines = unit @ unit.T
-        assert unit.shape[1] == 100
-        assert cosines[same & ~np.eye(len(unit), dtype=bool)].mean() > cosines[~same].mean() + margin
-
-
-def test_encodings_of_weighted_resamples_equal_those_of_repeated_rows(spark, small_dir):
-    recipes = tfidf_recipes(spark, small_dir)
-    cohort = tokenize(read_cohort(spark, small_dir), recipes)
-    weights = F.posexplode(F.array(F.col("row_id") % 3, F.col("row_id") % 2 * 5)).alias("resample", "weight")
-    rows = cohort.select("*", weights).where("weight > 0")
-    for number, shared in enumerate(fit_resample_encodings(rows, 2, recipes)):
-        alone = fit_encoding(repeat_rows(rows.where(F.col("resample") == number), "weight"), recipes)
-        assert [stage.settings for stage in shared.stages] == [stage.settings for stage in alone.stages]
-
-
 def test_requests_are_encoded_like_the_same_movies_in_the_cohort(spark, awkward_dir, tmp_path):
     copy_tables(awkward_dir, tmp_path, "movies", "stop_words", "ascii_folds")
     renamed = {"row_id": "request_id", "year": "release_year", "month": "release_month"}

@@ -49,10 +49,10 @@ def test_gradients_match_finite_differences():
 @pytest.mark.parametrize(
     "network",
     [
-        DenseNetwork.of(TWO_LAYERS, patience=12, learning_rate=0.1),
+        DenseNetwork.of(TWO_LAYERS, patience=12),
         Perceptron(units=16, patience=3, steps_per_round=25),
     ],
-    ids=["adam", "perceptron"],
+    ids=["summed", "perceptron"],
 )
 def test_training_stops_after_its_patience_and_restores_the_best_weights(quadrants, network):
     model = network.fit(quadrants)
@@ -65,7 +65,7 @@ def test_training_stops_after_its_patience_and_restores_the_best_weights(quadran
 
 
 @pytest.mark.parametrize(
-    "network", [DenseNetwork.of(TWO_LAYERS, max_rounds=3), Perceptron(max_rounds=3)], ids=["adam", "perceptron"]
+    "network", [DenseNetwork.of(TWO_LAYERS, max_rounds=3), Perceptron(max_rounds=3)], ids=["summed", "perceptron"]
 )
 def test_weights_do_not_depend_on_how_the_rows_are_partitioned(quadrants, network):
     usual, repartitioned = network.fit(quadrants), network.fit(quadrants.repartition(7))
@@ -73,7 +73,7 @@ def test_weights_do_not_depend_on_how_the_rows_are_partitioned(quadrants, networ
     np.testing.assert_allclose(repartitioned.weights()[0], usual.weights()[0], atol=1e-7)
 
 
-@pytest.mark.parametrize("name", ["dense_network", "branch_network", "sequence_network"])
+@pytest.mark.parametrize("name", ["dense_network", "branch_network"])
 def test_networks_learn_and_score_alike_when_reloaded(spark, medium_dir, tmp_path, name):
     scores = getattr(networks, f"train_{name}")(spark, medium_dir, str(tmp_path))
     auc = brute_force.balanced_accuracy(scores.where("split = 'test'").toPandas())
@@ -90,7 +90,7 @@ def test_networks_learn_and_score_alike_when_reloaded(spark, medium_dir, tmp_pat
 
 def test_the_perceptron_also_learns_the_movie_features(spark, medium_dir):
     cohort = read_feature_table(spark, medium_dir)
-    trainer = dense_trainer("lbfgs")
+    trainer = dense_trainer("mllib")
     model = trainer.fit(cohort.where("split = 'train'"), {trainer.patience: 2})
     scores = model.transform(cohort.where("split = 'test'")).toPandas()
     assert brute_force.balanced_accuracy(scores.eval("prediction = probability > 0.5")) > 0.62
