@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -24,6 +25,17 @@ def to_lists(matrix: np.ndarray, keep: np.ndarray | None = None) -> pa.ListArray
     return pa.ListArray.from_arrays(offsets, matrix.ravel() if keep is None else matrix[keep])
 
 
+def to_sparse_vectors(matrix: np.ndarray) -> pa.StructArray:
+    """One of MLlib's sparse vectors per row, as a result of the type `VectorUDT`.
+
+    MLlib checks every stored value on each of its passes over a table, so the zeros are best left out.
+    """
+    filled, (n_rows, width) = matrix != 0, matrix.shape
+    indices = to_lists(np.broadcast_to(np.arange(width, dtype=np.int32), matrix.shape), filled)
+    fields = [np.zeros(n_rows, np.int8), np.full(n_rows, width, np.int32), indices, to_lists(matrix.astype(float), filled)]
+    return pa.StructArray.from_arrays(fields, ["type", "size", "indices", "values"])
+
+
 def pack_arrays(*arrays: np.ndarray) -> bytes:
     """Arrays as one binary value. Spark moves it without looking at its elements, and zeros take next to no room."""
     codec = pa.Codec("zstd", compression_level=1)
@@ -43,7 +55,10 @@ def unpack_arrays(packed: bytes) -> list[np.ndarray]:
 
 
 def map_matrices(
-    function: Callable[..., np.ndarray | pa.Array], result_type: str, *arrays: Column | str, rows_per_call: int = 512
+    function: Callable[..., np.ndarray | pa.Array],
+    result_type: DataType | str,
+    *arrays: Column | str,
+    rows_per_call: int = 512,
 ) -> Column:
     """Apply `function` to some rows of array columns at a time, each column passed as a matrix.
 
@@ -91,14 +106,16 @@ def nearest_rows(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([measure(points[part]).argmin(axis=1) for part in parts], dtype=np.int32)
 
 
-def k_nearest(queries: np.ndarray, points: np.ndarray, k: int, p: int) -> tuple[np.ndarray, np.ndarray]:
+def k_nearest(
+    queries: np.ndarray, points: np.ndarray, k: int, p: int, reach: np.ndarray | float = np.inf
+) -> tuple[np.ndarray, np.ndarray]:
     """Positions of and distances to each query's `k` nearest points, ties going to the earlier point.
 
-    Fast single-precision distances make a shortlist that allows for their rounding error. Only the
-    shortlist is measured exactly.
+    Fast single-precision distances make a shortlist that allows for their rounding error. Only the shortlist is
+    measured exactly. Points clearly beyond a query's `reach` stay off it, and leave places at an infinite distance.
     """
-    k = min(k, len(points))
-    positions, distances = np.empty((len(queries), k), np.int64), np.empty((len(queries), k))
+    k, reach = min(k, len(points)), np.broadcast_to(reach, len(queries))
+    positions, distances = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), np.inf)
     if k == 0:
         return positions, distances
     columns = np.ascontiguousarray(points.T, np.float32)
@@ -107,14 +124,18 @@ def k_nearest(queries: np.ndarray, points: np.ndarray, k: int, p: int) -> tuple[
     for part in row_slices(len(queries), 128):
         batch = queries[part]
         rough = _rough_distances(batch.astype(np.float32), columns, magnitudes, p)
-        error = relative_error * ((np.abs(batch) ** p).sum(axis=1) + magnitudes.max())
-        limit = (np.partition(rough, k - 1, axis=1)[:, k - 1] + error).astype(np.float32)
+        own = (np.abs(batch) ** p).sum(axis=1)
+        error = relative_error * (own + magnitudes.max())
+        limit = ((reach[part] + 1e-9) ** p - own * (p == 2) + error).astype(np.float32)
+        crowded = np.count_nonzero(~(rough > limit[:, None]), axis=1) > k
+        limit[crowded] = np.partition(rough[crowded], k - 1, axis=1)[:, k - 1] + error[crowded]
         query, point = np.divmod(np.flatnonzero(~(rough > limit[:, None])), len(points))
-        first = np.searchsorted(query, np.arange(len(batch)))
-        shortlists = zip(batch, np.split(point, first[1:]))
-        exact = np.concatenate([lengths(points.take(listed, axis=0) - own, p) for own, listed in shortlists]).round(12)
-        chosen = np.lexsort((exact, query))[first[:, None] + np.arange(k)]
-        positions[part], distances[part] = point[chosen], exact[chosen]
+        exact = np.empty(len(query))
+        for pairs in row_slices(len(query), 256):
+            exact[pairs] = lengths(points[point[pairs]] - batch[query[pairs]], p).round(12)
+        rank = np.arange(len(query)) - query.searchsorted(query)
+        chosen, places = np.lexsort((exact, query))[rank < k], (query[rank < k], rank[rank < k])
+        positions[part][places], distances[part][places] = point[chosen], exact[chosen]
     return positions, distances
 
 

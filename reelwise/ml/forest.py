@@ -19,14 +19,14 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml import Estimator
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.hashing import SEED, random_fraction
 from reelwise.functions.lists import array_literal
-from reelwise.matrices import map_matrices
-from reelwise.ml.bins import BINS, learn_edges, with_bins
+from reelwise.matrices import map_matrices, to_sparse_vectors
+from reelwise.ml.bins import BINS, learn_edges, to_bins
 from reelwise.ml.stage import Setting, Stage, TableModel
 from reelwise.runtime import broadcast_value, concurrently, folder_or_new, materialize
 
@@ -96,11 +96,14 @@ class Forest(_ForestSettings, Estimator):
         order = random_fraction(own.key_col, purpose="forest", seed=own.seed)
         sample = dataset.where(order * n_available < n_rows).select(own.key_col, "features", "label")
         edges = None if own.binned else learn_edges(sample, own.key_col, own.seed)
+
+        def as_vectors(features: np.ndarray) -> pa.Array:
+            return to_sparse_vectors(features if edges is None else to_bins(edges, features))
+
         rows = materialize(
-            (sample if own.binned else with_bins(sample, edges))
-            .repartition(math.ceil(n_rows / ROWS_PER_TASK), order)
+            sample.repartition(math.ceil(n_rows / ROWS_PER_TASK), order)
             .sortWithinPartitions(order)
-            .select(array_to_vector(F.col("features").cast("array<double>")).alias("features"), "label")
+            .select(map_matrices(as_vectors, VectorUDT(), "features").alias("features"), "label")
             .withMetadata("label", TWO_CLASSES)
         )
 

@@ -1,9 +1,10 @@
 """Nearest-neighbour search and voting over an array column `features`.
 
-Points are clustered into cells, and cells are stored as blocks of bounded size. A query visits only
-some cells. The exact search starts in the nearest one and then visits every cell whose bounding box
-could still hold a nearer point. The approximate search visits as many of the nearest cells as a
-trial on a few queries shows to be enough.
+The index has two levels: points are clustered into cells, and cells are stored as blocks of bounded size. A query
+starts at home, in its nearest cell. The k-th distance there is its reach, and other cells measure and report only the
+points within it, so further visits add few rows to the shuffle. The exact search visits every cell whose bounding box
+lies within reach. The approximate search visits the cells that are nearly as near as the first, as a trial on a few
+queries shows to be enough: few for a query in the middle of a cell, and more for one on a border.
 """
 
 import math
@@ -101,28 +102,31 @@ class _Search:
     p: int
 
     def exact(self, queries: DataFrame, index: CellIndex) -> DataFrame:
-        homed = materialize(queries.withColumn("cells", index.nearest_cells(1, self.k)))
-        at_home = materialize(self.best(self.scan(index.visits(homed), index.blocks)))
-        limits = at_home.where(F.col("rank") == self.k).select(self.key, "distance")
-        limited = homed.join(limits, self.key, "left").withColumn("reach", F.coalesce("distance", "reach"))
-        others = F.array_except(index.cells_within(F.col("reach"), self.p), "cells")
-        elsewhere = self.scan(index.visits(materialize(limited.withColumn("cells", others))), index.blocks)
-        return self.best(at_home.drop("rank").unionByName(elsewhere))
+        homed = queries.withColumn("cells", index.nearest_cells(0, self.k))
+        return self._from_home(materialize(homed), index, index.cells_within(F.col("reach"), self.p))
 
     def approximate(self, queries: DataFrame, index: CellIndex, recall: float) -> DataFrame:
-        cells = index.nearest_cells(self._cells_needed(queries, index, recall), self.k)
-        return self.best(self.scan(index.visits(materialize(queries.withColumn("cells", cells))), index.blocks))
-
-    def _cells_needed(self, queries: DataFrame, index: CellIndex, recall: float) -> int:
-        """How many of a query's nearest cells hold `recall` of its true neighbours, on a trial sample."""
-        hits = np.zeros(len(index.centres))
+        routed = queries.withColumn("wanted", index.nearest_cells(self._gap_needed(queries, index, recall), self.k))
+        homed = routed.withColumn("cells", index.beside_first("wanted"))
+        return self._from_home(materialize(homed), index, F.col("wanted"))
+
+    def _from_home(self, homed: DataFrame, index: CellIndex, further_cells: Column) -> DataFrame:
+        at_home = materialize(self.scan(index.visits(homed), index.blocks))
+        kth = F.get(F.array_sort(F.collect_list("distance")), self.k - 1).alias("distance")
+        limited = homed.join(at_home.groupBy(self.key).agg(kth), self.key, "left")
+        limited = limited.withColumn("reach", F.coalesce("distance", "reach"))
+        travelling = materialize(limited.withColumn("cells", F.array_except(further_cells, "cells")))
+        return self.best(at_home.unionByName(self.scan(index.visits(travelling), index.blocks)))
+
+    def _gap_needed(self, queries: DataFrame, index: CellIndex, recall: float) -> float:
+        """The gap within which the cells of `recall` of the true neighbours lie, on a trial sample."""
         trial = sample_exactly(queries, self.key, TRIAL_QUERIES)
-        trial = materialize(trial.withColumn("cells", index.nearest_cells(len(hits), self.k)))
+        trial = materialize(trial.withColumn("cells", index.nearest_cells(math.inf, self.k)))
         blocks = index.blocks.withColumn("neighbour_cell", F.col("cell"))
-        found = self.best(self.scan(index.visits(trial), blocks)).join(trial, self.key)
-        for position, n in count_rows(found, F.array_position("cells", F.col("neighbour_cell"))).collect():
-            hits[position - 1] = n
-        return int(np.searchsorted(hits.cumsum(), recall * hits.sum())) + 1
+        found = count_rows(self.best(self.scan(index.visits(trial), blocks)), self.key, "neighbour_cell")
+        hits = found.join(trial, self.key).select(index.gap_to(F.col("neighbour_cell")), "n").collect()
+        gaps, counts = np.array(hits or [(0, 1)]).T
+        return float(np.quantile(gaps, recall, weights=counts, method="inverted_cdf"))
 
     def scan(self, visits: DataFrame, blocks: DataFrame) -> DataFrame:
         """For each visit, the `k` nearest points in its `cells`, as far as they are within the query's `reach`."""
@@ -150,9 +154,10 @@ def _nearest_in_cells(queries: pa.Table, block: pa.Table, k: int, p: int) -> tup
     features, points, cell_of = to_matrix(queries["features"]), to_matrix(block["features"]), block["cell"].to_numpy()
     wanted, by = pc.list_flatten(queries["cells"]).to_numpy(), pc.list_parent_indices(queries["cells"]).to_numpy()
     positions, distances = np.zeros((len(features), k), np.int64), np.full((len(features), k), np.inf)
+    reach = queries["reach"].to_numpy()
     for cell in np.unique(wanted):
         rows, members = by[wanted == cell], np.flatnonzero(cell_of == cell)
-        nearest, gaps = k_nearest(features[rows], points[members], k, p)
+        nearest, gaps = k_nearest(features[rows], points[members], k, p, np.minimum(reach, distances[:, -1])[rows])
         so_far = np.hstack([positions[rows], members[nearest]]), np.hstack([distances[rows], gaps])
         best = np.lexsort(so_far)[:, :k]
         positions[rows], distances[rows] = (np.take_along_axis(values, best, axis=1) for values in so_far)

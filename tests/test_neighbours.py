@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from reelwise.jobs.classification import approximate_neighbours
-from reelwise.matrices import squared_distances
+from reelwise.matrices import k_nearest, squared_distances
 from reelwise.operators import cell_index, neighbours, silhouette
 from reelwise.operators.neighbours import Vote, nearest_neighbours, vote_shares
 from tests import brute_force
@@ -50,6 +50,16 @@ def test_approximate_search_reaches_its_recall(spark, clouds):
     assert 0.92 <= (found.distance <= np.sort(distances, axis=1)[found.row_id, 24] + 1e-9).mean() < 1
 
 
+def test_a_reach_spares_only_the_points_beyond_it(clouds):
+    queries, points = clouds
+    for p in (1, 2):
+        expected = np.sort(brute_force.distances(queries, points, p), axis=1)[:, :25]
+        reach = expected[:, 9]
+        _, found = k_nearest(queries, points, 25, p, reach)
+        np.testing.assert_allclose(found[expected <= reach[:, None]], expected[expected <= reach[:, None]], atol=1e-11)
+        assert np.isinf(found[expected > reach[:, None] + 0.01]).all()
+
+
 def test_the_neighbours_of_awkward_movies(spark, awkward_dir):
     features, rows = brute_force.feature_matrix(awkward_dir)
     train, test = (features[rows.split == name] for name in ("train", "test"))
