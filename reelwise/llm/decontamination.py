@@ -99,8 +99,8 @@ class _Windows(NamedTuple):
         pattern_of, items = _distinct_pairs(distinct.indices.to_numpy()[items >= 0], items[items >= 0])
         offsets = pattern_of.searchsorted(np.arange(len(patterns) + 1))
         lists = binary_column(items, offsets * items.itemsize).dictionary_encode()
-        listed, list_starts = flat_bytes(lists.dictionary)
-        return cls(WuManber(patterns), lists.indices.to_numpy(), list_starts // items.itemsize, listed.view(items.dtype))
+        listed, starts = flat_bytes(lists.dictionary)
+        return cls(WuManber(patterns), lists.indices.to_numpy(), starts // items.itemsize, listed.view(items.dtype))
 
     def items_in(self, texts: np.ndarray, patterns: np.ndarray) -> np.ndarray:
         """From occurrences of patterns in texts, the columns (text, item)."""
@@ -121,8 +121,8 @@ class _ItemIndex:
         for length in np.unique(lengths[lengths > 0]):
             rows = np.flatnonzero(lengths == length)
             n_windows = words.counts[rows] - length + 1
-            starts = expand_ranges(words.offsets[rows], n_windows)
-            self.by_length.append(_Windows.of(ids[starts[:, None] + np.arange(length)], item_of[rows].repeat(n_windows)))
+            windows = ids[expand_ranges(words.offsets[rows], n_windows)[:, None] + np.arange(length)]
+            self.by_length.append(_Windows.of(windows, item_of[rows].repeat(n_windows)))
 
     def search(self, texts: pa.Array) -> pa.StructArray:
         """The `FINDINGS` in a batch of texts."""

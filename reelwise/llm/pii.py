@@ -7,6 +7,7 @@ and overlaps no pattern match. A credential also counts if only a part of it mat
 Settings such as key=value and "key":"value" are read as three words.
 
 A null or empty text has no spans, and redaction leaves it as it is. Texts of any length are read whole.
+Of label paths that tie, the one with the lower labels wins, read from its end back. The background is lowest.
 These are column expressions, so repeated rows, empty tables and other columns play no part.
 """
 

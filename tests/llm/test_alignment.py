@@ -19,7 +19,8 @@ from tests.support import read_input, rows_of
 
 @pytest.fixture(scope="module")
 def aligner() -> Aligner:
-    return Aligner(byte_level_tokenizer(tokenizer_path(PACKING_TOKENIZER)), piece_tokenizer(tokenizer_path(PIECE_MODEL)))
+    bytewise = byte_level_tokenizer(tokenizer_path(PACKING_TOKENIZER))
+    return Aligner(bytewise, piece_tokenizer(tokenizer_path(PIECE_MODEL)))
 
 
 def plain_groups(texts: list[str | None]) -> list[list[tuple[list[int], list[int]]]]:

@@ -2,7 +2,8 @@
 
 import random
 import zlib
-from itertools import product
+from collections import Counter
+from itertools import accumulate, product
 
 import numpy as np
 import pytest
@@ -99,6 +100,27 @@ def test_ties_go_to_the_first_language_and_long_texts_count_to_their_end(spark,
     assert (tie.score, long.score) == pytest.approx((0.5, letter_share(ending, texts[1])))
 
 
+def test_words_get_the_language_and_probability_of_a_plain_n_gram_model(spark, model):
+    def grams(text: str) -> list[int]:
+        """The slots of each letter, of it with the letter before, and of those with the letter after."""
+        points, slots = [0, *(ord(letter) * letter.isalpha() for letter in text.lower()), 0], []
+        for before, letter, after in zip(points, points[1:], points[2:]):
+            states = accumulate((letter, before, after), lambda state, x: (state + x + 1) * 0x9E3779B1, initial=0)
+            slots += [state % 2**32 >> 32 - language_id.GRAM_BITS for state in states if letter][1:]
+        return slots
+
+    def likelihood(word: str, language: str) -> float:
+        counts = Counter(gram for seed in (1, 2, 2) for gram in grams(written_in(language, 200, seed)))
+        shares = np.array([counts[gram] for gram in grams(word)]) / counts.total()
+        return np.prod((1 - language_id.SMOOTHING) * shares + language_id.SMOOTHING / language_id.N_GRAMS) ** (1 / 3)
+
+    words = ["kale", "sonki", "wokmé", "o", "trezu", "kizule"]
+    for word, found in zip(words, predictions(spark, model, words)):
+        odds = {language: likelihood(word, language) for language in ("ka", "le")}
+        assert found.lang == max(odds, key=odds.get)
+        assert found.score == pytest.approx(odds[found.lang] / sum(odds.values()), rel=1e-4)
+
+
 def test_only_texts_without_letters_are_undetermined(spark, model):
     assert model.languages == tuple(SYLLABLES)
     for text, found in zip(ODD_TEXTS * 2, predictions(spark, model, ODD_TEXTS * 2), strict=True):

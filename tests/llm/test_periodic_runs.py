@@ -57,7 +57,7 @@ def test_the_tree_finds_the_successor_in_every_range():
     values = np.random.default_rng(1).integers(16, size=20)
     queries = [(low, high, least) for high in range(21) for low in range(high + 1) for least in range(19)]
     lows, highs, bounds = np.array(queries).T
-    expected = [min((value for value in values[low:high] if value >= least), default=16) for low, high, least in queries]
+    expected = [min((x for x in values[low:high] if x >= least), default=16) for low, high, least in queries]
     assert WaveletTree(values, 16).successor(np.stack([lows, highs]), bounds).tolist() == expected
 
 
