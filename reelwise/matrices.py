@@ -32,7 +32,8 @@ def to_sparse_vectors(matrix: np.ndarray) -> pa.StructArray:
     """
     filled, (n_rows, width) = matrix != 0, matrix.shape
     indices = to_lists(np.broadcast_to(np.arange(width, dtype=np.int32), matrix.shape), filled)
-    fields = [np.zeros(n_rows, np.int8), np.full(n_rows, width, np.int32), indices, to_lists(matrix.astype(float), filled)]
+    values = to_lists(matrix.astype(float), filled)
+    fields = [np.zeros(n_rows, np.int8), np.full(n_rows, width, np.int32), indices, values]
     return pa.StructArray.from_arrays(fields, ["type", "size", "indices", "values"])
 
 

@@ -95,7 +95,8 @@ class DocumentEmbedderModel(ColumnStage, TableModel):
         partly = F.arrow_udf(
             lambda documents: _partial_sums(*add_up(documents)), "sum array<double>, n long, unlisted array<string>"
         )
-        rows = materialize(dataset.withColumns({"_row": F.monotonically_increasing_id(), "_own": partly(own.input_col)}))
+        summed = dataset.withColumn("_own", partly(own.input_col))
+        rows = materialize(summed.withColumn("_row", F.monotonically_increasing_id()))
         unlisted = explode_elements(rows, "_own.unlisted", "token", "_row")
         found = join_salted(unlisted, self.table.select("token", "vector"), "token", spread_by="_row")
         sums = F.struct(_by_component(Summarizer.sum, "vector").alias("sum"), F.count("*").alias("n"))

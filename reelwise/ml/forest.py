@@ -211,9 +211,10 @@ class _Trees:
 
     def vote(self, shapes: list[ForestShape], rows: np.ndarray) -> np.ndarray:
         """By (row, shape), these trees' part of the mean share of class 1 in the nodes where the row ends."""
-        votes = np.zeros((len(rows), len(shapes)))
-        for family, min_split in {(shape.family, shape.min_split) for shape in shapes}:
-            own = {at: shape for at, shape in enumerate(shapes) if (shape.family, shape.min_split) == (family, min_split)}
+        votes, alike = np.zeros((len(rows), len(shapes))), {}
+        for at, shape in enumerate(shapes):
+            alike.setdefault((shape.family, shape.min_split), {})[at] = shape
+        for (family, min_split), own in alike.items():
             trees = (self.families == family) & (self.numbers < max(shape.trees for shape in own.values()))
             shares = self._shares(self.roots[trees], rows, min_split, {shape.depth for shape in own.values()})
             for at, shape in own.items():

@@ -125,7 +125,7 @@ class _Layout(Stage):
 
 
 class DenseNetwork(_Layout, NetworkTrainer):
-    """Any arrangement of dense layers. A round is one pass over all rows, which tries one step of L-BFGS (Nocedal, 1980).
+    """Any arrangement of dense layers. A round is a pass over all rows that tries a step of L-BFGS (Nocedal, 1980).
 
     The same pass gives the loss, the accuracies and the next gradient. A step that gains too little is not taken, but
     shortened for the next round, so the loss never rises.

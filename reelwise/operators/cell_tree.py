@@ -45,7 +45,7 @@ class CellTree:
             nodes = cls(axes, centres, lower, cluster_of)._step(sample, nodes)
 
     def moments(self, points: np.ndarray, clusters: np.ndarray) -> np.ndarray:
-        """Per node, the number of points whose leaf it is, and their summed squared and plain offsets from its centre."""
+        """Per node, how many points end in it, and their summed squared and plain offsets from its centre."""
         nodes = clusters
         while (self.lower[nodes] >= 0).any():
             nodes = self._step(points, nodes)
@@ -74,7 +74,7 @@ class Cells:
     variances: np.ndarray
 
     def distance_sums(self, points: np.ndarray) -> np.ndarray:
-        """Three rows: the least, the estimated and the most that each point's distances to the cluster can add up to."""
+        """Three rows: the least, the estimated and the highest sum of each point's distances to the cluster."""
         measure, bounds = squared_distances_to(self.centroids), np.empty((2, len(points)))
         for part in row_slices(len(points), max(4, 2**16 // len(self.sizes))):
             squares = measure(points[part])

@@ -1,5 +1,6 @@
 """How jobs use the cluster: shared working storage, reuse of results, parallelism and size checks."""
 
+import gc
 import pickle
 import tempfile
 import threading
@@ -40,8 +41,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def folder_or_new(spark: SparkSession, folder: str | None) -> str:
-    """The caller's folder or, without one, a fresh folder in shared storage."""
-    return str(folder).rstrip("/") if folder else f"{shared_folder(spark)}/job-{uuid.uuid4().hex}"
+    """The caller's folder or, without one, a fresh one in the application's folder, which can expire as a whole."""
+    if folder:
+        return str(folder).rstrip("/")
+    return f"{shared_folder(spark)}/work-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -58,6 +61,12 @@ def store(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_unused(spark: SparkSession) -> None:
+    """Let Spark free unused shuffles and broadcasts, which it only notices as garbage is collected."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The most tasks to deal work over: the session's shuffle partitions, but at least one per core."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -91,7 +100,7 @@ def lookup_side(df: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small else rows
 
 
-def broadcast_value[T](spark: SparkSession, value: T) -> "Broadcast[T]":
+def broadcast_value[T](spark: SparkSession, value: T) -> Broadcast[T]:
     """Send a value of bounded size to each executor once, with its classes, which need not be installed there."""
     return spark.sparkContext.broadcast(_WithClasses(value))
 

@@ -64,7 +64,8 @@ def test_the_validation_curve_equals_separate_fits(spark, awkward_dir, tmp_path)
         is_right = (brute_force.logistic_probabilities(x[~held_out], y[~held_out], c, x) > 0.5) == y
         return is_right[~held_out].mean(), is_right[held_out].mean()
 
-    curve = tuning.logistic_validation_curve(spark, awkward_dir, str(tmp_path)).toPandas().set_index("step").sort_index()
+    curve = tuning.logistic_validation_curve(spark, awkward_dir, str(tmp_path))
+    curve = curve.toPandas().set_index("step").sort_index()
     np.testing.assert_allclose(curve.c, 2 ** (-2 + 6 * np.arange(20) / 19))
     train, held_out = np.mean([[accuracies(c, fold_of == k) for c in curve.c] for k in range(3)], axis=0).T
     np.testing.assert_allclose(curve.mean_accuracy, held_out)
@@ -97,7 +98,7 @@ def test_the_table_of_nodes_scores_as_the_mllib_forest_does(spark, monkeypatch,
 
 
 @pytest.mark.parametrize("max_rows", [None, 1_500])
-def test_a_forest_learns_and_obeys_its_limits_on_all_rows_or_a_sample(spark, monkeypatch, chessboard, tmp_path, max_rows):
+def test_a_forest_learns_within_its_limits_on_all_rows_or_a_sample(spark, monkeypatch, chessboard, tmp_path, max_rows):
     table = points_table(spark, chessboard[0], label=chessboard[1])
     train, test = table.where("row_id < 2500"), table.where("row_id >= 2500")
     shapes = {
@@ -203,7 +204,7 @@ def test_searched_settings_are_handed_to_training(spark, small_dir, tmp_path):
     assert (winners.c, winners.knn.k) == (TUNED.c, votes.k[votes.best].item())
 
 
-def test_searches_reveal_overfitting_and_their_winners_are_refitted_on_all_rows(spark, monkeypatch, large_dir, tmp_path):
+def test_searches_reveal_overfitting_and_winners_are_refitted_on_all_rows(spark, monkeypatch, large_dir, tmp_path):
     n_fitted, fit = set(), RandomForestClassifier.fit
     monkeypatch.setattr(RandomForestClassifier, "fit", lambda own, rows: n_fitted.add(rows.count()) or fit(own, rows))
     monkeypatch.setattr(Forest.max_rows, "default", 100)
@@ -215,7 +216,7 @@ def test_searches_reveal_overfitting_and_their_winners_are_refitted_on_all_rows(
 
     winners = {model: read_report(tmp_path, f"tfidf_{model}_search").query("best").iloc[0] for model in refitted.index}
     assert winners["forest"].mean_accuracy > 0.65 and winners["knn"].mean_accuracy > 0.62
-    assert refitted.candidate.to_dict() == {model: own.get("candidate", own.get("step")) for model, own in winners.items()}
+    assert refitted.candidate.tolist() == [own.get("candidate", own.get("step")) for own in winners.values()]
     forests = searched[searched.model == "forest"]
     assert forests.train_accuracy.mean() > forests.held_out_accuracy.mean()
     assert (searched.train_accuracy[searched.weighting == "distance"] > 0.99).all()

@@ -17,7 +17,8 @@ COLUMNS = {"input_col": "tokens", "output_col": "out"}
 
 
 def documents(spark, *texts: str | None):
-    return literal_table(spark, [(n, text and text.split()) for n, text in enumerate(texts)], "n int, tokens array<string>")
+    rows = [(n, text and text.split()) for n, text in enumerate(texts)]
+    return literal_table(spark, rows, "n int, tokens array<string>")
 
 
 def outputs(model, table) -> list[list[float]]:
@@ -33,7 +34,7 @@ def cosine_margin(vectors: pd.Series, groups: pd.Series) -> float:
     return (within - len(unit)) / (n_within - len(unit)) - between
 
 
-def test_a_text_is_the_mean_of_its_listed_tokens_whether_broadcast_or_joined(spark, monkeypatch, many_partitions, tmp_path):
+def test_a_text_is_the_mean_of_its_listed_tokens_broadcast_or_joined(spark, monkeypatch, many_partitions, tmp_path):
     model = DocumentEmbedder(**COLUMNS, size=4, passes=2).fit(documents(spark, "a b c", "c d e e", "c a"))
     vectors = {token: vector for token, _, vector in model.table.collect()}
     new = documents(spark, "a b d d", "d zz d b a zz", "zz", " ", None, "c")
@@ -102,11 +103,13 @@ def test_held_out_rows_and_labels_do_not_shape_the_vectors(spark, small_dir, tmp
 
 def test_tokens_and_movies_of_one_genre_get_similar_vectors(spark, large_dir):
     vectors = features.word_vectors(spark, large_dir)
-    movies = with_text_vectors(tokenize(read_cohort(spark, large_dir), embedding_recipes()), vectors).toArrow().to_pandas()
+    cohort = tokenize(read_cohort(spark, large_dir), embedding_recipes())
+    movies = with_text_vectors(cohort, vectors).toArrow().to_pandas()
     movies["genre"] = movies.genres.str.split("-").str[0]
+    train = movies[movies.split == "train"].set_index(["row_id", "genre"])
     for text, own in vectors.toArrow().to_pandas().groupby("column_name"):
-        uses = movies[movies.split == "train"].set_index(["row_id", "genre"])[f"{text}_tokens"].explode().rename("token")
-        uses, vector_of = uses.reset_index().drop_duplicates(), own.set_index("token").vector
+        uses = train[f"{text}_tokens"].explode().rename("token").reset_index().drop_duplicates()
+        vector_of = own.set_index("token").vector
         frequent = pd.crosstab(uses.token, uses.genre).loc[lambda counts: counts.sum(axis=1) >= 10]
         genres = frequent.idxmax(axis=1)[2 * frequent.max(axis=1) > frequent.sum(axis=1)]
         rows_with = uses.groupby("token").row_id.agg(frozenset)[frequent.index]

@@ -6,15 +6,14 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import functions as F
 
 from reelwise.jobs import features, features_sql, sampling_sql
 from reelwise.ml.embeddings import DocumentEmbedder
 from reelwise.ml.encoders import CategoryEncoder, RangeScaler
 from reelwise.ml.text import TextTokenizer, TfIdf, WordIndexer
 from reelwise.runtime import literal_table
-from reelwise.sources.models import has_model, load_model, save_model
-from tests.support import add_file, assert_same_rows, copy_tables, movie, newest, read_input, run_sql
+from reelwise.sources.models import has_model
+from tests.support import add_file, assert_same_rows, copy_tables, movie, newest, run_sql
 
 SPLITTER = TextTokenizer(input_col="text", output_col="tokens")
 

@@ -69,7 +69,8 @@ def plain_forest(number: int, rows: Rows, shape: ForestShape) -> np.ndarray:
     times, votes = np.zeros((shape.trees, len(bins))), np.zeros(len(bins))
     for block in range(N_BLOCKS):
         own = sorted(block_of(rows, block).ids, key=lambda row: rows.weights[row] > 0)
-        times[:, own] = np.random.default_rng([SEED, number, block + 1]).poisson(rows.weights[own], (len(times), len(own)))
+        rng = np.random.default_rng([SEED, number, block + 1])
+        times[:, own] = rng.poisson(rows.weights[own], (len(times), len(own)))
 
     def grow(node: np.ndarray, inside: np.ndarray, drawn: np.ndarray, depth: int) -> None:
         def counts(members: np.ndarray) -> np.ndarray:
@@ -113,7 +114,7 @@ def test_encodings_equal_those_fitted_on_repeated_rows(spark, awkward_dir):
         blocks = (parcel.arrays() for parcel in parcels if parcel.resample == 101 + position)
         found = Rows(*map(np.concatenate, zip(*blocks)))
         alone = fit_encoding(repeat_rows(cohort.withColumn("times", weights[position]), "times"), recipes)
-        expected = to_matrix(alone.transform(cohort).select("row_id", "features").toArrow().sort_by("row_id")["features"])
+        expected = to_matrix(alone.transform(cohort).orderBy("row_id").select("features").toArrow()["features"])
         np.testing.assert_allclose(found.features[found.ids.argsort()], expected, atol=1e-12)
 
 
@@ -174,9 +175,12 @@ def test_the_report_follows_from_the_stored_scores_and_a_restart_keeps_them(spar
     np.testing.assert_allclose(boxes["median"][report.index], report["median"])
 
     batches = []
-    monkeypatch.setattr(
-        stability, "_evaluate_batch", lambda *given: batches.append(given[2]) or [(n, "vote", 1, 1, 0.5) for n in given[2]]
-    )
+
+    def noted(drawn, recipes, numbers, tuning):
+        batches.append(numbers)
+        return [(number, "vote", 1, 1, 0.5) for number in numbers]
+
+    monkeypatch.setattr(stability, "_evaluate_batch", noted)
     resumed = stability.bootstrap_evaluate(spark, medium_dir, str(tmp_path), replicates=43, batch_size=2)
     assert sorted(batches) == [(41, 42), (43,)]
     assert rows_of(resumed)[:-3] == sorted(scores.itertuples(index=False, name=None))
