@@ -9,7 +9,8 @@
 5. A shard reports numbers of links and a spanning forest, never all pairs. The forests give the components.
 
 Counting all links takes quadratic time in a family of near copies that all differ. Components alone do not:
-one visit per set gathers most of such a family, whose members then need not meet each other again.
+a search passes over the sets that are already connected, and a family too large for a few shards is first gathered
+by one visit per set, so that its members need not meet each other again.
 """
 
 from dataclasses import dataclass
@@ -31,13 +32,18 @@ class JoinSettings:
     width: int = 5
     min_percent: int = 80
     block_bytes: int = 2**22
-    shard_shingles: int = 2**16
-    wave_visitors: int = 512
+    shard_shingles: int = 2**20
+    shard_sets: int = 2**13
+    wave_visitors: int = 2**12
     widespread_shards: int = 6
     part_lists: int = 64
 
 
-def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings(), count_links: bool = True) -> DataFrame:
+# Counting links compares a visitor with a whole shard, so both are kept smaller for that.
+COUNTING = JoinSettings(shard_shingles=2**16, wave_visitors=512)
+
+
+def jaccard_components(docs: DataFrame, settings: JoinSettings | None = None, count_links: bool = True) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id, n_links unless `count_links` is off, and n_rows.
 
     Two documents link when their sets' intersection is at least `min_percent` of their union. component_id
@@ -47,6 +53,7 @@ def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings(),
     with one doc_id are one document with the union of their shingles, and rows without an id are left out.
     Other columns are ignored. No rows give no rows.
     """
+    settings = settings or (COUNTING if count_links else JoinSettings())
     if settings.width < 1 or not 0 < settings.min_percent <= 100:
         raise ValueError("A shingle needs a word, and the least similarity must be from 1 to 100 percent.")
     profiles = store(shingle_profiles(docs, settings.width, settings.min_percent, settings.block_bytes))
@@ -107,7 +114,7 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
 
 def _with_shards(sets: DataFrame, anchor: Column, settings: JoinSettings) -> DataFrame:
     """Sets with the same `anchor` share a shard, or as many as they fill."""
-    n_parts = F.ceil(F.sum("size") / settings.shard_shingles)
+    n_parts = F.ceil(F.greatest(F.sum("size") / settings.shard_shingles, F.count("*") / settings.shard_sets))
     crowded = sets.groupBy(anchor.alias("key")).agg(F.count("*").alias("weight"), n_parts.alias("value"))
     sets = look_up(sets, "n_parts", anchor, crowded.where("value > 1"), spread_by=F.col("set_id"))
     part = F.pmod(F.xxhash64("set_id"), F.coalesce("n_parts", F.lit(1)))
@@ -129,9 +136,12 @@ def _connecting_links(sets: DataFrame, settings: JoinSettings) -> DataFrame:
 
     A set with a widespread shingle first visits the hub, the shard with the longest list of such a shingle.
     The families found there get shards of their own, all of one rank, before the remaining visits are made.
+    That doubles the steps, so a shingle only has a hub if more than a wave of its sets lie elsewhere.
     """
     lists = store(_rare_lists(sets, settings.min_percent))
-    hubs = store(_widespread(lists, F.max(F.struct(F.size("set_ids").alias("length"), "shard")), settings))
+    longest = F.max(F.struct(F.size("set_ids").alias("length"), "shard"))
+    n_elsewhere = F.sum(F.size("set_ids")) - longest["length"]
+    hubs = store(_widespread(lists, F.when(n_elsewhere > settings.wave_visitors, longest), settings).dropna())
     if hubs.isEmpty():
         return search_shards(sets, _visits(lists, lists), settings.min_percent, settings.wave_visitors)
 

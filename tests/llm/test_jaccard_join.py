@@ -105,7 +105,8 @@ def test_a_large_family_needs_few_visits_and_keeps_those_who_hang_on_one_member(
     # A tail of 20 words links with the family, one of 40 only with that one, and one of 80 with nothing.
     tails = [counted_words(start, start + length) for start in (1000, 2000, 3000) for length in (20, 40, 80)]
     by_id = dict(enumerate([f"{counted_words(0, 104)} {tail}" for tail in tails] + texts))
-    found = jaccard_components(documents(spark, list(by_id.items())), JoinSettings(shard_shingles=1000), False)
+    small_shards = JoinSettings(shard_shingles=1000, wave_visitors=200)
+    found = jaccard_components(documents(spark, list(by_id.items())), small_shards, count_links=False)
     assert rows_of(found.drop("n_rows")) == [row[:3] for row in every_pair(by_id)]
     assert len(n_visits) == 2 and sum(n_visits) < 2 * len(by_id)
 
