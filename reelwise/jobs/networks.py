@@ -13,7 +13,7 @@ from reelwise.ml.network import DenseNetwork, NetworkModel, NetworkTrainer
 from reelwise.operators.metrics import binary_metrics
 from reelwise.plans import features, networks
 from reelwise.plans.catalogue import held_out_rows, training_rows
-from reelwise.runtime import folder_or_new, materialize
+from reelwise.runtime import concurrently, folder_or_new, materialize
 from reelwise.sources.csv_files import write_reports
 from reelwise.sources.models import save_model
 from reelwise.sources.tables import read_table, write_table
@@ -62,10 +62,14 @@ def _train(
 ) -> tuple[DataFrame, NetworkModel]:
     cohort = materialize(cohort)
     model = network.fit(training_rows(cohort))
-    save_model([*encoding.stages, model], folder, name)
-    scores = write_table(_predict(model, cohort), folder, f"{name}_scores")
-    reports = {f"{name}_metrics": binary_metrics(held_out_rows(scores), []), f"{name}_history": model.history()}
-    write_reports(folder, **reports)
+
+    def score() -> DataFrame:
+        scores = write_table(_predict(model, cohort), folder, f"{name}_scores")
+        reports = {f"{name}_metrics": binary_metrics(held_out_rows(scores), []), f"{name}_history": model.history()}
+        write_reports(folder, **reports)
+        return scores
+
+    scores, _ = concurrently(cohort.sparkSession, score, lambda: save_model([*encoding.stages, model], folder, name))
     return scores, model
 
 

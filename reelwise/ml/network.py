@@ -150,15 +150,16 @@ class DenseNetwork(_Layout, NetworkTrainer):
             sums = sum_over_blocks(blocks, partial(_tally_and_gradients, layers, matrices), (5 + len(flat),))
             (n_fitting, n_held_out), (right, right_held_out) = sums[:4].reshape(2, 2).sum(axis=1), sums[1:4:2]
             measured = _Round(matrices, float(right / n_fitting), float(right_held_out / n_held_out))
-            return sums[4] / n_fitting + penalties @ flat**2, sums[5:] / n_fitting + 2 * penalties * flat, measured
+            loss = sums[4] / n_fitting + _dot(penalties, flat**2)
+            return loss, sums[5:] / n_fitting + 2 * penalties * flat, measured
 
         weights, history = np.concatenate(start, axis=None), deque(maxlen=self.settings.memory)
         loss, gradient, result = evaluate(weights)
         step = _quasi_newton_step(gradient, history)
         while True:
             trial_loss, trial_gradient, trial = evaluate(weights - step)
-            if trial_loss <= loss - SUFFICIENT_DECREASE * (gradient @ step):
-                if step @ (gradient - trial_gradient) > 1e-12:
+            if trial_loss <= loss - SUFFICIENT_DECREASE * _dot(gradient, step):
+                if _dot(step, gradient - trial_gradient) > 1e-12:
                     history.append((step, gradient - trial_gradient))
                 weights, loss, gradient, result = weights - step, trial_loss, trial_gradient, trial
                 step = _quasi_newton_step(gradient, history)
@@ -188,7 +189,7 @@ class NetworkModel(_Layout, TableModel):
         """A model with the given weights."""
         matrices = [(layer, matrix.shape, matrix.ravel()) for layer, matrix in enumerate(weights)]
         table = literal_table(spark, matrices, "layer int, shape array<int>, entries array<double>")
-        return cls(table, layout=list(map(asdict, layers)), **settings)
+        return cls(table.coalesce(1), layout=list(map(asdict, layers)), **settings)
 
     def weights(self) -> list[np.ndarray]:
         """Each layer's matrix."""
@@ -218,18 +219,23 @@ def _input_columns(layers: list[Dense]) -> list[str]:
 def _quasi_newton_step(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """The two-loop recursion over earlier steps and the changes of gradient they made. The first step has length 1."""
     if not history:
-        return gradient / max(np.linalg.norm(gradient), 1e-12)
+        return gradient / max(math.sqrt(_dot(gradient, gradient)), 1e-12)
     step, shares = gradient.copy(), []
     for moved, change in reversed(history):
-        shares.append(moved @ step / (moved @ change))
+        shares.append(_dot(moved, step) / _dot(moved, change))
         step -= shares[-1] * change
     moved, change = history[-1]
-    step *= moved @ change / (change @ change)
+    step *= _dot(moved, change) / _dot(change, change)
     for (moved, change), share in zip(history, reversed(shares)):
-        step += (share - change @ step / (moved @ change)) * moved
+        step += (share - _dot(change, step) / _dot(moved, change)) * moved
     return step
 
 
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """Unlike `@`, this wakes no BLAS threads, which would cost more than such short vectors do."""
+    return np.einsum("i,i", left, right)
+
+
 def _tally_and_gradients(layers: list[Dense], weights: list[np.ndarray], *columns: np.ndarray) -> np.ndarray:
     """The counts of wrong and right fitting and validation rows, then the loss and gradients over the fitting rows."""
     *inputs, labels, held_out = columns
