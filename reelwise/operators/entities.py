@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.lists import array_literal
+from reelwise.operators.hot_keys import join_evenly
 from reelwise.operators.relational import column
 from reelwise.operators.summaries import describe, distribution
 from reelwise.runtime import materialize
@@ -56,7 +57,7 @@ def aggregate_entities(
 
     is_hot = (F.sum(times) > hot_rows) | (F.avg(times) > HOT_MEAN_WEIGHT)
     hot = materialize(rows.groupBy(key).agg(*totals, is_hot.alias("_hot")).where("_hot").drop("_hot"))
-    of_ordinary, of_hot = _split_by_keys(rows, hot.select(key))
+    of_ordinary, of_hot = _split_by_keys(rows, hot.select(key), list(spec))
 
     # Lists do not shrink by being collected before the shuffle, so the plain rows are shuffled instead.
     ones = F.array_repeat(F.lit(1).cast("long"), times.cast("int"))
@@ -103,7 +104,7 @@ def sketch_medians(
     return sketched.select(key, "n", *medians)
 
 
-def _split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+def _split_by_keys(rows: DataFrame, keys: DataFrame, spread_by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows without and, unless there are no keys, with one of the keys. A few keys become scan filters."""
     (key,) = keys.columns
     listed = [value for (value,) in keys.take(MAX_LISTED_ENTITIES + 1)]
@@ -111,7 +112,7 @@ def _split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFra
         return rows, None
     if len(listed) <= MAX_LISTED_ENTITIES:
         return rows.where(~F.col(key).isin(listed)), rows.where(F.col(key).isin(listed))
-    return rows.join(keys, key, "left_anti"), rows.join(keys, key, "left_semi")
+    return tuple(join_evenly(rows, keys, key, spread_by, how) for how in ("left_anti", "left_semi"))
 
 
 def _middle(values: Column) -> Column:

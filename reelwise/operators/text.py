@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.text import LETTER_RUN, TRIMMED_WORD, tokens, word_count
 from reelwise.operators.frequencies import count_rows
+from reelwise.operators.hot_keys import join_evenly
 from reelwise.operators.ranking import top_k
 from reelwise.operators.relational import attach, explode_elements, stack, with_group_aggregates
-from reelwise.runtime import lookup_side, materialize
+from reelwise.runtime import materialize
 
 # Negation and normalisation as published by Hutto and Gilbert (2014).
 NEGATORS = ["not", "never", "nor", "none", "without"]
@@ -83,7 +84,7 @@ def score_sentiment(df: DataFrame, key: str, text: str, lexicon: DataFrame) -> D
     valence = F.zeroifnull(F.col("valence") * F.pow(F.lit(NEGATION_FACTOR), "negations"))
     value = F.col("value")
     tones = (
-        words.join(lookup_side(lexicon), "token", "left")
+        join_evenly(words, lexicon, "token", [key], "left")
         .withColumn("value", valence)
         .groupBy(key, "has_text")
         .agg(

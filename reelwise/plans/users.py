@@ -9,6 +9,7 @@ from reelwise.functions.lists import DELIMITER
 from reelwise.functions.scalars import flag_above
 from reelwise.ml.encoders import CategoryEncoder
 from reelwise.operators.entities import aggregate_entities
+from reelwise.operators.hot_keys import join_evenly
 from reelwise.operators.relational import column, distinct_column_names, weight_columns
 from reelwise.plans.catalogue import read_catalogue, segmentation_movies
 from reelwise.runtime import concurrently, materialize
@@ -40,12 +41,8 @@ def with_indicators(movies: DataFrame) -> tuple[DataFrame, dict[str, str]]:
 
 
 def match_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """One row per rating and catalogue row of its movie.
-
-    The catalogue grows, so the join carries no hint: Spark broadcasts it while it is small, and
-    otherwise splits the partitions of much-rated movies.
-    """
-    return ratings.join(movies.withColumnRenamed("id", "movie_id"), "movie_id")
+    """One row per rating and catalogue row of its movie. The ratings of a much-rated movie are spread over tasks."""
+    return join_evenly(ratings, movies.withColumnRenamed("id", "movie_id"), "movie_id", ratings.columns)
 
 
 def liked_matches(ratings: DataFrame, movies: DataFrame, indicators: Mapping[str, str]) -> DataFrame:
