@@ -1,15 +1,20 @@
 """Nearest-neighbour search and voting over an array column `features`.
 
-The index has two levels: points are clustered into cells, and cells are stored as blocks of bounded size. A query
-starts at home, in its nearest cell. The k-th distance there is its reach, and other cells measure and report only the
-points within it, so further visits add few rows to the shuffle. The exact search visits every cell whose bounding box
-lies within reach. The approximate search visits the cells that are nearly as near as the first, as a trial on a few
-queries shows to be enough: few for a query in the middle of a cell, and more for one on a border.
+The index has two levels: points are clustered into cells, and cells are stored as blocks of bounded size.
+
+In the exact search a query starts at home, in its nearest cell. The k-th distance there is its reach. It then visits
+every cell whose bounding box lies within reach, and those measure and report only the points within it.
+
+The approximate search first reads product codes, of the cells that are nearly as near as the first: few for a query
+in the middle of a cell, and more for one on a border. That leaves a shortlist of one length for all queries. A query
+then travels only to the blocks of its shortlist, where just those points are measured exactly. A trial on a few
+queries, searched exactly, sets both how far to look and the length of the shortlist.
 """
 
+import logging
 import math
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +25,23 @@ from pyspark.sql.types import StructType
 
 from reelwise.functions.hashing import random_bucket
 from reelwise.functions.lists import each_number_below
-from reelwise.matrices import k_nearest, to_matrix
+from reelwise.matrices import k_nearest, lengths, row_slices, to_matrix
 from reelwise.operators.cell_index import CellIndex
 from reelwise.operators.frequencies import count_rows
+from reelwise.operators.product_codes import fit_quantiser, shelve
 from reelwise.operators.ranking import top_k
-from reelwise.operators.relational import stack
+from reelwise.operators.relational import join_blocks, stack
 from reelwise.operators.sampling import sample_exactly
 from reelwise.operators.tiles import apply_in_tiles
 from reelwise.runtime import materialize
 
+log = logging.getLogger(__name__)
+
 BLOCK_ROWS = 32_768
 QUERIES_PER_TILE = 3_072
 TRIAL_QUERIES = 400
+# Of the neighbours that a search may miss, this share may lie in unvisited cells. The rest may miss the shortlist.
+MISSES_BY_CELL = 0.7
 # Neighbours this close are the same point; with distance weights they alone decide the vote.
 SAME_POINT = 1e-6
 
@@ -93,6 +103,10 @@ def vote_shares(neighbours: DataFrame, key: str, votes: Mapping[str, Vote]) -> D
     return shares.select(key, stack(by_name, "variant", "probability"))
 
 
+def _full_points(rows: pa.Table) -> np.ndarray:
+    return to_matrix(rows["features"])
+
+
 @dataclass(frozen=True)
 class _Search:
     """The search for the `k` nearest points by Minkowski power `p`. Queries carry a `reach`, at first infinite."""
@@ -102,41 +116,84 @@ class _Search:
     p: int
 
     def exact(self, queries: DataFrame, index: CellIndex) -> DataFrame:
-        homed = queries.withColumn("cells", index.nearest_cells(0, self.k))
-        return self._from_home(materialize(homed), index, index.cells_within(F.col("reach"), self.p))
-
-    def approximate(self, queries: DataFrame, index: CellIndex, recall: float) -> DataFrame:
-        routed = queries.withColumn("wanted", index.nearest_cells(self._gap_needed(queries, index, recall), self.k))
-        homed = routed.withColumn("cells", index.beside_first("wanted"))
-        return self._from_home(materialize(homed), index, F.col("wanted"))
-
-    def _from_home(self, homed: DataFrame, index: CellIndex, further_cells: Column) -> DataFrame:
+        homed = materialize(queries.withColumn("cells", index.nearest_cells(0, self.k)))
         at_home = materialize(self.scan(index.visits(homed), index.blocks))
         kth = F.get(F.array_sort(F.collect_list("distance")), self.k - 1).alias("distance")
         limited = homed.join(at_home.groupBy(self.key).agg(kth), self.key, "left")
         limited = limited.withColumn("reach", F.coalesce("distance", "reach"))
-        travelling = materialize(limited.withColumn("cells", F.array_except(further_cells, "cells")))
+        further_cells = F.array_except(index.cells_within(F.col("reach"), self.p), "cells")
+        travelling = materialize(limited.withColumn("cells", further_cells))
         return self.best(at_home.unionByName(self.scan(index.visits(travelling), index.blocks)))
 
-    def _gap_needed(self, queries: DataFrame, index: CellIndex, recall: float) -> float:
-        """The gap within which the cells of `recall` of the true neighbours lie, on a trial sample."""
+    def approximate(self, queries: DataFrame, index: CellIndex, recall: float) -> DataFrame:
+        point_key = f"neighbour_{self.key}"
+        quantiser = fit_quantiser(index, point_key)
+        shelves = shelve(index, point_key, quantiser)
+
         trial = sample_exactly(queries, self.key, TRIAL_QUERIES)
         trial = materialize(trial.withColumn("cells", index.nearest_cells(math.inf, self.k)))
         blocks = index.blocks.withColumn("neighbour_cell", F.col("cell"))
-        found = count_rows(self.best(self.scan(index.visits(trial), blocks)), self.key, "neighbour_cell")
+        truth = materialize(self.best(self.scan(index.visits(trial), blocks)).drop("rank"))
+        gap = self._gap_needed(trial, truth, index, 1 - MISSES_BY_CELL * (1 - recall))
+
+        def shortlist(rows: DataFrame, length: int) -> DataFrame:
+            routed = materialize(rows.withColumn("cells", index.nearest_cells(gap, self.k)))
+            wider = replace(self, k=length)
+            return wider.best(wider.scan(shelves.visits(routed), shelves.blocks, quantiser.points_of))
+
+        length = self._length_needed(lambda length: shortlist(trial, length), truth, recall, index.sizes.sum())
+        log.info("Searching cells within a gap of %.4g for shortlists of %d points", gap, length)
+        return self.best(self._measure(queries, shortlist(queries, length), index.blocks))
+
+    def _gap_needed(self, trial: DataFrame, truth: DataFrame, index: CellIndex, recall: float) -> float:
+        """The gap within which the cells of `recall` of the trial's true neighbours lie."""
+        found = count_rows(truth, self.key, "neighbour_cell")
         hits = found.join(trial, self.key).select(index.gap_to(F.col("neighbour_cell")), "n").collect()
-        gaps, counts = np.array(hits or [(0, 1)]).T
-        return float(np.quantile(gaps, recall, weights=counts, method="inverted_cdf"))
+        return _weighted_quantile(hits, recall)
+
+    def _length_needed(self, shortlist: Callable[[int], DataFrame], truth: DataFrame, recall: float, most: int) -> int:
+        """The shortest shortlists that hold `recall` of the trial's true neighbours. Coarse codes need longer ones."""
+        length, pair = self.k, [self.key, f"neighbour_{self.key}"]
+        while length < most:
+            length *= 4
+            ranks = truth.select(*pair).join(shortlist(length), pair, "left").fillna({"rank": length + 1})
+            needed = _weighted_quantile(count_rows(ranks, "rank").collect(), recall)
+            if needed <= length:
+                return max(self.k, int(needed))
+        return length
+
+    def _measure(self, queries: DataFrame, shortlists: DataFrame, blocks: DataFrame) -> DataFrame:
+        """The true distance of every shortlisted point. A query is sent once to each block that holds any."""
+        key, point_key, p = self.key, f"neighbour_{self.key}", self.p
+        listed = shortlists.groupBy(key).agg(F.collect_list(F.struct("home", point_key)).alias("listed"))
+        visits = materialize(join_blocks(queries.select(key, "features"), listed, key=key))
+        visits = visits.withColumn("block", F.explode(F.array_distinct("listed.home")))
+        visits = visits.withColumn("listed", F.filter("listed", lambda entry: entry.home == F.col("block"))[point_key])
+        carried = blocks.drop("block", "cell", "features").schema
+        schema = StructType([visits.schema[key], *carried]).add("distance", "double")
 
-    def scan(self, visits: DataFrame, blocks: DataFrame) -> DataFrame:
+        def kernel(visitors: pa.Table, block: pa.Table) -> pa.Table:
+            features, points = _full_points(visitors), _full_points(block)
+            by = pc.list_parent_indices(visitors["listed"]).to_numpy()
+            at = pc.index_in(pc.list_flatten(visitors["listed"]), block[point_key].combine_chunks()).to_numpy()
+            distances = [lengths(points[at[pairs]] - features[by[pairs]], p) for pairs in row_slices(len(by), 256)]
+            found = block.select(carried.names).take(at).append_column(key, visitors[key].take(by))
+            return found.append_column("distance", pa.array(np.concatenate(distances).round(12)))
+
+        # A visit costs little here, so tiles are large and a block is seldom copied.
+        return apply_in_tiles(visits, blocks, key, kernel, schema, BLOCK_ROWS, BLOCK_ROWS)
+
+    def scan(
+        self, visits: DataFrame, blocks: DataFrame, points_of: Callable[[pa.Table], np.ndarray] = _full_points
+    ) -> DataFrame:
         """For each visit, the `k` nearest points in its `cells`, as far as they are within the query's `reach`."""
         key, k, p = self.key, self.k, self.p
-        carried = blocks.drop("block", "cell", "features").schema
+        carried = blocks.drop("block", "cell", "features", "code").schema
         schema = StructType([visits.schema[key], *carried]).add("distance", "double")
 
         def kernel(queries: pa.Table, block: pa.Table) -> pa.Table:
             block = block.sort_by(f"neighbour_{key}")
-            positions, distances = _nearest_in_cells(queries, block, k, p)
+            positions, distances = _nearest_in_cells(queries, block, points_of, k, p)
             within = np.isfinite(distances) & (distances <= queries["reach"].to_numpy()[:, None])
             found = block.select(carried.names).take(positions[within])
             found = found.append_column(key, queries[key].take(within.nonzero()[0]))
@@ -149,21 +206,31 @@ class _Search:
         return top_k(found, ["distance", f"neighbour_{self.key}"], self.k, [self.key])
 
 
-def _nearest_in_cells(queries: pa.Table, block: pa.Table, k: int, p: int) -> tuple[np.ndarray, np.ndarray]:
+def _nearest_in_cells(
+    queries: pa.Table, block: pa.Table, points_of: Callable[[pa.Table], np.ndarray], k: int, p: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Like `k_nearest`, but each query meets only its `cells`. Missing points are at an infinite distance."""
-    features, points, cell_of = to_matrix(queries["features"]), to_matrix(block["features"]), block["cell"].to_numpy()
+    features, cell_of = _full_points(queries), block["cell"].to_numpy()
     wanted, by = pc.list_flatten(queries["cells"]).to_numpy(), pc.list_parent_indices(queries["cells"]).to_numpy()
     positions, distances = np.zeros((len(features), k), np.int64), np.full((len(features), k), np.inf)
     reach = queries["reach"].to_numpy()
     for cell in np.unique(wanted):
-        rows, members = by[wanted == cell], np.flatnonzero(cell_of == cell)
-        nearest, gaps = k_nearest(features[rows], points[members], k, p, np.minimum(reach, distances[:, -1])[rows])
-        so_far = np.hstack([positions[rows], members[nearest]]), np.hstack([distances[rows], gaps])
-        best = np.lexsort(so_far)[:, :k]
-        positions[rows], distances[rows] = (np.take_along_axis(values, best, axis=1) for values in so_far)
+        rows, in_cell = by[wanted == cell], np.flatnonzero(cell_of == cell)
+        for members in (in_cell[part] for part in row_slices(len(in_cell), BLOCK_ROWS)):
+            limits = np.minimum(reach[rows], distances[rows, -1])
+            nearest, gaps = k_nearest(features[rows], points_of(block.take(members)), k, p, limits)
+            so_far = np.hstack([positions[rows], members[nearest]]), np.hstack([distances[rows], gaps])
+            best = np.lexsort(so_far)[:, :k]
+            positions[rows], distances[rows] = (np.take_along_axis(values, best, axis=1) for values in so_far)
     return positions, distances
 
 
+def _weighted_quantile(counted: list[tuple[float, int]], level: float) -> float:
+    """The least value that `level` of the counted ones do not exceed, or 0 without any."""
+    values, counts = np.array(counted or [(0, 1)]).T
+    return float(np.quantile(values, level, weights=counts, method="inverted_cdf"))
+
+
 def _trim_copies(points: DataFrame, key: str, k: int) -> tuple[DataFrame, int]:
     """The points, less any copies beyond a point's first `k`, which cannot be among the nearest; and their number."""
     digest = F.xxhash64("features")

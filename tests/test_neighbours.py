@@ -5,7 +5,7 @@ import pytest
 
 from reelwise.jobs.classification import approximate_neighbours
 from reelwise.matrices import k_nearest, squared_distances
-from reelwise.operators import cell_index, neighbours, silhouette
+from reelwise.operators import cell_index, neighbours, product_codes, silhouette
 from reelwise.operators.neighbours import Vote, nearest_neighbours, vote_shares
 from tests import brute_force
 from tests.support import plan_of, points_table, rows_of
@@ -50,6 +50,48 @@ def test_approximate_search_reaches_its_recall(spark, clouds):
     assert 0.92 <= (found.distance <= np.sort(distances, axis=1)[found.row_id, 24] + 1e-9).mean() < 1
 
 
+def test_codes_are_a_32nd_of_their_points_and_lie_close_to_them(spark, monkeypatch):
+    monkeypatch.setattr(product_codes, "TRAINING_ROWS", 1_500)
+    monkeypatch.setattr(product_codes, "BLOCKS_PER_SHELF", 4)
+    points = np.random.default_rng(3).normal(size=(3_000, 16)) * np.repeat([8, 1, 1, 0], 4)
+    index = cell_index.CellIndex.build(points_table(spark, points), len(points), "row_id", 400)
+    quantiser = product_codes.fit_quantiser(index, "row_id")
+    shelves = product_codes.shelve(index, "row_id", quantiser)
+    coded = shelves.blocks.toArrow().sort_by("row_id")
+    assert coded["row_id"].to_pylist() == list(range(len(points)))
+    assert {len(code) for code in coded["code"].to_pylist()} == {points[0].nbytes // 32}
+    assert all(row["block"] in shelves.cell_blocks[row["cell"]] for row in coded.to_pylist())
+    from_centres = points - index.centres[coded["cell"].to_numpy()]
+    assert np.square(points - quantiser.points_of(coded)).sum() < 0.1 * np.square(from_centres).sum()
+
+
+@pytest.mark.parametrize(("p", "codebook_size", "most_cells"), [(1, 256, 100), (2, 2, 2)])
+def test_shortlists_keep_the_recall_over_many_shelves_and_grow_only_for_coarse_codes(
+    spark, monkeypatch, caplog, clouds, p, codebook_size, most_cells
+):
+    monkeypatch.setattr(product_codes, "BLOCKS_PER_SHELF", 2)
+    monkeypatch.setattr(product_codes, "CODEBOOK_SIZE", codebook_size)
+    monkeypatch.setattr(cell_index, "MAX_CELLS", most_cells)
+    queries, points = clouds
+    labelled = points_table(spark, points, label=np.arange(len(points)) % 7)
+    with caplog.at_level("INFO", neighbours.__name__):
+        found = nearest_neighbours(points_table(spark, queries), labelled, "row_id", 10, p, 0.95, 90).toPandas()
+    distances = brute_force.distances(queries, points, p)
+    assert found.groupby("row_id").neighbour_row_id.nunique().tolist() == [10] * len(queries)
+    assert (found.neighbour_label == found.neighbour_row_id % 7).all()
+    np.testing.assert_allclose(found.distance, distances[found.row_id, found.neighbour_row_id], atol=1e-11)
+    assert (found.distance <= np.sort(distances, axis=1)[found.row_id, 9] + 1e-9).mean() >= 0.95
+    ((_, length),) = (record.args for record in caplog.records if record.name == neighbours.__name__)
+    assert length > 40 if codebook_size == 2 else length <= 20
+
+
+def test_an_approximate_search_of_few_points_or_no_queries(spark):
+    points = points_table(spark, [[0.0], [3.0], [3.0]])
+    found = nearest_neighbours(points_table(spark, [[2.0]]), points, "row_id", 5, recall=0.9)
+    assert rows_of(found.select("rank", "neighbour_row_id", "distance")) == [(1, 1, 1.0), (2, 2, 1.0), (3, 0, 2.0)]
+    assert nearest_neighbours(points.limit(0), points, "row_id", 1, recall=0.9).isEmpty()
+
+
 def test_a_reach_spares_only_the_points_beyond_it(clouds):
     queries, points = clouds
     for p in (1, 2):
