@@ -6,6 +6,8 @@ old result in force, and nothing is ever deleted. Old versions are left to the s
 """
 
 import logging
+from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +46,25 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     log.info("Stored %s", folder)
 
 
+def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    """Leave a small new text file, which readers see whole or not at all."""
+    file_system, location = _locate(spark, path)
+    unfinished = location.suffix(".unfinished")
+    with closing(file_system.create(unfinished)) as stream:
+        stream.write("\n".join(lines).encode())
+    if not file_system.rename(unfinished, location):
+        raise OSError(f"Could not store {path}.")
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str] | None:
+    """The lines of a small text file, if it is there."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode().splitlines()
+
+
 def full_uri(spark: SparkSession, folder: str) -> str:
     """Where a folder really lies, for tools without Spark's default file system and mount tables. It is made if new."""
     file_system, location = _locate(spark, str(folder))

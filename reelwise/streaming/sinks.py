@@ -1,7 +1,7 @@
 """Parquet output for micro-batches that can be repeated without losing or doubling a row."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +11,13 @@ from reelwise.functions.hashing import random_bucket
 from reelwise.operators.ranking import top_k
 from reelwise.operators.relational import union_all
 from reelwise.runtime import literal_table, lookup_side, materialize
-from reelwise.sources.folders import current_versions, matching
+from reelwise.sources.folders import current_version, matching, read_lines, write_lines
 from reelwise.sources.tables import write_version
 
 BUCKETS = 8
 PAGE_ROWS = 1_000
 MAX_LISTED_KEYS = 400
+MANIFEST = "_parts.txt"
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,9 @@ class BatchTable:
 
     Files are sorted by key and cut into small pages. A lookup of up to `MAX_LISTED_KEYS` names to each bucket's scan
     its own keys, and so reads only their pages.
+
+    Each batch leaves a manifest of the folders in force, under twice `max_parts` per bucket. The next batch reads just
+    that, however long the stream has run. A missing manifest is rebuilt from the batches since the last one.
     """
 
     path: str
@@ -55,6 +59,7 @@ class BatchTable:
         placed = rows.withColumns(layout).hint("rebalance", self._bucket_name)
         in_order = placed.sortWithinPartitions(*layout, self.key[0])
         write_version(in_order, f"{self.path}/{batch_no}", list(layout), PAGE_ROWS)
+        self._write_manifest(rows.sparkSession, batch_no)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's current rows."""
@@ -84,7 +89,7 @@ class BatchTable:
 
     def is_started(self, spark: SparkSession) -> bool:
         """Whether any batch has been stored."""
-        return bool(current_versions(spark, f"{self.path}/*"))
+        return any(self._batches_back_from(spark, math.inf))
 
     @property
     def _bucket_name(self) -> str:
@@ -96,23 +101,40 @@ class BatchTable:
     def _buckets_of(self, rows: DataFrame) -> set[int]:
         return {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
 
+    def _batches_back_from(self, spark: SparkSession, batch_no: float) -> Iterator[str]:
+        """The folders of the finished batches, latest first. The table is listed only where a number is missing."""
+        while batch_no < math.inf and (version := current_version(spark, f"{self.path}/{batch_no}")):
+            yield version
+            batch_no -= 1
+        numbers = (int(folder.rpartition("/")[2]) for folder in matching(spark, f"{self.path}/*[0-9]"))
+        for number in sorted(numbers, reverse=True):
+            if number < batch_no and (version := current_version(spark, f"{self.path}/{number}")):
+                yield version
+
     def _parts(self, spark: SparkSession, last_batch: float = math.inf) -> dict[int, list[str]]:
-        """Per bucket, the folders that make up its rows."""
-        batch_of = {version: int(name) for name, version in current_versions(spark, f"{self.path}/*").items()}
-        found = (folder.rsplit("/", 2) for folder in matching(spark, f"{self.path}/*/*/bucket_of_*/whole=*"))
+        """Per bucket, the folders that make up its rows, as batch/version/bucket/whole below the table's path."""
+        folders: list[str] = []
+        for version in self._batches_back_from(spark, last_batch):
+            if (listed := read_lines(spark, f"{version}/{MANIFEST}")) is not None:
+                folders[:0] = listed
+                break
+            folders[:0] = ("/".join(own.split("/")[-4:]) for own in matching(spark, f"{version}/bucket_of_*/whole=*"))
         parts: dict[int, list[str]] = {}
-        finished = sorted((batch_of[names[0]], *names) for names in found if names[0] in batch_of)
-        for batch_no, version, bucket, whole in finished:
-            name, number = bucket.split("=")
+        for folder in folders:
+            name, number = folder.split("/")[-2].split("=")
             if name != self._bucket_name:
                 raise ValueError(f"{self.path} was started with {name.rpartition('_')[2]} buckets, not {self.buckets}.")
-            if batch_no <= last_batch:
-                earlier = [] if whole == "whole=true" else parts.get(int(number), [])
-                parts[int(number)] = [*earlier, f"{version}/{bucket}/{whole}"]
+            earlier = [] if folder.endswith("whole=true") else parts.get(int(number), [])
+            parts[int(number)] = [*earlier, folder]
         return parts
 
+    def _write_manifest(self, spark: SparkSession, batch_no: int) -> None:
+        folders = [folder for own in self._parts(spark, batch_no).values() for folder in own]
+        write_lines(spark, f"{current_version(spark, f'{self.path}/{batch_no}')}/{MANIFEST}", folders)
+
     def _scan(self, spark: SparkSession, parts: Iterable[list[str]]) -> DataFrame:
-        folders, schema = [folder for own in parts for folder in own], f"{self.schema}, batch_no bigint"
+        folders = [f"{self.path}/{folder}" for own in parts for folder in own]
+        schema = f"{self.schema}, batch_no bigint"
         return spark.read.schema(schema).parquet(*folders) if folders else literal_table(spark, [], schema)
 
     def _current(self, rows: DataFrame) -> DataFrame:

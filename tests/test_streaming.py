@@ -10,8 +10,9 @@ from pyspark.errors import StreamingQueryException
 
 from reelwise.jobs import classification, segments_sql, users_sql
 from reelwise.runtime import literal_table
+from reelwise.sources import folders
 from reelwise.sources.tables import read_table, write_table
-from reelwise.streaming import jobs, jobs_sql
+from reelwise.streaming import jobs, jobs_sql, sinks
 from reelwise.streaming.sinks import BatchTable
 from tests.support import (
     add_file,
@@ -154,6 +155,34 @@ def test_buckets_are_compacted_one_at_a_time_and_unfinished_writes_are_ignored(s
         replace(table, buckets=3).read(spark)
 
 
+def test_a_batch_lists_only_its_own_folder_and_the_one_before(spark, monkeypatch, tmp_path):
+    table = BatchTable(str(tmp_path), "key long, value long", ["key"], summed="value", buckets=2)
+    rows, patterns, matching = literal_table(spark, [(key, 1) for key in range(8)], table.schema), [], folders.matching
+    for batch_no in range(3):
+        table.write(rows, batch_no)
+    for module in (folders, sinks):
+        monkeypatch.setattr(module, "matching", lambda spark, glob: patterns.append(glob) or matching(spark, glob))
+    table.write(rows, 3)
+    assert rows_of(table.rows_for(rows, 3)) == [(key, 4) for key in range(8)]
+    assert {pattern.partition(f"{tmp_path}/")[2].split("/")[0] for pattern in patterns} == {"2", "3"}
+
+
+def test_missing_manifests_skipped_numbers_and_empty_batches_lose_no_rows(spark, monkeypatch, tmp_path):
+    table = BatchTable(str(tmp_path), "key long, value long", ["key"], summed="value", buckets=2)
+    rows = literal_table(spark, [(key, 1) for key in range(8)], table.schema)
+    assert not table.is_started(spark)
+    table.write(rows, -1)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(sinks, "write_lines", lambda *_: None)
+        table.write(rows, 0)
+        table.write(rows, 9)
+    assert table.is_started(spark) and rows_of(table.read(spark)) == [(key, 3) for key in range(8)]
+    table.write(rows.limit(0), 10)
+    table.write(rows, 11)
+    assert rows_of(table.read(spark)) == [(key, 4) for key in range(8)]
+    assert rows_of(table.rows_for(rows, 5)) == [(key, 2) for key in range(8)]
+
+
 def test_a_hundred_users_read_a_small_part_of_a_large_history(spark, tmp_path):
     history = BatchTable(str(tmp_path), "user_id bigint, movie_id bigint", ["user_id", "movie_id"], precedence=())
     history.write(spark.range(2_000_000).selectExpr("id % 100000 AS user_id", "id AS movie_id"), 0)
