@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from reelwise.llm.bpe import ENCODING_BATCH_BYTES, ID_TYPE, id_column
 from reelwise.llm.frames import byte_slices, clean_text, store, struct_of
 from reelwise.llm.words import flat_bytes, offsets_of
-from reelwise.runtime import literal_table
+from reelwise.operators.ranking import running_totals
 
 BLOCK_BYTES = 2**18
+# Enough for 128 TB of input in tasks of 128 MB.
+MAX_BROADCAST_PARTS = 1_000_000
 BLOCKS = """part int, offset long, n_tokens long, id_bytes long, ids binary, ends binary,
     doc_ids array<long>, doc_tokens array<long>"""
 BOUNDARY = "struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>"
@@ -49,7 +51,7 @@ def pack_sequences(
     rows = docs.select(F.col("doc_id").cast("long"), clean_text("text").alias("text"))
     concatenate = partial(_concatenate, tokenize=tokenize, end_id=end_id, length=sequence_length)
     blocks = store(rows.mapInArrow(concatenate, BLOCKS))
-    placed = blocks.join(F.broadcast(_partition_starts(blocks)), "part")
+    placed = blocks.join(_partition_starts(blocks), "part")
     layout = (F.col("part_start") + F.col("offset")).alias("start"), "n_tokens", "id_bytes", "doc_ids", "doc_tokens"
     whole = placed.select(*layout, "ids").mapInArrow(partial(_whole_windows, length=sequence_length), WINDOWS)
     fragments = placed.select(*layout, "ends").mapInArrow(partial(_fragments, length=sequence_length), WINDOWS)
@@ -92,11 +94,17 @@ def _concatenate(
 
 
 def _partition_starts(blocks: DataFrame) -> DataFrame:
-    """One row for each task of the first pass: the number of tokens in the partitions before it."""
-    totals = sorted(blocks.groupBy("part").agg(F.sum("n_tokens")).collect())
-    starts = offsets_of([total for _, total in totals]).tolist()
-    rows = [(part, start) for (part, _), start in zip(totals, starts)]
-    return literal_table(blocks.sparkSession, rows, "part int, part_start long")
+    """One row for each task of the first pass: the number of tokens in the partitions before it.
+
+    Up to `MAX_BROADCAST_PARTS` rows are summed at once and broadcast. More are summed and joined across the cluster.
+    """
+    totals = blocks.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
+    listed = totals.limit(MAX_BROADCAST_PARTS + 1).toArrow().sort_by("part")
+    if listed.num_rows > MAX_BROADCAST_PARTS:
+        summed = running_totals(totals, [], ["part"], ["tokens"])
+        return summed.select("part", F.col("tokens_before").alias("part_start"))
+    starts = pa.table({"part": listed["part"], "part_start": offsets_of(listed["tokens"].to_numpy())[:-1]})
+    return F.broadcast(blocks.sparkSession.createDataFrame(starts, "part int, part_start long"))
 
 
 def _whole_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:

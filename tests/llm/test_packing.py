@@ -55,6 +55,13 @@ def test_words_get_the_same_ids_whatever_whitespace_surrounds_them():
         assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == library_ids(PACKING_TOKENIZER, texts)
 
 
+def test_offsets_are_the_same_when_the_partitions_are_too_many_to_broadcast(spark, monkeypatch, many_partitions):
+    rows = [(n, list(range(3, 3 + n % 11))) for n in range(50)]
+    expected = packed(spark, rows, 7)
+    monkeypatch.setattr(packing, "MAX_BROADCAST_PARTS", 0)
+    assert packed(spark, rows, 7) == expected
+
+
 @pytest.mark.parametrize("length", [1, 7, 64])
 def test_every_document_can_be_rebuilt_from_gapless_full_sequences(spark, monkeypatch, many_partitions, length):
     monkeypatch.setattr(packing, "BLOCK_BYTES", 200)
