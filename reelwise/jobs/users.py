@@ -45,7 +45,7 @@ def user_profiles(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def approx_user_profiles(spark: SparkSession, input_dir: str, accuracy: int = 1_000) -> DataFrame:
-    """Build the user profiles in a single pass over the ratings, with medians estimated by sketches."""
+    """Build the user profiles from a single join of the ratings, with medians estimated by sketches."""
     movies, ratings = users.read_movies_and_ratings(spark, input_dir)
     movies = users.count_copies(movies)
     most_copies = movies.agg(F.max("copies")).first()[0] or 1

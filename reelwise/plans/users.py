@@ -41,8 +41,8 @@ def with_indicators(movies: DataFrame) -> tuple[DataFrame, dict[str, str]]:
 
 
 def match_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """One row per rating and catalogue row of its movie. The ratings of a much-rated movie are spread over tasks."""
-    return join_evenly(ratings, movies.withColumnRenamed("id", "movie_id"), "movie_id", ratings.columns)
+    """One row per rating and catalogue row of its movie. The ratings of a much-rated movie are split by user."""
+    return join_evenly(ratings, movies.withColumnRenamed("id", "movie_id"), "movie_id", ["user_id"])
 
 
 def liked_matches(ratings: DataFrame, movies: DataFrame, indicators: Mapping[str, str]) -> DataFrame:
