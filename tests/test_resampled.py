@@ -22,7 +22,17 @@ from reelwise.operators.relational import repeat_rows
 from reelwise.plans.catalogue import read_cohort
 from reelwise.plans.features import NUMBERS, block_encoders, fit_encoding, tfidf_recipes, tokenize
 from tests import brute_force
-from tests.support import add_file, assert_same_rows, copy_tables, movie, points_table, read_input, read_report, rows_of
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    copy_tables,
+    movie,
+    plan_of,
+    points_table,
+    read_input,
+    read_report,
+    rows_of,
+)
 
 N_BLOCKS = 3
 
@@ -189,6 +199,19 @@ def test_the_report_follows_from_the_stored_scores_and_a_restart_keeps_them(spar
     assert batches[-1] == (1, 2, 3)
 
 
+@pytest.mark.parametrize("job", [stability.bootstrap_evaluate, stability.bootstrap_stability_report])
+def test_the_draws_meet_the_cohort_without_a_broadcast(spark, monkeypatch, small_dir, tmp_path, job):
+    plans, spread = [], stability.spread
+
+    def unfitted(drawn, recipes, numbers, tuning):
+        return [(number, "vote", 1, 1, 0.5) for number in numbers]
+
+    monkeypatch.setattr(stability, "spread", lambda joined: plans.append(plan_of(joined)) or spread(joined))
+    monkeypatch.setattr(stability, "_evaluate_batch", unfitted)
+    job(spark, small_dir, str(tmp_path), replicates=3)
+    assert "SortMergeJoin" in plans[0] and "LeftOuter, BuildRight" not in plans[0]
+
+
 @pytest.mark.parametrize("n_movies", [0, 3])
 def test_a_tiny_cohort_has_no_auc_where_the_left_out_rows_lack_a_class(spark, small_dir, tmp_path, n_movies):
     add_file(tmp_path, "movies", [movie(n, vote_average=5.0 + n, runtime=80.0 + n) for n in range(n_movies)])
