@@ -1,5 +1,7 @@
 """Neighbour search and silhouettes against comparing every pair."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -178,3 +180,17 @@ def test_one_cluster_has_no_silhouette(spark):
     means = silhouette.mean_silhouettes(points, "row_id", "group")
     assert rows_of(means.select("group", "n", "silhouette", "overall")) == [(3, 2, None, None)]
     assert silhouette.mean_silhouettes(points.limit(0), "row_id", "group").isEmpty()
+
+
+@pytest.mark.parametrize("least", [0, -1])
+def test_manhattan_neighbours_are_exact_without_copying_the_points_per_query(least):
+    rng = np.random.default_rng(4)
+    points = rng.uniform(least, 1, (8_000, 200))
+    queries = rng.uniform(-1, 1, (4, 200)) * (rng.random((4, 200)) < [[1], [1], [0.1], [0]])
+    tracemalloc.start()
+    positions, distances = k_nearest(queries, points, 5, 1)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    expected = np.abs(queries[:, None] - points).sum(axis=2)
+    np.testing.assert_allclose(distances, np.sort(expected)[:, :5])
+    assert np.array_equal(positions, expected.argsort()[:, :5]) and peak < 1.75 * points.nbytes
