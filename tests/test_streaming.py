@@ -192,3 +192,16 @@ def test_a_hundred_users_read_a_small_part_of_a_large_history(spark, tmp_path):
     leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
     scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
     assert 2_000 <= sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < 120_000
+
+
+def test_a_large_batch_writes_a_bucket_in_several_tasks_even_for_one_user(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(sinks, "ROWS_PER_TASK", 1_000)
+    schema, pair = "user_id bigint, movie_id bigint, n bigint", ["user_id", "movie_id"]
+    table = BatchTable(str(tmp_path / "history"), schema, pair, summed="n", buckets=1, max_parts=1)
+    rows = spark.range(6_000).selectExpr("IF(id < 4000, 7, id) AS user_id", "id AS movie_id", "1L AS n")
+    for batch_no in range(2):
+        table.write(rows, batch_no)
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*.parquet")]
+    assert sum(sizes) == 12_000 and max(sizes) < 1_500
+    assert rows_of(table.read(spark)) == rows_of(rows.selectExpr(*pair, "2L"))
+    assert table.rows_for(rows.where("movie_id = 0")).count() == 4_000
