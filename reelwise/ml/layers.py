@@ -44,10 +44,12 @@ def loss_gradients(
 ) -> list[np.ndarray]:
     """From `outputs` whose last layer gives log-odds, each layer's gradient of the summed logistic loss."""
     errors, gradients = {layers[-1].name: sigmoid(values[layers[-1].name]) - labels[:, None]}, []
+    trained = {layer.name for layer in layers}
     for layer, matrix in zip(reversed(layers), reversed(weights)):
         _, slope = ACTIVATIONS[layer.activation]
         error, inputs = errors[layer.name] * slope(values[layer.name]), [values[name] for name in layer.inputs]
         gradients.insert(0, np.vstack([*(x.T @ error for x in inputs), error.sum(axis=0)]))
         for name, part in zip(layer.inputs, np.split(matrix, np.cumsum([x.shape[1] for x in inputs]))):
-            errors[name] = errors.get(name, 0) + error @ part.T
+            if name in trained:
+                errors[name] = errors.get(name, 0) + error @ part.T
     return gradients

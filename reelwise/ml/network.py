@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.hashing import SEED, random_fraction, random_order
-from reelwise.matrices import map_matrices, sigmoid, unpack_arrays
+from reelwise.matrices import map_matrices, row_slices, sigmoid, unpack_arrays
 from reelwise.ml.layers import Dense, loss_gradients, outputs
 from reelwise.ml.passes import pack_blocks, sum_over_blocks
 from reelwise.ml.stage import Setting, Stage, TableModel
@@ -32,6 +32,8 @@ from reelwise.runtime import concurrently, literal_table, materialize
 log = logging.getLogger(__name__)
 
 MAX_ROWS_PER_TASK = 100_000
+# The layers' values for so many rows stay in a core's cache.
+ROWS_PER_STEP = 256
 # A step is taken if it gains this share of what the gradient promised.
 SUFFICIENT_DECREASE = 1e-4
 
@@ -238,6 +240,11 @@ def _dot(left: np.ndarray, right: np.ndarray) -> float:
 
 def _tally_and_gradients(layers: list[Dense], weights: list[np.ndarray], *columns: np.ndarray) -> np.ndarray:
     """The counts of wrong and right fitting and validation rows, then the loss and gradients over the fitting rows."""
+    steps = row_slices(len(columns[0]), ROWS_PER_STEP)
+    return sum(_sums_of_step(layers, weights, *(column[rows] for column in columns)) for rows in steps)
+
+
+def _sums_of_step(layers: list[Dense], weights: list[np.ndarray], *columns: np.ndarray) -> np.ndarray:
     *inputs, labels, held_out = columns
     values = outputs(layers, weights, dict(zip(_input_columns(layers), inputs)))
     log_odds = values[layers[-1].name][:, 0]

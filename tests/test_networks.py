@@ -1,10 +1,13 @@
 """Network gradients, early stopping, and the trained networks' quality on held-out rows."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
 from reelwise.functions.hashing import random_fraction
 from reelwise.jobs import networks
+from reelwise.ml import network
 from reelwise.ml.layers import Dense, loss_gradients, outputs
 from reelwise.ml.network import DenseNetwork, Perceptron
 from reelwise.plans.catalogue import read_cohort
@@ -102,3 +105,17 @@ def test_the_history_ends_fifty_rounds_after_the_last_improvement(spark, large_d
     best_before = history.validation_accuracy.where(history.improved).ffill().shift(fill_value=-1)
     assert history.improved.equals(history.validation_accuracy - best_before > 0.001)
     assert history.validation_accuracy[history.restored].item() > 0.65
+
+
+def test_a_block_gives_its_whole_gradient_without_being_copied():
+    rng = np.random.default_rng(1)
+    points, labels, held_out = rng.random((2_000, 200)), rng.integers(2, size=2_000), rng.random(2_000) < 0.2
+    weights = [rng.normal(0, 0.1, shape) for shape in [(201, 16), (17, 1)]]
+    tracemalloc.start()
+    sums = network._tally_and_gradients(TWO_LAYERS, weights, points, labels, held_out)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    values = outputs(TWO_LAYERS, weights, {"features": points[~held_out]})
+    expected = loss_gradients(TWO_LAYERS, weights, values, labels[~held_out])
+    np.testing.assert_allclose(sums[5:], np.concatenate(expected, axis=None), atol=1e-9)
+    assert sums[:4].sum() == 2_000 and peak < points.nbytes
