@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 from reelwise.ml import forest, subtrees
+from reelwise.ml.bins import learn_edges, with_bins
 from reelwise.ml.forest import Forest, ForestModel, ForestShape
 from reelwise.ml.passes import pack_blocks
 from reelwise.ml.subtrees import Growth
@@ -67,3 +68,18 @@ def test_every_split_is_the_best_one_whether_summed_or_found_in_a_task(spark, mo
     for tree in range(3):
         check(tree, 0, np.bincount(visits.rows, visits.times * (visits.places >> 32 == tree), 400), 0)
     assert not nodes
+
+
+def test_the_families_of_a_search_share_their_bins_and_keep_their_own_rules(spark, monkeypatch):
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *_: pytest.fail("MLlib was given a large forest."))
+    points = np.random.default_rng(3).uniform(-1, 1, (600, 4))
+    table = points_table(spark, points, label=(points[:, 0] * points[:, 1] > 0).astype(np.int32))
+    shapes = {"deep": ForestShape(200), "large leaves": ForestShape(200, "entropy", 5, min_leaf=3)}
+    binned = with_bins(table, learn_edges(table, "row_id"))
+    model = Forest.of(shapes, binned=True, max_rows=None).fit(binned)
+    nodes, scores = model.table.toArrow().to_pandas(), model.transform(binned).where("variant = 'deep'").toPandas()
+    limited = nodes[nodes.family == "entropy-3"]
+    assert nodes.groupby("family").tree.nunique().tolist() == [200, 200]
+    assert limited["size"].min() >= 3 and limited.node.max() < 2**6 - 1 < nodes.node.max()
+    assert nodes["size"][nodes.node == 0].mean() == pytest.approx(600, rel=0.02)
+    assert ((scores.probability > 0.5) == scores.label).mean() > 0.99
