@@ -116,3 +116,14 @@ def test_tokens_and_movies_of_one_genre_get_similar_vectors(spark, large_dir):
         assert rows_with.groupby(vector_of[frequent.index].map(np.ndarray.tobytes)).nunique().max() == 1
         assert cosine_margin(vector_of[genres.index], genres) > 0.1
         assert cosine_margin(movies[f"{text}_vector"], movies.genre) > {"overview": 0.05, "keywords": 0.01}[text]
+
+
+def test_neither_the_counts_nor_the_vectors_are_broadcast_in_a_fit(spark, monkeypatch, tmp_path):
+    plans, fit, keep = [], embeddings.ALS.fit, embeddings.materialize
+    monkeypatch.setattr(embeddings.ALS, "fit", lambda als, cells: plans.append(plan_of(cells)) or fit(als, cells))
+    monkeypatch.setattr(embeddings, "materialize", lambda rows: plans.append(plan_of(rows)) or keep(rows))
+    # Spark estimates the size of everything that follows from the size of this file.
+    documents(spark, "a b c", "c d e e", "c a").write.parquet(str(tmp_path / "texts"))
+    DocumentEmbedder(**COLUMNS, size=2, passes=1).fit(spark.read.parquet(str(tmp_path / "texts")))
+    for plan in plans[-2:]:
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
