@@ -1,6 +1,7 @@
 """Forests that are too large to be assembled on the Spark driver."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
@@ -83,3 +84,23 @@ def test_the_families_of_a_search_share_their_bins_and_keep_their_own_rules(spar
     assert limited["size"].min() >= 3 and limited.node.max() < 2**6 - 1 < nodes.node.max()
     assert nodes["size"][nodes.node == 0].mean() == pytest.approx(600, rel=0.02)
     assert ((scores.probability > 0.5) == scores.label).mean() > 0.99
+
+
+def test_one_walk_serves_every_depth_and_split_size():
+    compared = []
+
+    class Watched(np.ndarray):
+        def __ge__(self, values):
+            compared.append(len(values))
+            return np.asarray(self) >= values
+
+    splits = {"feature": [0, -1, 0, -1, -1], "threshold": [0.5, None, 1.5, None, None]}
+    links = {"node": [0, 1, 2, 5, 6], "left": [1, -1, 5, -1, -1], "right": [2, -1, 6, -1, -1]}
+    nodes = {"family": ["gini-1"] * 5, "tree": [0] * 5, "node": links["node"], **splits, **links}
+    trees = forest._Trees(pa.table(nodes | {"size": [8, 4, 4, 1, 3], "share": [0.125, 0.0, 0.25, 1.0, 0.0]}))
+    trees.threshold, rows = trees.threshold.view(Watched), np.array([[0.0], [1.0], [2.0], [np.nan]])
+    trees.vote([ForestShape(1)], rows)
+    for_one = sum(compared)
+    votes = trees.vote([*(ForestShape(1, min_split=size) for size in (4, 5, 9)), ForestShape(1, max_depth=1)], rows)
+    assert votes.T.tolist() == [[0, 1, 0, 0], [0, 0.25, 0.25, 0.25], [0.125] * 4, [0, 0.25, 0.25, 0.25]]
+    assert sum(compared) == 2 * for_one > 0
