@@ -127,3 +127,13 @@ def test_neither_the_counts_nor_the_vectors_are_broadcast_in_a_fit(spark, monkey
     DocumentEmbedder(**COLUMNS, size=2, passes=1).fit(spark.read.parquet(str(tmp_path / "texts")))
     for plan in plans[-2:]:
         assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_texts_of_broadcast_tokens_alone_are_not_shuffled(spark, monkeypatch, many_partitions):
+    monkeypatch.setattr(embeddings, "MAX_BROADCAST_TOKENS", 1)
+    table = literal_table(spark, [("common", 9, [1.0, 2.0]), ("rare", 1, [3.0, 6.0])], embeddings.WORD_VECTORS)
+    texts = documents(spark, *["common"] * 40, "common rare").repartition(1)
+    embedded = DocumentEmbedderModel(table, **COLUMNS, size=2).transform(texts)
+    *common, mixed = sorted(embedded.select("n", "out", F.spark_partition_id().alias("task")).collect())
+    assert [row.out for row in common] == [[1, 2]] * 40 and mixed.out == [2, 4]
+    assert len({row.task for row in common}) == 1
