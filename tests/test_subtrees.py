@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
+from reelwise.matrices import pack_arrays
 from reelwise.ml import forest, subtrees
 from reelwise.ml.bins import learn_edges, with_bins
 from reelwise.ml.forest import Forest, ForestModel, ForestShape
@@ -104,3 +105,13 @@ def test_one_walk_serves_every_depth_and_split_size():
     votes = trees.vote([*(ForestShape(1, min_split=size) for size in (4, 5, 9)), ForestShape(1, max_depth=1)], rows)
     assert votes.T.tolist() == [[0, 1, 0, 0], [0, 0.25, 0.25, 0.25], [0.125] * 4, [0, 0.25, 0.25, 0.25]]
     assert sum(compared) == 2 * for_one > 0
+
+
+def test_only_the_bins_that_hold_rows_are_tried_as_splits(monkeypatch):
+    tried, impurity = [], Growth._impurity
+    monkeypatch.setattr(Growth, "_impurity", lambda *given: tried.append(given[1].size) or impurity(*given))
+    bins, labels = np.int8([[3, 0], [3, 0], [9, 0], [12, 0]]), np.int8([0, 0, 1, 1])
+    visits = pack_arrays(bins, labels, np.zeros(4, int), np.arange(4), np.ones(4, np.uint8))
+    nodes = Growth(1, "gini", 30, 1, width=2, seed=1)._finish(pa.table({"visits": [visits]})).sort_by("node")
+    assert nodes["threshold"].to_pylist() == [3.5, None, None] and nodes["share"].to_pylist() == [0.5, 0, 1]
+    assert max(tried) == 2
