@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
+from reelwise.jobs import tuning
 from reelwise.matrices import pack_arrays
 from reelwise.ml import forest, subtrees
 from reelwise.ml.bins import learn_edges, with_bins
@@ -115,3 +116,15 @@ def test_only_the_bins_that_hold_rows_are_tried_as_splits(monkeypatch):
     nodes = Growth(1, "gini", 30, 1, width=2, seed=1)._finish(pa.table({"visits": [visits]})).sort_by("node")
     assert nodes["threshold"].to_pylist() == [3.5, None, None] and nodes["share"].to_pylist() == [0.5, 0, 1]
     assert max(tried) == 2
+
+
+def test_a_large_search_grows_its_small_first_fits_in_tasks_too(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *_: pytest.fail("MLlib was given a large search."))
+    points = np.random.default_rng(3).uniform(-1, 1, (1_200, 4))
+    table = points_table(spark, points, label=(points[:, 0] * points[:, 1] > 0).astype(np.int32))
+    monkeypatch.setattr(tuning, "read_feature_table", lambda *_: table.selectExpr("*", "'train' AS split"))
+    grid = {"trees": [200], "criterion": ["gini"], "max_depth": [1, None], "min_split": [2], "min_leaf": [1]}
+    results = tuning.forest_halving_search(spark, str(tmp_path), **grid)
+    expected = [(0, 0, 600, False), (0, 1, 600, False), (1, 1, 1_200, True)]
+    assert rows_of(results.select("round_no", "candidate", "n_rows", "best")) == expected
+    assert results.where("best").first().mean_accuracy > 0.9
