@@ -44,3 +44,11 @@ def test_a_large_table_is_fitted_without_mllib_whatever_its_partitions(spark, mo
     topical = table[table.token != "the"]
     assert len(table) == 41 and table.n.max() == 300 and cosine_margin(topical.vector, topical.token.str[0]) > 1
     assert np.array_equal(np.stack(table.vector), np.stack(again.vector))
+
+
+def test_many_short_documents_are_fitted_without_mllib(spark, monkeypatch):
+    monkeypatch.setattr(embeddings.ALS, "fit", lambda *_: pytest.fail("MLlib was given many documents."))
+    words = ", ".join(f"IF(id % 2 = 0, 'x', 'y') || pmod(hash(id, {place}), 100)" for place in range(3))
+    rows = spark.range(130_000).selectExpr(f"array({words}) AS tokens")
+    table = DocumentEmbedder(**COLUMNS, size=2, passes=4).fit(rows).table.toPandas()
+    assert len(table) == 200 and table.n.sum() == 390_000 and cosine_margin(table.vector, table.token.str[0]) > 1
