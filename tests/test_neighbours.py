@@ -5,6 +5,7 @@ import tracemalloc
 import numpy as np
 import pytest
 
+from reelwise import matrices
 from reelwise.jobs.classification import approximate_neighbours
 from reelwise.matrices import k_nearest, squared_distances
 from reelwise.operators import cell_index, neighbours, product_codes, silhouette
@@ -194,3 +195,19 @@ def test_manhattan_neighbours_are_exact_without_copying_the_points_per_query(lea
     expected = np.abs(queries[:, None] - points).sum(axis=2)
     np.testing.assert_allclose(distances, np.sort(expected)[:, :5])
     assert np.array_equal(positions, expected.argsort()[:, :5]) and peak < 1.75 * points.nbytes
+
+
+@pytest.mark.parametrize("reach", [np.inf, 40.0])
+@pytest.mark.parametrize("outlier", [0.0, 1e4])
+def test_dense_manhattan_neighbours_are_exact_from_a_rounded_shortlist(monkeypatch, outlier, reach):
+    unrounded, measure = [], matrices._overlaps
+    monkeypatch.setattr(matrices, "_overlaps", lambda *given: unrounded.append(len(given[0])) or measure(*given))
+    rng = np.random.default_rng(4)
+    queries, points = rng.normal(size=(200, 48)), rng.normal(size=(1_300, 48))
+    points[::100], points[7, 0], queries[1] = queries[0], outlier, 50
+    positions, distances = k_nearest(queries, points, 10, 1, reach)
+    exact = np.abs(queries[:, None] - points).sum(axis=2).round(12)
+    nearest, within = exact.argsort(stable=True)[:, :10], np.sort(exact)[:, :10] <= reach
+    assert np.array_equal(positions[within], nearest[within]) and within.sum() > 100
+    np.testing.assert_allclose(distances[within], np.sort(exact)[:, :10][within])
+    assert sum(unrounded) == (72 if outlier else 0)
