@@ -222,3 +222,12 @@ def test_a_tiny_cohort_has_no_auc_where_the_left_out_rows_lack_a_class(spark, sm
     n_aucs = (left_out[:2].any(axis=0) & left_out[2:].any(axis=0)).sum()
     assert report[["n_replicates", "n_scored", "n_aucs"]].to_numpy().tolist() == [[30, left_out.sum(), n_aucs]] * 4
     assert report["mean"].notna().tolist() == [n_aucs > 0] * 4
+
+
+@pytest.mark.parametrize("shape", [ForestShape(6, min_split=4), ForestShape(4, "entropy", 3, 2, 5)], ids=str)
+def test_resamples_of_a_single_block_grow_the_same_trees_without_a_shuffle(spark, monkeypatch, samples, shape):
+    monkeypatch.setitem(globals(), "N_BLOCKS", 1)
+    monkeypatch.setattr(Resamples, "exchange", lambda *_: pytest.fail("A block was shuffled to meet its own counts."))
+    parcels = [Parcel(number, 0, OWN, pack_arrays(*rows)) for number, rows in samples.items()]
+    single = Resamples(spark.createDataFrame(pa.table(parcel_batch(parcels))), list(samples), 1, 9)
+    assert_scores(forests.forest_scores(single, shape), samples, lambda number, rows: plain_forest(number, rows, shape))
