@@ -211,3 +211,20 @@ def test_dense_manhattan_neighbours_are_exact_from_a_rounded_shortlist(monkeypat
     assert np.array_equal(positions[within], nearest[within]) and within.sum() > 100
     np.testing.assert_allclose(distances[within], np.sort(exact)[:, :10][within])
     assert sum(unrounded) == (72 if outlier else 0)
+
+
+@pytest.mark.parametrize("block_rows", [50, 55])
+def test_a_distance_between_blocks_is_measured_once_for_both_silhouettes(spark, monkeypatch, block_rows):
+    pairs, apply_in_tiles = [], silhouette.apply_in_tiles
+
+    def watched(visits, blocks, *others):
+        pairs.append(visits.join(blocks, "block").selectExpr("sum(size(members)) / 4").first()[0])
+        return apply_in_tiles(visits, blocks, *others)
+
+    monkeypatch.setattr(silhouette, "apply_in_tiles", watched)
+    points = np.random.default_rng(6).normal(size=(400, 3))[np.arange(500) % 400]
+    labels = np.where(points[:, 0] > 0.5, "east", np.where(points[:, 1] > 0, "north", "south"))
+    scored = silhouette.silhouettes(points_table(spark, points, group=labels), "group", block_rows)
+    expected = brute_force.silhouettes(points, labels)
+    np.testing.assert_allclose(scored.orderBy("row_id").toPandas().silhouette, expected, atol=1e-7)
+    assert pairs[0] < 0.6 * 400**2
