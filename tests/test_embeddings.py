@@ -11,7 +11,7 @@ from reelwise.plans.catalogue import read_cohort
 from reelwise.plans.features import embedding_recipes, tokenize, with_text_vectors
 from reelwise.runtime import literal_table
 from reelwise.sources.models import load_model, save_model
-from tests.support import add_file, assert_same_rows, plan_of, read_input, rows_of, run_sql
+from tests.support import add_file, assert_same_rows, plan_of, read_input, rows_of, run_sql, settings
 
 COLUMNS = {"input_col": "tokens", "output_col": "out"}
 
@@ -137,3 +137,24 @@ def test_texts_of_broadcast_tokens_alone_are_not_shuffled(spark, monkeypatch, ma
     *common, mixed = sorted(embedded.select("n", "out", F.spark_partition_id().alias("task")).collect())
     assert [row.out for row in common] == [[1, 2]] * 40 and mixed.out == [2, 4]
     assert len({row.task for row in common}) == 1
+
+
+def shuffled_bytes(step) -> int:
+    """What a step of an executed plan and all steps before it wrote to shuffles."""
+    own, children = step.metrics().get("shuffleBytesWritten"), step.children()
+    before = sum(shuffled_bytes(children.apply(at)) for at in range(children.size()))
+    return before + (own.get().value() if own.isDefined() else 0)
+
+
+def test_a_rare_tokens_vector_is_shuffled_in_few_bytes_and_loses_nothing(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "MAX_BROADCAST_TOKENS", 1)
+    vectors = np.random.default_rng(1).standard_normal((1_000, 100))
+    vectors[10:] = vectors[10:].astype(np.float32)
+    vectors = np.rint(vectors / embeddings.RESOLUTION) * embeddings.RESOLUTION
+    table = literal_table(spark, [(f"w{n}", 1, own) for n, own in enumerate(vectors.tolist())], embeddings.WORD_VECTORS)
+    texts = documents(spark, *(f"w{n} unseen w{n + 500}" for n in range(500)))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        embedded = DocumentEmbedderModel(table, **COLUMNS, size=100).transform(texts)
+        rows = sorted(embedded.collect())
+    assert np.array_equal([row.out for row in rows], (vectors[:500] + vectors[500:]) / 2)
+    assert shuffled_bytes(embedded._jdf.queryExecution().executedPlan()) < 1.3 * vectors.nbytes
