@@ -158,3 +158,15 @@ def test_a_rare_tokens_vector_is_shuffled_in_few_bytes_and_loses_nothing(spark,
         rows = sorted(embedded.collect())
     assert np.array_equal([row.out for row in rows], (vectors[:500] + vectors[500:]) / 2)
     assert shuffled_bytes(embedded._jdf.queryExecution().executedPlan()) < 1.3 * vectors.nbytes
+
+
+def test_the_commonest_tokens_are_chosen_without_shuffling_the_others_vectors(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "MAX_BROADCAST_TOKENS", 100)
+    vector = "transform(sequence(1, 100), place -> sin(100 * id + place)) AS vector"
+    table = spark.range(1_000, numPartitions=10).selectExpr("'w' || id AS token", "id AS n", vector).localCheckpoint()
+    fetched, fetch = [], type(table).toArrow
+    monkeypatch.setattr(type(table), "toArrow", lambda rows: fetched.append(rows) or fetch(rows))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        listed, is_whole = DocumentEmbedderModel(table, **COLUMNS, size=100)._broadcast_commonest()
+    assert listed.value[0].to_pylist() == [f"w{n}" for n in range(999, 899, -1)] and not is_whole
+    assert sum(shuffled_bytes(rows._jdf.queryExecution().executedPlan()) for rows in fetched) < 160_000

@@ -52,3 +52,12 @@ def test_many_short_documents_are_fitted_without_mllib(spark, monkeypatch):
     rows = spark.range(130_000).selectExpr(f"array({words}) AS tokens")
     table = DocumentEmbedder(**COLUMNS, size=2, passes=4).fit(rows).table.toPandas()
     assert len(table) == 200 and table.n.sum() == 390_000 and cosine_margin(table.vector, table.token.str[0]) > 1
+
+
+def test_messages_of_dense_vectors_shrink_and_keep_every_bit():
+    vectors = np.random.default_rng(1).standard_normal((2_000, 100), np.float32)
+    sent = [vectors, vectors[:0], vectors[:3].T, np.array([np.nan, -0.0]), np.arange(5), np.array([True, False])]
+    messages = factorisation._message_table([(0, 1, sent)])
+    for before, after in zip(sent, factorisation._by_sender(messages)[1], strict=True):
+        assert (after.dtype, after.shape, after.tobytes()) == (before.dtype, before.shape, before.tobytes())
+    assert messages.nbytes < 0.86 * vectors.nbytes
