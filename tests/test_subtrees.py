@@ -128,3 +128,18 @@ def test_a_large_search_grows_its_small_first_fits_in_tasks_too(spark, monkeypat
     expected = [(0, 0, 600, False), (0, 1, 600, False), (1, 1, 1_200, True)]
     assert rows_of(results.select("round_no", "candidate", "n_rows", "best")) == expected
     assert results.where("best").first().mean_accuracy > 0.9
+
+
+def test_all_families_share_one_count_of_their_draws(spark, monkeypatch):
+    passes, add_up = [], subtrees.sum_over_blocks
+    monkeypatch.setattr(subtrees, "sum_over_blocks", lambda *given: passes.append(given[2]) or add_up(*given))
+    bins = np.random.default_rng(3).integers(16, size=(200, 4))
+    table = points_table(spark, bins, label=(bins[:, 0] > bins[:, 1]).astype(np.int32))
+    few, others = {"few": ForestShape(3, "entropy")}, {"many": ForestShape(8), "coarse": ForestShape(5, min_leaf=3)}
+    together = Forest.of(few | others, binned=True, in_tasks=True).fit(table).table
+    assert len(passes) == 1
+    alone = Forest.of(few, binned=True, in_tasks=True).fit(table).table
+    assert rows_of(together.where("family = 'entropy-1'")) == rows_of(alone)
+    block = np.arange(200), bins, bins[:, 0] % 2
+    first, whole = (Growth(trees, "gini", 30, 1, width=4, seed=1)._root_totals(*block) for trees in (3, 8))
+    assert np.array_equal(first, whole[: len(first)])
