@@ -61,3 +61,26 @@ def test_messages_of_dense_vectors_shrink_and_keep_every_bit():
     for before, after in zip(sent, factorisation._by_sender(messages)[1], strict=True):
         assert (after.dtype, after.shape, after.tobytes()) == (before.dtype, before.shape, before.tobytes())
     assert messages.nbytes < 0.86 * vectors.nbytes
+
+
+@pytest.mark.parametrize("n_words", [2, 300])
+def test_smaller_systems_reach_mllibs_vectors(spark, monkeypatch, n_words):
+    # Made-up texts, shorter and longer than a vector. Two words leave some blocks without a token.
+    rng = np.random.default_rng(1)
+    texts = [" ".join(f"w{word % n_words}" for word in rng.zipf(1.3, 1 + n % 12)) for n in range(200)]
+    rows, learner = documents(spark, *texts, None), DocumentEmbedder(**COLUMNS, size=4, passes=3, part_documents=120)
+    theirs = learner.fit(rows).table.toArrow().sort_by("token")
+    monkeypatch.setattr(embeddings, "MAX_FULL_SYSTEMS", 0)
+    monkeypatch.setattr(factorisation, "COUNTS_UNIT", 20)
+    monkeypatch.setattr(factorisation, "PASSES_PER_PLAN", 2)
+    own = learner.fit(rows.repartition(3)).table.toArrow().sort_by("token")
+    assert own.drop_columns("vector").to_pylist() == theirs.drop_columns("vector").to_pylist()
+    np.testing.assert_allclose(to_matrix(own["vector"]), to_matrix(theirs["vector"]), atol=1e-4)
+
+
+def test_mllib_solves_no_full_system_for_each_of_many_rare_tokens(spark, monkeypatch):
+    passes, fit = [], embeddings.ALS.fit
+    monkeypatch.setattr(embeddings.ALS, "fit", lambda als, cells: passes.append(als.getMaxIter()) or fit(als, cells))
+    rows = spark.range(12_000).selectExpr("array(IF(id % 2 = 0, 'x', 'y'), IF(id % 2 = 0, 'x', 'y') || id) AS tokens")
+    table = DocumentEmbedder(**COLUMNS, size=2, passes=3).fit(rows).table.toPandas()
+    assert passes == [0] and len(table) == 12_002 and cosine_margin(table.vector, table.token.str[0]) > 1
