@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelwise.jobs import classification, segments_sql, users_sql
+from reelwise.ml import forest
 from reelwise.runtime import literal_table
 from reelwise.sources import folders
 from reelwise.sources.tables import read_table, write_table
@@ -22,6 +23,7 @@ from tests.support import (
     movie,
     newest,
     read_input,
+    read_report,
     rows_of,
     run_sql,
     settings,
@@ -135,6 +137,26 @@ def test_streamed_movies_get_the_batch_scores(spark, monkeypatch, small_dir, tmp
     assert rows_of(run()) == expected
 
 
+def test_a_forest_is_sent_out_once_for_its_accuracy_and_all_batches(spark, monkeypatch, tmp_path):
+    sent, send, out = [], forest.broadcast_value, tmp_path / "out"
+    monkeypatch.setattr(forest, "broadcast_value", lambda *arguments: sent.append(1) or send(*arguments))
+    # Made-up movies, of which the long ones are good.
+    shared = {"genres": "Drama", "overview": "The long story", "budget": 1.0}
+    kinds = [{"runtime": 60.0, "vote_average": 3.0}, {"runtime": 150.0, "vote_average": 9.0}]
+    add_file(tmp_path, "movies", [movie(n, release_date="2000-01-01", **shared, **kinds[n % 2]) for n in range(60)])
+    add_file(tmp_path, "stop_words", [{"list_name": "english", "word": "the"}])
+    add_file(tmp_path, "ascii_folds", [{"source_char": "é", "ascii_text": "e"}])
+    for number, kind in enumerate(kinds):
+        request = {"request_id": number, "release_year": 2000, "release_month": 1, "runtime": kind["runtime"]}
+        add_file(tmp_path, "movie_requests", [request | shared])
+
+    scores = jobs.stream_score_movies(spark, str(tmp_path), str(out), files_per_batch=1)
+    assert len(sent) == 1 and rows_of(scores.select("request_id", "class_name")) == [(0, "Malo"), (1, "Buena")]
+    assert read_report(out, "movie_classifier_accuracy").filter(like="accuracy").to_numpy().ravel().tolist() == [1, 1]
+    in_one_batch = classification.score_movie_requests(spark, str(tmp_path), str(out))
+    assert rows_of(scores) == rows_of(in_one_batch.drop("p_buena"))
+
+
 @pytest.mark.parametrize(
     ("merging", "values"), [({}, [3]), ({"summed": "value"}, [6]), ({"precedence": ()}, [0, 1, 2, 3])], ids=str
 )
